@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.relational import per_key
-from tallyhouse.sources.staging import stage
+from tallyhouse.sources.staging import stage, stage_all
 
 
 @dataclass(frozen=True)
@@ -28,12 +28,10 @@ def propagate_labels(links: DataFrame, min_gain: float, max_passes: int) -> Comm
 
     `links` holds distinct rows of `fan` and a numeric `act`, and is read more than once.
     """
-    acts = stage(links.groupBy("act").agg(F.count("*").alias("degree")).withColumn("label", F.col("act")))
-    links = stage(
-        links.select("fan", "act")
-        .join(per_key(links, ["fan"], F.count("*").alias("fan_degree")), "fan")
-        .join(acts.select("act", F.col("degree").alias("act_degree")), "act")
-    )
+    fans, acts = stage_all(links.groupBy(side).agg(F.count("*").alias("degree")) for side in ("fan", "act"))
+    links = links.select("fan", "act").join(fans.toDF("fan", "fan_degree"), "fan")
+    links = stage(links.join(acts.toDF("act", "act_degree"), "act"))
+    acts = acts.withColumn("label", F.col("act"))
     total = acts.agg(F.sum("degree")).first()[0] or 1
     modularity = -1.0
     for _ in range(max_passes):
@@ -76,9 +74,10 @@ def merge_entangled(links: DataFrame, found: Communities, min_crossing: float =
 def _best_labels(links: DataFrame, node: str, neighbours: DataFrame, neighbour: str, total: int) -> DataFrame:
     volumes = per_key(neighbours, ["label"], F.sum("degree").alias("volume"))
     offers = (
-        links.join(neighbours.join(volumes, "label").select(neighbour, "label", "volume"), neighbour)
-        .groupBy(node, F.col(f"{node}_degree").alias("degree"), "label", "volume")
+        links.join(neighbours.select(neighbour, "label"), neighbour)
+        .groupBy(node, F.col(f"{node}_degree").alias("degree"), "label")
         .count()
+        .join(volumes, "label")
     )
     surplus = F.col("count") - F.col("degree") * (F.col("volume") / total)
     best = offers.groupBy(node, "degree").agg(F.max(F.struct(surplus.alias("surplus"), "label")).alias("best"))

@@ -1,6 +1,7 @@
 """Table rules as queries. Parquet enforces none, so each rule returns the rows that break it."""
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.moments import parse_moment
 from tallyhouse.functions.text import significant_length
 from tallyhouse.operators.merges import first_per_key
-from tallyhouse.operators.relational import any_of, present, union_all
+from tallyhouse.operators.relational import any_of, per_key, present, union_all
 from tallyhouse.schema.spec import Domain, Field, ForeignKey, Table
 from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import Tables
@@ -17,6 +18,12 @@ from tallyhouse.sources.store import Tables
 FAULT = "fault"
 
 
+class _Rule(NamedTuple):
+    column: str
+    fault: str
+    broken: Column
+
+
 class ConstraintViolation(Exception):
     """Rows break a rule in a job that was told not to accept that."""
 
@@ -38,28 +45,28 @@ def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:
 def convert(rows: DataFrame, table: Table) -> DataFrame:
     """Give the table's columns their declared types. A value that cannot be converted becomes null."""
     given = dict(rows.dtypes)
-    return rows.withColumns({field.name: _converted(field, given[field.name]) for field in table.fields})
+    differing = [field for field in table.fields if given[field.name] != field.type]
+    return rows.withColumns({field.name: _converted(field, given[field.name]) for field in differing})
 
 
 def null_violations(rows: DataFrame, columns: Iterable[str], row_key: Sequence[str]) -> DataFrame:
     """One row of `row_key` and `column_name` for each null in one of `columns`."""
-    return _violations(rows, row_key, [(name, F.col(name).isNull()) for name in columns]).drop("bad_value")
+    return _violations(rows, row_key, [_null_rule(name) for name in columns]).drop(FAULT, "bad_value")
 
 
 def domain_violations(rows: DataFrame, domains: Iterable[Domain], row_key: Sequence[str]) -> DataFrame:
     """One row of `row_key`, `column_name` and `bad_value` for each value outside its domain."""
-    return _violations(rows, row_key, [(domain.column, _outside(domain)) for domain in domains])
+    return _violations(rows, row_key, [_domain_rule(domain) for domain in domains]).drop(FAULT)
 
 
 def type_violations(rows: DataFrame, fields: Iterable[Field], row_key: Sequence[str]) -> DataFrame:
     """One row of `row_key`, `column_name` and `bad_value` for each value that its field cannot hold."""
-    return _violations(rows, row_key, [(name, broken) for name, _, broken in _misfits(rows, fields)])
+    return _violations(rows, row_key, _type_rules(rows, fields)).drop(FAULT)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that are on more than one row, with `key_rows`. A key with a null in it is skipped."""
-    counted = rows.where(present(*key)).groupBy(*key).agg(F.count("*").alias("key_rows"))
-    return counted.where(F.col("key_rows") > 1)
+    return per_key(rows.where(present(*key)), key, F.count("*").alias("key_rows")).where(F.col("key_rows") > 1)
 
 
 def orphans(rows: DataFrame, foreign_keys: Iterable[ForeignKey], parents: Tables) -> DataFrame:
@@ -79,6 +86,17 @@ def orphans(rows: DataFrame, foreign_keys: Iterable[ForeignKey], parents: Tables
     return union_all(missing(key) for key in foreign_keys)
 
 
+def count_violations(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """One row of `column_name`, `fault` and `bad_rows` for each of the table's rules that some rows break."""
+    counts = [_violations(rows, [], _row_rules(rows, table)).select("column_name", FAULT, F.lit(1))]
+    if table.key:
+        counts.append(repeated_keys(rows, table.key).select(F.lit(", ".join(table.key)), F.lit("duplicate"), "key_rows"))
+    for key in table.foreign_keys:
+        counts.append(orphans(rows, [key], parents).select("column_name", F.lit(key.fault), "orphan_rows"))
+    together = union_all(count.toDF("column_name", FAULT, "bad_rows") for count in counts)
+    return together.groupBy("column_name", FAULT).agg(F.sum("bad_rows").alias("bad_rows"))
+
+
 def with_fault(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     """Add `fault` to rows that are meant for `table`, leaving their values as they came.
 
@@ -89,7 +107,7 @@ def with_fault(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     for key in table.foreign_keys:
         parent = f"_parent_{key.column}"
         joined = joined.join(_parent_keys(key, parents, parent), F.col(key.column) == F.col(parent), "left")
-        unknown.append((key.fault, F.col(key.column).isNotNull() & F.col(parent).isNull()))
+        unknown.append(_Rule(key.column, key.fault, F.col(key.column).isNotNull() & F.col(parent).isNull()))
     return joined.select(*rows.columns, _first_fault(_row_rules(rows, table) + unknown))
 
 
@@ -107,7 +125,7 @@ def screen(rows: DataFrame, table: Table, parents: Tables) -> tuple[DataFrame, D
         typed = F.col("missing_value").try_cast(rows.schema[key.column].dataType).alias(orphan)
         values = missing.where(F.col("column_name") == key.column).select(typed)
         joined = joined.join(values, F.col(key.column) == F.col(orphan), "left")
-        unknown.append((key.fault, F.col(orphan).isNotNull()))
+        unknown.append(_Rule(key.column, key.fault, F.col(orphan).isNotNull()))
     judged = joined.select(*rows.columns, _first_fault(_row_rules(rows, table) + unknown))
     sound, faulty = split_by_fault(judged)
 
@@ -125,23 +143,29 @@ def split_by_fault(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where(F.col(FAULT).isNull()).drop(FAULT), judged.where(F.col(FAULT).isNotNull())
 
 
-def _row_rules(rows: DataFrame, table: Table) -> list[tuple[str, Column]]:
-    """The rules that need no other row, as (fault, condition under which it applies)."""
-    nulls = [("missing_key" if name in table.key else "missing_value", F.col(name).isNull()) for name in table.required]
-    misfits = [(fault, broken) for _, fault, broken in _misfits(rows, table.fields)]
-    return nulls + misfits + [(domain.fault, _outside(domain)) for domain in table.domains]
+def _row_rules(rows: DataFrame, table: Table) -> list[_Rule]:
+    """The table's rules that need no other row."""
+    nulls = [_null_rule(name, in_key=name in table.key) for name in table.required]
+    return nulls + _type_rules(rows, table.fields) + [_domain_rule(domain) for domain in table.domains]
 
 
-def _misfits(rows: DataFrame, fields: Iterable[Field]) -> Iterable[tuple[str, str, Column]]:
-    """The ways in which a value can fail to fit its field, as (column, fault, condition)."""
-    given = dict(rows.dtypes)
+def _null_rule(column: str, in_key: bool = False) -> _Rule:
+    return _Rule(column, "missing_key" if in_key else "missing_value", F.col(column).isNull())
+
+
+def _type_rules(rows: DataFrame, fields: Iterable[Field]) -> list[_Rule]:
+    given, rules = dict(rows.dtypes), []
     for field in fields:
-        value = F.col(field.name)
         if given[field.name] != field.type:
             fault = "bad_date" if field.type == "timestamp_ntz" else "bad_type"
-            yield field.name, fault, value.isNotNull() & _converted(field, given[field.name]).isNull()
+            rules.append(_Rule(field.name, fault, present(field.name) & _converted(field, given[field.name]).isNull()))
         if field.max_length is not None:
-            yield field.name, "too_long", significant_length(value) > field.max_length
+            rules.append(_Rule(field.name, "too_long", significant_length(F.col(field.name)) > field.max_length))
+    return rules
+
+
+def _domain_rule(domain: Domain) -> _Rule:
+    return _Rule(domain.column, domain.fault, present(domain.column) & ~F.col(domain.column).isin(list(domain.allowed)))
 
 
 def _converted(field: Field, given_type: str) -> Column:
@@ -150,23 +174,20 @@ def _converted(field: Field, given_type: str) -> Column:
     return F.col(field.name).try_cast(field.type)
 
 
-def _outside(domain: Domain) -> Column:
-    return F.col(domain.column).isNotNull() & ~F.col(domain.column).isin(list(domain.allowed))
-
-
 def _parent_keys(key: ForeignKey, parents: Tables, name: str) -> DataFrame:
     return parents.read(key.parent).select(*key.parent.key).toDF(name)
 
 
-def _first_fault(rules: Sequence[tuple[str, Column]]) -> Column:
-    return F.coalesce(*(F.when(broken, fault) for fault, broken in rules), F.lit(None).cast("string")).alias(FAULT)
+def _first_fault(rules: Sequence[_Rule]) -> Column:
+    return F.coalesce(*(F.when(rule.broken, rule.fault) for rule in rules), F.lit(None).cast("string")).alias(FAULT)
 
 
-def _violations(rows: DataFrame, row_key: Sequence[str], rules: Sequence[tuple[str, Column]]) -> DataFrame:
+def _violations(rows: DataFrame, row_key: Sequence[str], rules: Sequence[_Rule]) -> DataFrame:
+    """One row of `row_key`, `column_name`, `fault` and `bad_value` for each row and rule that it breaks."""
     findings = [
-        F.when(broken, F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("bad_value")))
-        for name, broken in rules
+        F.when(rule.broken, F.struct(F.lit(rule.column), F.lit(rule.fault), F.col(rule.column).cast("string")))
+        for rule in rules
     ]
-    listed = F.array(*findings).cast("array<struct<column_name: string, bad_value: string>>")
-    offenders = rows.where(any_of(broken for _, broken in rules))
-    return offenders.select(*row_key, F.inline(listed)).where(present("column_name"))
+    listed = F.array(*findings).cast(f"array<struct<column_name: string, {FAULT}: string, bad_value: string>>")
+    offenders = rows.where(any_of(rule.broken for rule in rules))
+    return offenders.select(*row_key, F.inline(listed)).where(present(FAULT))

@@ -4,12 +4,12 @@ Rows are picked by aggregation and not by window functions, so a key that holds
 rows is reduced on the map side and never gathered in one task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.relational import join_null_safe, per_key
+from tallyhouse.operators.relational import join_null_safe, per_key, union_all
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -75,6 +75,12 @@ def reconcile_column(target: DataFrame, source: DataFrame, key: Sequence[str], c
     return updated.withColumns({column: F.when(differs, new).otherwise(old), "was_changed": differs})
 
 
+def add_up(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
+    """One row per `key` with the sum of every other column over all frames, or 0 where none has a value."""
+    rows = union_all(frames)
+    return rows.groupBy(*key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name not in key))
+
+
 def add_counts(stored: DataFrame, added: DataFrame, key: Sequence[str], count: str) -> DataFrame:
     """Raise the `count` of stored rows by that of the added row with their key, and insert the other rows.
 

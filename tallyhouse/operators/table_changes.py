@@ -11,7 +11,9 @@ from tallyhouse.sources.store import Append, Replace, Store, partitions_of
 
 def append_missing(store: Store, table: Table, rows: DataFrame, key: Sequence[str]) -> Append:
     """Append the rows whose `key` the table does not hold yet."""
-    return Append(table, rows.join(store.read(table), list(key), "left_anti") if store.has(table) else rows)
+    if store.has(table):
+        rows = rows.join(store.read(table), list(key), "left_anti").select(rows.columns)
+    return Append(table, rows)
 
 
 def upsert_into(store: Store, table: Table, rows: DataFrame) -> Replace:

@@ -21,7 +21,7 @@ from tallyhouse.schema.spec import Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Append, Replace, Store
+from tallyhouse.sources.store import Append, CreateIfAbsent, Replace, Store
 
 
 def source_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -65,10 +65,10 @@ def insert_select(store: Store, table: Table, columns: Sequence[str], rows: Data
     sound, faulty = split_by_fault(stage(with_fault(apply_defaults(rows.toDF(*columns), table), table, store)))
     require_none(faulty, f"rows break a rule of {table.name}")
     added = convert(sound, table)
+    existing = store.read(table) if store.base else store.read_or_empty(table)
     if table.key:
-        afterwards = store.read_or_empty(table).unionByName(added)
-        require_none(repeated_keys(afterwards, table.key), f"keys of {table.name} would repeat")
-    store.commit(Append(table, added))
+        require_none(repeated_keys(existing.unionByName(added), table.key), f"keys of {table.name} would repeat")
+    store.commit(CreateIfAbsent(table, existing), Append(table, added))
 
 
 def insert_values(store: Store, table: Table, columns: Sequence[str], values: Iterable[Sequence[object]]) -> None:

@@ -11,7 +11,7 @@ from tallyhouse.operators.merges import update_from
 from tallyhouse.operators.nesting import map_of
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.relational import present
-from tallyhouse.schema.source import BALLOT_KEY, PARTICIPANTS, VOTES
+from tallyhouse.schema.source import BALLOT_KEY, PARTICIPANTS, REPORT_YEARS, VOTES
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.store import CreateIfAbsent, Replace, Store
@@ -104,6 +104,18 @@ def ballot_surrogate_keys(spark: SparkSession, source_dir: str, store_dir: str |
     return store.read(BALLOTS).drop("scores")
 
 
+def edition_totals(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, years: Sequence[int] = REPORT_YEARS
+) -> DataFrame:
+    """Bring the stored totals of `years` up to date, or create those of all editions, and return the table."""
+    votes, store = Source(spark, source_dir).read(VOTES), Store(spark, store_dir)
+    if store.has(EDITION_TOTALS):
+        reload_edition_totals(store, votes, years)
+    else:
+        create_edition_totals(store, votes)
+    return store.read(EDITION_TOTALS)
+
+
 def create_edition_totals(store: Store, votes: DataFrame) -> None:
     """Store the scored votes per edition, participant and mode, unless the table exists."""
     store.commit(CreateIfAbsent(EDITION_TOTALS, _edition_totals(votes)))

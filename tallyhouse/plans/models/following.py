@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.communities import merge_entangled, propagate_labels
 from tallyhouse.operators.ranking import number_rows, top_per_group
-from tallyhouse.operators.relational import per_key
 from tallyhouse.plans.selections import of_known_participants, split_off_latest_ballots
 from tallyhouse.schema.source import VOTES
 from tallyhouse.sources.extracts import Source

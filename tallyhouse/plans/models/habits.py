@@ -30,7 +30,7 @@ def viewer_segments(spark: SparkSession, source_dir: str, segments: int = 6, see
         .groupBy("viewerid")
         .agg(*((F.count_if(habit) / F.count("*")).alias(name) for name, habit in habits.items()))
     )
-    if shares.isEmpty():
+    if len(shares.select(*habits).distinct().take(2)) < 2:
         return shares.withColumn("segment", F.lit(1))
     points = shares.withColumn("features", array_to_vector(F.array(*habits)))
     model = KMeans(k=segments, seed=seed, tol=1e-3).fit(points)

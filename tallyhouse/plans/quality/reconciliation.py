@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, Tariff, amount, unit_price
-from tallyhouse.operators.relational import present, union_all
+from tallyhouse.operators.merges import add_up
+from tallyhouse.operators.relational import present
 from tallyhouse.plans.warehouse.build import open_warehouse
 from tallyhouse.schema.source import (
     AGEGROUP,
@@ -38,14 +39,14 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str, warehouse_dir
         .agg(F.count("vote").alias("source_votes"))
         .join(source.read(PARTICIPANTS).select("partname", F.lit(True).alias("competing")), "partname", "left")
         .withColumn("unmatched_votes", F.when(~present("registered", "competing"), F.col("source_votes")))
+        .select("edition_year", "source_votes", "unmatched_votes")
     )
     stored = {"quarantined_votes": FACT_VOTES.quarantine, "fact_votes": FACT_VOTES, "summary_votes": FACT_VOTES_SUMMARY}
     in_warehouse = [
         warehouse.read(table).select(F.col("editionyear").alias("edition_year"), F.col("totalvotes").alias(name))
         for name, table in stored.items()
     ]
-    measures = ["source_votes", "unmatched_votes", *stored]
-    return union_all([in_source, *in_warehouse]).groupBy("edition_year").agg(*(_total(F.col(name)).alias(name) for name in measures))
+    return add_up([in_source, *in_warehouse], ["edition_year"])
 
 
 def income_reconciliation(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.pricing import TARIFF_BY_YEAR, Tariff, amount, unit_price
+from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, TARIFF_BY_YEAR, Tariff, amount, unit_price
 from tallyhouse.operators.relational import sort_ascending
 from tallyhouse.plans.selections import of_known_participants, viewers_in_category
 from tallyhouse.schema.source import (
@@ -28,21 +28,22 @@ def vote_breakdown(spark: SparkSession, source_dir: str, years: Sequence[int] =
     Groups go by label, so ids that share one merge. A null label or mode is a group of its own.
     """
     source = Source(spark, source_dir)
-    viewers = (
-        source.read(VIEWERS)
-        .join(source.read(AGEGROUP), F.col("age_group") == F.col("age_groupid"))
-        .join(source.read(VIEWERCATEGORY), F.col("category") == F.col("catid"))
+    by_ids = (
+        _votes_of(source, years)
+        .join(source.read(VIEWERS), "viewerid")
+        .groupBy("partname", F.col("edition_year").alias("edyear"), "age_group", "category", "votemode")
+        .agg(F.count("vote").alias("total_votes"))
     )
     groups = ["partname", "edyear", "age_group_desc", "catname", "votemode"]
-    counts = (
-        _votes_of(source, years)
-        .withColumnRenamed("edition_year", "edyear")
-        .join(viewers, "viewerid")
+    by_labels = (
+        of_known_participants(by_ids, source)
+        .join(source.read(EDITION), "edyear", "left_semi")
+        .join(source.read(AGEGROUP), F.col("age_group") == F.col("age_groupid"))
+        .join(source.read(VIEWERCATEGORY), F.col("category") == F.col("catid"))
         .groupBy(*groups)
-        .agg(F.count("vote").alias("total_votes"))
+        .agg(F.sum("total_votes").alias("total_votes"))
     )
-    known = of_known_participants(counts, source).join(source.read(EDITION), "edyear", "left_semi")
-    return sort_ascending(known.select(*groups, "total_votes"), *groups)
+    return sort_ascending(by_labels, *groups)
 
 
 def home_county_votes(
@@ -78,16 +79,35 @@ def income_by_viewer_county(
     Every vote is charged, even one without a score or for an unknown participant.
     """
     source = Source(spark, source_dir)
-    viewers = viewers_in_category(source, category).join(source.read(COUNTY), F.col("county") == F.col("countyid"))
     groups = ["countyname", "edition_year", "votemode"]
     income = (
         _votes_of(source, years)
-        .join(viewers, "viewerid")
+        .join(viewers_in_category(source, category), "viewerid")
+        .groupBy(F.col("county").alias("countyid"), "edition_year", "votemode")
+        .count()
+        .join(source.read(COUNTY), "countyid")
         .groupBy(*groups)
-        .agg(amount(unit_price("edition_year", "votemode", tariff), F.count("*")).alias("totalincome"))
+        .agg(amount(unit_price("edition_year", "votemode", tariff), F.sum("count")).alias("totalincome"))
     )
     return sort_ascending(income, *groups)
 
 
+def tariff_comparison(
+    spark: SparkSession, source_dir: str, tariff: Tariff = TARIFF_BY_PERIOD, other_tariff: Tariff = TARIFF_BY_YEAR
+) -> DataFrame:
+    """Price all votes of each edition and mode under two tariffs, to show what a change of prices would do."""
+    counts = Source(spark, source_dir).read(VOTES).groupBy("edition_year", "votemode").agg(F.count("*").alias("vote_rows"))
+    price, other_price = (unit_price("edition_year", "votemode", each) for each in (tariff, other_tariff))
+    compared = counts.withColumns(
+        {
+            "price": price,
+            "other_price": other_price,
+            "income": amount(price, F.col("vote_rows")),
+            "income_change": amount(other_price - price, F.col("vote_rows")),
+        }
+    )
+    return sort_ascending(compared, "edition_year", "votemode")
+
+
 def _votes_of(source: Source, years: Sequence[int]) -> DataFrame:
     return source.read(VOTES).where(F.col("edition_year").isin(list(years)))

@@ -102,6 +102,14 @@ def fact_listing(
     return _editions(warehouse, FACT_VOTES, years).select("editionyear", "participantname", "votemode", "totalvotes")
 
 
+def mode_totals(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, years: Sequence[int] = REPORT_YEARS
+) -> DataFrame:
+    """Add up votes by edition, participant and mode: the totals that both serving stores are made from."""
+    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES)
+    return totals_by_mode(warehouse, years).toDF("editionyear", "participantname", "votemode", "total_votes")
+
+
 def totals_by_mode(warehouse: Tables, years: Sequence[int]) -> DataFrame:
     """Votes per edition, participant and mode, under the column names of the serving stores."""
     return (

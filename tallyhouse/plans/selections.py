@@ -10,8 +10,14 @@ from tallyhouse.sources.store import Tables
 
 
 def category_id(categories: DataFrame, name: str) -> Column:
-    """The id of the category called `name`. It is null if there is none; several fail the query."""
-    return categories.where(F.col("catname") == name).select("catid").scalar()
+    """The id of the category called `name`, as a literal that reaches the scan. It is null if there is none.
+
+    Names are not unique by any rule, so an ambiguous one is an error and not a reason to count both.
+    """
+    ids = [row.catid for row in categories.where(F.col("catname") == name).take(2)]
+    if len(ids) > 1:
+        raise ValueError(f"several viewer categories are called {name!r}")
+    return F.lit(ids[0] if ids else None).cast("bigint")
 
 
 def viewers_in_category(source: Tables, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Rebuilding the warehouse from the source tables."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, Tariff
 from tallyhouse.operators.constraints import split_by_fault
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.quality.checks import check_required
-from tallyhouse.plans.warehouse.dimensions import write_dimensions
+from tallyhouse.plans.warehouse.dimensions import long_names, write_dimensions
 from tallyhouse.plans.warehouse.facts import count_votes, judge_facts, summary_fact
 from tallyhouse.schema.source import VIEWERS, VOTES
 from tallyhouse.schema.spec import Table
@@ -21,6 +22,7 @@ from tallyhouse.schema.warehouse import (
     FACT_VOTES,
     FACT_VOTES_SUMMARY,
     FACTS,
+    LONG_NAMES,
     MERGED_VOTES,
 )
 from tallyhouse.session import run_together
@@ -43,10 +45,18 @@ def rebuild(
     if FACT_VOTES_SUMMARY in facts:
         facts.add(FACT_VOTES)
     warehouse.drop(MERGED_VOTES)
-    if facts:
-        _write_dimensions_and_facts(source, warehouse, facts, tariff)
-    else:
-        write_dimensions(source, warehouse)
+
+    def count() -> DataFrame | None:
+        return stage(count_votes(source.read(VOTES), source.read(VIEWERS), facts)) if facts else None
+
+    counts, _ = run_together(source.spark, [count, partial(write_dimensions, source, warehouse)])
+    changes = [Replace(LONG_NAMES, long_names(warehouse))]
+    for fact, judged in judge_facts(counts, facts, source, warehouse, tariff).items():
+        sound, faulty = split_by_fault(judged)
+        changes += [Replace(fact, sound), Replace(fact.quarantine, faulty)]
+    warehouse.write(*changes)
+    if FACT_VOTES_SUMMARY in facts:
+        warehouse.write(summary_change(warehouse))
     warehouse.publish()
     return warehouse
 
@@ -83,6 +93,13 @@ def warehouse_build(
     return union_all(size(table) for table in DIMENSIONS + FACTS)
 
 
+def dim_county(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Rebuild the dimensions, and return each county's generated key, name and number of participants."""
+    warehouse = rebuild(Source(spark, source_dir), warehouse_dir, facts=())
+    sizes = warehouse.read(DIM_PARTICIPANT).groupBy("countyid").agg(F.count("*").alias("participants"))
+    return warehouse.read(DIM_COUNTY).join(sizes, "countyid")
+
+
 def dim_participant_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Rebuild the dimensions, and return each participant with their county's generated key and name."""
     warehouse = rebuild(Source(spark, source_dir), warehouse_dir, facts=())
@@ -120,22 +137,5 @@ def summary_change(warehouse: Store, years: Collection[int] | None = None) -> Re
     return Replace(FACT_VOTES_SUMMARY, summary_fact(warehouse.read(FACT_VOTES), warehouse.read(DIM_COUNTY)), years)
 
 
-def _write_dimensions_and_facts(source: Tables, warehouse: Store, facts: Collection[Table], tariff: Tariff) -> None:
-    counts, _ = run_together(
-        source.spark,
-        [
-            lambda: stage(count_votes(source.read(VOTES), source.read(VIEWERS), facts)),
-            lambda: write_dimensions(source, warehouse),
-        ],
-    )
-    changes = []
-    for fact, judged in judge_facts(counts, facts, source, warehouse, tariff).items():
-        sound, faulty = split_by_fault(judged)
-        changes += [Replace(fact, sound), Replace(fact.quarantine, faulty)]
-    warehouse.write(*changes)
-    if FACT_VOTES_SUMMARY in facts:
-        warehouse.write(summary_change(warehouse))
-
-
 def _with_county_name(warehouse: Store, table: Table) -> DataFrame:
     return warehouse.read(table).join(warehouse.read(DIM_COUNTY), "countyid", "left")

@@ -1,42 +1,46 @@
 """The five dimensions of the star schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import type_violations
-from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.relational import present, union_all
 from tallyhouse.schema.source import AGEGROUP, COUNTY, EDITION, PARTICIPANTS, VIEWERCATEGORY
-from tallyhouse.schema.warehouse import DIM_AGE, DIM_CATEGORY, DIM_COUNTY, DIM_EDITION, DIM_PARTICIPANT, LONG_NAMES
+from tallyhouse.schema.warehouse import DIM_AGE, DIM_CATEGORY, DIM_COUNTY, DIM_EDITION, DIM_PARTICIPANT, DIMENSIONS
 from tallyhouse.sources.store import Replace, Store, Tables
 
 
 def county_dimension(participants: DataFrame, county: DataFrame) -> DataFrame:
-    """Number the names of the counties that have a participant. Counties of one name become one member."""
+    """Number the names of the counties that have a participant. Counties of one name become one member.
+
+    The list of counties does not grow with the contest, so one small sort numbers it.
+    """
     homes = county.join(participants.select("countyid").distinct(), "countyid", "left_semi")
-    return number_rows(homes.select("countyname").where(present("countyname")).distinct(), ["countyname"], "countyid")
+    names = homes.select("countyname").where(present("countyname")).distinct()
+    return names.withColumn("countyid", F.row_number().over(Window.orderBy("countyname")))
 
 
 def participant_dimension(participants: DataFrame, county: DataFrame, dim_county: DataFrame) -> DataFrame:
     """Give each participant the generated key of their county, or null if it is unknown or nameless."""
-    keys = county.withColumnRenamed("countyid", "source_id").join(dim_county, "countyname")
-    named = participants.select(F.col("partname").alias("participantname"), F.col("countyid").alias("source_id"))
-    return named.join(keys, "source_id", "left").select(DIM_PARTICIPANT.columns)
+    named = participants.join(county, "countyid", "left").drop("countyid")
+    return named.join(dim_county, "countyname", "left").select(F.col("partname").alias("participantname"), "countyid")
 
 
 def write_dimensions(source: Tables, warehouse: Store) -> None:
-    """Write all dimensions, and the list of names in them that are longer than declared."""
+    """Write all five dimensions."""
     participants, county = source.read(PARTICIPANTS), source.read(COUNTY)
-    dim_county = county_dimension(participants, county)
-    dimensions = {
-        DIM_EDITION: source.read(EDITION).toDF(*DIM_EDITION.columns),
-        DIM_AGE: source.read(AGEGROUP),
-        DIM_CATEGORY: source.read(VIEWERCATEGORY),
-        DIM_COUNTY: dim_county,
-        DIM_PARTICIPANT: participant_dimension(participants, county, dim_county),
-    }
-    long_names = union_all(
-        type_violations(rows.withColumn("table_name", F.lit(table.name)), table.fields, ["table_name"])
-        for table, rows in dimensions.items()
+    warehouse.write(
+        Replace(DIM_EDITION, source.read(EDITION).toDF(*DIM_EDITION.columns)),
+        Replace(DIM_AGE, source.read(AGEGROUP)),
+        Replace(DIM_CATEGORY, source.read(VIEWERCATEGORY)),
+        Replace(DIM_COUNTY, county_dimension(participants, county)),
+    )
+    warehouse.write(Replace(DIM_PARTICIPANT, participant_dimension(participants, county, warehouse.read(DIM_COUNTY))))
+
+
+def long_names(warehouse: Tables) -> DataFrame:
+    """The dimensions' values that are longer than their column declares."""
+    return union_all(
+        type_violations(warehouse.read(table).withColumn("table_name", F.lit(table.name)), table.fields, ["table_name"])
+        for table in DIMENSIONS
     )
-    warehouse.write(*(Replace(table, rows) for table, rows in dimensions.items()), Replace(LONG_NAMES, long_names))

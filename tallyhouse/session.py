@@ -14,11 +14,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One job generates more classes than the default cache holds, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def local_settings(cores: int) -> dict[str, str]:
+    """Settings that keep all cores of one machine busy on small inputs."""
+    return {"spark.sql.shuffle.partitions": str(cores), "spark.sql.files.openCostInBytes": "512k"}
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's default settings, overridden by `settings`."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})

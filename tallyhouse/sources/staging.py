@@ -1,10 +1,14 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterable
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import run_together
+
 
 def work_dir(spark: SparkSession, label: str) -> str:
     """Return a new path that every executor can reach, under `spark.checkpoint.dir`."""
@@ -24,6 +28,12 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_all(frames: Iterable[DataFrame]) -> list[DataFrame]:
+    """Stage independent frames side by side."""
+    frames = list(frames)
+    return run_together(frames[0].sparkSession, [partial(stage, rows) for rows in frames])
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -80,7 +80,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str | None = None, base: Tables | None = None):
         self.spark = spark
         self.path = (path or work_dir(spark, "store")).rstrip("/")
-        self._base = base
+        self.base = base
         self._files = FileSystem(spark, self.path)
         published = [name for name in self._files.names(f"{self.path}/_manifests") if name.endswith(".json")]
         self.version = int(published[-1].removesuffix(".json")) if published else 0
@@ -97,9 +97,9 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         if not self.has(table):
-            if self._base is None:
+            if self.base is None:
                 raise LookupError(f"{self.path} holds no table {table.name}")
-            return self._base.read(table)
+            return self.base.read(table)
         schema = StructType.fromJson(self._tables[table.name]["schema"])
         if not self.folders(table):
             return _no_rows(self.spark, schema)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import parse_moment, seconds, seconds_between, slot_of, slot_start
 from tallyhouse.operators.constraints import FAULT, split_by_fault
+from tallyhouse.operators.merges import add_up
 from tallyhouse.operators.relational import present, union_all, within_span
 from tallyhouse.plans.loading.feeds import quarantine_feed_rows
 from tallyhouse.plans.loading.votes import judge_vote_feed, new_votes
@@ -90,12 +91,11 @@ def stream_late_votes(
     def write_batch(feed: DataFrame) -> None:
         fresh = _unseen(feed, store, SEEN_ARRIVALS)
         hour = slot_start(slot_of(F.col("received_at"), _HOUR), _HOUR).alias("received_hour")
-        added = fresh.select(hour, *((F.col("counted_as") == name).cast("bigint").alias(name) for name in _DELAY_COUNTS))
-        by_hour = store.read_or_empty(ARRIVALS_BY_HOUR).unionByName(added).groupBy("received_hour")
+        added = fresh.select(hour, *((F.col("counted_as") == name).cast("int").alias(name) for name in _DELAY_COUNTS))
         store.write(
             Append(SEEN_ARRIVALS, fresh),
             Append(LATE_VOTES, fresh.where(F.col("counted_as") == "late_rows")),
-            Replace(ARRIVALS_BY_HOUR, by_hour.agg(*(F.sum(name).alias(name) for name in _DELAY_COUNTS))),
+            Replace(ARRIVALS_BY_HOUR, add_up([store.read_or_empty(ARRIVALS_BY_HOUR), added], ARRIVALS_BY_HOUR.key)),
         )
 
     feed = Source(spark, source_dir).stream(VOTE_FEED, pace.batch_bytes).withColumn("counted_as", counted_as)

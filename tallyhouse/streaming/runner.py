@@ -24,18 +24,26 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(name: str, rows: DataFrame, store: Store, write_batch: Callable[[DataFrame], None], pace: Pace) -> None:
+def run_stream(
+    name: str,
+    rows: DataFrame,
+    store: Store,
+    write_batch: Callable[[DataFrame], None],
+    pace: Pace,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Pass the new or updated rows of each micro-batch to `write_batch`, and publish what it wrote.
 
+    The rows are staged first, after `condense` has reduced them, so `write_batch` can read them repeatedly.
+
     The batch's number is published with its writes. After a stop Spark delivers the last batch again, and
     the number tells whether it has been applied. The checkpoint lies in the store, so the two stay together.
     """
     last_batch = f"{name}_batch"
 
     def apply(batch: DataFrame, number: int) -> None:
-        # Staging runs the batch once, which its state needs even if it is skipped, and moves it to the
-        # store's session, where adaptive execution splits hot keys.
-        staged = stage(batch, store.spark)
+        # A batch that is skipped must run all the same, because that is what saves Spark's state.
+        staged = stage(condense(batch) if condense else batch, store.spark)
         if number > store.notes.get(last_batch, -1):
             write_batch(staged)
             store.publish(**{last_batch: number})

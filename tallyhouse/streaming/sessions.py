@@ -40,16 +40,16 @@ def stream_viewer_sessions(
     """
     store = Store(spark, store_dir)
 
-    def write_batch(votes: DataFrame) -> None:
-        seen = within_span(store.read_or_empty(SEEN_BALLOTS), votes, "votedate").withColumn("seen", F.lit(True))
-        ballots = stage(votes.groupBy(*BALLOT_KEY).count().join(seen, list(BALLOT_KEY), "left"))
+    def write_batch(arrived: DataFrame) -> None:
+        seen = within_span(store.read_or_empty(SEEN_BALLOTS), arrived, "votedate").withColumn("seen", F.lit(True))
+        ballots = arrived.join(seen, list(BALLOT_KEY), "left")
         store.write(
             Append(SEEN_BALLOTS, ballots.where(F.col("seen").isNull())),
             _session_change(store, _pieces(ballots, gap_seconds), gap_seconds),
         )
 
     votes = Source(spark, source_dir).stream(VOTES, pace.batch_bytes).select(*BALLOT_KEY)
-    run_stream(SESSIONS.name, votes, store, write_batch, pace)
+    run_stream(SESSIONS.name, votes, store, write_batch, pace, lambda batch: batch.groupBy(*BALLOT_KEY).count())
     return store.read_or_empty(SESSIONS).drop("last_month")
 
 

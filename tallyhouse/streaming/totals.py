@@ -1,10 +1,15 @@
-"""Running totals over the stream of votes. Spark keeps the state, and changed rows are upserted."""
+"""Running totals over the stream of votes.
+
+The leaderboard and the traffic are streaming aggregations, whose changed rows are upserted. The other two
+must join single votes to their viewers, and Spark splits a hot join key only in streams without state. So
+they add each micro-batch's totals to the stored ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.pricing import AMOUNT, TARIFF_BY_PERIOD, Tariff, unit_price
-from tallyhouse.operators.merges import upsert
+from tallyhouse.functions.pricing import AMOUNT, TARIFF_BY_PERIOD, Tariff, amount, unit_price
+from tallyhouse.operators.merges import add_up
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.relational import present
 from tallyhouse.operators.table_changes import upsert_into
@@ -14,6 +19,7 @@ from tallyhouse.schema.serving import WIDE_CELLS, WIDE_ROWS
 from tallyhouse.schema.source import AGEGROUP, AUDIENCE, EDITION, VIEWERCATEGORY, VIEWERS, VOTES
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import Replace, Store
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -72,28 +78,24 @@ def stream_wide_row_totals(
 ) -> DataFrame:
     """Keep the wide-row store's maps equal to what the warehouse would count, and return their entries."""
     source, store = Source(spark, source_dir), Store(spark, store_dir)
-    described_viewers = (
-        source.read(VIEWERS)
-        .join(source.read(AGEGROUP), F.col("age_group") == F.col("age_groupid"), "left_semi")
-        .join(source.read(VIEWERCATEGORY), F.col("category") == F.col("catid"), "left_semi")
-    )
-    totals = (
-        source.stream(VOTES, pace.batch_bytes)
-        .where(present("edition_year", "votemode"))
-        .join(described_viewers, "viewerid", "left_semi")
-        .groupBy("edition_year", "partname", "votemode")
-        .agg(F.count("vote").alias("total_votes"))
-    )
-
-    def write_batch(changed: DataFrame) -> None:
-        known = of_known_participants(changed, source).join(
-            source.read(EDITION), F.col("edition_year") == F.col("edyear"), "left_semi"
+    votes = source.stream(VOTES, pace.batch_bytes).where(present("votemode")).join(source.read(VIEWERS), "viewerid")
+    group = ["edition_year", "partname", "votemode", "age_group", "category"]
+
+    def count_cells(batch: DataFrame) -> DataFrame:
+        return (
+            of_known_participants(batch.groupBy(*group).agg(F.count("vote").alias("total_votes")), source)
+            .join(source.read(EDITION), F.col("edition_year") == F.col("edyear"), "left_semi")
+            .join(source.read(AGEGROUP), F.col("age_group") == F.col("age_groupid"), "left_semi")
+            .join(source.read(VIEWERCATEGORY), F.col("category") == F.col("catid"), "left_semi")
+            .selectExpr("edition_year", "partname participant_name", "votemode vote_mode", "total_votes")
         )
-        cells = known.toDF(*WIDE_CELLS.key, "total_votes")
-        old_cells = unfold_cells(store.read_or_empty(WIDE_ROWS).join(cells, list(WIDE_ROWS.key), "left_semi"))
-        store.write(upsert_into(store, WIDE_ROWS, fold_cells(upsert(old_cells, cells, WIDE_CELLS.key))))
 
-    run_stream("wide_row_totals", totals, store, write_batch, pace)
+    def write_batch(added: DataFrame) -> None:
+        before = unfold_cells(store.read_or_empty(WIDE_ROWS).join(added, list(WIDE_ROWS.key), "left_semi"))
+        changed = stage(fold_cells(add_up([before, added], WIDE_CELLS.key)))
+        store.write(upsert_into(store, WIDE_ROWS, changed))
+
+    run_stream("wide_row_totals", votes.select(*group, "vote"), store, write_batch, pace, count_cells)
     return unfold_cells(store.read_or_empty(WIDE_ROWS))
 
 
@@ -131,14 +133,19 @@ def stream_county_income(
 ) -> DataFrame:
     """Keep and return what the paying viewers of each county have been charged in each edition."""
     source, store = Source(spark, source_dir), Store(spark, store_dir)
-    income = (
-        source.stream(VOTES, pace.batch_bytes)
-        .where(present("edition_year"))
-        .join(viewers_in_category(source, category), "viewerid")
-        .groupBy("edition_year", F.col("county").alias("countyid"))
-        .agg(F.count("*").alias("vote_rows"), F.sum(unit_price("edition_year", "votemode", tariff)).alias("totalincome"))
-    )
-    return _keep_up_to_date(COUNTY_INCOME, income, store, pace)
+    payers = viewers_in_category(source, category).withColumnRenamed("county", "countyid")
+    votes = source.stream(VOTES, pace.batch_bytes).where(present("edition_year")).join(payers, "viewerid")
+    charged = amount(unit_price("edition_year", "votemode", tariff), F.count("*"))
+
+    def charge(batch: DataFrame) -> DataFrame:
+        by_mode = batch.groupBy(*COUNTY_INCOME.key, "votemode")
+        return by_mode.agg(F.count("*").alias("vote_rows"), charged.alias("totalincome")).drop("votemode")
+
+    def write_batch(added: DataFrame) -> None:
+        store.write(Replace(COUNTY_INCOME, add_up([store.read_or_empty(COUNTY_INCOME), added], COUNTY_INCOME.key)))
+
+    run_stream(COUNTY_INCOME.name, votes.select(*COUNTY_INCOME.key, "votemode"), store, write_batch, pace, charge)
+    return store.read_or_empty(COUNTY_INCOME)
 
 
 def stream_vote_traffic(
@@ -158,14 +165,12 @@ def stream_vote_traffic(
             F.sum(F.zeroifnull("vote")).alias("points"),
         )
     )
-    window = F.window("minute", f"{window_minutes:d} minutes", "1 minute")
-    return (
-        _keep_up_to_date(TRAFFIC_BY_MINUTE, by_minute, Store(spark, store_dir), pace)
-        .groupBy(window.start.alias("window_start"), "votemode")
-        .agg(*(F.sum(name).alias(name) for name in ("vote_rows", "scored_rows", "points")))
-    )
+    store = Store(spark, store_dir)
 
+    def write_batch(changed: DataFrame) -> None:
+        store.write(upsert_into(store, TRAFFIC_BY_MINUTE, changed))
 
-def _keep_up_to_date(table: Table, totals: DataFrame, store: Store, pace: Pace) -> DataFrame:
-    run_stream(table.name, totals, store, lambda changed: store.write(upsert_into(store, table, changed)), pace)
-    return store.read_or_empty(table)
+    run_stream(TRAFFIC_BY_MINUTE.name, by_minute, store, write_batch, pace)
+    window = F.window("minute", f"{window_minutes:d} minutes", "1 minute")
+    in_windows = store.read_or_empty(TRAFFIC_BY_MINUTE).withColumn("window_start", window.start).drop("minute")
+    return add_up([in_windows], ["window_start", "votemode"])
