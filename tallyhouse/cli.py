@@ -4,36 +4,43 @@ import inspect
 import json
 import logging
 import os
-from argparse import ArgumentParser, RawDescriptionHelpFormatter
+from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
 
-from tallyhouse.functions.pricing import Rate, Tariff
+from tallyhouse.functions.pricing import Tariff, tariff_from_json
 from tallyhouse.jobs import JOBS
+from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.session import build_session, local_settings
+from tallyhouse.sources.staging import staging_scope
 from tallyhouse.streaming.runner import CATCH_UP, Pace
 
 
 def read_json(path: str) -> object:
-    return json.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"), parse_float=Decimal)
+    except (OSError, ValueError) as error:
+        raise ArgumentTypeError(f"cannot read {path}: {error}") from error
 
 
 def read_tariff(path: str) -> Tariff:
-    """Read a JSON list of objects with `modes`, `price` and optionally `first_year` and `last_year`."""
-    return [Rate(**{**rate, "modes": tuple(rate["modes"]), "price": Decimal(rate["price"])}) for rate in read_json(path)]
+    return tariff_from_json(read_json(path))
 
 
+_TARIFF_FILE = {"type": read_tariff, "metavar": "FILE", "help": "JSON list of rates"}
+
 # How a parameter of each type is given. Parameters of other types can be set only from Python.
 _OPTION_STYLES = {
     str: {},
-    str | None: {},
+    str | None: {"metavar": "DIR", "help": "default: a new folder in working space"},
     int: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
     Sequence[int]: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
-    Tariff: {"type": read_tariff, "metavar": "FILE", "help": "JSON list of rates"},
+    Tariff: _TARIFF_FILE,
+    Tariff | None: _TARIFF_FILE,
     Mapping[str, str] | None: {"type": read_json, "metavar": "FILE", "help": "JSON object of JDBC options"},
 }
 
@@ -64,11 +71,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = build_session("local[*]", local_settings(os.cpu_count())) if local else build_session()
-    result = JOBS[job](spark, **options)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(show, truncate=False)
+    with staging_scope(spark):
+        try:
+            result = JOBS[job](spark, **options)
+        except ConstraintViolation as violation:
+            raise SystemExit(f"tallyhouse {job}: {violation}") from violation
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show(show, truncate=False)
 
 
 def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:

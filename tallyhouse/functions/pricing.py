@@ -1,7 +1,7 @@
 """What one vote costs, by edition and mode. Money is decimal throughout."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -51,6 +51,15 @@ TARIFF_BY_YEAR = (
 )
 
 
+def tariff_to_json(tariff: Tariff) -> list[dict]:
+    return [{**asdict(rate), "price": str(rate.price)} for rate in tariff]
+
+
+def tariff_from_json(rates: Sequence[Mapping]) -> Tariff:
+    """Read objects with `modes`, `price` and optionally `first_year` and `last_year`."""
+    return [Rate(**{**rate, "modes": tuple(rate["modes"]), "price": Decimal(rate["price"])}) for rate in rates]
+
+
 def unit_price(year: str, mode: str, tariff: Tariff = TARIFF_BY_PERIOD) -> Column:
     """The price in the first rate that covers the year and mode columns, and 0.00 if none does."""
     prices = [F.when(rate.covers(F.col(year), F.col(mode)), F.lit(rate.price).cast(PRICE)) for rate in tariff]

@@ -29,8 +29,9 @@ def propagate_labels(links: DataFrame, min_gain: float, max_passes: int) -> Comm
     `links` holds distinct rows of `fan` and a numeric `act`, and is read more than once.
     """
     fans, acts = stage_all(links.groupBy(side).agg(F.count("*").alias("degree")) for side in ("fan", "act"))
-    links = links.select("fan", "act").join(fans.toDF("fan", "fan_degree"), "fan")
-    links = stage(links.join(acts.toDF("act", "act_degree"), "act"))
+    links = links.join(fans.toDF("fan", "fan_degree"), "fan").join(acts.toDF("act", "act_degree"), "act")
+    # With each fan's links side by side, every pass counts them before it shuffles.
+    links = stage(links.select("fan", "fan_degree", "act", "act_degree").repartitionByRange("fan", "act"))
     acts = acts.withColumn("label", F.col("act"))
     total = acts.agg(F.sum("degree")).first()[0] or 1
     modularity = -1.0

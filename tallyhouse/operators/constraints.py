@@ -90,7 +90,8 @@ def count_violations(rows: DataFrame, table: Table, parents: Tables) -> DataFram
     """One row of `column_name`, `fault` and `bad_rows` for each of the table's rules that some rows break."""
     counts = [_violations(rows, [], _row_rules(rows, table)).select("column_name", FAULT, F.lit(1))]
     if table.key:
-        counts.append(repeated_keys(rows, table.key).select(F.lit(", ".join(table.key)), F.lit("duplicate"), "key_rows"))
+        key_names = F.lit(", ".join(table.key))
+        counts.append(repeated_keys(rows, table.key).select(key_names, F.lit("duplicate"), "key_rows"))
     for key in table.foreign_keys:
         counts.append(orphans(rows, [key], parents).select("column_name", F.lit(key.fault), "orphan_rows"))
     together = union_all(count.toDF("column_name", FAULT, "bad_rows") for count in counts)

@@ -28,14 +28,13 @@ def solve_fixed_point(
     state = start.withColumns({"_results": nothing, "_residuals": nothing})
     products = np.zeros((0, 0))
     for _ in range(max_passes):
-        state = stage(
-            step(state).selectExpr(
-                *(f"`{name}`" for name in start.columns),
-                f"slice(array_prepend(_results, next), 1, {_MEMORY}) _results",
-                f"slice(array_prepend(_residuals, next - value), 1, {_MEMORY}) _residuals",
-            )
-        )
         remembered = min(len(products) + 1, _MEMORY)
+        stepped = step(state).selectExpr(
+            *(f"`{name}`" for name in start.columns),
+            f"slice(concat(array(next), _results), 1, {remembered}) _results",
+            f"slice(concat(array(next - value), _residuals), 1, {remembered}) _residuals",
+        )
+        state = stage(stepped)
         movement, *newest = state.selectExpr(
             "max(abs(_residuals[0]) / greatest(abs(_results[0]), 1))",
             *(f"sum(_residuals[0] * _residuals[{age}])" for age in range(remembered)),

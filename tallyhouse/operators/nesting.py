@@ -19,3 +19,9 @@ def collect_map(rows: DataFrame, key: Sequence[str], entry_key: str, entry_value
 def collect_ids(rows: DataFrame, key: Sequence[str], child_id: Column, name: str) -> DataFrame:
     """One row per `key` with the sorted list `name` of its distinct child ids."""
     return rows.groupBy(*key).agg(F.sort_array(F.collect_set(child_id)).alias(name))
+
+
+def pairs_in_list(rows: DataFrame, name: str) -> DataFrame:
+    """Each element `a` of the list column `name` with each later element `b`. The caller bounds the length."""
+    firsts = rows.select(name, F.posexplode(name).alias("position", "a"))
+    return firsts.select("a", F.explode(F.slice(name, F.col("position") + 2, F.size(name))).alias("b"))

@@ -17,9 +17,9 @@ def to_periods(changes: DataFrame, key: str, moment: str, value: str) -> DataFra
     steps = number_rows(changes.select(key, moment, value), [moment], "_step", within=[key])
     before = steps.select(key, (F.col("_step") + 1).alias("_step"), F.col(value).alias("_before"))
     differs = (F.col("_step") == 1) | ~F.col(value).eqNullSafe(F.col("_before"))
-    starts = steps.join(before, [key, "_step"], "left").where(differs)
+    starts = steps.join(before, [key, "_step"], "left").where(differs).withColumnRenamed(moment, "valid_from")
 
-    periods = number_rows(starts.select(key, value, F.col(moment).alias("valid_from")), ["valid_from"], "period_no", [key])
+    periods = number_rows(starts.select(key, value, "valid_from"), ["valid_from"], "period_no", within=[key])
     ends = periods.select(key, (F.col("period_no") - 1).alias("period_no"), F.col("valid_from").alias("valid_to"))
     return periods.join(ends, [key, "period_no"], "left")
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.fixed_point import solve_fixed_point
+from tallyhouse.operators.nesting import pairs_in_list
 from tallyhouse.operators.relational import per_key, present, union_all
 from tallyhouse.schema.source import BALLOT_KEY, VOTES
 from tallyhouse.sources.extracts import Source
@@ -22,11 +23,11 @@ def participant_head_to_head(spark: SparkSession, source_dir: str, tile: int = 3
     A long ballot is cut into tiles, and each combination of two tiles is compared in a task of its own.
     """
     short, long = _split_by_length(Source(spark, source_dir).read(VOTES), tile)
-    meetings = _meetings_within(short.groupBy(*_BALLOT).agg(_entries()))
+    meetings = pairs_in_list(short.groupBy(*_BALLOT).agg(_entries()), "entries")
     if long is not None:
         tiled = long.withColumn("tile", F.pmod(F.xxhash64("partname"), F.col("tiles")))
         tiles = stage(tiled.groupBy(*_BALLOT, "tiles", "tile").agg(_entries()))
-        meetings = union_all([meetings, _meetings_within(tiles), _meetings_between(tiles)])
+        meetings = union_all([meetings, pairs_in_list(tiles, "entries"), _meetings_between(tiles)])
     return meetings.groupBy(F.col("a.partname").alias("partname_a"), F.col("b.partname").alias("partname_b")).agg(
         F.count("*").alias("ballots"),
         F.count_if(F.col("a.vote") > F.col("b.vote")).alias("wins_a"),
@@ -77,15 +78,10 @@ def _split_by_length(votes: DataFrame, tile: int) -> tuple[DataFrame, DataFrame
 
 
 def _entries() -> Column:
+    """A group's names and scores as a list in name order."""
     return F.sort_array(F.collect_list(F.struct("partname", "vote"))).alias("entries")
 
 
-def _meetings_within(tiles: DataFrame) -> DataFrame:
-    """Entries `a` and `b` of one tile, with a's name before b's."""
-    firsts = tiles.select("entries", F.posexplode("entries").alias("position", "a"))
-    return firsts.select("a", F.explode(F.slice("entries", F.col("position") + 2, F.size("entries"))).alias("b"))
-
-
 def _meetings_between(tiles: DataFrame) -> DataFrame:
     """Entries `a` and `b` of different tiles of one ballot, with a's name before b's."""
     sent = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -98,7 +94,7 @@ def _meetings_between(tiles: DataFrame) -> DataFrame:
 
 def _defeat_edges(scores: DataFrame) -> DataFrame:
     """How often, as `weight`, each `partname` was outscored by each `winner`."""
-    decided = _meetings_within(scores.groupBy(*_BALLOT).agg(_entries())).where("a.vote != b.vote")
+    decided = pairs_in_list(scores.groupBy(*_BALLOT).agg(_entries()), "entries").where("a.vote != b.vote")
     defeats = decided.selectExpr(
         "if(a.vote < b.vote, a.partname, b.partname) partname", "if(a.vote < b.vote, b.partname, a.partname) winner"
     )

@@ -2,10 +2,11 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import parse_moment, seconds_between
+from tallyhouse.operators.nesting import pairs_in_list
 from tallyhouse.operators.relational import present, union_all
 from tallyhouse.schema.source import VOTE_FEED, VOTES
 from tallyhouse.schema.spec import Field, Table
@@ -47,20 +48,22 @@ def approx_distinct_voters(spark: SparkSession, source_dir: str, store_dir: str
 
 
 def approx_audience_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate for every two editions how many viewers voted in either and in both."""
-    later = Window.orderBy("year_a").rowsBetween(1, Window.unboundedFollowing)
+    """Estimate for every two editions how many viewers voted in either and in both.
+
+    One pass makes a sketch per edition. Only those few sketches are combined with one another.
+    """
     pairs = (
         _votes_with_edition(spark, source_dir)
-        .groupBy(F.col("edition_year").alias("year_a"))
-        .agg(F.hll_sketch_agg("viewerid", _SKETCH_BITS).alias("sketch_a"))
-        .withColumn("later", F.collect_list(F.struct("year_a", "sketch_a")).over(later))
-        .select("year_a", "sketch_a", F.inline("later").alias("year_b", "sketch_b"))
+        .groupBy("edition_year")
+        .agg(F.hll_sketch_agg("viewerid", _SKETCH_BITS).alias("sketch"))
+        .agg(F.sort_array(F.collect_list(F.struct("edition_year", "sketch"))).alias("editions"))
+        .transform(pairs_in_list, "editions")
     )
-    either = F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
-    shared = F.hll_sketch_estimate("sketch_a") + F.hll_sketch_estimate("sketch_b") - either
+    either = F.hll_sketch_estimate(F.hll_union("a.sketch", "b.sketch"))
+    shared = F.hll_sketch_estimate("a.sketch") + F.hll_sketch_estimate("b.sketch") - either
     return pairs.select(
-        "year_a",
-        "year_b",
+        F.col("a.edition_year").alias("year_a"),
+        F.col("b.edition_year").alias("year_b"),
         either.alias("either_voters"),
         F.least(F.greatest(shared, F.lit(0)), either).alias("shared_voters"),
     )

@@ -66,12 +66,11 @@ def unusual_voter_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _timing(votes: DataFrame) -> DataFrame:
-    minutes = (
+    minutes = stage(
         votes.groupBy("viewerid", slot_of(F.col("votedate"), 60).alias("minute"))
         .agg(F.count_distinct("votedate").alias("ballots"))
         .withColumn("hour", F.floor(F.col("minute") / 60))
     )
-    minutes = stage(minutes)
     crowds = per_key(minutes, ["hour"], F.count("*").alias("crowd"))
     usual_crowd = crowds.agg(F.try_divide(F.sum(F.col("crowd") * F.log("crowd")), F.sum("crowd"))).scalar()
     return (
@@ -86,7 +85,9 @@ def _timing(votes: DataFrame) -> DataFrame:
 
 
 def _choices(votes: DataFrame) -> DataFrame:
-    ratings = stage(votes.groupBy("viewerid", "partname").agg(F.count("*").alias("votes"), F.avg("vote").alias("rating")))
+    ratings = stage(
+        votes.groupBy("viewerid", "partname").agg(F.count("*").alias("votes"), F.avg("vote").alias("rating"))
+    )
     consensus = per_key(ratings, ["partname"], F.avg("rating").alias("usual"), F.var_pop("rating").alias("spread"))
     excess = (F.col("rating") - F.col("usual")) ** 2 - F.col("spread")
     return (

@@ -49,7 +49,6 @@ EDITION_TOTALS = Table(
     ),
     key=("edition_year", "partname", "votemode"),
     partition_by="edition_year",
-    sort_by=("partname",),
 )
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.communities import merge_entangled, propagate_labels
 from tallyhouse.operators.ranking import number_rows, top_per_group
-from tallyhouse.plans.selections import of_known_participants, split_off_latest_ballots
-from tallyhouse.schema.source import VOTES
+from tallyhouse.plans.selections import split_off_latest_ballots
+from tallyhouse.schema.source import PARTICIPANTS, VOTES
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
 
@@ -19,7 +19,7 @@ def fan_communities(spark: SparkSession, source_dir: str, min_gain: float = 0.01
     The number of communities follows from the votes. They are numbered from 1, largest first. `voters`
     counts a name's distinct voters.
     """
-    links = _links(Source(spark, source_dir).read(VOTES))
+    links = stage(_links(Source(spark, source_dir).read(VOTES)))
     acts = merge_entangled(links, propagate_labels(links, min_gain, max_passes))
     members = stage(links.groupBy("partname", "act").agg(F.count("*").alias("voters")).join(acts, "act"))
     sizes = members.groupBy("label").agg(F.count("*").alias("community_size"))
@@ -34,8 +34,10 @@ def participant_recommendations(spark: SparkSession, source_dir: str, picks: int
     fans offer too few names, those with the most voters overall fill the list.
     """
     source = Source(spark, source_dir)
-    history, _ = split_off_latest_ballots(of_known_participants(source.read(VOTES), source))
-    links = _links(history)
+    votes = source.read(VOTES)
+    strangers = stage(votes.select("partname").distinct().join(source.read(PARTICIPANTS), "partname", "left_anti"))
+    history, _ = split_off_latest_ballots(votes.join(strangers, "partname", "left_anti"))
+    links = stage(_links(history))
     fans = propagate_labels(links, min_gain=0.0, max_passes=passes).fans
 
     # The chart of all voters has a null label.
@@ -56,8 +58,8 @@ def participant_recommendations(spark: SparkSession, source_dir: str, picks: int
 
 
 def _links(votes: DataFrame) -> DataFrame:
-    distinct = votes.select(F.col("viewerid").alias("fan"), "partname").distinct()
-    return stage(distinct.withColumn("act", F.xxhash64("partname")))
+    pairs = votes.select(F.col("viewerid").alias("fan"), "partname").distinct()
+    return pairs.withColumn("act", F.xxhash64("partname"))
 
 
 def _best_unseen(fans: DataFrame, chart: DataFrame, on: list[str], links: DataFrame, picks: int) -> DataFrame:

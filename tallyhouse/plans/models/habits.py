@@ -68,8 +68,9 @@ def age_group_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
             "others": labelled.agg(F.count("*")).scalar() - present("age_groupid").cast("int"),
         }
     )
-    likeliest = F.array_max(F.transform("groups", _age_likelihood))
-    return judged.select("viewerid", "age_group", likeliest.age_groupid.alias("predicted_age_group"))
+    candidates = judged.withColumn("group", F.explode_outer("groups"))
+    likeliest = F.max(_age_likelihood(F.col("group"))).age_groupid
+    return candidates.groupBy("viewerid", "age_group").agg(likeliest.alias("predicted_age_group"))
 
 
 def viewer_return_prediction(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:

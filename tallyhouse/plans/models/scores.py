@@ -23,13 +23,14 @@ def leniency_adjusted_scores(
     own squares. Either side's best effects follow from the other's by one aggregation, so the minimum is
     the fixed point of doing both in turn.
     """
-    ratings = stage(_ratings(Source(spark, source_dir).read(VOTES)))
+    # With each viewer's ratings side by side, every pass adds them up before it shuffles.
+    ratings = stage(_ratings(Source(spark, source_dir).read(VOTES)).repartitionByRange("viewerid", "partname"))
     mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
     residuals = ratings.withColumn("residual", F.col("rating") - mean)
 
     def step(state: DataFrame) -> DataFrame:
         generosity = _effects(residuals, "viewerid", penalty, state.select("partname", F.col("value").alias("effect")))
-        quality = _effects(residuals, "partname", penalty, generosity)
+        quality = _effects(residuals, "partname", penalty, stage(generosity))
         return state.join(quality.withColumnRenamed("effect", "next"), "partname")
 
     names = residuals.groupBy("partname").agg(

@@ -25,7 +25,7 @@ def wide_row_drift(
     years: Sequence[int] = REPORT_YEARS,
 ) -> DataFrame:
     """List the map entries that are 'missing' from the wide-row store, 'extra' in it or 'different'."""
-    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES)
+    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES, years=years)
     expected = totals_by_mode(warehouse, years).withColumnRenamed("total_votes", "warehouse_total")
     stored = (
         current_cells(Source(spark, source_dir), Store(spark, store_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, TARIFF_BY_YEAR, Tariff, amount, unit_price
 from tallyhouse.operators.relational import sort_ascending
-from tallyhouse.plans.selections import of_known_participants, viewers_in_category
+from tallyhouse.plans.selections import SomeEditions, of_known_participants, viewers_in_category
 from tallyhouse.schema.source import (
     AGEGROUP,
     AUDIENCE,
@@ -27,9 +27,9 @@ def vote_breakdown(spark: SparkSession, source_dir: str, years: Sequence[int] =
 
     Groups go by label, so ids that share one merge. A null label or mode is a group of its own.
     """
-    source = Source(spark, source_dir)
+    source = SomeEditions(Source(spark, source_dir), years)
     by_ids = (
-        _votes_of(source, years)
+        source.read(VOTES)
         .join(source.read(VIEWERS), "viewerid")
         .groupBy("partname", F.col("edition_year").alias("edyear"), "age_group", "category", "votemode")
         .agg(F.count("vote").alias("total_votes"))
@@ -53,9 +53,9 @@ def home_county_votes(
 
     There is a row for each edition, in order, but the edition is not shown, so rows can look alike.
     """
-    source = Source(spark, source_dir)
+    source = SomeEditions(Source(spark, source_dir), years)
     by_county = (
-        _votes_of(source, years)
+        source.read(VOTES)
         .join(viewers_in_category(source, category), "viewerid")
         .groupBy("partname", F.col("county").alias("countyid"), "edition_year")
         .agg(F.count("vote").alias("total_votes"))
@@ -78,10 +78,10 @@ def income_by_viewer_county(
 
     Every vote is charged, even one without a score or for an unknown participant.
     """
-    source = Source(spark, source_dir)
+    source = SomeEditions(Source(spark, source_dir), years)
     groups = ["countyname", "edition_year", "votemode"]
     income = (
-        _votes_of(source, years)
+        source.read(VOTES)
         .join(viewers_in_category(source, category), "viewerid")
         .groupBy(F.col("county").alias("countyid"), "edition_year", "votemode")
         .count()
@@ -96,7 +96,8 @@ def tariff_comparison(
     spark: SparkSession, source_dir: str, tariff: Tariff = TARIFF_BY_PERIOD, other_tariff: Tariff = TARIFF_BY_YEAR
 ) -> DataFrame:
     """Price all votes of each edition and mode under two tariffs, to show what a change of prices would do."""
-    counts = Source(spark, source_dir).read(VOTES).groupBy("edition_year", "votemode").agg(F.count("*").alias("vote_rows"))
+    votes = Source(spark, source_dir).read(VOTES)
+    counts = votes.groupBy("edition_year", "votemode").agg(F.count("*").alias("vote_rows"))
     price, other_price = (unit_price("edition_year", "votemode", each) for each in (tariff, other_tariff))
     compared = counts.withColumns(
         {
@@ -107,7 +108,3 @@ def tariff_comparison(
         }
     )
     return sort_ascending(compared, "edition_year", "votemode")
-
-
-def _votes_of(source: Source, years: Sequence[int]) -> DataFrame:
-    return source.read(VOTES).where(F.col("edition_year").isin(list(years)))

@@ -23,7 +23,7 @@ def vote_breakdown_star(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, years: Sequence[int] = REPORT_YEARS
 ) -> DataFrame:
     """Count votes per edition and participant by mode and age group, largest groups first."""
-    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES)
+    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES, years=years)
     summary = summary_fact(_editions(warehouse, FACT_VOTES, years), warehouse.read(DIM_COUNTY))
     return summary.orderBy("editionyear", "participantname", F.desc("totalvotes"), "votemode", "vieweragegrp")
 
@@ -36,7 +36,7 @@ def home_county_votes_star(
     category: str = AUDIENCE,
 ) -> DataFrame:
     """List each participant's home-county votes from one category of viewers, in a row per edition."""
-    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_COUNTY_VOTES)
+    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_COUNTY_VOTES, years=years)
     named = (
         _editions(warehouse, FACT_COUNTY_VOTES, years)
         .where(F.col("viewercategory") == category_id(warehouse.read(DIM_CATEGORY), category))
@@ -51,7 +51,7 @@ def income_by_participant_county(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, years: Sequence[int] = REPORT_YEARS
 ) -> DataFrame:
     """Add up the price of scored votes, the jury's included, by edition, participant's county and mode."""
-    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES)
+    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES, years=years)
     groups = ["editionyear", "countyname", "votemode"]
     income = _income_by_county(_editions(warehouse, FACT_VOTES, years)).join(warehouse.read(DIM_COUNTY), "countyid")
     return sort_ascending(income.select(*groups, "totalincome"), *groups)
@@ -98,7 +98,7 @@ def fact_listing(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, years: Sequence[int] = REPORT_YEARS
 ) -> DataFrame:
     """List the main fact's rows of some editions, to inspect a load. Rows can look alike."""
-    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES)
+    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES, years=years)
     return _editions(warehouse, FACT_VOTES, years).select("editionyear", "participantname", "votemode", "totalvotes")
 
 
@@ -106,7 +106,7 @@ def mode_totals(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, years: Sequence[int] = REPORT_YEARS
 ) -> DataFrame:
     """Add up votes by edition, participant and mode: the totals that both serving stores are made from."""
-    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES)
+    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES, years=years)
     return totals_by_mode(warehouse, years).toDF("editionyear", "participantname", "votemode", "total_votes")
 
 

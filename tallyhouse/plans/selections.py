@@ -1,14 +1,30 @@
 """Selections of votes and viewers that several jobs share."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import present
 from tallyhouse.schema.source import BALLOT_KEY, PARTICIPANTS, VIEWERCATEGORY, VIEWERS, VOTES
+from tallyhouse.schema.spec import Table
 from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import Tables
 
 
+class SomeEditions:
+    """The source tables with only the votes of `years`."""
+
+    def __init__(self, source: Tables, years: Collection[int]):
+        self.spark = source.spark
+        self._source = source
+        self._years = list(years)
+
+    def read(self, table: Table) -> DataFrame:
+        rows = self._source.read(table)
+        return rows.where(F.col("edition_year").isin(self._years)) if table is VOTES else rows
+
+
 def category_id(categories: DataFrame, name: str) -> Column:
     """The id of the category called `name`, as a literal that reaches the scan. It is null if there is none.
 

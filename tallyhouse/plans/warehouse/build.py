@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, Tariff
+from tallyhouse.functions.pricing import Tariff, tariff_to_json
 from tallyhouse.operators.constraints import split_by_fault
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.quality.checks import check_required
+from tallyhouse.plans.selections import SomeEditions
 from tallyhouse.plans.warehouse.dimensions import long_names, write_dimensions
 from tallyhouse.plans.warehouse.facts import count_votes, judge_facts, summary_fact
 from tallyhouse.schema.source import VIEWERS, VOTES
@@ -32,18 +33,20 @@ from tallyhouse.sources.store import Replace, Store, Tables
 
 
 def rebuild(
-    source: Tables, warehouse_dir: str | None, facts: Collection[Table] = FACTS, tariff: Tariff = TARIFF_BY_PERIOD
+    source: Tables, warehouse_dir: str | None, facts: Collection[Table] = FACTS, tariff: Tariff | None = None
 ) -> Store:
     """Replace a warehouse with new dimensions and `facts`, and return it.
 
     Other facts that it held are rebuilt too, and everything is published in one step, so that all tables
     always agree on the generated county keys. Groups with a null key or a missing dimension member go to
-    each fact's quarantine table.
+    each fact's quarantine table. The warehouse keeps its `tariff` until it is given another.
     """
     warehouse = Store(source.spark, warehouse_dir)
     facts = {*facts, *filter(warehouse.has, FACTS)}
     if FACT_VOTES_SUMMARY in facts:
         facts.add(FACT_VOTES)
+    if tariff is not None:
+        warehouse.notes["tariff"] = tariff_to_json(tariff)
     warehouse.drop(MERGED_VOTES)
 
     def count() -> DataFrame | None:
@@ -51,7 +54,7 @@ def rebuild(
 
     counts, _ = run_together(source.spark, [count, partial(write_dimensions, source, warehouse)])
     changes = [Replace(LONG_NAMES, long_names(warehouse))]
-    for fact, judged in judge_facts(counts, facts, source, warehouse, tariff).items():
+    for fact, judged in judge_facts(counts, facts, source, warehouse).items():
         sound, faulty = split_by_fault(judged)
         changes += [Replace(fact, sound), Replace(fact.quarantine, faulty)]
     warehouse.write(*changes)
@@ -61,19 +64,28 @@ def rebuild(
     return warehouse
 
 
-def open_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None, *facts: Table) -> Store:
-    """Open the warehouse in `warehouse_dir`, first building it from the source if it lacks one of `facts`."""
+def open_warehouse(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, *facts: Table, years: Collection[int] | None = None
+) -> Store:
+    """Open the warehouse in `warehouse_dir`, first building it from the source if it lacks one of `facts`.
+
+    Without a folder, the warehouse serves only the caller. It is then built from just the editions in
+    `years`, if the caller says that it needs no others.
+    """
     warehouse = Store(spark, warehouse_dir)
     if all(warehouse.has(fact) for fact in facts):
         return warehouse
-    return rebuild(Source(spark, source_dir), warehouse.path, facts)
+    source = Source(spark, source_dir)
+    if warehouse_dir is None and years is not None:
+        source = SomeEditions(source, years)
+    return rebuild(source, warehouse.path, facts)
 
 
 def warehouse_build(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    tariff: Tariff = TARIFF_BY_PERIOD,
+    tariff: Tariff | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Rebuild all five dimensions and three facts, and return each stored table's rows and votes.
@@ -107,7 +119,7 @@ def dim_participant_build(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 
 def fact_votes_build(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, tariff: Tariff = TARIFF_BY_PERIOD
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, tariff: Tariff | None = None
 ) -> DataFrame:
     """Rebuild and return the main fact: votes by edition, participant, mode, category and age group.
 

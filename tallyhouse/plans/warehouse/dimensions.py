@@ -1,10 +1,10 @@
 """The five dimensions of the star schema."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import type_violations
-from tallyhouse.operators.relational import present, union_all
+from tallyhouse.operators.relational import union_all
 from tallyhouse.schema.source import AGEGROUP, COUNTY, EDITION, PARTICIPANTS, VIEWERCATEGORY
 from tallyhouse.schema.warehouse import DIM_AGE, DIM_CATEGORY, DIM_COUNTY, DIM_EDITION, DIM_PARTICIPANT, DIMENSIONS
 from tallyhouse.sources.store import Replace, Store, Tables
@@ -13,11 +13,12 @@ from tallyhouse.sources.store import Replace, Store, Tables
 def county_dimension(participants: DataFrame, county: DataFrame) -> DataFrame:
     """Number the names of the counties that have a participant. Counties of one name become one member.
 
-    The list of counties does not grow with the contest, so one small sort numbers it.
+    The list of counties does not grow with the contest, so it is numbered as one small array.
     """
     homes = county.join(participants.select("countyid").distinct(), "countyid", "left_semi")
-    names = homes.select("countyname").where(present("countyname")).distinct()
-    return names.withColumn("countyid", F.row_number().over(Window.orderBy("countyname")))
+    names = homes.agg(F.sort_array(F.collect_set("countyname")).alias("names"))
+    members = names.select(F.posexplode("names").alias("position", "countyname"))
+    return members.select((F.col("position") + 1).alias("countyid"), "countyname")
 
 
 def participant_dimension(participants: DataFrame, county: DataFrame, dim_county: DataFrame) -> DataFrame:

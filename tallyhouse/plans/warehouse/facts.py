@@ -8,12 +8,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.pricing import Tariff, unit_price
+from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, tariff_from_json, unit_price
 from tallyhouse.operators.constraints import with_fault
 from tallyhouse.schema.source import PARTICIPANTS
 from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import DIM_PARTICIPANT, FACT_COUNTY_VOTES, FACT_VOTES, FACT_VOTES_SUMMARY
-from tallyhouse.sources.store import Tables
+from tallyhouse.sources.store import Store, Tables
 
 # The columns by which votes are counted for each fact that is built from single votes.
 _GRAINS = {
@@ -43,12 +43,12 @@ def count_votes(votes: DataFrame, viewers: DataFrame, facts: Collection[Table])
 
 
 def judge_facts(
-    counts: DataFrame, facts: Collection[Table], source: Tables, warehouse: Tables, tariff: Tariff
+    counts: DataFrame, facts: Collection[Table], source: Tables, warehouse: Store
 ) -> dict[Table, DataFrame]:
     """Turn the result of `count_votes` into each fact's rows, with the `fault` that keeps a row out."""
     judged = {}
     if FACT_VOTES in facts:
-        judged[FACT_VOTES] = _main_fact(counts, warehouse, tariff)
+        judged[FACT_VOTES] = _main_fact(counts, warehouse)
     if FACT_COUNTY_VOTES in facts:
         judged[FACT_COUNTY_VOTES] = _home_county_fact(counts, source.read(PARTICIPANTS), warehouse)
     return judged
@@ -60,7 +60,8 @@ def summary_fact(fact_votes: DataFrame, dim_county: DataFrame) -> DataFrame:
     return named.groupBy(*FACT_VOTES_SUMMARY.key).agg(F.sum("totalvotes").alias("totalvotes"))
 
 
-def _main_fact(counts: DataFrame, warehouse: Tables, tariff: Tariff) -> DataFrame:
+def _main_fact(counts: DataFrame, warehouse: Store) -> DataFrame:
+    tariff = tariff_from_json(warehouse.notes["tariff"]) if "tariff" in warehouse.notes else TARIFF_BY_PERIOD
     groups = _counts_for(counts, FACT_VOTES).withColumn("voteincome", unit_price("editionyear", "votemode", tariff))
     return _keyed_and_judged(groups, FACT_VOTES, warehouse)
 

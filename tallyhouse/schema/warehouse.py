@@ -60,7 +60,6 @@ FACT_VOTES = Table(
         ForeignKey("countyid", DIM_COUNTY, "unknown_county"),
     ),
     partition_by="editionyear",
-    sort_by=("participantname",),
 )
 
 FACT_VOTES_SUMMARY = Table(
@@ -75,7 +74,6 @@ FACT_VOTES_SUMMARY = Table(
     ),
     key=("editionyear", "participantname", "countyname", "votemode", "vieweragegrp"),
     partition_by="editionyear",
-    sort_by=("participantname",),
 )
 
 FACT_COUNTY_VOTES = Table(
@@ -94,7 +92,6 @@ FACT_COUNTY_VOTES = Table(
         ForeignKey("viewercategory", DIM_CATEGORY, "unknown_category"),
     ),
     partition_by="editionyear",
-    sort_by=("participantname",),
 )
 
 DIMENSIONS = (DIM_EDITION, DIM_AGE, DIM_CATEGORY, DIM_COUNTY, DIM_PARTICIPANT)

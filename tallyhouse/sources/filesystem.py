@@ -22,6 +22,9 @@ class FileSystem:
         statuses = self._fs.listStatus(self._path(folder))
         return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
 
+    def remove(self, folder: str) -> None:
+        self._fs.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -1,13 +1,18 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import run_together
+from tallyhouse.sources.filesystem import FileSystem
+
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
@@ -25,6 +30,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     path = work_dir(spark, "stage")
     rows.write.parquet(path)
+    _staged_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -34,6 +40,19 @@ def stage_all(frames: Iterable[DataFrame]) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, [partial(stage, rows) for rows in frames])
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that `stage` created in it. Results must be used before that."""
+    created: list[str] = []
+    outer = _staged_in_scope.set(created)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(outer)
+        for path in created:
+            FileSystem(spark, path).remove(path)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -11,6 +11,7 @@ whole, a job may read the table it is replacing, and nothing is ever deleted.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +27,8 @@ from tallyhouse.session import run_together
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.staging import work_dir
 
+log = logging.getLogger(__name__)
+
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -95,6 +98,15 @@ class Store:
         """Return the folders that hold the table's current files."""
         return [f"{self.path}/{table.name}/{folder}" for folder in self._tables[table.name]["folders"]]
 
+    def unused_folders(self) -> list[str]:
+        """Return the writes that were wholly replaced or never published, for a retention policy to clear."""
+        unused = []
+        for name, entry in self._tables.items():
+            used = {folder.partition("/")[0] for folder in entry["folders"]}
+            writes = [each for each in self._files.names(f"{self.path}/{name}") if each.startswith("write=")]
+            unused += [f"{self.path}/{name}/{each}" for each in writes if each not in used]
+        return unused
+
     def read(self, table: Table) -> DataFrame:
         if not self.has(table):
             if self.base is None:
@@ -115,7 +127,9 @@ class Store:
         changes = [each for each in changes if not (isinstance(each, CreateIfAbsent) and self.has(each.table))]
         written = run_together(self.spark, [partial(self._write_folder, change) for change in changes])
         for change, (schema, folders) in zip(changes, written):
-            self._tables[change.table.name] = {"schema": schema.jsonValue(), "folders": self._kept(change) + folders}
+            kept, name = self._kept(change), change.table.name
+            columns = self._tables[name]["schema"] if kept else schema.jsonValue()
+            self._tables[name] = {"schema": columns, "folders": kept + folders}
 
     def add_columns(self, table: Table, *fields: Field) -> None:
         """Add columns without rewriting any file. Existing rows read them as nulls."""
@@ -132,6 +146,7 @@ class Store:
         manifest = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
         self._files.create_text(self._manifest(self.version + 1), manifest)
         self.version += 1
+        log.info("published version %d of %s", self.version, self.path)
 
     def commit(self, *changes: Change, **notes: object) -> None:
         """Write the changes and publish them."""
@@ -148,7 +163,8 @@ class Store:
         if isinstance(change, Replace) and change.partitions is not None:
             rows = rows.where(in_partitions(table, change.partitions))
         partitioning = [table.partition_by] if table.partition_by else []
-        if order := [*partitioning, *table.sort_by]:
+        if table.sort_by:
+            order = [*partitioning, *table.sort_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
         folder = f"write=v{self.version + 1}-{uuid4().hex}"

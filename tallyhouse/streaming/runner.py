@@ -1,11 +1,12 @@
 """Running a stream into a store so that every micro-batch takes effect exactly once."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.staging import stage
+from tallyhouse.sources.staging import stage, staging_scope
 from tallyhouse.sources.store import Store
 
 
@@ -42,11 +43,12 @@ def run_stream(
     last_batch = f"{name}_batch"
 
     def apply(batch: DataFrame, number: int) -> None:
-        # A batch that is skipped must run all the same, because that is what saves Spark's state.
-        staged = stage(condense(batch) if condense else batch, store.spark)
-        if number > store.notes.get(last_batch, -1):
-            write_batch(staged)
-            store.publish(**{last_batch: number})
+        with staging_scope(store.spark):
+            # A batch that is skipped must run all the same, because that is what saves Spark's state.
+            staged = stage(condense(batch) if condense else batch, store.spark)
+            if number > store.notes.get(last_batch, -1):
+                write_batch(staged)
+                store.publish(**{last_batch: number})
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     query = (
@@ -57,6 +59,9 @@ def run_stream(
         .start()
     )
     try:
+        # Waiting in Python lets an interrupt end an endless stream cleanly.
+        while pace.every_seconds and query.isActive:
+            time.sleep(1)
         query.awaitTermination()
     finally:
         query.stop()

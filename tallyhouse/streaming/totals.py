@@ -33,7 +33,6 @@ STANDINGS = Table(
     ),
     key=("edition_year", "partname"),
     partition_by="edition_year",
-    sort_by=("partname",),
 )
 
 LEADERBOARD = Table(

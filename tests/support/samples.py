@@ -80,7 +80,9 @@ def odd_contest(seed=1):
         rows = rows + random.sample(rows, len(rows) // 8)
         return random.sample(rows, len(rows))
 
-    counties, ages, categories = [1, 1, 1, 2, 3, 4, 5, 6, 9, None], [1, 1, 2, 3, 4, 9, None], [1, 2, 2, 2, 2, 3, 4, 9, None]
+    counties = [1, 1, 1, 2, 3, 4, 5, 6, 9, None]
+    ages = [1, 1, 2, 3, 4, 9, None]
+    categories = [1, 2, 2, 2, 2, 3, 4, 9, None]
     voters, names = [*VIEWER_IDS, 99], [*NAMES, "Nobody"]
 
     ballots = {(pick(voters), moment()): random.sample(names, pick([1, 1, 2, 3, 4, 9])) for _ in range(400)}
@@ -103,7 +105,7 @@ def odd_contest(seed=1):
         return pick(BAD_BODIES) if random.random() < 0.25 else json.dumps(dict(random.sample(list(fields.items()), 3)))
 
     owners = [(year, name) for year in (2012, 2021, 2023) for name in random.sample(names, 8)]
-    cell_modes = ["Phone", "Postal", "phone", "Web", "Facebook", "Instagram", ""]
+    map_keys = ["Phone", "Postal", "phone", "Web", "Facebook", "Instagram", ""]
     vote_ids = [f"{year}:vote:{name}:{initial}" for year, name in owners for initial in random.sample("PWFI", 2)]
     fact_ids = [f"{year}:fact:{name}" for year, name in owners] + ["no year"]
 
@@ -133,6 +135,6 @@ def odd_contest(seed=1):
         "participant_feed": with_copies(
             [(feed_id, moment(), pick([*names[:9] * 2, "Nobody", None]), pick(counties)) for feed_id in range(120)]
         ),
-        "wide_cells": [(*owner, mode, random.randrange(8)) for owner in owners for mode in random.sample(cell_modes, 4)],
+        "wide_cells": [(*owner, mode, random.randrange(8)) for owner in owners for mode in random.sample(map_keys, 4)],
         "doc_store": [document(each, "vote") for each in vote_ids] + [document(each, "fact") for each in fact_ids],
     }

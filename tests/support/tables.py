@@ -11,7 +11,9 @@ import pyarrow.parquet as pq
 from tallyhouse.schema.serving import DOC_STORE, PAYLOAD, WIDE_CELLS
 from tallyhouse.schema.source import PARTICIPANT_FEED, SOURCE_TABLES, VIEWER_FEED, VOTE_FEED
 
-INPUTS = {table.name: table for table in (*SOURCE_TABLES, VOTE_FEED, VIEWER_FEED, PARTICIPANT_FEED, WIDE_CELLS, DOC_STORE)}
+INPUTS = {
+    table.name: table for table in (*SOURCE_TABLES, VOTE_FEED, VIEWER_FEED, PARTICIPANT_FEED, WIDE_CELLS, DOC_STORE)
+}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

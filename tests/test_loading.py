@@ -8,7 +8,13 @@ import pytest
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.plans.loading.bulk import insert_select, insert_values, source_load
-from tallyhouse.plans.loading.layout import BALLOTS, EDITION_TOTALS, ballot_surrogate_keys, edition_totals, votes_schema_change
+from tallyhouse.plans.loading.layout import (
+    BALLOTS,
+    EDITION_TOTALS,
+    ballot_surrogate_keys,
+    edition_totals,
+    votes_schema_change,
+)
 from tallyhouse.plans.loading.participants import participant_county_backfill, participant_county_reconcile
 from tallyhouse.plans.loading.viewers import viewers_insert, viewers_upsert
 from tallyhouse.plans.loading.votes import votes_insert, votes_insert_atomic
@@ -98,7 +104,12 @@ def test_a_newly_registered_viewer_can_vote(spark, make_source, store_dir, store
 
 
 def test_upserting_viewers_again_changes_nothing(spark, make_source, store_dir, stored):
-    records = [(2, NOON, 1, '{"category": null}'), (1, NOON, 1, '{"county": 3}'), (3, NOON, 1, None), (4, NOON, 9, "{}")]
+    records = [
+        (2, NOON, 1, '{"category": null}'),
+        (1, NOON, 1, '{"county": 3}'),
+        (3, NOON, 1, None),
+        (4, NOON, 9, "{}"),
+    ]
     source = make_source(**small_contest(viewer_feed=records))
     viewers_upsert(spark, source, store_dir)
     assert_rows(viewers_upsert(spark, source, store_dir).select("outcome"), [("unchanged",)] * 6)

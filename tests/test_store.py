@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.schema.spec import Field, Table
-from tallyhouse.sources.staging import stage, work_dir
+from tallyhouse.sources.staging import stage, stage_all, staging_scope, work_dir
 from tallyhouse.sources.store import Append, CreateIfAbsent, Replace, Store
 from tests.support.tables import assert_rows
 
@@ -90,6 +91,12 @@ def test_added_columns_read_as_typed_nulls_without_a_rewrite(store):
     assert store.folders(SALES) == folders
 
 
+def test_added_columns_outlast_an_append(store, rows):
+    store.add_columns(SALES, Field("price", "int"))
+    store.commit(Append(SALES, rows((3, "e"))))
+    assert published(store).columns == ["year", "name", "price"]
+
+
 def test_files_are_in_order(spark, store):
     store.commit(Replace(SALES, spark.range(500).selectExpr("id % 2 year", "md5(string(id)) name")))
     files = [file for folder in store.folders(SALES) for file in Path(folder).glob("*.parquet")]
@@ -98,6 +105,15 @@ def test_files_are_in_order(spark, store):
     assert all(in_file == sorted(in_file) for in_file in names)
 
 
+def test_replaced_writes_are_listed_but_left_in_place(store, rows):
+    first_write = Path(store.folders(SALES)[0]).parent
+    store.commit(Replace(SALES, rows((1, "e")), partitions=[1]))
+    assert store.unused_folders() == []
+    store.commit(Replace(SALES, rows((2, "f")), partitions=[2, None]))
+    assert store.unused_folders() == [str(first_write)]
+    assert first_write.exists()
+
+
 def test_reading_an_absent_table_says_which(store):
     with pytest.raises(LookupError, match="no table log"):
         store.read(LOG)
@@ -108,6 +124,15 @@ def test_staged_rows_are_computed_once(spark):
     assert staged.union(staged).distinct().count() == 5
 
 
+def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
+    outside = stage(spark.range(5))
+    with staging_scope(spark):
+        files = [Path(urlparse(file).path) for rows in stage_all([outside, outside]) for file in rows.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 5
+
+
 def session_with(master, checkpoint_dir):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})

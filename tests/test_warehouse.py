@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.functions.pricing import Rate
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.plans.quality.overview import constraint_report
 from tallyhouse.plans.warehouse import build, refresh
-from tallyhouse.plans.warehouse.build import fact_county_votes_build, warehouse_build
+from tallyhouse.plans.warehouse.build import fact_county_votes_build, fact_votes_build, warehouse_build
 from tallyhouse.plans.warehouse.incremental import fact_votes_incremental_merge
 from tallyhouse.schema.warehouse import (
     DIM_COUNTY,
@@ -60,7 +61,11 @@ def test_faulty_groups_are_quarantined_and_long_names_reported(spark, make_sourc
             edition=[(2023, "p" * 101)],
             participants=[("Ann", 1), ("Bo", 2), (long_name, None)],
             viewers=[(1, 1, 1, 2), (2, 9, 2, 2)],
-            votes=[(1, moment, None, 5, 2023, "Bo"), (1, moment, "Web", 5, 1999, "Ann"), (2, moment, "Web", 5, 2023, "Bo")],
+            votes=[
+                (1, moment, None, 5, 2023, "Bo"),
+                (1, moment, "Web", 5, 1999, "Ann"),
+                (2, moment, "Web", 5, 2023, "Bo"),
+            ],
         )
     )
     with pytest.raises(ConstraintViolation, match="votemode"):
@@ -74,7 +79,8 @@ def test_faulty_groups_are_quarantined_and_long_names_reported(spark, make_sourc
     assert_rows(read(FACT_COUNTY_VOTES.quarantine).select("participantname", "fault"), [("Bo", "missing_key")])
     assert_rows(read(FACT_COUNTY_VOTES), [(1999, 1, "Ann", 2, 1)])
     assert_rows(
-        read(LONG_NAMES), [("dim_edition", "presentername", "p" * 101), ("dim_participant", "participantname", long_name)]
+        read(LONG_NAMES),
+        [("dim_edition", "presentername", "p" * 101), ("dim_participant", "participantname", long_name)],
     )
     assert_rows(
         constraint_report(spark, source, store_dir),
@@ -121,6 +127,14 @@ def test_merging_equals_a_rebuild_despite_stops_and_repeats(spark, make_source,
     assert contents(spark, merged, FACTS) == contents(spark, str(tmp_path / "rebuilt"), FACTS)
 
 
+def test_merged_votes_are_priced_by_the_tariff_of_the_build(spark, make_source, store_dir):
+    source = make_source(**small_contest(vote_feed=[fed_vote(1)]))
+    fact_votes_build(spark, source, store_dir, [Rate(("Web",), Decimal("0.07"))])
+    fact_votes_incremental_merge(spark, source, store_dir)
+    by_web = Store(spark, store_dir).read(FACT_VOTES).where("votemode = 'Web'")
+    assert_rows(by_web.select("voteincome"), [(Decimal("0.07"),)] * 4)
+
+
 def test_a_refresh_skips_finished_stages_and_redoes_a_broken_one(spark, small_source, store_dir, monkeypatch):
     years, publish = [2021, 2023, 2030], Store.publish
 
