@@ -14,6 +14,7 @@ from tallyhouse.jobs import JOBS
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.session import build_session, local_settings
 from tallyhouse.sources.staging import staging_scope
+from tallyhouse.sources.store import MissingTable
 from tallyhouse.streaming.runner import CATCH_UP, Pace
 
 
@@ -74,8 +75,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     with staging_scope(spark):
         try:
             result = JOBS[job](spark, **options)
-        except ConstraintViolation as violation:
-            raise SystemExit(f"tallyhouse {job}: {violation}") from violation
+        except (ConstraintViolation, MissingTable) as problem:
+            raise SystemExit(f"tallyhouse {job}: {problem}") from problem
         if output:
             result.write.parquet(output)
         else:

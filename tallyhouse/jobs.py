@@ -1,5 +1,6 @@
 """Every job by name. Each takes a session and a source folder, then its own options."""
 
+from tallyhouse.plans import ad_hoc
 from tallyhouse.plans.analytics import audience, duels, estimates, rankings, scoring
 from tallyhouse.plans.integrity import audit_sample, bursts, outliers, rings
 from tallyhouse.plans.loading import bulk, layout, participants, viewers, votes
@@ -106,6 +107,8 @@ _ALL = (
     totals.stream_county_income,
     totals.stream_vote_traffic,
     sessions.stream_viewer_sessions,
+    # Anything else
+    ad_hoc.sql,
 )
 
 JOBS = {job.__name__: job for job in _ALL}

@@ -33,6 +33,15 @@ def upsert(existing: DataFrame, batch: DataFrame, key: Sequence[str], order: Seq
     return kept.unionByName(batch.select(existing.columns))
 
 
+def keys_in_use(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The batch's keys that are stored already.
+
+    Unlike an anti join of the batch against the table, this lets Spark broadcast a small batch and leave
+    a large table unshuffled.
+    """
+    return stored.select(*key).join(batch.select(*key).distinct(), list(key), "left_semi")
+
+
 def judge_inserts(existing: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add to each batch row the `outcome` of an insert in which the first write of a key wins.
 

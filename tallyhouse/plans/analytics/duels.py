@@ -23,7 +23,7 @@ def participant_head_to_head(spark: SparkSession, source_dir: str, tile: int = 3
     A long ballot is cut into tiles, and each combination of two tiles is compared in a task of its own.
     """
     short, long = _split_by_length(Source(spark, source_dir).read(VOTES), tile)
-    meetings = pairs_in_list(short.groupBy(*_BALLOT).agg(_entries()), "entries")
+    meetings = pairs_in_list(per_key(short, _BALLOT, _entries()), "entries")
     if long is not None:
         tiled = long.withColumn("tile", F.pmod(F.xxhash64("partname"), F.col("tiles")))
         tiles = stage(tiled.groupBy(*_BALLOT, "tiles", "tile").agg(_entries()))
@@ -94,7 +94,7 @@ def _meetings_between(tiles: DataFrame) -> DataFrame:
 
 def _defeat_edges(scores: DataFrame) -> DataFrame:
     """How often, as `weight`, each `partname` was outscored by each `winner`."""
-    decided = pairs_in_list(scores.groupBy(*_BALLOT).agg(_entries()), "entries").where("a.vote != b.vote")
+    decided = pairs_in_list(per_key(scores, _BALLOT, _entries()), "entries").where("a.vote != b.vote")
     defeats = decided.selectExpr(
         "if(a.vote < b.vote, a.partname, b.partname) partname", "if(a.vote < b.vote, b.partname, a.partname) winner"
     )

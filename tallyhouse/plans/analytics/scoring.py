@@ -13,12 +13,13 @@ def jury_audience_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the jury's and the audience's mean score for each participant and edition."""
     source = Source(spark, source_dir)
     sides = source.read(VIEWERCATEGORY).where(F.col("catname").isin(JURY, AUDIENCE))
-    viewers = source.read(VIEWERS).join(sides, F.col("category") == F.col("catid"))
-    on_jury = F.col("on_jury")
+    on_jury = F.col("catname") == JURY
     totals = (
         scored_votes(source)
-        .withColumns({"votes": F.lit(1), "points": F.col("vote")})
-        .join(viewers.select("viewerid", (F.col("catname") == JURY).alias("on_jury")), "viewerid")
+        .join(source.read(VIEWERS), "viewerid")
+        .groupBy("edition_year", "partname", F.col("category").alias("catid"))
+        .agg(F.count("*").alias("votes"), F.sum("vote").alias("points"))
+        .join(sides, "catid")
         .groupBy("edition_year", "partname")
         .agg(*_side("jury", on_jury), *_side("audience", ~on_jury))
     )

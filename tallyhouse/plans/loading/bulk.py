@@ -15,6 +15,7 @@ from tallyhouse.operators.constraints import (
     split_by_fault,
     with_fault,
 )
+from tallyhouse.operators.merges import keys_in_use
 from tallyhouse.operators.relational import union_all
 from tallyhouse.schema.source import LOAD_TIERS, SOURCE_TABLES
 from tallyhouse.schema.spec import Table
@@ -67,7 +68,8 @@ def insert_select(store: Store, table: Table, columns: Sequence[str], rows: Data
     added = convert(sound, table)
     existing = store.read(table) if store.base else store.read_or_empty(table)
     if table.key:
-        require_none(repeated_keys(existing.unionByName(added), table.key), f"keys of {table.name} would repeat")
+        require_none(repeated_keys(added, table.key), f"rows for {table.name} repeat a key")
+        require_none(keys_in_use(existing, added, table.key), f"{table.name} already holds a key")
     store.commit(CreateIfAbsent(table, existing), Append(table, added))
 
 

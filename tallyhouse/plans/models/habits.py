@@ -6,11 +6,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.nesting import collect_map
 from tallyhouse.operators.relational import join_null_safe, present
 from tallyhouse.schema.source import AGEGROUP, VIEWERS, VOTE_MODES, VOTES
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
 
+_MODES = [mode.lower() for mode in VOTE_MODES]
 _GENEROUS_SCORE = 4
 
 # A viewer's votes repeat their habits, so for guessing their age only so many count, at a third of the weight.
@@ -22,8 +24,7 @@ _PRIOR_VIEWERS = 200
 
 def viewer_segments(spark: SparkSession, source_dir: str, segments: int = 6, seed: int = 0) -> DataFrame:
     """Cluster voters with k-means by the share of their votes in each mode and with a generous score."""
-    habits = {mode.lower(): F.col("votemode") == mode for mode in VOTE_MODES}
-    habits["generous"] = F.col("vote") >= _GENEROUS_SCORE
+    habits = {**_by_mode(), "generous": F.col("vote") >= _GENEROUS_SCORE}
     shares = stage(
         Source(spark, source_dir)
         .read(VOTES)
@@ -45,32 +46,29 @@ def age_group_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     source = Source(spark, source_dir)
     scale = F.least(F.lit(1.0), _EVIDENCE_VOTES / F.count("*"))
-    evidence = F.array(*(F.floor(F.count_if(F.col("votemode") == mode) * scale + 0.5) for mode in VOTE_MODES))
+    evidence = [F.floor(F.count_if(used) * scale + 0.5).alias(mode) for mode, used in _by_mode().items()]
     voters = stage(
         source.read(VOTES)
         .groupBy("viewerid")
-        .agg(evidence.alias("evidence"))
+        .agg(*evidence)
         .join(source.read(VIEWERS), "viewerid")
-        .join(source.read(AGEGROUP).select("age_groupid"), F.col("age_group") == F.col("age_groupid"), "left")
+        .join(source.read(AGEGROUP).selectExpr("age_groupid label"), F.col("age_group") == F.col("label"), "left")
     )
-    labelled = voters.where(present("age_groupid"))
-    totals = F.array(*(F.sum(F.col("evidence")[mode]) for mode in range(len(VOTE_MODES))))
-    groups = labelled.groupBy("age_groupid").agg(F.count("*").alias("members"), totals.alias("totals"))
-    neighbours = (
-        labelled.groupBy("county", "category", "age_groupid")
-        .count()
-        .groupBy("county", "category")
-        .agg(F.map_from_entries(F.collect_list(F.struct("age_groupid", "count"))).alias("neighbours"))
+    labelled = voters.where(present("label")).withColumnRenamed("label", "candidate")
+    groups = labelled.groupBy("candidate").agg(
+        F.count("*").alias("members"), *(F.sum(mode).alias(f"group_{mode}") for mode in _MODES)
     )
-    judged = join_null_safe(voters, neighbours, ["county", "category"], "left").withColumns(
-        {
-            "groups": groups.agg(F.collect_list(F.struct(*groups.columns))).scalar(),
-            "others": labelled.agg(F.count("*")).scalar() - present("age_groupid").cast("int"),
-        }
+    places = labelled.groupBy("county", "category", "candidate").count()
+    neighbours = collect_map(places, ["county", "category"], "candidate", "count", "neighbours")
+
+    candidates = (
+        join_null_safe(voters, stage(neighbours), ["county", "category"], "left")
+        .withColumn("others", labelled.agg(F.count("*")).scalar() - present("label").cast("int"))
+        .withColumn("groups", groups.agg(F.collect_list(F.struct(*groups.columns))).scalar())
+        .select("*", F.inline_outer("groups"))
     )
-    candidates = judged.withColumn("group", F.explode_outer("groups"))
-    likeliest = F.max(_age_likelihood(F.col("group"))).age_groupid
-    return candidates.groupBy("viewerid", "age_group").agg(likeliest.alias("predicted_age_group"))
+    likeliest = F.max(F.when(present("likelihood"), F.struct("likelihood", "candidate"))).candidate
+    return _with_likelihood(candidates).groupBy("viewerid", "age_group").agg(likeliest.alias("predicted_age_group"))
 
 
 def viewer_return_prediction(spark: SparkSession, source_dir: str, year: int = 2023) -> DataFrame:
@@ -98,19 +96,26 @@ def viewer_return_prediction(spark: SparkSession, source_dir: str, year: int = 2
     return asked.select("viewerid", "returned", chance.alias("return_probability"))
 
 
-def _age_likelihood(group: Column) -> Column:
-    """The log-likelihood and id of an age group for the row's viewer; null if nobody else is in the group."""
-    own = group.age_groupid.eqNullSafe(F.col("age_groupid")).cast("int")
-    members = group.members - own
-    nearby = F.zeroifnull(F.col("neighbours")[group.age_groupid]) - own
-    prior = F.log(nearby + _PRIOR_VIEWERS * members / F.col("others"))
-
-    evidence = [F.col("evidence")[mode] for mode in range(len(VOTE_MODES))]
-    usage = [group.totals[mode] - own * seen + 1 for mode, seen in enumerate(evidence)]
-    all_usage = sum(usage)
-    fit = sum(seen * F.log(used / all_usage) for seen, used in zip(evidence, usage))
-    likelihood = (prior + _EVIDENCE_WEIGHT * fit).alias("likelihood")
-    return F.when(members > 0, F.struct(likelihood, group.age_groupid.alias("age_groupid")))
+def _by_mode() -> dict[str, Column]:
+    """Whether a vote used each mode, under the name of that mode's column."""
+    return {name: F.col("votemode") == mode for name, mode in zip(_MODES, VOTE_MODES)}
+
+
+def _with_likelihood(candidates: DataFrame) -> DataFrame:
+    """Add the log-likelihood that a viewer is in a candidate age group. It is null if nobody else is."""
+    own = F.col("candidate").eqNullSafe(F.col("label")).cast("int")
+    without_viewer = {
+        "members": F.col("members") - own,
+        "nearby": F.zeroifnull(F.col("neighbours")[F.col("candidate")]) - own,
+        **{f"group_{mode}": F.col(f"group_{mode}") - own * F.col(mode) + 1 for mode in _MODES},
+    }
+    prior = F.log(F.col("nearby") + _PRIOR_VIEWERS * F.try_divide("members", "others"))
+    fit = sum(F.col(mode) * F.log(F.col(f"group_{mode}") / F.col("group_votes")) for mode in _MODES)
+    return (
+        candidates.withColumns(without_viewer)
+        .withColumn("group_votes", sum(F.col(f"group_{mode}") for mode in _MODES))
+        .withColumn("likelihood", F.when(F.col("members") > 0, prior + _EVIDENCE_WEIGHT * fit))
+    )
 
 
 def _voters_of(voters: DataFrame, year: int) -> DataFrame:

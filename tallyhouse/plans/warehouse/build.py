@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import Tariff, tariff_to_json
-from tallyhouse.operators.constraints import split_by_fault
+from tallyhouse.operators.constraints import repeated_keys, require_none, split_by_fault
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.quality.checks import check_required
 from tallyhouse.plans.selections import SomeEditions
 from tallyhouse.plans.warehouse.dimensions import long_names, write_dimensions
 from tallyhouse.plans.warehouse.facts import count_votes, judge_facts, summary_fact
-from tallyhouse.schema.source import VIEWERS, VOTES
+from tallyhouse.schema.source import SOURCE_TABLES, VIEWERS, VOTES
 from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import (
     DIM_COUNTY,
@@ -90,11 +90,15 @@ def warehouse_build(
 ) -> DataFrame:
     """Rebuild all five dimensions and three facts, and return each stored table's rows and votes.
 
-    With `strict`, a vote that would put a null into the main fact's key fails the job before any write.
+    With `strict`, the job fails before any write if a vote would put a null into the main fact's key, or
+    if a source table repeats a key, which would count votes twice.
     """
+    source = Source(spark, source_dir)
     if strict:
         check_required(spark, source_dir, strict=True)
-    warehouse = rebuild(Source(spark, source_dir), warehouse_dir, FACTS, tariff)
+        for table in SOURCE_TABLES:
+            require_none(repeated_keys(source.read(table), table.key), f"{table.name} repeats a key")
+    warehouse = rebuild(source, warehouse_dir, FACTS, tariff)
 
     def size(table: Table) -> DataFrame:
         votes = F.coalesce(F.sum("totalvotes"), F.lit(0)) if table in FACTS else F.lit(None).cast("bigint")

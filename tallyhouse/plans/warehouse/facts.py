@@ -79,5 +79,6 @@ def _counts_for(counts: DataFrame, fact: Table) -> DataFrame:
 
 
 def _keyed_and_judged(groups: DataFrame, fact: Table, warehouse: Tables) -> DataFrame:
+    """Check a fact's rules. Grouping has made its key unique, and this join settles participant and county."""
     keyed = groups.join(warehouse.read(DIM_PARTICIPANT), "participantname")
     return with_fault(keyed, fact.trusting(*DIM_PARTICIPANT.columns), warehouse)

@@ -3,28 +3,52 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schema.spec import Table
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.store import MissingTable, Store
+
+# The formats of extracts in order of preference, with their reader options. Text that does not fit the
+# schema fails the job, where Spark would by default turn it into nulls that pass every rule.
+_FORMATS = {
+    "parquet": {},
+    "json": {"mode": "FAILFAST"},
+    "csv": {"mode": "FAILFAST", "header": True, "enforceSchema": False, "multiLine": True, "escape": '"'},
+}
 
 
 class Source:
     """The input tables under `path`.
 
-    A table is the extract `NAME.parquet`, a file or a folder, unless `path` is a store that holds it.
-    Every job can therefore run on raw extracts or on the checked tables that a load wrote.
+    A table is the file or folder `NAME.parquet`, `NAME.json` or `NAME.csv`, unless `path` is a store that
+    holds it. Every job can therefore run on raw extracts or on the checked tables that a load wrote.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._files = FileSystem(spark, path)
         self._store = Store(spark, path)
 
+    def has(self, table: Table) -> bool:
+        return self._store.has(table) or any(self._has_extract(table, kind) for kind in _FORMATS)
+
     def read(self, table: Table) -> DataFrame:
         if self._store.has(table):
             return self._store.read(table)
-        return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
+        kind = self._format_of(table)
+        return self.spark.read.load(f"{self.path}/{table.name}.{kind}", kind, table.ddl, **_FORMATS[kind])
 
     def stream(self, table: Table, batch_bytes: int) -> DataFrame:
         """Read an extract as a stream, in micro-batches of about `batch_bytes` of newly arrived files."""
-        reader = self.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)
+        kind = self._format_of(table)
         # A stream cannot start from a single file, but it can from a pattern that matches one.
-        return reader.parquet(f"{self.path}/{{{table.name}.parquet}}")
+        pattern = f"{self.path}/{{{table.name}.{kind}}}"
+        return self.spark.readStream.load(pattern, kind, table.ddl, maxBytesPerTrigger=batch_bytes, **_FORMATS[kind])
+
+    def _has_extract(self, table: Table, kind: str) -> bool:
+        return self._files.exists(f"{self.path}/{table.name}.{kind}")
+
+    def _format_of(self, table: Table) -> str:
+        for kind in _FORMATS:
+            if self._has_extract(table, kind):
+                return kind
+        raise MissingTable(f"{self.path} holds no table {table.name}")

@@ -23,6 +23,7 @@ class FileSystem:
         return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
 
     def remove(self, folder: str) -> None:
+        """Remove a folder with its contents. Only for folders that this run created."""
         self._fs.delete(self._path(folder), True)
 
     def read_text(self, path: str) -> str:

@@ -33,6 +33,10 @@ log = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTable(LookupError):
+    """A folder lacks a table that a job needs."""
+
+
 class Tables(Protocol):
     """Anything that declared tables can be read from."""
 
@@ -94,6 +98,10 @@ class Store:
     def has(self, table: Table) -> bool:
         return table.name in self._tables
 
+    def tables(self) -> list[Table]:
+        """Return the store's tables, declared just well enough to be read."""
+        return [Table(name, format=entry["format"]) for name, entry in self._tables.items()]
+
     def folders(self, table: Table) -> list[str]:
         """Return the folders that hold the table's current files."""
         return [f"{self.path}/{table.name}/{folder}" for folder in self._tables[table.name]["folders"]]
@@ -110,7 +118,7 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         if not self.has(table):
             if self.base is None:
-                raise LookupError(f"{self.path} holds no table {table.name}")
+                raise MissingTable(f"{self.path} holds no table {table.name}")
             return self.base.read(table)
         schema = StructType.fromJson(self._tables[table.name]["schema"])
         if not self.folders(table):
@@ -129,7 +137,7 @@ class Store:
         for change, (schema, folders) in zip(changes, written):
             kept, name = self._kept(change), change.table.name
             columns = self._tables[name]["schema"] if kept else schema.jsonValue()
-            self._tables[name] = {"schema": columns, "folders": kept + folders}
+            self._tables[name] = {"format": change.table.format, "schema": columns, "folders": kept + folders}
 
     def add_columns(self, table: Table, *fields: Field) -> None:
         """Add columns without rewriting any file. Existing rows read them as nulls."""

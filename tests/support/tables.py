@@ -8,12 +8,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tallyhouse.schema.serving import DOC_STORE, PAYLOAD, WIDE_CELLS
-from tallyhouse.schema.source import PARTICIPANT_FEED, SOURCE_TABLES, VIEWER_FEED, VOTE_FEED
+from tallyhouse.plans.ad_hoc import INPUT_TABLES
+from tallyhouse.schema.serving import PAYLOAD
 
-INPUTS = {
-    table.name: table for table in (*SOURCE_TABLES, VOTE_FEED, VIEWER_FEED, PARTICIPANT_FEED, WIDE_CELLS, DOC_STORE)
-}
+INPUTS = {table.name: table for table in INPUT_TABLES}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -4,18 +4,27 @@ import pytest
 
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.jobs import JOBS
+from tallyhouse.session import run_together
 from tests.support.tables import assert_matches_sql
 
 DEFINITIONS = sql_definitions()
 
 
-@pytest.mark.parametrize("source", ["sample_source", "odd_source", "empty_source"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition(spark, request, name, source):
-    source_dir = request.getfixturevalue(source)
-    assert_matches_sql(JOBS[name](spark, source_dir), source_dir, DEFINITIONS[name])
+def test_job_matches_its_definition(spark, sample_source, odd_source, empty_source, name):
+    def check(source_dir):
+        assert_matches_sql(JOBS[name](spark, source_dir), source_dir, DEFINITIONS[name])
 
+    run_together(
+        spark,
+        [
+            lambda: check(sample_source),
+            lambda: check(odd_source),
+            lambda: check(empty_source),
+        ],
+    )
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - DEFINITIONS.keys() - {"full_refresh"}))
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - DEFINITIONS.keys() - {"full_refresh", "sql"}))
 def test_other_jobs_find_nothing_in_empty_tables(spark, empty_source, name):
     assert JOBS[name](spark, empty_source).collect() == []

@@ -93,6 +93,11 @@ def test_faulty_groups_are_quarantined_and_long_names_reported(spark, make_sourc
     )
 
 
+def test_a_strict_build_refuses_repeated_keys(spark, make_source):
+    with pytest.raises(ConstraintViolation, match="participants repeats a key"):
+        warehouse_build(spark, make_source(**small_contest(participants=[("Ann", 1), ("Ann", 2)])), strict=True)
+
+
 def test_a_stopped_rebuild_leaves_the_old_warehouse_and_keys_stay_in_step(
     spark, small_source, make_source, store_dir, monkeypatch
 ):
