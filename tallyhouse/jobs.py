@@ -14,6 +14,7 @@ from tallyhouse.streaming import feeds, sessions, totals
 _ALL = (
     # Loading and maintaining the source tables
     bulk.source_load,
+    bulk.placeholder_parents,
     votes.votes_insert,
     votes.votes_insert_atomic,
     viewers.viewers_insert,

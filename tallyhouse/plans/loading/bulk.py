@@ -1,14 +1,16 @@
 """Loading whole extracts, and inserting rows into any declared table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import significant_length
 from tallyhouse.operators.constraints import (
     apply_defaults,
     convert,
+    orphans,
     repeated_keys,
     require_none,
     screen,
@@ -17,42 +19,61 @@ from tallyhouse.operators.constraints import (
 )
 from tallyhouse.operators.merges import keys_in_use
 from tallyhouse.operators.relational import union_all
-from tallyhouse.schema.source import LOAD_TIERS, SOURCE_TABLES
+from tallyhouse.schema.source import LOAD_TIERS, PARTICIPANTS, SOURCE_TABLES, VIEWERS, VOTES
 from tallyhouse.schema.spec import Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import Append, CreateIfAbsent, Replace, Store
 
 
-def source_load(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the seven extracts into fresh tables, and return how many rows each loaded and rejected.
+def source_load(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, connection: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Load the seven source tables into fresh ones, and return how many rows each loaded and rejected.
 
     Parents are loaded first and children are checked against what was loaded, so rejections cascade. A
-    rejected row is kept in its table's quarantine with the first rule it broke.
+    rejected row is kept in its table's quarantine with the first rule it broke. Tables without an extract
+    are copied from the relational database that `connection` holds the JDBC options of.
     """
     source, store = Source(spark, source_dir), Store(spark, store_dir)
 
+    def extract(table: Table) -> DataFrame:
+        if connection and not source.has(table):
+            return stage(Database(spark, connection).read(table))
+        return source.read(table)
+
+    extracts = {table: extract(table) for table in SOURCE_TABLES}
+
     def changes_for(table: Table) -> list[Replace]:
-        accepted, rejected = screen(source.read(table), table, parents=store)
+        accepted, rejected = screen(extracts[table], table, parents=store)
         return [Replace(table, accepted), Replace(table.quarantine, rejected)]
 
     for tier in LOAD_TIERS:
         screened = run_together(spark, [partial(changes_for, table) for table in tier])
         store.write(*(change for changes in screened for change in changes))
     store.publish()
+    return union_all(_account(table, extracts[table], store) for table in SOURCE_TABLES)
+
 
-    def account(table: Table) -> DataFrame:
-        parts = {
-            "rows_read": source.read(table),
-            "rows_loaded": store.read(table),
-            "rows_rejected": store.read(table.quarantine),
-        }
-        labels = union_all(rows.select(F.lit(name).alias("part")) for name, rows in parts.items())
-        counts = [F.count_if(F.col("part") == name).alias(name) for name in parts]
-        return labels.agg(F.lit(table.name).alias("table_name"), *counts)
+def placeholder_parents(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Register the viewers and participants that have votes but no row, and return those that were added.
 
-    return union_all(account(table) for table in SOURCE_TABLES)
+    Extracts are taken one by one, so votes can be ahead of their parents. A placeholder has only its key,
+    and keeps its votes from being rejected until a feed supplies the details. A name that is too long for a
+    participant gets none.
+    """
+    store = Store(spark, store_dir, base=Source(spark, source_dir))
+    keys = [key for key in VOTES.foreign_keys if key.parent in (VIEWERS, PARTICIPANTS)]
+    fits = significant_length(F.col("missing_value")) <= PARTICIPANTS.field("partname").max_length
+    missing = stage(orphans(store.read(VOTES), keys, store).where(fits))
+    for key in keys:
+        # The other columns are given as nulls, because the default category would put a stranger on the jury.
+        unknown = [F.lit(None).cast(field.type) for field in key.parent.fields[1:]]
+        rows = missing.where(F.col("column_name") == key.column).select("missing_value", *unknown)
+        insert_select(store, key.parent, key.parent.columns, rows)
+    return missing.toDF("key_column", "added_key", "vote_rows")
 
 
 def insert_select(store: Store, table: Table, columns: Sequence[str], rows: DataFrame) -> None:
@@ -78,3 +99,10 @@ def insert_values(store: Store, table: Table, columns: Sequence[str], values: It
     literals = [[None if value is None else str(value) for value in row] for row in values]
     schema = ", ".join(f"`{column}` string" for column in columns)
     insert_select(store, table, columns, store.spark.createDataFrame(literals, schema))
+
+
+def _account(table: Table, extract: DataFrame, store: Store) -> DataFrame:
+    parts = {"rows_read": extract, "rows_loaded": store.read(table), "rows_rejected": store.read(table.quarantine)}
+    labels = union_all(rows.select(F.lit(name).alias("part")) for name, rows in parts.items())
+    counts = [F.count_if(F.col("part") == name).alias(name) for name in parts]
+    return labels.agg(F.lit(table.name).alias("table_name"), *counts)

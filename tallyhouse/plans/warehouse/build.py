@@ -1,7 +1,6 @@
 """Rebuilding the warehouse from the source tables."""
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from tallyhouse.operators.constraints import repeated_keys, require_none, split_
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.quality.checks import check_required
 from tallyhouse.plans.selections import SomeEditions
-from tallyhouse.plans.warehouse.dimensions import long_names, write_dimensions
+from tallyhouse.plans.warehouse.dimensions import write_dimensions
 from tallyhouse.plans.warehouse.facts import count_votes, judge_facts, summary_fact
 from tallyhouse.schema.source import SOURCE_TABLES, VIEWERS, VOTES
 from tallyhouse.schema.spec import Table
@@ -23,7 +22,6 @@ from tallyhouse.schema.warehouse import (
     FACT_VOTES,
     FACT_VOTES_SUMMARY,
     FACTS,
-    LONG_NAMES,
     MERGED_VOTES,
 )
 from tallyhouse.session import run_together
@@ -48,18 +46,10 @@ def rebuild(
     if tariff is not None:
         warehouse.notes["tariff"] = tariff_to_json(tariff)
     warehouse.drop(MERGED_VOTES)
-
-    def count() -> DataFrame | None:
-        return stage(count_votes(source.read(VOTES), source.read(VIEWERS), facts)) if facts else None
-
-    counts, _ = run_together(source.spark, [count, partial(write_dimensions, source, warehouse)])
-    changes = [Replace(LONG_NAMES, long_names(warehouse))]
-    for fact, judged in judge_facts(counts, facts, source, warehouse).items():
-        sound, faulty = split_by_fault(judged)
-        changes += [Replace(fact, sound), Replace(fact.quarantine, faulty)]
-    warehouse.write(*changes)
-    if FACT_VOTES_SUMMARY in facts:
-        warehouse.write(summary_change(warehouse))
+    if facts:
+        _write_dimensions_and_facts(source, warehouse, facts)
+    else:
+        write_dimensions(source, warehouse)
     warehouse.publish()
     return warehouse
 
@@ -153,5 +143,22 @@ def summary_change(warehouse: Store, years: Collection[int] | None = None) -> Re
     return Replace(FACT_VOTES_SUMMARY, summary_fact(warehouse.read(FACT_VOTES), warehouse.read(DIM_COUNTY)), years)
 
 
+def _write_dimensions_and_facts(source: Tables, warehouse: Store, facts: Collection[Table]) -> None:
+    counts, _ = run_together(
+        source.spark,
+        [
+            lambda: stage(count_votes(source.read(VOTES), source.read(VIEWERS), facts)),
+            lambda: write_dimensions(source, warehouse),
+        ],
+    )
+    changes = []
+    for fact, judged in judge_facts(counts, facts, source, warehouse).items():
+        sound, faulty = split_by_fault(judged)
+        changes += [Replace(fact, sound), Replace(fact.quarantine, faulty)]
+    warehouse.write(*changes)
+    if FACT_VOTES_SUMMARY in facts:
+        warehouse.write(summary_change(warehouse))
+
+
 def _with_county_name(warehouse: Store, table: Table) -> DataFrame:
     return warehouse.read(table).join(warehouse.read(DIM_COUNTY), "countyid", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.constraints import type_violations
 from tallyhouse.operators.relational import union_all
 from tallyhouse.schema.source import AGEGROUP, COUNTY, EDITION, PARTICIPANTS, VIEWERCATEGORY
-from tallyhouse.schema.warehouse import DIM_AGE, DIM_CATEGORY, DIM_COUNTY, DIM_EDITION, DIM_PARTICIPANT, DIMENSIONS
+from tallyhouse.schema.warehouse import DIM_AGE, DIM_CATEGORY, DIM_COUNTY, DIM_EDITION, DIM_PARTICIPANT, LONG_NAMES
 from tallyhouse.sources.store import Replace, Store, Tables
 
 
@@ -28,20 +28,20 @@ def participant_dimension(participants: DataFrame, county: DataFrame, dim_county
 
 
 def write_dimensions(source: Tables, warehouse: Store) -> None:
-    """Write all five dimensions."""
+    """Write all five dimensions, and the list of their values that are longer than declared."""
     participants, county = source.read(PARTICIPANTS), source.read(COUNTY)
-    warehouse.write(
-        Replace(DIM_EDITION, source.read(EDITION).toDF(*DIM_EDITION.columns)),
-        Replace(DIM_AGE, source.read(AGEGROUP)),
-        Replace(DIM_CATEGORY, source.read(VIEWERCATEGORY)),
-        Replace(DIM_COUNTY, county_dimension(participants, county)),
-    )
-    warehouse.write(Replace(DIM_PARTICIPANT, participant_dimension(participants, county, warehouse.read(DIM_COUNTY))))
-
-
-def long_names(warehouse: Tables) -> DataFrame:
-    """The dimensions' values that are longer than their column declares."""
-    return union_all(
-        type_violations(warehouse.read(table).withColumn("table_name", F.lit(table.name)), table.fields, ["table_name"])
-        for table in DIMENSIONS
+    rows = {
+        DIM_EDITION: source.read(EDITION).toDF(*DIM_EDITION.columns),
+        DIM_AGE: source.read(AGEGROUP),
+        DIM_CATEGORY: source.read(VIEWERCATEGORY),
+        DIM_COUNTY: county_dimension(participants, county),
+    }
+    warehouse.write(*(Replace(table, members) for table, members in rows.items()))
+
+    rows[DIM_COUNTY] = warehouse.read(DIM_COUNTY)
+    rows[DIM_PARTICIPANT] = participant_dimension(participants, county, rows[DIM_COUNTY])
+    long_names = union_all(
+        type_violations(members, table.fields, row_key=[]).select(F.lit(table.name).alias("table_name"), "*")
+        for table, members in rows.items()
     )
+    warehouse.write(Replace(DIM_PARTICIPANT, rows[DIM_PARTICIPANT]), Replace(LONG_NAMES, long_names))

@@ -20,7 +20,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.session import run_together
@@ -120,29 +119,32 @@ class Store:
             if self.base is None:
                 raise MissingTable(f"{self.path} holds no table {table.name}")
             return self.base.read(table)
-        schema = StructType.fromJson(self._tables[table.name]["schema"])
+        columns = self._tables[table.name]["columns"]
         if not self.folders(table):
-            return _no_rows(self.spark, schema)
-        reader = self.spark.read.format(table.format).schema(schema).option("mode", "FAILFAST")
-        return reader.option("basePath", f"{self.path}/{table.name}").load(self.folders(table)).select(schema.names)
+            return _no_rows(self.spark, columns)
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        options = {"basePath": f"{self.path}/{table.name}", "mode": "FAILFAST"}
+        return self.spark.read.load(self.folders(table), table.format, schema, **options).select(*columns)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Read a table of this store that may not have been created yet."""
-        return self.read(table) if self.has(table) else _no_rows(self.spark, StructType.fromDDL(table.ddl))
+        declared = {field.name: field.type for field in table.fields}
+        return self.read(table) if self.has(table) else _no_rows(self.spark, declared)
 
     def write(self, *changes: Change) -> None:
         """Write the changes side by side. This object sees them at once, others after `publish`."""
         changes = [each for each in changes if not (isinstance(each, CreateIfAbsent) and self.has(each.table))]
         written = run_together(self.spark, [partial(self._write_folder, change) for change in changes])
-        for change, (schema, folders) in zip(changes, written):
+        for change, (columns, folders) in zip(changes, written):
             kept, name = self._kept(change), change.table.name
-            columns = self._tables[name]["schema"] if kept else schema.jsonValue()
-            self._tables[name] = {"format": change.table.format, "schema": columns, "folders": kept + folders}
+            if kept:
+                columns = self._tables[name]["columns"]
+            self._tables[name] = {"format": change.table.format, "columns": columns, "folders": kept + folders}
 
     def add_columns(self, table: Table, *fields: Field) -> None:
         """Add columns without rewriting any file. Existing rows read them as nulls."""
-        widened = self.read(table).withColumns({field.name: F.lit(None).cast(field.type) for field in fields})
-        self._tables[table.name]["schema"] = widened.schema.jsonValue()
+        for field in fields:
+            self._tables[table.name]["columns"].setdefault(field.name, field.type)
 
     def drop(self, table: Table) -> None:
         """Leave a table out of the next version, if there is such a table. Its files stay where they are."""
@@ -164,7 +166,8 @@ class Store:
     def _manifest(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
 
-    def _write_folder(self, change: Change) -> tuple[StructType, list[str]]:
+    def _write_folder(self, change: Change) -> tuple[dict[str, str], list[str]]:
+        """Write the change's rows, and return their column types and the folders that hold them."""
         table, rows = change.table, change.rows
         if table.fields:
             rows = rows.selectExpr(*(f"cast(`{each.name}` as {each.type}) `{each.name}`" for each in table.fields))
@@ -179,8 +182,8 @@ class Store:
         target = f"{self.path}/{table.name}/{folder}"
         rows.write.format(table.format).option("ignoreNullFields", True).partitionBy(partitioning).save(target)
         if not partitioning:
-            return rows.schema, [folder]
-        return rows.schema, [f"{folder}/{name}" for name in self._files.names(target) if "=" in name]
+            return dict(rows.dtypes), [folder]
+        return dict(rows.dtypes), [f"{folder}/{name}" for name in self._files.names(target) if "=" in name]
 
     def _kept(self, change: Change) -> list[str]:
         """Return the table's current folders that the change leaves in use."""
@@ -205,5 +208,5 @@ def partitions_of(table: Table, rows: DataFrame) -> list[int | None]:
     return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+def _no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    return spark.range(0).selectExpr(*(f"cast(null as {kind}) `{name}`" for name, kind in columns.items())).limit(0)

@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.operators.constraints import ConstraintViolation
-from tallyhouse.plans.loading.bulk import insert_select, insert_values, source_load
+from tallyhouse.plans.loading.bulk import insert_select, insert_values, placeholder_parents, source_load
 from tallyhouse.plans.loading.layout import (
     BALLOTS,
     EDITION_TOTALS,
@@ -19,8 +19,9 @@ from tallyhouse.plans.loading.participants import participant_county_backfill, p
 from tallyhouse.plans.loading.viewers import viewers_insert, viewers_upsert
 from tallyhouse.plans.loading.votes import votes_insert, votes_insert_atomic
 from tallyhouse.plans.quality.checks import check_foreign_keys
-from tallyhouse.schema.source import PARTICIPANTS, VIEWER_FEED, VIEWERCATEGORY, VIEWERS, VOTE_FEED, VOTES
+from tallyhouse.schema.source import PARTICIPANTS, SOURCE_TABLES, VIEWER_FEED, VIEWERCATEGORY, VIEWERS, VOTE_FEED, VOTES
 from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.store import Store
 from tests.support.samples import at, fed_vote, small_contest
 from tests.support.tables import assert_rows, rows_of, sql_rows
@@ -46,6 +47,25 @@ def test_rejections_cascade_into_the_quarantines(spark, make_source, store_dir,
     assert_rows(check_foreign_keys(spark, store_dir), [])
 
 
+def test_tables_without_an_extract_come_from_the_database(spark, small_source, tmp_path, store_dir, stored):
+    source, database = Source(spark, small_source), Database.embedded(spark)
+    source.read(VIEWERCATEGORY).write.parquet(str(tmp_path / "viewercategory.parquet"))
+    for table in set(SOURCE_TABLES) - {VIEWERCATEGORY}:
+        database.create(table.name, source.read(table).toDF(*map(str.upper, table.columns)), text_length=255)
+    source_load(spark, str(tmp_path), store_dir, database.options)
+    for table in SOURCE_TABLES:
+        assert_rows(stored(table), SMALL[table.name])
+
+
+def test_placeholders_have_only_a_key_and_are_added_once(spark, make_source, store_dir, stored):
+    votes = [*SMALL["votes"], (2, NOON, None, None, None, "n" * 256)]
+    source = make_source(**small_contest(votes=votes, viewers=SMALL["viewers"][1:], participants=[("Ann", 1)]))
+    assert_rows(placeholder_parents(spark, source, store_dir), [("viewerid", "1", 3), ("partname", "Bo", 3)])
+    assert_rows(placeholder_parents(spark, source, store_dir), [])
+    assert_rows(stored(VIEWERS), [(1, None, None, None), *SMALL["viewers"][1:]])
+    assert_rows(stored(PARTICIPANTS), [("Ann", 1), ("Bo", None)])
+
+
 def test_loading_a_vote_feed_again_adds_nothing(spark, make_source, store_dir, stored):
     undated, resent = fed_vote(1, votedate="soon"), fed_vote(3, vote=1)
     known = fed_vote(4, viewerid=5, votedate="2023-05-27 21:10:00")
