@@ -10,7 +10,7 @@ from tallyhouse.functions.pricing import PRICE, TARIFF_BY_PERIOD, Tariff, unit_p
 from tallyhouse.operators.merges import update_from
 from tallyhouse.operators.nesting import map_of
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.operators.relational import present
+from tallyhouse.operators.relational import per_key, present
 from tallyhouse.schema.source import BALLOT_KEY, PARTICIPANTS, REPORT_YEARS, VOTES
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
@@ -30,13 +30,12 @@ BALLOTS = Table(
     "ballots",
     (
         Field("ballot_no", "bigint"),
+        Field("part", "bigint"),
         Field("viewerid", "bigint"),
         Field("votedate", "timestamp_ntz"),
-        Field("vote_rows", "bigint"),
-        Field("points", "bigint"),
         Field("scores", "map<string, int>"),
     ),
-    key=("ballot_no",),
+    key=("ballot_no", "part"),
 )
 
 EDITION_TOTALS = Table(
@@ -86,21 +85,23 @@ def votes_schema_change(
     return store.read(ANONYMOUS_VOTES)
 
 
-def ballot_surrogate_keys(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store each ballot with its map from participant to score, numbered in time order without gaps."""
-    ballots = (
-        Source(spark, source_dir)
-        .read(VOTES)
-        .groupBy(*BALLOT_KEY)
-        .agg(
-            F.count("*").alias("vote_rows"),
-            F.coalesce(F.sum("vote"), F.lit(0)).alias("points"),
-            map_of("partname", "vote").alias("scores"),
-        )
-    )
-    store = Store(spark, store_dir)
-    store.commit(Replace(BALLOTS, number_rows(ballots, ["votedate", "viewerid"], "ballot_no")))
-    return store.read(BALLOTS).drop("scores")
+def ballot_surrogate_keys(
+    spark: SparkSession, source_dir: str, store_dir: str | None = None, entries_per_row: int = 10_000
+) -> DataFrame:
+    """Number all ballots in time order without gaps, and store each with its map from participant to score.
+
+    A ballot is one stored row, with `part` 0. Only one of over `entries_per_row` votes has its map spread
+    over several rows of about that size.
+    """
+    votes = Source(spark, source_dir).read(VOTES)
+    sizes = votes.groupBy(*BALLOT_KEY).agg(F.count("*").alias("vote_rows"), F.zeroifnull(F.sum("vote")).alias("points"))
+    ballots = number_rows(sizes, ["votedate", "viewerid"], "ballot_no")
+
+    part = F.pmod(F.xxhash64("partname"), F.ceil(F.col("vote_rows") / entries_per_row))
+    entries = votes.join(ballots, list(BALLOT_KEY)).withColumn("part", part)
+    maps = per_key(entries, [*BALLOTS.key, *BALLOT_KEY], map_of("partname", "vote").alias("scores"))
+    Store(spark, store_dir).commit(Replace(BALLOTS, maps))
+    return ballots.select("ballot_no", *sizes.columns)
 
 
 def edition_totals(

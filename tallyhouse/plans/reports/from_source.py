@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, TARIFF_BY_YEAR, Tariff, amount, unit_price
 from tallyhouse.operators.relational import sort_ascending
-from tallyhouse.plans.selections import SomeEditions, of_known_participants, viewers_in_category
+from tallyhouse.plans.selections import SomeEditions, of_known_participants, viewers_in_category, votes_by_payer_county
 from tallyhouse.schema.source import (
     AGEGROUP,
     AUDIENCE,
@@ -81,13 +81,10 @@ def income_by_viewer_county(
     source = SomeEditions(Source(spark, source_dir), years)
     groups = ["countyname", "edition_year", "votemode"]
     income = (
-        source.read(VOTES)
-        .join(viewers_in_category(source, category), "viewerid")
-        .groupBy(F.col("county").alias("countyid"), "edition_year", "votemode")
-        .count()
+        votes_by_payer_county(source.read(VOTES), viewers_in_category(source, category))
         .join(source.read(COUNTY), "countyid")
         .groupBy(*groups)
-        .agg(amount(unit_price("edition_year", "votemode", tariff), F.sum("count")).alias("totalincome"))
+        .agg(amount(unit_price("edition_year", "votemode", tariff), F.sum("vote_rows")).alias("totalincome"))
     )
     return sort_ascending(income, *groups)
 

@@ -40,6 +40,20 @@ def viewers_in_category(source: Tables, name: str) -> DataFrame:
     return source.read(VIEWERS).where(F.col("category") == category_id(source.read(VIEWERCATEGORY), name))
 
 
+def votes_by_payer_county(votes: DataFrame, payers: DataFrame) -> DataFrame:
+    """The payers' `vote_rows` by their `countyid`, the edition and the mode.
+
+    The participant does not matter for the price, so each viewer's votes are counted before the join.
+    """
+    return (
+        votes.groupBy("viewerid", "edition_year", "votemode")
+        .count()
+        .join(payers, "viewerid")
+        .groupBy(F.col("county").alias("countyid"), "edition_year", "votemode")
+        .agg(F.sum("count").alias("vote_rows"))
+    )
+
+
 def scored_votes(source: Tables) -> DataFrame:
     """The votes that give a score in some edition."""
     return source.read(VOTES).where(present("vote", "edition_year"))

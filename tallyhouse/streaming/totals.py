@@ -13,7 +13,7 @@ from tallyhouse.operators.merges import add_up
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.relational import present
 from tallyhouse.operators.table_changes import upsert_into
-from tallyhouse.plans.selections import of_known_participants, viewers_in_category
+from tallyhouse.plans.selections import of_known_participants, viewers_in_category, votes_by_payer_county
 from tallyhouse.plans.serving.wide_rows import fold_cells, unfold_cells
 from tallyhouse.schema.serving import WIDE_CELLS, WIDE_ROWS
 from tallyhouse.schema.source import AGEGROUP, AUDIENCE, EDITION, VIEWERCATEGORY, VIEWERS, VOTES
@@ -132,18 +132,17 @@ def stream_county_income(
 ) -> DataFrame:
     """Keep and return what the paying viewers of each county have been charged in each edition."""
     source, store = Source(spark, source_dir), Store(spark, store_dir)
-    payers = viewers_in_category(source, category).withColumnRenamed("county", "countyid")
-    votes = source.stream(VOTES, pace.batch_bytes).where(present("edition_year")).join(payers, "viewerid")
-    charged = amount(unit_price("edition_year", "votemode", tariff), F.count("*"))
+    payers = viewers_in_category(source, category)
+    votes = source.stream(VOTES, pace.batch_bytes).select("viewerid", "edition_year", "votemode")
+    charged = amount(unit_price("edition_year", "votemode", tariff), F.col("vote_rows"))
 
     def charge(batch: DataFrame) -> DataFrame:
-        by_mode = batch.groupBy(*COUNTY_INCOME.key, "votemode")
-        return by_mode.agg(F.count("*").alias("vote_rows"), charged.alias("totalincome")).drop("votemode")
+        return votes_by_payer_county(batch, payers).withColumn("totalincome", charged).drop("votemode")
 
     def write_batch(added: DataFrame) -> None:
         store.write(Replace(COUNTY_INCOME, add_up([store.read_or_empty(COUNTY_INCOME), added], COUNTY_INCOME.key)))
 
-    run_stream(COUNTY_INCOME.name, votes.select(*COUNTY_INCOME.key, "votemode"), store, write_batch, pace, charge)
+    run_stream(COUNTY_INCOME.name, votes.where(present("edition_year")), store, write_batch, pace, charge)
     return store.read_or_empty(COUNTY_INCOME)
 
 

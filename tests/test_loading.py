@@ -159,6 +159,14 @@ def test_ballots_are_stored_with_their_scores(spark, small_source, store_dir, st
     assert (len(scores), scores[1], scores[3]) == (7, {"Ann": 5, "Bo": 2}, {"Bo": None})
 
 
+def test_the_maps_of_long_ballots_are_split_without_loss(spark, odd_source, store_dir, stored):
+    numbered = ballot_surrogate_keys(spark, odd_source, store_dir, entries_per_row=3)
+    assert stored(BALLOTS).count() > numbered.count()
+    entries = stored(BALLOTS).join(numbered, ["ballot_no", "viewerid", "votedate"])
+    expected = sql_rows(odd_source, "select viewerid, votedate, partname, vote from votes")
+    assert_rows(entries.selectExpr("viewerid", "votedate", "explode(scores)"), expected)
+
+
 def test_only_the_chosen_editions_are_reloaded(spark, small_source, make_source, store_dir):
     edition_totals(spark, small_source, store_dir)
     (untouched,) = [folder for folder in Store(spark, store_dir).folders(EDITION_TOTALS) if folder.endswith("2022")]
