@@ -107,7 +107,8 @@ def with_fault(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     joined, unknown = rows, []
     for key in table.foreign_keys:
         parent = f"_parent_{key.column}"
-        joined = joined.join(_parent_keys(key, parents, parent), F.col(key.column) == F.col(parent), "left")
+        value = F.col(key.column).try_cast(table.field(key.column).type)
+        joined = joined.join(_parent_keys(key, parents, parent), value == F.col(parent), "left")
         unknown.append(_Rule(key.column, key.fault, F.col(key.column).isNotNull() & F.col(parent).isNull()))
     return joined.select(*rows.columns, _first_fault(_row_rules(rows, table) + unknown))
 

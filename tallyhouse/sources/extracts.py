@@ -42,7 +42,9 @@ class Source:
         kind = self._format_of(table)
         # A stream cannot start from a single file, but it can from a pattern that matches one.
         pattern = f"{self.path}/{{{table.name}.{kind}}}"
-        return self.spark.readStream.load(pattern, kind, table.ddl, maxBytesPerTrigger=batch_bytes, **_FORMATS[kind])
+        # By default Spark ignores a new file that is dated a week before the newest one it has seen.
+        options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d", **_FORMATS[kind]}
+        return self.spark.readStream.load(pattern, kind, table.ddl, **options)
 
     def _has_extract(self, table: Table, kind: str) -> bool:
         return self._files.exists(f"{self.path}/{table.name}.{kind}")

@@ -25,6 +25,11 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def last_batch(store: Store, name: str) -> int:
+    """The number of the last micro-batch that the stream `name` applied to the store, or -1."""
+    return store.notes.get("batches", {}).get(name, -1)
+
+
 def run_stream(
     name: str,
     rows: DataFrame,
@@ -40,15 +45,14 @@ def run_stream(
     The batch's number is published with its writes. After a stop Spark delivers the last batch again, and
     the number tells whether it has been applied. The checkpoint lies in the store, so the two stay together.
     """
-    last_batch = f"{name}_batch"
 
     def apply(batch: DataFrame, number: int) -> None:
         with staging_scope(store.spark):
             # A batch that is skipped must run all the same, because that is what saves Spark's state.
             staged = stage(condense(batch) if condense else batch, store.spark)
-            if number > store.notes.get(last_batch, -1):
+            if number > last_batch(store, name):
                 write_batch(staged)
-                store.publish(**{last_batch: number})
+                store.publish(batches={**store.notes.get("batches", {}), name: number})
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     query = (

@@ -1,8 +1,10 @@
 """Running totals over the stream of votes.
 
 The leaderboard and the traffic are streaming aggregations, whose changed rows are upserted. The other two
-must join single votes to their viewers, and Spark splits a hot join key only in streams without state. So
-they add each micro-batch's totals to the stored ones.
+must join the votes to their viewers first, and a stream with state can neither split a hot join key nor
+aggregate ahead of the join. So they add each micro-batch's totals to the stored ones.
+
+Viewers and categories are read as they are when a stream starts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import Replace, Store
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
+from tallyhouse.streaming.runner import CATCH_UP, Pace, last_batch, run_stream
 
 STANDINGS = Table(
     "standings",
@@ -77,6 +79,8 @@ def stream_wide_row_totals(
 ) -> DataFrame:
     """Keep the wide-row store's maps equal to what the warehouse would count, and return their entries."""
     source, store = Source(spark, source_dir), Store(spark, store_dir)
+    if store.has(WIDE_ROWS) and last_batch(store, WIDE_ROWS.name) < 0:
+        raise ValueError(f"{store.path} holds migrated totals, and the stream would count their votes twice")
     votes = source.stream(VOTES, pace.batch_bytes).where(present("votemode")).join(source.read(VIEWERS), "viewerid")
     group = ["edition_year", "partname", "votemode", "age_group", "category"]
 
@@ -94,7 +98,7 @@ def stream_wide_row_totals(
         changed = stage(fold_cells(add_up([before, added], WIDE_CELLS.key)))
         store.write(upsert_into(store, WIDE_ROWS, changed))
 
-    run_stream("wide_row_totals", votes.select(*group, "vote"), store, write_batch, pace, count_cells)
+    run_stream(WIDE_ROWS.name, votes.select(*group, "vote"), store, write_batch, pace, count_cells)
     return unfold_cells(store.read_or_empty(WIDE_ROWS))
 
 
@@ -118,7 +122,7 @@ def stream_leaderboard(
         leaders = top_per_group(standings.rows, ["edition_year"], [F.desc("points"), "partname"], places)
         store.write(standings, Replace(LEADERBOARD, leaders, standings.partitions))
 
-    run_stream("leaderboard", totals, store, write_batch, pace)
+    run_stream(LEADERBOARD.name, totals, store, write_batch, pace)
     return store.read_or_empty(LEADERBOARD)
 
 

@@ -31,12 +31,14 @@ ARROW_TYPES = {
 
 
 def add_file(source_dir, name, rows):
-    """Add one file of tuples to an input table's folder."""
+    """Add one file of tuples to an input table's folder, and return its path."""
     table, folder = INPUTS[name], Path(source_dir, f"{name}.parquet")
     folder.mkdir(exist_ok=True)
     schema = pa.schema({field.name: ARROW_TYPES[field.type] for field in table.fields})
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(pa.Table.from_pylist(records, schema), file)
+    return file
 
 
 def write_source(source_dir, tables):

@@ -194,7 +194,7 @@ def test_a_query_result_is_inserted_by_position(spark, small_source, store_dir,
     assert_rows(stored(table), [("Ann", 5), ("Bo", 3)])
 
 
-@pytest.mark.parametrize("bad_row", [(9, 1), (1, 1), (10, 99), (None, 1), ("ten", 1)])
+@pytest.mark.parametrize("bad_row", [(9, 1), (1, 1), (10, 99), (None, 1), ("ten", 1), (10, "one")])
 def test_one_bad_row_refuses_the_whole_insert(spark, store, bad_row):
     with pytest.raises(ConstraintViolation):
         insert_values(store, VIEWERS, ["viewerid", "county"], [(9, 1), bad_row])
