@@ -1,10 +1,13 @@
 """Dated periods from a log of changes, and the as-of join against them. A key may have any number of either."""
 
+from itertools import count, takewhile
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.relational import per_key
+from tallyhouse.sources.staging import stage
 
 
 def to_periods(changes: DataFrame, key: str, moment: str, value: str) -> DataFrame:
@@ -27,28 +30,37 @@ def to_periods(changes: DataFrame, key: str, moment: str, value: str) -> DataFra
 def join_as_of(events: DataFrame, periods: DataFrame, key: str, moment: str, fan_out: int = 64) -> DataFrame:
     """Join each event to the period of its key that holds its `moment`. Events of other keys drop out.
 
-    A range join would compare every event with every period of its key. Instead the periods are grouped
-    into nested blocks of `fan_out`, and an event descends from the widest block with one join per level.
-    When no key has more periods than that, this is a single join. `periods` is read once per level.
+    A range join would compare every event with every period of its key. So periods are grouped into blocks
+    of `fan_out`, and an event meets only one block. Most keys have just one, and take a single join. The
+    events of the others first search for theirs. `periods` is read more than once.
     """
+    located = events.withColumn("_block", F.lit(0).cast("bigint"))
     most = periods.agg(F.max("period_no")).first()[0] or 0
-    spans = [1]
-    while spans[-1] * fan_out < most:
-        spans.append(spans[-1] * fan_out)
+    if most > fan_out:
+        busy_keys = stage(periods.where(F.col("period_no") == fan_out + 1).select(key))
+        searching = located.join(busy_keys, key, "left_semi")
+        spans = takewhile(lambda span: span < most, (fan_out**level for level in count(1)))
+        for span in reversed(list(spans)):
+            searching = _descend(searching, periods, key, moment, span, fan_out)
+        located = located.join(busy_keys, key, "left_anti").unionByName(searching)
+    candidates = located.join(periods.withColumn("_block", _block_no(fan_out)), [key, "_block"])
+    return candidates.where(_holds(moment)).drop("_block")
 
-    at = F.col(moment)
-    holds = F.coalesce(F.col("valid_from") <= at, F.lit(True)) & F.coalesce(at < F.col("valid_to"), F.lit(True))
-    located = events.withColumn("_block", F.lit(0).cast("bigint"))
-    for span in reversed(spans[1:]):
-        blocks = per_key(
-            periods.withColumns({"_block": _block_no(span * fan_out), "_child": _block_no(span)}),
-            [key, "_block", "_child"],
-            F.min_by("valid_from", "period_no").alias("valid_from"),
-            F.max_by("valid_to", "period_no").alias("valid_to"),
-        )
-        inside = located.join(blocks, [key, "_block"]).where(holds)
-        located = inside.select(*events.columns, F.col("_child").alias("_block"))
-    return located.join(periods.withColumn("_block", _block_no(fan_out)), [key, "_block"]).where(holds).drop("_block")
+
+def _descend(events: DataFrame, periods: DataFrame, key: str, moment: str, span: int, fan_out: int) -> DataFrame:
+    """Move each event from its block of `span` * `fan_out` periods to the one of `span` that holds it."""
+    blocks = per_key(
+        periods.withColumns({"_block": _block_no(span * fan_out), "_child": _block_no(span)}),
+        [key, "_block", "_child"],
+        F.min_by("valid_from", "period_no").alias("valid_from"),
+        F.max_by("valid_to", "period_no").alias("valid_to"),
+    )
+    inside = events.join(blocks, [key, "_block"]).where(_holds(moment))
+    return inside.withColumn("_block", F.col("_child")).select(events.columns)
+
+
+def _holds(moment: str) -> Column:
+    return F.expr(f"(valid_from is null or valid_from <= `{moment}`) and (valid_to is null or `{moment}` < valid_to)")
 
 
 def _block_no(span: int) -> Column:

@@ -72,7 +72,8 @@ def votes_schema_change(
 ) -> DataFrame:
     """Give the stored votes the participant's county and a unit price, drop the viewer, and return them.
 
-    The new columns appear at once, as nulls. One rewrite then fills them and leaves the viewer out.
+    The new columns appear at once, as nulls. One rewrite then fills them and leaves the viewer out. The
+    earlier files, which still name viewers, become unused folders of the store.
     """
     store = Store(spark, store_dir, base=Source(spark, source_dir))
     store.write(CreateIfAbsent(VOTES, store.read(VOTES)))

@@ -24,9 +24,9 @@ class Source:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._files = FileSystem(spark, path)
-        self._store = Store(spark, path)
+        self.path = str(path).rstrip("/")
+        self._files = FileSystem(spark, self.path)
+        self._store = Store(spark, self.path)
 
     def has(self, table: Table) -> bool:
         return self._store.has(table) or any(self._has_extract(table, kind) for kind in _FORMATS)

@@ -85,7 +85,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, path: str | None = None, base: Tables | None = None):
         self.spark = spark
-        self.path = (path or work_dir(spark, "store")).rstrip("/")
+        self.path = str(path or work_dir(spark, "store")).rstrip("/")
         self.base = base
         self._files = FileSystem(spark, self.path)
         published = [name for name in self._files.names(f"{self.path}/_manifests") if name.endswith(".json")]
@@ -106,12 +106,12 @@ class Store:
         return [f"{self.path}/{table.name}/{folder}" for folder in self._tables[table.name]["folders"]]
 
     def unused_folders(self) -> list[str]:
-        """Return the writes that were wholly replaced or never published, for a retention policy to clear."""
+        """Return the folders that were replaced or never published, for a retention policy to clear."""
         unused = []
-        for name, entry in self._tables.items():
-            used = {folder.partition("/")[0] for folder in entry["folders"]}
-            writes = [each for each in self._files.names(f"{self.path}/{name}") if each.startswith("write=")]
-            unused += [f"{self.path}/{name}/{each}" for each in writes if each not in used]
+        for table in self.tables():
+            used = set(self.folders(table))
+            for write in self._subfolders(f"{self.path}/{table.name}"):
+                unused += [folder for folder in self._subfolders(write) or [write] if folder not in used]
         return unused
 
     def read(self, table: Table) -> DataFrame:
@@ -166,6 +166,9 @@ class Store:
     def _manifest(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
 
+    def _subfolders(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._files.names(folder) if "=" in name]
+
     def _write_folder(self, change: Change) -> tuple[dict[str, str], list[str]]:
         """Write the change's rows, and return their column types and the folders that hold them."""
         table, rows = change.table, change.rows
@@ -178,12 +181,11 @@ class Store:
             order = [*partitioning, *table.sort_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
-        folder = f"write=v{self.version + 1}-{uuid4().hex}"
-        target = f"{self.path}/{table.name}/{folder}"
+        root = f"{self.path}/{table.name}/"
+        target = f"{root}write=v{self.version + 1}-{uuid4().hex}"
         rows.write.format(table.format).option("ignoreNullFields", True).partitionBy(partitioning).save(target)
-        if not partitioning:
-            return dict(rows.dtypes), [folder]
-        return dict(rows.dtypes), [f"{folder}/{name}" for name in self._files.names(target) if "=" in name]
+        folders = self._subfolders(target) if partitioning else [target]
+        return dict(rows.dtypes), [folder.removeprefix(root) for folder in folders]
 
     def _kept(self, change: Change) -> list[str]:
         """Return the table's current folders that the change leaves in use."""

@@ -105,13 +105,13 @@ def test_files_are_in_order(spark, store):
     assert all(in_file == sorted(in_file) for in_file in names)
 
 
-def test_replaced_writes_are_listed_but_left_in_place(store, rows):
-    first_write = Path(store.folders(SALES)[0]).parent
-    store.commit(Replace(SALES, rows((1, "e")), partitions=[1]))
+def test_replaced_folders_are_listed_but_left_in_place(store, rows):
+    store.commit(Append(LOG, rows((1, "a"))))
     assert store.unused_folders() == []
-    store.commit(Replace(SALES, rows((2, "f")), partitions=[2, None]))
-    assert store.unused_folders() == [str(first_write)]
-    assert first_write.exists()
+    replaced = [store.folders(SALES)[0], *store.folders(LOG)]
+    store.commit(Replace(SALES, rows((1, "e")), partitions=[1]), Replace(LOG, rows()))
+    assert store.unused_folders() == replaced
+    assert all(Path(folder).exists() for folder in replaced)
 
 
 def test_reading_an_absent_table_says_which(store):
