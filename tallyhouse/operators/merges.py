@@ -42,6 +42,11 @@ def keys_in_use(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
     return stored.select(*key).join(batch.select(*key).distinct(), list(key), "left_semi")
 
 
+def with_unused_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The batch's rows whose key is not stored. `batch` is read twice."""
+    return batch.join(keys_in_use(stored, batch, key), list(key), "left_anti").select(batch.columns)
+
+
 def judge_inserts(existing: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add to each batch row the `outcome` of an insert in which the first write of a key wins.
 

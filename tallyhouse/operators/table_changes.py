@@ -4,16 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.merges import keys_in_use, upsert
+from tallyhouse.operators.merges import upsert, with_unused_keys
 from tallyhouse.schema.spec import Table
 from tallyhouse.sources.store import Append, Replace, Store, partitions_of
 
 
 def append_missing(store: Store, table: Table, rows: DataFrame, key: Sequence[str]) -> Append:
     """Append the rows whose `key` the table does not hold yet."""
-    if store.has(table):
-        rows = rows.join(keys_in_use(store.read(table), rows, key), list(key), "left_anti").select(rows.columns)
-    return Append(table, rows)
+    return Append(table, with_unused_keys(rows, store.read(table), key) if store.has(table) else rows)
 
 
 def upsert_into(store: Store, table: Table, rows: DataFrame) -> Replace:

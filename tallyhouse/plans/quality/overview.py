@@ -1,5 +1,7 @@
 """One overview of every rule that the source and the warehouse declare."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +9,12 @@ from tallyhouse.operators.constraints import count_violations
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.warehouse.build import open_warehouse
 from tallyhouse.schema.source import SOURCE_TABLES
+from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import DIMENSIONS, FACTS
+from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.staging import stage
+from tallyhouse.sources.store import Tables
 
 
 def constraint_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -17,8 +23,12 @@ def constraint_report(spark: SparkSession, source_dir: str, warehouse_dir: str |
     A row counts under every rule that it breaks. Rules that hold give no row, so a clean system gives none.
     """
     source, warehouse = Source(spark, source_dir), open_warehouse(spark, source_dir, warehouse_dir, *FACTS)
-    return union_all(
-        count_violations(tables.read(table), table, tables).select(F.lit(table.name).alias("table_name"), "*")
-        for tables, declared in ((source, SOURCE_TABLES), (warehouse, DIMENSIONS + FACTS))
-        for table in declared
-    )
+
+    # One plan for all tables would have so many stages that replanning it outweighs running it.
+    def report(tables: Tables, table: Table) -> DataFrame:
+        counts = count_violations(tables.read(table), table, parents=tables)
+        return stage(counts.select(F.lit(table.name).alias("table_name"), "*"))
+
+    reports = [partial(report, source, table) for table in SOURCE_TABLES]
+    reports += [partial(report, warehouse, table) for table in DIMENSIONS + FACTS]
+    return union_all(run_together(spark, reports))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import parse_moment, seconds, seconds_between, slot_of, slot_start
 from tallyhouse.operators.constraints import FAULT, split_by_fault
-from tallyhouse.operators.merges import add_up
+from tallyhouse.operators.merges import add_up, keys_in_use, with_unused_keys
 from tallyhouse.operators.relational import present, union_all, within_span
 from tallyhouse.plans.loading.feeds import quarantine_feed_rows
 from tallyhouse.plans.loading.votes import judge_vote_feed, new_votes
@@ -13,7 +13,7 @@ from tallyhouse.schema.source import VIEWER_FEED, VOTE_FEED, VOTES
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Append, Replace, Store
+from tallyhouse.sources.store import Append, Replace, Store, Tables
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
 _HOUR = 3600
@@ -49,6 +49,21 @@ SEEN_MESSAGES = Table(
 )
 
 
+class _ParentsOfBatch:
+    """The keys of the votes' parent tables that one micro-batch names.
+
+    Checking a small batch against these takes a scan of the viewers, where the whole table takes a shuffle.
+    """
+
+    def __init__(self, parents: Tables, feed: DataFrame):
+        self.spark = parents.spark
+        self._parents = parents
+        self._named = {key.parent: feed.select(key.column).toDF(*key.parent.key) for key in VOTES.foreign_keys}
+
+    def read(self, table: Table) -> DataFrame:
+        return keys_in_use(self._parents.read(table), self._named[table], table.key)
+
+
 def stream_vote_ingest(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -60,7 +75,7 @@ def stream_vote_ingest(
     store = Store(spark, store_dir, base=source)
 
     def write_batch(feed: DataFrame) -> None:
-        judged = judge_vote_feed(feed, store)
+        judged = judge_vote_feed(feed, _ParentsOfBatch(store, feed))
         _, faulty = split_by_fault(judged)
         stored = union_all([store.read(VOTES), store.read_or_empty(INGESTED_VOTES)])
         store.write(
@@ -134,7 +149,7 @@ def stream_votes_after_signup(
 def _unseen(messages: DataFrame, store: Store, seen: Table) -> DataFrame:
     """One copy of each message that is not in `seen`. Copies share their time, so little of it is read."""
     candidates = within_span(store.read_or_empty(seen), messages, "received_at")
-    return stage(messages.distinct().join(candidates, list(seen.key), "left_anti"))
+    return stage(with_unused_keys(messages.distinct(), candidates, seen.key))
 
 
 def _matches(with_records: DataFrame, with_votes: DataFrame, within_seconds: int) -> DataFrame:

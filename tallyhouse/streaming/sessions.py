@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import month_of, seconds, slot_of
+from tallyhouse.operators.merges import keys_in_use
 from tallyhouse.operators.relational import union_all, within_span
 from tallyhouse.schema.source import BALLOT_KEY, VOTES
 from tallyhouse.schema.spec import Field, Table
@@ -41,8 +42,8 @@ def stream_viewer_sessions(
     store = Store(spark, store_dir)
 
     def write_batch(arrived: DataFrame) -> None:
-        seen = within_span(store.read_or_empty(SEEN_BALLOTS), arrived, "votedate").withColumn("seen", F.lit(True))
-        ballots = arrived.join(seen, list(BALLOT_KEY), "left")
+        seen = keys_in_use(within_span(store.read_or_empty(SEEN_BALLOTS), arrived, "votedate"), arrived, BALLOT_KEY)
+        ballots = arrived.join(stage(seen).withColumn("seen", F.lit(True)), list(BALLOT_KEY), "left")
         store.write(
             Append(SEEN_BALLOTS, ballots.where(F.col("seen").isNull())),
             _session_change(store, _pieces(ballots, gap_seconds), gap_seconds),
