@@ -18,8 +18,8 @@ _PASSES_BEFORE_SWEEPING = 3
 def refused_claimants(claims: DataFrame, claimant: str, key: Sequence[str], sweep_rows: int = 500_000) -> DataFrame:
     """Return the claimants that get nothing when each, in ascending order, takes all of its keys or none.
 
-    `claims` has one row per claimant and key, and is read twice. Each pass looks only at the keys that
-    are still contested. A claimant who is first on all of its keys wins them, so all behind it are refused.
+    `claims` has one row per claimant, a whole number, and key. Each pass looks only at the keys that are
+    still contested. A claimant who is first on all of its keys wins them, so all behind it are refused.
 
     A pass settles just one link of a chain in which every claimant waits for the one before. So later
     passes also serve the earliest `sweep_rows` claims in order, which is exact because nobody waits for a

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 
@@ -96,6 +97,16 @@ def test_a_refused_batch_stores_nothing_and_blocks_nobody(spark, make_source, st
     assert_rows(stored(VOTE_FEED.quarantine).select("feed_id"), [(10,), (11,), (30,), (31,), (50,), (51,)])
 
 
+def test_in_a_chain_of_overlapping_batches_every_other_one_commits(spark, make_source):
+    feed = [
+        fed_vote(2 * batch + step, batch, votedate=str(NOON + timedelta(seconds=batch + step)))
+        for batch in range(2000)
+        for step in (0, 1)
+    ]
+    outcomes = votes_insert_atomic(spark, make_source(**small_contest(vote_feed=feed)))
+    assert_rows(outcomes, [(batch, 2, "conflict" if batch % 2 else "committed") for batch in range(2000)])
+
+
 @pytest.mark.parametrize("source", ["sample_source", "odd_source"])
 def test_batches_end_as_if_applied_one_by_one(spark, request, source):
     source_dir = request.getfixturevalue(source)
