@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of edges never
-grows, and the number of steps grows with the logarithm of a component's size and not with its diameter.
+grows, and a component of n nodes takes O(log² n) steps however long its chains are.
 """
 
 from pyspark.sql import DataFrame

@@ -14,7 +14,8 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str, withi
 
     `row_number` would sort a whole group in one task. Here the rows are sorted in ranges of similar size,
     which may cut through a group, and each range's numbers are shifted by the rows that come before it.
-    The numbering is repeatable if `order` tells a group's rows apart.
+    The only window runs over one count per range. The numbering is repeatable if `order` tells a group's
+    rows apart.
     """
     ordered = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
     placed = stage(ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))

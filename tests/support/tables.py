@@ -37,8 +37,9 @@ def add_file(source_dir, name, rows):
     schema = pa.schema({field.name: ARROW_TYPES[field.type] for field in table.fields})
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
     file = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), file)
-    return file
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / "_incoming")
+    return (folder / "_incoming").rename(file)
 
 
 def write_source(source_dir, tables):
