@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.relational import per_key
-from tallyhouse.sources.staging import stage, stage_all
+from tallyhouse.sources.staging import Passes, stage, stage_all
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,11 @@ def propagate_labels(links: DataFrame, min_gain: float, max_passes: int) -> Comm
     links = stage(links.select("fan", "fan_degree", "act", "act_degree").repartitionByRange("fan", "act"))
     acts = acts.withColumn("label", F.col("act"))
     total = acts.agg(F.sum("degree")).first()[0] or 1
-    modularity = -1.0
+    modularity, passes = -1.0, Passes(links.sparkSession)
     for _ in range(max_passes):
-        fans = _best_labels(links, "fan", acts, "act", total)
-        acts = _best_labels(links, "act", fans, "fan", total)
+        with passes.next():
+            fans = _best_labels(links, "fan", acts, "act", total)
+            acts = _best_labels(links, "act", fans, "fan", total)
         previous, modularity = modularity, (acts.agg(F.sum("surplus")).first()[0] or 0) / total
         if modularity - previous < min_gain:
             break

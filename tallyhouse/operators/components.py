@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.relational import per_key
-from tallyhouse.sources.staging import stage
+from tallyhouse.sources.staging import Passes, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,8 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     edges = stage(ends.where(F.col("high") != F.col("low")).distinct())
+    passes = Passes(links.sparkSession)
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        with passes.next():
+            edges = stage(_small_star(_large_star(edges)))
     return edges.union(edges.select("low", "low").distinct()).toDF("node", "root")
 
 

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.staging import stage
+from tallyhouse.sources.staging import Passes, stage
 
 _MEMORY = 10
 
@@ -26,15 +26,16 @@ def solve_fixed_point(
     """
     nothing = F.array().cast("array<double>")
     state = start.withColumns({"_results": nothing, "_residuals": nothing})
-    products = np.zeros((0, 0))
+    products, passes = np.zeros((0, 0)), Passes(start.sparkSession)
     for _ in range(max_passes):
         remembered = min(len(products) + 1, _MEMORY)
-        stepped = step(state).selectExpr(
-            *(f"`{name}`" for name in start.columns),
-            f"slice(concat(array(next), _results), 1, {remembered}) _results",
-            f"slice(concat(array(next - value), _residuals), 1, {remembered}) _residuals",
-        )
-        state = stage(stepped)
+        with passes.next():
+            stepped = step(state).selectExpr(
+                *(f"`{name}`" for name in start.columns),
+                f"slice(concat(array(next), _results), 1, {remembered}) _results",
+                f"slice(concat(array(next - value), _residuals), 1, {remembered}) _residuals",
+            )
+            state = stage(stepped)
         movement, *newest = state.selectExpr(
             "max(abs(_residuals[0]) / greatest(abs(_results[0]), 1))",
             *(f"sum(_residuals[0] * _residuals[{age}])" for age in range(remembered)),

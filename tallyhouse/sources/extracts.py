@@ -37,6 +37,12 @@ class Source:
         kind = self._format_of(table)
         return self.spark.read.load(f"{self.path}/{table.name}.{kind}", kind, table.ddl, **_FORMATS[kind])
 
+    def snapshot(self, table: Table) -> dict[str, object] | None:
+        """The `path` and `version` under which a store keeps the table as it is now. An extract has none."""
+        if not self._store.has(table):
+            return None
+        return {"path": self._files.absolute(self.path), "version": self._store.version}
+
     def stream(self, table: Table, batch_bytes: int) -> DataFrame:
         """Read an extract as a stream, in micro-batches of about `batch_bytes` of newly arrived files."""
         kind = self._format_of(table)

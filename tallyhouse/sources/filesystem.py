@@ -15,6 +15,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """Return `path` in a form that does not depend on the working folder."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """Return the sorted names in `folder`, or none if it is absent."""
         if not self.exists(folder):

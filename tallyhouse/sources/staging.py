@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.session import run_together
 from tallyhouse.sources.filesystem import FileSystem
 
-_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+# For each open scope, the folders that `stage` has created in it.
+_open_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("open_scopes", default=())
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
@@ -30,7 +31,8 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or rows.sparkSession
     path = work_dir(spark, "stage")
     rows.write.parquet(path)
-    _staged_in_scope.get([]).append(path)
+    for created in _open_scopes.get():
+        created.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -43,14 +45,29 @@ def stage_all(frames: Iterable[DataFrame]) -> list[DataFrame]:
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """When the block ends, remove the folders that `stage` created in it. Results must be used before that."""
-    created: list[str] = []
-    outer = _staged_in_scope.set(created)
-    try:
-        yield
-    finally:
-        _staged_in_scope.reset(outer)
-        for path in created:
-            FileSystem(spark, path).remove(path)
+    with _recording() as created:
+        try:
+            yield
+        finally:
+            _remove(spark, created)
+
+
+class Passes:
+    """The passes of an iteration in which each needs only what the one before it staged.
+
+    Earlier folders are removed along the way, so the working space does not grow with the number of passes.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: list[str] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        with _recording() as created:
+            yield
+        _remove(self._spark, self._latest)
+        self._latest = created
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -58,6 +75,21 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def _recording() -> Iterator[list[str]]:
+    created: list[str] = []
+    outer = _open_scopes.set((*_open_scopes.get(), created))
+    try:
+        yield created
+    finally:
+        _open_scopes.reset(outer)
+
+
+def _remove(spark: SparkSession, created: Iterable[str]) -> None:
+    for path in created:
+        FileSystem(spark, path).remove(path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

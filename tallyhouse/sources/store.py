@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_COMPACTED = "-compacted"
+COMPACT_AFTER = 64
+
 
 class MissingTable(LookupError):
     """A folder lacks a table that a job needs."""
@@ -80,17 +83,23 @@ class Store:
 
     Without a path, the store gets a new folder in shared working space. Tables that it lacks are read
     from `base`. `notes` are small JSON values that are published together with the tables. A store has
-    one writer at a time: publishing fails if another writer has published since this one opened it.
+    one writer at a time: publishing fails if another writer has published since this one opened it. An
+    earlier `version` can be opened for reading.
     """
 
-    def __init__(self, spark: SparkSession, path: str | None = None, base: Tables | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str | None = None, base: Tables | None = None, version: int | None = None
+    ):
         self.spark = spark
         self.path = str(path or work_dir(spark, "store")).rstrip("/")
         self.base = base
         self._files = FileSystem(spark, self.path)
         published = [name for name in self._files.names(f"{self.path}/_manifests") if name.endswith(".json")]
-        self.version = int(published[-1].removesuffix(".json")) if published else 0
-        manifest = json.loads(self._files.read_text(self._manifest(self.version))) if published else {}
+        latest = int(published[-1].removesuffix(".json")) if published else 0
+        self.version = latest if version is None else version
+        if self.version > latest:
+            raise MissingTable(f"{self.path} has no version {version}")
+        manifest = json.loads(self._files.read_text(self._manifest(self.version))) if self.version else {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
         self.notes: dict[str, object] = manifest.get("notes", {})
 
@@ -119,12 +128,7 @@ class Store:
             if self.base is None:
                 raise MissingTable(f"{self.path} holds no table {table.name}")
             return self.base.read(table)
-        columns = self._tables[table.name]["columns"]
-        if not self.folders(table):
-            return _no_rows(self.spark, columns)
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
-        options = {"basePath": f"{self.path}/{table.name}", "mode": "FAILFAST"}
-        return self.spark.read.load(self.folders(table), table.format, schema, **options).select(*columns)
+        return self._read_folders(table, self._tables[table.name]["folders"])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Read a table of this store that may not have been created yet."""
@@ -141,6 +145,19 @@ class Store:
                 columns = self._tables[name]["columns"]
             self._tables[name] = {"format": change.table.format, "columns": columns, "folders": kept + folders}
 
+    def compact(self, after: int = COMPACT_AFTER) -> None:
+        """Rewrite an unpartitioned table's appends as one folder, once it has collected `after` of them.
+
+        No row is rewritten twice, and nothing is shuffled. So the cost does not grow with the table, and
+        its folders stay in the order of arrival.
+        """
+        for table in self.tables():
+            entry = self._tables[table.name]
+            loose = [folder for folder in entry["folders"] if "/" not in folder and not folder.endswith(_COMPACTED)]
+            if len(loose) >= max(after, 2):
+                _, merged = self._write_folder(Append(table, self._read_folders(table, loose)), _COMPACTED)
+                entry["folders"] = [folder for folder in entry["folders"] if folder not in loose] + merged
+
     def add_columns(self, table: Table, *fields: Field) -> None:
         """Add columns without rewriting any file. Existing rows read them as nulls."""
         for field in fields:
@@ -169,7 +186,15 @@ class Store:
     def _subfolders(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._files.names(folder) if "=" in name]
 
-    def _write_folder(self, change: Change) -> tuple[dict[str, str], list[str]]:
+    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        root, columns = f"{self.path}/{table.name}", self._tables[table.name]["columns"]
+        if not folders:
+            return _no_rows(self.spark, columns)
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        paths = [f"{root}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, table.format, schema, basePath=root, mode="FAILFAST").select(*columns)
+
+    def _write_folder(self, change: Change, suffix: str = "") -> tuple[dict[str, str], list[str]]:
         """Write the change's rows, and return their column types and the folders that hold them."""
         table, rows = change.table, change.rows
         if table.fields:
@@ -182,7 +207,7 @@ class Store:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
         root = f"{self.path}/{table.name}/"
-        target = f"{root}write=v{self.version + 1}-{uuid4().hex}"
+        target = f"{root}write=v{self.version + 1}-{uuid4().hex}{suffix}"
         rows.write.format(table.format).option("ignoreNullFields", True).partitionBy(partitioning).save(target)
         folders = self._subfolders(target) if partitioning else [target]
         return dict(rows.dtypes), [folder.removeprefix(root) for folder in folders]

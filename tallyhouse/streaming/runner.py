@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources.staging import stage, staging_scope
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import COMPACT_AFTER, Store
 
 
 @dataclass(frozen=True)
@@ -15,11 +15,13 @@ class Pace:
     """How a stream advances.
 
     A micro-batch takes in about `batch_bytes` of files. With `every_seconds`, the stream looks for new
-    files that often until it is stopped. Without, it ends when it has read the files that are there.
+    files that often until it is stopped. Without, it ends when it has read the files that are there. What
+    it appends to a table is gathered into one folder after every `compact_after` micro-batches.
     """
 
     batch_bytes: int = 64 * 2**30
     every_seconds: int | None = None
+    compact_after: int = COMPACT_AFTER
 
 
 CATCH_UP = Pace()
@@ -52,6 +54,7 @@ def run_stream(
             staged = stage(condense(batch) if condense else batch, store.spark)
             if number > last_batch(store, name):
                 write_batch(staged)
+                store.compact(pace.compact_after)
                 store.publish(batches={**store.notes.get("batches", {}), name: number})
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}

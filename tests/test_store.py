@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.schema.spec import Field, Table
-from tallyhouse.sources.staging import stage, stage_all, staging_scope, work_dir
+from tallyhouse.sources.staging import Passes, stage, stage_all, staging_scope, work_dir
 from tallyhouse.sources.store import Append, CreateIfAbsent, Replace, Store
 from tests.support.tables import assert_rows
 
@@ -114,6 +114,29 @@ def test_replaced_folders_are_listed_but_left_in_place(store, rows):
     assert all(Path(folder).exists() for folder in replaced)
 
 
+def test_an_earlier_version_can_be_read_but_not_continued(spark, store, rows):
+    store.commit(Replace(SALES, rows((3, "e"))))
+    earlier = Store(spark, store.path, version=1)
+    assert earlier.read(SALES).count() == 4
+    with pytest.raises(FileExistsError):
+        earlier.publish()
+    with pytest.raises(LookupError, match="no version 3"):
+        Store(spark, store.path, version=3)
+
+
+def test_compacting_gathers_appends_and_rewrites_no_row_twice(store, rows):
+    partitions, folders = store.folders(SALES), []
+    for year in range(5):
+        store.write(Append(LOG, rows((year, "a"))))
+        store.compact(after=2)
+        store.publish()
+        folders.append(store.folders(LOG))
+    assert list(map(len, folders)) == [1, 1, 2, 2, 3]
+    assert folders[-1][0] == folders[1][0]
+    assert_rows(published(store, LOG), [(year, "a") for year in range(5)])
+    assert store.folders(SALES) == partitions
+
+
 def test_reading_an_absent_table_says_which(store):
     with pytest.raises(LookupError, match="no table log"):
         store.read(LOG)
@@ -133,6 +156,19 @@ def test_a_scope_removes_what_was_staged_in_it_and_nothing_else(spark):
     assert outside.count() == 5
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes, files = Passes(spark), []
+    with staging_scope(spark):
+        state = start = stage(spark.range(1, numPartitions=1))
+        for _ in range(3):
+            with passes.next():
+                state = stage(state.selectExpr("id + 1 id"))
+            files += [Path(urlparse(file).path) for file in state.inputFiles()]
+        assert [file.exists() for file in files] == [False, False, True]
+        assert_rows(start.union(state), [(0,), (3,)])
+    assert not files[-1].exists()
+
+
 def session_with(master, checkpoint_dir):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": checkpoint_dir})
