@@ -1,6 +1,7 @@
 """Rebuilding the warehouse from the source tables."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.quality.checks import check_required
 from tallyhouse.plans.selections import SomeEditions
 from tallyhouse.plans.warehouse.dimensions import write_dimensions
-from tallyhouse.plans.warehouse.facts import count_votes, judge_facts, summary_fact
+from tallyhouse.plans.warehouse.facts import count_votes, counted_facts, judge_fact, summary_fact
 from tallyhouse.schema.source import SOURCE_TABLES, VIEWERS, VOTES
 from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import (
@@ -22,6 +23,7 @@ from tallyhouse.schema.warehouse import (
     FACT_VOTES,
     FACT_VOTES_SUMMARY,
     FACTS,
+    LONG_NAMES,
     MERGED_VOTES,
 )
 from tallyhouse.session import run_together
@@ -31,13 +33,18 @@ from tallyhouse.sources.store import Replace, Store, Tables
 
 
 def rebuild(
-    source: Tables, warehouse_dir: str | None, facts: Collection[Table] = FACTS, tariff: Tariff | None = None
+    source: Source,
+    warehouse_dir: str | None,
+    facts: Collection[Table] = FACTS,
+    tariff: Tariff | None = None,
+    years: Collection[int] | None = None,
 ) -> Store:
-    """Replace a warehouse with new dimensions and `facts`, and return it.
+    """Replace a warehouse with new dimensions and `facts` of all editions or just `years`, and return it.
 
     Other facts that it held are rebuilt too, and everything is published in one step, so that all tables
     always agree on the generated county keys. Groups with a null key or a missing dimension member go to
-    each fact's quarantine table. The warehouse keeps its `tariff` until it is given another.
+    each fact's quarantine table. The warehouse keeps its `tariff` until it is given another, and notes
+    which version of the stored votes it has counted.
     """
     warehouse = Store(source.spark, warehouse_dir)
     facts = {*facts, *filter(warehouse.has, FACTS)}
@@ -45,12 +52,13 @@ def rebuild(
         facts.add(FACT_VOTES)
     if tariff is not None:
         warehouse.notes["tariff"] = tariff_to_json(tariff)
-    warehouse.drop(MERGED_VOTES)
+    for table in (*DIMENSIONS, LONG_NAMES, MERGED_VOTES):
+        warehouse.drop(table)
     if facts:
-        _write_dimensions_and_facts(source, warehouse, facts)
+        _write_dimensions_and_facts(source if years is None else SomeEditions(source, years), warehouse, facts)
     else:
         write_dimensions(source, warehouse)
-    warehouse.publish()
+    warehouse.publish(built_from=source.snapshot(VOTES))
     return warehouse
 
 
@@ -65,10 +73,7 @@ def open_warehouse(
     warehouse = Store(spark, warehouse_dir)
     if all(warehouse.has(fact) for fact in facts):
         return warehouse
-    source = Source(spark, source_dir)
-    if warehouse_dir is None and years is not None:
-        source = SomeEditions(source, years)
-    return rebuild(source, warehouse.path, facts)
+    return rebuild(Source(spark, source_dir), warehouse.path, facts, years=None if warehouse_dir else years)
 
 
 def warehouse_build(
@@ -143,21 +148,25 @@ def summary_change(warehouse: Store, years: Collection[int] | None = None) -> Re
     return Replace(FACT_VOTES_SUMMARY, summary_fact(warehouse.read(FACT_VOTES), warehouse.read(DIM_COUNTY)), years)
 
 
-def _write_dimensions_and_facts(source: Tables, warehouse: Store, facts: Collection[Table]) -> None:
+def count_beside_dimensions(votes: DataFrame, source: Tables, warehouse: Store, facts: Collection[Table]) -> DataFrame:
+    """Stage the counts of `votes` for `facts`, and meanwhile bring the dimensions up to date."""
     counts, _ = run_together(
         source.spark,
-        [
-            lambda: stage(count_votes(source.read(VOTES), source.read(VIEWERS), facts)),
-            lambda: write_dimensions(source, warehouse),
-        ],
+        [lambda: stage(count_votes(votes, source.read(VIEWERS), facts)), lambda: write_dimensions(source, warehouse)],
     )
-    changes = []
-    for fact, judged in judge_facts(counts, facts, source, warehouse).items():
-        sound, faulty = split_by_fault(judged)
-        changes += [Replace(fact, sound), Replace(fact.quarantine, faulty)]
-    warehouse.write(*changes)
-    if FACT_VOTES_SUMMARY in facts:
-        warehouse.write(summary_change(warehouse))
+    return counts
+
+
+def _write_dimensions_and_facts(source: Tables, warehouse: Store, facts: Collection[Table]) -> None:
+    counts = count_beside_dimensions(source.read(VOTES), source, warehouse, facts)
+
+    def write_fact(fact: Table) -> None:
+        sound, faulty = split_by_fault(judge_fact(counts, fact, source, warehouse))
+        warehouse.write(Replace(fact, sound), Replace(fact.quarantine, faulty))
+        if fact is FACT_VOTES and FACT_VOTES_SUMMARY in facts:
+            warehouse.write(summary_change(warehouse))
+
+    run_together(source.spark, [partial(write_fact, fact) for fact in counted_facts(facts)])
 
 
 def _with_county_name(warehouse: Store, table: Table) -> DataFrame:

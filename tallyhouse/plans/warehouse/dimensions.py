@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.constraints import type_violations
 from tallyhouse.operators.relational import union_all
 from tallyhouse.schema.source import AGEGROUP, COUNTY, EDITION, PARTICIPANTS, VIEWERCATEGORY
+from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import DIM_AGE, DIM_CATEGORY, DIM_COUNTY, DIM_EDITION, DIM_PARTICIPANT, LONG_NAMES
-from tallyhouse.sources.store import Replace, Store, Tables
+from tallyhouse.sources.store import Append, Store, Tables
 
 
-def county_dimension(participants: DataFrame, county: DataFrame) -> DataFrame:
+def county_dimension(participants: DataFrame, county: DataFrame, first_key: int = 1) -> DataFrame:
     """Number the names of the counties that have a participant. Counties of one name become one member.
 
     The list of counties does not grow with the contest, so it is numbered as one small array.
@@ -18,30 +19,40 @@ def county_dimension(participants: DataFrame, county: DataFrame) -> DataFrame:
     homes = county.join(participants.select("countyid").distinct(), "countyid", "left_semi")
     names = homes.agg(F.sort_array(F.collect_set("countyname")).alias("names"))
     members = names.select(F.posexplode("names").alias("position", "countyname"))
-    return members.select((F.col("position") + 1).alias("countyid"), "countyname")
+    return members.select((F.col("position") + first_key).alias("countyid"), "countyname")
 
 
 def participant_dimension(participants: DataFrame, county: DataFrame, dim_county: DataFrame) -> DataFrame:
-    """Give each participant the generated key of their county, or null if it is unknown or nameless."""
+    """Swap each participant's `countyid` for the generated key, or null if the county is unknown or nameless."""
     named = participants.join(county, "countyid", "left").drop("countyid")
-    return named.join(dim_county, "countyname", "left").select(F.col("partname").alias("participantname"), "countyid")
+    return named.join(dim_county, "countyname", "left").select(participants.columns)
 
 
 def write_dimensions(source: Tables, warehouse: Store) -> None:
-    """Write all five dimensions, and the list of their values that are longer than declared."""
-    participants, county = source.read(PARTICIPANTS), source.read(COUNTY)
-    rows = {
-        DIM_EDITION: source.read(EDITION).toDF(*DIM_EDITION.columns),
-        DIM_AGE: source.read(AGEGROUP),
-        DIM_CATEGORY: source.read(VIEWERCATEGORY),
-        DIM_COUNTY: county_dimension(participants, county),
-    }
-    warehouse.write(*(Replace(table, members) for table, members in rows.items()))
-
-    rows[DIM_COUNTY] = warehouse.read(DIM_COUNTY)
-    rows[DIM_PARTICIPANT] = participant_dimension(participants, county, rows[DIM_COUNTY])
+    """Add the members that the five dimensions lack, and list their values that are longer than declared.
+
+    Stored members stay as they are, so the county keys in stored facts keep their meaning.
+    """
+
+    def missing(dimension: Table, origin: Table) -> DataFrame:
+        members = source.read(origin).select(origin.columns).toDF(*dimension.columns)
+        if not warehouse.has(dimension):
+            return members
+        natural_key = ["countyname"] if dimension is DIM_COUNTY else list(dimension.key)
+        return members.join(warehouse.read(dimension), natural_key, "left_anti").select(dimension.columns)
+
+    copied = {DIM_EDITION: EDITION, DIM_AGE: AGEGROUP, DIM_CATEGORY: VIEWERCATEGORY}
+    added = {dimension: missing(dimension, origin) for dimension, origin in copied.items()}
+    newcomers = missing(DIM_PARTICIPANT, PARTICIPANTS)
+    keys_taken = warehouse.read(DIM_COUNTY).count() if warehouse.has(DIM_COUNTY) else 0
+    added[DIM_COUNTY] = county_dimension(newcomers, missing(DIM_COUNTY, COUNTY), keys_taken + 1)
+    warehouse.write(*(Append(dimension, members) for dimension, members in added.items()))
+
+    counties = warehouse.read(DIM_COUNTY)
+    added |= {DIM_COUNTY: counties.where(F.col("countyid") > keys_taken), DIM_PARTICIPANT: newcomers}
     long_names = union_all(
-        type_violations(members, table.fields, row_key=[]).select(F.lit(table.name).alias("table_name"), "*")
-        for table, members in rows.items()
+        type_violations(members, dimension.fields, row_key=[]).select(F.lit(dimension.name).alias("table_name"), "*")
+        for dimension, members in added.items()
     )
-    warehouse.write(Replace(DIM_PARTICIPANT, rows[DIM_PARTICIPANT]), Replace(LONG_NAMES, long_names))
+    keyed = participant_dimension(newcomers, source.read(COUNTY), counties)
+    warehouse.write(Append(DIM_PARTICIPANT, keyed), Append(LONG_NAMES, long_names))

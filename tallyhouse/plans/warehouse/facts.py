@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, tariff_from_json, unit_price
-from tallyhouse.operators.constraints import with_fault
+from tallyhouse.operators.constraints import FAULT, with_fault
 from tallyhouse.schema.source import PARTICIPANTS
 from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import DIM_PARTICIPANT, FACT_COUNTY_VOTES, FACT_VOTES, FACT_VOTES_SUMMARY
+from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import Store, Tables
 
 # The columns by which votes are counted for each fact that is built from single votes.
@@ -24,7 +25,7 @@ _GRAINS = {
 
 def count_votes(votes: DataFrame, viewers: DataFrame, facts: Collection[Table]) -> DataFrame:
     """Count registered viewers' scored votes for all of `facts` at once. `fact` says which a row is for."""
-    grains = [grain for fact, grain in _GRAINS.items() if fact in facts]
+    grains = [_GRAINS[fact] for fact in counted_facts(facts)]
     columns = list(dict.fromkeys(column for grain in grains for column in grain))
     by_county = F.grouping("viewercounty") == 0 if FACT_COUNTY_VOTES in facts else F.lit(False)
     described = votes.join(viewers, "viewerid").withColumnsRenamed(
@@ -42,16 +43,19 @@ def count_votes(votes: DataFrame, viewers: DataFrame, facts: Collection[Table])
     )
 
 
-def judge_facts(
-    counts: DataFrame, facts: Collection[Table], source: Tables, warehouse: Store
-) -> dict[Table, DataFrame]:
-    """Turn the result of `count_votes` into each fact's rows, with the `fault` that keeps a row out."""
-    judged = {}
-    if FACT_VOTES in facts:
-        judged[FACT_VOTES] = _main_fact(counts, warehouse)
-    if FACT_COUNTY_VOTES in facts:
-        judged[FACT_COUNTY_VOTES] = _home_county_fact(counts, source.read(PARTICIPANTS), warehouse)
-    return judged
+def counted_facts(facts: Collection[Table]) -> list[Table]:
+    """Those of `facts` that are built from single votes and not from another fact."""
+    return [fact for fact in _GRAINS if fact in facts]
+
+
+def judge_fact(counts: DataFrame, fact: Table, source: Tables, warehouse: Store) -> DataFrame:
+    """Turn the result of `count_votes` into one fact's rows, with the `fault` that keeps a row out.
+
+    Grouping has made the fact's key unique, and the join with the participants settles name and county.
+    """
+    if fact is FACT_VOTES:
+        return _main_fact(counts, warehouse)
+    return _home_county_fact(counts, source.read(PARTICIPANTS), warehouse)
 
 
 def summary_fact(fact_votes: DataFrame, dim_county: DataFrame) -> DataFrame:
@@ -63,7 +67,9 @@ def summary_fact(fact_votes: DataFrame, dim_county: DataFrame) -> DataFrame:
 def _main_fact(counts: DataFrame, warehouse: Store) -> DataFrame:
     tariff = tariff_from_json(warehouse.notes["tariff"]) if "tariff" in warehouse.notes else TARIFF_BY_PERIOD
     groups = _counts_for(counts, FACT_VOTES).withColumn("voteincome", unit_price("editionyear", "votemode", tariff))
-    return _keyed_and_judged(groups, FACT_VOTES, warehouse)
+    # Judging comes first, so that the quarantine takes only its own few rows into the one large join.
+    judged = with_fault(groups, FACT_VOTES.without("countyid").trusting("participantname"), warehouse)
+    return judged.join(warehouse.read(DIM_PARTICIPANT), "participantname").select(*FACT_VOTES.columns, FAULT)
 
 
 def _home_county_fact(counts: DataFrame, participants: DataFrame, warehouse: Tables) -> DataFrame:
@@ -71,14 +77,9 @@ def _home_county_fact(counts: DataFrame, participants: DataFrame, warehouse: Tab
     homes = participants.select(F.col("partname").alias("participantname"), F.col("countyid").alias("viewercounty"))
     at_home = _counts_for(counts, FACT_COUNTY_VOTES).join(homes, ["participantname", "viewercounty"], "left_semi")
     groups = at_home.drop("viewercounty").withColumnRenamed("viewercat", "viewercategory")
-    return _keyed_and_judged(groups, FACT_COUNTY_VOTES, warehouse)
+    keyed = stage(groups).join(warehouse.read(DIM_PARTICIPANT), "participantname")
+    return with_fault(keyed, FACT_COUNTY_VOTES.trusting(*DIM_PARTICIPANT.columns), warehouse)
 
 
 def _counts_for(counts: DataFrame, fact: Table) -> DataFrame:
     return counts.where(F.col("fact") == fact.name).select(*_GRAINS[fact], "totalvotes")
-
-
-def _keyed_and_judged(groups: DataFrame, fact: Table, warehouse: Tables) -> DataFrame:
-    """Check a fact's rules. Grouping has made its key unique, and this join settles participant and county."""
-    keyed = groups.join(warehouse.read(DIM_PARTICIPANT), "participantname")
-    return with_fault(keyed, fact.trusting(*DIM_PARTICIPANT.columns), warehouse)

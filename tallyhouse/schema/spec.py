@@ -74,6 +74,10 @@ class Table:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def without(self, column: str) -> Table:
+        """Return this table without a column and its foreign key."""
+        return replace(self.trusting(column), fields=tuple(field for field in self.fields if field.name != column))
+
     def trusting(self, *columns: str) -> Table:
         """Return this table without the foreign keys on `columns`, for rows known to satisfy them."""
         return replace(self, foreign_keys=tuple(key for key in self.foreign_keys if key.column not in columns))

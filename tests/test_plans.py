@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.merges import update_from
 from tallyhouse.operators.relational import per_key
+from tallyhouse.operators.table_changes import add_counts_to
 from tallyhouse.plans.warehouse.facts import count_votes
 from tallyhouse.schema.source import VIEWERS, VOTES
-from tallyhouse.schema.warehouse import FACTS
+from tallyhouse.schema.warehouse import FACT_VOTES, FACTS
 from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.store import Store
 from tests.support.tables import executed_plan, settings
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes count as skew.
@@ -64,6 +66,14 @@ def test_all_facts_share_one_scan_of_the_votes(spark, sample_source):
     assert len(scans_of(executed_plan(count_votes(source.read(VOTES), source.read(VIEWERS), FACTS)), "votes")) == 1
 
 
+def test_a_merge_reads_only_the_editions_that_it_adds_to(spark, small_warehouse):
+    warehouse = Store(spark, small_warehouse)
+    added = spark.createDataFrame([(2023, "Bo", "Web", 2, 1, 1, 1, None)], FACT_VOTES.ddl)
+    change = add_counts_to(warehouse, FACT_VOTES, added, "totalvotes", [2023])
+    (scan,) = scans_of(executed_plan(change.rows), "fact_votes")
+    assert re.search(r"PartitionFilters: \[[^]]*editionyear#\w+ = 2023", scan)
+
+
 def test_a_search_reads_only_the_nested_fields_it_returns(spark, sample_source):
     (scan,) = scans_of(executed_plan(JOBS["fact_document_search"](spark, sample_source)), "doc_store")
     assert "EqualTo(doc_type,fact)" in scan

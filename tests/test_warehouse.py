@@ -5,6 +5,9 @@ import pytest
 
 from tallyhouse.functions.pricing import Rate
 from tallyhouse.operators.constraints import ConstraintViolation
+from tallyhouse.plans.loading.bulk import source_load
+from tallyhouse.plans.loading.viewers import viewers_insert
+from tallyhouse.plans.loading.votes import votes_insert
 from tallyhouse.plans.quality.overview import constraint_report
 from tallyhouse.plans.warehouse import build, refresh
 from tallyhouse.plans.warehouse.build import fact_county_votes_build, fact_votes_build, warehouse_build
@@ -132,6 +135,50 @@ def test_merging_equals_a_rebuild_despite_stops_and_repeats(spark, make_source,
     assert contents(spark, merged, FACTS) == contents(spark, str(tmp_path / "rebuilt"), FACTS)
 
 
+@pytest.mark.parametrize("fed_first", [True, False])
+def test_a_feed_counts_once_whether_it_was_inserted_before_or_after_the_build(spark, make_source, tmp_path, fed_first):
+    newcomer = (1, at("2023-05-27"), 9, '{"age_group": 1, "county": 2, "category": 2}')
+    extracts = make_source(**small_contest(viewer_feed=[newcomer], vote_feed=[fed_vote(1), fed_vote(2, viewerid=9)]))
+    loaded, merged, rebuilt = (str(tmp_path / name) for name in ("loaded", "merged", "rebuilt"))
+
+    source_load(spark, extracts, loaded)
+    if not fed_first:
+        warehouse_build(spark, loaded, merged)
+    viewers_insert(spark, extracts, loaded)
+    votes_insert(spark, extracts, loaded)
+    if fed_first:
+        warehouse_build(spark, loaded, merged)
+
+    fact_votes_incremental_merge(spark, extracts, merged)
+    warehouse_build(spark, loaded, rebuilt)
+    assert contents(spark, merged, FACTS) == contents(spark, rebuilt, FACTS)
+
+
+def test_a_merge_takes_in_a_new_edition_with_its_participants_and_their_county(
+    spark, small_source, make_source, store_dir
+):
+    warehouse_build(spark, small_source, store_dir)
+    next_year = small_contest(
+        county=[(1, "Dublin"), (2, "Cork"), (3, "Antrim")],
+        edition=[*SMALL["edition"], (2024, "p" * 101)],
+        participants=[*SMALL["participants"], ("Cy", 3), ("Di", 1)],
+        vote_feed=[fed_vote(n, viewerid=4, edition_year=2024, partname=name) for n, name in enumerate(["Cy", "Di"])],
+    )
+    for _ in range(2):
+        fact_votes_incremental_merge(spark, make_source(**next_year), store_dir)
+
+    read = Store(spark, store_dir).read
+    assert_rows(read(DIM_EDITION), next_year["edition"])
+    assert_rows(read(DIM_COUNTY), [(1, "Cork"), (2, "Dublin"), (3, "Antrim")])
+    assert_rows(read(DIM_PARTICIPANT), [("Ann", 2), ("Bo", 1), ("Cy", 3), ("Di", 2)])
+    assert_rows(read(LONG_NAMES), [("dim_edition", "presentername", "p" * 101)])
+    assert_rows(
+        read(FACT_VOTES_SUMMARY).where("editionyear = 2024"),
+        [(2024, "Cy", "Antrim", "Web", 2, 1), (2024, "Di", "Dublin", "Web", 2, 1)],
+    )
+    assert_rows(read(FACT_COUNTY_VOTES).where("editionyear = 2024"), [(2024, 3, "Cy", 2, 1)])
+
+
 def test_merged_votes_are_priced_by_the_tariff_of_the_build(spark, make_source, store_dir):
     source = make_source(**small_contest(vote_feed=[fed_vote(1)]))
     fact_votes_build(spark, source, store_dir, [Rate(("Web",), Decimal("0.07"))])
