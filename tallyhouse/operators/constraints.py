@@ -11,7 +11,7 @@ from tallyhouse.functions.text import significant_length
 from tallyhouse.operators.merges import first_per_key
 from tallyhouse.operators.relational import any_of, per_key, present, union_all
 from tallyhouse.schema.spec import Domain, Field, ForeignKey, Table
-from tallyhouse.sources.staging import stage
+from tallyhouse.sources.staging import stage, stage_all
 from tallyhouse.sources.store import Tables
 
 # The column that names the first rule a row breaks. It is null in a sound row.
@@ -69,6 +69,14 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return per_key(rows.where(present(*key)), key, F.count("*").alias("key_rows")).where(F.col("key_rows") > 1)
 
 
+def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every row whose key is on another row too, and rarely one more. `rows` is read twice.
+
+    Only a digest of each key is shuffled, so this is a cheap first step before an exact comparison.
+    """
+    return rows.join(stage(_shared_digests(rows, key)), _has_digest(key), "left_semi")
+
+
 def orphans(rows: DataFrame, foreign_keys: Iterable[ForeignKey], parents: Tables) -> DataFrame:
     """One row of `column_name`, `missing_value` and `orphan_rows` for each value that has no parent row.
 
@@ -121,7 +129,9 @@ def screen(rows: DataFrame, table: Table, parents: Tables) -> tuple[DataFrame, D
     the rows themselves are sorted out without a shuffle. `rows` must have the table's types.
     """
     joined, unknown = rows, []
-    missing = stage(orphans(rows, table.foreign_keys, parents)) if table.foreign_keys else None
+    shared = _shared_digests(rows, table.key)
+    if table.foreign_keys:
+        shared, missing = stage_all([shared, orphans(rows, table.foreign_keys, parents)])
     for key in table.foreign_keys:
         orphan = f"_orphan_{key.column}"
         typed = F.col("missing_value").try_cast(rows.schema[key.column].dataType).alias(orphan)
@@ -131,13 +141,12 @@ def screen(rows: DataFrame, table: Table, parents: Tables) -> tuple[DataFrame, D
     judged = joined.select(*rows.columns, _first_fault(_row_rules(rows, table) + unknown))
     sound, faulty = split_by_fault(judged)
 
-    repeated = stage(repeated_keys(sound, table.key))
-    if repeated.isEmpty():
+    if shared.isEmpty():
         return sound, faulty
-    rivals = sound.join(repeated, list(table.key), "left_semi")
+    rivals, unrivalled = (sound.join(shared, _has_digest(table.key), how) for how in ("left_semi", "left_anti"))
     lowest = first_per_key(rivals, table.key, rows.columns)
     duplicates = rivals.exceptAll(lowest).withColumn(FAULT, F.lit("duplicate"))
-    return sound.join(repeated, list(table.key), "left_anti").unionByName(lowest), faulty.unionByName(duplicates)
+    return unrivalled.unionByName(lowest), faulty.unionByName(duplicates)
 
 
 def split_by_fault(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -145,6 +154,14 @@ def split_by_fault(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where(F.col(FAULT).isNull()).drop(FAULT), judged.where(F.col(FAULT).isNotNull())
 
 
+def _shared_digests(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*key).alias("_digest")).count().where(F.col("count") > 1).select("_digest")
+
+
+def _has_digest(key: Sequence[str]) -> Column:
+    return F.xxhash64(*key) == F.col("_digest")
+
+
 def _row_rules(rows: DataFrame, table: Table) -> list[_Rule]:
     """The table's rules that need no other row."""
     nulls = [_null_rule(name, in_key=name in table.key) for name in table.required]

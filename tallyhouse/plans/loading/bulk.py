@@ -19,13 +19,14 @@ from tallyhouse.operators.constraints import (
 )
 from tallyhouse.operators.merges import keys_in_use
 from tallyhouse.operators.relational import union_all
+from tallyhouse.operators.table_changes import take_over
 from tallyhouse.schema.source import LOAD_TIERS, PARTICIPANTS, SOURCE_TABLES, VIEWERS, VOTES
 from tallyhouse.schema.spec import Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Append, CreateIfAbsent, Replace, Store
+from tallyhouse.sources.store import Append, Replace, Store
 
 
 def source_load(
@@ -91,7 +92,8 @@ def insert_select(store: Store, table: Table, columns: Sequence[str], rows: Data
     if table.key:
         require_none(repeated_keys(added, table.key), f"rows for {table.name} repeat a key")
         require_none(keys_in_use(existing, added, table.key), f"{table.name} already holds a key")
-    store.commit(CreateIfAbsent(table, existing), Append(table, added))
+    inherited = [take_over(store, table)] if store.base else []
+    store.commit(*inherited, Append(table, added))
 
 
 def insert_values(store: Store, table: Table, columns: Sequence[str], values: Iterable[Sequence[object]]) -> None:

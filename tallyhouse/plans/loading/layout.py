@@ -11,6 +11,7 @@ from tallyhouse.operators.merges import update_from
 from tallyhouse.operators.nesting import map_of
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.relational import per_key, present
+from tallyhouse.operators.table_changes import take_over
 from tallyhouse.schema.source import BALLOT_KEY, PARTICIPANTS, REPORT_YEARS, VOTES
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
@@ -21,7 +22,7 @@ _ADDED_FIELDS = (Field("countyid", "bigint"), Field("voteincome", PRICE))
 # The votes table after `votes_schema_change`. Without the viewer it has no key.
 ANONYMOUS_VOTES = replace(
     VOTES.trusting("viewerid"),
-    fields=(*(field for field in VOTES.fields if field.name != "viewerid"), *_ADDED_FIELDS),
+    fields=(*VOTES.without("viewerid").fields, *_ADDED_FIELDS),
     key=(),
     sort_by=("partname", "votedate"),
 )
@@ -76,7 +77,7 @@ def votes_schema_change(
     earlier files, which still name viewers, become unused folders of the store.
     """
     store = Store(spark, store_dir, base=Source(spark, source_dir))
-    store.write(CreateIfAbsent(VOTES, store.read(VOTES)))
+    store.write(take_over(store, VOTES))
     store.add_columns(VOTES, *_ADDED_FIELDS)
     store.publish()
 

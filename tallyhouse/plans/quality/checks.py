@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import significant_length
-from tallyhouse.operators.constraints import domain_violations, null_violations, orphans, require_none, type_violations
+from tallyhouse.operators.constraints import (
+    domain_violations,
+    null_violations,
+    orphans,
+    possible_repeats,
+    require_none,
+    type_violations,
+)
 from tallyhouse.operators.relational import present, union_all
 from tallyhouse.plans.selections import of_known_participants
 from tallyhouse.schema.source import EDITION, PARTICIPANTS, SOURCE_TABLES, VIEWERCATEGORY, VIEWERS, VOTE_FEED, VOTES
@@ -78,10 +85,9 @@ def check_unique_keys(spark: SparkSession, source_dir: str, key: Sequence[str] =
     One send with many deliveries is harmless redelivery. More than one variant means that sends disagree.
     """
     content = F.struct(*(name for name in VOTES.columns if name not in VOTES.key))
+    keyed = Source(spark, source_dir).read(VOTE_FEED).where(present(*key))
     return (
-        Source(spark, source_dir)
-        .read(VOTE_FEED)
-        .where(present(*key))
+        possible_repeats(keyed, key)
         .groupBy(*key)
         .agg(
             F.count("*").alias("deliveries"),
