@@ -17,6 +17,7 @@ _ALL = (
     bulk.placeholder_parents,
     votes.votes_insert,
     votes.votes_insert_atomic,
+    votes.votes_replay,
     viewers.viewers_insert,
     viewers.viewers_upsert,
     participants.participant_county_backfill,
@@ -69,6 +70,7 @@ _ALL = (
     reconciliation.warehouse_reconciliation,
     reconciliation.income_reconciliation,
     store_audits.wide_row_drift,
+    store_audits.document_drift,
     store_audits.document_link_audit,
     # Analytics
     rankings.edition_leaderboard,

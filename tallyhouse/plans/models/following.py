@@ -27,16 +27,21 @@ def fan_communities(spark: SparkSession, source_dir: str, min_gain: float = 0.01
     return members.join(communities, "label").select("partname", "community", "community_size", "voters")
 
 
-def participant_recommendations(spark: SparkSession, source_dir: str, picks: int = 5, passes: int = 3) -> DataFrame:
+def participant_recommendations(
+    spark: SparkSession, source_dir: str, picks: int = 5, passes: int = 3, all_ballots: bool = False
+) -> DataFrame:
     """Suggest to each viewer the names that their fellow fans vote for most and that they have not voted for.
 
-    Each viewer's latest ballot is left out, so that suggestions can be scored against it. Where the fellow
-    fans offer too few names, those with the most voters overall fill the list.
+    Each viewer's latest ballot is left out, so that suggestions can be scored against it. Those meant to be
+    shown to viewers should use `all_ballots`. Where the fellow fans offer too few names, those with the
+    most voters overall fill the list.
     """
     source = Source(spark, source_dir)
     votes = source.read(VOTES)
     strangers = stage(votes.select("partname").distinct().join(source.read(PARTICIPANTS), "partname", "left_anti"))
-    history, _ = split_off_latest_ballots(votes.join(strangers, "partname", "left_anti"))
+    history = votes.join(strangers, "partname", "left_anti")
+    if not all_ballots:
+        history, _ = split_off_latest_ballots(history)
     links = stage(_links(history))
     fans = propagate_labels(links, min_gain=0.0, max_passes=passes).fans
 

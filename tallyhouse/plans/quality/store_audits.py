@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.merges import first_per_key
 from tallyhouse.operators.relational import present
 from tallyhouse.plans.reports.from_warehouse import totals_by_mode
-from tallyhouse.plans.serving.documents import current_documents
+from tallyhouse.plans.serving.documents import all_documents, current_documents
 from tallyhouse.plans.serving.wide_rows import current_cells
 from tallyhouse.plans.warehouse.build import open_warehouse
-from tallyhouse.schema.serving import FACT_DOCUMENT, VOTE_DOCUMENT, WIDE_CELLS
+from tallyhouse.schema.serving import DOCUMENTS, FACT_DOCUMENT, VOTE_DOCUMENT, WIDE_CELLS
 from tallyhouse.schema.source import REPORT_YEARS
 from tallyhouse.schema.warehouse import FACT_VOTES
 from tallyhouse.sources.extracts import Source
@@ -32,14 +33,42 @@ def wide_row_drift(
         .where(F.col("edition_year").isin(list(years)))
         .withColumnRenamed("total_votes", "stored_total")
     )
-    problem = (
-        F.when(F.col("stored_total").isNull(), "missing")
-        .when(F.col("warehouse_total").isNull(), "extra")
-        .when(F.col("stored_total") != F.col("warehouse_total"), "different")
-    )
+    problem = _drift("stored_total", "warehouse_total")
     return stored.join(expected, list(WIDE_CELLS.key), "full").withColumn("problem", problem).where(present("problem"))
 
 
+def document_drift(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    store_dir: str | None = None,
+    years: Sequence[int] = REPORT_YEARS,
+) -> DataFrame:
+    """List the documents of some editions that are 'missing' from the store, 'extra' in it or 'different'.
+
+    The store is compared with what a migration would write now: type, payload and links, in any order.
+    Each side is shown with a vote document's total and a fact document's number of links.
+    """
+    warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES, years=years)
+    made = all_documents(totals_by_mode(warehouse, years))
+    expected = first_per_key(made, DOCUMENTS.key, ["data.vote_mode", "data.participant_name"])
+    stored = current_documents(Source(spark, source_dir), Store(spark, store_dir))
+
+    content = F.struct("type", F.col("data").withField("votes", F.sort_array("data.votes")).alias("data"))
+    compared = (
+        stored.where(F.col("id_year").isin(list(years)))
+        .select("_id", content.alias("stored"))
+        .join(expected.select("_id", content.alias("warehouse")), "_id", "full")
+    )
+    sides = ("stored", "warehouse")
+    return compared.select(
+        F.col("_id").alias("doc_id"),
+        *(F.col(f"{side}.data.total_votes").alias(f"{side}_total") for side in sides),
+        *(F.array_size(f"{side}.data.votes").alias(f"{side}_links") for side in sides),
+        _drift(*sides).alias("problem"),
+    ).where(present("problem"))
+
+
 def document_link_audit(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """List the ids that break the rule that every vote document is listed once, by one fact document.
 
@@ -63,3 +92,12 @@ def document_link_audit(spark: SparkSession, source_dir: str, store_dir: str | N
     )
     audited = linked.join(targets, "doc_id", "full").fillna(0, ["links", "facts"])
     return audited.select("doc_id", problem.alias("problem"), "links", "facts").where(present("problem"))
+
+
+def _drift(stored: str, expected: str) -> Column:
+    """How the two sides of a full join disagree, or null if they do not."""
+    return (
+        F.when(F.col(stored).isNull(), "missing")
+        .when(F.col(expected).isNull(), "extra")
+        .when(F.col(stored) != F.col(expected), "different")
+    )

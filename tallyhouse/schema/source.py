@@ -105,6 +105,9 @@ VOTE_FEED = Table(
     key=("feed_id",),
 )
 
+# The votes that a stream has taken from the feed, each with the message it came in.
+INGESTED_VOTES = Table("ingested_votes", (*VOTES.fields, VOTE_FEED.field("feed_id")), key=VOTES.key)
+
 VIEWER_FEED = Table(
     "viewer_feed",
     (

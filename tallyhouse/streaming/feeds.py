@@ -8,8 +8,8 @@ from tallyhouse.operators.constraints import FAULT, split_by_fault
 from tallyhouse.operators.merges import add_up, keys_in_use, with_unused_keys
 from tallyhouse.operators.relational import present, union_all, within_span
 from tallyhouse.plans.loading.feeds import quarantine_feed_rows
-from tallyhouse.plans.loading.votes import judge_vote_feed, new_votes
-from tallyhouse.schema.source import VIEWER_FEED, VOTE_FEED, VOTES
+from tallyhouse.plans.loading.votes import held_votes, judge_vote_feed, new_votes
+from tallyhouse.schema.source import INGESTED_VOTES, VIEWER_FEED, VOTE_FEED, VOTES
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
@@ -19,8 +19,6 @@ from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 _HOUR = 3600
 _DELAY_COUNTS = ("early_rows", "on_time_rows", "late_rows", "undated_rows")
 
-INGESTED_VOTES = Table("ingested_votes", (*VOTES.fields, VOTE_FEED.field("feed_id")), key=VOTES.key)
-
 LATE_VOTES = Table("late_votes", VOTE_FEED.fields, key=VOTE_FEED.key)
 
 ARRIVALS_BY_HOUR = Table(
@@ -77,9 +75,8 @@ def stream_vote_ingest(
     def write_batch(feed: DataFrame) -> None:
         judged = judge_vote_feed(feed, _ParentsOfBatch(store, feed))
         _, faulty = split_by_fault(judged)
-        stored = union_all([store.read(VOTES), store.read_or_empty(INGESTED_VOTES)])
         store.write(
-            Append(INGESTED_VOTES, new_votes(judged, stored)),
+            Append(INGESTED_VOTES, new_votes(judged, held_votes(store))),
             quarantine_feed_rows(store, VOTE_FEED, faulty.withColumnRenamed(FAULT, "outcome")),
         )
 

@@ -22,7 +22,7 @@ from tallyhouse.schema.source import AGEGROUP, AUDIENCE, EDITION, VIEWERCATEGORY
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Replace, Store
+from tallyhouse.sources.store import Replace, Store, in_partitions, partitions_of
 from tallyhouse.streaming.runner import CATCH_UP, Pace, last_batch, run_stream
 
 STANDINGS = Table(
@@ -94,7 +94,8 @@ def stream_wide_row_totals(
         )
 
     def write_batch(added: DataFrame) -> None:
-        before = unfold_cells(store.read_or_empty(WIDE_ROWS).join(added, list(WIDE_ROWS.key), "left_semi"))
+        editions = store.read_or_empty(WIDE_ROWS).where(in_partitions(WIDE_ROWS, partitions_of(WIDE_ROWS, added)))
+        before = unfold_cells(editions.join(added, list(WIDE_ROWS.key), "left_semi"))
         changed = stage(fold_cells(add_up([before, added], WIDE_CELLS.key)))
         store.write(upsert_into(store, WIDE_ROWS, changed))
 

@@ -18,7 +18,7 @@ from tallyhouse.plans.loading.layout import (
 )
 from tallyhouse.plans.loading.participants import participant_county_backfill, participant_county_reconcile
 from tallyhouse.plans.loading.viewers import viewers_insert, viewers_upsert
-from tallyhouse.plans.loading.votes import votes_insert, votes_insert_atomic
+from tallyhouse.plans.loading.votes import votes_insert, votes_insert_atomic, votes_replay
 from tallyhouse.plans.quality.checks import check_foreign_keys
 from tallyhouse.schema.source import PARTICIPANTS, SOURCE_TABLES, VIEWER_FEED, VIEWERCATEGORY, VIEWERS, VOTE_FEED, VOTES
 from tallyhouse.sources.extracts import Source
@@ -134,6 +134,22 @@ def test_a_newly_registered_viewer_can_vote(spark, make_source, store_dir, store
     assert_rows(votes_insert(spark, source, store_dir), [(1, FED_AT, "accepted")])
 
 
+def test_a_vote_that_came_before_its_viewer_is_replayed_once(spark, make_source, store_dir, stored):
+    early, resent, stranger = fed_vote(1, viewerid=9), fed_vote(2, viewerid=9, vote=1), fed_vote(3, viewerid=10)
+    misnamed, unscorable = fed_vote(4, viewerid=9, partname="bo"), fed_vote(5, viewerid=9, vote=0)
+    feed = [early, resent, stranger, misnamed, unscorable]
+    votes_insert(spark, make_source(**small_contest(vote_feed=feed)), store_dir)
+    next_day = make_source(**small_contest(viewer_feed=[(1, NOON, 9, "{}")]))
+    viewers_insert(spark, next_day, store_dir)
+
+    waiting = [(3, "unknown_viewer"), (4, "unknown_participant")]
+    for settled in ([(1, "accepted"), (2, "duplicate")], []):
+        assert_rows(votes_replay(spark, next_day, store_dir).drop("votedate"), settled + waiting)
+    assert_rows(stored(VOTES), [*SMALL["votes"], (9, FED_AT, "Web", 4, 2023, "Bo")])
+    kept = stored(VOTE_FEED.quarantine).select("feed_id", "outcome")
+    assert_rows(kept, [(2, "duplicate"), *waiting, (5, "bad_score")])
+
+
 def test_upserting_viewers_again_changes_nothing(spark, make_source, store_dir, stored):
     records = [
         (2, NOON, 1, '{"category": null}'),
