@@ -129,13 +129,11 @@ def screen(rows: DataFrame, table: Table, parents: Tables) -> tuple[DataFrame, D
     the rows themselves are sorted out without a shuffle. `rows` must have the table's types.
     """
     joined, unknown = rows, []
-    shared = _shared_digests(rows, table.key)
-    if table.foreign_keys:
-        shared, missing = stage_all([shared, orphans(rows, table.foreign_keys, parents)])
-    for key in table.foreign_keys:
+    searches = [orphans(rows, [key], parents) for key in table.foreign_keys]
+    shared, *found = stage_all([_shared_digests(rows, table.key), *searches])
+    for key, missing in zip(table.foreign_keys, found):
         orphan = f"_orphan_{key.column}"
-        typed = F.col("missing_value").try_cast(rows.schema[key.column].dataType).alias(orphan)
-        values = missing.where(F.col("column_name") == key.column).select(typed)
+        values = missing.select(F.col("missing_value").try_cast(rows.schema[key.column].dataType).alias(orphan))
         joined = joined.join(values, F.col(key.column) == F.col(orphan), "left")
         unknown.append(_Rule(key.column, key.fault, F.col(orphan).isNotNull()))
     judged = joined.select(*rows.columns, _first_fault(_row_rules(rows, table) + unknown))

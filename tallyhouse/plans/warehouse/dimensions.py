@@ -8,6 +8,7 @@ from tallyhouse.operators.relational import union_all
 from tallyhouse.schema.source import AGEGROUP, COUNTY, EDITION, PARTICIPANTS, VIEWERCATEGORY
 from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import DIM_AGE, DIM_CATEGORY, DIM_COUNTY, DIM_EDITION, DIM_PARTICIPANT, LONG_NAMES
+from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import Append, Store, Tables
 
 
@@ -43,8 +44,9 @@ def write_dimensions(source: Tables, warehouse: Store) -> None:
 
     copied = {DIM_EDITION: EDITION, DIM_AGE: AGEGROUP, DIM_CATEGORY: VIEWERCATEGORY}
     added = {dimension: missing(dimension, origin) for dimension, origin in copied.items()}
-    newcomers = missing(DIM_PARTICIPANT, PARTICIPANTS)
-    keys_taken = warehouse.read(DIM_COUNTY).count() if warehouse.has(DIM_COUNTY) else 0
+    newcomers, keys_taken = missing(DIM_PARTICIPANT, PARTICIPANTS), 0
+    if warehouse.has(DIM_COUNTY):
+        newcomers, keys_taken = stage(newcomers), warehouse.read(DIM_COUNTY).count()
     added[DIM_COUNTY] = county_dimension(newcomers, missing(DIM_COUNTY, COUNTY), keys_taken + 1)
     warehouse.write(*(Append(dimension, members) for dimension, members in added.items()))
 
