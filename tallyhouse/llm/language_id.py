@@ -5,6 +5,7 @@ is, plain passages of the language.
 """
 
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,41 +21,48 @@ UNDETERMINED = "und"
 
 _MAX_LANGUAGES = 512
 _PASSAGE_CHARS = 128
-_LEVEL = 3
+# The fast strategy with a positive target length stores unmatched bytes as they are. Entropy coding would shrink them
+# alike under every dictionary, and so blur the difference between languages.
+_SETTINGS = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5, "window_log": 20, "hash_log": 17}
 # Texts are compressed in pieces of this size. In a longer one, the text's own past would outweigh the dictionary.
 _PIECE_BYTES = 2048
+# Zstandard seeks no match in the last bytes of a block and leaves a tiny block as it is, so each piece gets a tail.
+_TAIL = b" " + bytes(32)
 _LETTER = regex.compile(r"\p{L}")
 _ASCII_NON_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 _TO_SPACES = bytes.maketrans(_ASCII_NON_LETTERS, b" " * len(_ASCII_NON_LETTERS))
 
 
 def learn_dictionaries(docs: DataFrame, sample_documents: int = 2048, passages: int = 2048) -> dict[str, bytes]:
-    """Return a dictionary for each `lang`, made of up to `passages` distinct passages of 128 characters.
+    """Return a dictionary for each `lang`, the commonest first, of up to `passages` passages of 128 characters.
 
     They are drawn by hash from the whole `text`s of up to `sample_documents` documents of that language, also drawn by
     hash. Rows with a null language or without a letter teach nothing, and repeated rows count once. More than 512
-    languages raise `ValueError`, so the dictionaries have a bounded size.
+    languages raise `ValueError`, so the sample and the dictionaries have a bounded size.
     """
     usable = docs.where(F.col("lang").isNotNull() & whole_text().rlike(_LETTER.pattern))
     texts = usable.select("lang", F.xxhash64(document_key()).alias("lot"), whole_text().alias("text"))
-    sample = stage(_lowest_lots(texts.select("lang", "lot").distinct(), sample_documents))
-    if sample.select("lang").distinct().count() > _MAX_LANGUAGES:
+    lots = stage(texts.select("lang", "lot").distinct())
+    languages = lots.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(_MAX_LANGUAGES + 1)
+    if len(languages) > _MAX_LANGUAGES:
         raise ValueError(f"more than {_MAX_LANGUAGES} languages")
 
+    sample = _lowest_lots(lots, sample_documents)
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
     drawn = texts.join(F.broadcast(sample), ["lang", "lot"]).select("lang", F.explode(cut).alias("passage"))
     chosen = _lowest_lots(drawn.distinct().withColumn("lot", F.xxhash64("passage")), passages)
     content = F.array_join(F.array_sort(F.collect_list(F.struct("lot", "passage")))["passage"], " ")
-    return {lang: _letters(text) for lang, text in sorted(chosen.groupBy("lang").agg(content).collect())}
+    contents = dict(chosen.groupBy("lang").agg(content).collect())
+    return {row.lang: _letters(contents[row.lang]) for row in languages}
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = 0.02) -> DataFrame:
     """Add `lang_pred`, `score` and `rejected` for each whole `text`, in place of any columns of those names.
 
-    `lang_pred` is the language with the smallest compressed size, the first in sort order on a tie. `score` is its
-    margin, from 0 to 1: the share it saves against the next best, where using no dictionary competes too. A text is
-    `rejected` if that is below `min_margin`. A text that is null or has no letter is `und`, scores 0 and is rejected, as
-    is every text if there are no dictionaries. Every row is judged on its own, so rows may repeat.
+    `lang_pred` is the language with the smallest compressed size, the earliest in `dictionaries` on a tie. `score` is
+    its margin, from 0 to 1: the share it saves against the next best, where using no dictionary competes too. A text is
+    `rejected` if that is below `min_margin`. A text that is null or has no letter is `und`, scores 0 and is rejected,
+    as is every text if there are no dictionaries. Every row is judged on its own, so rows may repeat.
     """
     judge = docs.sparkSession.sparkContext.broadcast(_Judge(dictionaries))
 
@@ -76,22 +84,22 @@ def _lowest_lots(rows: DataFrame, count: int) -> DataFrame:
 
 
 def _letters(text: str) -> bytes:
-    """The text in lower case, with one space for each run of ASCII digits, punctuation and white space."""
-    return b" ".join(text.lower().encode().translate(_TO_SPACES).split())
+    """The words in lower case, without ASCII digits and punctuation. A word said again at once tells nothing new."""
+    return b" ".join([word for word, _ in groupby(text.lower().encode().translate(_TO_SPACES).split())])
 
 
 class _Judge:
     """Compresses texts with every dictionary. The compressors are made on first use, in the worker that needs them."""
 
     def __init__(self, dictionaries: dict[str, bytes]):
-        self._languages = sorted(dictionaries)
-        self._contents = [dictionaries[lang] for lang in self._languages]
+        self._languages = list(dictionaries)
+        self._contents = list(dictionaries.values())
 
     def language_of(self, text: str) -> tuple[str | None, float]:
         if not self._languages or not _LETTER.search(text):
             return None, 0.0
         data = _letters(text)
-        pieces = [data[start : start + _PIECE_BYTES] for start in range(0, len(data), _PIECE_BYTES)]
+        pieces = [b" " + data[start : start + _PIECE_BYTES] + _TAIL for start in range(0, len(data), _PIECE_BYTES)]
         sizes = [sum(len(compressor.compress(piece)) for piece in pieces) for compressor in self._compressors]
         winner = int(np.argmin(sizes[:-1]))
         smallest = sizes.pop(winner)
@@ -100,5 +108,8 @@ class _Judge:
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
         """One for each language, and a last one without a dictionary."""
+        settings = zstandard.ZstdCompressionParameters(**_SETTINGS, chain_log=6, search_log=1, write_content_size=False)
         raw = [zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT) for content in self._contents]
-        return [zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False) for dictionary in [*raw, None]]
+        for dictionary in raw:
+            dictionary.precompute_compress(compression_params=settings)
+        return [zstandard.ZstdCompressor(dict_data=each, compression_params=settings) for each in [*raw, None]]
