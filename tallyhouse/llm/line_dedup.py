@@ -11,6 +11,7 @@ one of k + 1 segments untouched, so a line that shares no such segment with anot
 
 from collections.abc import Iterator
 from functools import partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.arrays import scramble
 from tallyhouse.llm.support.columns import document_key, restored, set_aside, using, whole_text
-from tallyhouse.llm.support.execution import limit_batches, spread, stage
+from tallyhouse.llm.support.execution import limit_batches, spread, stage, with_computed
 from tallyhouse.llm.support.joins import matching, sharing_a_key
 from tallyhouse.operators.relational import per_key
 
@@ -69,9 +70,8 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
 def _repeated_places(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """The `place` of every line that has an earlier one within the bound. Exact copies are settled by digest."""
     digest = F.substring(F.unhex(F.sha2("line", 256)), 1, 16)
-    lines = stage(
-        _lines(docs, min_chars).select("place", digest.alias("digest"), _segments(F.col("line"), max_edits).alias("segments"))
-    )
+    keys = {"digest": digest, "segments": _segments(F.col("line"), max_edits)}
+    lines = stage(_lines(docs, min_chars).withColumns(keys).drop("line"))
     distinct = stage(
         lines.groupBy("digest").agg(
             F.min("place").alias("first"), F.count("*").alias("copies"), F.first("segments").alias("segments")
@@ -118,7 +118,21 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     earliest = per_key(shared, ["variant"], F.min("place").alias("earliest"))
     pairs = shared.join(earliest, "variant").where(F.col("place") != F.col("earliest")).select("place", "earliest")
     texts = pairs.distinct().join(lines, "place").join(lines.toDF("earliest", "earlier_line"), "earliest")
-    return texts.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place")
+
+    def verify(batch: pa.StructArray) -> list[pa.Array]:
+        return [pa.array([within_edits(*pair.values(), max_edits) for pair in batch.to_pylist()], pa.bool_())]
+
+    verified = with_computed(texts, F.struct("line", "earlier_line"), verify, "close boolean")
+    return verified.where("close").select("place")
+
+
+def within_edits(one: str, other: str, edits: int) -> bool:
+    """Whether the edit distance is at most `edits`. Unlike Spark's `levenshtein`, it is linear in the length."""
+    if one == other or not edits:
+        return one == other
+    differing = len(commonprefix([one, other]))
+    skips = ((1, 1), (1, 0), (0, 1))
+    return any(within_edits(one[differing + left :], other[differing + right :], edits - 1) for left, right in skips)
 
 
 def _emit_variants(batches: Iterator[pa.RecordBatch], gaps: int) -> Iterator[pa.RecordBatch]:
@@ -146,7 +160,8 @@ def variant_keys(line: str, gaps: int) -> Iterator[np.ndarray]:
     A variant's hash is the sum of a hash of each remaining character with its position, and of one for its end. With
     running sums for each distance that opened gaps can move characters, a variant costs the same however long it is.
     """
-    characters = np.append(np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) + 1, np.uint64(0)) << 32
+    code_points = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    characters = np.append(code_points + 1, np.uint64(0)) << 32
     positions = np.arange(len(characters), dtype=np.uint64)
     sums = [np.append(np.uint64(0), np.cumsum(scramble(characters + positions + moved))) for moved in range(gaps + 1)]
 
@@ -154,7 +169,9 @@ def variant_keys(line: str, gaps: int) -> Iterator[np.ndarray]:
         here, further = sums[moved], sums[moved + 1]
         heads = before + here[start:-1] - here[start]
         if remaining == 1:
-            yield np.concatenate([heads[:-1] + here[-1] - here[start + 1 : -1], heads + further[-1] - further[start:-1]])
+            deleted = heads[:-1] + here[-1] - here[start + 1 : -1]
+            opened = heads + further[-1] - further[start:-1]
+            yield np.concatenate([deleted, opened])
             return
         for position, head in enumerate(heads[:, None], start):
             yield from with_gaps(position, moved + 1, head, remaining - 1)
