@@ -41,7 +41,7 @@ def to_integers(vector: Column, scale: float) -> Column:
     return F.when(is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 4096, impact_levels: int = 32) -> ImpactIndex:
+def build_index(vectors: DataFrame, shard_rows: int = 4096, impact_levels: int = 127) -> ImpactIndex:
     """Index `vectors`, which has `vec_id` and an integer array `vector`.
 
     A row takes no part if its id or vector is null, a component is null, or the vector is 2^31 or more long, so that a
