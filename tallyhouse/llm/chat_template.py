@@ -27,7 +27,7 @@ def format_turns(turns: DataFrame, key: Sequence[str], loss_role: str = "assista
     written, length = F.concat("head", "body", F.lit(_CLOSE)), F.octet_length("body")
     end = F.sum(F.octet_length(written)).over(Window.partitionBy(*key).orderBy("position"))
     span = F.struct((end - len(_CLOSE) - length).cast("int").alias("start"), length.alias("length"))
-    placed = parts.select(*key, "position", written.alias("written"), F.when(F.col("role") == loss_role, span).alias("span"))
+    placed = parts.withColumns({"written": written, "span": F.when(F.col("role") == loss_role, span)})
     return placed.groupBy(*key).agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "written")))["written"], "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
@@ -47,10 +47,10 @@ def read_turns(formatted: Column) -> Column:
 def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     """The texts under the loss mask, in order and unescaped."""
 
-    def texts(data: Column) -> Column:
-        return F.transform(loss_spans, lambda span: unescape(data.substr(span["start"] + 1, span["length"]).cast("string")))
+    def text_in(data: Column, span: Column) -> Column:
+        return unescape(data.substr(span["start"] + 1, span["length"]).cast("string"))
 
-    return using(formatted.cast("binary"), texts)
+    return using(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda span: text_in(data, span)))
 
 
 def escape(text: Column) -> Column:

@@ -93,7 +93,9 @@ def _leaves(points: DataFrame, radius: float, forest: Forest) -> DataFrame:
     A node stays a leaf if it is small, or so tight that most of it would spill to both sides of a plane.
     """
     vectors = points.select("member", "value.embedding", "norm")
-    roots = [F.xxhash64(F.lit(forest.seed), F.lit(tree), "value.label", F.size("value.embedding")) for tree in range(forest.trees)]
+    comparable = ["value.label", F.size("value.embedding")]
+    roots = [F.xxhash64(F.lit(forest.seed), F.lit(tree), *comparable) for tree in range(forest.trees)]
+    descend = partial(_descend, radius=radius, forest=forest)
     members, leaves = points.select("member", F.explode(F.array(roots)).alias("node")), []
     while True:
         sizes = per_key(members, ["node"], F.count("*").alias("size")).where(F.col("size") > forest.leaf_rows)
@@ -103,7 +105,7 @@ def _leaves(points: DataFrame, radius: float, forest: Forest) -> DataFrame:
             return union_all([*leaves, members])
         leaves.append(members.join(splitting, "node", "left_anti"))
         descending = members.join(vectors, "member").join(splitting, "node")
-        members = stage(descending.mapInArrow(partial(_descend, radius=radius, forest=forest), "member long, node long"))
+        members = stage(descending.mapInArrow(descend, "member long, node long"))
 
 
 def _centres(members: DataFrame) -> DataFrame:
@@ -137,14 +139,15 @@ def _descend(batches: Iterator[pa.RecordBatch], radius: float, forest: Forest) -
             rows = np.concatenate([rows[below], rows[above]])
             nodes = scramble(np.concatenate([nodes[below] + 1, nodes[above] + 2]))
             arrived = levels[rows] == level
-            yield pa.record_batch({"member": batch["member"].take(rows[arrived]), "node": nodes[arrived].view(np.int64)})
+            members = batch["member"].take(rows[arrived])
+            yield pa.record_batch({"member": members, "node": nodes[arrived].view(np.int64)})
             rows, nodes = rows[~arrived], nodes[~arrived]
 
 
 def _compare_in_leaves(points: DataFrame, leaves: DataFrame, threshold: float, forest: Forest) -> DataFrame:
     """Rows of a `member`, a number of its `links`, and a point it is `joined_to`. Every link is counted in one row."""
     leaves = stage(leaves)
-    members = leaves.select(F.col("node").alias("group"), "member", F.lit(1).alias("weight"), F.lit(True).alias("probe"))
+    members = leaves.withColumnRenamed("node", "group").withColumns({"weight": F.lit(1), "probe": F.lit(True)})
     details = points.select("member", "value.*", "norm", "copies").join(
         leaves.groupBy("member").agg(F.collect_list("node").alias("leaves")), "member"
     )
@@ -161,8 +164,8 @@ def _link_cell(cell: pa.Table, first: np.ndarray, second: np.ndarray, threshold:
     involved = close.any(axis=1)
     cell = cell.filter(involved)
     close = close[np.ix_(involved, involved)] & ~_share_an_earlier_leaf(cell)
-    members = cell["member"].to_numpy()
-    found = {"member": members, "links": close @ cell["copies"].to_numpy(), "joined_to": _lowest_reachable(close, members)}
+    members, copies = cell["member"].to_numpy(), cell["copies"].to_numpy()
+    found = {"member": members, "links": close @ copies, "joined_to": _lowest_reachable(close, members)}
     return pa.table(found).filter(close.any(axis=1))
 
 

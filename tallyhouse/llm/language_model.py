@@ -25,6 +25,7 @@ Lookup = Callable[[np.ndarray], np.ndarray]
 Scorer = Callable[[pa.Array, Lookup], list[pa.Array]]
 
 _BLOCK_TEXT_BYTES = 2**22
+_SCORES = "n_tokens long, score double"
 
 
 def score_texts(
@@ -47,7 +48,7 @@ def score_texts(
         return _score_at_shards(docs, counts, scorer)
     shards = (row.bits for row in counts.shards.select("shard", "bits").orderBy("shard").toLocalIterator())
     bloom = docs.sparkSession.sparkContext.broadcast(LogFrequencyFilter.of(shards))
-    return with_computed(docs, whole_text(), lambda texts: scorer(texts, bloom.value.counts), "n_tokens long, score double")
+    return with_computed(docs, whole_text(), lambda texts: scorer(texts, bloom.value.counts), _SCORES)
 
 
 def score_unigrams(docs: DataFrame, counts: NGramCounts, broadcast_tokens: int = 2**22) -> DataFrame:
@@ -86,7 +87,9 @@ def _smoothed_total(counts: NGramCounts) -> int:
     return counts.tokens + counts.distinct_tokens + 1
 
 
-def _score(texts: pa.Array, lookup: Lookup, order: int, starts: int, total: int, context_weight: float) -> list[pa.Array]:
+def _score(
+    texts: pa.Array, lookup: Lookup, order: int, starts: int, total: int, context_weight: float
+) -> list[pa.Array]:
     def counts_of(keys: np.ndarray) -> np.ndarray:
         encoded = pa.array(keys).dictionary_encode()
         return lookup(encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
@@ -111,7 +114,8 @@ def _score_at_shards(docs: DataFrame, counts: NGramCounts, scorer: Scorer) -> Da
     def ask(block: pa.Table) -> pa.Table:
         keys = np.unique(np.concatenate(ngrams(block["text"].combine_chunks(), order).keys))
         shards, spans = zip(*split_by_shard(keys, shard_count))
-        return pa.table({"block": [block["block"][0]] * len(shards), "shard": shards, "keys": [keys[span].view(np.int64) for span in spans]})
+        asked = [keys[span].view(np.int64) for span in spans]
+        return pa.table({"block": pa.repeat(block["block"][0], len(shards)), "shard": shards, "keys": asked})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         found = LogFrequencyFilter.of(shard["bits"].to_pylist()).counts(_keys_of(questions))
@@ -121,18 +125,20 @@ def _score_at_shards(docs: DataFrame, counts: NGramCounts, scorer: Scorer) -> Da
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         asked, found = _keys_of(answers), pc.list_flatten(answers["counts"]).to_numpy()
         by_key = np.argsort(asked)
-        scores = scorer(block["text"].combine_chunks(), lambda keys: found[by_key[np.searchsorted(asked[by_key], keys)]])
+        asked, found = asked[by_key], found[by_key]
+        scores = scorer(block["text"].combine_chunks(), lambda keys: found[np.searchsorted(asked, keys)])
         return pa.table([block["row_no"], *scores], ["row_no", "n_tokens", "score"])
 
     rows = stage(docs.select(*set_aside(docs), F.monotonically_increasing_id().alias("row_no")))
     texts = rows.select("row_no", whole_text("given_text").alias("text"))
     block_count = ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / _BLOCK_TEXT_BYTES)
-    blocks = spread(texts.withColumn("block", F.pmod(F.xxhash64("row_no"), F.lit(block_count))), "block").groupBy("block")
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("row_no"), F.lit(block_count)))
+    blocks = spread(dealt, "block").groupBy("block")
     questions = blocks.applyInArrow(ask, "block long, shard long, keys array<long>").groupBy("shard")
     answers = questions.cogroup(counts.shards.select("shard", "bits").groupBy("shard")).applyInArrow(
         answer, "block long, keys array<long>, counts array<double>"
     )
-    scores = blocks.cogroup(stage(answers).groupBy("block")).applyInArrow(score, "row_no long, n_tokens long, score double")
+    scores = blocks.cogroup(stage(answers).groupBy("block")).applyInArrow(score, f"row_no long, {_SCORES}")
     return rows.join(scores, "row_no").select(*restored(docs.drop("n_tokens", "score")), "n_tokens", "score")
 
 

@@ -24,6 +24,7 @@ from tallyhouse.operators.relational import per_key
 
 # What a document weighs in a tile besides its text, which also bounds the number of tiny documents in one.
 _ROW_BYTES = 1024
+_SKETCH = "n_shingles long, member binary, signature binary, bands array<long>"
 
 
 def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_bytes: int = 2**21) -> DataFrame:
@@ -48,16 +49,16 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_byte
 
 def _classes(docs: DataFrame, scheme: MinHash, tile_bytes: int) -> DataFrame:
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    sketched = with_computed(texts, F.col("text"), scheme.sketch, "n_shingles long, member binary, signature binary, bands array<long>")
+    sketched = with_computed(texts, F.col("text"), scheme.sketch, _SKETCH)
     sketches = stage(sketched.withColumn("weight", F.octet_length("text") + _ROW_BYTES).drop("text"))
 
     # One row for each distinct set, named by its digest and represented by its first document.
     precedence = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document")
-    first = F.min_by(F.struct("document", "signature", "bands", "weight"), precedence)
-    sets = stage(sketches.where(F.col("n_shingles") > 0).groupBy("member").agg(first.alias("first")).select("member", "first.*"))
+    first = F.min_by(F.struct("document", "signature", "bands", "weight"), precedence).alias("first")
+    sets = stage(sketches.where(F.col("n_shingles") > 0).groupBy("member").agg(first).select("member", "first.*"))
 
     roots = connected_components(_links(sets, texts, scheme, tile_bytes)).toDF("member", "root")
-    rooted = sets.join(roots, "member", "left").select("member", "document", F.coalesce("root", "member").alias("root"))
+    rooted = sets.join(roots, "member", "left").withColumn("root", F.coalesce("root", "member"))
     keepers = rooted.join(per_key(rooted, ["root"], F.min_by("document", precedence).alias("keeper")), "root")
     keeper = F.coalesce("keeper", "document")
     return sketches.join(keepers.select("member", "keeper"), "member", "left").select(
@@ -72,22 +73,24 @@ def _classes(docs: DataFrame, scheme: MinHash, tile_bytes: int) -> DataFrame:
 def _links(sets: DataFrame, texts: DataFrame, scheme: MinHash, tile_bytes: int) -> DataFrame:
     """Confirmed links that connect the sets just as all links between sets of one bucket would."""
     circles = stage(_circles(sets))
-    candidates = matching(sets, circles.select("member"), "member", "left_semi").select("document", "member", "signature")
-    contents = stage(matching(texts, stage(candidates), "document").dropDuplicates(["member"]).drop("document"))
+    signatures = sets.select("document", "member", "signature")
+    candidates = stage(matching(signatures, circles.select("member"), "member", "left_semi"))
+    contents = stage(matching(texts, candidates, "document").dropDuplicates(["member"]).drop("document"))
 
     def confirmed(members: DataFrame) -> DataFrame:
         cells = into_cells(members.select("group", "member", "weight", "probe", "family"), tile_bytes)
-        return stage(compare_cells(cells.join(contents, "member"), partial(_link_cell, scheme=scheme), "group binary, member binary"))
+        link = partial(_link_cell, scheme=scheme)
+        return stage(compare_cells(cells.join(contents, "member"), link, "group binary, member binary"))
 
     is_hub = F.col("member") == F.col("group")
     spokes = confirmed(circles.withColumns({"probe": is_hub, "family": F.col("member")}))
 
     # A set's family is the best hub it is linked to. Sets of one family are known to be connected.
-    outcomes = circles.join(spokes.withColumn("linked", F.lit(True)), ["group", "member"], "left").fillna({"linked": False})
+    outcomes = circles.join(spokes.withColumn("linked", F.lit(True)), ["group", "member"], "left")
     best_hub = F.max(F.when(F.col("linked"), F.struct("hub_reach", "group")))["group"]
     families = stage(outcomes.groupBy("member").agg(F.coalesce(best_hub, "member").alias("family")))
     others = outcomes.where(~is_hub).join(families, "member").join(families.toDF("group", "hub_family"), "group")
-    strays = ~F.col("linked") & (F.col("family") != F.col("hub_family"))
+    strays = F.col("linked").isNull() & (F.col("family") != F.col("hub_family"))
     return spokes.union(confirmed(stage(others.withColumn("probe", strays))))
 
 

@@ -1,7 +1,7 @@
 """Counting the n-grams of a corpus into the shards of a log-frequency Bloom filter.
 
-The tokens of a text are its words, with A to Z in lower case, and then one end token. Words are runs of characters other
-than space and tab to carriage return. Tokens and n-grams are known by 64-bit hashes.
+The tokens of a text are its words, with A to Z in lower case, and then one end token. Words are runs of characters
+other than space and tab to carriage return. Tokens and n-grams are known by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,7 @@ from tallyhouse.llm.support.execution import limit_batches, spread, stage
 
 # No word holds a space, so none is mistaken for these.
 _START, _END = np.uint64(xxh3_64_intdigest(b" start")), np.uint64(xxh3_64_intdigest(b" end"))
+_SHARD = "shard long, bits binary, tokens array<long>, counts array<long>"
 
 
 class NGrams(NamedTuple):
@@ -58,7 +59,7 @@ class NGramCounts:
 
 
 def ngrams(texts: pa.Array, order: int) -> NGrams:
-    """The n-grams up to `order` of texts that are not null. One that would reach before the text begins at its start."""
+    """The n-grams up to `order` of texts that are not null. Those near the start of a text are shorter."""
     words = split_words(pc.ascii_lower(texts))
     tokens = np.insert(words.hashes(), words.offsets[1:], _END)
     offsets, keys = words.offsets + np.arange(len(words.offsets)), [tokens]
@@ -88,7 +89,7 @@ def count_ngrams(docs: DataFrame, order: int = 3, shard_text_bytes: int = 2**22)
     )
     every_shard = spark.range(shard_count).select("id", F.lit(True), F.lit(b""))
     by_shard = spread(partial_counts.union(every_shard), "shard").groupBy("shard")
-    shards = stage(by_shard.applyInArrow(_fill_shard, "shard long, bits binary, tokens array<long>, counts array<long>"))
+    shards = stage(by_shard.applyInArrow(_fill_shard, _SHARD))
     tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     totals = shards.agg(F.sum(tokens), F.sum(F.size("tokens")), F.sum(F.octet_length("bits"))).first()
     return NGramCounts(shards, shard_count, order, text_count, *totals)
@@ -119,9 +120,8 @@ def _fill_shard(partial_counts: pa.Table) -> pa.Table:
     tokens, token_counts = _add_up(partial_counts["packed"].filter(partial_counts["single"]))
     longer, longer_counts = _add_up(partial_counts["packed"].filter(pc.invert(partial_counts["single"])))
     bits = build_shard(np.concatenate([tokens, longer]), np.concatenate([token_counts, longer_counts]))
-    return pa.table(
-        {"shard": partial_counts["shard"][:1], "bits": [bits], "tokens": [tokens.view(np.int64)], "counts": [token_counts]}
-    )
+    shard = partial_counts["shard"][:1]
+    return pa.table({"shard": shard, "bits": [bits], "tokens": [tokens.view(np.int64)], "counts": [token_counts]})
 
 
 def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:

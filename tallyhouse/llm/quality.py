@@ -55,7 +55,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 8192, di
 
     `labels` has `doc_id` and `label`. Labels other than 0 and 1, null ids and ids without a document are ignored.
     Repeated rows count once, and a document with both labels is an example of each. A null text is empty. An example
-    takes 4 kB while the axes are computed and 4 bytes for each of the `dimensions` afterwards, however long its text is.
+    takes 4 kB while the axes are computed and 4 bytes for each of the `dimensions` afterwards, whatever its length.
     """
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     known = labels.select("doc_id", F.col("label").cast("double")).where(F.col("label").isin(0, 1)).distinct()
@@ -85,7 +85,9 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15) ->
     if neighbours < 1:
         raise ValueError("at least one neighbour must vote")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return with_computed(docs, whole_text(), lambda texts: [pa.array(shared.value.vote(texts, neighbours))], "score double")
+    return with_computed(
+        docs, whole_text(), lambda texts: [pa.array(shared.value.vote(texts, neighbours))], "score double"
+    )
 
 
 def _term_frequencies(texts: pa.Array) -> np.ndarray:

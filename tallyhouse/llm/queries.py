@@ -27,13 +27,14 @@ from tallyhouse.llm.reply_trees import as_reply_chains, format_reply_trees
 
 def top_k_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every vector whose id is divisible by 20, the 20 others with the highest inner product in 64ths."""
-    vectors = _read(spark, source_dir, "embeddings").select("vec_id", to_integers(F.col("embedding"), 64).alias("vector"))
+    embeddings = _read(spark, source_dir, "embeddings")
+    vectors = embeddings.select("vec_id", to_integers(F.col("embedding"), 64).alias("vector"))
     queries = vectors.where(F.col("vec_id") % 20 == 0).withColumnRenamed("vec_id", "query_id")
     return search(build_index(vectors), queries, k=20, skip_own_id=True)
 
 
 def bpe_round_trip(spark: SparkSession, source_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Encode and decode every document, and return its number of tokens and digests of the ids and the decoded text."""
+    """Encode and decode every document, and return its number of tokens and digests of its ids and decoded text."""
     return tokenized(_read(spark, source_dir, "documents").select("doc_id", "text"), tokenizer_file).select(
         "doc_id",
         "n_tokens",
@@ -67,7 +68,7 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score the quality of every document, learned without a fifth that is held out. From 0.3 on it counts as good."""
+    """Score the quality of every document, learned without a fifth that is held out. From 0.3 on it is good."""
     docs, held_out = _read(spark, source_dir, "documents").select("doc_id", "text"), _in_fold(0, of=5)
     labels = _read(spark, source_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")

@@ -17,23 +17,24 @@ _BRANCH = ["conv_id", "branch_rank", "leaf_id", "branch_score"]
 
 
 def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """Format the best `branches` root-to-leaf paths of each `conv_id`, or all of them for None, as one conversation each.
+    """Format the best `branches` root-to-leaf paths of each `conv_id`, or all for None, as one conversation each.
 
-    `messages` has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`; other columns are ignored. Paths are
-    ranked by the mean of their scores that are not null, then longer first, then by the id of the leaf. The result has
-    `conv_id`, `branch_rank`, `leaf_id`, `branch_score` and the columns of `format_turns`.
+    `messages` has `conv_id`, `message_id`, `parent_id`, `role`, `text` and `score`; other columns are ignored. Paths
+    are ranked by the mean of their scores that are numbers, then longer first, then by the id of the leaf. The result
+    has `conv_id`, `branch_rank`, `leaf_id`, `branch_score` and the columns of `format_turns`.
 
     A message whose parent is null or missing is a root. Messages without a `conv_id` or `message_id` are left out, as
-    are those that lead into a cycle and so have no root. Of rows with the same two ids, the first by parent, score, role
-    and text counts.
+    are those that lead into a cycle and so have no root. Of rows with the same two ids, the first by parent, score,
+    role and text counts.
     """
-    first = F.min(F.struct("parent_id", F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"), "role", "text"))
-    distinct = stage(messages.where(present(*_MESSAGE)).groupBy(_MESSAGE).agg(first.alias("first")).select(*_MESSAGE, "first.*"))
+    score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
+    first = F.min(F.struct("parent_id", score, "role", "text")).alias("first")
+    distinct = stage(messages.where(present(*_MESSAGE)).groupBy(_MESSAGE).agg(first).select(*_MESSAGE, "first.*"))
     paths, pointers = _trace_to_roots(distinct)
 
     parents = distinct.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
     leaves = paths.join(parents, _MESSAGE, "left_anti").withColumn("branch_score", F.try_divide("total", "scored"))
-    best_first = Window.partitionBy("conv_id").orderBy(F.desc_nulls_last("branch_score"), F.desc("length"), "message_id")
+    best_first = Window.partitionBy("conv_id").orderBy(F.desc("branch_score"), F.desc("length"), "message_id")
     ranked = leaves.withColumns({"branch_rank": F.row_number().over(best_first), "leaf_id": F.col("message_id")})
     chosen = ranked if branches is None else ranked.where(F.col("branch_rank") <= branches)
 
@@ -44,7 +45,7 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
 def as_reply_chains(turns: DataFrame) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into unscored messages that each reply to the one before.
 
-    Every row becomes a message, also a repeated one. Null turns come last, and equal turns are ordered by role and text.
+    Every row becomes a message, also a repeated one. Null turns come last, and equal turns go by role and text.
     """
     in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ("turn", "role", "text")))
     numbered = turns.select("conv_id", "role", "text", F.row_number().over(in_order).alias("message_id"))
