@@ -44,7 +44,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row's `token_ids` and `n_tokens`, and as `round_trip` whether they decode to its text (null: empty)."""
+    """Return each row's `token_ids` and `n_tokens`, and as `round_trip` whether they decode to its text."""
     encoded = tokenized(docs.select("doc_id", "lang", "source", "text"))
     round_trip = (F.col("decoded") == whole_text()).alias("round_trip")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip)
@@ -60,7 +60,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to documents.parquet in `sf_dir`. Each result is written as Parquet and read back for the next."""
+    """Apply all stages to documents.parquet in `sf_dir`. Each result is written as Parquet and read back."""
     docs, passes = spark.read.parquet(f"{sf_dir}/documents.parquet"), Passes(spark)
     for _, apply in STAGES:
         with passes.next():
