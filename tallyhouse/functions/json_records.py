@@ -1,17 +1,27 @@
-"""Strict reading of JSON objects that tells an omitted field from a null one, as `from_json` cannot."""
+"""Strict reading of JSON objects that tells an omitted field from a null one."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_object(text: Column, fields: Sequence[str]) -> Column:
+    """The `fields` as variant values, or null unless `text` is one JSON object that gives none of them twice.
 
-def parse_object(text: Column) -> Column:
-    """A map from field name to variant value, or null unless `text` is one JSON object and nothing more."""
-    # Spark stops reading after the first value. Parsing the text as the first of two array elements
-    # exposes whatever follows it, and the second is a digest so that the text cannot supply it.
+    Other fields are passed over, whatever they hold.
+    """
+    # Spark stops reading after the first value. Parsing the text as the first of two members exposes
+    # whatever follows it, and the second is a digest so that the text cannot supply it.
     seal = F.md5(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
-    whole = F.try_variant_get(sealed, "$[1]", "string") == seal
-    return F.when(whole, F.try_variant_get(sealed, "$[0]", "map<string, variant>"))
+    sealed = F.concat(F.lit('{"record":'), text, F.lit(',"seal":"'), seal, F.lit('"}'))
+    members = ", ".join(f"`{name}`: variant" for name in fields)
+    parsed = F.from_json(sealed, f"record struct<{members}>, seal string", _STRICT)
+    given = F.filter(F.json_object_keys(text), lambda name: name.isin(*fields))
+    whole = (parsed["seal"] == seal) & (F.size(F.json_object_keys(sealed)) == 2)
+    return F.when(whole & (given == F.array_distinct(given)), parsed["record"])
 
 
 def is_integer_or_blank(record: Column, field: str) -> Column:
