@@ -1,43 +1,39 @@
 """All-or-nothing claims on keys, settled as if the claimants were served one by one."""
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import number_rows
-from tallyhouse.operators.relational import per_key, union_all
+from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.relational import per_key
 from tallyhouse.sources.staging import stage
 
-_PASSES_BEFORE_SWEEPING = 3
 
-
-def refused_claimants(claims: DataFrame, claimant: str, key: Sequence[str], sweep_rows: int = 500_000) -> DataFrame:
+def refused_claimants(claims: DataFrame, claimant: str, key: Sequence[str]) -> DataFrame:
     """Return the claimants that get nothing when each, in ascending order, takes all of its keys or none.
 
-    `claims` has one row per claimant, a whole number, and key. Each pass looks only at the keys that are
-    still contested. A claimant who is first on all of its keys wins them, so all behind it are refused.
-
-    A pass settles just one link of a chain in which every claimant waits for the one before. So later
-    passes also serve the earliest `sweep_rows` claims in order, which is exact because nobody waits for a
-    later claimant.
+    `claims` has one row per claimant, a whole number, and key. A claimant who is first on all of its keys
+    wins them, so all behind it are refused, however many they are. The others fall into components that are
+    tied together by contested keys. Components cannot affect one another, so they are served side by side,
+    each in its own order.
     """
-    refused = []
-    while True:
-        counted = per_key(claims, key, F.min(claimant).alias("_first"), F.count("*").alias("_claims"))
-        contested = stage(counted.where(F.col("_claims") > 1))
-        if contested.isEmpty():
-            return union_all([claims.select(claimant).limit(0), *refused])
-        claims = stage(claims.join(contested, list(key)).select(claimant, *key, "_first"))
-        losers = _behind_a_winner(claims, claimant)
-        claims = claims.drop("_first")
-        if len(refused) >= _PASSES_BEFORE_SWEEPING:
-            losers = losers.union(_refused_in_order(claims, claimant, sweep_rows))
-        refused.append(stage(losers.distinct()))
-        claims = claims.join(refused[-1], claimant, "left_anti")
+    contested = _contested(claims, claimant, key)
+    outrun = stage(_behind_a_winner(contested, claimant).distinct())
+    undecided = _contested(contested.drop("_first").join(outrun, claimant, "left_anti"), claimant, key)
+    components = connected_components(undecided.select(claimant, "_first")).toDF(claimant, "_component")
+    queues = undecided.join(components, claimant).select("_component", claimant, *key).repartition("_component")
+    served = queues.sortWithinPartitions("_component", claimant).mapInArrow(_serve_in_order, "refused bigint")
+    return outrun.union(served)
+
+
+def _contested(claims: DataFrame, claimant: str, key: Sequence[str]) -> DataFrame:
+    """The claims on keys that several want, with the `_first` of those claimants."""
+    counted = per_key(claims, key, F.min(claimant).alias("_first"), F.count("*").alias("_claims"))
+    return stage(claims.join(stage(counted.where(F.col("_claims") > 1)), list(key)).select(claimant, *key, "_first"))
 
 
 def _behind_a_winner(claims: DataFrame, claimant: str) -> DataFrame:
@@ -46,17 +42,20 @@ def _behind_a_winner(claims: DataFrame, claimant: str) -> DataFrame:
     return behind.join(waiting, "_first", "left_anti").select(claimant)
 
 
-def _refused_in_order(claims: DataFrame, claimant: str, sweep_rows: int) -> DataFrame:
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _serve_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream through sorted rows of component, claimant and key, remembering one component's taken keys at a time."""
+
+    def refusals() -> Iterator[int]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        taken, losers = set(), []
-        for name, own_rows in groupby(rows, itemgetter(0)):
-            wanted = {row[1:] for row in own_rows}
-            if taken.isdisjoint(wanted):
-                taken |= wanted
-            else:
-                losers.append(name)
-        yield pa.record_batch([pa.array(losers, pa.int64())], [claimant])
-
-    earliest = number_rows(claims, claims.columns, "_turn").where(F.col("_turn") <= sweep_rows).drop("_turn")
-    return earliest.repartition(1).sortWithinPartitions(claimant).mapInArrow(serve, f"`{claimant}` bigint")
+        for _, queue in groupby(rows, itemgetter(0)):
+            taken = set()
+            for name, own_rows in groupby(queue, itemgetter(1)):
+                wanted = {row[2:] for row in own_rows}
+                if taken.isdisjoint(wanted):
+                    taken |= wanted
+                else:
+                    yield name
+
+    refused = refusals()
+    while names := list(islice(refused, 10_000)):
+        yield pa.record_batch({"refused": pa.array(names, pa.int64())})

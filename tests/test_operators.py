@@ -65,11 +65,12 @@ def test_claims_are_settled_as_if_served_in_order(spark, claims):
     assert_rows(refused_claimants(frame, "who", ["what"]), served_one_by_one(claims))
 
 
-@pytest.mark.parametrize("sweep_rows", [301, 10_000])
-def test_a_long_chain_of_claims_is_settled(spark, sweep_rows):
-    claims = [(claimant, claimant + step) for claimant in range(400) for step in (0, 1)]
-    frame = spark.createDataFrame(claims, "who bigint, what int")
-    assert_rows(refused_claimants(frame, "who", ["what"], sweep_rows), served_one_by_one(claims))
+def test_many_chains_and_a_crowd_of_claims_are_settled_side_by_side(spark, many_ranges):
+    claims = [(claimant, claimant + 50 * step) for claimant in range(5000) for step in (0, 1)]
+    claims += [(claimant, 0) for claimant in range(5000, 8000)]
+    refused = refused_claimants(spark.createDataFrame(claims, "who bigint, what int"), "who", ["what"])
+    assert_rows(refused, served_one_by_one(claims))
+    assert "SinglePartition" not in tables.executed_plan(refused)
 
 
 @few_examples
