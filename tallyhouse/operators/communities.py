@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.relational import per_key
+from tallyhouse.operators.hot_keys import FixedSide
 from tallyhouse.sources.staging import Passes, stage, stage_all
 
 
@@ -24,25 +25,26 @@ class Communities:
 
 
 def propagate_labels(links: DataFrame, min_gain: float, max_passes: int) -> Communities:
-    """Start every act in a community of its own, and relabel until a pass adds under `min_gain` modularity.
+    """Start every act in a community of its own, and relabel until a pass adds at most `min_gain` modularity.
 
-    `links` holds distinct rows of `fan` and a numeric `act`, and is read more than once.
+    `links` holds distinct rows of `fan` and a numeric `act`, and is read more than once. Raises
+    `RuntimeError` if the labels still improve after `max_passes`.
     """
     fans, acts = stage_all(links.groupBy(side).agg(F.count("*").alias("degree")) for side in ("fan", "act"))
     links = links.join(fans.toDF("fan", "fan_degree"), "fan").join(acts.toDF("act", "act_degree"), "act")
-    # With each fan's links side by side, every pass counts them before it shuffles.
-    links = stage(links.select("fan", "fan_degree", "act", "act_degree").repartitionByRange("fan", "act"))
+    links = stage(links.select("fan", "fan_degree", "act", "act_degree"))
     acts = acts.withColumn("label", F.col("act"))
     total = acts.agg(F.sum("degree")).first()[0] or 1
     modularity, passes = -1.0, Passes(links.sparkSession)
-    for _ in range(max_passes):
-        with passes.next():
-            fans = _best_labels(links, "fan", acts, "act", total)
-            acts = _best_labels(links, "act", fans, "fan", total)
-        previous, modularity = modularity, (acts.agg(F.sum("surplus")).first()[0] or 0) / total
-        if modularity - previous < min_gain:
-            break
-    return Communities(fans.drop("surplus"), acts.drop("surplus"))
+    with FixedSide(links, "act", "fan") as by_act, FixedSide(links, "fan", "act") as by_fan:
+        for _ in range(max_passes):
+            with passes.next():
+                fans = _best_labels(by_act, "fan", acts, total)
+                acts = _best_labels(by_fan, "act", fans, total)
+            previous, modularity = modularity, (acts.agg(F.sum("surplus")).first()[0] or 0) / total
+            if modularity - previous <= min_gain:
+                return Communities(fans.drop("surplus"), acts.drop("surplus"))
+    raise RuntimeError(f"the communities still improve by more than {min_gain} after {max_passes} passes")
 
 
 def merge_entangled(links: DataFrame, found: Communities, min_crossing: float = 0.25) -> DataFrame:
@@ -73,10 +75,10 @@ def merge_entangled(links: DataFrame, found: Communities, min_crossing: float =
     return found.acts.join(roots, "label", "left").select("act", F.coalesce("root", "label").alias("label"), "degree")
 
 
-def _best_labels(links: DataFrame, node: str, neighbours: DataFrame, neighbour: str, total: int) -> DataFrame:
+def _best_labels(links: FixedSide, node: str, neighbours: DataFrame, total: int) -> DataFrame:
     volumes = per_key(neighbours, ["label"], F.sum("degree").alias("volume"))
     offers = (
-        links.join(neighbours.select(neighbour, "label"), neighbour)
+        links.join(neighbours.select(links.key, "label"))
         .groupBy(node, F.col(f"{node}_degree").alias("degree"), "label")
         .count()
         .join(volumes, "label")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.fixed_point import solve_fixed_point
+from tallyhouse.operators.hot_keys import FixedSide
 from tallyhouse.operators.nesting import pairs_in_list
 from tallyhouse.operators.relational import per_key, present, union_all
 from tallyhouse.schema.source import BALLOT_KEY, VOTES
@@ -56,14 +57,15 @@ def participant_preference_rank(
     # value = 1 + damping * inflow. Dividing by the total at the end accounts for both.
     def step(state: DataFrame) -> DataFrame:
         shares = state.select("partname", F.try_divide("value", "defeats").alias("share"))
-        flows = [edges.join(shares, "partname").selectExpr("winner partname", "weight * share weight")]
+        flows = [by_loser.join(shares).selectExpr("winner partname", "weight * share weight")]
         if long is not None:
             offers = long.join(shares.withColumnRenamed("share", "weight"), "partname")
             flows.append(_sum_over_rivals(offers, long, F.asc("vote")))
         inflow = union_all(flows).groupBy("partname").agg(F.sum("weight").alias("inflow"))
         return state.join(inflow, "partname", "left").withColumn("next", 1 + damping * F.zeroifnull("inflow"))
 
-    solved = solve_fixed_point(nodes.withColumn("value", F.lit(1.0)), step, tolerance)
+    with FixedSide(edges, "partname", "winner") as by_loser:
+        solved = solve_fixed_point(nodes.withColumn("value", F.lit(1.0)), step, tolerance)
     return solved.select("partname", (F.col("value") / solved.agg(F.sum("value")).scalar()).alias("strength"))
 
 

@@ -1,12 +1,13 @@
 """Groups of viewers who cast the same ballots at the same moments."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.relational import per_key, present
+from tallyhouse.operators.relational import per_key, present, union_all
 from tallyhouse.schema.source import BALLOT_KEY, VOTES
 from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.staging import stage
 
 # Ballots with fewer scores than this agree by chance.
 MIN_SCORES = 3
@@ -26,16 +27,27 @@ def voting_rings(spark: SparkSession, source_dir: str, min_scores: int = MIN_SCO
 def copied_ballots(votes: DataFrame, min_scores: int = MIN_SCORES) -> DataFrame:
     """The `viewerid` of each ballot that someone else cast at the same moment, and the `lowest` such caster.
 
-    Ballots are compared by a 128-bit fingerprint of their scores. It is built up vote by vote, so no ballot
-    is ever gathered in one place.
+    Ballots with the same fingerprint are candidates, and each is confirmed against that of the lowest
+    caster, vote by vote. Any that differ are then compared among themselves. No ballot is gathered in one place.
     """
-    halves = [F.bit_xor(F.xxhash64(F.lit(salt), "partname", "vote")).alias(f"half_{salt}") for salt in (1, 2)]
-    ballots = (
-        votes.where(present("vote", *BALLOT_KEY))
-        .groupBy(*BALLOT_KEY)
-        .agg(F.count("*").alias("scores"), *halves)
-        .where(F.col("scores") >= min_scores)
-    )
-    same_ballot = ["votedate", "scores", "half_1", "half_2"]
-    casters = per_key(ballots, same_ballot, F.min("viewerid").alias("lowest"), F.count("*").alias("copies"))
-    return ballots.join(casters.where(F.col("copies") > 1), same_ballot).select("viewerid", "lowest")
+    ballot, alike = list(BALLOT_KEY), ["votedate", "scores", "fingerprint"]
+    scores = votes.where(present("vote", *ballot)).select(*ballot, "partname", "vote")
+    sized = scores.groupBy(ballot).agg(F.count("*").alias("scores"), _fingerprint().alias("fingerprint"))
+    unsettled, copies = sized.where(F.col("scores") >= min_scores), []
+    while True:
+        casters = per_key(unsettled, alike, F.min("viewerid").alias("lowest"), F.count("*").alias("casters"))
+        candidates = stage(unsettled.join(casters.where(F.col("casters") > 1), alike))
+        entries = stage(scores.join(candidates, ballot))
+        models = entries.where(F.col("viewerid") == F.col("lowest")).select("lowest", "votedate", "partname", "vote")
+        agreeing = per_key(entries.join(models, models.columns, "left_semi"), ballot, F.count("*").alias("scores"))
+        copies.append(stage(candidates.join(agreeing, [*ballot, "scores"])))
+        unsettled = candidates.join(copies[-1], ballot, "left_anti").select(sized.columns)
+        if unsettled.isEmpty():
+            break
+    confirmed = union_all(copies)
+    imitated = confirmed.where(F.col("viewerid") != F.col("lowest")).select("lowest", "votedate").distinct()
+    return confirmed.join(imitated, imitated.columns).select("viewerid", "lowest")
+
+
+def _fingerprint() -> Column:
+    return F.bit_xor(F.xxhash64("partname", "vote"))

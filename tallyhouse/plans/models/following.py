@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.communities import merge_entangled, propagate_labels
+from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.operators.ranking import number_rows, top_per_group
 from tallyhouse.plans.selections import split_off_latest_ballots
 from tallyhouse.schema.source import PARTICIPANTS, VOTES
@@ -11,9 +12,12 @@ from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
 
 _RANKS_PER_CHUNK = 4096
+# Every fan looks up the top of a chart, so each of its first ranks is dealt over many tasks.
+_CROWDED_RANKS = 256
+_SALTS = 64
 
 
-def fan_communities(spark: SparkSession, source_dir: str, min_gain: float = 0.01, max_passes: int = 20) -> DataFrame:
+def fan_communities(spark: SparkSession, source_dir: str, min_gain: float = 0.01, max_passes: int = 100) -> DataFrame:
     """Put every voted name into one community of names that the same viewers vote for.
 
     The number of communities follows from the votes. They are numbered from 1, largest first. `voters`
@@ -28,7 +32,12 @@ def fan_communities(spark: SparkSession, source_dir: str, min_gain: float = 0.01
 
 
 def participant_recommendations(
-    spark: SparkSession, source_dir: str, picks: int = 5, passes: int = 3, all_ballots: bool = False
+    spark: SparkSession,
+    source_dir: str,
+    picks: int = 5,
+    all_ballots: bool = False,
+    min_gain: float = 0.01,
+    max_passes: int = 100,
 ) -> DataFrame:
     """Suggest to each viewer the names that their fellow fans vote for most and that they have not voted for.
 
@@ -43,7 +52,7 @@ def participant_recommendations(
     if not all_ballots:
         history, _ = split_off_latest_ballots(history)
     links = stage(_links(history))
-    fans = propagate_labels(links, min_gain=0.0, max_passes=passes).fans
+    fans = propagate_labels(links, min_gain, max_passes).fans
 
     # The chart of all voters has a null label.
     voters = links.join(fans, "fan").groupingSets([["label", "partname"], ["partname"]], "label", "partname").count()
@@ -78,5 +87,6 @@ def _best_unseen(fans: DataFrame, chart: DataFrame, on: list[str], links: DataFr
     wanted = chunks.repartition("fan", "start").withColumn(
         "rank", F.expr(f"explode(sequence(start, least(start + {_RANKS_PER_CHUNK - 1}, {depth})))")
     )
-    unseen = wanted.join(chart, on).join(links, ["fan", "partname"], "left_anti")
+    listed = salted_join(wanted, chart, on, F.col("rank") <= _CROWDED_RANKS, "fan", _SALTS)
+    unseen = listed.join(links, ["fan", "partname"], "left_anti")
     return top_per_group(unseen.select("fan", "partname", "rank"), ["fan"], ["rank"], picks).drop("rank")

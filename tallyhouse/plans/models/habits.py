@@ -15,7 +15,8 @@ from tallyhouse.sources.staging import stage
 _MODES = [mode.lower() for mode in VOTE_MODES]
 _GENEROUS_SCORE = 4
 
-# A viewer's votes repeat their habits, so for guessing their age only so many count, at a third of the weight.
+# A viewer's votes repeat their habits, so each says less about their age the more there are. However many
+# they are, together they weigh less than this many, and those at a third.
 _EVIDENCE_VOTES = 24
 _EVIDENCE_WEIGHT = 1 / 3
 # The ages of a county and category are blended with those of this many average viewers.
@@ -45,8 +46,9 @@ def age_group_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
     judges them, so the guess for a viewer of known age is an honest test of it.
     """
     source = Source(spark, source_dir)
-    scale = F.least(F.lit(1.0), _EVIDENCE_VOTES / F.count("*"))
-    evidence = [F.floor(F.count_if(used) * scale + 0.5).alias(mode) for mode, used in _by_mode().items()]
+    damping = _EVIDENCE_VOTES / (_EVIDENCE_VOTES + F.count("*"))
+    # Decimals add up exactly, so that subtracting a viewer's own evidence leaves no trace of it.
+    evidence = [(F.count_if(used) * damping).cast("decimal(18,15)").alias(mode) for mode, used in _by_mode().items()]
     voters = stage(
         source.read(VOTES)
         .groupBy("viewerid")
@@ -78,14 +80,10 @@ def viewer_return_prediction(spark: SparkSession, source_dir: str, year: int = 2
     If that edition teaches nothing, everybody gets the same chance.
     """
     source = Source(spark, source_dir)
-    years = range(year - 4, year + 2)
-    voters = stage(
-        source.read(VOTES)
-        .where(F.col("edition_year").between(years[0], years[-1]))
-        .groupBy("viewerid")
-        .agg(*(F.count_if(F.col("edition_year") == each).alias(f"votes_{each}") for each in years))
-        .join(source.read(VIEWERS).select("viewerid", F.lit(True).alias("registered")), "viewerid", "left")
-    )
+    by_edition = source.read(VOTES).where(present("edition_year")).groupBy("viewerid", "edition_year").count()
+    registered = source.read(VIEWERS).select("viewerid", F.lit(True).alias("registered"))
+    histories = collect_map(by_edition, ["viewerid"], "edition_year", "count", "votes")
+    voters = stage(histories.join(registered, "viewerid", "left"))
     taught, asked = _voters_of(voters, year - 1), _voters_of(voters, year)
     examples, returners = taught.agg(F.count("*"), F.count_if("returned")).first()
     if 0 < returners < examples:
@@ -104,10 +102,14 @@ def _by_mode() -> dict[str, Column]:
 def _with_likelihood(candidates: DataFrame) -> DataFrame:
     """Add the log-likelihood that a viewer is in a candidate age group. It is null if nobody else is."""
     own = F.col("candidate").eqNullSafe(F.col("label")).cast("int")
+
+    def without_own(mode: str) -> Column:
+        return (F.col(f"group_{mode}") - F.when(own == 1, F.col(mode)).otherwise(0)).cast("double")
+
     without_viewer = {
         "members": F.col("members") - own,
         "nearby": F.zeroifnull(F.col("neighbours")[F.col("candidate")]) - own,
-        **{f"group_{mode}": F.col(f"group_{mode}") - own * F.col(mode) + 1 for mode in _MODES},
+        **{f"group_{mode}": without_own(mode) + 1 for mode in _MODES},
     }
     prior = F.log(F.col("nearby") + _PRIOR_VIEWERS * F.try_divide("members", "others"))
     fit = sum(F.col(mode) * F.log(F.col(f"group_{mode}") / F.col("group_votes")) for mode in _MODES)
@@ -119,10 +121,15 @@ def _with_likelihood(candidates: DataFrame) -> DataFrame:
 
 
 def _voters_of(voters: DataFrame, year: int) -> DataFrame:
-    """One edition's voters, with `features` from up to that edition and whether they `returned` after it."""
-    recent = [F.col(f"votes_{year - back}") for back in range(4)]
+    """One edition's voters, with `features` from all editions up to it and whether they `returned` after it."""
+    recent = [F.zeroifnull(F.col("votes")[year - back]) for back in range(4)]
+    so_far = F.map_filter("votes", lambda edition, _: edition <= year)
+    # Each edition counts half as much as the next, so these mean the same after any number of editions.
+    halved = F.map_values(F.transform_values(so_far, lambda edition, votes: votes * F.pow(0.5, year - edition)))
+    attended = F.transform(F.map_keys(so_far), lambda edition: F.pow(0.5, year - edition))
+    lifelong = [F.aggregate(values, F.lit(0.0), lambda total, value: total + value) for values in (halved, attended)]
     flags = [present("registered"), *(votes > 0 for votes in recent[1:])]
-    features = F.array(*map(F.log1p, recent), *(flag.cast("double") for flag in flags))
+    features = F.array(*map(F.log1p, recent + lifelong), *(flag.cast("double") for flag in flags))
     return voters.where(recent[0] > 0).select(
-        "viewerid", (F.col(f"votes_{year + 1}") > 0).alias("returned"), array_to_vector(features).alias("features")
+        "viewerid", F.col("votes")[year + 1].isNotNull().alias("returned"), array_to_vector(features).alias("features")
     )

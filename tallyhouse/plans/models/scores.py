@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.fixed_point import solve_fixed_point
-from tallyhouse.operators.relational import per_key, present
+from tallyhouse.operators.hot_keys import FixedSide
+from tallyhouse.operators.relational import present
 from tallyhouse.plans.selections import split_off_latest_ballots
 from tallyhouse.schema.source import PARTICIPANTS, SCORES, VIEWERS, VOTES
 from tallyhouse.sources.extracts import Source
@@ -20,29 +21,16 @@ def leniency_adjusted_scores(
     """Estimate each participant's score with the generosity of those who happened to rate them taken out.
 
     The effects of viewers and names minimise the squared errors of all ratings plus `penalty` times their
-    own squares. Either side's best effects follow from the other's by one aggregation, so the minimum is
-    the fixed point of doing both in turn.
+    own squares.
     """
-    # With each viewer's ratings side by side, every pass adds them up before it shuffles.
-    ratings = stage(_ratings(Source(spark, source_dir).read(VOTES)).repartitionByRange("viewerid", "partname"))
+    ratings = stage(_ratings(Source(spark, source_dir).read(VOTES)))
     mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
-    residuals = ratings.withColumn("residual", F.col("rating") - mean)
+    _, quality = _fit_effects(ratings.withColumn("residual", F.col("rating") - mean), penalty, tolerance)
+    names = ratings.groupBy("partname").agg(F.count("*").alias("raters"), F.avg("rating").alias("mean_rating"))
+    return names.join(quality, "partname").select(*names.columns, (mean + F.col("effect")).alias("adjusted_score"))
 
-    def step(state: DataFrame) -> DataFrame:
-        generosity = _effects(residuals, "viewerid", penalty, state.select("partname", F.col("value").alias("effect")))
-        quality = _effects(residuals, "partname", penalty, stage(generosity))
-        return state.join(quality.withColumnRenamed("effect", "next"), "partname")
 
-    names = residuals.groupBy("partname").agg(
-        F.count("*").alias("raters"),
-        F.avg("rating").alias("mean_rating"),
-        (F.sum("residual") / (F.count("*") + penalty)).alias("value"),
-    )
-    solved = solve_fixed_point(stage(names), step, tolerance)
-    return solved.select("partname", "raters", "mean_rating", (mean + F.col("value")).alias("adjusted_score"))
-
-
-def score_prediction(spark: SparkSession, source_dir: str, penalty: float = 2.0, sweeps: int = 2) -> DataFrame:
+def score_prediction(spark: SparkSession, source_dir: str, penalty: float = 2.0, tolerance: float = 1e-3) -> DataFrame:
     """Predict the scores on each viewer's latest ballot from all earlier ones, and return both.
 
     The baseline depends on whether viewer and participant share a county. A viewer or name that the
@@ -57,12 +45,7 @@ def score_prediction(spark: SparkSession, source_dir: str, penalty: float = 2.0,
     lowest, highest = min(SCORES), max(SCORES)
     baseline = F.coalesce(F.when(F.col("home"), home).otherwise(away), F.lit(overall), F.lit((lowest + highest) / 2))
 
-    residuals = ratings.withColumn("residual", F.col("rating") - baseline)
-    generosity = None
-    for _ in range(sweeps):
-        quality = stage(_effects(residuals, "partname", penalty, generosity))
-        generosity = stage(_effects(residuals, "viewerid", penalty, quality))
-
+    generosity, quality = _fit_effects(ratings.withColumn("residual", F.col("rating") - baseline), penalty, tolerance)
     estimate = baseline + F.zeroifnull("generosity") + F.zeroifnull("quality")
     predicted = F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest))
     return (
@@ -77,11 +60,30 @@ def _ratings(votes: DataFrame) -> DataFrame:
     return votes.where(present("vote")).groupBy("viewerid", "partname").agg(F.avg("vote").alias("rating"))
 
 
-def _effects(residuals: DataFrame, side: str, penalty: float, others: DataFrame | None) -> DataFrame:
-    """The best `effect` of each member of one side, given rows of key and `effect` for the other side."""
-    if others is not None:
-        residuals = residuals.join(others, others.columns[0]).withColumn("residual", F.expr("residual - effect"))
-    return per_key(residuals, [side], (F.sum("residual") / (F.count("*") + penalty)).alias("effect"))
+def _fit_effects(residuals: DataFrame, penalty: float, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """The `effect` of each viewer and of each name that together best explain the ratings' `residual`.
+
+    Either side's best effects follow from the other's by one aggregation, so the solution is the fixed point
+    of doing both in turn.
+    """
+    residuals = residuals.select("viewerid", "partname", "residual")
+    best_effect = (F.sum(F.col("residual") - F.col("effect")) / (F.count("*") + penalty)).alias("effect")
+    with (
+        FixedSide(residuals, "partname", "viewerid") as by_name,
+        FixedSide(residuals, "viewerid", "partname") as by_viewer,
+    ):
+
+        def generosity(names: DataFrame) -> DataFrame:
+            given = by_name.join(names.select("partname", F.col("value").alias("effect")))
+            return stage(given.groupBy("viewerid").agg(best_effect))
+
+        def step(names: DataFrame) -> DataFrame:
+            quality = by_viewer.join(generosity(names)).groupBy("partname").agg(best_effect)
+            return names.join(quality.withColumnRenamed("effect", "next"), "partname")
+
+        start = residuals.withColumn("effect", F.lit(0.0)).groupBy("partname").agg(best_effect)
+        solved = solve_fixed_point(stage(start.toDF("partname", "value")), step, tolerance)
+        return generosity(solved), solved.toDF("partname", "effect")
 
 
 def _with_home(rows: DataFrame, source: Source) -> DataFrame:
