@@ -95,19 +95,6 @@ def add_up(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name not in key))
 
 
-def add_counts(stored: DataFrame, added: DataFrame, key: Sequence[str], count: str) -> DataFrame:
-    """Raise the `count` of stored rows by that of the added row with their key, and insert the other rows.
-
-    Both sides have one row per key. A stored row keeps its other columns.
-    """
-    others = [name for name in stored.columns if name not in key]
-    old = stored.select(*key, F.struct(*others).alias("_old"))
-    new = added.select(*key, F.struct(*others).alias("_new"))
-    total = F.coalesce(F.col("_old")[count], F.lit(0)) + F.coalesce(F.col("_new")[count], F.lit(0))
-    merged = old.join(new, list(key), "full").withColumn("_row", F.coalesce("_old", "_new").withField(count, total))
-    return merged.select(*key, "_row.*").select(stored.columns)
-
-
 def _pick(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     chosen = rows.groupBy(*key).agg(choose(F.struct(*others), F.struct(*order)).alias("_row"))

@@ -7,8 +7,6 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.moments import seconds
-
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
@@ -45,13 +43,6 @@ def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFra
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
-def within_span(stored: DataFrame, recent: DataFrame, moment: str, margin_seconds: int = 0) -> DataFrame:
-    """The stored rows within the time that `recent` spans. The bounds reach the scan and skip old files."""
-    first = recent.agg(F.min(moment) - seconds(margin_seconds)).scalar()
-    last = recent.agg(F.max(moment) + seconds(margin_seconds)).scalar()
-    return stored.where(F.col(moment).between(first, last))
-
-
 def sort_ascending(rows: DataFrame, *columns: str) -> DataFrame:
     """Sort as reports are delivered: ascending, text by code point and nulls last."""
     return rows.orderBy([F.asc_nulls_last(column) for column in columns])

@@ -1,27 +1,22 @@
 """Changes to stored tables that depend on what they hold."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.merges import add_counts, upsert, with_unused_keys
+from tallyhouse.operators.merges import upsert, with_unused_keys
 from tallyhouse.schema.spec import Table
-from tallyhouse.sources.store import Append, CreateIfAbsent, Replace, Store, in_partitions, partitions_of
-
+from tallyhouse.sources.store import CreateIfAbsent, Replace, Store, months_of, partitions_of
 
-def take_over(store: Store, table: Table) -> CreateIfAbsent:
-    """Copy a table from the store's base, unless the store has its own.
 
-    The rows are not sorted. That spares the whole table a shuffle, and keeps an extract's order of arrival,
-    by which a check for repeated keys skips the old files.
-    """
-    return CreateIfAbsent(replace(table, sort_by=()), store.read(table))
+def take_over(store: Store, *tables: Table) -> list[CreateIfAbsent]:
+    """The changes that copy from the store's base, in their declared layout, those of the tables that it lacks."""
+    return [CreateIfAbsent(table, store.read(table)) for table in tables if not store.has(table)]
 
 
-def append_missing(store: Store, table: Table, rows: DataFrame, key: Sequence[str]) -> Append:
-    """Append the rows whose `key` the table does not hold yet."""
-    return Append(table, with_unused_keys(rows, store.read(table), key) if store.has(table) else rows)
+def not_yet_in(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """The rows whose key a dated table lacks. Rows of one key have one date, so only their own months are read."""
+    if not store.has(table):
+        return rows
+    return with_unused_keys(rows, store.read_months(table, months_of(rows, table.dated_by)), table.key)
 
 
 def upsert_into(store: Store, table: Table, rows: DataFrame) -> Replace:
@@ -30,14 +25,3 @@ def upsert_into(store: Store, table: Table, rows: DataFrame) -> Replace:
         return Replace(table, rows)
     touched = partitions_of(table, rows) if table.partition_by else None
     return Replace(table, upsert(store.read(table), rows, table.key), touched)
-
-
-def add_counts_to(
-    store: Store, table: Table, rows: DataFrame, count: str, partitions: Collection[int | None]
-) -> Replace:
-    """Add the rows' `count` to the table's by key, within `partitions`.
-
-    The others are left out here, because Spark cannot push a filter through a full outer join.
-    """
-    stored = store.read(table).where(in_partitions(table, partitions))
-    return Replace(table, add_counts(stored, rows, table.key, count), partitions)

@@ -92,7 +92,7 @@ def insert_select(store: Store, table: Table, columns: Sequence[str], rows: Data
     if table.key:
         require_none(repeated_keys(added, table.key), f"rows for {table.name} repeat a key")
         require_none(keys_in_use(existing, added, table.key), f"{table.name} already holds a key")
-    inherited = [take_over(store, table)] if store.base else []
+    inherited = take_over(store, table) if store.base else []
     store.commit(*inherited, Append(table, added))
 
 

@@ -1,5 +1,6 @@
 """Storing the votes in other layouts and shapes."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -10,13 +11,15 @@ from tallyhouse.functions.pricing import PRICE, TARIFF_BY_PERIOD, Tariff, unit_p
 from tallyhouse.operators.merges import update_from
 from tallyhouse.operators.nesting import map_of
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.operators.relational import per_key, present
+from tallyhouse.operators.relational import present
 from tallyhouse.operators.table_changes import take_over
 from tallyhouse.schema.source import BALLOT_KEY, PARTICIPANTS, REPORT_YEARS, VOTES
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.store import CreateIfAbsent, Replace, Store
 
+log = logging.getLogger(__name__)
+
 _ADDED_FIELDS = (Field("countyid", "bigint"), Field("voteincome", PRICE))
 
 # The votes table after `votes_schema_change`. Without the viewer it has no key.
@@ -31,12 +34,11 @@ BALLOTS = Table(
     "ballots",
     (
         Field("ballot_no", "bigint"),
-        Field("part", "bigint"),
         Field("viewerid", "bigint"),
         Field("votedate", "timestamp_ntz"),
         Field("scores", "map<string, int>"),
     ),
-    key=("ballot_no", "part"),
+    key=("ballot_no",),
 )
 
 EDITION_TOTALS = Table(
@@ -53,7 +55,7 @@ EDITION_TOTALS = Table(
 
 
 def votes_partitioned_write(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the votes by edition in participant order, and return what the written files hold of each."""
+    """Store the votes by edition and month in participant order, and return what the files hold of each name."""
     store = Store(spark, store_dir)
     store.commit(Replace(VOTES, Source(spark, source_dir).read(VOTES)))
     return (
@@ -73,37 +75,32 @@ def votes_schema_change(
 ) -> DataFrame:
     """Give the stored votes the participant's county and a unit price, drop the viewer, and return them.
 
-    The new columns appear at once, as nulls. One rewrite then fills them and leaves the viewer out. The
-    earlier files, which still name viewers, become unused folders of the store.
+    The new columns appear at once, as nulls. One rewrite then fills them and leaves the viewer out. If this
+    job had to store the votes first, it then removes that copy. Files of earlier runs, which a warehouse may
+    have been built from, become unused folders of the store, and a warning says so.
     """
     store = Store(spark, store_dir, base=Source(spark, source_dir))
-    store.write(take_over(store, VOTES))
+    store.write(*take_over(store, replace(VOTES, sort_by=())))
     store.add_columns(VOTES, *_ADDED_FIELDS)
     store.publish()
 
     located = update_from(store.read(VOTES), store.read(PARTICIPANTS), ["partname"], ["countyid"])
     priced = located.withColumn("voteincome", unit_price("edition_year", "votemode", tariff))
     store.commit(Replace(ANONYMOUS_VOTES, priced))
+    store.remove_own_leftovers()
+    if earlier := [folder for folder in store.unused_folders() if folder.startswith(f"{store.path}/{VOTES.name}/")]:
+        log.warning("%d unused folders may name viewers until they are cleared, such as %s", len(earlier), earlier[0])
     return store.read(ANONYMOUS_VOTES)
 
 
-def ballot_surrogate_keys(
-    spark: SparkSession, source_dir: str, store_dir: str | None = None, entries_per_row: int = 10_000
-) -> DataFrame:
-    """Number all ballots in time order without gaps, and store each with its map from participant to score.
-
-    A ballot is one stored row, with `part` 0. Only one of over `entries_per_row` votes has its map spread
-    over several rows of about that size.
-    """
+def ballot_surrogate_keys(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Number all ballots in time order without gaps, and store each with its whole map from participant to score."""
+    figures = [F.count("*").alias("vote_rows"), F.zeroifnull(F.sum("vote")).alias("points")]
     votes = Source(spark, source_dir).read(VOTES)
-    sizes = votes.groupBy(*BALLOT_KEY).agg(F.count("*").alias("vote_rows"), F.zeroifnull(F.sum("vote")).alias("points"))
-    ballots = number_rows(sizes, ["votedate", "viewerid"], "ballot_no")
-
-    part = F.pmod(F.xxhash64("partname"), F.ceil(F.col("vote_rows") / entries_per_row))
-    entries = votes.join(ballots, list(BALLOT_KEY)).withColumn("part", part)
-    maps = per_key(entries, [*BALLOTS.key, *BALLOT_KEY], map_of("partname", "vote").alias("scores"))
-    Store(spark, store_dir).commit(Replace(BALLOTS, maps))
-    return ballots.select("ballot_no", *sizes.columns)
+    folded = votes.groupBy(*BALLOT_KEY).agg(*figures, map_of("partname", "vote").alias("scores"))
+    ballots = number_rows(folded, ["votedate", "viewerid"], "ballot_no")
+    Store(spark, store_dir).commit(Replace(BALLOTS, ballots))
+    return ballots.select("ballot_no", *BALLOT_KEY, "vote_rows", "points")
 
 
 def edition_totals(

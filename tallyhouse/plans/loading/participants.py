@@ -29,7 +29,8 @@ def participant_county_backfill(spark: SparkSession, source_dir: str, store_dir:
     """Set each participant's county to that of their latest correction, even null, and return old and new."""
     source = Source(spark, source_dir)
     store = Store(spark, store_dir, base=source)
-    updated = update_from(store.read(PARTICIPANTS), _latest_corrections(source), ["partname"], ["countyid"])
+    corrections = latest_corrections(source.read(PARTICIPANT_FEED))
+    updated = update_from(store.read(PARTICIPANTS), corrections, ["partname"], ["countyid"])
     store.commit(Replace(PARTICIPANTS, updated))
     return updated.select("partname", "old_countyid", "countyid", "was_matched")
 
@@ -41,7 +42,8 @@ def participant_county_reconcile(spark: SparkSession, source_dir: str, store_dir
     """
     source = Source(spark, source_dir)
     store = Store(spark, store_dir, base=source)
-    reconciled = reconcile_column(store.read(PARTICIPANTS), _latest_corrections(source), ["partname"], "countyid")
+    corrections = latest_corrections(source.read(PARTICIPANT_FEED))
+    reconciled = reconcile_column(store.read(PARTICIPANTS), corrections, ["partname"], "countyid")
     store.commit(Replace(PARTICIPANTS, reconciled))
     return reconciled.where("was_changed").select("partname", "old_countyid", F.col("countyid").alias("new_countyid"))
 
@@ -69,8 +71,9 @@ def votes_by_county_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _latest_corrections(source: Tables) -> DataFrame:
-    return last_per_key(source.read(PARTICIPANT_FEED), ["partname"], ["received_at", "feed_id"])
+def latest_corrections(feed: DataFrame) -> DataFrame:
+    """Each name's correction that was received last, or of several at once the one with the highest id."""
+    return last_per_key(feed, ["partname"], ["received_at", "feed_id"])
 
 
 def _county_periods(source: Tables) -> DataFrame:

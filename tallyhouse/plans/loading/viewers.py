@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_records import integer_field, is_integer_or_blank, parse_object
 from tallyhouse.operators.constraints import FAULT, split_by_fault, with_fault
-from tallyhouse.operators.merges import upsert
+from tallyhouse.operators.merges import last_per_key, upsert
 from tallyhouse.operators.relational import all_of
-from tallyhouse.plans.loading.feeds import commit_feed, first_new_rows, quarantine_feed_rows, with_outcome
+from tallyhouse.plans.loading.feeds import first_new_rows, quarantine_feed_rows, with_outcome, write_feed
 from tallyhouse.schema.source import VIEWER_FEED, VIEWERS
 from tallyhouse.schema.spec import Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Replace, Store, Tables
+from tallyhouse.sources.store import Append, Replace, Store, Tables
 
 _BODY_FIELDS = [field for field in VIEWERS.fields if field.name not in VIEWERS.key]
 _BODY_COLUMNS = [field.name for field in _BODY_FIELDS]
@@ -28,7 +28,8 @@ def viewers_insert(spark: SparkSession, source_dir: str, store_dir: str | None =
     judged = _judge_records(source.read(VIEWER_FEED), VIEWERS, store)
     accepted = stage(first_new_rows(judged, VIEWERS, store.read(VIEWERS)))
     outcomes = with_outcome(judged, accepted)
-    commit_feed(store, VIEWERS, VIEWER_FEED, accepted, outcomes.where(F.col("outcome") != "accepted"))
+    write_feed(store, VIEWERS, VIEWER_FEED, accepted, outcomes.where(F.col("outcome") != "accepted"))
+    store.publish()
     return outcomes.select("feed_id", *VIEWERS.columns, "outcome")
 
 
@@ -40,17 +41,21 @@ def viewers_upsert(spark: SparkSession, source_dir: str, store_dir: str | None =
     source = Source(spark, source_dir)
     store = Store(spark, store_dir, base=source)
     before = store.read(VIEWERS)
-    usable, unusable = split_by_fault(_judge_records(source.read(VIEWER_FEED), VIEWERS.trusting(*_BODY_COLUMNS), store))
-    store.commit(
-        Replace(VIEWERS, upsert(before, usable.select("feed_id", *VIEWERS.columns), VIEWERS.key, order=["feed_id"])),
-        quarantine_feed_rows(store, VIEWER_FEED, unusable.withColumnRenamed(FAULT, "outcome")),
-    )
+    latest, refusals = latest_details(store, source.read(VIEWER_FEED))
+    store.commit(Replace(VIEWERS, upsert(before, latest, VIEWERS.key)), refusals)
     details = F.struct(*_BODY_COLUMNS)
     outcome = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != details, "updated")
     compared = store.read(VIEWERS).join(before.select("viewerid", details.alias("before")), "viewerid", "left")
     return compared.select(*VIEWERS.columns, outcome.otherwise("unchanged").alias("outcome"))
 
 
+def latest_details(store: Store, records: DataFrame) -> tuple[DataFrame, Append]:
+    """Each viewer's row by their last usable record, and the change that quarantines the unusable records."""
+    usable, unusable = split_by_fault(_judge_records(records, VIEWERS.trusting(*_BODY_COLUMNS), store))
+    latest = last_per_key(usable.select("feed_id", *VIEWERS.columns), VIEWERS.key, ["feed_id"]).drop("feed_id")
+    return latest, quarantine_feed_rows(store, VIEWER_FEED, unusable.withColumnRenamed(FAULT, "outcome"))
+
+
 def _judge_records(feed: DataFrame, rules: Table, parents: Tables) -> DataFrame:
     """The feed without its copies, each record with its body's fields and its `fault`."""
     record = F.col("record")
@@ -59,7 +64,8 @@ def _judge_records(feed: DataFrame, rules: Table, parents: Tables) -> DataFrame:
         field.name: F.when(F.col("well_formed"), integer_field(record, field.name, field.default))
         for field in _BODY_FIELDS
     }
-    parsed = feed.distinct().withColumn("record", parse_object(F.col("body"))).withColumn("well_formed", well_formed)
+    records = feed.distinct().withColumn("record", parse_object(F.col("body"), _BODY_COLUMNS))
+    parsed = records.withColumn("well_formed", well_formed)
     judged = with_fault(parsed.withColumns(fields).drop("record"), rules, parents)
     fault = F.when(F.col("well_formed"), F.col(FAULT)).otherwise("malformed")
     return stage(judged.withColumn(FAULT, fault).drop("well_formed"))

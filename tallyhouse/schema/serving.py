@@ -43,7 +43,6 @@ DOCUMENT_EXPORT = Table(
         Field("vote_mode", "string"),
         Field("total_votes", "bigint"),
     ),
-    format="json",
 )
 
 # Extracts of what an earlier system left in the two stores.

@@ -80,6 +80,7 @@ VOTES = Table(
         ForeignKey("partname", PARTICIPANTS, "unknown_participant"),
     ),
     partition_by="edition_year",
+    dated_by="votedate",
     # The rest of the key follows the name, so that a favourite's votes spread over many files.
     sort_by=("partname", "votedate", "viewerid"),
 )
@@ -105,7 +106,7 @@ VOTE_FEED = Table(
     key=("feed_id",),
 )
 
-# The votes that a stream has taken from the feed, each with the message it came in.
+# A record of the votes that a stream has added to the votes table, each with the message it came in.
 INGESTED_VOTES = Table("ingested_votes", (*VOTES.fields, VOTE_FEED.field("feed_id")), key=VOTES.key)
 
 VIEWER_FEED = Table(

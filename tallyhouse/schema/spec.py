@@ -39,9 +39,9 @@ class ForeignKey:
 class Table:
     """A table's columns, rules and layout. One without `fields` takes the columns it is written with.
 
-    Its files are divided into one folder per value of `partition_by`. Within that, each file holds one
-    range of `sort_by` in order, so that Parquet statistics do the work of an index. Only the latter costs a
-    shuffle when the table is written.
+    Its files are divided into one folder per value of `partition_by` and calendar month of `dated_by`.
+    Within that, each file holds one range of `sort_by` in order, so that Parquet statistics do the work of
+    an index. Only the latter costs a shuffle when the table is written.
     """
 
     name: str
@@ -50,8 +50,8 @@ class Table:
     domains: tuple[Domain, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: str | None = None
+    dated_by: str | None = None
     sort_by: tuple[str, ...] = ()
-    format: str = "parquet"
 
     @property
     def columns(self) -> list[str]:

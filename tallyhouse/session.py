@@ -24,7 +24,12 @@ DEFAULT_SETTINGS = {
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings that keep all cores of one machine busy on small inputs."""
-    return {"spark.sql.shuffle.partitions": str(cores), "spark.sql.files.openCostInBytes": "512k"}
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        # Local folders are listed faster one by one than by a job.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

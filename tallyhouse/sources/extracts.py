@@ -1,7 +1,11 @@
 """Reading input tables with their declared schemas."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.moments import month_of
 from tallyhouse.schema.spec import Table
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.store import MissingTable, Store
@@ -19,7 +23,8 @@ class Source:
     """The input tables under `path`.
 
     A table is the file or folder `NAME.parquet`, `NAME.json` or `NAME.csv`, unless `path` is a store that
-    holds it. Every job can therefore run on raw extracts or on the checked tables that a load wrote.
+    holds it. Batch jobs can therefore run on raw extracts or on the checked tables that a load wrote. The
+    table that a stream follows must be an extract, because a store rewrites files when it compacts them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -37,14 +42,20 @@ class Source:
         kind = self._format_of(table)
         return self.spark.read.load(f"{self.path}/{table.name}.{kind}", kind, table.ddl, **_FORMATS[kind])
 
-    def snapshot(self, table: Table) -> dict[str, object] | None:
-        """The `path` and `version` under which a store keeps the table as it is now. An extract has none."""
-        if not self._store.has(table):
-            return None
-        return {"path": self._files.absolute(self.path), "version": self._store.version}
+    def read_months(self, table: Table, months: Collection[int]) -> DataFrame:
+        if self._store.has(table):
+            return self._store.read_months(table, months)
+        return self.read(table).where(month_of(F.col(table.dated_by)).isin(list(months)))
+
+    def files(self, table: Table) -> DataFrame:
+        """The `path`, `length` and `modificationTime` of each file of an extract."""
+        extract = f"{self.path}/{table.name}.{self._format_of(table)}"
+        return self.spark.read.load(extract, "binaryFile", recursiveFileLookup=True).drop("content")
 
     def stream(self, table: Table, batch_bytes: int) -> DataFrame:
         """Read an extract as a stream, in micro-batches of about `batch_bytes` of newly arrived files."""
+        if self._store.has(table):
+            raise MissingTable(f"{table.name} is a stored table in {self.path}; stream from the extracts that feed it")
         kind = self._format_of(table)
         # A stream cannot start from a single file, but it can from a pattern that matches one.
         pattern = f"{self.path}/{{{table.name}.{kind}}}"

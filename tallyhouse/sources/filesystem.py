@@ -30,6 +30,16 @@ class FileSystem:
         """Remove a folder with its contents. Only for folders that this run created."""
         self._fs.delete(self._path(folder), True)
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is free. Raises `FileExistsError` if it is taken.
+
+        Looking and renaming are two steps. They exclude a rival only where a rename never overwrites, as on HDFS.
+        """
+        if not self._fs.exists(parent := self._path(new_path).getParent()):
+            self._fs.mkdirs(parent)
+        if self.exists(new_path) or not self._fs.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -39,11 +49,10 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises `FileExistsError` if the name is taken."""
-        draft = self._path(f"{path}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.rename(draft, path)

@@ -1,0 +1,65 @@
+"""Reading a source table again, later, just as it was."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.schema.spec import Table
+from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.store import Store
+
+
+class SourceChanged(RuntimeError):
+    """An extract no longer holds the files that were read from it."""
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table of the source at `path`, as it was at one time.
+
+    A store keeps that as a `version`. Of an extract, it is the files modified up to `newest`, in microseconds.
+    Files may be added after them, and a `digest` of their names, sizes and times tells if they were touched.
+    """
+
+    path: str
+    version: int | None = None
+    newest: int | None = None
+    digest: int | None = None
+
+    @classmethod
+    def of(cls, source: Source, table: Table) -> Snapshot:
+        path, store = FileSystem(source.spark, source.path).absolute(source.path), Store(source.spark, source.path)
+        return cls(path, store.version) if store.has(table) else cls(path, None, *_fingerprint(source.files(table)))
+
+    def verify(self, spark: SparkSession, table: Table) -> None:
+        """Raise `SourceChanged` if the table can no longer be read as it was."""
+        if self.version is None:
+            files = Source(spark, self.path).files(table).where(self._covers("modificationTime"))
+            if _fingerprint(files) != (self.newest, self.digest):
+                raise SourceChanged(f"files of {table.name} in {self.path} were replaced or removed; rebuild from them")
+
+    def read(self, spark: SparkSession, table: Table, months: Collection[int] | None = None) -> DataFrame:
+        tables = Source(spark, self.path) if self.version is None else Store(spark, self.path, version=self.version)
+        rows = tables.read(table) if months is None else tables.read_months(table, months)
+        return rows.where(self._covers("_metadata.file_modification_time")) if self.version is None else rows
+
+    def read_beyond(self, earlier: Snapshot, spark: SparkSession, table: Table) -> DataFrame:
+        """Read the rows of the files that `earlier` lacks. They include all rows that it lacks."""
+        if self.path != earlier.path or (self.version is None) != (earlier.version is None):
+            return self.read(spark, table)
+        if self.version is not None:
+            return Store(spark, self.path, version=self.version).read_written_since(table, earlier.version)
+        return self.read(spark, table).where(~earlier._covers("_metadata.file_modification_time"))
+
+    def _covers(self, modified: str) -> Column:
+        return F.col(modified) <= F.timestamp_micros(F.lit(self.newest))
+
+
+def _fingerprint(files: DataFrame) -> tuple[int, int]:
+    newest, digest = files.agg(F.max(F.unix_micros("modificationTime")), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return newest or 0, digest or 0

@@ -2,16 +2,17 @@
 
 Every write goes to a new folder. A small JSON manifest lists the folders that make up each table, and
 publishing the next manifest switches all tables at once. So a stopped job leaves the earlier contents
-whole, a job may read the table it is replacing, and nothing is ever deleted.
+whole, and a job may read the table it is replacing. What an earlier run wrote is never deleted.
 
     STORE/_manifests/0000000007.json
-    STORE/TABLE/write=ID/[PARTITION=VALUE/]part-*.parquet
+    STORE/TABLE/write=ID/[PARTITION=VALUE/][month=YYYYMM/]part-*.parquet
 """
 
 from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
@@ -21,6 +22,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.moments import month_of, seconds
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.filesystem import FileSystem
@@ -31,6 +33,11 @@ log = logging.getLogger(__name__)
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_MONTH = "month"
+_LAYOUT = ("partition_by", "dated_by", "sort_by")
+# A lookup in a sorted table skips whole pages, so these are kept short.
+_SORTED_PAGE_ROWS = 1000
+
 _COMPACTED = "-compacted"
 COMPACT_AFTER = 64
 
@@ -47,6 +54,12 @@ class Tables(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
+class DatedTables(Tables, Protocol):
+    """Tables of which single months can be read."""
+
+    def read_months(self, table: Table, months: Collection[int]) -> DataFrame: ...
+
+
 @dataclass(frozen=True, eq=False)
 class Append:
     """Add `rows` to a table, creating it if need be."""
@@ -82,22 +95,24 @@ class Store:
     """The tables under `path` as they were when it was opened, plus what was written through this object.
 
     Without a path, the store gets a new folder in shared working space. Tables that it lacks are read
-    from `base`. `notes` are small JSON values that are published together with the tables. A store has
-    one writer at a time: publishing fails if another writer has published since this one opened it. An
-    earlier `version` can be opened for reading.
+    from `base`. `notes` are small JSON values that are published together with the tables. An earlier
+    `version` can be opened for reading.
+
+    A store has one writer at a time: publishing fails if another writer has published since this one opened
+    it. Where a rename overwrites, as on local disks and most object stores, two that publish in the same
+    instant can both succeed, so there a scheduler must keep them apart.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str | None = None, base: Tables | None = None, version: int | None = None
+        self, spark: SparkSession, path: str | None = None, base: DatedTables | None = None, version: int | None = None
     ):
         self.spark = spark
         self.path = str(path or work_dir(spark, "store")).rstrip("/")
         self.base = base
         self._files = FileSystem(spark, self.path)
-        published = [name for name in self._files.names(f"{self.path}/_manifests") if name.endswith(".json")]
-        latest = int(published[-1].removesuffix(".json")) if published else 0
-        self.version = latest if version is None else version
-        if self.version > latest:
+        self._own_writes: list[str] = []
+        self.version = self._latest_version() if version is None else version
+        if version and not self._files.exists(self._manifest(version)):
             raise MissingTable(f"{self.path} has no version {version}")
         manifest = json.loads(self._files.read_text(self._manifest(self.version))) if self.version else {}
         self._tables: dict[str, dict] = manifest.get("tables", {})
@@ -107,8 +122,8 @@ class Store:
         return table.name in self._tables
 
     def tables(self) -> list[Table]:
-        """Return the store's tables, declared just well enough to be read."""
-        return [Table(name, format=entry["format"]) for name, entry in self._tables.items()]
+        """Return the store's tables, declared just well enough to be read and rewritten."""
+        return [Table(name, **entry["layout"]) for name, entry in self._tables.items()]
 
     def folders(self, table: Table) -> list[str]:
         """Return the folders that hold the table's current files."""
@@ -120,7 +135,7 @@ class Store:
         for table in self.tables():
             used = set(self.folders(table))
             for write in self._subfolders(f"{self.path}/{table.name}"):
-                unused += [folder for folder in self._subfolders(write) or [write] if folder not in used]
+                unused += [folder for folder in self._innermost(write) if folder not in used]
         return unused
 
     def read(self, table: Table) -> DataFrame:
@@ -130,6 +145,19 @@ class Store:
             return self.base.read(table)
         return self._read_folders(table, self._tables[table.name]["folders"])
 
+    def read_months(self, table: Table, months: Collection[int]) -> DataFrame:
+        """Read some months of a dated table, which may not have been created yet. No other folder is even listed."""
+        if not self.has(table):
+            return self.base.read_months(table, months) if self.base else self.read_or_empty(table)
+        wanted = {f"{_MONTH}={month}" for month in months}
+        folders = self._tables[table.name]["folders"]
+        return self._read_folders(table, [folder for folder in folders if folder.rpartition("/")[2] in wanted])
+
+    def read_written_since(self, table: Table, version: int) -> DataFrame:
+        """Read the rows that were appended or rewritten after an earlier version."""
+        earlier = set(Store(self.spark, self.path, version=version)._tables[table.name]["folders"])
+        return self._read_folders(table, [each for each in self._tables[table.name]["folders"] if each not in earlier])
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Read a table of this store that may not have been created yet."""
         declared = {field.name: field.type for field in table.fields}
@@ -143,20 +171,23 @@ class Store:
             kept, name = self._kept(change), change.table.name
             if kept:
                 columns = self._tables[name]["columns"]
-            self._tables[name] = {"format": change.table.format, "columns": columns, "folders": kept + folders}
+            layout = {option: getattr(change.table, option) for option in _LAYOUT}
+            self._tables[name] = {"layout": layout, "columns": columns, "folders": kept + folders}
 
     def compact(self, after: int = COMPACT_AFTER) -> None:
-        """Rewrite an unpartitioned table's appends as one folder, once it has collected `after` of them.
+        """Wherever a partition has collected `after` folders of one generation, rewrite them as one of the next.
 
-        No row is rewritten twice, and nothing is shuffled. So the cost does not grow with the table, and
-        its folders stay in the order of arrival.
+        So the number of folders, and how often a row is rewritten, grow with the logarithm of the appends.
         """
         for table in self.tables():
-            entry = self._tables[table.name]
-            loose = [folder for folder in entry["folders"] if "/" not in folder and not folder.endswith(_COMPACTED)]
-            if len(loose) >= max(after, 2):
-                _, merged = self._write_folder(Append(table, self._read_folders(table, loose)), _COMPACTED)
-                entry["folders"] = [folder for folder in entry["folders"] if folder not in loose] + merged
+            entry, alike = self._tables[table.name], defaultdict(list)
+            for folder in entry["folders"]:
+                alike[folder.partition("/")[2], folder.count(_COMPACTED)].append(folder)
+            for (_, generation), loose in alike.items():
+                if len(loose) >= max(after, 2):
+                    gathered = Append(table, self._read_folders(table, loose))
+                    _, merged = self._write_folder(gathered, _COMPACTED * (generation + 1))
+                    entry["folders"] = [folder for folder in entry["folders"] if folder not in loose] + merged
 
     def add_columns(self, table: Table, *fields: Field) -> None:
         """Add columns without rewriting any file. Existing rows read them as nulls."""
@@ -180,19 +211,39 @@ class Store:
         self.write(*changes)
         self.publish(**notes)
 
+    def remove_own_leftovers(self) -> None:
+        """Remove the folders that this object wrote and has replaced since. Call it after publishing."""
+        used = [folder for table in self.tables() for folder in self.folders(table)]
+        for write in self._own_writes:
+            if not any(folder.startswith(write) for folder in used):
+                self._files.remove(write)
+
+    def _latest_version(self) -> int:
+        """Versions are numbered without gaps, so the last is found in a few looks, however many there are."""
+        latest, step = 0, 1
+        while self._files.exists(self._manifest(latest + step)):
+            latest, step = latest + step, 2 * step
+        while step := step // 2:
+            if self._files.exists(self._manifest(latest + step)):
+                latest += step
+        return latest
+
     def _manifest(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
 
     def _subfolders(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in self._files.names(folder) if "=" in name]
 
+    def _innermost(self, folder: str) -> list[str]:
+        return [inner for subfolder in self._subfolders(folder) for inner in self._innermost(subfolder)] or [folder]
+
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         root, columns = f"{self.path}/{table.name}", self._tables[table.name]["columns"]
         if not folders:
             return _no_rows(self.spark, columns)
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         paths = [f"{root}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, table.format, schema, basePath=root, mode="FAILFAST").select(*columns)
+        return self.spark.read.load(paths, "parquet", schema, basePath=root).select(*columns)
 
     def _write_folder(self, change: Change, suffix: str = "") -> tuple[dict[str, str], list[str]]:
         """Write the change's rows, and return their column types and the folders that hold them."""
@@ -201,16 +252,23 @@ class Store:
             rows = rows.selectExpr(*(f"cast(`{each.name}` as {each.type}) `{each.name}`" for each in table.fields))
         if isinstance(change, Replace) and change.partitions is not None:
             rows = rows.where(in_partitions(table, change.partitions))
-        partitioning = [table.partition_by] if table.partition_by else []
+        columns, partitioning = dict(rows.dtypes), [table.partition_by] if table.partition_by else []
+        if table.dated_by:
+            rows = rows.withColumn(_MONTH, month_of(F.col(table.dated_by)))
+            partitioning.append(_MONTH)
+        options = {"parquet.page.row.count.limit": _SORTED_PAGE_ROWS} if table.sort_by else {}
         if table.sort_by:
             order = [*partitioning, *table.sort_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
         root = f"{self.path}/{table.name}/"
         target = f"{root}write=v{self.version + 1}-{uuid4().hex}{suffix}"
-        rows.write.format(table.format).option("ignoreNullFields", True).partitionBy(partitioning).save(target)
-        folders = self._subfolders(target) if partitioning else [target]
-        return dict(rows.dtypes), [folder.removeprefix(root) for folder in folders]
+        rows.write.options(**options).parquet(target, partitionBy=partitioning)
+        self._own_writes.append(target)
+        folders = [target]
+        for _ in partitioning:
+            folders = [inner for folder in folders for inner in self._subfolders(folder)]
+        return columns, [folder.removeprefix(root) for folder in folders]
 
     def _kept(self, change: Change) -> list[str]:
         """Return the table's current folders that the change leaves in use."""
@@ -220,7 +278,7 @@ class Store:
         if change.partitions is None:
             return []
         replaced = {_NULL_PARTITION if value is None else str(value) for value in change.partitions}
-        return [folder for folder in current if folder.rpartition("=")[2] not in replaced]
+        return [folder for folder in current if folder.split("/")[1].partition("=")[2] not in replaced]
 
 
 def in_partitions(table: Table, values: Collection[int | None]) -> Column:
@@ -235,5 +293,13 @@ def partitions_of(table: Table, rows: DataFrame) -> list[int | None]:
     return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
 
 
+def months_of(rows: DataFrame, moment: str, margin_seconds: int = 0) -> list[int]:
+    """Return the calendar months that the rows' moments lie in, or within `margin_seconds` of."""
+    ends = [F.trunc(F.to_date(F.col(moment) + seconds(sign * margin_seconds)), "month") for sign in (-1, 1)]
+    spans = rows.select(ends).toDF("first", "last").distinct()
+    months = spans.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("start"))
+    return sorted({row[0] for row in months.select(month_of(F.col("start"))).collect()})
+
+
 def _no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
     return spark.range(0).selectExpr(*(f"cast(null as {kind}) `{name}`" for name, kind in columns.items())).limit(0)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over folders into which new files arrive.
 
 Votes can be months late and must all count, so no job sets a watermark. Spark's state store therefore holds
-only running totals. Whatever grows with every vote, such as the keys seen so far, lives in stored tables,
-of which a micro-batch reads only the time span that it touches.
+only the leaderboard's totals. Whatever grows with time is appended to stored tables. The keys seen so far
+are kept by month, and a micro-batch reads only the months that its own rows fall into.
 """

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import parse_moment, seconds, seconds_between, slot_of, slot_start
 from tallyhouse.operators.constraints import FAULT, split_by_fault
-from tallyhouse.operators.merges import add_up, keys_in_use, with_unused_keys
-from tallyhouse.operators.relational import present, union_all, within_span
+from tallyhouse.operators.merges import add_up, keys_in_use
+from tallyhouse.operators.relational import present, union_all
+from tallyhouse.operators.table_changes import not_yet_in, take_over
 from tallyhouse.plans.loading.feeds import quarantine_feed_rows
-from tallyhouse.plans.loading.votes import held_votes, judge_vote_feed, new_votes
+from tallyhouse.plans.loading.votes import judge_vote_feed, new_votes
 from tallyhouse.schema.source import INGESTED_VOTES, VIEWER_FEED, VOTE_FEED, VOTES
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Append, Replace, Store, Tables
+from tallyhouse.sources.store import Append, Store, Tables, months_of
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
 _HOUR = 3600
@@ -21,10 +22,10 @@ _DELAY_COUNTS = ("early_rows", "on_time_rows", "late_rows", "undated_rows")
 
 LATE_VOTES = Table("late_votes", VOTE_FEED.fields, key=VOTE_FEED.key)
 
+# Each micro-batch appends its own counts, so an hour has several rows to be added up.
 ARRIVALS_BY_HOUR = Table(
     "arrivals_by_hour",
     (Field("received_hour", "timestamp_ntz"), *(Field(name, "bigint") for name in _DELAY_COUNTS)),
-    key=("received_hour",),
 )
 
 VOTES_AFTER_SIGNUP = Table(
@@ -39,11 +40,17 @@ VOTES_AFTER_SIGNUP = Table(
 )
 
 # The messages that a stream has handled, by which it knows their copies.
-SEEN_ARRIVALS = Table("seen_arrivals", (VOTE_FEED.field("feed_id"), VOTE_FEED.field("received_at")), key=("feed_id",))
+SEEN_ARRIVALS = Table(
+    "seen_arrivals",
+    (VOTE_FEED.field("feed_id"), VOTE_FEED.field("received_at")),
+    key=("feed_id",),
+    dated_by="received_at",
+)
 SEEN_MESSAGES = Table(
     "seen_messages",
     (Field("feed", "string"), *SEEN_ARRIVALS.fields, Field("viewerid", "bigint")),
     key=("feed", "feed_id"),
+    dated_by="received_at",
 )
 
 
@@ -65,9 +72,10 @@ class _ParentsOfBatch:
 def stream_vote_ingest(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store each sound vote whose key is new as it arrives, and return all that were stored.
+    """Add each sound vote whose key is new to the votes table as it arrives, and return all that were added.
 
-    A stored vote is never replaced. Rows that break a rule are quarantined with it.
+    A stored vote is never replaced. Rows that break a rule are quarantined with it. A store that has no
+    votes table first takes over that of the source.
     """
     source = Source(spark, source_dir)
     store = Store(spark, store_dir, base=source)
@@ -75,8 +83,11 @@ def stream_vote_ingest(
     def write_batch(feed: DataFrame) -> None:
         judged = judge_vote_feed(feed, _ParentsOfBatch(store, feed))
         _, faulty = split_by_fault(judged)
+        accepted = new_votes(judged, store)
         store.write(
-            Append(INGESTED_VOTES, new_votes(judged, held_votes(store))),
+            *take_over(store, VOTES),
+            Append(VOTES, accepted),
+            Append(INGESTED_VOTES, accepted),
             quarantine_feed_rows(store, VOTE_FEED, faulty.withColumnRenamed(FAULT, "outcome")),
         )
 
@@ -107,12 +118,12 @@ def stream_late_votes(
         store.write(
             Append(SEEN_ARRIVALS, fresh),
             Append(LATE_VOTES, fresh.where(F.col("counted_as") == "late_rows")),
-            Replace(ARRIVALS_BY_HOUR, add_up([store.read_or_empty(ARRIVALS_BY_HOUR), added], ARRIVALS_BY_HOUR.key)),
+            Append(ARRIVALS_BY_HOUR, add_up([added], ["received_hour"])),
         )
 
     feed = Source(spark, source_dir).stream(VOTE_FEED, pace.batch_bytes).withColumn("counted_as", counted_as)
     run_stream(LATE_VOTES.name, feed, store, write_batch, pace)
-    return store.read_or_empty(ARRIVALS_BY_HOUR)
+    return add_up([store.read_or_empty(ARRIVALS_BY_HOUR)], ["received_hour"])
 
 
 def stream_votes_after_signup(
@@ -134,7 +145,7 @@ def stream_votes_after_signup(
 
     def write_batch(batch: DataFrame) -> None:
         fresh = _unseen(batch, store, SEEN_MESSAGES)
-        earlier = within_span(store.read_or_empty(SEEN_MESSAGES), fresh, "received_at", within_seconds)
+        earlier = store.read_months(SEEN_MESSAGES, months_of(fresh, "received_at", within_seconds))
         of_new_records = _matches(fresh, fresh.unionByName(earlier), within_seconds)
         of_earlier_records = _matches(earlier, fresh, within_seconds)
         store.write(Append(SEEN_MESSAGES, fresh), Append(VOTES_AFTER_SIGNUP, of_new_records.union(of_earlier_records)))
@@ -144,9 +155,8 @@ def stream_votes_after_signup(
 
 
 def _unseen(messages: DataFrame, store: Store, seen: Table) -> DataFrame:
-    """One copy of each message that is not in `seen`. Copies share their time, so little of it is read."""
-    candidates = within_span(store.read_or_empty(seen), messages, "received_at")
-    return stage(with_unused_keys(messages.distinct(), candidates, seen.key))
+    """One copy of each message that is not in `seen`."""
+    return stage(not_yet_in(store, seen, messages.distinct()))
 
 
 def _matches(with_records: DataFrame, with_votes: DataFrame, within_seconds: int) -> DataFrame:

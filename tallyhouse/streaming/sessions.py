@@ -3,33 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.moments import month_of, seconds, slot_of
+from tallyhouse.functions.moments import seconds, slot_of
 from tallyhouse.operators.merges import keys_in_use
-from tallyhouse.operators.relational import union_all, within_span
 from tallyhouse.schema.source import BALLOT_KEY, VOTES
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Append, Replace, Store, partitions_of
+from tallyhouse.sources.store import Append, Store, months_of
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
-SESSIONS = Table(
-    "viewer_sessions",
+# The sessions within each micro-batch. Those of one viewer that touch are joined when they are read.
+STRETCHES = Table(
+    "session_stretches",
     (
         Field("viewerid", "bigint"),
         Field("first_vote", "timestamp_ntz"),
         Field("last_vote", "timestamp_ntz"),
         Field("vote_rows", "bigint"),
         Field("ballots", "bigint"),
-        Field("last_month", "bigint"),
     ),
-    key=("viewerid", "first_vote"),
-    partition_by="last_month",
-    sort_by=("viewerid",),
 )
 
 # The ballots counted so far. The rows of one ballot can arrive in different micro-batches.
-SEEN_BALLOTS = Table("seen_ballots", tuple(VOTES.field(name) for name in BALLOT_KEY), key=BALLOT_KEY)
+SEEN_BALLOTS = Table("seen_ballots", tuple(map(VOTES.field, BALLOT_KEY)), key=BALLOT_KEY, dated_by="votedate")
 
 
 def stream_viewer_sessions(
@@ -37,21 +33,22 @@ def stream_viewer_sessions(
 ) -> DataFrame:
     """Keep and return each viewer's sessions, which end at a pause of more than `gap_seconds`.
 
-    No session is ever final: a late vote extends a stored one, or joins two.
+    No session is ever final: a late vote extends one, or joins two. So a micro-batch only appends its own
+    stretches of activity, and rewrites nothing.
     """
     store = Store(spark, store_dir)
 
     def write_batch(arrived: DataFrame) -> None:
-        seen = keys_in_use(within_span(store.read_or_empty(SEEN_BALLOTS), arrived, "votedate"), arrived, BALLOT_KEY)
+        seen = keys_in_use(store.read_months(SEEN_BALLOTS, months_of(arrived, "votedate")), arrived, BALLOT_KEY)
         ballots = arrived.join(stage(seen).withColumn("seen", F.lit(True)), list(BALLOT_KEY), "left")
         store.write(
             Append(SEEN_BALLOTS, ballots.where(F.col("seen").isNull())),
-            _session_change(store, _pieces(ballots, gap_seconds), gap_seconds),
+            Append(STRETCHES, _merge(_pieces(ballots, gap_seconds), gap_seconds)),
         )
 
     votes = Source(spark, source_dir).stream(VOTES, pace.batch_bytes).select(*BALLOT_KEY)
-    run_stream(SESSIONS.name, votes, store, write_batch, pace, lambda batch: batch.groupBy(*BALLOT_KEY).count())
-    return store.read_or_empty(SESSIONS).drop("last_month")
+    run_stream(STRETCHES.name, votes, store, write_batch, pace, lambda batch: batch.groupBy(*BALLOT_KEY).count())
+    return _merge(store.read_or_empty(STRETCHES), gap_seconds)
 
 
 def _pieces(ballots: DataFrame, gap_seconds: int) -> DataFrame:
@@ -71,19 +68,6 @@ def _pieces(ballots: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _session_change(store: Store, pieces: DataFrame, gap_seconds: int) -> Replace:
-    """Merge the pieces with those stored sessions of their viewers that are recent enough to touch them."""
-    if not store.has(SESSIONS):
-        return Replace(SESSIONS, _merge(pieces, gap_seconds))
-    earliest_month = pieces.agg(month_of(F.min("first_vote") - seconds(gap_seconds))).first()[0]
-    recent = store.read(SESSIONS).where(F.col("last_month") >= earliest_month)
-    viewers = pieces.select("viewerid").distinct()
-    reopened = recent.join(viewers, "viewerid", "left_semi")
-    merged = stage(_merge(union_all([reopened, pieces]), gap_seconds))
-    months = partitions_of(SESSIONS, reopened.unionByName(merged))
-    return Replace(SESSIONS, recent.join(viewers, "viewerid", "left_anti").unionByName(merged), months)
-
-
 def _merge(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """Join each viewer's spans that overlap or lie within the gap of one another."""
     timeline = Window.partitionBy("viewerid").orderBy("first_vote")
@@ -97,7 +81,6 @@ def _merge(spans: DataFrame, gap_seconds: int) -> DataFrame:
             F.max("last_vote").alias("last_vote"),
             F.sum("vote_rows").alias("vote_rows"),
             F.sum("ballots").alias("ballots"),
-            month_of(F.max("last_vote")).alias("last_month"),
         )
         .drop("session")
     )

@@ -1,8 +1,9 @@
 """Running totals over the stream of votes.
 
-The leaderboard and the traffic are streaming aggregations, whose changed rows are upserted. The other two
+The leaderboard is a streaming aggregation, whose changed rows are upserted. The wide rows and the income
 must join the votes to their viewers first, and a stream with state can neither split a hot join key nor
-aggregate ahead of the join. So they add each micro-batch's totals to the stored ones.
+aggregate ahead of the join. So they add each micro-batch's totals to the stored ones. The traffic would
+hold every minute in its state for ever, so it appends each micro-batch's counts.
 
 Viewers and categories are read as they are when a stream starts.
 """
@@ -22,7 +23,7 @@ from tallyhouse.schema.source import AGEGROUP, AUDIENCE, EDITION, VIEWERCATEGORY
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Replace, Store, in_partitions, partitions_of
+from tallyhouse.sources.store import Append, Replace, Store, in_partitions, partitions_of
 from tallyhouse.streaming.runner import CATCH_UP, Pace, last_batch, run_stream
 
 STANDINGS = Table(
@@ -61,6 +62,7 @@ COUNTY_INCOME = Table(
     key=("edition_year", "countyid"),
 )
 
+# A minute has a row for each micro-batch that brought votes of it.
 TRAFFIC_BY_MINUTE = Table(
     "traffic_by_minute",
     (
@@ -70,7 +72,6 @@ TRAFFIC_BY_MINUTE = Table(
         Field("scored_rows", "bigint"),
         Field("points", "bigint"),
     ),
-    key=("minute", "votemode"),
 )
 
 
@@ -158,22 +159,20 @@ def stream_vote_traffic(
 
     The stream counts each vote once, into its minute. The overlapping windows are added up from those.
     """
-    by_minute = (
-        Source(spark, source_dir)
-        .stream(VOTES, pace.batch_bytes)
-        .groupBy(F.window("votedate", "1 minute").start.alias("minute"), "votemode")
-        .agg(
+    votes = Source(spark, source_dir).stream(VOTES, pace.batch_bytes).select("votedate", "votemode", "vote")
+    store = Store(spark, store_dir)
+
+    def by_minute(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.window("votedate", "1 minute").start.alias("minute"), "votemode").agg(
             F.count("*").alias("vote_rows"),
             F.count("vote").alias("scored_rows"),
             F.sum(F.zeroifnull("vote")).alias("points"),
         )
-    )
-    store = Store(spark, store_dir)
 
-    def write_batch(changed: DataFrame) -> None:
-        store.write(upsert_into(store, TRAFFIC_BY_MINUTE, changed))
+    def write_batch(added: DataFrame) -> None:
+        store.write(Append(TRAFFIC_BY_MINUTE, added))
 
-    run_stream(TRAFFIC_BY_MINUTE.name, by_minute, store, write_batch, pace)
+    run_stream(TRAFFIC_BY_MINUTE.name, votes, store, write_batch, pace, by_minute)
     window = F.window("minute", f"{window_minutes:d} minutes", "1 minute")
     in_windows = store.read_or_empty(TRAFFIC_BY_MINUTE).withColumn("window_start", window.start).drop("minute")
     return add_up([in_windows], ["window_start", "votemode"])

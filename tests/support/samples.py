@@ -1,4 +1,4 @@
-"""Two contests as plain rows. Every name, vote and corrupt record in them is made up for the tests."""
+"""Three contests as plain rows. Every name, vote and corrupt record in them is made up for the tests."""
 
 import json
 from datetime import datetime, timedelta
@@ -30,6 +30,57 @@ def small_contest(**replaced):
     return {**tables, **replaced}
 
 
+FINAL, MINUTE_LATER, NEW_YEAR = at("2021-05-22 21:00:00"), at("2021-05-22 21:01:00"), at("2022-01-01 00:00:00")
+SECOND_FINAL, THIRD_FINAL = at("2022-05-28 21:00:00"), at("2023-05-27 21:00:00")
+
+
+def worked_contest():
+    """Fourteen votes with ties, nulls, strangers and latecomers, for results that are worked out by hand."""
+    return small_contest(
+        county=[(1, "Dublin"), (2, "Cork"), (3, None)],
+        participants=[("Ann", 1), ("Bo", 2), ("Cy", None), ("ann", 3)],
+        viewers=[(1, 1, 1, 2), (2, 1, 1, 1), (3, 2, 2, 2), (4, None, None, 2)],
+        votes=[
+            (1, FINAL, "Phone", 5, 2021, "Ann"),
+            (1, FINAL, "Phone", 3, 2021, "Bo"),
+            (1, FINAL, "Phone", 3, 2021, "Cy"),
+            (1, MINUTE_LATER, "Web", 1, 2021, "Ann"),
+            (2, FINAL, "Phone", 3, 2021, "Ann"),
+            (2, FINAL, "Phone", 4, 2021, "Bo"),
+            (2, FINAL, "Phone", 3, 2021, "ann"),
+            (3, NEW_YEAR, "Facebook", 2, 2021, "Bo"),
+            (3, NEW_YEAR, "Facebook", None, 2021, "Ann"),
+            (1, SECOND_FINAL, "Phone", 4, 2022, "Ann"),
+            (4, THIRD_FINAL, None, 2, 2022, "Bo"),
+            (9, THIRD_FINAL, "Web", 5, 2022, "Ann"),
+            (3, THIRD_FINAL, "Web", 1, 2023, "Nobody"),
+            (3, THIRD_FINAL, "Web", 1, None, "Bo"),
+        ],
+        participant_feed=[
+            (1, MINUTE_LATER, "Ann", 3),
+            *[(2, MINUTE_LATER, "Ann", 2)] * 2,
+            (3, NEW_YEAR, "Ann", 2),
+            (4, SECOND_FINAL, "Ann", None),
+            (5, FINAL, "Cy", None),
+            (6, FINAL, "bo", 1),
+            (7, THIRD_FINAL, "Bo", 1),
+        ],
+        viewer_feed=[
+            (1, FINAL, 3, '{"age_group": 1, "county": 1, "category": 2}'),
+            (2, FINAL, 9, '{"age_group": 2, "note": {"a": 1, "a": 2}}'),
+            (3, FINAL, 3, '{"county": 2, "county": 2}'),
+        ],
+        vote_feed=[
+            fed_vote(1, partname="Ann"),
+            fed_vote(2, partname="Ann", viewerid=3, vote=None),
+            fed_vote(3, partname="ann"),
+            fed_vote(4, partname="Cy", edition_year=None),
+            fed_vote(5, vote=6),
+            fed_vote(6, partname="Ann", vote=1),
+        ],
+    )
+
+
 def fed_vote(feed_id, batch_id=1, **changed):
     """A row of the vote feed that the small contest accepts, unless changed."""
     fields = {

@@ -93,6 +93,13 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def scanned_rows(frame):
+    """Run a query without shuffles, and return how many rows it read from files."""
+    frame.collect()
+    scans = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -175,9 +175,17 @@ def test_corrections_can_be_applied_twice(spark, make_source, store_dir, stored,
 
 def test_the_dropped_column_is_gone_from_the_files(spark, small_source, store_dir):
     first = rows_of(votes_schema_change(spark, small_source, store_dir))
+    assert spark.read.parquet(f"{store_dir}/votes").count() == len(SMALL["votes"])
     again = votes_schema_change(spark, small_source, store_dir)
     assert_rows(again, first)
-    assert "viewerid" not in spark.read.option("mergeSchema", True).parquet(*again.inputFiles()).columns
+    assert "viewerid" not in spark.read.option("mergeSchema", True).parquet(f"{store_dir}/votes").columns
+
+
+def test_dropping_the_viewer_leaves_the_files_of_earlier_runs_and_says_so(spark, small_source, store_dir, caplog):
+    source_load(spark, small_source, store_dir)
+    votes_schema_change(spark, small_source, store_dir)
+    assert_rows(Store(spark, store_dir, version=1).read(VOTES), SMALL["votes"])
+    assert "may name viewers" in caplog.text
 
 
 def test_ballots_are_stored_with_their_scores(spark, small_source, store_dir, stored):
@@ -186,12 +194,11 @@ def test_ballots_are_stored_with_their_scores(spark, small_source, store_dir, st
     assert (len(scores), scores[1], scores[3]) == (7, {"Ann": 5, "Bo": 2}, {"Bo": None})
 
 
-def test_the_maps_of_long_ballots_are_split_without_loss(spark, odd_source, store_dir, stored):
-    numbered = ballot_surrogate_keys(spark, odd_source, store_dir, entries_per_row=3)
-    assert stored(BALLOTS).count() > numbered.count()
-    entries = stored(BALLOTS).join(numbered, ["ballot_no", "viewerid", "votedate"])
-    expected = sql_rows(odd_source, "select viewerid, votedate, partname, vote from votes")
-    assert_rows(entries.selectExpr("viewerid", "votedate", "explode(scores)"), expected)
+def test_a_very_long_ballot_is_stored_as_one_whole_map(spark, make_source, store_dir, stored):
+    scores = {f"act {number}": number % 5 + 1 for number in range(10_001)}
+    votes = [(1, NOON, "Web", score, 2023, name) for name, score in scores.items()]
+    ballot_surrogate_keys(spark, make_source(votes=votes), store_dir)
+    assert rows_of(stored(BALLOTS)) == [(1, 1, NOON, scores)]
 
 
 def test_only_the_chosen_editions_are_reloaded(spark, small_source, make_source, store_dir):

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyhouse.operators.merges import add_counts, judge_inserts, reconcile_column, update_from, upsert
+from tallyhouse.operators.merges import judge_inserts, reconcile_column, update_from, upsert
 from tests.support.tables import assert_rows
 
 
@@ -39,10 +39,3 @@ def test_reconciling_needs_two_different_values(pairs):
     reconciled = reconcile_column(target, pairs(("a", None), ("b", 2), ("c", 3), ("d", 0)), ["name"], "n")
     assert_rows(reconciled.select("name", "n"), [("a", 1), ("b", None), ("c", 3), ("d", 0), ("e", 5)])
     assert_rows(reconciled.where("was_changed").select("name", "old_n"), [("d", 4)])
-
-
-def test_added_counts_keep_the_stored_attributes(spark):
-    shape = "name string, n bigint, label string"
-    stored = spark.createDataFrame([("a", 1, None), ("b", 2, "old")], shape)
-    added = spark.createDataFrame([("a", 4, "new"), ("c", 0, "new")], shape)
-    assert_rows(add_counts(stored, added, ["name"], "n"), [("a", 5, None), ("b", 2, "old"), ("c", 0, "new")])

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.schema.spec import Field, Table
+from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.staging import Passes, stage, stage_all, staging_scope, work_dir
 from tallyhouse.sources.store import Append, CreateIfAbsent, Replace, Store
 from tests.support.tables import assert_rows
@@ -124,17 +125,29 @@ def test_an_earlier_version_can_be_read_but_not_continued(spark, store, rows):
         Store(spark, store.path, version=3)
 
 
-def test_compacting_gathers_appends_and_rewrites_no_row_twice(store, rows):
-    partitions, folders = store.folders(SALES), []
-    for year in range(5):
-        store.write(Append(LOG, rows((year, "a"))))
+def test_compacting_keeps_the_number_of_folders_logarithmic(store, rows):
+    untouched, folders = store.folders(SALES), []
+    for number in range(5):
+        store.write(Append(LOG, rows((number, "a"))), Append(SALES, rows((9, str(number)))))
         store.compact(after=2)
         store.publish()
-        folders.append(store.folders(LOG))
-    assert list(map(len, folders)) == [1, 1, 2, 2, 3]
-    assert folders[-1][0] == folders[1][0]
-    assert_rows(published(store, LOG), [(year, "a") for year in range(5)])
-    assert store.folders(SALES) == partitions
+        folders.append((len(store.folders(LOG)), len(store.folders(SALES)) - len(untouched)))
+    assert folders == [(count, count) for count in (1, 1, 2, 2, 2)]
+    assert_rows(published(store, LOG), [(number, "a") for number in range(5)])
+    assert_rows(published(store).where("year = 9"), [(9, str(number)) for number in range(5)])
+    assert store.folders(SALES)[: len(untouched)] == untouched
+
+
+@pytest.mark.parametrize("versions", [2, 7, 8, 5000])
+def test_opening_an_old_store_takes_few_looks(spark, store, monkeypatch, versions):
+    (first,) = Path(store.path, "_manifests").glob("*.json")
+    for version in range(2, versions + 1):
+        first.with_name(f"{version:010d}.json").hardlink_to(first)
+    looks, exists = [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "exists", lambda files, path: looks.append(path) or exists(files, path))
+    monkeypatch.delattr(FileSystem, "names")
+    assert Store(spark, store.path).version == versions
+    assert len(looks) <= 2 * versions.bit_length() + 1
 
 
 def test_reading_an_absent_table_says_which(store):
