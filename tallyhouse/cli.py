@@ -13,6 +13,7 @@ from tallyhouse.functions.pricing import Tariff, tariff_from_json
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.session import build_session, local_settings
+from tallyhouse.sources.snapshots import SourceChanged
 from tallyhouse.sources.staging import staging_scope
 from tallyhouse.sources.store import MissingTable
 from tallyhouse.streaming.runner import CATCH_UP, Pace
@@ -75,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     with staging_scope(spark):
         try:
             result = JOBS[job](spark, **options)
-        except (ConstraintViolation, MissingTable) as problem:
+        except (ConstraintViolation, MissingTable, SourceChanged) as problem:
             raise SystemExit(f"tallyhouse {job}: {problem}") from problem
         if output:
             result.write.parquet(output)

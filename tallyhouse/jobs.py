@@ -3,12 +3,12 @@
 from tallyhouse.plans import ad_hoc
 from tallyhouse.plans.analytics import audience, duels, estimates, rankings, scoring
 from tallyhouse.plans.integrity import audit_sample, bursts, outliers, rings
-from tallyhouse.plans.loading import bulk, layout, participants, viewers, votes
+from tallyhouse.plans.loading import bulk, layout, lookup, participants, viewers, votes
 from tallyhouse.plans.models import following, habits, scores
 from tallyhouse.plans.quality import checks, overview, reconciliation, store_audits
 from tallyhouse.plans.reports import from_source, from_warehouse
 from tallyhouse.plans.serving import document_search, documents, extract, wide_rows
-from tallyhouse.plans.warehouse import build, incremental, refresh
+from tallyhouse.plans.warehouse import build, corrections, deliveries, incremental, refresh
 from tallyhouse.streaming import feeds, sessions, totals
 
 _ALL = (
@@ -25,6 +25,7 @@ _ALL = (
     participants.participant_county_history,
     participants.votes_by_county_as_of,
     layout.votes_partitioned_write,
+    lookup.participant_votes_lookup,
     layout.votes_schema_change,
     layout.ballot_surrogate_keys,
     layout.edition_totals,
@@ -36,6 +37,10 @@ _ALL = (
     build.fact_votes_summary_build,
     build.fact_county_votes_build,
     incremental.fact_votes_incremental_merge,
+    corrections.warehouse_county_correction,
+    corrections.warehouse_viewer_restatement,
+    corrections.fact_votes_reprice,
+    deliveries.incremental_refresh,
     refresh.full_refresh,
     refresh.full_refresh_with_restart,
     # Reports

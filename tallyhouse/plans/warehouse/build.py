@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import Tariff, tariff_to_json
-from tallyhouse.operators.constraints import repeated_keys, require_none, split_by_fault
+from tallyhouse.operators.constraints import repeated_keys, require_none
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.quality.checks import check_required
 from tallyhouse.plans.selections import SomeEditions
-from tallyhouse.plans.warehouse.dimensions import write_dimensions
-from tallyhouse.plans.warehouse.facts import count_votes, counted_facts, judge_fact, summary_fact
-from tallyhouse.schema.source import SOURCE_TABLES, VIEWERS, VOTES
+from tallyhouse.plans.warehouse.basis import Basis, note_votes, write_members
+from tallyhouse.plans.warehouse.dimensions import copy_lookups, long_names, place_participants
+from tallyhouse.plans.warehouse.facts import count_votes, counted_facts, groups_of, summary_change, write_fact
+from tallyhouse.schema.source import COUNTY, PARTICIPANTS, SOURCE_TABLES, VIEWERS, VOTES
 from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import (
+    COUNTED_COUNTY,
     DIM_COUNTY,
     DIM_PARTICIPANT,
     DIMENSIONS,
@@ -23,13 +25,12 @@ from tallyhouse.schema.warehouse import (
     FACT_VOTES,
     FACT_VOTES_SUMMARY,
     FACTS,
-    LONG_NAMES,
     MERGED_VOTES,
 )
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Replace, Store, Tables
+from tallyhouse.sources.store import Store, Tables
 
 
 def rebuild(
@@ -43,37 +44,56 @@ def rebuild(
 
     Other facts that it held are rebuilt too, and everything is published in one step, so that all tables
     always agree on the generated county keys. Groups with a null key or a missing dimension member go to
-    each fact's quarantine table. The warehouse keeps its `tariff` until it is given another, and notes
-    which version of the stored votes it has counted.
+    each fact's quarantine table. The warehouse keeps its `tariff` until it is given another. One of all
+    editions also records what it has counted, so that it can be changed later without a rebuild.
     """
     warehouse = Store(source.spark, warehouse_dir)
     facts = {*facts, *filter(warehouse.has, FACTS)}
-    if FACT_VOTES_SUMMARY in facts:
-        facts.add(FACT_VOTES)
     if tariff is not None:
         warehouse.notes["tariff"] = tariff_to_json(tariff)
-    for table in (*DIMENSIONS, LONG_NAMES, MERGED_VOTES):
+    for table in (*DIMENSIONS, COUNTED_COUNTY, MERGED_VOTES):
         warehouse.drop(table)
-    if facts:
-        _write_dimensions_and_facts(source if years is None else SomeEditions(source, years), warehouse, facts)
-    else:
-        write_dimensions(source, warehouse)
-    warehouse.publish(built_from=source.snapshot(VOTES))
+
+    def count() -> DataFrame | None:
+        votes = note_votes(source, warehouse) if years is None else SomeEditions(source, years).read(VOTES)
+        return _count_for(facts, votes, source) if facts else None
+
+    steps = [
+        count,
+        partial(copy_lookups, source, warehouse),
+        partial(place_participants, warehouse, source.read(PARTICIPANTS), source.read(COUNTY)),
+    ]
+    if years is None:
+        steps.append(partial(write_members, source, warehouse))
+    counts, *_ = run_together(source.spark, steps)
+    run_together(
+        source.spark, [lambda: _write_facts(warehouse, facts, counts), lambda: warehouse.write(long_names(warehouse))]
+    )
+    warehouse.publish()
     return warehouse
 
 
 def open_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, *facts: Table, years: Collection[int] | None = None
 ) -> Store:
-    """Open the warehouse in `warehouse_dir`, first building it from the source if it lacks one of `facts`.
+    """Open the warehouse in `warehouse_dir` with at least `facts`, building it from the source if there is none.
 
-    Without a folder, the warehouse serves only the caller. It is then built from just the editions in
-    `years`, if the caller says that it needs no others.
+    A fact that an existing warehouse lacks is added from the votes that it has counted, merged ones included,
+    and no stored table is replaced. Without a folder, the warehouse serves only the caller. It is then built
+    from just the editions in `years`, if the caller says that it needs no others.
     """
     warehouse = Store(spark, warehouse_dir)
-    if all(warehouse.has(fact) for fact in facts):
-        return warehouse
-    return rebuild(Source(spark, source_dir), warehouse.path, facts, years=None if warehouse_dir else years)
+    if not warehouse.has(DIM_PARTICIPANT):
+        return rebuild(Source(spark, source_dir), warehouse.path, facts, years=None if warehouse_dir else years)
+    if missing := {fact for fact in facts if not warehouse.has(fact)}:
+        if FACT_VOTES_SUMMARY in missing and warehouse.has(FACT_VOTES):
+            warehouse.write(summary_change(warehouse))
+            missing.remove(FACT_VOTES_SUMMARY)
+        if missing:
+            basis = Basis(warehouse)
+            _write_facts(warehouse, missing, _count_for(missing, basis.read(VOTES), basis))
+        warehouse.publish()
+    return warehouse
 
 
 def warehouse_build(
@@ -143,30 +163,16 @@ def fact_county_votes_build(spark: SparkSession, source_dir: str, warehouse_dir:
     )
 
 
-def summary_change(warehouse: Store, years: Collection[int] | None = None) -> Replace:
-    """The change that derives the summary fact, or just some of its editions, from the stored main fact."""
-    return Replace(FACT_VOTES_SUMMARY, summary_fact(warehouse.read(FACT_VOTES), warehouse.read(DIM_COUNTY)), years)
+def _count_for(facts: Collection[Table], votes: DataFrame, members: Tables) -> DataFrame:
+    participants = members.read(PARTICIPANTS) if FACT_COUNTY_VOTES in facts else None
+    return stage(count_votes(votes, members.read(VIEWERS), participants))
 
 
-def count_beside_dimensions(votes: DataFrame, source: Tables, warehouse: Store, facts: Collection[Table]) -> DataFrame:
-    """Stage the counts of `votes` for `facts`, and meanwhile bring the dimensions up to date."""
-    counts, _ = run_together(
-        source.spark,
-        [lambda: stage(count_votes(votes, source.read(VIEWERS), facts)), lambda: write_dimensions(source, warehouse)],
-    )
-    return counts
-
-
-def _write_dimensions_and_facts(source: Tables, warehouse: Store, facts: Collection[Table]) -> None:
-    counts = count_beside_dimensions(source.read(VOTES), source, warehouse, facts)
-
-    def write_fact(fact: Table) -> None:
-        sound, faulty = split_by_fault(judge_fact(counts, fact, source, warehouse))
-        warehouse.write(Replace(fact, sound), Replace(fact.quarantine, faulty))
-        if fact is FACT_VOTES and FACT_VOTES_SUMMARY in facts:
-            warehouse.write(summary_change(warehouse))
+def _write_facts(warehouse: Store, facts: Collection[Table], counts: DataFrame) -> None:
+    def write(fact: Table) -> None:
+        write_fact(warehouse, fact, groups_of(counts, fact), with_summary=FACT_VOTES_SUMMARY in facts)
 
-    run_together(source.spark, [partial(write_fact, fact) for fact in counted_facts(facts)])
+    run_together(warehouse.spark, [partial(write, fact) for fact in counted_facts(facts)])
 
 
 def _with_county_name(warehouse: Store, table: Table) -> DataFrame:

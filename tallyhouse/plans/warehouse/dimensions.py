@@ -4,12 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import type_violations
+from tallyhouse.operators.merges import upsert
 from tallyhouse.operators.relational import union_all
-from tallyhouse.schema.source import AGEGROUP, COUNTY, EDITION, PARTICIPANTS, VIEWERCATEGORY
-from tallyhouse.schema.spec import Table
-from tallyhouse.schema.warehouse import DIM_AGE, DIM_CATEGORY, DIM_COUNTY, DIM_EDITION, DIM_PARTICIPANT, LONG_NAMES
-from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Append, Store, Tables
+from tallyhouse.schema.source import AGEGROUP, COUNTY, EDITION, VIEWERCATEGORY
+from tallyhouse.schema.warehouse import (
+    COUNTED_COUNTY,
+    DIM_AGE,
+    DIM_CATEGORY,
+    DIM_COUNTY,
+    DIM_EDITION,
+    DIM_PARTICIPANT,
+    DIMENSIONS,
+    LONG_NAMES,
+)
+from tallyhouse.sources.store import Replace, Store, Tables
+
+_COPIED = {DIM_EDITION: EDITION, DIM_AGE: AGEGROUP, DIM_CATEGORY: VIEWERCATEGORY, COUNTED_COUNTY: COUNTY}
 
 
 def county_dimension(participants: DataFrame, county: DataFrame, first_key: int = 1) -> DataFrame:
@@ -29,32 +39,34 @@ def participant_dimension(participants: DataFrame, county: DataFrame, dim_county
     return named.join(dim_county, "countyname", "left").select(participants.columns)
 
 
-def write_dimensions(source: Tables, warehouse: Store) -> None:
-    """Add the members that the five dimensions lack, and list their values that are longer than declared.
-
-    Stored members stay as they are, so the county keys in stored facts keep their meaning.
-    """
+def copy_lookups(source: Tables, warehouse: Store) -> None:
+    """Take over the source's editions, age groups, categories and counties. Members it has dropped stay."""
+    changes = []
+    for table, origin in _COPIED.items():
+        members = source.read(origin).select(origin.columns).toDF(*table.columns)
+        if warehouse.has(table):
+            members = upsert(warehouse.read(table), members, table.key)
+        changes.append(Replace(table, members))
+    warehouse.write(*changes)
 
-    def missing(dimension: Table, origin: Table) -> DataFrame:
-        members = source.read(origin).select(origin.columns).toDF(*dimension.columns)
-        if not warehouse.has(dimension):
-            return members
-        natural_key = ["countyname"] if dimension is DIM_COUNTY else list(dimension.key)
-        return members.join(warehouse.read(dimension), natural_key, "left_anti").select(dimension.columns)
 
-    copied = {DIM_EDITION: EDITION, DIM_AGE: AGEGROUP, DIM_CATEGORY: VIEWERCATEGORY}
-    added = {dimension: missing(dimension, origin) for dimension, origin in copied.items()}
-    newcomers, keys_taken = missing(DIM_PARTICIPANT, PARTICIPANTS), 0
+def place_participants(warehouse: Store, participants: DataFrame, county: DataFrame) -> None:
+    """Write the county and participant dimensions for all `participants`. A county name that stays keeps its key."""
+    counties = county_dimension(participants, county)
     if warehouse.has(DIM_COUNTY):
-        newcomers, keys_taken = stage(newcomers), warehouse.read(DIM_COUNTY).count()
-    added[DIM_COUNTY] = county_dimension(newcomers, missing(DIM_COUNTY, COUNTY), keys_taken + 1)
-    warehouse.write(*(Append(dimension, members) for dimension, members in added.items()))
-
-    counties = warehouse.read(DIM_COUNTY)
-    added |= {DIM_COUNTY: counties.where(F.col("countyid") > keys_taken), DIM_PARTICIPANT: newcomers}
-    long_names = union_all(
-        type_violations(members, dimension.fields, row_key=[]).select(F.lit(dimension.name).alias("table_name"), "*")
-        for dimension, members in added.items()
-    )
-    keyed = participant_dimension(newcomers, source.read(COUNTY), counties)
-    warehouse.write(Append(DIM_PARTICIPANT, keyed), Append(LONG_NAMES, long_names))
+        known = warehouse.read(DIM_COUNTY)
+        next_key = (known.agg(F.max("countyid")).first()[0] or 0) + 1
+        added = county_dimension(participants, county.join(known, "countyname", "left_anti"), next_key)
+        counties = known.join(counties, "countyname", "left_semi").unionByName(added)
+    warehouse.write(Replace(DIM_COUNTY, counties))
+    keyed = participant_dimension(participants.toDF(*DIM_PARTICIPANT.columns), county, warehouse.read(DIM_COUNTY))
+    warehouse.write(Replace(DIM_PARTICIPANT, keyed))
+
+
+def long_names(warehouse: Tables) -> Replace:
+    """The change that lists the dimensions' values that are longer than declared."""
+    found = [
+        type_violations(warehouse.read(table), table.fields, []).select(F.lit(table.name).alias("table_name"), "*")
+        for table in DIMENSIONS
+    ]
+    return Replace(LONG_NAMES, union_all(found))

@@ -1,85 +1,89 @@
-"""The three facts of the star schema, from one pass over the votes.
-
-Votes are counted before they meet the participants, so the favourite's share of them never matters.
-"""
+"""The three facts of the star schema, from one pass over the votes."""
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, tariff_from_json, unit_price
-from tallyhouse.operators.constraints import FAULT, with_fault
-from tallyhouse.schema.source import PARTICIPANTS
+from tallyhouse.operators.constraints import FAULT, split_by_fault, with_fault
+from tallyhouse.operators.merges import add_up
+from tallyhouse.operators.relational import present
 from tallyhouse.schema.spec import Table
-from tallyhouse.schema.warehouse import DIM_PARTICIPANT, FACT_COUNTY_VOTES, FACT_VOTES, FACT_VOTES_SUMMARY
-from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Store, Tables
-
-# The columns by which votes are counted for each fact that is built from single votes.
-_GRAINS = {
-    FACT_VOTES: FACT_VOTES.key,
-    FACT_COUNTY_VOTES: ("editionyear", "participantname", "viewercat", "viewercounty"),
-}
-
-
-def count_votes(votes: DataFrame, viewers: DataFrame, facts: Collection[Table]) -> DataFrame:
-    """Count registered viewers' scored votes for all of `facts` at once. `fact` says which a row is for."""
-    grains = [_GRAINS[fact] for fact in counted_facts(facts)]
-    columns = list(dict.fromkeys(column for grain in grains for column in grain))
-    by_county = F.grouping("viewercounty") == 0 if FACT_COUNTY_VOTES in facts else F.lit(False)
-    described = votes.join(viewers, "viewerid").withColumnsRenamed(
-        {
-            "edition_year": "editionyear",
-            "partname": "participantname",
-            "category": "viewercat",
-            "age_group": "vieweragegrp",
-            "county": "viewercounty",
-        }
-    )
-    return described.groupingSets(grains, *columns).agg(
-        F.count("vote").alias("totalvotes"),
-        F.when(by_county, FACT_COUNTY_VOTES.name).otherwise(FACT_VOTES.name).alias("fact"),
-    )
-
+from tallyhouse.schema.warehouse import DIM_COUNTY, DIM_PARTICIPANT, FACT_COUNTY_VOTES, FACT_VOTES, FACT_VOTES_SUMMARY
+from tallyhouse.sources.store import Replace, Store
 
-def counted_facts(facts: Collection[Table]) -> list[Table]:
-    """Those of `facts` that are built from single votes and not from another fact."""
-    return [fact for fact in _GRAINS if fact in facts]
+# The columns by which votes are counted for each fact that is built from single votes, and what is counted.
+GRAINS = {FACT_VOTES: FACT_VOTES.key, FACT_COUNTY_VOTES: ("editionyear", "participantname", "viewercategory")}
+MEASURES = ("totalvotes", "voterows")
 
 
-def judge_fact(counts: DataFrame, fact: Table, source: Tables, warehouse: Store) -> DataFrame:
-    """Turn the result of `count_votes` into one fact's rows, with the `fault` that keeps a row out.
+def count_votes(
+    votes: DataFrame, viewers: DataFrame, participants: DataFrame | None = None, weight: Column | int = 1
+) -> DataFrame:
+    """Count the `totalvotes` and `voterows` of `viewers` by the main fact's key, each vote with `weight`.
 
-    Grouping has made the fact's key unique, and the join with the participants settles name and county.
+    Given the `participants`, it also counts those from their own counties, as `homevotes` and `homerows`.
     """
+    described, scored = votes.join(viewers, "viewerid"), present("vote")
+    counted = {"totalvotes": scored, "voterows": F.lit(True)}
+    if participants is not None:
+        # Source ids decide what is home: two counties of one name share a generated key, but not their viewers.
+        # With the county in the join key, a favourite's votes do not meet in one task.
+        homes = participants.select("partname", F.col("countyid").alias("county"), F.lit(True).alias("home"))
+        described = described.join(homes, ["partname", "county"], "left")
+        counted |= {"homevotes": F.col("home") & scored, "homerows": F.col("home")}
+    groups = described.groupBy("edition_year", "partname", "votemode", "category", "age_group")
+    sums = [F.sum(F.when(condition, weight).otherwise(0)) for condition in counted.values()]
+    return groups.agg(*sums).toDF(*FACT_VOTES.key, *counted)
+
+
+def counted_facts(facts: Collection[Table]) -> list[Table]:
+    """The facts that must be counted from single votes for `facts`. The summary follows from the main fact."""
+    return [fact for fact in GRAINS if fact in facts or (fact is FACT_VOTES and FACT_VOTES_SUMMARY in facts)]
+
+
+def groups_of(counts: DataFrame, fact: Table) -> DataFrame:
+    """The result of `count_votes` at the grain of one fact."""
     if fact is FACT_VOTES:
-        return _main_fact(counts, warehouse)
-    return _home_county_fact(counts, source.read(PARTICIPANTS), warehouse)
+        return counts.select(*FACT_VOTES.key, *MEASURES)
+    at_home = counts.where((F.col("homerows") != 0) | (F.col("homevotes") != 0))
+    groups = at_home.select("editionyear", "participantname", "viewercat", "homevotes", "homerows")
+    return add_up([groups.toDF(*GRAINS[fact], *MEASURES)], GRAINS[fact])
 
 
-def summary_fact(fact_votes: DataFrame, dim_county: DataFrame) -> DataFrame:
-    """Add the main fact up over viewer category and name the county. Participants without one drop out."""
-    named = fact_votes.join(dim_county, "countyid")
-    return named.groupBy(*FACT_VOTES_SUMMARY.key).agg(F.sum("totalvotes").alias("totalvotes"))
+def judge_groups(groups: DataFrame, fact: Table, warehouse: Store) -> DataFrame:
+    """Turn known participants' groups into a fact's rows, with the `fault` that keeps a row out."""
+    if fact is FACT_COUNTY_VOTES:
+        keyed = groups.join(warehouse.read(DIM_PARTICIPANT), "participantname")
+        return with_fault(keyed.select(fact.columns), fact.trusting(*DIM_PARTICIPANT.columns), warehouse)
+    # Judging comes first, so that the quarantine takes only its own few rows into the one large join.
+    judged = with_fault(priced(groups, warehouse), fact.without("countyid").trusting("participantname"), warehouse)
+    return judged.join(warehouse.read(DIM_PARTICIPANT), "participantname").select(*fact.columns, FAULT)
 
 
-def _main_fact(counts: DataFrame, warehouse: Store) -> DataFrame:
+def priced(groups: DataFrame, warehouse: Store) -> DataFrame:
+    """Set `voteincome` by the warehouse's tariff."""
     tariff = tariff_from_json(warehouse.notes["tariff"]) if "tariff" in warehouse.notes else TARIFF_BY_PERIOD
-    groups = _counts_for(counts, FACT_VOTES).withColumn("voteincome", unit_price("editionyear", "votemode", tariff))
-    # Judging comes first, so that the quarantine takes only its own few rows into the one large join.
-    judged = with_fault(groups, FACT_VOTES.without("countyid").trusting("participantname"), warehouse)
-    return judged.join(warehouse.read(DIM_PARTICIPANT), "participantname").select(*FACT_VOTES.columns, FAULT)
+    return groups.withColumn("voteincome", unit_price("editionyear", "votemode", tariff))
+
 
+def write_fact(
+    warehouse: Store, fact: Table, groups: DataFrame, with_summary: bool, years: Collection[int] | None = None
+) -> None:
+    """Replace a fact, or just its editions `years`, and its quarantine with `groups`. The summary may follow."""
+    sound, faulty = split_by_fault(judge_groups(groups, fact, warehouse))
+    warehouse.write(Replace(fact, sound, years), Replace(fact.quarantine, faulty))
+    if fact is FACT_VOTES and with_summary:
+        warehouse.write(summary_change(warehouse, years))
 
-def _home_county_fact(counts: DataFrame, participants: DataFrame, warehouse: Tables) -> DataFrame:
-    # Source ids decide what is home: two counties of one name share a generated key, but not their viewers.
-    homes = participants.select(F.col("partname").alias("participantname"), F.col("countyid").alias("viewercounty"))
-    at_home = _counts_for(counts, FACT_COUNTY_VOTES).join(homes, ["participantname", "viewercounty"], "left_semi")
-    groups = at_home.drop("viewercounty").withColumnRenamed("viewercat", "viewercategory")
-    keyed = stage(groups).join(warehouse.read(DIM_PARTICIPANT), "participantname")
-    return with_fault(keyed, FACT_COUNTY_VOTES.trusting(*DIM_PARTICIPANT.columns), warehouse)
 
+def summary_change(warehouse: Store, years: Collection[int] | None = None) -> Replace:
+    """The change that derives the summary fact, or just some of its editions, from the stored main fact."""
+    return Replace(FACT_VOTES_SUMMARY, summary_fact(warehouse.read(FACT_VOTES), warehouse.read(DIM_COUNTY)), years)
 
-def _counts_for(counts: DataFrame, fact: Table) -> DataFrame:
-    return counts.where(F.col("fact") == fact.name).select(*_GRAINS[fact], "totalvotes")
+
+def summary_fact(fact_votes: DataFrame, dim_county: DataFrame) -> DataFrame:
+    """Add the main fact up over viewer category and name the county. Participants without one drop out."""
+    named = fact_votes.join(dim_county, "countyid")
+    return named.groupBy(*FACT_VOTES_SUMMARY.key).agg(F.sum("totalvotes").alias("totalvotes"))

@@ -2,9 +2,10 @@
 
 `countyid` is always the generated key of `dim_county`, never a source id, and always stands for the
 participant's county. `totalvotes` counts the votes that carry a score; it is not a sum of scores.
+`voterows` also counts those without one, and so tells when a group has lost its last vote.
 """
 
-from tallyhouse.schema.source import VIEWERCATEGORY, VOTES
+from tallyhouse.schema.source import COUNTY, PARTICIPANTS, VIEWERCATEGORY, VIEWERS, VOTES
 from tallyhouse.schema.spec import Field, ForeignKey, Table
 
 DIM_EDITION = Table(
@@ -50,6 +51,7 @@ FACT_VOTES = Table(
         Field("totalvotes", "bigint"),
         Field("countyid", "bigint"),
         Field("voteincome", "decimal(10,2)"),
+        Field("voterows", "bigint"),
     ),
     key=("editionyear", "participantname", "votemode", "viewercat", "vieweragegrp"),
     foreign_keys=(
@@ -84,6 +86,7 @@ FACT_COUNTY_VOTES = Table(
         Field("participantname", "string"),
         Field("viewercategory", "bigint"),
         Field("totalvotes", "bigint"),
+        Field("voterows", "bigint"),
     ),
     key=("editionyear", "countyid", "participantname", "viewercategory"),
     foreign_keys=(
@@ -101,4 +104,11 @@ FACTS = (FACT_VOTES, FACT_VOTES_SUMMARY, FACT_COUNTY_VOTES)
 LONG_NAMES = Table("long_names")
 
 # The votes that the facts have taken in since they were last rebuilt.
-MERGED_VOTES = Table("merged_votes", VOTES.fields, key=VOTES.key)
+MERGED_VOTES = Table("merged_votes", VOTES.fields, key=VOTES.key, dated_by="votedate", sort_by=VOTES.sort_by)
+
+# The counties, participants and viewers under which the facts count the votes. The digest is that of the row
+# as the source last gave it, so a correction made in the warehouse lasts until the source itself changes.
+SOURCE_DIGEST = Field("source_digest", "bigint")
+COUNTED_COUNTY = Table("counted_county", COUNTY.fields, key=COUNTY.key)
+COUNTED_PARTICIPANTS = Table("counted_participants", (*PARTICIPANTS.fields, SOURCE_DIGEST), key=PARTICIPANTS.key)
+COUNTED_VIEWERS = Table("counted_viewers", (*VIEWERS.fields, SOURCE_DIGEST), key=VIEWERS.key)

@@ -6,7 +6,7 @@ import pytest
 from tallyhouse.plans.warehouse.build import rebuild
 from tallyhouse.session import build_session
 from tallyhouse.sources.extracts import Source
-from tests.support.samples import odd_contest, small_contest
+from tests.support.samples import odd_contest, small_contest, worked_contest
 from tests.support.tables import write_source
 
 
@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample extracts sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,6 +47,11 @@ def small_source(make_source):
     return make_source(**small_contest())
 
 
+@pytest.fixture(scope="session")
+def worked_source(make_source):
+    return make_source(**worked_contest())
+
+
 @pytest.fixture(scope="session")
 def odd_source(make_source):
     return make_source(**odd_contest())

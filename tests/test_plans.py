@@ -1,20 +1,22 @@
 """Properties of the physical plans that decide whether a job holds up on large, skewed data."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import JOBS
+from tallyhouse.operators.hot_keys import FixedSide, salted_join
 from tallyhouse.operators.merges import update_from
 from tallyhouse.operators.relational import per_key
-from tallyhouse.operators.table_changes import add_counts_to
+from tallyhouse.plans.loading.lookup import votes_of
 from tallyhouse.plans.warehouse.facts import count_votes
-from tallyhouse.schema.source import VIEWERS, VOTES
-from tallyhouse.schema.warehouse import FACT_VOTES, FACTS
+from tallyhouse.schema.source import PARTICIPANTS, VIEWERS, VOTES
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.store import Store
-from tests.support.tables import executed_plan, settings
+from tests.support.samples import at, fed_vote, small_contest
+from tests.support.tables import executed_plan, scanned_rows, settings
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -63,15 +65,21 @@ def test_warehouse_reports_read_only_the_folders_of_their_years(spark, small_sou
 
 def test_all_facts_share_one_scan_of_the_votes(spark, sample_source):
     source = Source(spark, sample_source)
-    assert len(scans_of(executed_plan(count_votes(source.read(VOTES), source.read(VIEWERS), FACTS)), "votes")) == 1
+    assert len(scans_of(executed_plan(count_votes(*map(source.read, (VOTES, VIEWERS, PARTICIPANTS)))), "votes")) == 1
 
 
-def test_a_merge_reads_only_the_editions_that_it_adds_to(spark, small_warehouse):
-    warehouse = Store(spark, small_warehouse)
-    added = spark.createDataFrame([(2023, "Bo", "Web", 2, 1, 1, 1, None)], FACT_VOTES.ddl)
-    change = add_counts_to(warehouse, FACT_VOTES, added, "totalvotes", [2023])
-    (scan,) = scans_of(executed_plan(change.rows), "fact_votes")
-    assert re.search(r"PartitionFilters: \[[^]]*editionyear#\w+ = 2023", scan)
+def test_lookups_by_month_name_and_year_skip_the_other_votes(spark, make_source, store_dir):
+    shows = [at(f"{year}-{month:02d}-01") for year in (2021, 2023) for month in (4, 5)]
+    votes = [(n, show, "Web", 1, show.year, f"act {n % 100}") for show in shows for n in range(20_000)]
+    feed = [fed_vote(n, partname=f"act {n % 100}", votedate=str(shows[3] + timedelta(0, n + 1))) for n in range(20_000)]
+    participants = [(f"act {n}", 1) for n in range(100)]
+    source = make_source(**small_contest(votes=votes, vote_feed=feed, participants=participants))
+    JOBS["votes_insert"](spark, source, store_dir)
+    store = Store(spark, store_dir)
+    assert scanned_rows(store.read_months(VOTES, [202104, 202304]).where("vote = 1").select()) == 40_000
+    assert scanned_rows(store.read(VOTES).where("edition_year = 2021").select()) == 40_000
+    assert votes_of(store, ["act 7"]).count() == 1000
+    assert scanned_rows(votes_of(store, ["act 7"])) <= 10_000
 
 
 def test_a_search_reads_only_the_nested_fields_it_returns(spark, sample_source):
@@ -95,7 +103,32 @@ def lopsided_votes(spark):
 
 def test_a_hot_viewer_is_split_when_facts_are_counted(spark, lopsided_votes):
     viewers = spark.range(30_000).selectExpr("id viewerid", "id % 5 age_group", "id % 7 county", "id % 2 category")
-    assert "skew=true" in executed_plan(count_votes(lopsided_votes, viewers, FACTS))
+    participants = spark.range(100).selectExpr("md5(hex(id)) partname", "id % 7 countyid")
+    assert "skew=true" in executed_plan(count_votes(lopsided_votes, viewers, participants))
+
+
+def rows_by_task(frame):
+    return [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_a_salted_join_spreads_a_hot_key_without_adaptive_execution(spark, lopsided_votes):
+    viewers, is_hot = spark.range(30_000).toDF("viewerid"), F.col("viewerid") == 0
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = rows_by_task(salted_join(lopsided_votes, viewers, ["viewerid"], is_hot, "partname", 64))
+    assert sum(sizes) == 30_000 and max(sizes) < 3000
+
+
+def test_a_pass_of_an_iteration_shuffles_only_its_state_and_has_no_hot_task(spark, lopsided_votes):
+    with FixedSide(lopsided_votes, "viewerid", "partname") as fixed:
+        joined = fixed.join(spark.range(30_000).toDF("viewerid"))
+        sizes = rows_by_task(joined)
+        assert joined._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1
+    assert sum(sizes) == 30_000 and max(sizes) < 4000
+
+
+def test_suggestions_look_up_the_top_ranks_under_a_salt(spark, small_source):
+    plan = executed_plan(JOBS["participant_recommendations"](spark, small_source))
+    assert re.search(r"Join \[rank#\w+, _salt#", plan)
 
 
 def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(lopsided_votes):

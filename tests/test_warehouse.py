@@ -9,7 +9,7 @@ from tallyhouse.plans.loading.bulk import source_load
 from tallyhouse.plans.loading.viewers import viewers_insert
 from tallyhouse.plans.loading.votes import votes_insert
 from tallyhouse.plans.quality.overview import constraint_report
-from tallyhouse.plans.warehouse import build, refresh
+from tallyhouse.plans.warehouse import facts, refresh
 from tallyhouse.plans.warehouse.build import fact_county_votes_build, fact_votes_build, warehouse_build
 from tallyhouse.plans.warehouse.incremental import fact_votes_incremental_merge
 from tallyhouse.schema.warehouse import (
@@ -49,10 +49,10 @@ def test_every_table_uses_the_generated_county_key(spark, small_warehouse):
     assert_rows(read(DIM_COUNTY), [(1, "Cork"), (2, "Dublin")])
     assert_rows(read(DIM_PARTICIPANT), [("Ann", 2), ("Bo", 1)])
     assert_rows(
-        read(FACT_COUNTY_VOTES),
+        read(FACT_COUNTY_VOTES).drop("voterows"),
         [(2021, 1, "Bo", 2, 0), (2021, 2, "Ann", 1, 1), (2021, 2, "Ann", 2, 1), (2023, 2, "Ann", 2, 1)],
     )
-    assert (2022, "Ann", "Web", 2, 2, 1, 2, Decimal("1.00")) in rows_of(read(FACT_VOTES))
+    assert (2022, "Ann", "Web", 2, 2, 1, 2, Decimal("1.00"), 1) in rows_of(read(FACT_VOTES))
     assert (2021, "Ann", "Dublin", "Phone", 1, 2) in rows_of(read(FACT_VOTES_SUMMARY))
 
 
@@ -80,7 +80,7 @@ def test_faulty_groups_are_quarantined_and_long_names_reported(spark, make_sourc
     faults = ["missing_key", "unknown_edition", "unknown_age_group"]
     assert_rows(read(FACT_VOTES.quarantine).select("fault", "totalvotes"), [(fault, 1) for fault in faults])
     assert_rows(read(FACT_COUNTY_VOTES.quarantine).select("participantname", "fault"), [("Bo", "missing_key")])
-    assert_rows(read(FACT_COUNTY_VOTES), [(1999, 1, "Ann", 2, 1)])
+    assert_rows(read(FACT_COUNTY_VOTES), [(1999, 1, "Ann", 2, 1, 1)])
     assert_rows(
         read(LONG_NAMES),
         [("dim_edition", "presentername", "p" * 101), ("dim_participant", "participantname", long_name)],
@@ -108,7 +108,7 @@ def test_a_stopped_rebuild_leaves_the_old_warehouse_and_keys_stay_in_step(
     before = contents(spark, store_dir)
     renamed = make_source(**small_contest(county=[(1, "Antrim"), (2, "Cork")]))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(build, "summary_change", stop)
+        patch.setattr(facts, "summary_change", stop)
         warehouse_build(spark, renamed, store_dir)
     assert contents(spark, store_dir) == before
 
@@ -176,7 +176,7 @@ def test_a_merge_takes_in_a_new_edition_with_its_participants_and_their_county(
         read(FACT_VOTES_SUMMARY).where("editionyear = 2024"),
         [(2024, "Cy", "Antrim", "Web", 2, 1), (2024, "Di", "Dublin", "Web", 2, 1)],
     )
-    assert_rows(read(FACT_COUNTY_VOTES).where("editionyear = 2024"), [(2024, 3, "Cy", 2, 1)])
+    assert_rows(read(FACT_COUNTY_VOTES).where("editionyear = 2024"), [(2024, 3, "Cy", 2, 1, 1)])
 
 
 def test_merged_votes_are_priced_by_the_tariff_of_the_build(spark, make_source, store_dir):
