@@ -14,18 +14,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.log_bloom import LogFrequencyFilter
-from tallyhouse.llm.ngram_counts import NGramCounts, ngrams, split_by_shard
+from tallyhouse.llm.ngram_counts import NGramCounts, NGrams, ngrams, split_by_shard
 from tallyhouse.llm.support.arrays import as_lists
 from tallyhouse.llm.support.columns import restored, set_aside, whole_text
 from tallyhouse.llm.support.execution import spread, stage, with_computed
+from tallyhouse.llm.support.shared_bytes import SharedBytes
 
 Lookup = Callable[[np.ndarray], np.ndarray]
-Scorer = Callable[[pa.Array, Lookup], list[pa.Array]]
+Scorer = Callable[[NGrams, Lookup], list[pa.Array]]
 
 _BLOCK_TEXT_BYTES = 2**22
 _SCORES = "n_tokens long, score double"
+_COMMON_AND_RARE = "known long, log_counts double, rare array<long>"
 
 
 def score_texts(
@@ -39,46 +42,45 @@ def score_texts(
     A filter of up to `broadcast_bytes` is broadcast and no text is shuffled. A larger one stays in its shards and the
     probes travel to them, which gives the same scores.
     """
-    if not 0 <= context_weight < 1:
-        raise ValueError("context_weight must be at least 0 and below 1")
-    scorer = partial(
-        _score, order=counts.order, starts=counts.texts, total=_smoothed_total(counts), context_weight=context_weight
-    )
-    if counts.filter_bytes > broadcast_bytes:
-        return _score_at_shards(docs, counts, scorer)
-    shards = (row.bits for row in counts.shards.select("shard", "bits").orderBy("shard").toLocalIterator())
-    bloom = docs.sparkSession.sparkContext.broadcast(LogFrequencyFilter.of(shards))
-    return with_computed(docs, whole_text(), lambda texts: scorer(texts, bloom.value.counts), _SCORES)
+    return _with_counts(docs, counts, _scorer(counts, context_weight), _SCORES, broadcast_bytes)
 
 
-def score_unigrams(docs: DataFrame, counts: NGramCounts, broadcast_tokens: int = 2**22) -> DataFrame:
-    """Replace `text` by `n_known` and `base_score`, a baseline from exact counts that a model's score can be held to.
+def score_against_baseline(
+    docs: DataFrame,
+    counts: NGramCounts,
+    context_weight: float = 0.2,
+    broadcast_bytes: int = 2**28,
+    broadcast_tokens: int = 2**22,
+) -> DataFrame:
+    """Replace `text` by the columns of `score_texts` and by a baseline from exact counts, `n_known` and `base_score`.
 
-    They are the number of tokens that occur in training, and the log10 probability under add-one smoothed unigrams.
+    Those are the number of tokens that occur in training, and the log10 probability under add-one smoothed unigrams.
     Odd rows are treated as in `score_texts`. Tokens with more than 1 / `broadcast_tokens` of all occurrences are
     broadcast, as there cannot be that many of them. The rare ones are joined, so the join has no common word as a key.
     """
     vocabulary, is_common = counts.vocabulary(), F.col("count") > counts.tokens // broadcast_tokens
-    common = vocabulary.where(is_common).toArrow().sort_by("token")
-    table = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
-    others = docs.drop("text", "n_known", "base_score")
-    split = with_computed(
-        docs.select(*set_aside(others), "text"),
-        whole_text(),
-        lambda texts: _split_off_rare(texts, *table.value),
-        "tokens long, known long, log_counts double, rare array<long>",
-    )
-    split = stage(split.drop("text").withColumn("row_no", F.monotonically_increasing_id()))
+    common = [column.to_numpy() for column in vocabulary.where(is_common).toArrow().columns]
+    table, scorer = docs.sparkSession.sparkContext.broadcast(common), _scorer(counts, context_weight)
+
+    def both(grams: NGrams, lookup: Lookup) -> list[pa.Array]:
+        return scorer(grams, lookup) + _split_off_rare(grams, *table.value)
+
+    others = docs.drop("text", "n_tokens", "score", "n_known", "base_score")
+    texts = docs.select(*set_aside(others), "text")
+    scored = _with_counts(texts, counts, both, f"{_SCORES}, {_COMMON_AND_RARE}", broadcast_bytes)
+    scored = stage(scored.drop("text").withColumn("row_no", F.monotonically_increasing_id()))
 
-    rare = split.select("row_no", F.explode("rare").alias("token")).join(vocabulary.where(~is_common), "token")
+    rare = scored.select("row_no", F.explode("rare").alias("token")).join(vocabulary.where(~is_common), "token")
     found = rare.groupBy("row_no").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts")
     )
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0.0))
-    return split.join(found, "row_no", "left").select(
+    return scored.join(found, "row_no", "left").select(
         *restored(others),
+        "n_tokens",
+        "score",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (log_counts - F.col("tokens") * log10(_smoothed_total(counts))).alias("base_score"),
+        (log_counts - F.col("n_tokens") * log10(_smoothed_total(counts))).alias("base_score"),
     )
 
 
@@ -87,29 +89,45 @@ def _smoothed_total(counts: NGramCounts) -> int:
     return counts.tokens + counts.distinct_tokens + 1
 
 
-def _score(
-    texts: pa.Array, lookup: Lookup, order: int, starts: int, total: int, context_weight: float
-) -> list[pa.Array]:
-    def counts_of(keys: np.ndarray) -> np.ndarray:
-        encoded = pa.array(keys).dictionary_encode()
-        return lookup(encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
+def _scorer(counts: NGramCounts, context_weight: float) -> Scorer:
+    if not 0 <= context_weight < 1:
+        raise ValueError("context_weight must be at least 0 and below 1")
+    return partial(_score, starts=counts.texts, total=_smoothed_total(counts), context_weight=context_weight)
 
-    grams = ngrams(texts, order)
-    counts = counts_of(grams.keys[0])
+
+def _score(grams: NGrams, lookup: Lookup, starts: int, total: int, context_weight: float) -> list[pa.Array]:
+    # Common words take many probes, so each is looked up once.
+    tokens = pa.array(grams.keys[0]).dictionary_encode()
+    counts = lookup(tokens.dictionary.to_numpy())[tokens.indices.to_numpy()]
     probabilities = np.minimum((counts + 1) / total, 1)
     for keys in grams.keys[1:]:
         contexts = np.roll(counts, 1)
         contexts[grams.offsets[:-1]] = starts
         counts = np.minimum(counts, contexts)
         possible, known = counts > 0, contexts > 0
-        counts[possible] = np.minimum(counts[possible], counts_of(keys[possible]))
+        counts[possible] = np.minimum(counts[possible], lookup(keys[possible]))
         probabilities[known] += context_weight * (counts[known] / contexts[known] - probabilities[known])
     return [pa.array(np.diff(grams.offsets)), pa.array(grams.sum_by_text(np.log10(probabilities)))]
 
 
-def _score_at_shards(docs: DataFrame, counts: NGramCounts, scorer: Scorer) -> DataFrame:
+def _with_counts(docs: DataFrame, counts: NGramCounts, scorer: Scorer, columns: str, broadcast_bytes: int) -> DataFrame:
+    """Add the `columns` that `scorer` computes from the n-grams of each text and a way to look up their counts."""
+    if counts.filter_bytes > broadcast_bytes:
+        return _score_at_shards(docs, counts, scorer, columns)
+    sizes = [size for _, size in sorted(counts.shards.select("shard", F.octet_length("bits")).collect())]
+    shards, order = counts.shards.select("shard", "bits").toLocalIterator(), counts.order
+    bloom = LogFrequencyFilter.of(sizes, shards)
+    bits, starts = SharedBytes(docs.sparkSession, bloom.bits), bloom.starts
+
+    def score(texts: pa.Array) -> list[pa.Array]:
+        return scorer(ngrams(texts, order), LogFrequencyFilter(bits.view, starts).counts)
+
+    return with_computed(docs, whole_text(), score, columns)
+
+
+def _score_at_shards(docs: DataFrame, counts: NGramCounts, scorer: Scorer, columns: str) -> DataFrame:
     """Deal the texts into blocks, ask each shard for the counts that a block needs, and score the block with them."""
-    order, shard_count = counts.order, counts.shard_count
+    order, shard_count, names = counts.order, counts.shard_count, StructType.fromDDL(columns).names
 
     def ask(block: pa.Table) -> pa.Table:
         keys = np.unique(np.concatenate(ngrams(block["text"].combine_chunks(), order).keys))
@@ -118,7 +136,8 @@ def _score_at_shards(docs: DataFrame, counts: NGramCounts, scorer: Scorer) -> Da
         return pa.table({"block": pa.repeat(block["block"][0], len(shards)), "shard": shards, "keys": asked})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        found = LogFrequencyFilter.of(shard["bits"].to_pylist()).counts(_keys_of(questions))
+        bits = shard["bits"][0].as_py()
+        found = LogFrequencyFilter.of([len(bits)], [(0, bits)]).counts(_keys_of(questions))
         lengths = pc.list_value_length(questions["keys"]).to_numpy()
         return questions.select(["block", "keys"]).append_column("counts", as_lists(found, lengths))
 
@@ -126,8 +145,8 @@ def _score_at_shards(docs: DataFrame, counts: NGramCounts, scorer: Scorer) -> Da
         asked, found = _keys_of(answers), pc.list_flatten(answers["counts"]).to_numpy()
         by_key = np.argsort(asked)
         asked, found = asked[by_key], found[by_key]
-        scores = scorer(block["text"].combine_chunks(), lambda keys: found[np.searchsorted(asked, keys)])
-        return pa.table([block["row_no"], *scores], ["row_no", "n_tokens", "score"])
+        scores = scorer(ngrams(block["text"].combine_chunks(), order), lambda keys: found[np.searchsorted(asked, keys)])
+        return pa.table([block["row_no"], *scores], ["row_no", *names])
 
     rows = stage(docs.select(*set_aside(docs), F.monotonically_increasing_id().alias("row_no")))
     texts = rows.select("row_no", whole_text("given_text").alias("text"))
@@ -138,20 +157,19 @@ def _score_at_shards(docs: DataFrame, counts: NGramCounts, scorer: Scorer) -> Da
     answers = questions.cogroup(counts.shards.select("shard", "bits").groupBy("shard")).applyInArrow(
         answer, "block long, keys array<long>, counts array<double>"
     )
-    scores = blocks.cogroup(stage(answers).groupBy("block")).applyInArrow(score, f"row_no long, {_SCORES}")
-    return rows.join(scores, "row_no").select(*restored(docs.drop("n_tokens", "score")), "n_tokens", "score")
+    scores = blocks.cogroup(stage(answers).groupBy("block")).applyInArrow(score, f"row_no long, {columns}")
+    return rows.join(scores, "row_no").select(*restored(docs.drop(*names)), *names)
 
 
 def _keys_of(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["keys"]).to_numpy().view(np.uint64)
 
 
-def _split_off_rare(texts: pa.Array, common_tokens: np.ndarray, common_counts: np.ndarray) -> list[pa.Array]:
-    """For each text its number of tokens, how many are common, their sum of log10(count + 1), and the others."""
-    grams = ngrams(texts, 1)
+def _split_off_rare(grams: NGrams, common_tokens: np.ndarray, common_counts: np.ndarray) -> list[pa.Array]:
+    """For each text how many of its tokens are common, their sum of log10(count + 1), and the others."""
     tokens, lengths = grams.keys[0].view(np.int64), np.diff(grams.offsets)
     found = pc.index_in(pa.array(tokens), pa.array(common_tokens)).fill_null(len(common_tokens)).to_numpy()
     counts = np.append(common_counts, 0)[found]
     known = grams.sum_by_text((counts > 0).astype(np.int64))
     rare = as_lists(tokens[counts == 0], lengths - known)
-    return [pa.array(lengths), pa.array(known), pa.array(grams.sum_by_text(np.log10(counts + 1))), rare]
+    return [pa.array(known), pa.array(grams.sum_by_text(np.log10(counts + 1))), rare]

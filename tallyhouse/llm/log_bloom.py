@@ -2,19 +2,25 @@
 
 See Talbot and Osborne, "Smoothed Bloom Filter Language Models" (EMNLP 2007). A count c is quantised to the level
 1 + floor(log2 c), and its key is entered once for every level up to that. A lookup probes level after level until one
-is absent. It never finds a level too low, and goes each level too high with a probability of about 2%.
+is absent. It never finds a level too low, and goes each level too high with a probability of about 2.5%.
+
+The filter is blocked (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters", WEA 2007): an entry sets four
+bits of one 64-bit word, and a key's levels take consecutive words, so that all its probes cost about one cache miss.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
 from tallyhouse.llm.support.arrays import offsets_of, scramble
 
-_BYTES_PER_ENTRY = 1
-_HASHES = 5
-_LEAST_BYTES = 64
+_ENTRIES_PER_WORD = 7
+_LEVELS = 64
+_PATTERN_BITS = 14
+_KEYS_AT_ONCE = 2**15
+_MULTIPLIERS = scramble(np.arange(_LEVELS)) | 1
 
 
 def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
@@ -25,50 +31,60 @@ def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits for distinct `keys` and their positive `counts`, sized to their number of entries."""
     levels = np.frexp(counts)[1]
-    bits = np.zeros(8 * max(_LEAST_BYTES, _BYTES_PER_ENTRY * int(levels.sum())), bool)
-    for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        for positions in _positions(keys, level, np.uint64(len(bits))):
-            bits[positions] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+    words = np.zeros(int(levels.sum()) // _ENTRIES_PER_WORD + 2 * _LEVELS, np.uint64)
+    homes = _first_word(keys, np.uint64(len(words)))
+    for level in range(levels.max(initial=0)):
+        keys, homes, levels = (each[levels > level] for each in (keys, homes, levels))
+        np.bitwise_or.at(words, homes + level, _pattern(keys, level))
+    return words.tobytes()
 
 
 @dataclass(frozen=True)
 class LogFrequencyFilter:
     """The bits of all shards end to end, and the byte at which each starts."""
 
-    bits: bytearray
+    bits: bytearray | memoryview
     starts: np.ndarray
 
     @classmethod
-    def of(cls, shards: Iterable[bytes]) -> "LogFrequencyFilter":
-        """Put together all shards, given in order."""
-        bits, sizes = bytearray(), []
-        for shard in shards:
-            bits += shard
-            sizes.append(len(shard))
-        return cls(bits, offsets_of(np.array(sizes)))
+    def of(cls, sizes: Sequence[int], shards: Iterable[tuple[int, bytes]]) -> "LogFrequencyFilter":
+        """Put together numbered shards of the given `sizes`, which may come one at a time and in any order."""
+        starts = offsets_of(np.array(sizes))
+        bits = bytearray(int(starts[-1]))
+        for shard, content in shards:
+            bits[starts[shard] : starts[shard + 1]] = content
+        return cls(bits, starts)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """For each key the middle of the range of counts at its level, or 0 if it is absent."""
-        shards = shard_of(keys, len(self.starts) - 1)
-        starts, widths = self.starts[shards], 8 * np.diff(self.starts).astype(np.uint64)[shards]
-        bits, counts = np.frombuffer(self.bits, np.uint8), np.zeros(len(keys))
-        rising, level = np.arange(len(keys)), 1
-        while len(rising):
-            present, first_byte = np.ones(len(rising), np.uint8), starts[rising]
-            for positions in _positions(keys[rising], level, widths[rising]):
-                present &= bits[first_byte + (positions >> 3)] >> (positions & 7).astype(np.uint8)
-            rising = rising[present.view(bool)]
-            counts[rising] = (3 * 2.0 ** (level - 1) - 1) / 2
-            level += 1
+        return np.concatenate([self._probe(part) for part in np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1)])
+
+    def _probe(self, keys: np.ndarray) -> np.ndarray:
+        words, starts = np.frombuffer(self.bits, np.uint64), self.starts // 8
+        shards = shard_of(keys, len(starts) - 1)
+        homes = starts[shards] + _first_word(keys, np.diff(starts).astype(np.uint64)[shards])
+        counts, rising = np.zeros(len(keys)), np.arange(len(keys))
+        for level in range(_LEVELS):
+            patterns = _pattern(keys, level)
+            present = np.flatnonzero(words[homes + level] & patterns == patterns)
+            if not len(present):
+                break
+            keys, homes, rising = keys[present], homes[present], rising[present]
+            counts[rising] = (3 * 2.0**level - 1) / 2
         return counts
 
 
-def _positions(keys: np.ndarray, level: int, widths: np.ndarray) -> Iterator[np.ndarray]:
-    """The bits of the entries for `keys` at `level`, by double hashing, in shards of fewer than 2^32 bits."""
-    hashes = scramble(keys + np.uint64(level))
-    strides = hashes << 32
-    for _ in range(_HASHES):
-        yield ((hashes >> 32) * widths >> 32).view(np.int64)
-        hashes += strides
+def _first_word(keys: np.ndarray, shard_words: np.ndarray) -> np.ndarray:
+    """Where each key's lowest level lies in a shard of fewer than 2^32 words, with room for all levels after it."""
+    return ((keys & 0xFFFFFFFF) * (shard_words - _LEVELS) >> 32).view(np.int64)
+
+
+def _pattern(keys: np.ndarray, level: int) -> np.ndarray:
+    return _patterns()[(keys * _MULTIPLIERS[level] >> (64 - _PATTERN_BITS)).view(np.int64)]
+
+
+@cache
+def _patterns() -> np.ndarray:
+    """A fixed table of words in which four random bits are set."""
+    lots = scramble(np.arange(64 << _PATTERN_BITS)).reshape(-1, 64)
+    return (np.uint64(1) << lots.argpartition(4)[:, :4].astype(np.uint64)).sum(axis=1)

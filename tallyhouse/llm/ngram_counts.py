@@ -20,10 +20,12 @@ from xxhash import xxh3_64_intdigest
 from tallyhouse.llm.log_bloom import build_shard, shard_of
 from tallyhouse.llm.support.arrays import scramble, split_words
 from tallyhouse.llm.support.columns import whole_text
-from tallyhouse.llm.support.execution import limit_batches, spread, stage
+from tallyhouse.llm.support.execution import limit_batches, stage
 
 # No word holds a space, so none is mistaken for these.
 _START, _END = np.uint64(xxh3_64_intdigest(b" start")), np.uint64(xxh3_64_intdigest(b" end"))
+# An n-gram with its count in one batch.
+_ENTRY = np.dtype([("key", np.uint64), ("count", np.uint32)])
 _SHARD = "shard long, bits binary, tokens array<long>, counts array<long>"
 
 
@@ -88,7 +90,7 @@ def count_ngrams(docs: DataFrame, order: int = 3, shard_text_bytes: int = 2**22)
         partial(_count_batches, order=order, shard_count=shard_count), "shard long, single boolean, packed binary"
     )
     every_shard = spark.range(shard_count).select("id", F.lit(True), F.lit(b""))
-    by_shard = spread(partial_counts.union(every_shard), "shard").groupBy("shard")
+    by_shard = partial_counts.union(every_shard).repartition(shard_count, "shard").groupBy("shard")
     shards = stage(by_shard.applyInArrow(_fill_shard, _SHARD))
     tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     totals = shards.agg(F.sum(tokens), F.sum(F.size("tokens")), F.sum(F.octet_length("bits"))).first()
@@ -126,11 +128,12 @@ def _fill_shard(partial_counts: pa.Table) -> pa.Table:
 
 def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """Keys and counts with their bytes of equal significance side by side, so that a shuffle compresses them well."""
-    return np.column_stack([keys, counts.astype(np.uint64)]).view(np.uint8).T.tobytes()
+    entries = np.rec.fromarrays([keys, counts], _ENTRY)
+    return np.frombuffer(entries, np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes()
 
 
 def _add_up(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    planes = [np.frombuffer(part, np.uint8).reshape(16, -1) for part in [b"", *packed.to_pylist()]]
-    keys, counts = np.ascontiguousarray(np.hstack(planes).T).view(np.uint64).T
-    distinct, which = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(which, counts, len(distinct)).astype(np.int64)
+    planes = [np.frombuffer(part, np.uint8).reshape(_ENTRY.itemsize, -1).T for part in [b"", *packed.to_pylist()]]
+    entries = np.frombuffer(np.concatenate(planes).tobytes(), _ENTRY)
+    distinct, which = np.unique(entries["key"], return_inverse=True)
+    return distinct, np.bincount(which, entries["count"], len(distinct)).astype(np.int64)

@@ -15,7 +15,7 @@ from tallyhouse.llm.chat_template import read_loss_texts, read_turns
 from tallyhouse.llm.embedding_dedup import embedding_duplicates
 from tallyhouse.llm.impact_search import build_index, search, to_integers
 from tallyhouse.llm.language_id import identify_language, learn_dictionaries
-from tallyhouse.llm.language_model import score_texts, score_unigrams
+from tallyhouse.llm.language_model import score_against_baseline
 from tallyhouse.llm.line_dedup import dedup_lines
 from tallyhouse.llm.minhash import near_duplicates
 from tallyhouse.llm.minhash_signatures import MinHash
@@ -63,7 +63,7 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _read(spark, source_dir, "documents").select("doc_id", _in_fold(2, of=7).alias("held_out"), "text")
     counts = count_ngrams(docs.where(~F.col("held_out")))
     train_tokens = F.lit(counts.tokens).cast("long").alias("train_tokens")
-    scored = score_unigrams(score_texts(docs, counts), counts)
+    scored = score_against_baseline(docs, counts)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
@@ -72,7 +72,8 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs, held_out = _read(spark, source_dir, "documents").select("doc_id", "text"), _in_fold(0, of=5)
     labels = _read(spark, source_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
-    return score_quality(docs, fit_quality(docs, labels)).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, fit_quality(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def language_predictions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,6 +47,8 @@ def with_computed(
 
     @F.arrow_udf(fields)
     def computed(batch: pa.Array) -> pa.Array:
+        # A reused worker would otherwise hold on to the most that Arrow ever needed in it.
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays(compute(batch), names)
 
     # Behind a generator the function runs once, however often later steps use its results.

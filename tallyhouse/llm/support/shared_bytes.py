@@ -1,0 +1,29 @@
+"""A large broadcast that takes its memory once for each executor, not once for each Python worker."""
+
+import mmap
+import pickle
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class SharedBytes:
+    """Broadcasts `data`. Pass the object to a task, and read `view` there."""
+
+    def __init__(self, spark: SparkSession, data: bytearray):
+        self._broadcast = spark.sparkContext.broadcast(data)
+        self._length = len(data)
+
+    @cached_property
+    def view(self) -> memoryview:
+        """The bytes, mapped from the pickle that Spark keeps on the executor's disk.
+
+        Where there is no such plain file, as with encrypted disks, the worker loads a copy of its own.
+        """
+        if path := getattr(self._broadcast, "_path", None):
+            with open(path, "rb") as file:
+                mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+            header = pickle.BYTEARRAY8 + self._length.to_bytes(8, "little")
+            if (found := mapped.find(header, 0, 64)) >= 0:
+                return memoryview(mapped)[found + len(header) :][: self._length]
+        return memoryview(self._broadcast.value)

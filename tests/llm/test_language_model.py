@@ -5,11 +5,13 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.llm.language_model import score_texts, score_unigrams
+from tallyhouse.llm.language_model import score_against_baseline, score_texts
 from tallyhouse.llm.log_bloom import LogFrequencyFilter, build_shard, shard_of
 from tallyhouse.llm.ngram_counts import count_ngrams
 from tallyhouse.llm.queries import language_model_scores
+from tallyhouse.llm.support.shared_bytes import SharedBytes
 from tests.llm.samples import prose, table, texts_frame, tiny_batches, with_clashes
 from tests.support.tables import assert_rows, rows_of
 
@@ -71,11 +73,20 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     random = np.random.default_rng(1)
     keys, absent = random.integers(2**64, size=(2, 50_000), dtype=np.uint64)
     counts, shards = random.zipf(1.7, len(keys)), shard_of(keys, 3)
-    bloom = LogFrequencyFilter.of(build_shard(keys[shards == shard], counts[shards == shard]) for shard in range(3))
+    parts = [build_shard(keys[shards == shard], counts[shards == shard]) for shard in range(3)]
+    bloom = LogFrequencyFilter.of(list(map(len, parts)), enumerate(parts))
     errors = bloom.counts(keys) - [quantised(count) for count in counts.tolist()]
     assert errors.min() == 0 and np.mean(errors > 0) < 0.03 and np.mean(bloom.counts(absent) > 0) < 0.03
 
 
+@pytest.mark.parametrize("length", [3, 10**6])
+def test_workers_map_the_broadcast_instead_of_copying_it(spark, length):
+    data = bytearray(Random(1).randbytes(length))
+    shared = SharedBytes(spark, data)
+    described = F.udf(lambda: f"{type(shared.view.obj).__name__} {crc32(shared.view)}")
+    assert_rows(spark.range(1).select(described()), [(f"mmap {crc32(data)}",)])
+
+
 def test_scores_are_those_of_exact_quantised_counts_but_for_false_positives(spark, training, counts):
     texts, expected = [*training[:50], prose(Random(2), 300)], BruteForce(training)
     found = [row.score for row in score_texts(texts_frame(spark, texts), counts).collect()]
@@ -102,17 +113,18 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, training,
 def test_the_baseline_is_exact_however_few_tokens_are_broadcast(spark, training, counts, broadcast_tokens):
     texts, expected = [*training[:20], *ODD_TEXTS, "never seen"], BruteForce(training)
     docs = with_clashes(texts_frame(spark, texts), "rare", "n_known")
-    found = score_unigrams(docs.union(docs), counts, broadcast_tokens).collect()
+    found = score_against_baseline(docs.union(docs), counts, broadcast_tokens=broadcast_tokens).collect()
     assert len(found) == 2 * len(texts)
     for row in found:
         assert (row.n_known, row.base_score) == pytest.approx(expected.baseline(texts[row.doc_id]), rel=1e-9)
 
 
-def test_without_training_texts_every_score_is_zero(spark):
-    nothing = texts_frame(spark, [])
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_without_training_texts_every_score_is_zero(spark, broadcast_bytes):
+    nothing, docs = texts_frame(spark, []), texts_frame(spark, ["a b"])
     counts = count_ngrams(nothing)
-    assert_rows(score_unigrams(score_texts(texts_frame(spark, ["a b"]), counts), counts), [(0, 3, 0.0, 0, 0.0)])
-    assert_rows(score_unigrams(score_texts(nothing, counts, broadcast_bytes=0), counts), [])
+    assert_rows(score_against_baseline(docs, counts, broadcast_bytes=broadcast_bytes), [(0, 3, 0.0, 0, 0.0)])
+    assert_rows(score_against_baseline(nothing, counts, broadcast_bytes=broadcast_bytes), [])
 
 
 def test_held_out_sample_documents_score_better_than_the_baseline(spark, larger_source):
