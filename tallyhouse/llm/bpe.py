@@ -47,6 +47,18 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(rows, F.col("token_ids"), lambda ids: [decoder.value.decode(ids)], "decoded string")
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode` and then `decode`, with one Python worker for each task where the two steps would take two."""
+    codec = docs.sparkSession.sparkContext.broadcast((Encoder(vocabulary), Decoder(vocabulary)))
+
+    def both(texts: pa.Array) -> list[pa.Array]:
+        encoder, decoder = codec.value
+        ids = encoder.encode(texts)
+        return [ids, decoder.decode(ids)]
+
+    return with_computed(docs, whole_text(), both, "token_ids array<int>, decoded string")
+
+
 class Encoder:
     """Encodes batches of texts. Its tables are built on first use, in the worker that needs them."""
 
@@ -54,15 +66,14 @@ class Encoder:
         self._vocabulary = vocabulary
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        packed = [self._encode_text(text) for text in texts.to_pylist()]
-        return as_lists(np.frombuffer(b"".join(packed), np.int32), np.array([len(ids) // 4 for ids in packed]))
-
-    def _encode_text(self, text: str) -> bytes:
-        remembered, fresh, packed = self._remembered, self._backtracker.encode, []
-        for pieces, special_ids in self._vocabulary.split(text):
-            packed += [remembered(piece) if len(piece) <= _LONGEST_REMEMBERED else fresh(piece) for piece in pieces]
-            packed.append(array("i", special_ids).tobytes())
-        return b"".join(packed)
+        """Each distinct piece of the batch is encoded once, and short ones are remembered for later batches."""
+        pieces, first_pieces = self._vocabulary.split(texts.to_pylist())
+        pieces, remembered, fresh = pieces.dictionary_encode(), self._remembered, self._backtracker.encode
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        packed = [remembered(piece) if len(piece) <= _LONGEST_REMEMBERED else fresh(piece) for piece in distinct]
+        encodings = as_lists(np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64) // 4)
+        in_order = encodings.take(pieces.indices)
+        return pa.ListArray.from_arrays(in_order.offsets.take(first_pieces), in_order.values)
 
     @cached_property
     def _backtracker(self) -> "_Backtracker":
@@ -97,6 +108,7 @@ class _Backtracker:
     """Encodes one piece of text. The automaton reads strings, so bytes are shown to it as Latin-1."""
 
     def __init__(self, vocabulary: Vocabulary):
+        self._special_ids = {text.encode(): token for text, token in vocabulary.special_ids.items()}
         self._merges = vocabulary.merges
         self._merge_ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self._merges)}
         self._made_at = [-1] * len(vocabulary.tokens)
@@ -120,9 +132,11 @@ class _Backtracker:
         # The pair-compatibility table has billions of cells, so it is filled in as pairs are met.
         self._compatible = lru_cache(_REMEMBERED)(self._stay_apart)
 
-    def encode(self, piece: str) -> bytes:
+    def encode(self, piece: bytes) -> bytes:
         """The ids of a piece that is not empty, as 32-bit integers."""
-        data = piece.encode().decode("latin-1")
+        if piece in self._special_ids:
+            return array("i", [self._special_ids[piece]]).tobytes()
+        data = piece.decode("latin-1")
         longest = [0] * len(data)
         for last, (token, reach) in self._automaton.iter(data):
             longest[last - reach] = token

@@ -1,33 +1,47 @@
 """A byte-level BPE vocabulary, read from a file of the `tokenizers` library."""
 
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cache, cached_property
-from itertools import accumulate, pairwise
+import re
+from dataclasses import dataclass, field
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
-import regex
+import numpy as np
+import pyarrow as pa
 from tokenizers import Regex
 from tokenizers.normalizers import Replace
 
-# The pattern by which byte-level BPE cuts a text into pieces that no token crosses.
-_PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+from tallyhouse.llm.support.arrays import offsets_of
+
+# What byte-level BPE tells apart when it cuts a text into pieces: English contractions, and white space, letters
+# and digits. Any other character is of kind 0.
+_CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
+_SPACE = 1
+_KINDS = {_SPACE: r"\s", 2: r"\p{L}", 3: r"\p{N}"}
+
+
+@cache
+def _character_kinds() -> np.ndarray:
+    """The kind of every code point by the `tokenizers` library's version of Unicode. Planes after the fourth have 0."""
+    kinds, characters = np.zeros(0x110000, np.uint8), "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))
+    for kind, members in _KINDS.items():
+        kinds[_code_points(Replace(Regex(f"[^{members}]+"), "").normalize_str(characters))] = kind
+    return kinds
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The bytes of each token by id, the ids of single bytes and special tokens, and the merges in order of rank.
 
-    A merge is the ids of its left half, right half and result. `newer_characters` are letters and digits that the
-    `tokenizers` library's version of Unicode does not know, and that therefore count as punctuation.
+    A merge is the ids of its left half, right half and result.
     """
 
     tokens: list[bytes]
     byte_ids: list[int]
     special_ids: dict[str, int]
     merges: list[tuple[int, int, int]]
-    newer_characters: frozenset[str] = frozenset()
+    character_kinds: np.ndarray = field(default_factory=_character_kinds)
 
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
@@ -47,25 +61,37 @@ class Vocabulary:
             made.add(left + right)
             merges.append((ids[left], ids[right], ids[left + right]))
         tokens = [by_id.get(token, b"") for token in range(max(by_id) + 1)]
-        return cls(tokens, [ids[character] for character in byte_of], special_ids, merges, _newer_characters())
-
-    def split(self, text: str) -> Iterator[tuple[list[str], list[int]]]:
-        """Yield the pieces of each stretch of ordinary text, with the id of the special token that ends it, if any."""
-        start = 0
-        for special in self._special.finditer(text):
-            yield self._pieces(text[start : special.start()]), [self.special_ids[special[0]]]
-            start = special.end()
-        yield self._pieces(text[start:]), []
-
-    def _pieces(self, text: str) -> list[str]:
-        if text.isascii() or self.newer_characters.isdisjoint(text):
-            return _PIECE.findall(text)
-        masked = "".join("?" if character in self.newer_characters else character for character in text)
-        return [text[start:end] for start, end in pairwise(accumulate(map(len, _PIECE.findall(masked)), initial=0))]
-
-    @cached_property
-    def _special(self) -> regex.Pattern:
-        return regex.compile("|".join(map(regex.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)")
+        return cls(tokens, [ids[character] for character in byte_of], special_ids, merges)
+
+    def split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts into the pieces that no token crosses. Returns them in UTF-8, and where each text's pieces start.
+
+        A piece is a special token, a contraction, or a run of one kind of character. The last of the white space
+        before another run is cut off, and joins that run if it is a plain space.
+        """
+        joined, bounds = "".join(texts), offsets_of(np.array([len(text) for text in texts], np.int64))
+        special = re.compile("|".join(map(re.escape, sorted(self.special_ids, key=len, reverse=True))) or "(?!)")
+        specials = [found.span() for start, end in pairwise(bounds) for found in special.finditer(joined, start, end)]
+        fences = np.zeros(len(joined) + 1, bool)
+        fences[bounds] = fences[np.array(specials, np.intp)] = True
+
+        codes, starts = _code_points(joined), fences.copy()
+        kinds = self.character_kinds[codes]
+        starts[1:-1] |= kinds[1:] != kinds[:-1]
+        last_spaces = (kinds[:-1] == _SPACE) & (kinds[1:] != _SPACE) & ~fences[1:-1]
+        starts[:-2] |= last_spaces
+        starts[1:-1] &= ~(last_spaces & (codes[:-1] == ord(" ")))
+        for start, end in (found.span() for found in _CONTRACTION.finditer(joined)):
+            if starts[start] and not (fences[start + 1] or fences[end - 1]):
+                starts[start + 1], starts[end] = False, True
+        for start, end in specials:
+            starts[start + 1 : end] = False
+
+        data = joined.encode() + b"\0"
+        begins_character = np.frombuffer(data, np.uint8) & 0xC0 != 0x80
+        offsets = np.flatnonzero(begins_character)[starts]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
+        return pieces, np.searchsorted(np.flatnonzero(starts), bounds)
 
 
 def _require_plain_byte_level(spec: dict) -> None:
@@ -87,8 +113,5 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
 
 
-@cache
-def _newer_characters() -> frozenset[str]:
-    # Letters and digits occur in the first four planes only.
-    known_here = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(0x40000)))))
-    return frozenset(Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known_here))
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)

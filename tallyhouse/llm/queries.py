@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe
+from tallyhouse.llm.bpe import encode_and_decode
 from tallyhouse.llm.bpe_vocabulary import Vocabulary
 from tallyhouse.llm.chat_template import read_loss_texts, read_turns
 from tallyhouse.llm.embedding_dedup import embedding_duplicates
@@ -96,7 +96,7 @@ def minhash_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add `token_ids`, `n_tokens` and the `decoded` text. The default file is byte_bpe_50k.json in $TOKENIZER_DIR."""
     vocabulary = Vocabulary.from_file(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return encode_and_decode(docs, vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 def tempered_mixture(docs: DataFrame) -> DataFrame:

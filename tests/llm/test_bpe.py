@@ -1,6 +1,7 @@
 import os
 import time
 from hashlib import sha256
+from itertools import product
 from random import Random
 
 import pyarrow as pa
@@ -48,9 +49,16 @@ def ids_of(library, text):
 
 
 @many_examples
-@given(text=st.text() | st.lists(st.sampled_from(AWKWARD), max_size=40).map("".join))
-def test_encoding_equals_that_of_the_tokenizers_library(encoder, library, text):
-    assert encoder.encode(pa.array([text])).to_pylist() == [ids_of(library, text)]
+@given(texts=st.lists(st.text() | st.lists(st.sampled_from(AWKWARD), max_size=40).map("".join)))
+def test_encoding_equals_that_of_the_tokenizers_library(encoder, library, texts):
+    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [ids_of(library, text) for text in texts]
+
+
+def test_all_short_runs_of_spaces_contractions_and_special_tokens_are_cut_alike(encoder, library):
+    parts = ["", " ", "\n", "'", "s", "l", "é", "1", ".", "<|endoftext|>"]
+    texts = list(map("".join, product(parts, repeat=5)))
+    expected = [encoding.ids for encoding in library.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
 @many_examples
@@ -62,7 +70,7 @@ def test_decoding_equals_that_of_the_tokenizers_library(decoder, library, ids):
 
 def test_every_character_is_classed_as_the_tokenizers_library_does(vocabulary, library):
     text = "".join(f"a{chr(code)}1 " for code in range(0x34000) if not 0xD800 <= code < 0xE000)
-    ((pieces, _),) = vocabulary.split(text)
+    pieces = vocabulary.split([text])[0].cast(pa.string()).to_pylist()
     assert list(map(len, pieces)) == [end - start for _, (start, end) in library.pre_tokenizer.pre_tokenize_str(text)]
 
 
@@ -126,7 +134,7 @@ def test_the_sample_documents_round_trip_without_a_shuffle(spark, sample_source,
     found = bpe_round_trip(spark, sample_source)
     assert_rows(found, expected)
     plan = executed_plan(found)
-    assert plan.count("ArrowEvalPython") == 2 and "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_other_kinds_of_tokenizer_are_refused():
