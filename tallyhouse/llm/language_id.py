@@ -50,7 +50,7 @@ def learn_dictionaries(docs: DataFrame, sample_documents: int = 2048, passages:
     sample = _lowest_lots(lots, sample_documents)
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
     drawn = texts.join(F.broadcast(sample), ["lang", "lot"]).select("lang", F.explode(cut).alias("passage"))
-    chosen = _lowest_lots(drawn.distinct().withColumn("lot", F.xxhash64("passage")), passages)
+    chosen = _lowest_lots(stage(drawn.distinct().withColumn("lot", F.xxhash64("passage"))), passages)
     content = F.array_join(F.array_sort(F.collect_list(F.struct("lot", "passage")))["passage"], " ")
     contents = dict(chosen.groupBy("lang").agg(content).collect())
     return {row.lang: _letters(contents[row.lang]) for row in languages}
@@ -78,9 +78,16 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
 
 
 def _lowest_lots(rows: DataFrame, count: int) -> DataFrame:
-    """The `count` rows of each language with the lowest `lot`. Spark applies the limit before the shuffle too."""
+    """The `count` rows of each language with the lowest `lot`, a hash. `rows` is read twice.
+
+    Lots are spread evenly, so a language's size tells below which lot twice as many rows as needed lie. Only those are
+    sorted, however common the language is. The sizes that are broadcast have one row for each language.
+    """
+    share = (2 * count + 100) / F.col("count")
+    sized = rows.join(F.broadcast(rows.groupBy("lang").count()), "lang")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+    ranked = sized.where(F.col("lot") / 2.0**64 + 0.5 <= share).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= count).select(rows.columns)
 
 
 def _letters(text: str) -> bytes:
