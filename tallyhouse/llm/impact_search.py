@@ -25,7 +25,7 @@ _SHARD = (
     "dimensions array<long>, impacts array<long>, bounds array<long>, postings array<int>"
 )
 _HITS = pa.schema({"query_no": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -157,7 +157,7 @@ class _Shard:
         possible, lengths = allowed.copy(), np.linalg.norm(weights, axis=1)
         # Rounding at most doubles a component, so this bounds every partial sum.
         reach = 2 * self._longest * lengths.max()
-        counter = np.int32 if reach < 2**30 else np.int64
+        counter = np.int16 if reach < 2**14 else np.int32 if reach < 2**30 else np.int64
         active, sums = np.arange(len(weights)), np.zeros((len(self.ids), len(weights)), counter)
         for segments, unread in self._runs:
             unproven = possible[active].sum(axis=1) > 4 * k
