@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.columns import document_key, whole_text
-from tallyhouse.llm.support.execution import stage, with_computed
+from tallyhouse.llm.support.execution import stage_sparse, with_computed
 
 UNDETERMINED = "und"
 
@@ -42,7 +42,7 @@ def learn_dictionaries(docs: DataFrame, sample_documents: int = 2048, passages:
     """
     usable = docs.where(F.col("lang").isNotNull() & whole_text().rlike(_LETTER.pattern))
     texts = usable.select("lang", F.xxhash64(document_key()).alias("lot"), whole_text().alias("text"))
-    lots = stage(texts.select("lang", "lot").distinct())
+    lots = stage_sparse(texts.select("lang", "lot").distinct())
     languages = lots.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(_MAX_LANGUAGES + 1)
     if len(languages) > _MAX_LANGUAGES:
         raise ValueError(f"more than {_MAX_LANGUAGES} languages")
@@ -50,7 +50,7 @@ def learn_dictionaries(docs: DataFrame, sample_documents: int = 2048, passages:
     sample = _lowest_lots(lots, sample_documents)
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
     drawn = texts.join(F.broadcast(sample), ["lang", "lot"]).select("lang", F.explode(cut).alias("passage"))
-    chosen = _lowest_lots(stage(drawn.distinct().withColumn("lot", F.xxhash64("passage"))), passages)
+    chosen = _lowest_lots(stage_sparse(drawn.distinct().withColumn("lot", F.xxhash64("passage"))), passages)
     content = F.array_join(F.array_sort(F.collect_list(F.struct("lot", "passage")))["passage"], " ")
     contents = dict(chosen.groupBy("lang").agg(content).collect())
     return {row.lang: _letters(contents[row.lang]) for row in languages}

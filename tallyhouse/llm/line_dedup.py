@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.arrays import scramble
 from tallyhouse.llm.support.columns import document_key, restored, set_aside, using, whole_text
-from tallyhouse.llm.support.execution import limit_batches, spread, stage, with_computed
+from tallyhouse.llm.support.execution import keep_only, limit_batches, spread, stage, stage_sparse, with_computed
 from tallyhouse.llm.support.joins import matching, sharing_a_key
 from tallyhouse.operators.relational import per_key
 
@@ -39,8 +39,12 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Data
     if max_edits < 0:
         raise ValueError("max_edits cannot be negative")
     keyed = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    repeats = _repeated_places(keyed, max_edits, min_chars)
-    removals = stage(repeats.select("place.*").groupBy("document").agg(F.collect_set("number").alias("gone")))
+
+    def removals_by_document() -> DataFrame:
+        places = _repeated_places(keyed, max_edits, min_chars).select("place.*")
+        return places.groupBy("document").agg(F.collect_set("number").alias("gone"))
+
+    removals = keep_only(docs.sparkSession, removals_by_document)
     joined = docs.select(document_key().alias("document"), *set_aside(docs)).join(removals, "document", "left")
 
     def staying(lines: Column) -> Column:
@@ -83,10 +87,10 @@ def _repeated_places(docs: DataFrame, max_edits: int, min_chars: int) -> DataFra
         return copies
 
     segments = distinct.select(F.col("first").alias("place"), F.explode("segments").alias("segment"))
-    places = stage(sharing_a_key(segments, "segment").select("place").distinct())
+    places = stage_sparse(sharing_a_key(segments, "segment").select("place").distinct())
     holders = matching(docs, places.select("place.document"), "document", "left_semi").dropDuplicates(["document"])
     suspects = _lines(holders, min_chars).join(places, "place", "left_semi")
-    return copies.union(_near_copies(stage(suspects), max_edits))
+    return copies.union(_near_copies(stage_sparse(suspects), max_edits))
 
 
 def _segments(line: Column, max_edits: int) -> Column:
@@ -114,7 +118,7 @@ def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     limit_batches(lines.sparkSession)
     schema = lines.select("place", F.lit(0).cast("long").alias("variant")).schema.simpleString()
     variants = spread(lines, "place").mapInArrow(partial(_emit_variants, gaps=max_edits), schema)
-    shared = stage(sharing_a_key(variants, "variant"))
+    shared = stage_sparse(sharing_a_key(variants, "variant"))
     earliest = per_key(shared, ["variant"], F.min("place").alias("earliest"))
     pairs = shared.join(earliest, "variant").where(F.col("place") != F.col("earliest")).select("place", "earliest")
     texts = pairs.distinct().join(lines, "place").join(lines.toDF("earliest", "earlier_line"), "earliest")

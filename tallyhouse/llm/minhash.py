@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.minhash_signatures import MinHash
 from tallyhouse.llm.support.columns import document_key, whole_text
-from tallyhouse.llm.support.execution import stage, with_computed
+from tallyhouse.llm.support.execution import keep_only, stage, stage_sparse, with_computed
 from tallyhouse.llm.support.joins import matching, sharing_a_key
 from tallyhouse.llm.support.tiles import compare_cells, into_cells
 from tallyhouse.operators.components import connected_components
@@ -27,7 +27,7 @@ _ROW_BYTES = 1024
 _SKETCH = "n_shingles long, member binary, signature binary, bands array<long>"
 
 
-def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_bytes: int = 2**21) -> DataFrame:
+def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_bytes: int = 2**20) -> DataFrame:
     """Return for every row `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept`.
 
     Two documents are linked if the Jaccard similarity of their sets reaches the scheme's threshold. A `text` that is
@@ -37,12 +37,15 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_bytes: in
     return _classes(docs, scheme, tile_bytes).select("document.doc_id", "n_shingles", "component_id", "kept")
 
 
-def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_bytes: int = 2**21) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_bytes: int = 2**20) -> DataFrame:
     """Keep, with all its columns, the row with the smallest id in each component of `near_duplicates`.
 
     Of rows that repeat both id and text, one stays.
     """
-    keepers = _classes(docs, scheme, tile_bytes).where(F.col("document") == F.col("keeper"))
+    is_keeper = F.col("document") == F.col("keeper")
+    keepers = keep_only(
+        docs.sparkSession, lambda: _classes(docs, scheme, tile_bytes).where(is_keeper).select("document")
+    )
     rows = docs.select(document_key().alias("document"), F.struct("*").alias("given")).dropDuplicates(["document"])
     return rows.join(keepers, "document", "left_semi").select("given.*")
 
@@ -72,26 +75,27 @@ def _classes(docs: DataFrame, scheme: MinHash, tile_bytes: int) -> DataFrame:
 
 def _links(sets: DataFrame, texts: DataFrame, scheme: MinHash, tile_bytes: int) -> DataFrame:
     """Confirmed links that connect the sets just as all links between sets of one bucket would."""
-    circles = stage(_circles(sets))
+    circles = stage_sparse(_circles(sets))
     signatures = sets.select("document", "member", "signature")
-    candidates = stage(matching(signatures, circles.select("member"), "member", "left_semi"))
-    contents = stage(matching(texts, candidates, "document").dropDuplicates(["member"]).drop("document"))
+    candidates = stage_sparse(matching(signatures, circles.select("member"), "member", "left_semi"))
+    contents = stage_sparse(matching(texts, candidates, "document").dropDuplicates(["member"]).drop("document"))
 
-    def confirmed(members: DataFrame) -> DataFrame:
-        cells = into_cells(members.select("group", "member", "weight", "probe", "family"), tile_bytes)
+    def confirmed(members: DataFrame, tile_weight: int) -> DataFrame:
+        cells = into_cells(members.select("group", "member", "weight", "probe", "family"), tile_weight)
         link = partial(_link_cell, scheme=scheme)
-        return stage(compare_cells(cells.join(contents, "member"), link, "group binary, member binary"))
+        return stage_sparse(compare_cells(cells.join(contents, "member"), link, "group binary, member binary"))
 
+    # With the hub as the only probe, smaller tiles copy no other text and share the work out more evenly.
     is_hub = F.col("member") == F.col("group")
-    spokes = confirmed(circles.withColumns({"probe": is_hub, "family": F.col("member")}))
+    spokes = confirmed(circles.withColumns({"probe": is_hub, "family": F.col("member")}), tile_bytes // 4)
 
     # A set's family is the best hub it is linked to. Sets of one family are known to be connected.
     outcomes = circles.join(spokes.withColumn("linked", F.lit(True)), ["group", "member"], "left")
     best_hub = F.max(F.when(F.col("linked"), F.struct("hub_reach", "group")))["group"]
-    families = stage(outcomes.groupBy("member").agg(F.coalesce(best_hub, "member").alias("family")))
+    families = stage_sparse(outcomes.groupBy("member").agg(F.coalesce(best_hub, "member").alias("family")))
     others = outcomes.where(~is_hub).join(families, "member").join(families.toDF("group", "hub_family"), "group")
     strays = F.col("linked").isNull() & (F.col("family") != F.col("hub_family"))
-    return spokes.union(confirmed(stage(others.withColumn("probe", strays))))
+    return spokes.union(confirmed(stage_sparse(others.withColumn("probe", strays)), tile_bytes))
 
 
 def _circles(sets: DataFrame) -> DataFrame:
@@ -100,7 +104,8 @@ def _circles(sets: DataFrame) -> DataFrame:
     The hub of a bucket is the member whose buckets are fullest overall. In a family of copies that is the one closest
     to the original, and it is the same in most bands, so a member is compared with few hubs.
     """
-    buckets = stage(sharing_a_key(sets.select("member", "weight", F.explode("bands").alias("bucket")), "bucket"))
+    banded = sets.select("member", "weight", F.explode("bands").alias("bucket"))
+    buckets = stage_sparse(sharing_a_key(banded, "bucket"))
     reach = buckets.groupBy("member").agg(F.sum("sharers").alias("reach"))
     hubs = per_key(buckets.join(reach, "member"), ["bucket"], F.max(F.struct("reach", "member")).alias("hub"))
     hub = [F.col("hub.member").alias("group"), F.col("hub.reach").alias("hub_reach")]

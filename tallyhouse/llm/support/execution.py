@@ -32,6 +32,20 @@ def stage(rows: DataFrame) -> DataFrame:
         settings.unset(_RELEASE_SHUFFLES)
 
 
+def stage_sparse(rows: DataFrame) -> DataFrame:
+    """Stage rows that are few for the shuffle they come from, in a file for each core instead of each partition."""
+    return stage(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def keep_only(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the narrow result of `work`, and remove all that it staged on the way."""
+    passes = staging.Passes(spark)
+    with passes.next():
+        result = work()
+    with passes.next():
+        return stage_sparse(result)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by `key` for work that is heavy for its bytes, which adaptive execution would give to few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)

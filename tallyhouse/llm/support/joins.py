@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.support.execution import stage
+from tallyhouse.llm.support.execution import stage_sparse
 
 _BITMAP_WORDS = 2**19
 
@@ -24,7 +24,7 @@ def matching(rows: DataFrame, wanted: DataFrame, key: str, how: str = "inner") -
 def sharing_a_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` another row has too, with the number of rows that have it as `sharers`."""
     counts = rows.groupBy(key).agg(F.count("*").alias("sharers"))
-    return matching(rows, stage(counts.where(F.col("sharers") > 1)), key)
+    return matching(rows, stage_sparse(counts.where(F.col("sharers") > 1)), key)
 
 
 def _single_bit(position: Column) -> Column:
