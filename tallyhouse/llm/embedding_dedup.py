@@ -4,6 +4,9 @@ See Dasgupta and Freund, "Random Projection Trees and Low Dimensional Manifolds"
 Investigation of Practical Approximate Nearest Neighbor Algorithms" (NIPS 2004). A node is split by a random hyperplane
 near its centre, and the vectors close to that plane go to both sides. Vectors that share a leaf in any tree are
 compared exactly, and the confirmed links are united into components.
+
+A clump of near copies cannot be split, and may be huge. Its core, the vectors within half the threshold's angle of its
+centre, are all linked by the triangle inequality. Their links are counted without comparing them with one another.
 """
 
 from collections.abc import Iterator
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.arrays import as_matrix, scramble
 from tallyhouse.llm.support.columns import is_finite
-from tallyhouse.llm.support.execution import limit_batches, stage
+from tallyhouse.llm.support.execution import limit_batches, stage, stage_sparse
 from tallyhouse.llm.support.tiles import compare_cells, into_cells
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.relational import per_key, union_all
@@ -58,16 +61,18 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.98, forest: Fo
     limit_batches(vectors.sparkSession)
     embedding = F.col("embedding")
     usable = F.col("label").isNotNull() & is_finite(embedding) & (_norm(embedding) > 0)
-    rows = vectors.select("vec_id", F.when(usable, F.struct("label", "embedding")).alias("value"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))
+    rows = vectors.select("vec_id", "label", "embedding", F.when(usable, digest).alias("digest"))
 
     # Exact copies become one point, however many they are.
-    values = rows.dropna(subset="value").groupBy("value")
-    points = stage(
-        values.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).select(
-            F.monotonically_increasing_id().alias("member"), "*", _norm(F.col("value.embedding")).alias("norm")
-        )
-    )
-    found = stage(_compare_in_leaves(points, _leaves(points, sqrt(2 - 2 * threshold), forest), threshold, forest))
+    value = F.first(F.struct("label", "embedding", _norm(embedding).alias("norm"))).alias("value")
+    figures = [F.min("vec_id").alias("first_id"), F.count("*").alias("copies")]
+    distinct = rows.where(usable).groupBy("digest").agg(value, *figures)
+    points = stage(distinct.select(F.monotonically_increasing_id().alias("member"), "*", "value.*").drop("value"))
+
+    leaves, clumps = _grow(points, sqrt(2 - 2 * threshold), forest)
+    cores = stage_sparse(_cores(leaves.join(clumps, "node").join(points, "member"), threshold))
+    found = stage_sparse(_compare_in_leaves(points, leaves, cores, threshold, forest).union(_links_in(cores)))
     roots = connected_components(found.select("member", "joined_to")).toDF("member", "root")
     degrees = found.groupBy("member").agg(F.sum("links").alias("links"))
     linked = points.join(degrees, "member", "left").join(roots, "member", "left")
@@ -75,7 +80,7 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.98, forest: Fo
     classes = linked.join(per_key(linked, ["root"], F.min("first_id").alias("smallest_id")), "root")
 
     component_id = F.coalesce("smallest_id", "vec_id")
-    return rows.join(classes, "value", "left").select(
+    return rows.select("vec_id", "digest").join(classes, "digest", "left").select(
         "vec_id",
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
         component_id.alias("component_id"),
@@ -87,24 +92,24 @@ def _norm(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
-def _leaves(points: DataFrame, radius: float, forest: Forest) -> DataFrame:
-    """Grow all trees together, and return a row of `member` and `node` for each leaf that a point is in.
+def _grow(points: DataFrame, radius: float, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """Grow all trees together. Returns `member` and `node` for each leaf that a point is in, and the clumps' centres.
 
-    A node stays a leaf if it is small, or so tight that most of it would spill to both sides of a plane.
+    A node stays a leaf if it is small, or a clump: so tight that most of it would spill to both sides of a plane.
     """
-    vectors = points.select("member", "value.embedding", "norm")
-    comparable = ["value.label", F.size("value.embedding")]
-    roots = [F.xxhash64(F.lit(forest.seed), F.lit(tree), *comparable) for tree in range(forest.trees)]
-    descend = partial(_descend, radius=radius, forest=forest)
-    members, leaves = points.select("member", F.explode(F.array(roots)).alias("node")), []
+    vectors = points.select("member", "embedding", "norm")
+    roots = [F.xxhash64(F.lit(forest.seed), F.lit(tree), "label", F.size("embedding")) for tree in range(forest.trees)]
+    descend, is_clump = partial(_descend, radius=radius, forest=forest), F.col("variance") <= 2 * radius**2
+    members, leaves, clumps = points.select("member", F.explode(F.array(roots)).alias("node")), [], []
     while True:
         sizes = per_key(members, ["node"], F.count("*").alias("size")).where(F.col("size") > forest.leaf_rows)
-        crowded = members.join(sizes, "node").join(vectors, "member")
-        splitting = stage(_centres(crowded).where(F.col("variance") > 2 * radius**2))
+        crowded = stage_sparse(_centres(members.join(sizes, "node").join(vectors, "member")))
+        clumps.append(crowded.where(is_clump))
+        splitting = crowded.where(~is_clump)
         if splitting.isEmpty():
-            return union_all([*leaves, members])
+            return stage(union_all([*leaves, members])), union_all(clumps)
         leaves.append(members.join(splitting, "node", "left_anti"))
-        descending = members.join(vectors, "member").join(splitting, "node")
+        descending = members.join(splitting, "node", "left_semi").join(vectors, "member").join(splitting, "node")
         members = stage(descending.mapInArrow(descend, "member long, node long"))
 
 
@@ -144,14 +149,33 @@ def _descend(batches: Iterator[pa.RecordBatch], radius: float, forest: Forest) -
             rows, nodes = rows[~arrived], nodes[~arrived]
 
 
-def _compare_in_leaves(points: DataFrame, leaves: DataFrame, threshold: float, forest: Forest) -> DataFrame:
-    """Rows of a `member`, a number of its `links`, and a point it is `joined_to`. Every link is counted in one row."""
-    leaves = stage(leaves)
-    members = leaves.withColumnRenamed("node", "group").withColumns({"weight": F.lit(1), "probe": F.lit(True)})
-    details = points.select("member", "value.*", "norm", "copies").join(
+def _cores(in_clumps: DataFrame, threshold: float) -> DataFrame:
+    """Each `member` that lies in the core of a clump, with its `copies` and the largest such clump as `core`."""
+    products = F.zip_with("embedding", "centre", lambda x, y: x * y)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / F.col("norm")
+    # The margin covers rounding. A vector that it leaves out is compared like any other.
+    inside = in_clumps.where(F.try_divide(cosine, _norm(F.col("centre"))) >= sqrt((1 + threshold) / 2) + 1e-9)
+    return inside.groupBy("member", "copies").agg(F.max(F.struct("size", "node"))["node"].alias("core"))
+
+
+def _links_in(cores: DataFrame) -> DataFrame:
+    sizes = per_key(cores, ["core"], F.sum("copies").alias("rows"), F.min("member").alias("joined_to"))
+    return cores.join(sizes, "core").select("member", (F.col("rows") - F.col("copies")).alias("links"), "joined_to")
+
+
+def _compare_in_leaves(
+    points: DataFrame, leaves: DataFrame, cores: DataFrame, threshold: float, forest: Forest
+) -> DataFrame:
+    """Rows of a `member`, a number of its `links`, and a point it is `joined_to`, for all links but those in a core."""
+    placed = leaves.join(cores.drop("copies"), "member", "left").withColumnRenamed("node", "group")
+    shares = placed.dropna(subset="core").groupBy("group", "core").count()
+    largest = per_key(shares, ["group"], F.max(F.struct("count", "core"))["core"].alias("largest_core"))
+    probe = F.coalesce(F.col("core") != F.col("largest_core"), F.lit(True)).alias("probe")
+    members = placed.join(largest, "group", "left").select("group", "member", "core", probe, F.lit(1).alias("weight"))
+    details = points.select("member", "embedding", "norm", "copies").join(
         leaves.groupBy("member").agg(F.collect_list("node").alias("leaves")), "member"
     )
-    cells = into_cells(members, forest.tile_rows).join(details.drop("label"), "member")
+    cells = into_cells(stage(members), forest.tile_rows).join(details, "member")
     return compare_cells(cells, partial(_link_cell, threshold=threshold), "member long, links long, joined_to long")
 
 
@@ -159,7 +183,9 @@ def _link_cell(cell: pa.Table, first: np.ndarray, second: np.ndarray, threshold:
     vectors, norms = as_matrix(cell["embedding"], np.float64), cell["norm"].to_numpy()
     left, right = np.nonzero(vectors[first] @ vectors[second].T / np.outer(norms[first], norms[second]) >= threshold)
     close = np.zeros((cell.num_rows, cell.num_rows), bool)
-    close[first[left], second[right]] = close[second[right], first[left]] = first[left] != second[right]
+    owners = pc.coalesce(cell["core"], cell["member"]).to_numpy()
+    left, right = first[left], second[right]
+    close[left, right] = close[right, left] = owners[left] != owners[right]
 
     involved = close.any(axis=1)
     cell = cell.filter(involved)
