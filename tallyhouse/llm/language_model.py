@@ -133,7 +133,8 @@ def _score_at_shards(docs: DataFrame, counts: NGramCounts, scorer: Scorer, colum
         keys = np.unique(np.concatenate(ngrams(block["text"].combine_chunks(), order).keys))
         shards, spans = zip(*split_by_shard(keys, shard_count))
         asked = [keys[span].view(np.int64) for span in spans]
-        return pa.table({"block": pa.repeat(block["block"][0], len(shards)), "shard": shards, "keys": asked})
+        askers = pa.repeat(block["block"][0], len(shards))
+        return pa.table({"block": askers, "shard": pa.array(shards, pa.int32()), "keys": asked})
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
         bits = shard["bits"][0].as_py()
@@ -153,7 +154,7 @@ def _score_at_shards(docs: DataFrame, counts: NGramCounts, scorer: Scorer, colum
     block_count = ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / _BLOCK_TEXT_BYTES)
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("row_no"), F.lit(block_count)))
     blocks = spread(dealt, "block").groupBy("block")
-    questions = blocks.applyInArrow(ask, "block long, shard long, keys array<long>").groupBy("shard")
+    questions = blocks.applyInArrow(ask, "block long, shard int, keys array<long>").groupBy("shard")
     answers = questions.cogroup(counts.shards.select("shard", "bits").groupBy("shard")).applyInArrow(
         answer, "block long, keys array<long>, counts array<double>"
     )

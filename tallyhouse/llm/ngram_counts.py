@@ -26,7 +26,7 @@ from tallyhouse.llm.support.execution import limit_batches, stage
 _START, _END = np.uint64(xxh3_64_intdigest(b" start")), np.uint64(xxh3_64_intdigest(b" end"))
 # An n-gram with its count in one batch.
 _ENTRY = np.dtype([("key", np.uint64), ("count", np.uint32)])
-_SHARD = "shard long, bits binary, tokens array<long>, counts array<long>"
+_SHARD = "shard int, bits binary, tokens array<long>, counts array<long>"
 
 
 class NGrams(NamedTuple):
@@ -87,10 +87,10 @@ def count_ngrams(docs: DataFrame, order: int = 3, shard_text_bytes: int = 2**22)
 
     # Each batch is counted before the shuffle, so the commonest n-gram travels once for each batch.
     partial_counts = texts.mapInArrow(
-        partial(_count_batches, order=order, shard_count=shard_count), "shard long, single boolean, packed binary"
+        partial(_count_batches, order=order, shard_count=shard_count), "shard int, single boolean, packed binary"
     )
-    every_shard = spark.range(shard_count).select("id", F.lit(True), F.lit(b""))
-    by_shard = partial_counts.union(every_shard).repartition(shard_count, "shard").groupBy("shard")
+    every_shard = spark.range(shard_count).select(F.col("id").cast("int"), F.lit(True), F.lit(b""))
+    by_shard = partial_counts.union(every_shard).repartitionById(shard_count, "shard").groupBy("shard")
     shards = stage(by_shard.applyInArrow(_fill_shard, _SHARD))
     tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     totals = shards.agg(F.sum(tokens), F.sum(F.size("tokens")), F.sum(F.octet_length("bits"))).first()
@@ -106,7 +106,7 @@ def split_by_shard(keys: np.ndarray, shard_count: int) -> Iterator[tuple[int, sl
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], order: int, shard_count: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"shard": pa.int64(), "single": pa.bool_(), "packed": pa.binary()})
+    schema = pa.schema({"shard": pa.int32(), "single": pa.bool_(), "packed": pa.binary()})
     for batch in batches:
         tokens, *longer = ngrams(batch["text"], order).keys
         for single, found in ((True, tokens), (False, np.concatenate([tokens[:0], *longer]))):
