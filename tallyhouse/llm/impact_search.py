@@ -139,18 +139,20 @@ class _Shard:
         self.width = len(components) // len(self.ids)
         self._vectors = components.reshape(len(self.ids), self.width)
 
-        # The segments in runs whose impacts lie within a factor of two, each with the lengths it leaves unread.
-        self._runs = []
+        # The segments in runs, each with the lengths that it leaves unread. A run ends where the impact halves, but
+        # not before four fifths of the length have been read: until then the bound is too loose to be worth testing.
         unread, octaves = self._vectors.astype(np.float64), np.log2(np.abs(impacts)).astype(int)
+        lengths = np.linalg.norm(unread, axis=1)
+        self._longest, self._runs, segments = lengths.max(), [], []
         for octave in np.unique(octaves)[::-1]:
-            segments = [
-                (dimensions[at], impacts[at], postings[bounds[at] : bounds[at + 1]].astype(np.intp))
-                for at in np.flatnonzero(octaves == octave)
-            ]
-            for dimension, impact, rows in segments:
-                unread[rows, dimension] -= impact
-            self._runs.append((segments, np.linalg.norm(unread, axis=1)))
-        self._longest = np.linalg.norm(self._vectors, axis=1).max()
+            for at in np.flatnonzero(octaves == octave):
+                rows = postings[bounds[at] : bounds[at + 1]].astype(np.intp)
+                unread[rows, dimensions[at]] -= impacts[at]
+                segments.append((dimensions[at], impacts[at], rows))
+            remainders = np.linalg.norm(unread, axis=1)
+            if remainders.sum() <= lengths.sum() / 5 or octave == octaves[-1]:
+                self._runs.append((segments, remainders))
+                segments = []
 
     def possible_members(self, weights: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
         """For each query, which of the `allowed` vectors are not proven to be outside its top k."""
