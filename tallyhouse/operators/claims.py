@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.relational import per_key
+from tallyhouse.session import expose_package
 from tallyhouse.sources.staging import stage
 
 
@@ -21,6 +22,7 @@ def refused_claimants(claims: DataFrame, claimant: str, key: Sequence[str]) -> D
     tied together by contested keys. Components cannot affect one another, so they are served side by side,
     each in its own order.
     """
+    expose_package(claims.sparkSession)
     contested = _contested(claims, claimant, key)
     outrun = stage(_behind_a_winner(contested, claimant).distinct())
     undecided = _contested(contested.drop("_first").join(outrun, claimant, "left_anti"), claimant, key)

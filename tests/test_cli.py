@@ -1,8 +1,13 @@
 import json
+import os
+import subprocess
+import sys
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+import tallyhouse
 from tallyhouse.cli import build_parser, main
 from tallyhouse.jobs import JOBS
 from tests.support.tables import assert_rows
@@ -26,3 +31,16 @@ def test_a_stream_runs_to_the_end_and_is_printed(spark, small_source, store_dir,
     main(["stream_leaderboard", small_source, "--store-dir", store_dir, "--places", "1", "--batch-bytes", "1000"])
     printed = capsys.readouterr().out
     assert "Ann" in printed and "Bo" not in printed
+
+
+def test_workers_find_the_package_from_any_working_folder(tmp_path):
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(tallyhouse.__file__).parents[1])!r})
+from tallyhouse.operators.claims import refused_claimants
+from tallyhouse.session import build_session
+spark = build_session("local[2]", {{"spark.sql.shuffle.partitions": "2"}})
+chain = spark.range(4).selectExpr("id", "explode(array(id, id + 1)) key")
+assert sorted(refused_claimants(chain, "id", ["key"]).collect()) == [(1,), (3,)]
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env={**os.environ, "PYTHONPATH": ""}, check=True)
