@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.arrays import as_matrix, scramble
 from tallyhouse.llm.support.columns import is_finite
-from tallyhouse.llm.support.execution import limit_batches, stage, stage_sparse
+from tallyhouse.llm.support.execution import prepare_workers, stage, stage_sparse
 from tallyhouse.llm.support.tiles import compare_cells, into_cells
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.relational import per_key, union_all
@@ -58,7 +58,7 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.98, forest: Fo
     """
     if not -1 <= threshold < 1:
         raise ValueError("the threshold must be at least -1 and below 1")
-    limit_batches(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     embedding = F.col("embedding")
     usable = F.col("label").isNotNull() & is_finite(embedding) & (_norm(embedding) > 0)
     digest = F.unhex(F.sha2(F.to_json(F.struct("label", "embedding")), 256))

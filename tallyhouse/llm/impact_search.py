@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.arrays import as_matrix
 from tallyhouse.llm.support.columns import is_finite
-from tallyhouse.llm.support.execution import spread, stage
+from tallyhouse.llm.support.execution import prepare_workers, spread, stage
 
 _SHARD = (
     "shard long, ids array<long>, components array<long>, "
@@ -47,6 +47,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 4096, impact_levels: int =
     A row takes no part if its id or vector is null, a component is null, or the vector is 2^31 or more long, so that a
     score could overflow. Shorter vectors count as padded with zeros. Repeated rows are indexed as often as they occur.
     """
+    prepare_workers(vectors.sparkSession)
     usable = _usable(vectors, "vec_id")
     shard_count = max(1, ceil(usable.count() / shard_rows))
     sharded = spread(usable.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shard_count))), "shard")
@@ -64,6 +65,7 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    prepare_workers(queries.sparkSession)
     asked = stage(_usable(queries, "query_id").withColumn("query_no", F.monotonically_increasing_id()))
     block_count = max(1, ceil(asked.count() / block_rows))
     blocks = asked.withColumn("block", F.pmod(F.xxhash64("query_no"), F.lit(block_count)))

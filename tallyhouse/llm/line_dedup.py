@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.arrays import scramble
 from tallyhouse.llm.support.columns import document_key, restored, set_aside, using, whole_text
-from tallyhouse.llm.support.execution import keep_only, limit_batches, spread, stage, stage_sparse, with_computed
+from tallyhouse.llm.support.execution import keep_only, prepare_workers, spread, stage, stage_sparse, with_computed
 from tallyhouse.llm.support.joins import matching, sharing_a_key
 from tallyhouse.operators.relational import per_key
 
@@ -115,7 +115,7 @@ def _segments(line: Column, max_edits: int) -> Column:
 
 def _near_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     """The `place` of each of these distinct lines that shares a variant with an earlier one."""
-    limit_batches(lines.sparkSession)
+    prepare_workers(lines.sparkSession)
     schema = lines.select("place", F.lit(0).cast("long").alias("variant")).schema.simpleString()
     variants = spread(lines, "place").mapInArrow(partial(_emit_variants, gaps=max_edits), schema)
     shared = stage_sparse(sharing_a_key(variants, "variant"))

@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 from tallyhouse.llm.log_bloom import build_shard, shard_of
 from tallyhouse.llm.support.arrays import scramble, split_words
 from tallyhouse.llm.support.columns import whole_text
-from tallyhouse.llm.support.execution import limit_batches, stage
+from tallyhouse.llm.support.execution import prepare_workers, stage
 
 # No word holds a space, so none is mistaken for these.
 _START, _END = np.uint64(xxh3_64_intdigest(b" start")), np.uint64(xxh3_64_intdigest(b" end"))
@@ -80,7 +80,7 @@ def count_ngrams(docs: DataFrame, order: int = 3, shard_text_bytes: int = 2**22)
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark = docs.sparkSession
-    limit_batches(spark)
+    prepare_workers(spark)
     texts = docs.select(whole_text().alias("text"))
     text_count, text_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     shard_count = max(1, ceil((text_bytes or 0) / shard_text_bytes))

@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallyhouse.llm.support.columns import restored, set_aside
+from tallyhouse.session import expose_package
 from tallyhouse.sources import staging
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Send Python workers 4 MB at a time, unless the session names a size. Work on a text takes many times that."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import the operators, and send them 4 MB at a time unless the session names a size.
+
+    Work on a text takes many times its size in memory.
+    """
+    expose_package(spark)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
@@ -55,7 +60,7 @@ def with_computed(
     rows: DataFrame, argument: Column, compute: Callable[[pa.Array], list[pa.Array]], columns: str
 ) -> DataFrame:
     """Add the `columns`, given in DDL, that `compute` makes from each batch of `argument`. They replace namesakes."""
-    limit_batches(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = DataType.fromDDL(f"struct<{columns}>")
     names = fields.names
 
