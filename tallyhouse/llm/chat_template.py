@@ -16,19 +16,23 @@ _OPEN, _TEXT, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARKER_AHEAD = r"(?=\\*+(?:turn|text|/turn)>)"
 
 
-def format_turns(turns: DataFrame, key: Sequence[str], loss_role: str = "assistant") -> DataFrame:
+def format_turns(
+    turns: DataFrame, key: Sequence[str], carried: Sequence[str] = (), loss_role: str = "assistant"
+) -> DataFrame:
     """Make one row of each `key` from its turns, which have a distinct `position`, a `role` and a `text`.
 
     It has the `formatted` conversation and its loss mask as `loss_spans`: the `start` (from 0) and `length`, in UTF-8
-    bytes, of each escaped text of `loss_role`. A null role or text is empty.
+    bytes, of each escaped text of `loss_role`. A null role or text is empty. The `carried` columns, which are the same
+    for all turns of a key, are kept.
     """
     head, body = F.concat(F.lit(_OPEN), escape(whole_text("role")), F.lit(_TEXT)), escape(whole_text())
-    parts = turns.select(*key, "position", "role", head.alias("head"), body.alias("body"))
+    parts = turns.select(*key, *carried, "position", "role", head.alias("head"), body.alias("body"))
     written, length = F.concat("head", "body", F.lit(_CLOSE)), F.octet_length("body")
     end = F.sum(F.octet_length(written)).over(Window.partitionBy(*key).orderBy("position"))
     span = F.struct((end - len(_CLOSE) - length).cast("int").alias("start"), length.alias("length"))
     placed = parts.withColumns({"written": written, "span": F.when(F.col("role") == loss_role, span)})
     return placed.groupBy(*key).agg(
+        *(F.first(name).alias(name) for name in carried),
         F.array_join(F.sort_array(F.collect_list(F.struct("position", "written")))["written"], "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
     )

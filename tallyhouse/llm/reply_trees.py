@@ -13,7 +13,8 @@ from tallyhouse.llm.support.execution import stage
 from tallyhouse.operators.relational import present, union_all
 
 _MESSAGE = ["conv_id", "message_id"]
-_BRANCH = ["conv_id", "branch_rank", "leaf_id", "branch_score"]
+_BRANCH = ["conv_id", "branch_rank"]
+_OF_BRANCH = ["leaf_id", "branch_score"]
 
 
 def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -38,8 +39,8 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
     ranked = leaves.withColumns({"branch_rank": F.row_number().over(best_first), "leaf_id": F.col("message_id")})
     chosen = ranked if branches is None else ranked.where(F.col("branch_rank") <= branches)
 
-    steps = _fill_in(chosen.select(*_BRANCH, "message_id", F.col("length").alias("position")), pointers)
-    return format_turns(steps.join(distinct, _MESSAGE), _BRANCH)
+    steps = _fill_in(chosen.select(*_BRANCH, *_OF_BRANCH, "message_id", F.col("length").alias("position")), pointers)
+    return format_turns(steps.join(distinct, _MESSAGE), _BRANCH, _OF_BRANCH)
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
@@ -91,5 +92,5 @@ def _fill_in(steps: DataFrame, pointers: list[DataFrame]) -> DataFrame:
         here = F.struct("message_id", "position")
         above = F.struct(F.col("ancestor").alias("message_id"), (F.col("position") - 2**power).alias("position"))
         both = F.when(F.col("ancestor").isNull(), F.array(here)).otherwise(F.array(here, above))
-        steps = steps.join(ancestors, _MESSAGE, "left").select(*_BRANCH, F.inline(both))
+        steps = steps.join(ancestors, _MESSAGE, "left").select(*_BRANCH, *_OF_BRANCH, F.inline(both))
     return steps
