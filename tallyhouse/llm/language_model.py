@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.log_bloom import LogFrequencyFilter
+from tallyhouse.llm.log_bloom import LogFrequencyFilter, shard_of
 from tallyhouse.llm.ngram_counts import NGramCounts, NGrams, ngrams, split_by_shard
 from tallyhouse.llm.support.arrays import as_lists
 from tallyhouse.llm.support.columns import restored, set_aside, whole_text
@@ -131,7 +131,7 @@ def _score_at_shards(docs: DataFrame, counts: NGramCounts, scorer: Scorer, colum
 
     def ask(block: pa.Table) -> pa.Table:
         keys = np.unique(np.concatenate(ngrams(block["text"].combine_chunks(), order).keys))
-        shards, spans = zip(*split_by_shard(keys, shard_count))
+        shards, spans = zip(*split_by_shard(shard_of(keys, shard_count)))
         asked = [keys[span].view(np.int64) for span in spans]
         askers = pa.repeat(block["block"][0], len(shards))
         return pa.table({"block": askers, "shard": pa.array(shards, pa.int32()), "keys": asked})

@@ -6,6 +6,9 @@ is absent. It never finds a level too low, and goes each level too high with a p
 
 The filter is blocked (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Filters", WEA 2007): an entry sets four
 bits of one 64-bit word, and a key's levels take consecutive words, so that all its probes cost about one cache miss.
+
+A key's high half chooses its shard, and the shard knows it by its low half, the fingerprint. So only four bytes of a
+key travel to its shard. In a shard of a million keys, one in 4,000 shares its fingerprint, which can only raise a count.
 """
 
 from collections.abc import Iterable, Sequence
@@ -28,9 +31,14 @@ def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(shard_count) >> 32).astype(np.intp)
 
 
+def address_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
+    """All that the filter knows of each key: its shard in the high half, and its fingerprint in the low half."""
+    return shard_of(keys, shard_count).astype(np.uint64) << 32 | _fingerprints(keys)
+
+
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """The bits for distinct `keys` and their positive `counts`, sized to their number of entries."""
-    levels = np.frexp(counts)[1]
+    """The bits for `keys`, or their fingerprints, and their positive `counts`, sized to their number of entries."""
+    keys, levels = _fingerprints(keys), np.frexp(counts)[1]
     words = np.zeros(int(levels.sum()) // _ENTRIES_PER_WORD + 2 * _LEVELS, np.uint64)
     homes = _first_word(keys, np.uint64(len(words)))
     for level in range(levels.max(initial=0)):
@@ -61,7 +69,7 @@ class LogFrequencyFilter:
 
     def _probe(self, keys: np.ndarray) -> np.ndarray:
         words, starts = np.frombuffer(self.bits, np.uint64), self.starts // 8
-        shards = shard_of(keys, len(starts) - 1)
+        shards, keys = shard_of(keys, len(starts) - 1), _fingerprints(keys)
         homes = starts[shards] + _first_word(keys, np.diff(starts).astype(np.uint64)[shards])
         counts, rising = np.zeros(len(keys)), np.arange(len(keys))
         for level in range(_LEVELS):
@@ -74,13 +82,17 @@ class LogFrequencyFilter:
         return counts
 
 
-def _first_word(keys: np.ndarray, shard_words: np.ndarray) -> np.ndarray:
+def _fingerprints(keys: np.ndarray) -> np.ndarray:
+    return keys & np.uint64(0xFFFFFFFF)
+
+
+def _first_word(fingerprints: np.ndarray, shard_words: np.ndarray) -> np.ndarray:
     """Where each key's lowest level lies in a shard of fewer than 2^32 words, with room for all levels after it."""
-    return ((keys & 0xFFFFFFFF) * (shard_words - _LEVELS) >> 32).view(np.int64)
+    return (fingerprints * (shard_words - _LEVELS) >> 32).view(np.int64)
 
 
-def _pattern(keys: np.ndarray, level: int) -> np.ndarray:
-    return _patterns()[(keys * _MULTIPLIERS[level] >> (64 - _PATTERN_BITS)).view(np.int64)]
+def _pattern(fingerprints: np.ndarray, level: int) -> np.ndarray:
+    return _patterns()[(fingerprints * _MULTIPLIERS[level] >> (64 - _PATTERN_BITS)).view(np.int64)]
 
 
 @cache

@@ -7,6 +7,7 @@ other than space and tab to carriage return. Tokens and n-grams are known by 64-
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -17,15 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.log_bloom import build_shard, shard_of
+from tallyhouse.llm.log_bloom import address_of, build_shard, shard_of
 from tallyhouse.llm.support.arrays import scramble, split_words
 from tallyhouse.llm.support.columns import whole_text
 from tallyhouse.llm.support.execution import prepare_workers, stage
 
 # No word holds a space, so none is mistaken for these.
 _START, _END = np.uint64(xxh3_64_intdigest(b" start")), np.uint64(xxh3_64_intdigest(b" end"))
-# An n-gram with its count in one batch.
-_ENTRY = np.dtype([("key", np.uint64), ("count", np.uint32)])
+# An n-gram with its count in one batch. Tokens are counted exactly; of the others the filter needs only a fingerprint.
+_TOKEN = np.dtype([("key", np.uint64), ("count", np.uint32)])
+_LONGER = np.dtype([("key", np.uint32), ("count", np.uint32)])
 _SHARD = "shard int, bits binary, tokens array<long>, counts array<long>"
 
 
@@ -97,43 +99,49 @@ def count_ngrams(docs: DataFrame, order: int = 3, shard_text_bytes: int = 2**22)
     return NGramCounts(shards, shard_count, order, text_count, *totals)
 
 
-def split_by_shard(keys: np.ndarray, shard_count: int) -> Iterator[tuple[int, slice]]:
-    """Each shard that holds some of the ascending `keys`, with their range."""
-    shards = shard_of(keys, shard_count)
-    bounds = [*np.flatnonzero(np.diff(shards, prepend=-1)).tolist(), len(keys)]
-    for start, end in zip(bounds, bounds[1:]):
+def split_by_shard(shards: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each of the ascending `shards` once, with the range that it takes up."""
+    starts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1])[: len(shards)]).tolist()
+    for start, end in pairwise([*starts, len(shards)]):
         yield int(shards[start]), slice(start, end)
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], order: int, shard_count: int) -> Iterator[pa.RecordBatch]:
     schema = pa.schema({"shard": pa.int32(), "single": pa.bool_(), "packed": pa.binary()})
+
+    def by_shard(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, entry: np.dtype) -> pa.RecordBatch:
+        entries = np.asarray(np.rec.fromarrays([keys.astype(entry["key"]), counts], entry))
+        rows = [
+            {"shard": shard, "single": entry == _TOKEN, "packed": _pack(entries[span])}
+            for shard, span in split_by_shard(shards)
+        ]
+        return pa.RecordBatch.from_pylist(rows, schema)
+
     for batch in batches:
         tokens, *longer = ngrams(batch["text"], order).keys
-        for single, found in ((True, tokens), (False, np.concatenate([tokens[:0], *longer]))):
-            keys, counts = np.unique(found, return_counts=True)
-            rows = [
-                {"shard": shard, "single": single, "packed": _pack(keys[span], counts[span])}
-                for shard, span in split_by_shard(keys, shard_count)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+        keys, counts = np.unique(tokens, return_counts=True)
+        yield by_shard(shard_of(keys, shard_count), keys, counts, _TOKEN)
+        if longer:
+            addresses, counts = np.unique(address_of(np.concatenate(longer), shard_count), return_counts=True)
+            yield by_shard(addresses >> 32, addresses, counts, _LONGER)
 
 
 def _fill_shard(partial_counts: pa.Table) -> pa.Table:
-    tokens, token_counts = _add_up(partial_counts["packed"].filter(partial_counts["single"]))
-    longer, longer_counts = _add_up(partial_counts["packed"].filter(pc.invert(partial_counts["single"])))
+    packed, single = partial_counts["packed"], partial_counts["single"]
+    tokens, token_counts = _add_up(packed.filter(single), _TOKEN)
+    longer, longer_counts = _add_up(packed.filter(pc.invert(single)), _LONGER)
     bits = build_shard(np.concatenate([tokens, longer]), np.concatenate([token_counts, longer_counts]))
     shard = partial_counts["shard"][:1]
     return pa.table({"shard": shard, "bits": [bits], "tokens": [tokens.view(np.int64)], "counts": [token_counts]})
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Keys and counts with their bytes of equal significance side by side, so that a shuffle compresses them well."""
-    entries = np.rec.fromarrays([keys, counts], _ENTRY)
-    return np.frombuffer(entries, np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes()
+def _pack(entries: np.ndarray) -> bytes:
+    """Entries with their bytes of equal significance side by side, so that a shuffle compresses them well."""
+    return np.frombuffer(entries, np.uint8).reshape(-1, entries.itemsize).T.tobytes()
 
 
-def _add_up(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    planes = [np.frombuffer(part, np.uint8).reshape(_ENTRY.itemsize, -1).T for part in [b"", *packed.to_pylist()]]
-    entries = np.frombuffer(np.concatenate(planes).tobytes(), _ENTRY)
+def _add_up(packed: pa.ChunkedArray, entry: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    planes = [np.frombuffer(part, np.uint8).reshape(entry.itemsize, -1).T for part in [b"", *packed.to_pylist()]]
+    entries = np.frombuffer(np.concatenate(planes).tobytes(), entry)
     distinct, which = np.unique(entries["key"], return_inverse=True)
     return distinct, np.bincount(which, entries["count"], len(distinct)).astype(np.int64)
