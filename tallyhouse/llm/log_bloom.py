@@ -8,7 +8,7 @@ The filter is blocked (Putze et al., "Cache-, Hash- and Space-Efficient Bloom Fi
 bits of one 64-bit word, and a key's levels take consecutive words, so that all its probes cost about one cache miss.
 
 A key's high half chooses its shard, and the shard knows it by its low half, the fingerprint. So only four bytes of a
-key travel to its shard. In a shard of a million keys, one in 4,000 shares its fingerprint, which can only raise a count.
+key travel to its shard. Among a million keys, one in 4,000 shares its fingerprint, which can only raise its count.
 """
 
 from collections.abc import Iterable, Sequence
@@ -24,6 +24,7 @@ _LEVELS = 64
 _PATTERN_BITS = 14
 _KEYS_AT_ONCE = 2**15
 _MULTIPLIERS = scramble(np.arange(_LEVELS)) | 1
+_MIDDLES = np.append(0, (3 * 2.0 ** np.arange(_LEVELS) - 1) / 2)
 
 
 def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
@@ -36,6 +37,11 @@ def address_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     return shard_of(keys, shard_count).astype(np.uint64) << 32 | _fingerprints(keys)
 
 
+def counts_at(levels: np.ndarray) -> np.ndarray:
+    """The middle of the range of counts at each level."""
+    return _MIDDLES.take(levels)
+
+
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits for `keys`, or their fingerprints, and their positive `counts`, sized to their number of entries."""
     keys, levels = _fingerprints(keys), np.frexp(counts)[1]
@@ -65,21 +71,29 @@ class LogFrequencyFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """For each key the middle of the range of counts at its level, or 0 if it is absent."""
-        return np.concatenate([self._probe(part) for part in np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1)])
+        return counts_at(self.levels(keys))
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The level of each key, or 0 if it is absent. Keys are probed by their leading bits, to stay in few pages."""
+        order, levels = np.argsort((keys >> 56).astype(np.uint8), kind="stable"), np.empty(len(keys), np.uint8)
+        for part in np.array_split(order, len(keys) // _KEYS_AT_ONCE + 1):
+            levels[part] = self._probe(keys.take(part))
+        return levels
 
     def _probe(self, keys: np.ndarray) -> np.ndarray:
-        words, starts = np.frombuffer(self.bits, np.uint64), self.starts // 8
+        # Mapped bits need not start at a multiple of eight, and NumPy gathers misaligned integers far more slowly.
+        words, starts = np.frombuffer(self.bits, "V8"), self.starts // 8
         shards, keys = shard_of(keys, len(starts) - 1), _fingerprints(keys)
         homes = starts[shards] + _first_word(keys, np.diff(starts).astype(np.uint64)[shards])
-        counts, rising = np.zeros(len(keys)), np.arange(len(keys))
+        levels, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(_LEVELS):
             patterns = _pattern(keys, level)
-            present = np.flatnonzero(words[homes + level] & patterns == patterns)
+            present = np.flatnonzero(words.take(homes + level).view(np.uint64) & patterns == patterns)
             if not len(present):
                 break
             keys, homes, rising = keys[present], homes[present], rising[present]
-            counts[rising] = (3 * 2.0**level - 1) / 2
-        return counts
+            levels[rising] = level + 1
+        return levels
 
 
 def _fingerprints(keys: np.ndarray) -> np.ndarray:
@@ -92,7 +106,7 @@ def _first_word(fingerprints: np.ndarray, shard_words: np.ndarray) -> np.ndarray
 
 
 def _pattern(fingerprints: np.ndarray, level: int) -> np.ndarray:
-    return _patterns()[(fingerprints * _MULTIPLIERS[level] >> (64 - _PATTERN_BITS)).view(np.int64)]
+    return _patterns().take((fingerprints * _MULTIPLIERS[level] >> (64 - _PATTERN_BITS)).view(np.int64))
 
 
 @cache
