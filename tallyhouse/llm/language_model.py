@@ -5,28 +5,23 @@ the token's relative frequency after that context (Jelinek-Mercer smoothing). Ev
 probes. An n-gram cannot be commoner than its two parts, which spares probes and corrects most false positives.
 """
 
-from collections.abc import Callable
 from functools import partial
-from math import ceil, log10
+from math import log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.llm.log_bloom import LogFrequencyFilter, shard_of
-from tallyhouse.llm.ngram_counts import NGramCounts, NGrams, ngrams, split_by_shard
+from tallyhouse.llm.log_bloom import LogFrequencyFilter
+from tallyhouse.llm.ngram_counts import NGramCounts, NGrams, ngrams
+from tallyhouse.llm.shard_lookup import Lookup, Scorer, score_at_shards
 from tallyhouse.llm.support.arrays import as_lists
 from tallyhouse.llm.support.columns import restored, set_aside, whole_text
-from tallyhouse.llm.support.execution import spread, stage, with_computed
+from tallyhouse.llm.support.execution import stage, with_computed
 from tallyhouse.llm.support.shared_bytes import SharedBytes
 
-Lookup = Callable[[np.ndarray], np.ndarray]
-Scorer = Callable[[NGrams, Lookup], list[pa.Array]]
-
-_BLOCK_TEXT_BYTES = 2**22
 _SCORES = "n_tokens long, score double"
 _COMMON_AND_RARE = "known long, log_counts double, rare array<long>"
 
@@ -113,7 +108,7 @@ def _score(grams: NGrams, lookup: Lookup, starts: int, total: int, context_weigh
 def _with_counts(docs: DataFrame, counts: NGramCounts, scorer: Scorer, columns: str, broadcast_bytes: int) -> DataFrame:
     """Add the `columns` that `scorer` computes from the n-grams of each text and a way to look up their counts."""
     if counts.filter_bytes > broadcast_bytes:
-        return _score_at_shards(docs, counts, scorer, columns)
+        return score_at_shards(docs, counts, scorer, columns)
     sizes = [size for _, size in sorted(counts.shards.select("shard", F.octet_length("bits")).collect())]
     shards, order = counts.shards.select("shard", "bits").toLocalIterator(), counts.order
     bloom = LogFrequencyFilter.of(sizes, shards)
@@ -125,47 +120,6 @@ def _with_counts(docs: DataFrame, counts: NGramCounts, scorer: Scorer, columns:
     return with_computed(docs, whole_text(), score, columns)
 
 
-def _score_at_shards(docs: DataFrame, counts: NGramCounts, scorer: Scorer, columns: str) -> DataFrame:
-    """Deal the texts into blocks, ask each shard for the counts that a block needs, and score the block with them."""
-    order, shard_count, names = counts.order, counts.shard_count, StructType.fromDDL(columns).names
-
-    def ask(block: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate(ngrams(block["text"].combine_chunks(), order).keys))
-        shards, spans = zip(*split_by_shard(shard_of(keys, shard_count)))
-        asked = [keys[span].view(np.int64) for span in spans]
-        askers = pa.repeat(block["block"][0], len(shards))
-        return pa.table({"block": askers, "shard": pa.array(shards, pa.int32()), "keys": asked})
-
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        bits = shard["bits"][0].as_py()
-        found = LogFrequencyFilter.of([len(bits)], [(0, bits)]).counts(_keys_of(questions))
-        lengths = pc.list_value_length(questions["keys"]).to_numpy()
-        return questions.select(["block", "keys"]).append_column("counts", as_lists(found, lengths))
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        asked, found = _keys_of(answers), pc.list_flatten(answers["counts"]).to_numpy()
-        by_key = np.argsort(asked)
-        asked, found = asked[by_key], found[by_key]
-        scores = scorer(ngrams(block["text"].combine_chunks(), order), lambda keys: found[np.searchsorted(asked, keys)])
-        return pa.table([block["row_no"], *scores], ["row_no", *names])
-
-    rows = stage(docs.select(*set_aside(docs), F.monotonically_increasing_id().alias("row_no")))
-    texts = rows.select("row_no", whole_text("given_text").alias("text"))
-    block_count = ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / _BLOCK_TEXT_BYTES)
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("row_no"), F.lit(block_count)))
-    blocks = spread(dealt, "block").groupBy("block")
-    questions = blocks.applyInArrow(ask, "block long, shard int, keys array<long>").groupBy("shard")
-    answers = questions.cogroup(counts.shards.select("shard", "bits").groupBy("shard")).applyInArrow(
-        answer, "block long, keys array<long>, counts array<double>"
-    )
-    scores = blocks.cogroup(stage(answers).groupBy("block")).applyInArrow(score, f"row_no long, {columns}")
-    return rows.join(scores, "row_no").select(*restored(docs.drop(*names)), *names)
-
-
-def _keys_of(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["keys"]).to_numpy().view(np.uint64)
-
-
 def _split_off_rare(grams: NGrams, common_tokens: np.ndarray, common_counts: np.ndarray) -> list[pa.Array]:
     """For each text how many of its tokens are common, their sum of log10(count + 1), and the others."""
     tokens, lengths = grams.keys[0].view(np.int64), np.diff(grams.offsets)

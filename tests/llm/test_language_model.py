@@ -4,16 +4,18 @@ from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.language_model import score_against_baseline, score_texts
 from tallyhouse.llm.log_bloom import LogFrequencyFilter, build_shard, shard_of
-from tallyhouse.llm.ngram_counts import count_ngrams
+from tallyhouse.llm.ngram_counts import count_ngrams, ngrams
 from tallyhouse.llm.queries import language_model_scores
+from tallyhouse.llm.shard_lookup import score_at_shards
 from tallyhouse.llm.support.shared_bytes import SharedBytes
 from tests.llm.samples import prose, table, texts_frame, tiny_batches, with_clashes
-from tests.support.tables import assert_rows, rows_of
+from tests.support.tables import assert_rows, rows_of, settings
 
 ODD_TEXTS = [None, "", " \t\x0b", "KA\x0cka É\xa0é\x1cka", "twice", "twice", "ka ki " * 100_000]
 
@@ -109,6 +111,21 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, training,
     assert all(row.n_tokens == len(tokens_of(row.text)) and row.score < 0 for row in broadcast.collect())
 
 
+def test_answers_find_their_texts_through_many_blocks_runs_and_lanes(spark, training, counts):
+    def total_counts(grams, lookup):
+        return [pa.array(grams.sum_by_text(sum(map(lookup, grams.keys))))]
+
+    shards = sorted(counts.shards.select("shard", "bits").collect())
+    bloom = LogFrequencyFilter.of([len(bits) for _, bits in shards], shards)
+    texts = training + training[:1] * 100
+    (expected,) = total_counts(ngrams(pa.array([text or "" for text in texts]), counts.order), bloom.counts)
+    # With several files to a task, the rows are read back in other batches than they were written in.
+    with tiny_batches(spark), settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        docs = texts_frame(spark, texts).repartition(5)
+        found = score_at_shards(docs, counts, total_counts, "total double", lane_text_bytes=2000)
+        assert_rows(found.select("doc_id", "total"), list(enumerate(expected.to_pylist())))
+
+
 @pytest.mark.parametrize("broadcast_tokens", [1, 300, 10**6])
 def test_the_baseline_is_exact_however_few_tokens_are_broadcast(spark, training, counts, broadcast_tokens):
     texts, expected = [*training[:20], *ODD_TEXTS, "never seen"], BruteForce(training)
