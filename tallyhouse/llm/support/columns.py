@@ -21,6 +21,11 @@ def is_finite(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda component: F.abs(component) < float("inf")), F.lit(False))
 
 
+def single_bit(position: Column) -> Column:
+    """The 64-bit word in which only the bit at `position` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once for `body`, which would otherwise compute it again for each element of a loop."""
     return F.transform(F.array(value), body)[0]

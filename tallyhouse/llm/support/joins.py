@@ -1,8 +1,9 @@
 """Joins in which few rows of a large table find a partner."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.support.columns import single_bit
 from tallyhouse.llm.support.execution import stage_sparse
 
 _BITMAP_WORDS = 2**19
@@ -15,7 +16,7 @@ def matching(rows: DataFrame, wanted: DataFrame, key: str, how: str = "inner") -
     millions of keys it fills up and saves nothing, but the exact join behind it still gives the same rows.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(64 * _BITMAP_WORDS))
-    word, bit = F.shiftright(slot, 6), _single_bit(slot % 64)
+    word, bit = F.shiftright(slot, 6), single_bit(slot % 64)
     bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
     is_set = (word == F.col("bitmap_word")) & (F.col("bitmap_bits").bitwiseAND(bit) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi").join(wanted, key, how)
@@ -25,7 +26,3 @@ def sharing_a_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose `key` another row has too, with the number of rows that have it as `sharers`."""
     counts = rows.groupBy(key).agg(F.count("*").alias("sharers"))
     return matching(rows, stage_sparse(counts.where(F.col("sharers") > 1)), key)
-
-
-def _single_bit(position: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
