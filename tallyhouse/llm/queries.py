@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.bpe import encode_and_decode
 from tallyhouse.llm.bpe_vocabulary import Vocabulary
 from tallyhouse.llm.chat_template import read_loss_texts, read_turns
+from tallyhouse.llm.collocations import mine_collocations, strongest
 from tallyhouse.llm.embedding_dedup import embedding_duplicates
 from tallyhouse.llm.impact_search import build_index, search, to_integers
 from tallyhouse.llm.language_id import identify_language, learn_dictionaries
@@ -21,8 +22,10 @@ from tallyhouse.llm.minhash import near_duplicates
 from tallyhouse.llm.minhash_signatures import MinHash
 from tallyhouse.llm.mixing import mix_sources, repetition_rates, source_sizes, tempered_weights
 from tallyhouse.llm.ngram_counts import count_ngrams
+from tallyhouse.llm.periodic_runs import find_runs, most_repeated
 from tallyhouse.llm.quality import fit_quality, score_quality
 from tallyhouse.llm.reply_trees import as_reply_chains, format_reply_trees
+from tallyhouse.llm.secret_scan import BASE_RULES, scan_secrets
 
 
 def top_k_search(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,6 +96,53 @@ def minhash_near_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return near_duplicates(_read(spark, source_dir, "documents"), MinHash(shingle_words=4))
 
 
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two to five words that occur 100 times or more.
+
+    `a` counts the phrase, `l` and `r` its two parts at the weakest cut, and `n` all words of the language.
+    """
+    ranked = strongest(mine_collocations(_read(spark, source_dir, "documents")), per_language=2000)
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    return ranked.select("lang", "rank", "phrase", *short_names, "score").withColumnsRenamed(short_names)
+
+
+def periodic_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stretches of six words or more in which a document repeats itself four times, as `summarise_runs` gives."""
+    return summarise_runs(_read(spark, source_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's secrets as kind:start:end, with counts and a digest of those that the base rules find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: _joined(span, ":", "kind", "start", "end")), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return scan_secrets(_read(spark, source_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repeated run, and digests of all runs and of the collapsed text."""
+    found = find_runs(docs.select("doc_id", "text")).withColumn("top", most_repeated(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.concat(_joined(run, ",", "start", "length", "period"), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add `token_ids`, `n_tokens` and the `decoded` text. The default file is byte_bpe_50k.json in $TOKENIZER_DIR."""
     vocabulary = Vocabulary.from_file(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -131,6 +181,10 @@ def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 
+def _joined(record: Column, separator: str, *fields: str) -> Column:
+    return F.concat_ws(separator, *(record[name].cast("string") for name in fields))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves that remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -1,8 +1,11 @@
 """Inputs and brute-force helpers for the corpus operators. All words and texts here are made up for the tests."""
 
+from fractions import Fraction
+from hashlib import sha256
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pyarrow.parquet as pq
 
 from tests.support.tables import settings
@@ -47,5 +50,26 @@ def smallest_reachable(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
+def runs_in(words, min_words=6, min_repeats=4):
+    """The runs as (start, length, period) and the collapsed text, from trying every period at every word."""
+    symbols, periods = np.unique(words, return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_repeats + 1):
+        edges = np.diff(symbols[:-period] == symbols[period:], prepend=False, append=False)
+        for start, end in np.flatnonzero(edges).reshape(-1, 2).tolist():
+            if (length := end - start + period) >= max(min_words, min_repeats * period):
+                periods.setdefault((start, length), period)
+    runs = sorted(((*span, period) for span, period in periods.items()), key=lambda run: (run[0], run[2]))
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return runs, " ".join(word for at, word in enumerate(words) if at not in dropped)
+
+
+def runs_summary(words):
+    runs, collapsed = runs_in(words)
+    top = max(runs, key=lambda run: Fraction(*run[1:]), default=None)
+    listed = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    described = (*top, 1000 * top[1] // top[2]) if top else [None] * 4
+    return len(runs), *described, *(sha256(text.encode()).hexdigest() for text in (listed, collapsed))
+
+
 def tiny_batches(spark):
     return settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
