@@ -13,7 +13,6 @@ from tallyhouse.functions.pricing import Tariff, tariff_from_json
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.session import build_session, local_settings
-from tallyhouse.sources.snapshots import SourceChanged
 from tallyhouse.sources.staging import staging_scope
 from tallyhouse.sources.store import MissingTable
 from tallyhouse.streaming.runner import CATCH_UP, Pace
@@ -35,7 +34,7 @@ _TARIFF_FILE = {"type": read_tariff, "metavar": "FILE", "help": "JSON list of ra
 # How a parameter of each type is given. Parameters of other types can be set only from Python.
 _OPTION_STYLES = {
     str: {},
-    str | None: {"metavar": "DIR", "help": "default: a new folder in working space"},
+    str | None: {"metavar": "DIR", "help": "a job that needs this folder defaults to a new one in working space"},
     int: {"type": int},
     float: {"type": float},
     bool: {"action": "store_true"},
@@ -76,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     with staging_scope(spark):
         try:
             result = JOBS[job](spark, **options)
-        except (ConstraintViolation, MissingTable, SourceChanged) as problem:
+        except (ConstraintViolation, MissingTable) as problem:
             raise SystemExit(f"tallyhouse {job}: {problem}") from problem
         if output:
             result.write.parquet(output)

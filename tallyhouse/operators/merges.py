@@ -51,11 +51,12 @@ def judge_inserts(existing: DataFrame, batch: DataFrame, key: Sequence[str], ord
     """Add to each batch row the `outcome` of an insert in which the first write of a key wins.
 
     It is 'exists' if the key is stored already, else 'inserted' for the key's row with the lowest `order`
-    and 'collision' for its others. `order` must tell a key's rows apart.
+    and 'collision' for its others. `order` must tell a key's rows apart. A small batch that comes from storage
+    is broadcast, and the existing rows are then scanned but not shuffled.
     """
     placed = batch.withColumn("_order", F.struct(*order))
     firsts = placed.groupBy(*key).agg(F.min("_order").alias("_order"), F.lit(True).alias("_first"))
-    stored = existing.select(*key, F.lit(True).alias("_stored"))
+    stored = keys_in_use(existing, batch, key).withColumn("_stored", F.lit(True))
     outcome = F.when(F.col("_stored"), "exists").when(F.col("_first"), "inserted").otherwise("collision")
     judged = placed.join(firsts, [*key, "_order"], "left").join(stored, list(key), "left")
     return judged.select(*batch.columns, outcome.alias("outcome"))

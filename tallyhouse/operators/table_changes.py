@@ -1,10 +1,45 @@
-"""Changes to stored tables that depend on what they hold."""
+"""Changes to stored tables that depend on what they hold. Each reads and rewrites only the folders that it concerns."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.merges import upsert, with_unused_keys
+from tallyhouse.functions.moments import slot_of
+from tallyhouse.operators.merges import last_per_key, with_unused_keys
+from tallyhouse.operators.relational import join_null_safe, present
 from tallyhouse.schema.spec import Table
-from tallyhouse.sources.store import CreateIfAbsent, Replace, Store, months_of, partitions_of
+from tallyhouse.sources.staging import stage
+from tallyhouse.sources.store import CreateIfAbsent, Replace, Rewrite, Store
+from tallyhouse.sources.times import Times
+
+
+class RowsByKey:
+    """The stored `rows` that agree with one of `keys` in the columns `on`, by default all, and their replacement.
+
+    `keys` has the columns that the table is laid out by. It is read more than once, and so should come from storage.
+    """
+
+    def __init__(self, store: Store, table: Table, keys: DataFrame, on: Sequence[str] = ()):
+        self._store, self._table, self._keys = store, table, keys.select(*(on or keys.columns))
+        self._cells = store.cells_of(table, keys)
+        self._neighbours = store.read_cells(table, self._cells)
+        self.rows = self._join(self._neighbours, "left_semi")
+
+    def rows_now(self) -> DataFrame:
+        """Read the keys' rows again, after a change."""
+        return self._join(self._store.read_cells(self._table, self._cells), "left_semi")
+
+    def replaced_by(self, rows: DataFrame) -> Rewrite:
+        """The change that leaves these keys with just `rows`, which must all be theirs."""
+        kept = self.deleted().rows
+        return Rewrite(self._table, kept.unionByName(rows.select(kept.columns)), self._cells)
+
+    def deleted(self) -> Rewrite:
+        return Rewrite(self._table, self._join(self._neighbours, "left_anti"), self._cells)
+
+    def _join(self, stored: DataFrame, how: str) -> DataFrame:
+        return join_null_safe(stored, self._keys, self._keys.columns, how)
 
 
 def take_over(store: Store, *tables: Table) -> list[CreateIfAbsent]:
@@ -13,15 +48,46 @@ def take_over(store: Store, *tables: Table) -> list[CreateIfAbsent]:
 
 
 def not_yet_in(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """The rows whose key a dated table lacks. Rows of one key have one date, so only their own months are read."""
+    """The rows whose key a dated table lacks. Rows of one key have one date, so only their own times are read."""
     if not store.has(table):
         return rows
-    return with_unused_keys(rows, store.read_months(table, months_of(rows, table.dated_by)), table.key)
+    return with_unused_keys(rows, store.read_during(table, Times.of(rows, table.dated_by)), table.key)
 
 
-def upsert_into(store: Store, table: Table, rows: DataFrame) -> Replace:
-    """Upsert one row per key, rewriting only the partitions they fall into. `rows` is read more than once."""
+def in_differing_hours(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """The rows of the hours in which their keys are not exactly those of a dated table.
+
+    Only a count and a digest of each hour are shuffled. That makes this a cheap step before `not_yet_in` for rows that
+    are mostly stored already, such as a fresh extract of a whole table.
+    """
+    hour = slot_of(F.col(table.dated_by), 3600)
+
+    def digests(keys: DataFrame) -> DataFrame:
+        return keys.groupBy(hour.alias("_hour")).agg(F.count("*"), F.bit_xor(F.xxhash64(*table.key)))
+
+    stored = store.read_during(table, Times.of(rows, table.dated_by))
+    differing = stage(digests(rows).subtract(digests(stored)).select("_hour"))
+    return rows.join(differing, hour == F.col("_hour"), "left_semi")
+
+
+def upsert_into(store: Store, table: Table, rows: DataFrame) -> Replace | Rewrite:
+    """Upsert one row per key, rewriting only the buckets they fall into. `rows` is read more than once."""
     if not store.has(table):
         return Replace(table, rows)
-    touched = partitions_of(table, rows) if table.partition_by else None
-    return Replace(table, upsert(store.read(table), rows, table.key), touched)
+    return RowsByKey(store, table, rows, table.key).replaced_by(rows)
+
+
+def unsuperseded(store: Store, versions: Table, records: DataFrame) -> tuple[DataFrame, Replace | Rewrite]:
+    """Each key's last record, unless the store has seen a later one, and the change that notes their versions.
+
+    The table `versions` has the key and then the columns that order a key's records. Publish the change together with
+    the records' effects, and no older record can undo them, however late or often it arrives. A record without a key is
+    passed over.
+    """
+    key, version = list(versions.key), F.struct(*(name for name in versions.columns if name not in versions.key))
+    latest = stage(last_per_key(records.where(present(*key)), key, versions.columns))
+    if store.has(versions):
+        seen = RowsByKey(store, versions, latest, key).rows.select(*key, version.alias("_seen"))
+        current = latest.join(seen, key, "left").where(F.col("_seen").isNull() | (version >= F.col("_seen")))
+        latest = stage(current.select(latest.columns))
+    return latest, upsert_into(store, versions, latest)

@@ -20,7 +20,7 @@ from tallyhouse.operators.constraints import (
 from tallyhouse.operators.merges import keys_in_use
 from tallyhouse.operators.relational import union_all
 from tallyhouse.operators.table_changes import take_over
-from tallyhouse.schema.source import LOAD_TIERS, PARTICIPANTS, SOURCE_TABLES, VIEWERS, VOTES
+from tallyhouse.schema.source import LOAD_TIERS, PARTICIPANTS, SOURCE_TABLES, VERSION_TABLES, VIEWERS, VOTES
 from tallyhouse.schema.spec import Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.extracts import Source
@@ -35,15 +35,21 @@ def source_load(
     """Load the seven source tables into fresh ones, and return how many rows each loaded and rejected.
 
     Parents are loaded first and children are checked against what was loaded, so rejections cascade. A
-    rejected row is kept in its table's quarantine with the first rule it broke. Tables without an extract
-    are copied from the relational database that `connection` holds the JDBC options of.
+    rejected row is kept in its table's quarantine with the first rule it broke. A line of CSV or JSON that does
+    not fit the schema is rejected too, and kept as text in TABLE_unreadable. Tables without an extract are
+    copied from the relational database that `connection` holds the JDBC options of.
     """
     source, store = Source(spark, source_dir), Store(spark, store_dir)
+    for table in (*VERSION_TABLES, *(table.unreadable for table in SOURCE_TABLES)):
+        store.drop(table)
 
     def extract(table: Table) -> DataFrame:
         if connection and not source.has(table):
             return stage(Database(spark, connection).read(table))
-        return source.read(table)
+        rows, unreadable = source.read_leniently(table)
+        if unreadable is not None:
+            store.write(Replace(table.unreadable, unreadable))
+        return rows
 
     extracts = {table: extract(table) for table in SOURCE_TABLES}
 
@@ -106,5 +112,6 @@ def insert_values(store: Store, table: Table, columns: Sequence[str], values: It
 def _account(table: Table, extract: DataFrame, store: Store) -> DataFrame:
     parts = {"rows_read": extract, "rows_loaded": store.read(table), "rows_rejected": store.read(table.quarantine)}
     labels = union_all(rows.select(F.lit(name).alias("part")) for name, rows in parts.items())
+    unreadable = store.read_or_empty(table.unreadable).select(F.explode(F.lit(["rows_read", "rows_rejected"])))
     counts = [F.count_if(F.col("part") == name).alias(name) for name in parts]
-    return labels.agg(F.lit(table.name).alias("table_name"), *counts)
+    return labels.union(unreadable).agg(F.lit(table.name).alias("table_name"), *counts)

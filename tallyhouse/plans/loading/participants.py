@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.merges import last_per_key, reconcile_column, update_from
 from tallyhouse.operators.periods import join_as_of, to_periods
 from tallyhouse.operators.relational import union_all
-from tallyhouse.schema.source import PARTICIPANT_FEED, PARTICIPANTS, VOTES
+from tallyhouse.operators.table_changes import unsuperseded
+from tallyhouse.schema.source import PARTICIPANT_FEED, PARTICIPANT_VERSIONS, PARTICIPANTS, VOTES
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
@@ -26,25 +27,29 @@ COUNTY_HISTORY = Table(
 
 
 def participant_county_backfill(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Set each participant's county to that of their latest correction, even null, and return old and new."""
+    """Set each participant's county to that of their latest correction, even null, and return old and new.
+
+    The latest is the one received last, or of several at once that with the highest id. The store remembers it, so a
+    correction from an older feed matches nobody.
+    """
     source = Source(spark, source_dir)
     store = Store(spark, store_dir, base=source)
-    corrections = latest_corrections(source.read(PARTICIPANT_FEED))
+    corrections, versions = unsuperseded(store, PARTICIPANT_VERSIONS, source.read(PARTICIPANT_FEED))
     updated = update_from(store.read(PARTICIPANTS), corrections, ["partname"], ["countyid"])
-    store.commit(Replace(PARTICIPANTS, updated))
+    store.commit(Replace(PARTICIPANTS, updated), versions)
     return updated.select("partname", "old_countyid", "countyid", "was_matched")
 
 
 def participant_county_reconcile(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Overwrite the counties that contradict the latest correction, and return the changes.
 
-    A null on either side contradicts nothing.
+    A null on either side contradicts nothing, and neither does a correction older than one the store has seen.
     """
     source = Source(spark, source_dir)
     store = Store(spark, store_dir, base=source)
-    corrections = latest_corrections(source.read(PARTICIPANT_FEED))
+    corrections, versions = unsuperseded(store, PARTICIPANT_VERSIONS, source.read(PARTICIPANT_FEED))
     reconciled = reconcile_column(store.read(PARTICIPANTS), corrections, ["partname"], "countyid")
-    store.commit(Replace(PARTICIPANTS, reconciled))
+    store.commit(Replace(PARTICIPANTS, reconciled), versions)
     return reconciled.where("was_changed").select("partname", "old_countyid", F.col("countyid").alias("new_countyid"))
 
 
@@ -71,11 +76,6 @@ def votes_by_county_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def latest_corrections(feed: DataFrame) -> DataFrame:
-    """Each name's correction that was received last, or of several at once the one with the highest id."""
-    return last_per_key(feed, ["partname"], ["received_at", "feed_id"])
-
-
 def _county_periods(source: Tables) -> DataFrame:
     participants = source.read(PARTICIPANTS)
     corrections = last_per_key(source.read(PARTICIPANT_FEED), ["partname", "received_at"], ["feed_id"])

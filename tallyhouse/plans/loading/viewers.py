@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_records import integer_field, is_integer_or_blank, parse_object
 from tallyhouse.operators.constraints import FAULT, split_by_fault, with_fault
-from tallyhouse.operators.merges import last_per_key, upsert
+from tallyhouse.operators.merges import upsert
 from tallyhouse.operators.relational import all_of
+from tallyhouse.operators.table_changes import unsuperseded
 from tallyhouse.plans.loading.feeds import first_new_rows, quarantine_feed_rows, with_outcome, write_feed
-from tallyhouse.schema.source import VIEWER_FEED, VIEWERS
+from tallyhouse.schema.source import VIEWER_FEED, VIEWER_VERSIONS, VIEWERS
 from tallyhouse.schema.spec import Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Append, Replace, Store, Tables
+from tallyhouse.sources.store import Change, Replace, Store, Tables
 
 _BODY_FIELDS = [field for field in VIEWERS.fields if field.name not in VIEWERS.key]
 _BODY_COLUMNS = [field.name for field in _BODY_FIELDS]
@@ -36,24 +37,29 @@ def viewers_insert(spark: SparkSession, source_dir: str, store_dir: str | None =
 def viewers_upsert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Let each viewer's last usable record replace or add their row, and return all viewers with the effect.
 
-    Ids in a record are taken on trust. Records without a viewer or a readable body are quarantined.
+    Ids in a record are taken on trust. Records without a viewer or a readable body are quarantined. The store
+    remembers each viewer's last `feed_id`, so an older record changes nothing, whenever it comes.
     """
     source = Source(spark, source_dir)
     store = Store(spark, store_dir, base=source)
     before = store.read(VIEWERS)
-    latest, refusals = latest_details(store, source.read(VIEWER_FEED))
-    store.commit(Replace(VIEWERS, upsert(before, latest, VIEWERS.key)), refusals)
+    latest, bookkeeping = latest_details(store, source.read(VIEWER_FEED))
+    store.commit(Replace(VIEWERS, upsert(before, latest, VIEWERS.key)), *bookkeeping)
     details = F.struct(*_BODY_COLUMNS)
     outcome = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != details, "updated")
     compared = store.read(VIEWERS).join(before.select("viewerid", details.alias("before")), "viewerid", "left")
     return compared.select(*VIEWERS.columns, outcome.otherwise("unchanged").alias("outcome"))
 
 
-def latest_details(store: Store, records: DataFrame) -> tuple[DataFrame, Append]:
-    """Each viewer's row by their last usable record, and the change that quarantines the unusable records."""
+def latest_details(store: Store, records: DataFrame) -> tuple[DataFrame, list[Change]]:
+    """Each viewer's row by their last usable record, unless the store has seen a later one.
+
+    With it come the changes that note those records' versions and quarantine the unusable ones.
+    """
     usable, unusable = split_by_fault(_judge_records(records, VIEWERS.trusting(*_BODY_COLUMNS), store))
-    latest = last_per_key(usable.select("feed_id", *VIEWERS.columns), VIEWERS.key, ["feed_id"]).drop("feed_id")
-    return latest, quarantine_feed_rows(store, VIEWER_FEED, unusable.withColumnRenamed(FAULT, "outcome"))
+    latest, versions = unsuperseded(store, VIEWER_VERSIONS, usable.select("feed_id", *VIEWERS.columns))
+    refusals = quarantine_feed_rows(store, VIEWER_FEED, unusable.withColumnRenamed(FAULT, "outcome"))
+    return latest.drop("feed_id"), [versions, refusals]
 
 
 def _judge_records(feed: DataFrame, rules: Table, parents: Tables) -> DataFrame:

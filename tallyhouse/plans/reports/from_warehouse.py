@@ -112,9 +112,12 @@ def mode_totals(
 
 def totals_by_mode(warehouse: Tables, years: Sequence[int]) -> DataFrame:
     """Votes per edition, participant and mode, under the column names of the serving stores."""
+    return add_up_by_mode(_editions(warehouse, FACT_VOTES, years))
+
+
+def add_up_by_mode(fact_votes: DataFrame) -> DataFrame:
     return (
-        _editions(warehouse, FACT_VOTES, years)
-        .groupBy("editionyear", "participantname", "votemode")
+        fact_votes.groupBy("editionyear", "participantname", "votemode")
         .agg(F.sum("totalvotes"))
         .toDF("edition_year", "participant_name", "vote_mode", "total_votes")
     )

@@ -1,74 +1,44 @@
 """What a warehouse has counted.
 
-The facts always equal a count of the warehouse's votes under its own copies of the viewers and participants.
-The votes are not copied: they are a snapshot of the source, plus those merged since. Every job that changes the
-facts keeps that equation, which is why any sequence of them ends as a rebuild would.
+A warehouse keeps tallies of its votes by viewer, participant, edition and mode, the keys of those votes, and its own
+copies of the viewers, participants and lookups. The facts always equal the tallies counted under those copies. Every
+job that changes the facts keeps that equation, which is why any sequence of them ends as a rebuild would, and why none
+of them needs the source again.
 """
 
-from collections.abc import Collection
-from dataclasses import asdict
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.schema.source import COUNTY, PARTICIPANTS, VIEWERS, VOTES
+from tallyhouse.plans.warehouse.dimensions import LOOKUPS
+from tallyhouse.schema.source import PARTICIPANTS, VIEWERS
 from tallyhouse.schema.spec import Table
-from tallyhouse.schema.warehouse import (
-    COUNTED_COUNTY,
-    COUNTED_PARTICIPANTS,
-    COUNTED_VIEWERS,
-    MERGED_VOTES,
-    SOURCE_DIGEST,
-)
+from tallyhouse.schema.warehouse import COUNTED_PARTICIPANTS, COUNTED_VIEWERS, SOURCE_DIGEST
 from tallyhouse.sources.extracts import Source
-from tallyhouse.sources.snapshots import Snapshot
-from tallyhouse.sources.store import Replace, Store, Tables
+from tallyhouse.sources.store import Store
 
-_COPIES = {COUNTY: COUNTED_COUNTY, PARTICIPANTS: COUNTED_PARTICIPANTS, VIEWERS: COUNTED_VIEWERS}
+MEMBERS = {PARTICIPANTS: COUNTED_PARTICIPANTS, VIEWERS: COUNTED_VIEWERS}
 
 
 class Basis:
-    """The votes, viewers, participants and counties as a warehouse has counted them."""
+    """The source tables other than the votes, as a warehouse has counted them, or as a `source` has them if it does."""
 
-    def __init__(self, warehouse: Store):
+    def __init__(self, warehouse: Store, source: Source | None = None):
         self.spark = warehouse.spark
-        self._warehouse = warehouse
+        self._warehouse, self._source = warehouse, source
 
     def read(self, table: Table) -> DataFrame:
-        if table is VOTES:
-            return self._built_from.read(self.spark, VOTES).unionByName(self._warehouse.read_or_empty(MERGED_VOTES))
-        return self._warehouse.read(_COPIES[table]).select(table.columns)
-
-    def read_months(self, table: Table, months: Collection[int]) -> DataFrame:
-        merged = self._warehouse.read_months(MERGED_VOTES, months)
-        return self._built_from.read(self.spark, table, months).unionByName(merged)
-
-    @cached_property
-    def _built_from(self) -> Snapshot:
-        snapshot = Snapshot(**self._warehouse.notes["built_from"])
-        snapshot.verify(self.spark, VOTES)
-        return snapshot
-
-
-def note_votes(source: Source, warehouse: Store) -> DataFrame:
-    """Record that the warehouse is being built from the source's present votes, and return just those."""
-    snapshot = Snapshot.of(source, VOTES)
-    warehouse.notes.update(built_from=asdict(snapshot), caught_up_to=asdict(snapshot))
-    return snapshot.read(source.spark, VOTES)
-
+        if self._source and self._source.has(table):
+            return self._source.read(table)
+        return self._warehouse.read((LOOKUPS | MEMBERS)[table]).drop(SOURCE_DIGEST.name).toDF(*table.columns)
 
-def write_members(source: Tables, warehouse: Store) -> None:
-    """Give the warehouse new copies of the source's viewers and participants."""
-    warehouse.write(*(Replace(_COPIES[table], _digested(source, table)) for table in (VIEWERS, PARTICIPANTS)))
 
-
-def changed_in(source: Tables, warehouse: Store, table: Table) -> DataFrame:
-    """The viewers or participants that the source has added or changed since the warehouse last saw them."""
-    return _digested(source, table).join(warehouse.read(_COPIES[table]), [*table.key, SOURCE_DIGEST.name], "left_anti")
-
-
-def _digested(source: Tables, table: Table) -> DataFrame:
+def digested(table: Table, rows: DataFrame) -> DataFrame:
+    """The source's viewers or participants as a warehouse keeps them."""
     # A hash passes over nulls, so it is also told where they are.
     digest = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
-    return source.read(table).select(*table.columns, digest.alias(SOURCE_DIGEST.name))
+    return rows.select(*table.columns, digest.alias(SOURCE_DIGEST.name))
+
+
+def changed_in_source(warehouse: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Those of the source's viewers or participants that it has added or changed since the warehouse last saw them."""
+    return digested(table, rows).join(warehouse.read(MEMBERS[table]), [*table.key, SOURCE_DIGEST.name], "left_anti")

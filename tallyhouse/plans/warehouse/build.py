@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +12,39 @@ from tallyhouse.operators.constraints import repeated_keys, require_none
 from tallyhouse.operators.relational import union_all
 from tallyhouse.plans.quality.checks import check_required
 from tallyhouse.plans.selections import SomeEditions
-from tallyhouse.plans.warehouse.basis import Basis, note_votes, write_members
-from tallyhouse.plans.warehouse.dimensions import copy_lookups, long_names, place_participants
-from tallyhouse.plans.warehouse.facts import count_votes, counted_facts, groups_of, summary_change, write_fact
-from tallyhouse.schema.source import COUNTY, PARTICIPANTS, SOURCE_TABLES, VIEWERS, VOTES
+from tallyhouse.plans.warehouse.basis import MEMBERS, Basis, digested
+from tallyhouse.plans.warehouse.dimensions import LOOKUPS, long_names, lookup_change, place_participants
+from tallyhouse.plans.warehouse.facts import (
+    count_tallies,
+    count_votes,
+    counted_facts,
+    groups_of,
+    summary_change,
+    tally,
+    write_fact,
+)
+from tallyhouse.schema.source import ANNULLED_VOTES, COUNTY, PARTICIPANTS, SOURCE_TABLES, VERSION_TABLES, VIEWERS, VOTES
 from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import (
+    CHANGED_TOTALS,
     COUNTED_COUNTY,
+    COUNTED_KEYS,
+    COUNTY_KEY_MAP,
     DIM_COUNTY,
-    DIM_PARTICIPANT,
     DIMENSIONS,
     FACT_COUNTY_VOTES,
     FACT_VOTES,
     FACT_VOTES_SUMMARY,
     FACTS,
-    MERGED_VOTES,
+    MERGED,
+    VOTE_TALLIES,
 )
 from tallyhouse.session import run_together
+from tallyhouse.sources.arrivals import forget_source, take_all
 from tallyhouse.sources.extracts import Source
-from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Store, Tables
+from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.staging import stage, work_dir
+from tallyhouse.sources.store import Replace, Store, Tables
 
 
 def rebuild(
@@ -38,37 +52,32 @@ def rebuild(
     warehouse_dir: str | None,
     facts: Collection[Table] = FACTS,
     tariff: Tariff | None = None,
-    years: Collection[int] | None = None,
+    votes: DataFrame | None = None,
 ) -> Store:
-    """Replace a warehouse with new dimensions and `facts` of all editions or just `years`, and return it.
+    """Replace a warehouse with new dimensions and `facts`, counted from the source's votes or from `votes`.
 
     Other facts that it held are rebuilt too, and everything is published in one step, so that all tables
     always agree on the generated county keys. Groups with a null key or a missing dimension member go to
-    each fact's quarantine table. The warehouse keeps its `tariff` until it is given another. One of all
-    editions also records what it has counted, so that it can be changed later without a rebuild.
+    each fact's quarantine table. The warehouse keeps its `tariff` until it is given another. It also stores
+    what it has counted, so that it can be changed later without a rebuild and without the source.
     """
-    warehouse = Store(source.spark, warehouse_dir)
+    spark, warehouse = source.spark, Store(source.spark, warehouse_dir)
     facts = {*facts, *filter(warehouse.has, FACTS)}
+    for table in (*DIMENSIONS, *VERSION_TABLES, COUNTED_COUNTY, COUNTY_KEY_MAP, CHANGED_TOTALS):
+        warehouse.drop(table)
+    forget_source(warehouse, *SOURCE_TABLES, ANNULLED_VOTES)
+    source_store = FileSystem(spark, source.path).absolute(source.path) if source.store.has(VOTES) else None
+    warehouse.notes.update(build=uuid4().hex, source_store=source_store)
     if tariff is not None:
         warehouse.notes["tariff"] = tariff_to_json(tariff)
-    for table in (*DIMENSIONS, COUNTED_COUNTY, MERGED_VOTES):
-        warehouse.drop(table)
-
-    def count() -> DataFrame | None:
-        votes = note_votes(source, warehouse) if years is None else SomeEditions(source, years).read(VOTES)
-        return _count_for(facts, votes, source) if facts else None
-
-    steps = [
-        count,
-        partial(copy_lookups, source, warehouse),
-        partial(place_participants, warehouse, source.read(PARTICIPANTS), source.read(COUNTY)),
-    ]
-    if years is None:
-        steps.append(partial(write_members, source, warehouse))
-    counts, *_ = run_together(source.spark, steps)
-    run_together(
-        source.spark, [lambda: _write_facts(warehouse, facts, counts), lambda: warehouse.write(long_names(warehouse))]
-    )
+    for table in filter(source.store.has, [*LOOKUPS, *MEMBERS, ANNULLED_VOTES]):
+        take_all(source, warehouse, table)
+
+    votes = take_all(source, warehouse, VOTES) if votes is None else votes
+    unmerged = votes.withColumn(MERGED.name, F.lit(False))
+    basis = [Replace(VOTE_TALLIES, tally(unmerged)), Replace(COUNTED_KEYS, unmerged)]
+    basis += [Replace(copy, digested(table, source.read(table))) for table, copy in MEMBERS.items()]
+    run_together(spark, [partial(_write_star, source, warehouse, facts, votes), partial(warehouse.write, *basis)])
     warehouse.publish()
     return warehouse
 
@@ -78,24 +87,30 @@ def open_warehouse(
 ) -> Store:
     """Open the warehouse in `warehouse_dir` with at least `facts`, building it from the source if there is none.
 
-    A fact that an existing warehouse lacks is added from the votes that it has counted, merged ones included,
-    and no stored table is replaced. Without a folder, the warehouse serves only the caller. It is then built
-    from just the editions in `years`, if the caller says that it needs no others.
+    A fact that an existing warehouse lacks is added from its tallies, merged votes included, and no stored
+    table is replaced. Without a folder, the warehouse serves only the caller and cannot be changed. It is then
+    built from just the editions in `years`, if the caller says that it needs no others.
     """
     warehouse = Store(spark, warehouse_dir)
-    if not warehouse.has(DIM_PARTICIPANT):
-        return rebuild(Source(spark, source_dir), warehouse.path, facts, years=None if warehouse_dir else years)
-    if missing := {fact for fact in facts if not warehouse.has(fact)}:
-        if FACT_VOTES_SUMMARY in missing and warehouse.has(FACT_VOTES):
-            warehouse.write(summary_change(warehouse))
-            missing.remove(FACT_VOTES_SUMMARY)
-        if missing:
-            basis = Basis(warehouse)
-            _write_facts(warehouse, missing, _count_for(missing, basis.read(VOTES), basis))
-        warehouse.publish()
+    if not warehouse_dir:
+        source = Source(spark, source_dir)
+        _write_star(source, warehouse, facts, (source if years is None else SomeEditions(source, years)).read(VOTES))
+    elif not any(map(warehouse.has, FACTS)):
+        return rebuild(Source(spark, source_dir), warehouse.path, facts)
+    elif missing := {fact for fact in facts if not warehouse.has(fact)}:
+        _recount(warehouse, missing)
     return warehouse
 
 
+def open_for_changes(spark: SparkSession, source_dir: str, warehouse_dir: str | None, *facts: Table) -> Store:
+    """Like `open_warehouse`, but also one without a folder stores what it has counted."""
+    return open_warehouse(spark, source_dir, warehouse_dir or work_dir(spark, "warehouse"), *facts)
+
+
+def with_county_name(warehouse: Store, table: Table) -> DataFrame:
+    return warehouse.read(table).join(warehouse.read(DIM_COUNTY), "countyid", "left")
+
+
 def warehouse_build(
     spark: SparkSession,
     source_dir: str,
@@ -124,19 +139,6 @@ def warehouse_build(
     return union_all(size(table) for table in DIMENSIONS + FACTS)
 
 
-def dim_county(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the dimensions, and return each county's generated key, name and number of participants."""
-    warehouse = rebuild(Source(spark, source_dir), warehouse_dir, facts=())
-    sizes = warehouse.read(DIM_PARTICIPANT).groupBy("countyid").agg(F.count("*").alias("participants"))
-    return warehouse.read(DIM_COUNTY).join(sizes, "countyid")
-
-
-def dim_participant_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the dimensions, and return each participant with their county's generated key and name."""
-    warehouse = rebuild(Source(spark, source_dir), warehouse_dir, facts=())
-    return _with_county_name(warehouse, DIM_PARTICIPANT).select("participantname", "countyid", "countyname")
-
-
 def fact_votes_build(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, tariff: Tariff | None = None
 ) -> DataFrame:
@@ -145,7 +147,7 @@ def fact_votes_build(
     `voteincome` is the price of one of the row's votes.
     """
     warehouse = rebuild(Source(spark, source_dir), warehouse_dir, [FACT_VOTES], tariff)
-    return _with_county_name(warehouse, FACT_VOTES).select(*FACT_VOTES.key, "totalvotes", "countyname", "voteincome")
+    return with_county_name(warehouse, FACT_VOTES).select(*FACT_VOTES.key, "totalvotes", "countyname", "voteincome")
 
 
 def fact_votes_summary_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -156,16 +158,46 @@ def fact_votes_summary_build(spark: SparkSession, source_dir: str, warehouse_dir
 
 
 def fact_county_votes_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild and return the home-county fact: votes from viewers in the participant's own county."""
-    warehouse = rebuild(Source(spark, source_dir), warehouse_dir, [FACT_COUNTY_VOTES])
-    return _with_county_name(warehouse, FACT_COUNTY_VOTES).select(
+    """Rebuild and return the home-county fact: votes from viewers in the participant's own county.
+
+    Beside other facts it is recounted from the warehouse's tallies, so that it agrees with them and they stay as they
+    are. A warehouse without other facts is rebuilt from the source.
+    """
+    warehouse = Store(spark, warehouse_dir)
+    if warehouse.has(FACT_VOTES):
+        _recount(warehouse, {FACT_COUNTY_VOTES})
+    else:
+        warehouse = rebuild(Source(spark, source_dir), warehouse.path, [FACT_COUNTY_VOTES])
+    return with_county_name(warehouse, FACT_COUNTY_VOTES).select(
         "editionyear", "countyname", "participantname", "viewercategory", "totalvotes"
     )
 
 
-def _count_for(facts: Collection[Table], votes: DataFrame, members: Tables) -> DataFrame:
-    participants = members.read(PARTICIPANTS) if FACT_COUNTY_VOTES in facts else None
-    return stage(count_votes(votes, members.read(VIEWERS), participants))
+def _write_star(source: Tables, warehouse: Store, facts: Collection[Table], votes: DataFrame) -> None:
+    steps = [
+        lambda: stage(count_votes(votes, *_members_for(facts, source))),
+        lambda: warehouse.write(*(lookup_change(warehouse, origin, source.read(origin)) for origin in LOOKUPS)),
+        lambda: place_participants(warehouse, source.read(PARTICIPANTS), source.read(COUNTY)),
+    ]
+    counts, *_ = run_together(source.spark, steps)
+    run_together(
+        source.spark, [lambda: _write_facts(warehouse, facts, counts), lambda: warehouse.write(long_names(warehouse))]
+    )
+
+
+def _recount(warehouse: Store, facts: set[Table]) -> None:
+    """Write some facts from what the warehouse has counted, and publish them."""
+    if FACT_VOTES_SUMMARY in facts and warehouse.has(FACT_VOTES):
+        warehouse.write(summary_change(warehouse))
+        facts = facts - {FACT_VOTES_SUMMARY}
+    if facts:
+        counts = count_tallies(warehouse.read(VOTE_TALLIES), *_members_for(facts, Basis(warehouse)))
+        _write_facts(warehouse, facts, stage(counts))
+    warehouse.publish()
+
+
+def _members_for(facts: Collection[Table], members: Tables) -> tuple[DataFrame, DataFrame | None]:
+    return members.read(VIEWERS), members.read(PARTICIPANTS) if FACT_COUNTY_VOTES in facts else None
 
 
 def _write_facts(warehouse: Store, facts: Collection[Table], counts: DataFrame) -> None:
@@ -173,7 +205,3 @@ def _write_facts(warehouse: Store, facts: Collection[Table], counts: DataFrame)
         write_fact(warehouse, fact, groups_of(counts, fact), with_summary=FACT_VOTES_SUMMARY in facts)
 
     run_together(warehouse.spark, [partial(write, fact) for fact in counted_facts(facts)])
-
-
-def _with_county_name(warehouse: Store, table: Table) -> DataFrame:
-    return warehouse.read(table).join(warehouse.read(DIM_COUNTY), "countyid", "left")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, TARIFF_BY_YEAR, Tariff, amount, tariff_to_json
-from tallyhouse.operators.merges import add_up, reconcile_column
+from tallyhouse.operators.merges import add_up, reconcile_column, update_from
 from tallyhouse.operators.relational import join_null_safe
-from tallyhouse.plans.loading.participants import latest_corrections
+from tallyhouse.operators.table_changes import RowsByKey, unsuperseded
 from tallyhouse.plans.loading.viewers import latest_details
-from tallyhouse.plans.warehouse.build import open_warehouse, rebuild
-from tallyhouse.plans.warehouse.facts import priced
+from tallyhouse.plans.warehouse.build import open_for_changes, rebuild, with_county_name
+from tallyhouse.plans.warehouse.facts import priced, quarantine_of
 from tallyhouse.plans.warehouse.revision import Revision
-from tallyhouse.schema.source import PARTICIPANT_FEED, VIEWER_FEED, VIEWERS
+from tallyhouse.schema.source import PARTICIPANT_FEED, PARTICIPANT_VERSIONS, VIEWER_FEED, VIEWERS
 from tallyhouse.schema.warehouse import (
     COUNTED_PARTICIPANTS,
     COUNTED_VIEWERS,
@@ -28,34 +28,51 @@ from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import Replace, Store, partitions_of
 
 
-def correct_counties(warehouse: Store, corrections: DataFrame) -> DataFrame:
-    """Move participants to the county of their latest correction, in all tables at once, and return those moved.
+def apply_corrections(revision: Revision, corrections: DataFrame, nulls_count: bool = False) -> DataFrame:
+    """Move participants to the county of their latest correction, and return those who moved.
 
-    A null on either side corrects nothing.
+    A correction older than one that the warehouse has seen is passed over. A null on either side corrects nothing,
+    unless `nulls_count`.
     """
-    participants = warehouse.read(COUNTED_PARTICIPANTS)
-    reconciled = reconcile_column(participants, latest_corrections(corrections), ["partname"], "countyid")
-    moved = stage(reconciled.where("was_changed").select(participants.columns))
+    participants = revision.warehouse.read(COUNTED_PARTICIPANTS)
+    latest, versions = unsuperseded(revision.warehouse, PARTICIPANT_VERSIONS, corrections)
+    if nulls_count:
+        moved = update_from(participants, latest, ["partname"], ["countyid"]).where("not countyid <=> old_countyid")
+    else:
+        moved = reconcile_column(participants, latest, ["partname"], "countyid").where("was_changed")
+    moved = stage(moved.select(participants.columns))
+    revision.warehouse.write(versions)
     if not moved.isEmpty():
-        revision = Revision(warehouse)
         revision.move_participants(moved)
-        revision.publish()
     return moved
 
 
-def restate_viewers(warehouse: Store, records: DataFrame) -> None:
-    """Let each viewer's last usable record replace or add them, for all their votes and in all facts at once.
+def apply_viewer_records(revision: Revision, records: DataFrame) -> None:
+    """Let each viewer's last usable record replace or add them for all their votes, unless a later one was seen.
 
     Ids in a record are taken on trust. Records without a viewer or a readable body are quarantined.
     """
-    viewers = warehouse.read(COUNTED_VIEWERS)
-    latest, refusals = latest_details(warehouse, records)
+    latest, bookkeeping = latest_details(revision.warehouse, records)
+    viewers = stage(RowsByKey(revision.warehouse, COUNTED_VIEWERS, latest, VIEWERS.key).rows)
     differing = join_null_safe(latest, viewers.select(VIEWERS.columns), VIEWERS.columns, "left_anti")
     changed = stage(differing.join(viewers.select("viewerid", SOURCE_DIGEST.name), "viewerid", "left"))
-    warehouse.write(refusals)
-    revision = Revision(warehouse)
+    revision.warehouse.write(*bookkeeping)
     if not changed.isEmpty():
         revision.restate_viewers(changed)
+
+
+def correct_counties(warehouse: Store, corrections: DataFrame) -> DataFrame:
+    """Carry `apply_corrections` into all tables at once, and return the participants who moved."""
+    revision = Revision(warehouse)
+    moved = apply_corrections(revision, corrections)
+    revision.publish()
+    return moved
+
+
+def restate_viewers(warehouse: Store, records: DataFrame) -> None:
+    """Carry `apply_viewer_records` into all facts at once."""
+    revision = Revision(warehouse)
+    apply_viewer_records(revision, records)
     revision.publish()
 
 
@@ -65,39 +82,40 @@ def reprice(warehouse: Store, tariff: Tariff) -> None:
     repriced = priced(warehouse.read(FACT_VOTES).withColumn("old_voteincome", F.col("voteincome")), warehouse)
     years = partitions_of(FACT_VOTES, repriced.where(F.col("voteincome") != F.col("old_voteincome")))
     quarantined = priced(warehouse.read(FACT_VOTES.quarantine), warehouse)
-    warehouse.commit(Replace(FACT_VOTES, repriced, years), Replace(FACT_VOTES.quarantine, quarantined))
+    warehouse.commit(Replace(FACT_VOTES, repriced, years), Replace(quarantine_of(FACT_VOTES), quarantined))
 
 
-def warehouse_county_correction(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Carry the participant feed into the dimensions and facts, and return what each fact holds per participant.
+def totals_by_county(warehouse: Store) -> DataFrame:
+    """Each participant with their `countyname`, and the `fact_votes`, `summary_votes` and `home_votes` under it.
 
-    The counts are those stored under the participant's present county, so rows left under another would show.
+    Only the rows stored under the participant's present county count, so any left under another would show.
     """
-    warehouse = open_warehouse(spark, source_dir, warehouse_dir, *FACTS)
-    moved = correct_counties(warehouse, Source(spark, source_dir).read(PARTICIPANT_FEED))
-
-    counties, place = warehouse.read(DIM_COUNTY), ["participantname", "countyname"]
+    place = ["participantname", "countyname"]
     facts = {
-        "fact_votes": warehouse.read(FACT_VOTES).join(counties, "countyid", "left"),
+        "fact_votes": with_county_name(warehouse, FACT_VOTES),
         "summary_votes": warehouse.read(FACT_VOTES_SUMMARY),
-        "home_votes": warehouse.read(FACT_COUNTY_VOTES).join(counties, "countyid"),
+        "home_votes": warehouse.read(FACT_COUNTY_VOTES).join(warehouse.read(DIM_COUNTY), "countyid"),
     }
     totals = add_up([rows.select(*place, F.col("totalvotes").alias(name)) for name, rows in facts.items()], place)
-    participants = (
-        warehouse.read(DIM_PARTICIPANT)
-        .join(counties, "countyid", "left")
-        .join(moved.select("partname"), F.col("participantname") == F.col("partname"), "left")
-        .select("participantname", F.col("partname").isNotNull().alias("moved"), "countyname")
-    )
+    participants = with_county_name(warehouse, DIM_PARTICIPANT).select(place)
     return join_null_safe(participants, totals, place, "left").fillna(0, list(facts))
 
 
+def warehouse_county_correction(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Carry the participant feed into the dimensions and facts, and return what each fact holds per participant."""
+    warehouse = open_for_changes(spark, source_dir, warehouse_dir, *FACTS)
+    moved = correct_counties(warehouse, Source(spark, source_dir).read(PARTICIPANT_FEED))
+    totals = totals_by_county(warehouse)
+    marked = totals.join(moved.select("partname"), F.col("participantname") == F.col("partname"), "left")
+    return marked.select("participantname", F.col("partname").isNotNull().alias("moved"), *totals.columns[1:])
+
+
 def warehouse_viewer_restatement(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Carry the viewer feed into all facts, and return the main fact's totals before and after.
 
     A total is null where the group had no votes then, and 0 where all of them lack a score.
     """
-    warehouse, key = open_warehouse(spark, source_dir, warehouse_dir, *FACTS), list(FACT_VOTES.key)
+    warehouse, key = open_for_changes(spark, source_dir, warehouse_dir, *FACTS), list(FACT_VOTES.key)
     before = warehouse.read(FACT_VOTES).select(*key, F.col("totalvotes").alias("old_totalvotes"))
     restate_viewers(warehouse, Source(spark, source_dir).read(VIEWER_FEED))
     return before.join(warehouse.read(FACT_VOTES).select(*key, "totalvotes"), key, "full")
@@ -114,8 +132,8 @@ def fact_votes_reprice(
 
     If there is no warehouse yet, it is built under `first_tariff`.
     """
-    if Store(spark, warehouse_dir).has(DIM_PARTICIPANT):
-        warehouse = open_warehouse(spark, source_dir, warehouse_dir, FACT_VOTES)
+    if any(map(Store(spark, warehouse_dir).has, FACTS)):
+        warehouse = open_for_changes(spark, source_dir, warehouse_dir, FACT_VOTES)
     else:
         warehouse = rebuild(Source(spark, source_dir), warehouse_dir, [FACT_VOTES], first_tariff)
     key = list(FACT_VOTES.key)

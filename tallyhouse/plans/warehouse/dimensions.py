@@ -7,6 +7,7 @@ from tallyhouse.operators.constraints import type_violations
 from tallyhouse.operators.merges import upsert
 from tallyhouse.operators.relational import union_all
 from tallyhouse.schema.source import AGEGROUP, COUNTY, EDITION, VIEWERCATEGORY
+from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import (
     COUNTED_COUNTY,
     DIM_AGE,
@@ -17,9 +18,10 @@ from tallyhouse.schema.warehouse import (
     DIMENSIONS,
     LONG_NAMES,
 )
-from tallyhouse.sources.store import Replace, Store, Tables
+from tallyhouse.sources.store import Replace, Store
 
-_COPIED = {DIM_EDITION: EDITION, DIM_AGE: AGEGROUP, DIM_CATEGORY: VIEWERCATEGORY, COUNTED_COUNTY: COUNTY}
+# The source's fixed lists, and the tables that hold the warehouse's copies of them.
+LOOKUPS = {EDITION: DIM_EDITION, AGEGROUP: DIM_AGE, VIEWERCATEGORY: DIM_CATEGORY, COUNTY: COUNTED_COUNTY}
 
 
 def county_dimension(participants: DataFrame, county: DataFrame, first_key: int = 1) -> DataFrame:
@@ -39,15 +41,11 @@ def participant_dimension(participants: DataFrame, county: DataFrame, dim_county
     return named.join(dim_county, "countyname", "left").select(participants.columns)
 
 
-def copy_lookups(source: Tables, warehouse: Store) -> None:
-    """Take over the source's editions, age groups, categories and counties. Members it has dropped stay."""
-    changes = []
-    for table, origin in _COPIED.items():
-        members = source.read(origin).select(origin.columns).toDF(*table.columns)
-        if warehouse.has(table):
-            members = upsert(warehouse.read(table), members, table.key)
-        changes.append(Replace(table, members))
-    warehouse.write(*changes)
+def lookup_change(warehouse: Store, origin: Table, members: DataFrame) -> Replace:
+    """The change that adds or replaces members of one of the `LOOKUPS`. The others stay."""
+    table = LOOKUPS[origin]
+    members = members.select(origin.columns).toDF(*table.columns)
+    return Replace(table, upsert(warehouse.read(table), members, table.key) if warehouse.has(table) else members)
 
 
 def place_participants(warehouse: Store, participants: DataFrame, county: DataFrame) -> None:
@@ -63,10 +61,10 @@ def place_participants(warehouse: Store, participants: DataFrame, county: DataFr
     warehouse.write(Replace(DIM_PARTICIPANT, keyed))
 
 
-def long_names(warehouse: Tables) -> Replace:
+def long_names(warehouse: Store) -> Replace:
     """The change that lists the dimensions' values that are longer than declared."""
     found = [
         type_violations(warehouse.read(table), table.fields, []).select(F.lit(table.name).alias("table_name"), "*")
-        for table in DIMENSIONS
+        for table in filter(warehouse.has, DIMENSIONS)
     ]
     return Replace(LONG_NAMES, union_all(found))

@@ -1,6 +1,7 @@
 """The three facts of the star schema, from one pass over the votes."""
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,32 +11,52 @@ from tallyhouse.operators.constraints import FAULT, split_by_fault, with_fault
 from tallyhouse.operators.merges import add_up
 from tallyhouse.operators.relational import present
 from tallyhouse.schema.spec import Table
-from tallyhouse.schema.warehouse import DIM_COUNTY, DIM_PARTICIPANT, FACT_COUNTY_VOTES, FACT_VOTES, FACT_VOTES_SUMMARY
+from tallyhouse.schema.warehouse import (
+    DIM_COUNTY,
+    DIM_PARTICIPANT,
+    FACT_COUNTY_VOTES,
+    FACT_VOTES,
+    FACT_VOTES_SUMMARY,
+    VOTE_TALLIES,
+)
 from tallyhouse.sources.store import Replace, Store
 
 # The columns by which votes are counted for each fact that is built from single votes, and what is counted.
 GRAINS = {FACT_VOTES: FACT_VOTES.key, FACT_COUNTY_VOTES: ("editionyear", "participantname", "viewercategory")}
 MEASURES = ("totalvotes", "voterows")
+TALLY_GRAIN = [name for name in VOTE_TALLIES.columns if name not in MEASURES]
 
+# The facts are laid out and revised by edition and participant, and their totals are served that way.
+OWNER = ("editionyear", "participantname")
 
-def count_votes(
-    votes: DataFrame, viewers: DataFrame, participants: DataFrame | None = None, weight: Column | int = 1
+
+def tally(votes: DataFrame) -> DataFrame:
+    """Add up votes, which say whether they were `merged`, to rows of the tallies."""
+    return add_up([_as_tallies(votes).select(VOTE_TALLIES.columns)], TALLY_GRAIN)
+
+
+def count_votes(votes: DataFrame, viewers: DataFrame, participants: DataFrame | None = None) -> DataFrame:
+    """`count_tallies` for single votes."""
+    return count_tallies(_as_tallies(votes), viewers, participants)
+
+
+def count_tallies(
+    tallies: DataFrame, viewers: DataFrame, participants: DataFrame | None = None, weight: Column | int = 1
 ) -> DataFrame:
-    """Count the `totalvotes` and `voterows` of `viewers` by the main fact's key, each vote with `weight`.
+    """Add up the `totalvotes` and `voterows` of `viewers` by the main fact's key, each with `weight`.
 
     Given the `participants`, it also counts those from their own counties, as `homevotes` and `homerows`.
     """
-    described, scored = votes.join(viewers, "viewerid"), present("vote")
-    counted = {"totalvotes": scored, "voterows": F.lit(True)}
+    described, counted = tallies.join(viewers, "viewerid"), {name: F.col(name) * weight for name in MEASURES}
     if participants is not None:
         # Source ids decide what is home: two counties of one name share a generated key, but not their viewers.
         # With the county in the join key, a favourite's votes do not meet in one task.
         homes = participants.select("partname", F.col("countyid").alias("county"), F.lit(True).alias("home"))
         described = described.join(homes, ["partname", "county"], "left")
-        counted |= {"homevotes": F.col("home") & scored, "homerows": F.col("home")}
+        at_home = [F.when(F.col("home"), number).otherwise(0) for number in counted.values()]
+        counted |= dict(zip(("homevotes", "homerows"), at_home))
     groups = described.groupBy("edition_year", "partname", "votemode", "category", "age_group")
-    sums = [F.sum(F.when(condition, weight).otherwise(0)) for condition in counted.values()]
-    return groups.agg(*sums).toDF(*FACT_VOTES.key, *counted)
+    return groups.agg(*map(F.sum, counted.values())).toDF(*FACT_VOTES.key, *counted)
 
 
 def counted_facts(facts: Collection[Table]) -> list[Table]:
@@ -68,22 +89,29 @@ def priced(groups: DataFrame, warehouse: Store) -> DataFrame:
     return groups.withColumn("voteincome", unit_price("editionyear", "votemode", tariff))
 
 
-def write_fact(
-    warehouse: Store, fact: Table, groups: DataFrame, with_summary: bool, years: Collection[int] | None = None
-) -> None:
-    """Replace a fact, or just its editions `years`, and its quarantine with `groups`. The summary may follow."""
+def quarantine_of(fact: Table) -> Table:
+    """A fact's quarantine, in buckets of participants like the fact itself."""
+    return replace(fact.quarantine, hashed_by=fact.hashed_by)
+
+
+def write_fact(warehouse: Store, fact: Table, groups: DataFrame, with_summary: bool) -> None:
+    """Replace a fact and its quarantine with `groups`. The summary may follow."""
     sound, faulty = split_by_fault(judge_groups(groups, fact, warehouse))
-    warehouse.write(Replace(fact, sound, years), Replace(fact.quarantine, faulty))
+    warehouse.write(Replace(fact, sound), Replace(quarantine_of(fact), faulty))
     if fact is FACT_VOTES and with_summary:
-        warehouse.write(summary_change(warehouse, years))
+        warehouse.write(summary_change(warehouse))
 
 
-def summary_change(warehouse: Store, years: Collection[int] | None = None) -> Replace:
-    """The change that derives the summary fact, or just some of its editions, from the stored main fact."""
-    return Replace(FACT_VOTES_SUMMARY, summary_fact(warehouse.read(FACT_VOTES), warehouse.read(DIM_COUNTY)), years)
+def summary_change(warehouse: Store) -> Replace:
+    """The change that derives the summary fact from the stored main fact."""
+    return Replace(FACT_VOTES_SUMMARY, summary_fact(warehouse.read(FACT_VOTES), warehouse.read(DIM_COUNTY)))
 
 
 def summary_fact(fact_votes: DataFrame, dim_county: DataFrame) -> DataFrame:
     """Add the main fact up over viewer category and name the county. Participants without one drop out."""
     named = fact_votes.join(dim_county, "countyid")
     return named.groupBy(*FACT_VOTES_SUMMARY.key).agg(F.sum("totalvotes").alias("totalvotes"))
+
+
+def _as_tallies(votes: DataFrame) -> DataFrame:
+    return votes.withColumns({"totalvotes": present("vote").cast("int"), "voterows": F.lit(1)})

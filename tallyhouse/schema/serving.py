@@ -20,14 +20,25 @@ WIDE_ROWS = Table(
     ),
     key=("edition_year", "participant_name"),
     partition_by="edition_year",
+    hashed_by="participant_name",
+    buckets=4,
     sort_by=("participant_name",),
 )
 
+# The last two columns follow from the id, and put all documents of one edition and participant in one bucket.
 DOCUMENTS = Table(
     "vote_docs",
-    (Field("_id", "string"), Field("type", "string"), Field("data", PAYLOAD), Field("id_year", "bigint")),
+    (
+        Field("_id", "string"),
+        Field("type", "string"),
+        Field("data", PAYLOAD),
+        Field("id_year", "bigint"),
+        Field("id_owner", "string"),
+    ),
     key=("_id",),
     partition_by="id_year",
+    hashed_by="id_owner",
+    buckets=4,
     sort_by=("_id",),
 )
 

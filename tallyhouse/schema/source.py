@@ -85,6 +85,9 @@ VOTES = Table(
     sort_by=("partname", "votedate", "viewerid"),
 )
 
+# The votes of disqualified viewers, which have been struck from the votes table.
+ANNULLED_VOTES = Table("annulled_votes", VOTES.fields, key=VOTES.key, dated_by="votedate")
+
 # Each tier points only to tables of earlier tiers.
 LOAD_TIERS = ((AGEGROUP, COUNTY, EDITION, VIEWERCATEGORY), (PARTICIPANTS, VIEWERS), (VOTES,))
 SOURCE_TABLES = tuple(table for tier in LOAD_TIERS for table in tier)
@@ -130,3 +133,21 @@ PARTICIPANT_FEED = Table(
     ),
     key=("feed_id",),
 )
+
+# The last record of each viewer, and the latest correction of each participant, that a store has seen.
+VIEWER_VERSIONS = Table(
+    "viewer_versions",
+    tuple(map(VIEWER_FEED.field, ("viewerid", "feed_id"))),
+    key=VIEWERS.key,
+    hashed_by="viewerid",
+    buckets=4,
+)
+
+PARTICIPANT_VERSIONS = Table(
+    "participant_versions",
+    tuple(map(PARTICIPANT_FEED.field, ("partname", "received_at", "feed_id"))),
+    key=PARTICIPANTS.key,
+    hashed_by="partname",
+)
+
+VERSION_TABLES = (VIEWER_VERSIONS, PARTICIPANT_VERSIONS)

@@ -39,9 +39,10 @@ class ForeignKey:
 class Table:
     """A table's columns, rules and layout. One without `fields` takes the columns it is written with.
 
-    Its files are divided into one folder per value of `partition_by` and calendar month of `dated_by`.
-    Within that, each file holds one range of `sort_by` in order, so that Parquet statistics do the work of
-    an index. Only the latter costs a shuffle when the table is written.
+    Its files are divided into one folder per value of `partition_by`, calendar month of `dated_by` and hash
+    of `hashed_by` modulo `buckets`. Such a folder is the least that a change by key rewrites. Within it, rows
+    are in the order of `sort_by` or else of time, so that Parquet statistics do the work of an index. With
+    both, each file holds one stretch of time in the order of `sort_by`.
     """
 
     name: str
@@ -51,6 +52,8 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     partition_by: str | None = None
     dated_by: str | None = None
+    hashed_by: str | None = None
+    buckets: int = 1
     sort_by: tuple[str, ...] = ()
 
     @property
@@ -71,6 +74,11 @@ class Table:
         """The table that keeps this one's refused rows."""
         return Table(f"{self.name}_quarantine")
 
+    @property
+    def unreadable(self) -> Table:
+        """The table that keeps the lines of this one's extract that could not be read as rows."""
+        return Table(f"{self.name}_unreadable", (Field("file", "string"), Field("line", "string")))
+
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 

@@ -62,6 +62,7 @@ FACT_VOTES = Table(
         ForeignKey("countyid", DIM_COUNTY, "unknown_county"),
     ),
     partition_by="editionyear",
+    hashed_by="participantname",
 )
 
 FACT_VOTES_SUMMARY = Table(
@@ -76,6 +77,7 @@ FACT_VOTES_SUMMARY = Table(
     ),
     key=("editionyear", "participantname", "countyname", "votemode", "vieweragegrp"),
     partition_by="editionyear",
+    hashed_by="participantname",
 )
 
 FACT_COUNTY_VOTES = Table(
@@ -95,6 +97,7 @@ FACT_COUNTY_VOTES = Table(
         ForeignKey("viewercategory", DIM_CATEGORY, "unknown_category"),
     ),
     partition_by="editionyear",
+    hashed_by="participantname",
 )
 
 DIMENSIONS = (DIM_EDITION, DIM_AGE, DIM_CATEGORY, DIM_COUNTY, DIM_PARTICIPANT)
@@ -103,12 +106,47 @@ FACTS = (FACT_VOTES, FACT_VOTES_SUMMARY, FACT_COUNTY_VOTES)
 # Dimension values that exceed their declared length. They are loaded whole, and listed here.
 LONG_NAMES = Table("long_names")
 
-# The votes that the facts have taken in since they were last rebuilt.
-MERGED_VOTES = Table("merged_votes", VOTES.fields, key=VOTES.key, dated_by="votedate", sort_by=VOTES.sort_by)
+# For each version of the warehouse that renamed, merged or renumbered counties, what became of every member.
+COUNTY_KEY_MAP = Table(
+    "county_key_map",
+    (
+        Field("version", "bigint"),
+        Field("old_countyid", "bigint"),
+        Field("old_countyname", "string"),
+        Field("countyid", "bigint"),
+        Field("countyname", "string"),
+    ),
+)
+
+# The change feed: for each version since the last rebuild, the participants and editions whose totals by mode changed.
+CHANGED_TOTALS = Table(
+    "changed_totals", (Field("version", "bigint"), Field("editionyear", "bigint"), Field("participantname", "string"))
+)
+
+# Whether votes came after the last rebuild.
+MERGED = Field("merged", "boolean")
+
+# All counted votes, added up as far as a change of any viewer or participant allows. A merge appends its own rows.
+VOTE_TALLIES = Table(
+    "vote_tallies",
+    (
+        *map(VOTES.field, ("viewerid", "partname", "edition_year", "votemode")),
+        MERGED,
+        Field("totalvotes", "bigint"),
+        Field("voterows", "bigint"),
+    ),
+    hashed_by="viewerid",
+    buckets=4,
+)
+
+# The key of every vote in the tallies, by which none is counted or taken away twice.
+COUNTED_KEYS = Table("counted_keys", (*map(VOTES.field, VOTES.key), MERGED), key=VOTES.key, dated_by="votedate")
 
 # The counties, participants and viewers under which the facts count the votes. The digest is that of the row
 # as the source last gave it, so a correction made in the warehouse lasts until the source itself changes.
 SOURCE_DIGEST = Field("source_digest", "bigint")
 COUNTED_COUNTY = Table("counted_county", COUNTY.fields, key=COUNTY.key)
 COUNTED_PARTICIPANTS = Table("counted_participants", (*PARTICIPANTS.fields, SOURCE_DIGEST), key=PARTICIPANTS.key)
-COUNTED_VIEWERS = Table("counted_viewers", (*VIEWERS.fields, SOURCE_DIGEST), key=VIEWERS.key)
+COUNTED_VIEWERS = Table(
+    "counted_viewers", (*VIEWERS.fields, SOURCE_DIGEST), key=VIEWERS.key, hashed_by="viewerid", buckets=4
+)

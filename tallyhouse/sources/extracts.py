@@ -5,10 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.moments import month_of
 from tallyhouse.schema.spec import Table
 from tallyhouse.sources.filesystem import FileSystem
+from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import MissingTable, Store
+from tallyhouse.sources.times import Times
 
 # The formats of extracts in order of preference, with their reader options. Text that does not fit the
 # schema fails the job, where Spark would by default turn it into nulls that pass every rule.
@@ -18,6 +19,10 @@ _FORMATS = {
     "csv": {"mode": "FAILFAST", "header": True, "enforceSchema": False, "multiLine": True, "escape": '"'},
 }
 
+# The last line of a quoted value that holds a line break: text, a lone quote, and the end of the field.
+_CLOSES_A_VALUE = r'\A(?:[^"]++|"")*+"(?:,|\z)'
+_UNREADABLE = "_unreadable"
+
 
 class Source:
     """The input tables under `path`.
@@ -25,49 +30,88 @@ class Source:
     A table is the file or folder `NAME.parquet`, `NAME.json` or `NAME.csv`, unless `path` is a store that
     holds it. Batch jobs can therefore run on raw extracts or on the checked tables that a load wrote. The
     table that a stream follows must be an extract, because a store rewrites files when it compacts them.
+
+    Large files are read by many tasks. The exception is CSV with a line break inside a quoted value, in which
+    nobody can tell where a record starts without reading from the top.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.store = Store(spark, self.path)
         self._files = FileSystem(spark, self.path)
-        self._store = Store(spark, self.path)
+        self._csv_options: dict[str, dict[str, object]] = {}
 
     def has(self, table: Table) -> bool:
-        return self._store.has(table) or any(self._has_extract(table, kind) for kind in _FORMATS)
+        return self.store.has(table) or self._find_format(table) is not None
 
     def read(self, table: Table) -> DataFrame:
-        if self._store.has(table):
-            return self._store.read(table)
-        kind = self._format_of(table)
-        return self.spark.read.load(f"{self.path}/{table.name}.{kind}", kind, table.ddl, **_FORMATS[kind])
+        if self.store.has(table):
+            return self.store.read(table)
+        return self.spark.read.load(self._extract(table), self._format_of(table), table.ddl, **self._options(table))
+
+    def read_leniently(self, table: Table) -> tuple[DataFrame, DataFrame | None]:
+        """Return the rows that fit the schema, and of a text extract the `file` and `line` of those that do not."""
+        if self.store.has(table) or self._format_of(table) == "parquet":
+            return self.read(table), None
+        options = self._options(table) | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _UNREADABLE}
+        schema, line = f"{table.ddl}, {_UNREADABLE} string", F.col(_UNREADABLE)
+        parsed = self.spark.read.load(self._extract(table), self._format_of(table), schema, **options)
+        # Parsed once and whole, as Spark otherwise judges a line by just the columns that each query reads.
+        parsed = stage(parsed.withColumn("_file", F.when(line.isNotNull(), F.col("_metadata.file_path"))))
+        unreadable = parsed.where(line.isNotNull()).select(F.col("_file").alias("file"), line.alias("line"))
+        return parsed.where(line.isNull()).select(table.columns), unreadable
 
-    def read_months(self, table: Table, months: Collection[int]) -> DataFrame:
-        if self._store.has(table):
-            return self._store.read_months(table, months)
-        return self.read(table).where(month_of(F.col(table.dated_by)).isin(list(months)))
+    def read_during(self, table: Table, times: Times) -> DataFrame:
+        if self.store.has(table):
+            return self.store.read_during(table, times)
+        return self.read(table).where(times.cover_moment(F.col(table.dated_by)))
 
     def files(self, table: Table) -> DataFrame:
-        """The `path`, `length` and `modificationTime` of each file of an extract."""
-        extract = f"{self.path}/{table.name}.{self._format_of(table)}"
-        return self.spark.read.load(extract, "binaryFile", recursiveFileLookup=True).drop("content")
+        """The `path` and `length` of each file of an extract."""
+        listed = self.spark.read.load(self._extract(table), "binaryFile", recursiveFileLookup=True)
+        return listed.select(F.col("_metadata.file_path").alias("path"), "length")
+
+    def read_files(self, table: Table, paths: Collection[str]) -> DataFrame:
+        """Read some of an extract's `files`. No other is opened."""
+        return self.read(table).where(F.col("_metadata.file_path").isin(list(paths)))
+
+    def stream(self, table: Table, batch_bytes: int, may_be_absent: bool = False) -> DataFrame:
+        """Read an extract as a stream, in micro-batches of about `batch_bytes` of newly arrived files.
 
-    def stream(self, table: Table, batch_bytes: int) -> DataFrame:
-        """Read an extract as a stream, in micro-batches of about `batch_bytes` of newly arrived files."""
-        if self._store.has(table):
+        One that `may_be_absent` is then awaited as Parquet. Each CSV file of a stream is read by one task.
+        """
+        if self.store.has(table):
             raise MissingTable(f"{table.name} is a stored table in {self.path}; stream from the extracts that feed it")
-        kind = self._format_of(table)
+        kind = (self._find_format(table) or "parquet") if may_be_absent else self._format_of(table)
         # A stream cannot start from a single file, but it can from a pattern that matches one.
         pattern = f"{self.path}/{{{table.name}.{kind}}}"
         # By default Spark ignores a new file that is dated a week before the newest one it has seen.
         options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d", **_FORMATS[kind]}
         return self.spark.readStream.load(pattern, kind, table.ddl, **options)
 
-    def _has_extract(self, table: Table, kind: str) -> bool:
-        return self._files.exists(f"{self.path}/{table.name}.{kind}")
+    def _options(self, table: Table) -> dict[str, object]:
+        if (kind := self._format_of(table)) != "csv":
+            return _FORMATS[kind]
+        if table.name not in self._csv_options:
+            lines = self.spark.read.text(self._extract(table))
+            self._csv_options[table.name] = _FORMATS[kind] | {"multiLine": _has_quoted_line_break(lines)}
+        return self._csv_options[table.name]
+
+    def _extract(self, table: Table) -> str:
+        return f"{self.path}/{table.name}.{self._format_of(table)}"
+
+    def _find_format(self, table: Table) -> str | None:
+        return next((kind for kind in _FORMATS if self._files.exists(f"{self.path}/{table.name}.{kind}")), None)
 
     def _format_of(self, table: Table) -> str:
-        for kind in _FORMATS:
-            if self._has_extract(table, kind):
-                return kind
+        if kind := self._find_format(table):
+            return kind
         raise MissingTable(f"{self.path} holds no table {table.name}")
+
+
+def _has_quoted_line_break(lines: DataFrame) -> bool:
+    """Such a value has an odd number of quotes in its first and its last line. Lines that were cut off close none."""
+    unbalanced = lines.where(F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1))
+    odd, closing = unbalanced.agg(F.count("*"), F.count_if(F.col("value").rlike(_CLOSES_A_VALUE))).first()
+    return odd > 1 and closing > 0

@@ -5,7 +5,7 @@ publishing the next manifest switches all tables at once. So a stopped job leave
 whole, and a job may read the table it is replacing. What an earlier run wrote is never deleted.
 
     STORE/_manifests/0000000007.json
-    STORE/TABLE/write=ID/[PARTITION=VALUE/][month=YYYYMM/]part-*.parquet
+    STORE/TABLE/write=ID/[PARTITION=VALUE/][month=YYYYMM/][bucket=N/]part-*.parquet
 """
 
 from __future__ import annotations
@@ -14,29 +14,35 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from math import isqrt
 from typing import Protocol
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.moments import month_of, seconds
+from tallyhouse.functions.moments import month_of
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.staging import work_dir
+from tallyhouse.sources.times import Times, minute_of
 
 log = logging.getLogger(__name__)
 
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_MONTH = "month"
-_LAYOUT = ("partition_by", "dated_by", "sort_by")
+_MONTH, _BUCKET, _MINUTE = "month", "bucket", "_minute"
+_LAYOUT = ("partition_by", "dated_by", "hashed_by", "buckets", "sort_by")
 # A lookup in a sorted table skips whole pages, so these are kept short.
 _SORTED_PAGE_ROWS = 1000
+_FEWEST_SLICE_ROWS, _MOST_SLICE_ROWS = 2**13, 2**22
+
+# The session setting that overrides the declared number of buckets whenever a hashed table is written anew.
+BUCKETS_SETTING = "spark.tallyhouse.buckets"
 
 _COMPACTED = "-compacted"
 COMPACT_AFTER = 64
@@ -55,9 +61,9 @@ class Tables(Protocol):
 
 
 class DatedTables(Tables, Protocol):
-    """Tables of which single months can be read."""
+    """Tables of which the rows of some times can be read without the others."""
 
-    def read_months(self, table: Table, months: Collection[int]) -> DataFrame: ...
+    def read_during(self, table: Table, times: Times) -> DataFrame: ...
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,6 +86,15 @@ class Replace:
     partitions: Collection[int | None] | None = None
 
 
+@dataclass(frozen=True, eq=False)
+class Rewrite:
+    """Put `rows` in place of the contents of some `cells`, as `Store.cells_of` names them. No other file is touched."""
+
+    table: Table
+    rows: DataFrame
+    cells: Collection[str]
+
+
 @dataclass(frozen=True, eq=False)
 class CreateIfAbsent:
     """Create a table from `rows`, unless it exists."""
@@ -88,7 +103,7 @@ class CreateIfAbsent:
     rows: DataFrame
 
 
-Change = Append | Replace | CreateIfAbsent
+Change = Append | Replace | Rewrite | CreateIfAbsent
 
 
 class Store:
@@ -146,17 +161,46 @@ class Store:
         return self._read_folders(table, self._tables[table.name]["folders"])
 
     def read_months(self, table: Table, months: Collection[int]) -> DataFrame:
-        """Read some months of a dated table, which may not have been created yet. No other folder is even listed."""
+        """Read some months of a dated table. No other folder is even listed."""
+        return self._read_folders(table, self._folders_of_months(table, months))
+
+    def read_during(self, table: Table, times: Times) -> DataFrame:
+        """Read the rows of some times from a dated table, which may not have been created yet.
+
+        Within the months, Parquet's statistics skip the files and pages of all other minutes.
+        """
         if not self.has(table):
-            return self.base.read_months(table, months) if self.base else self.read_or_empty(table)
-        wanted = {f"{_MONTH}={month}" for month in months}
-        folders = self._tables[table.name]["folders"]
-        return self._read_folders(table, [folder for folder in folders if folder.rpartition("/")[2] in wanted])
+            return self.base.read_during(table, times) if self.base else self.read_or_empty(table)
+        rows = self._scan(table, self._folders_of_months(table, times.months), {_MINUTE: "bigint"})
+        # A file that lacks the column is read whole.
+        return rows.where(times.cover(F.col(_MINUTE)) | F.col(_MINUTE).isNull()).drop(_MINUTE)
+
+    def cells_of(self, table: Table, rows: DataFrame) -> set[str]:
+        """Name the innermost folders that `rows` belong in, such as 'edition_year=2023/bucket=5'."""
+        columns = _folder_columns(self._laid_out(table))
+        if not columns:
+            return {""}
+        if table.fields:
+            rows = _typed(rows, [field for field in table.fields if field.name in rows.columns])
+        return {
+            "/".join(f"{name}={_NULL_PARTITION if value is None else value}" for name, value in zip(columns, values))
+            for values in rows.select(*columns.values()).distinct().collect()
+        }
+
+    def read_cells(self, table: Table, cells: Collection[str]) -> DataFrame:
+        """Read some cells of a table that may not have been created yet. No other folder is even listed."""
+        if not self.has(table):
+            return self.read_or_empty(table)
+        return self._read_folders(table, [each for each in self._tables[table.name]["folders"] if _cell(each) in cells])
 
-    def read_written_since(self, table: Table, version: int) -> DataFrame:
-        """Read the rows that were appended or rewritten after an earlier version."""
-        earlier = set(Store(self.spark, self.path, version=version)._tables[table.name]["folders"])
-        return self._read_folders(table, [each for each in self._tables[table.name]["folders"] if each not in earlier])
+    def writes(self, table: Table) -> list[str]:
+        """Name the writes that the table's current files come from. No name is ever used again."""
+        return sorted({folder.partition("/")[0] for folder in self._tables[table.name]["folders"]})
+
+    def read_writes(self, table: Table, writes: Collection[str]) -> DataFrame:
+        """Read the current rows that some writes appended or rewrote."""
+        folders = self._tables[table.name]["folders"]
+        return self._read_folders(table, [folder for folder in folders if folder.partition("/")[0] in writes])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Read a table of this store that may not have been created yet."""
@@ -165,7 +209,7 @@ class Store:
 
     def write(self, *changes: Change) -> None:
         """Write the changes side by side. This object sees them at once, others after `publish`."""
-        changes = [each for each in changes if not (isinstance(each, CreateIfAbsent) and self.has(each.table))]
+        changes = [replace(each, table=self._laid_out_for(each)) for each in changes if self._is_needed(each)]
         written = run_together(self.spark, [partial(self._write_folder, change) for change in changes])
         for change, (columns, folders) in zip(changes, written):
             kept, name = self._kept(change), change.table.name
@@ -182,7 +226,7 @@ class Store:
         for table in self.tables():
             entry, alike = self._tables[table.name], defaultdict(list)
             for folder in entry["folders"]:
-                alike[folder.partition("/")[2], folder.count(_COMPACTED)].append(folder)
+                alike[_cell(folder), folder.count(_COMPACTED)].append(folder)
             for (_, generation), loose in alike.items():
                 if len(loose) >= max(after, 2):
                     gathered = Append(table, self._read_folders(table, loose))
@@ -237,8 +281,31 @@ class Store:
     def _innermost(self, folder: str) -> list[str]:
         return [inner for subfolder in self._subfolders(folder) for inner in self._innermost(subfolder)] or [folder]
 
+    def _is_needed(self, change: Change) -> bool:
+        idle = isinstance(change, CreateIfAbsent) or (isinstance(change, Rewrite) and not change.cells)
+        return not (idle and self.has(change.table))
+
+    def _laid_out_for(self, change: Change) -> Table:
+        return self._laid_out(change.table, anew=isinstance(change, Replace) and change.partitions is None)
+
+    def _laid_out(self, table: Table, anew: bool = False) -> Table:
+        """A stored table keeps its buckets until it is written anew."""
+        if self.has(table) and not anew:
+            stored = Table(table.name, **self._tables[table.name]["layout"])
+            return replace(table, hashed_by=stored.hashed_by, buckets=stored.buckets)
+        if table.hashed_by:
+            return replace(table, buckets=int(self.spark.conf.get(BUCKETS_SETTING, str(table.buckets))))
+        return table
+
+    def _folders_of_months(self, table: Table, months: Collection[int]) -> list[str]:
+        wanted = {f"{_MONTH}={month}" for month in months}
+        return [folder for folder in self._tables[table.name]["folders"] if wanted.intersection(folder.split("/"))]
+
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        root, columns = f"{self.path}/{table.name}", self._tables[table.name]["columns"]
+        return self._scan(table, folders, {})
+
+    def _scan(self, table: Table, folders: list[str], hidden: dict[str, str]) -> DataFrame:
+        root, columns = f"{self.path}/{table.name}", self._tables[table.name]["columns"] | hidden
         if not folders:
             return _no_rows(self.spark, columns)
         schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
@@ -249,21 +316,15 @@ class Store:
         """Write the change's rows, and return their column types and the folders that hold them."""
         table, rows = change.table, change.rows
         if table.fields:
-            rows = rows.selectExpr(*(f"cast(`{each.name}` as {each.type}) `{each.name}`" for each in table.fields))
+            rows = _typed(rows, table.fields)
         if isinstance(change, Replace) and change.partitions is not None:
             rows = rows.where(in_partitions(table, change.partitions))
-        columns, partitioning = dict(rows.dtypes), [table.partition_by] if table.partition_by else []
-        if table.dated_by:
-            rows = rows.withColumn(_MONTH, month_of(F.col(table.dated_by)))
-            partitioning.append(_MONTH)
-        options = {"parquet.page.row.count.limit": _SORTED_PAGE_ROWS} if table.sort_by else {}
-        if table.sort_by:
-            order = [*partitioning, *table.sort_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        columns, partitioning = dict(rows.dtypes), list(_folder_columns(table))
+        options = {"parquet.page.row.count.limit": _SORTED_PAGE_ROWS} if table.sort_by or table.dated_by else {}
 
         root = f"{self.path}/{table.name}/"
         target = f"{root}write=v{self.version + 1}-{uuid4().hex}{suffix}"
-        rows.write.options(**options).parquet(target, partitionBy=partitioning)
+        _arranged(rows, table).write.options(**options).parquet(target, partitionBy=partitioning)
         self._own_writes.append(target)
         folders = [target]
         for _ in partitioning:
@@ -273,6 +334,8 @@ class Store:
     def _kept(self, change: Change) -> list[str]:
         """Return the table's current folders that the change leaves in use."""
         current = self._tables[change.table.name]["folders"] if self.has(change.table) else []
+        if isinstance(change, Rewrite):
+            return [folder for folder in current if _cell(folder) not in change.cells]
         if not isinstance(change, Replace):
             return current
         if change.partitions is None:
@@ -293,12 +356,46 @@ def partitions_of(table: Table, rows: DataFrame) -> list[int | None]:
     return [row[0] for row in rows.select(table.partition_by).distinct().collect()]
 
 
-def months_of(rows: DataFrame, moment: str, margin_seconds: int = 0) -> list[int]:
-    """Return the calendar months that the rows' moments lie in, or within `margin_seconds` of."""
-    ends = [F.trunc(F.to_date(F.col(moment) + seconds(sign * margin_seconds)), "month") for sign in (-1, 1)]
-    spans = rows.select(ends).toDF("first", "last").distinct()
-    months = spans.select(F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("start"))
-    return sorted({row[0] for row in months.select(month_of(F.col("start"))).collect()})
+def _cell(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _typed(rows: DataFrame, fields: Collection[Field]) -> DataFrame:
+    return rows.selectExpr(*(f"cast(`{field.name}` as {field.type}) `{field.name}`" for field in fields))
+
+
+def _folder_columns(table: Table) -> dict[str, Column]:
+    """What divides a table's rows among folders, outermost first."""
+    columns = {table.partition_by: F.col(table.partition_by)} if table.partition_by else {}
+    if table.dated_by:
+        columns[_MONTH] = month_of(F.col(table.dated_by))
+    if table.hashed_by:
+        columns[_BUCKET] = F.pmod(F.xxhash64(table.hashed_by), F.lit(table.buckets))
+    return columns
+
+
+def _arranged(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the columns of a table's layout, and deal and sort the rows as its files hold them."""
+    folders = _folder_columns(table)
+    placed = rows.withColumns(folders | ({_MINUTE: minute_of(F.col(table.dated_by))} if table.dated_by else {}))
+    if not table.sort_by:
+        # Otherwise every task would write a file into every bucket.
+        placed = placed.hint("rebalance", *folders) if table.buckets > 1 else placed
+        return placed.sortWithinPartitions(*folders, _MINUTE) if table.dated_by else placed
+    if table.dated_by:
+        placed = placed.repartitionByRange(_time_slices(rows.count()), *folders, _MINUTE, *table.sort_by)
+    else:
+        placed = placed.repartitionByRange(*folders, *table.sort_by)
+    return placed.sortWithinPartitions(*folders, *table.sort_by)
+
+
+def _time_slices(rows: int) -> int:
+    """How many files to cut sorted, dated rows into.
+
+    A lookup by time reads one file, and one by the sort order a page of each, so a square root keeps both small.
+    """
+    slice_rows = min(max(isqrt(rows * _SORTED_PAGE_ROWS) // 2, _FEWEST_SLICE_ROWS), _MOST_SLICE_ROWS)
+    return max(1, rows // slice_rows)
 
 
 def _no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:

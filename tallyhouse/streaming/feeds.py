@@ -14,7 +14,8 @@ from tallyhouse.schema.source import INGESTED_VOTES, VIEWER_FEED, VOTE_FEED, VOT
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Append, Store, Tables, months_of
+from tallyhouse.sources.store import Append, Store, Tables
+from tallyhouse.sources.times import Times
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
 _HOUR = 3600
@@ -145,7 +146,7 @@ def stream_votes_after_signup(
 
     def write_batch(batch: DataFrame) -> None:
         fresh = _unseen(batch, store, SEEN_MESSAGES)
-        earlier = store.read_months(SEEN_MESSAGES, months_of(fresh, "received_at", within_seconds))
+        earlier = store.read_during(SEEN_MESSAGES, Times.of(fresh, "received_at", within_seconds))
         of_new_records = _matches(fresh, fresh.unionByName(earlier), within_seconds)
         of_earlier_records = _matches(earlier, fresh, within_seconds)
         store.write(Append(SEEN_MESSAGES, fresh), Append(VOTES_AFTER_SIGNUP, of_new_records.union(of_earlier_records)))

@@ -9,7 +9,8 @@ from tallyhouse.schema.source import BALLOT_KEY, VOTES
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Append, Store, months_of
+from tallyhouse.sources.store import Append, Store
+from tallyhouse.sources.times import Times
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
 # The sessions within each micro-batch. Those of one viewer that touch are joined when they are read.
@@ -39,7 +40,7 @@ def stream_viewer_sessions(
     store = Store(spark, store_dir)
 
     def write_batch(arrived: DataFrame) -> None:
-        seen = keys_in_use(store.read_months(SEEN_BALLOTS, months_of(arrived, "votedate")), arrived, BALLOT_KEY)
+        seen = keys_in_use(store.read_during(SEEN_BALLOTS, Times.of(arrived, "votedate")), arrived, BALLOT_KEY)
         ballots = arrived.join(stage(seen).withColumn("seen", F.lit(True)), list(BALLOT_KEY), "left")
         store.write(
             Append(SEEN_BALLOTS, ballots.where(F.col("seen").isNull())),

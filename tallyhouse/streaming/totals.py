@@ -15,7 +15,7 @@ from tallyhouse.functions.pricing import AMOUNT, TARIFF_BY_PERIOD, Tariff, amoun
 from tallyhouse.operators.merges import add_up
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.relational import present
-from tallyhouse.operators.table_changes import upsert_into
+from tallyhouse.operators.table_changes import RowsByKey, upsert_into
 from tallyhouse.plans.selections import of_known_participants, viewers_in_category, votes_by_payer_county
 from tallyhouse.plans.serving.wide_rows import fold_cells, unfold_cells
 from tallyhouse.schema.serving import WIDE_CELLS, WIDE_ROWS
@@ -23,7 +23,7 @@ from tallyhouse.schema.source import AGEGROUP, AUDIENCE, EDITION, VIEWERCATEGORY
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Append, Replace, Store, in_partitions, partitions_of
+from tallyhouse.sources.store import Append, Replace, Store, partitions_of
 from tallyhouse.streaming.runner import CATCH_UP, Pace, last_batch, run_stream
 
 STANDINGS = Table(
@@ -36,6 +36,8 @@ STANDINGS = Table(
     ),
     key=("edition_year", "partname"),
     partition_by="edition_year",
+    hashed_by="partname",
+    buckets=4,
 )
 
 LEADERBOARD = Table(
@@ -95,10 +97,8 @@ def stream_wide_row_totals(
         )
 
     def write_batch(added: DataFrame) -> None:
-        editions = store.read_or_empty(WIDE_ROWS).where(in_partitions(WIDE_ROWS, partitions_of(WIDE_ROWS, added)))
-        before = unfold_cells(editions.join(added, list(WIDE_ROWS.key), "left_semi"))
-        changed = stage(fold_cells(add_up([before, added], WIDE_CELLS.key)))
-        store.write(upsert_into(store, WIDE_ROWS, changed))
+        stored = RowsByKey(store, WIDE_ROWS, added, WIDE_ROWS.key)
+        store.write(stored.replaced_by(stage(fold_cells(add_up([unfold_cells(stored.rows), added], WIDE_CELLS.key)))))
 
     run_stream(WIDE_ROWS.name, votes.select(*group, "vote"), store, write_batch, pace, count_cells)
     return unfold_cells(store.read_or_empty(WIDE_ROWS))
@@ -120,9 +120,9 @@ def stream_leaderboard(
     )
 
     def write_batch(changed: DataFrame) -> None:
-        standings = upsert_into(store, STANDINGS, of_known_participants(changed, source))
-        leaders = top_per_group(standings.rows, ["edition_year"], [F.desc("points"), "partname"], places)
-        store.write(standings, Replace(LEADERBOARD, leaders, standings.partitions))
+        store.write(upsert_into(store, STANDINGS, of_known_participants(changed, source)))
+        leaders = top_per_group(store.read(STANDINGS), ["edition_year"], [F.desc("points"), "partname"], places)
+        store.write(Replace(LEADERBOARD, leaders, partitions_of(LEADERBOARD, changed)))
 
     run_stream(LEADERBOARD.name, totals, store, write_batch, pace)
     return store.read_or_empty(LEADERBOARD)

@@ -8,6 +8,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.extracts import Source
 from tests.support.samples import odd_contest, small_contest, worked_contest
 from tests.support.tables import write_source
+from tests.support.warehouses import contents
 
 
 @pytest.fixture(scope="session")
@@ -78,6 +79,16 @@ def small_warehouse(spark, small_source, tmp_path_factory):
     return rebuild(Source(spark, small_source), str(tmp_path_factory.mktemp("warehouse"))).path
 
 
+@pytest.fixture(scope="session")
+def rebuilt(spark, make_source):
+    """The contents of a warehouse that is built afresh from the given tables."""
+
+    def build(tables, tariff=None):
+        return contents(spark, rebuild(Source(spark, make_source(**tables)), None, tariff=tariff).path)
+
+    return build
+
+
 @pytest.fixture
 def store_dir(tmp_path):
     return str(tmp_path / "store")

@@ -100,6 +100,22 @@ def scanned_rows(frame):
     return sum(scans.apply(at).metrics().apply("numOutputRows").value() for at in range(scans.size()))
 
 
+def shuffled_rows(frame):
+    """Run a query, and return how many rows its final plan wrote to shuffles."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -1,16 +1,16 @@
 """However a stored warehouse is changed, it ends as a rebuild from the changed tables would."""
 
-from collections import Counter
+import os
 from decimal import Decimal
 from inspect import signature
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.functions.pricing import Rate
 from tallyhouse.jobs import JOBS
+from tallyhouse.plans.warehouse.basis import digested
 from tallyhouse.plans.warehouse.build import fact_votes_build, rebuild
 from tallyhouse.plans.warehouse.corrections import (
     fact_votes_reprice,
@@ -19,51 +19,20 @@ from tallyhouse.plans.warehouse.corrections import (
 )
 from tallyhouse.plans.warehouse.deliveries import incremental_refresh
 from tallyhouse.plans.warehouse.incremental import fact_votes_incremental_merge
-from tallyhouse.schema.source import VIEWER_FEED, VOTE_FEED
-from tallyhouse.schema.warehouse import DIM_COUNTY, DIMENSIONS, FACT_COUNTY_VOTES, FACT_VOTES, FACTS, LONG_NAMES
+from tallyhouse.plans.warehouse.revision import Revision
+from tallyhouse.schema.source import PARTICIPANTS, VIEWER_FEED, VOTE_FEED, VOTES
+from tallyhouse.schema.warehouse import COUNTED_KEYS, FACT_VOTES, FACTS, VOTE_TALLIES
 from tallyhouse.sources.extracts import Source
-from tallyhouse.sources.snapshots import SourceChanged
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import BUCKETS_SETTING, Store
 from tests.support.samples import at, fed_vote, odd_contest, small_contest
-from tests.support.tables import add_file, assert_rows, bag_of, sql_rows
+from tests.support.tables import add_file, assert_rows, bag_of, settings, sql_rows
+from tests.support.warehouses import contents, corrupt, restore, stopped
 
 SMALL = small_contest()
 FED = (2, at("2023-05-27 22:00:00"), "Web", 4, 2023, "Bo")
 TARIFF = [Rate(("Web",), Decimal("0.07"), first_year=2022)]
 
 
-def contents(spark, path):
-    """All tables of a warehouse, with county names in place of the generated keys."""
-    warehouse, found = Store(spark, path), {}
-    names = {None: None, **dict(warehouse.read(DIM_COUNTY).collect())}
-    for table in (*DIMENSIONS, *FACTS, FACT_VOTES.quarantine, FACT_COUNTY_VOTES.quarantine, LONG_NAMES):
-        rows = (row.asDict() for row in warehouse.read(table).collect())
-        found[table.name] = Counter(tuple({**row, "countyid": names[row.get("countyid")]}.values()) for row in rows)
-    return found
-
-
-@pytest.fixture
-def rebuilt(spark, make_source):
-    def build(tables, tariff=None):
-        return contents(spark, rebuild(Source(spark, make_source(**tables)), None, tariff=tariff).path)
-
-    return build
-
-
-def stopped(monkeypatch, run, in_store="", after=0):
-    """Run a job until it publishes a store with that ending for the `after` + 1st time."""
-    publish, allowed = Store.publish, iter(range(after))
-
-    def stop(store, **notes):
-        if store.path.endswith(in_store) and next(allowed, None) is None:
-            raise InterruptedError
-        publish(store, **notes)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Store, "publish", stop)
-        run()
-
-
 def test_corrections_and_a_merge_equal_a_rebuild_despite_stops_and_repeats(
     spark, odd_source, store_dir, rebuilt, monkeypatch
 ):
@@ -145,14 +114,84 @@ def test_a_merge_follows_a_newer_extract_with_changed_members(spark, make_source
     )
 
 
-def test_an_extract_may_grow_but_not_be_overwritten(spark, make_source, store_dir):
+def test_an_extract_may_grow_be_touched_and_be_overwritten(spark, make_source, store_dir):
     source = make_source(**small_contest(vote_feed=[fed_vote(1)]))
+
+    def merged_total():
+        return fact_votes_incremental_merge(spark, source, store_dir).agg(F.sum("totalvotes")).first()[0]
+
     fact_votes_build(spark, source, store_dir)
     added = add_file(source, "votes", [FED, (3, *FED[1:])])
-    assert_rows(fact_votes_incremental_merge(spark, source, store_dir).agg(F.sum("totalvotes")), [(9,)])
-    added.with_name("part-0.parquet").write_bytes(added.read_bytes())
-    with pytest.raises(SourceChanged, match="rebuild"):
-        fact_votes_incremental_merge(spark, source, store_dir)
+    first = added.with_name("part-0.parquet")
+    # Deliberately corrupted for the test, at the same length: a file that was counted must not be opened again.
+    first.write_bytes(b"?" * first.stat().st_size)
+    os.utime(added, (1e9, 1e9))
+    assert merged_total() == 9
+    first.write_bytes(add_file(make_source(), "votes", [*SMALL["votes"], FED, (4, *FED[1:])]).read_bytes())
+    assert merged_total() == 10
+
+
+def test_a_warehouse_is_corrected_and_merged_into_without_its_source(spark, make_source, tmp_path, store_dir, rebuilt):
+    source = make_source(**SMALL)
+    rebuild(Source(spark, source), store_dir)
+    corrupt(source)
+    add_file(tmp_path, "participant_feed", [(1, FED[1], "Bo", 1)])
+    add_file(tmp_path, "viewer_feed", [(1, FED[1], 4, '{"age_group": 1, "county": 1}')])
+    add_file(tmp_path, "vote_feed", [fed_vote(1), fed_vote(2, viewerid=5, votedate="2023-05-27 21:10:00")])
+    for job in (warehouse_county_correction, fact_votes_incremental_merge, warehouse_viewer_restatement):
+        job(spark, str(tmp_path), store_dir)
+    viewers = [(4, 1, 1, 1), *(viewer for viewer in SMALL["viewers"] if viewer[0] != 4)]
+    changed = small_contest(participants=[("Ann", 1), ("Bo", 1)], viewers=viewers, votes=[*SMALL["votes"], FED])
+    assert contents(spark, store_dir) == rebuilt(changed)
+
+
+def test_the_changes_of_one_revision_may_come_in_any_order(spark, small_source, make_source, store_dir, rebuilt):
+    votes, participants = [FED, (4, *FED[1:5], "Cy")], [("Ann", 1), ("Bo", 3), ("Cy", 3)]
+    later = Source(spark, make_source(votes=votes, participants=participants))
+    revision = Revision(rebuild(Source(spark, small_source), store_dir))
+    revision.add_votes(later.read(VOTES))
+    revision.withdraw_participants(later.read(PARTICIPANTS).where("partname = 'Ann'"))
+    revision.move_participants(digested(PARTICIPANTS, later.read(PARTICIPANTS)))
+    revision.publish()
+    assert contents(spark, store_dir) == rebuilt(small_contest(votes=SMALL["votes"] + votes, participants=participants))
+
+
+def test_an_older_feed_does_not_undo_a_newer_one(spark, make_source, store_dir, rebuilt):
+    def feeds(feed_id, received, county):
+        record = (feed_id, FED[1], 1, f'{{"age_group": 2, "county": {county}}}')
+        correction = (-feed_id, received, "Ann", county)
+        return make_source(**small_contest(participant_feed=[correction], viewer_feed=[record]))
+
+    older, newer = feeds(1, at("2023-01-01"), 2), feeds(2, at("2023-01-02"), 3)
+    for source in (older, newer, older):
+        warehouse_county_correction(spark, source, store_dir)
+        warehouse_viewer_restatement(spark, source, store_dir)
+    latest = small_contest(participants=[("Ann", 3), ("Bo", 2)], viewers=[(1, 2, 3, 1), *SMALL["viewers"][1:]])
+    assert contents(spark, store_dir) == rebuilt(latest)
+
+
+def test_restating_one_viewer_reads_and_rewrites_only_the_buckets_concerned(spark, make_source, store_dir, rebuilt):
+    crowd = small_contest(
+        participants=[(f"act {n}", 1) for n in range(40)],
+        viewers=[(n, 1, 1, 2) for n in range(40)],
+        votes=[(n, FED[1], "Web", 1, 2023, f"act {n}") for n in range(40)],
+        viewer_feed=[(1, FED[1], 7, '{"age_group": 2, "county": 1}')],
+    )
+    source = make_source(**crowd)
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        warehouse = rebuild(Source(spark, source), store_dir)
+    concerned = spark.sql("select 7L viewerid, 2023L editionyear, 'act 7' participantname")
+    others = warehouse.folders(COUNTED_KEYS)
+    for table in (*FACTS, VOTE_TALLIES):
+        (cell,) = warehouse.cells_of(table, concerned)
+        others += [folder for folder in warehouse.folders(table) if not folder.endswith(cell)]
+    assert len(others) == 17
+
+    saved = corrupt(*others)
+    warehouse_viewer_restatement(spark, source, store_dir)
+    restore(saved)
+    crowd["viewers"][7] = (7, 2, 1, 1)
+    assert contents(spark, store_dir) == rebuilt(crowd)
 
 
 def test_deliveries_reach_every_target_once_wherever_they_are_stopped(spark, worked_source, store_dir, monkeypatch):

@@ -10,7 +10,7 @@ from tallyhouse.plans.loading.viewers import viewers_insert
 from tallyhouse.plans.loading.votes import votes_insert
 from tallyhouse.plans.quality.overview import constraint_report
 from tallyhouse.plans.warehouse import facts, refresh
-from tallyhouse.plans.warehouse.build import fact_county_votes_build, fact_votes_build, warehouse_build
+from tallyhouse.plans.warehouse.build import fact_votes_build, warehouse_build
 from tallyhouse.plans.warehouse.incremental import fact_votes_incremental_merge
 from tallyhouse.schema.warehouse import (
     DIM_COUNTY,
@@ -112,8 +112,8 @@ def test_a_stopped_rebuild_leaves_the_old_warehouse_and_keys_stay_in_step(
         warehouse_build(spark, renamed, store_dir)
     assert contents(spark, store_dir) == before
 
-    fact_county_votes_build(spark, renamed, store_dir)
-    keys = Store(spark, store_dir).read(FACT_VOTES).select("participantname", "countyid").distinct()
+    fact_votes_build(spark, renamed, store_dir)
+    keys = Store(spark, store_dir).read(FACT_COUNTY_VOTES).select("participantname", "countyid").distinct()
     assert_rows(keys, [("Ann", 1), ("Bo", 2)])
 
 
@@ -121,7 +121,7 @@ def test_merging_equals_a_rebuild_despite_stops_and_repeats(spark, make_source,
     feed = [fed_vote(1, viewerid=5), fed_vote(2), fed_vote(3, vote=1), fed_vote(4, partname="Ann", votemode=None)]
     source, merged = make_source(**small_contest(vote_feed=feed)), str(tmp_path / "merged")
     warehouse_build(spark, source, merged)
-    earlier_editions = {folder for folder in Store(spark, merged).folders(FACT_VOTES) if not folder.endswith("2023")}
+    earlier_editions = {folder for folder in Store(spark, merged).folders(FACT_VOTES) if "year=2023" not in folder}
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Store, "publish", stop)
         fact_votes_incremental_merge(spark, source, merged)
