@@ -11,10 +11,11 @@ from tallyhouse.functions.pricing import PRICE, TARIFF_BY_PERIOD, Tariff, unit_p
 from tallyhouse.operators.merges import update_from
 from tallyhouse.operators.nesting import map_of
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.operators.relational import present
+from tallyhouse.operators.relational import present, union_all
 from tallyhouse.operators.table_changes import take_over
-from tallyhouse.schema.source import BALLOT_KEY, PARTICIPANTS, REPORT_YEARS, VOTES
+from tallyhouse.schema.source import BALLOT_KEY, PARTICIPANTS, REPORT_YEARS, VIEWERS, VOTES
 from tallyhouse.schema.spec import Field, Table
+from tallyhouse.sources.bucketed import BucketedCopy
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.store import CreateIfAbsent, Replace, Store
 
@@ -70,6 +71,25 @@ def votes_partitioned_write(spark: SparkSession, source_dir: str, store_dir: str
     )
 
 
+def votes_bucketed_write(
+    spark: SparkSession, source_dir: str, bucketed_dir: str | None = None, buckets: int = 0, viewers_only: bool = False
+) -> DataFrame:
+    """Copy the votes and viewers into buckets of viewers, which the source reports can then join without a shuffle.
+
+    Returns the copy's votes per edition, and how many of them find their viewer. With `viewers_only`, the votes of an
+    earlier run stay. Unless given, the number of `buckets` follows the number of votes.
+    """
+    source, copy = Source(spark, source_dir), BucketedCopy(spark, bucketed_dir)
+    if viewers_only:
+        copy.write_viewers(source.read(VIEWERS))
+    else:
+        copy.write(source.read(VOTES), source.read(VIEWERS), buckets)
+    known = F.lit(True).alias("known")
+    joined = union_all(votes.join(viewers.select("*", known), "viewerid", "left") for votes, viewers in copy.parts())
+    counts = [F.count("*").alias("vote_rows"), F.count("known").alias("known_viewer_rows")]
+    return joined.groupBy("edition_year").agg(*counts)
+
+
 def votes_schema_change(
     spark: SparkSession, source_dir: str, store_dir: str | None = None, tariff: Tariff = TARIFF_BY_PERIOD
 ) -> DataFrame:

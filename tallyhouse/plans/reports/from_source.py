@@ -1,4 +1,8 @@
-"""Reports that read single votes from the source tables."""
+"""Reports that read single votes from the source tables.
+
+Their one large join is that of the votes with the viewers. Given a `bucketed_dir`, they take those two tables from the
+copy that `votes_bucketed_write` keeps there, making it if there is none, and the join shuffles nothing.
+"""
 
 from collections.abc import Sequence
 
@@ -6,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, TARIFF_BY_YEAR, Tariff, amount, unit_price
-from tallyhouse.operators.relational import sort_ascending
-from tallyhouse.plans.selections import SomeEditions, of_known_participants, viewers_in_category, votes_by_payer_county
+from tallyhouse.operators.relational import sort_ascending, union_all
+from tallyhouse.plans.selections import category_id, of_known_participants, votes_by_payer_county
 from tallyhouse.schema.source import (
     AGEGROUP,
     AUDIENCE,
@@ -19,18 +23,20 @@ from tallyhouse.schema.source import (
     VIEWERS,
     VOTES,
 )
+from tallyhouse.sources.bucketed import BucketedCopy
 from tallyhouse.sources.extracts import Source
 
 
-def vote_breakdown(spark: SparkSession, source_dir: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+def vote_breakdown(
+    spark: SparkSession, source_dir: str, years: Sequence[int] = REPORT_YEARS, bucketed_dir: str | None = None
+) -> DataFrame:
     """Count each participant's scored votes per edition by age group, viewer category and mode.
 
     Groups go by label, so ids that share one merge. A null label or mode is a group of its own.
     """
-    source = SomeEditions(Source(spark, source_dir), years)
+    source = Source(spark, source_dir)
     by_ids = (
-        source.read(VOTES)
-        .join(source.read(VIEWERS), "viewerid")
+        union_all(votes.join(viewers, "viewerid") for votes, viewers in _parts(source, years, bucketed_dir))
         .groupBy("partname", F.col("edition_year").alias("edyear"), "age_group", "category", "votemode")
         .agg(F.count("vote").alias("total_votes"))
     )
@@ -47,16 +53,19 @@ def vote_breakdown(spark: SparkSession, source_dir: str, years: Sequence[int] =
 
 
 def home_county_votes(
-    spark: SparkSession, source_dir: str, years: Sequence[int] = REPORT_YEARS, category: str = AUDIENCE
+    spark: SparkSession,
+    source_dir: str,
+    years: Sequence[int] = REPORT_YEARS,
+    category: str = AUDIENCE,
+    bucketed_dir: str | None = None,
 ) -> DataFrame:
     """Count the scored votes that each participant got from one category of viewers in their own county.
 
     There is a row for each edition, in order, but the edition is not shown, so rows can look alike.
     """
-    source = SomeEditions(Source(spark, source_dir), years)
+    source = Source(spark, source_dir)
     by_county = (
-        source.read(VOTES)
-        .join(viewers_in_category(source, category), "viewerid")
+        union_all(votes.join(viewers, "viewerid") for votes, viewers in _parts(source, years, bucketed_dir, category))
         .groupBy("partname", F.col("county").alias("countyid"), "edition_year")
         .agg(F.count("vote").alias("total_votes"))
     )
@@ -73,15 +82,16 @@ def income_by_viewer_county(
     years: Sequence[int] = REPORT_YEARS,
     category: str = AUDIENCE,
     tariff: Tariff = TARIFF_BY_YEAR,
+    bucketed_dir: str | None = None,
 ) -> DataFrame:
     """Add up what one category of viewers paid, by their county, the edition and the mode.
 
     Every vote is charged, even one without a score or for an unknown participant.
     """
-    source = SomeEditions(Source(spark, source_dir), years)
+    source = Source(spark, source_dir)
     groups = ["countyname", "edition_year", "votemode"]
     income = (
-        votes_by_payer_county(source.read(VOTES), viewers_in_category(source, category))
+        union_all(votes_by_payer_county(*part) for part in _parts(source, years, bucketed_dir, category))
         .join(source.read(COUNTY), "countyid")
         .groupBy(*groups)
         .agg(amount(unit_price("edition_year", "votemode", tariff), F.sum("vote_rows")).alias("totalincome"))
@@ -105,3 +115,20 @@ def tariff_comparison(
         }
     )
     return sort_ascending(compared, "edition_year", "votemode")
+
+
+def _parts(
+    source: Source, years: Sequence[int], bucketed_dir: str | None, category: str | None = None
+) -> list[tuple[DataFrame, DataFrame]]:
+    """The votes of `years` in one or more parts, each with the viewers to join it to: all, or those of `category`."""
+    if bucketed_dir:
+        copy = BucketedCopy(source.spark, bucketed_dir)
+        if not copy.exists():
+            copy.write(source.read(VOTES), source.read(VIEWERS))
+        parts = copy.parts()
+    else:
+        parts = [(source.read(VOTES), source.read(VIEWERS))]
+    chosen = F.lit(True)
+    if category is not None:
+        chosen = F.col("category") == category_id(source.read(VIEWERCATEGORY), category)
+    return [(votes.where(F.col("edition_year").isin(list(years))), viewers.where(chosen)) for votes, viewers in parts]

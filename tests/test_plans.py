@@ -13,10 +13,11 @@ from tallyhouse.operators.relational import per_key
 from tallyhouse.plans.loading.lookup import votes_of
 from tallyhouse.plans.warehouse.facts import count_votes
 from tallyhouse.schema.source import PARTICIPANTS, VIEWERS, VOTES
+from tallyhouse.sources.bucketed import BucketedCopy
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.store import Store
 from tests.support.samples import at, fed_vote, small_contest
-from tests.support.tables import executed_plan, scanned_rows, settings
+from tests.support.tables import executed_plan, scanned_rows, settings, shuffled_rows
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -139,3 +140,42 @@ def test_a_hot_key_is_split_when_it_meets_its_own_aggregate(lopsided_votes):
 def test_a_hot_key_is_split_in_an_update(spark, lopsided_votes):
     scores = spark.range(30_000).selectExpr("id viewerid", "5 vote")
     assert "skew=true" in executed_plan(update_from(lopsided_votes, scores, ["viewerid"], ["vote"]))
+
+
+@pytest.fixture(scope="module")
+def bucketed(spark, make_source, tmp_path_factory):
+    """A source in which one viewer cast a third of the votes, and the folder of its bucketed copy."""
+    moments = [at("2023-05-01") + timedelta(0, second) for second in range(30_000)]
+    votes = [(n % 3 and n % 5000, moment, "Web", 1, 2021 + n % 4, "Ann") for n, moment in enumerate(moments)]
+    source = make_source(**small_contest(viewers=[(n, 1, n % 2 + 1, 2) for n in range(5000)], votes=votes))
+    bucketed_dir = str(tmp_path_factory.mktemp("bucketed copy's"))
+    JOBS["votes_bucketed_write"](spark, source, bucketed_dir, buckets=8)
+    return source, bucketed_dir
+
+
+@pytest.mark.parametrize("name", ["vote_breakdown", "home_county_votes", "income_by_viewer_county"])
+def test_reports_join_bucketed_votes_and_viewers_without_an_exchange(spark, bucketed, name):
+    source, bucketed_dir = bucketed
+    with settings(spark, AS_IF_LARGE):
+        plain, found = JOBS[name](spark, source), JOBS[name](spark, source, bucketed_dir=bucketed_dir)
+        assert shuffled_rows(found) < 500 and shuffled_rows(plain) > 5000
+        assert found.collect() == plain.collect() != []
+        lines = executed_plan(found).splitlines()
+    (join,) = [at for at, line in enumerate(lines) if "SortMergeJoin [viewerid" in line]
+    scans = [at for at, line in enumerate(lines) if "Bucketed: true" in line and at > join]
+    assert "Exchange" not in "".join(lines[join : scans[1]])
+    assert not spark.sql("show tables like 'tallyhouse*'").collect()
+
+
+def test_a_hot_viewer_fills_no_bucket(spark, bucketed):
+    with settings(spark, AS_IF_LARGE):
+        (votes, viewers), (hot_votes, hot_viewers) = BucketedCopy(spark, bucketed[1]).parts()
+        sizes = [rows_by_task(votes.join(viewers, "viewerid")), rows_by_task(hot_votes.join(hot_viewers, "viewerid"))]
+    assert sum(map(sum, sizes)) == 30_000 and max(map(max, sizes)) < 4000
+
+
+def test_the_bucketed_viewers_can_be_replaced_alone(spark, small_source, make_source, store_dir):
+    JOBS["vote_breakdown"](spark, small_source, bucketed_dir=store_dir)
+    later = make_source(viewers=[(4, 1, 1, 1)])
+    copied = JOBS["votes_bucketed_write"](spark, later, store_dir, viewers_only=True)
+    assert sorted(copied.collect()) == [(2021, 4, 0), (2022, 1, 1), (2023, 3, 1)]
