@@ -7,9 +7,9 @@ from tallyhouse.plans.loading import bulk, layout, lookup, participants, viewers
 from tallyhouse.plans.models import following, habits, scores
 from tallyhouse.plans.quality import checks, overview, reconciliation, store_audits
 from tallyhouse.plans.reports import from_source, from_warehouse
-from tallyhouse.plans.serving import document_search, documents, extract, wide_rows
-from tallyhouse.plans.warehouse import build, corrections, deliveries, incremental, refresh
-from tallyhouse.streaming import feeds, sessions, totals
+from tallyhouse.plans.serving import document_search, documents, extract, upkeep, wide_rows
+from tallyhouse.plans.warehouse import annulment, build, corrections, county_reload, deliveries, incremental, refresh
+from tallyhouse.streaming import feeds, sessions, totals, warehouse
 
 _ALL = (
     # Loading and maintaining the source tables
@@ -25,14 +25,15 @@ _ALL = (
     participants.participant_county_history,
     participants.votes_by_county_as_of,
     layout.votes_partitioned_write,
+    layout.votes_bucketed_write,
     lookup.participant_votes_lookup,
     layout.votes_schema_change,
     layout.ballot_surrogate_keys,
     layout.edition_totals,
     # The warehouse
     build.warehouse_build,
-    build.dim_county,
-    build.dim_participant_build,
+    county_reload.dim_county,
+    county_reload.dim_participant_build,
     build.fact_votes_build,
     build.fact_votes_summary_build,
     build.fact_county_votes_build,
@@ -40,7 +41,9 @@ _ALL = (
     corrections.warehouse_county_correction,
     corrections.warehouse_viewer_restatement,
     corrections.fact_votes_reprice,
+    county_reload.warehouse_county_rekey,
     deliveries.incremental_refresh,
+    annulment.vote_annulment,
     refresh.full_refresh,
     refresh.full_refresh_with_restart,
     # Reports
@@ -63,6 +66,7 @@ _ALL = (
     documents.document_json_export,
     documents.document_counts,
     documents.document_insert_if_absent,
+    upkeep.serving_change_feed,
     document_search.fact_document_search,
     document_search.documents_to_wide_rows,
     # Data quality
@@ -115,6 +119,7 @@ _ALL = (
     totals.stream_county_income,
     totals.stream_vote_traffic,
     sessions.stream_viewer_sessions,
+    warehouse.stream_warehouse_upkeep,
     # Anything else
     ad_hoc.sql,
 )
