@@ -3,6 +3,9 @@
 A token's probability starts from its add-one unigram estimate. Each longer context that the filter knows then mixes in
 the token's relative frequency after that context (Jelinek-Mercer smoothing). Every count comes from repeated membership
 probes. An n-gram cannot be commoner than its two parts, which spares probes and corrects most false positives.
+
+The filter grows with the corpus, so it is not broadcast whole. At any size, each shard is sent to the tasks that probe
+it, and the probes go there too.
 """
 
 from functools import partial
@@ -14,38 +17,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.log_bloom import LogFrequencyFilter
-from tallyhouse.llm.ngram_counts import NGramCounts, NGrams, ngrams
+from tallyhouse.llm.ngram_counts import NGramCounts, NGrams
 from tallyhouse.llm.shard_lookup import Lookup, Scorer, score_at_shards
 from tallyhouse.llm.support.arrays import as_lists
-from tallyhouse.llm.support.columns import restored, set_aside, whole_text
-from tallyhouse.llm.support.execution import stage, with_computed
-from tallyhouse.llm.support.shared_bytes import SharedBytes
+from tallyhouse.llm.support.columns import restored, set_aside
+from tallyhouse.llm.support.execution import stage
 
 _SCORES = "n_tokens long, score double"
 _COMMON_AND_RARE = "known long, log_counts double, rare array<long>"
 
 
-def score_texts(
-    docs: DataFrame, counts: NGramCounts, context_weight: float = 0.2, broadcast_bytes: int = 2**28
-) -> DataFrame:
+def score_texts(docs: DataFrame, counts: NGramCounts, context_weight: float = 0.2) -> DataFrame:
     """Add `n_tokens` and `score`, the log10 probability of each whole `text`, in place of any columns of those names.
 
     `context_weight` is the share that a known context takes from the shorter ones. A null text is empty, and is scored
-    by its end token. Under a model of no texts every score is 0. Every row is scored on its own, so rows may repeat.
-
-    A filter of up to `broadcast_bytes` is broadcast and no text is shuffled. A larger one stays in its shards and the
-    probes travel to them, which gives the same scores.
+    by its end token. Under a model of no texts every score is 0. Every row is scored on its own, so rows may repeat,
+    and an empty table gives no rows.
     """
-    return _with_counts(docs, counts, _scorer(counts, context_weight), _SCORES, broadcast_bytes)
+    return score_at_shards(docs, counts, _scorer(counts, context_weight), _SCORES)
 
 
 def score_against_baseline(
-    docs: DataFrame,
-    counts: NGramCounts,
-    context_weight: float = 0.2,
-    broadcast_bytes: int = 2**28,
-    broadcast_tokens: int = 2**22,
+    docs: DataFrame, counts: NGramCounts, context_weight: float = 0.2, broadcast_tokens: int = 2**22
 ) -> DataFrame:
     """Replace `text` by the columns of `score_texts` and by a baseline from exact counts, `n_known` and `base_score`.
 
@@ -62,7 +55,7 @@ def score_against_baseline(
 
     others = docs.drop("text", "n_tokens", "score", "n_known", "base_score")
     texts = docs.select(*set_aside(others), "text")
-    scored = _with_counts(texts, counts, both, f"{_SCORES}, {_COMMON_AND_RARE}", broadcast_bytes)
+    scored = score_at_shards(texts, counts, both, f"{_SCORES}, {_COMMON_AND_RARE}")
     scored = stage(scored.drop("text").withColumn("row_no", F.monotonically_increasing_id()))
 
     rare = scored.select("row_no", F.explode("rare").alias("token")).join(vocabulary.where(~is_common), "token")
@@ -105,21 +98,6 @@ def _score(grams: NGrams, lookup: Lookup, starts: int, total: int, context_weigh
     return [pa.array(np.diff(grams.offsets)), pa.array(grams.sum_by_text(np.log10(probabilities)))]
 
 
-def _with_counts(docs: DataFrame, counts: NGramCounts, scorer: Scorer, columns: str, broadcast_bytes: int) -> DataFrame:
-    """Add the `columns` that `scorer` computes from the n-grams of each text and a way to look up their counts."""
-    if counts.filter_bytes > broadcast_bytes:
-        return score_at_shards(docs, counts, scorer, columns)
-    sizes = [size for _, size in sorted(counts.shards.select("shard", F.octet_length("bits")).collect())]
-    shards, order = counts.shards.select("shard", "bits").toLocalIterator(), counts.order
-    bloom = LogFrequencyFilter.of(sizes, shards)
-    bits, starts = SharedBytes(docs.sparkSession, bloom.bits), bloom.starts
-
-    def score(texts: pa.Array) -> list[pa.Array]:
-        return scorer(ngrams(texts, order), LogFrequencyFilter(bits.view, starts).counts)
-
-    return with_computed(docs, whole_text(), score, columns)
-
-
 def _split_off_rare(grams: NGrams, common_tokens: np.ndarray, common_counts: np.ndarray) -> list[pa.Array]:
     """For each text how many of its tokens are common, their sum of log10(count + 1), and the others."""
     tokens, lengths = grams.keys[0].view(np.int64), np.diff(grams.offsets)

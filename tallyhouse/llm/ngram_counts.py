@@ -55,7 +55,6 @@ class NGramCounts:
     texts: int
     tokens: int
     distinct_tokens: int
-    filter_bytes: int
 
     def vocabulary(self) -> DataFrame:
         """Each `token` with its exact `count`."""
@@ -95,7 +94,7 @@ def count_ngrams(docs: DataFrame, order: int = 3, shard_text_bytes: int = 2**22)
     by_shard = partial_counts.union(every_shard).repartitionById(shard_count, "shard").groupBy("shard")
     shards = stage(by_shard.applyInArrow(_fill_shard, _SHARD))
     tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
-    totals = shards.agg(F.sum(tokens), F.sum(F.size("tokens")), F.sum(F.octet_length("bits"))).first()
+    totals = shards.agg(F.sum(tokens), F.sum(F.size("tokens"))).first()
     return NGramCounts(shards, shard_count, order, text_count, *totals)
 
 

@@ -6,14 +6,12 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.language_model import score_against_baseline, score_texts
 from tallyhouse.llm.log_bloom import LogFrequencyFilter, build_shard, shard_of
 from tallyhouse.llm.ngram_counts import count_ngrams, ngrams
 from tallyhouse.llm.queries import language_model_scores
 from tallyhouse.llm.shard_lookup import score_at_shards
-from tallyhouse.llm.support.shared_bytes import SharedBytes
 from tests.llm.samples import prose, table, texts_frame, tiny_batches, with_clashes
 from tests.support.tables import assert_rows, rows_of, settings
 
@@ -81,34 +79,25 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     assert errors.min() == 0 and np.mean(errors > 0) < 0.03 and np.mean(bloom.counts(absent) > 0) < 0.03
 
 
-@pytest.mark.parametrize("length", [3, 10**6])
-def test_workers_map_the_broadcast_instead_of_copying_it(spark, length):
-    data = bytearray(Random(1).randbytes(length))
-    shared = SharedBytes(spark, data)
-    described = F.udf(lambda: f"{type(shared.view.obj).__name__} {crc32(shared.view)}")
-    assert_rows(spark.range(1).select(described()), [(f"mmap {crc32(data)}",)])
-
-
 def test_scores_are_those_of_exact_quantised_counts_but_for_false_positives(spark, training, counts):
     texts, expected = [*training[:50], prose(Random(2), 300)], BruteForce(training)
-    found = [row.score for row in score_texts(texts_frame(spark, texts), counts).collect()]
+    found = [row.score for row in score_texts(texts_frame(spark, texts), counts).orderBy("doc_id").collect()]
     assert found == pytest.approx([expected.score(text) for text in texts], rel=0.05)
     assert sum(found) == pytest.approx(sum(map(expected.score, texts)), rel=0.01)
 
 
 def test_word_order_matters(spark, training, counts):
     backwards = " ".join(reversed(training[0].split()))
-    fluent, scrambled = score_texts(texts_frame(spark, [training[0], backwards]), counts).collect()
+    fluent, scrambled = sorted(score_texts(texts_frame(spark, [training[0], backwards]), counts).collect())
     assert scrambled.score < 2 * fluent.score < 0
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, training, counts):
+def test_odd_and_repeated_rows_keep_their_columns_and_score_alike(spark, training, counts):
     docs = with_clashes(texts_frame(spark, training[:20] + ODD_TEXTS), "score", "row_no", "block")
-    docs = docs.union(docs)
-    broadcast, shuffled = score_texts(docs, counts), score_texts(docs, counts, broadcast_bytes=0)
-    assert shuffled.columns == broadcast.columns == [*docs.drop("score").columns, "n_tokens", "score"]
-    assert_rows(shuffled, rows_of(broadcast))
-    assert all(row.n_tokens == len(tokens_of(row.text)) and row.score < 0 for row in broadcast.collect())
+    once, twice = score_texts(docs, counts), score_texts(docs.union(docs), counts)
+    assert twice.columns == [*docs.drop("score").columns, "n_tokens", "score"]
+    assert_rows(twice, rows_of(once) * 2)
+    assert all(row.n_tokens == len(tokens_of(row.text)) and row.score < 0 for row in once.collect())
 
 
 def test_answers_find_their_texts_through_many_blocks_runs_and_lanes(spark, training, counts):
@@ -136,12 +125,11 @@ def test_the_baseline_is_exact_however_few_tokens_are_broadcast(spark, training,
         assert (row.n_known, row.base_score) == pytest.approx(expected.baseline(texts[row.doc_id]), rel=1e-9)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
-def test_without_training_texts_every_score_is_zero(spark, broadcast_bytes):
+def test_without_training_texts_every_score_is_zero(spark):
     nothing, docs = texts_frame(spark, []), texts_frame(spark, ["a b"])
     counts = count_ngrams(nothing)
-    assert_rows(score_against_baseline(docs, counts, broadcast_bytes=broadcast_bytes), [(0, 3, 0.0, 0, 0.0)])
-    assert_rows(score_against_baseline(nothing, counts, broadcast_bytes=broadcast_bytes), [])
+    assert_rows(score_against_baseline(docs, counts), [(0, 3, 0.0, 0, 0.0)])
+    assert_rows(score_against_baseline(nothing, counts), [])
 
 
 def test_held_out_sample_documents_score_better_than_the_baseline(spark, larger_source):
