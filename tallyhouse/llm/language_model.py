@@ -2,7 +2,7 @@
 
 A token's probability starts from its add-one unigram estimate. Each longer context that the filter knows then mixes in
 the token's relative frequency after that context (Jelinek-Mercer smoothing). Every count comes from repeated membership
-probes. An n-gram cannot be commoner than its two parts, which spares probes and corrects most false positives.
+probes. An n-gram cannot be commoner than its two parts, which corrects most false positives.
 
 The filter grows with the corpus, so it is not broadcast whole. At any size, each shard is sent to the tasks that probe
 it, and the probes go there too.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.ngram_counts import NGramCounts, NGrams
-from tallyhouse.llm.shard_lookup import Lookup, Scorer, score_at_shards
+from tallyhouse.llm.shard_lookup import Scorer, score_at_shards
 from tallyhouse.llm.support.arrays import as_lists
 from tallyhouse.llm.support.columns import restored, set_aside
 from tallyhouse.llm.support.execution import stage
@@ -50,8 +50,8 @@ def score_against_baseline(
     common = [column.to_numpy() for column in vocabulary.where(is_common).toArrow().columns]
     table, scorer = docs.sparkSession.sparkContext.broadcast(common), _scorer(counts, context_weight)
 
-    def both(grams: NGrams, lookup: Lookup) -> list[pa.Array]:
-        return scorer(grams, lookup) + _split_off_rare(grams, *table.value)
+    def both(grams: NGrams, found: np.ndarray) -> list[pa.Array]:
+        return scorer(grams, found) + _split_off_rare(grams, *table.value)
 
     others = docs.drop("text", "n_tokens", "score", "n_known", "base_score")
     texts = docs.select(*set_aside(others), "text")
@@ -83,17 +83,13 @@ def _scorer(counts: NGramCounts, context_weight: float) -> Scorer:
     return partial(_score, starts=counts.texts, total=_smoothed_total(counts), context_weight=context_weight)
 
 
-def _score(grams: NGrams, lookup: Lookup, starts: int, total: int, context_weight: float) -> list[pa.Array]:
-    # Common words take many probes, so each is looked up once.
-    tokens = pa.array(grams.keys[0]).dictionary_encode()
-    counts = lookup(tokens.dictionary.to_numpy())[tokens.indices.to_numpy()]
+def _score(grams: NGrams, found: np.ndarray, starts: int, total: int, context_weight: float) -> list[pa.Array]:
+    counts = found[0]
     probabilities = np.minimum((counts + 1) / total, 1)
-    for keys in grams.keys[1:]:
+    for longer in found[1:]:
         contexts = np.roll(counts, 1)
         contexts[grams.offsets[:-1]] = starts
-        counts = np.minimum(counts, contexts)
-        possible, known = counts > 0, contexts > 0
-        counts[possible] = np.minimum(counts[possible], lookup(keys[possible]))
+        counts, known = np.minimum(np.minimum(counts, contexts), longer), contexts > 0
         probabilities[known] += context_weight * (counts[known] / contexts[known] - probabilities[known])
     return [pa.array(np.diff(grams.offsets)), pa.array(grams.sum_by_text(np.log10(probabilities)))]
 

@@ -7,7 +7,6 @@ other than space and tab to carriage return. Tokens and n-grams are known by 64-
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -22,6 +21,7 @@ from tallyhouse.llm.log_bloom import address_of, build_shard, shard_of
 from tallyhouse.llm.support.arrays import scramble, split_words
 from tallyhouse.llm.support.columns import whole_text
 from tallyhouse.llm.support.execution import prepare_workers, stage
+from tallyhouse.llm.support.packets import pack, runs_of, unpack
 
 # No word holds a space, so none is mistaken for these.
 _START, _END = np.uint64(xxh3_64_intdigest(b" start")), np.uint64(xxh3_64_intdigest(b" end"))
@@ -98,23 +98,12 @@ def count_ngrams(docs: DataFrame, order: int = 3, shard_text_bytes: int = 2**22)
     return NGramCounts(shards, shard_count, order, text_count, *totals)
 
 
-def split_by_shard(shards: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each of the ascending `shards` once, with the range that it takes up."""
-    starts = np.flatnonzero(np.append(True, shards[1:] != shards[:-1])[: len(shards)]).tolist()
-    for start, end in pairwise([*starts, len(shards)]):
-        yield int(shards[start]), slice(start, end)
-
-
 def _count_batches(batches: Iterator[pa.RecordBatch], order: int, shard_count: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema({"shard": pa.int32(), "single": pa.bool_(), "packed": pa.binary()})
-
     def by_shard(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, entry: np.dtype) -> pa.RecordBatch:
-        entries = np.asarray(np.rec.fromarrays([keys.astype(entry["key"]), counts], entry))
-        rows = [
-            {"shard": shard, "single": entry == _TOKEN, "packed": _pack(entries[span])}
-            for shard, span in split_by_shard(shards)
-        ]
-        return pa.RecordBatch.from_pylist(rows, schema)
+        reached, lengths = runs_of(shards)
+        packed = pack(np.asarray(np.rec.fromarrays([keys.astype(entry["key"]), counts], entry)), lengths)
+        single = np.full(len(reached), entry == _TOKEN)
+        return pa.record_batch({"shard": reached.astype(np.int32), "single": single, "packed": packed})
 
     for batch in batches:
         tokens, *longer = ngrams(batch["text"], order).keys
@@ -134,13 +123,7 @@ def _fill_shard(partial_counts: pa.Table) -> pa.Table:
     return pa.table({"shard": shard, "bits": [bits], "tokens": [tokens.view(np.int64)], "counts": [token_counts]})
 
 
-def _pack(entries: np.ndarray) -> bytes:
-    """Entries with their bytes of equal significance side by side, so that a shuffle compresses them well."""
-    return np.frombuffer(entries, np.uint8).reshape(-1, entries.itemsize).T.tobytes()
-
-
 def _add_up(packed: pa.ChunkedArray, entry: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    planes = [np.frombuffer(part, np.uint8).reshape(entry.itemsize, -1).T for part in [b"", *packed.to_pylist()]]
-    entries = np.frombuffer(np.concatenate(planes).tobytes(), entry)
+    entries, _ = unpack(packed, entry)
     distinct, which = np.unique(entries["key"], return_inverse=True)
     return distinct, np.bincount(which, entries["count"], len(distinct)).astype(np.int64)

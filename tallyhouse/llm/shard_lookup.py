@@ -1,4 +1,4 @@
-"""Scoring texts against a filter that is too large to broadcast, by sending the probes to its shards.
+"""Scoring texts against a filter of any size, by sending the probes to its shards.
 
 Neighbouring rows form a run. A run asks each shard about its distinct n-grams there, as fingerprints of four bytes in
 ascending order, and gets one byte back for each. Scoring derives the same order from the texts again, so no key travels
@@ -17,16 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.log_bloom import LogFrequencyFilter, address_of, counts_at
-from tallyhouse.llm.ngram_counts import NGramCounts, NGrams, ngrams, split_by_shard
-from tallyhouse.llm.support.arrays import offsets_of
+from tallyhouse.llm.ngram_counts import NGramCounts, NGrams, ngrams
 from tallyhouse.llm.support.columns import restored, set_aside, whole_text
 from tallyhouse.llm.support.execution import spread, stage, with_computed
+from tallyhouse.llm.support.packets import pack, runs_of, unpack
 
-Lookup = Callable[[np.ndarray], np.ndarray]
-Scorer = Callable[[NGrams, Lookup], list[pa.Array]]
+# Takes the n-grams of some texts, and a row for each order with the count that the filter gives for each of them.
+Scorer = Callable[[NGrams, np.ndarray], list[pa.Array]]
 
 _ROUTE = "block long, run long, shard int"
-_QUESTIONS = pa.schema({"block": pa.int64(), "run": pa.int64(), "shard": pa.int32(), "fingerprints": pa.binary()})
+_FINGERPRINT, _LEVEL = np.dtype(np.uint32), np.dtype(np.uint8)
 
 
 def score_at_shards(
@@ -77,33 +77,24 @@ def _cogrouped(
     return spread(left, *key).groupBy(key).cogroup(spread(right, *key).groupBy(key)).applyInArrow(combine, schema)
 
 
-def _addresses(grams: NGrams, shard_count: int) -> np.ndarray:
-    """What a run asks for: the distinct addresses of its n-grams, ascending."""
-    addresses = np.sort(address_of(np.concatenate(grams.keys), shard_count))
-    return addresses[np.append(True, addresses[1:] != addresses[:-1])]
-
-
 def _ask(batches: Iterator[pa.RecordBatch], order: int, shard_count: int) -> Iterator[pa.RecordBatch]:
     """A run is a stretch of consecutive rows of one block that were read together. It is named by its first row."""
     for batch in batches:
         blocks, numbers = batch["block"].to_numpy(), batch["row_no"].to_numpy()
         starts = np.flatnonzero((numbers == blocks) | (np.diff(numbers, prepend=-2) != 1))
         for start, end in pairwise([*starts, batch.num_rows]):
-            asked = _addresses(ngrams(batch["text"][start:end], order), shard_count)
-            asker, fingerprints = {"block": blocks[start], "run": numbers[start]}, asked.astype(np.uint32)
-            questions = [
-                {**asker, "shard": shard, "fingerprints": fingerprints[span].tobytes()}
-                for shard, span in split_by_shard(asked >> 32)
-            ]
-            yield pa.RecordBatch.from_pylist(questions, _QUESTIONS)
+            keys = np.concatenate(ngrams(batch["text"][start:end], order).keys)
+            asked, _ = runs_of(np.sort(address_of(keys, shard_count)))
+            shards, lengths = runs_of(asked >> 32)
+            route = {"block": blocks[start].repeat(len(shards)), "run": numbers[start].repeat(len(shards))}
+            fingerprints = pack(asked.astype(_FINGERPRINT), lengths)
+            yield pa.record_batch({**route, "shard": shards.astype(np.int32), "fingerprints": fingerprints})
 
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    bits, asked = shard["bits"][0].as_py(), questions["fingerprints"].to_pylist()
-    keys = np.frombuffer(b"".join(asked), np.uint32).astype(np.uint64)
-    levels = LogFrequencyFilter.of([len(bits)], [(0, bits)]).levels(keys).tobytes()
-    answers = [levels[start:end] for start, end in pairwise(offsets_of([len(each) // 4 for each in asked]))]
-    return questions.select(["block", "run", "shard"]).append_column("levels", pa.array(answers, pa.binary()))
+    bits, (asked, lengths) = shard["bits"][0].as_py(), unpack(questions["fingerprints"], _FINGERPRINT)
+    levels = LogFrequencyFilter.of([len(bits)], [(0, bits)]).levels(asked.astype(np.uint64))
+    return questions.select(["block", "run", "shard"]).append_column("levels", pack(levels, lengths))
 
 
 def _answered_runs(block: pa.Table, answers: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -112,18 +103,16 @@ def _answered_runs(block: pa.Table, answers: pa.Table) -> Iterator[tuple[pa.Tabl
     runs, first_answers = np.unique(answers["run"].to_numpy(), return_index=True)
     row_spans = pairwise([*np.searchsorted(block["row_no"].to_numpy(), runs), block.num_rows])
     for (start, end), (first, last) in zip(row_spans, pairwise([*first_answers, answers.num_rows])):
-        yield block[start:end], np.frombuffer(b"".join(answers["levels"][first:last].to_pylist()), np.uint8)
+        yield block[start:end], unpack(answers["levels"][first:last], _LEVEL)[0]
 
 
 def _score_run(run: pa.Table, levels: np.ndarray, scorer: Scorer, order: int, shard_count: int) -> list[pa.Array]:
     grams = ngrams(run["text"].combine_chunks(), order)
-    asked = _addresses(grams, shard_count)
+    addresses = address_of(np.concatenate(grams.keys), shard_count)
+    ascending = np.argsort(addresses)
+    asked, repeats = runs_of(addresses[ascending])
     if len(asked) != len(levels):
         raise RuntimeError(f"{len(asked)} n-grams were asked for, but {len(levels)} were answered")
-
-    def lookup(keys: np.ndarray) -> np.ndarray:
-        # Searching in ascending order stays in the processor's cache.
-        addresses, which = np.unique(address_of(keys, shard_count), return_inverse=True)
-        return counts_at(levels[np.searchsorted(asked, addresses)][which])
-
-    return scorer(grams, lookup)
+    found = np.empty(len(addresses), _LEVEL)
+    found[ascending] = levels.repeat(repeats)
+    return scorer(grams, counts_at(found).reshape(order, -1))

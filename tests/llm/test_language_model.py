@@ -101,13 +101,14 @@ def test_odd_and_repeated_rows_keep_their_columns_and_score_alike(spark, trainin
 
 
 def test_answers_find_their_texts_through_many_blocks_runs_and_lanes(spark, training, counts):
-    def total_counts(grams, lookup):
-        return [pa.array(grams.sum_by_text(sum(map(lookup, grams.keys))))]
+    def total_counts(grams, found):
+        return [pa.array(grams.sum_by_text(sum(found)))]
 
     shards = sorted(counts.shards.select("shard", "bits").collect())
     bloom = LogFrequencyFilter.of([len(bits) for _, bits in shards], shards)
     texts = training + training[:1] * 100
-    (expected,) = total_counts(ngrams(pa.array([text or "" for text in texts]), counts.order), bloom.counts)
+    all_grams = ngrams(pa.array([text or "" for text in texts]), counts.order)
+    (expected,) = total_counts(all_grams, map(bloom.counts, all_grams.keys))
     # With several files to a task, the rows are read back in other batches than they were written in.
     with tiny_batches(spark), settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
         docs = texts_frame(spark, texts).repartition(5)
