@@ -1,37 +1,12 @@
 """Results stay right when shuffle output is lost and recomputed, as it is when an executor goes away."""
 
-from contextlib import contextmanager
-from threading import Event, Thread
-
 import pytest
 
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.jobs import JOBS
+from tests.support.failures import SHUFFLE_EVERYTHING, losing_shuffle_output
 from tests.support.tables import assert_matches_sql, settings
 
-SHUFFLE_EVERYTHING = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
-
-@contextmanager
-def losing_shuffle_output(spark, times=15, every_seconds=0.3):
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
-
-    def lose():
-        for _ in range(times):
-            if not done.wait(every_seconds):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    losses = Thread(target=lose)
-    losses.start()
-    try:
-        yield
-    finally:
-        done.set()
-        losses.join()
-
 
 @pytest.mark.parametrize("name", ["ballot_surrogate_keys", "votes_insert", "fact_votes_build", "stream_leaderboard"])
 def test_recomputed_stages_change_no_result(spark, sample_source, name):
