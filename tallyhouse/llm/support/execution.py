@@ -1,9 +1,12 @@
 """Keeping memory and working space small while whole texts pass through a job."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -14,6 +17,9 @@ from tallyhouse.sources import staging
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = Lock()
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import the operators, and send them 4 MB at a time unless the session names a size.
@@ -27,14 +33,8 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute `rows` into shared storage, and have Spark release the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    if settings.get(_RELEASE_SHUFFLES, None) is not None:
-        return staging.stage(rows)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         return staging.stage(rows)
-    finally:
-        settings.unset(_RELEASE_SHUFFLES)
 
 
 def stage_sparse(rows: DataFrame) -> DataFrame:
@@ -56,6 +56,11 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
+def in_own_tasks(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a column of numbers below `count`, and give each group a task of its own, as hashing would not."""
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(count, number).groupBy(number)
+
+
 def with_computed(
     rows: DataFrame, argument: Column, compute: Callable[[pa.Array], list[pa.Array]], columns: str
 ) -> DataFrame:
@@ -73,3 +78,21 @@ def with_computed(
     # Behind a generator the function runs once, however often later steps use its results.
     both = rows.select(*set_aside(rows), F.inline(F.array(computed(argument))))
     return both.select(*restored(rows.drop(*names)), *names)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the release on until the last write that shares the session has ended, unless the caller has set it."""
+    with _writers_lock:
+        if is_ours := _writers[spark] > 0 or spark.conf.get(_RELEASE_SHUFFLES, None) is None:
+            _writers[spark] += 1
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            _writers[spark] -= is_ours
+            if not _writers[spark]:
+                del _writers[spark]
+                if is_ours:
+                    spark.conf.unset(_RELEASE_SHUFFLES)
