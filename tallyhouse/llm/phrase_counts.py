@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.support.arrays import as_lists, hash_strings, offsets_of, scramble
 from tallyhouse.llm.support.columns import whole_text
-from tallyhouse.llm.support.execution import prepare_workers, spread, stage, stage_sparse
+from tallyhouse.llm.support.execution import in_own_tasks, prepare_workers, stage, stage_sparse
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -53,14 +53,16 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int, group_windows
 
     rate = min(1.0, _SAMPLES_PER_GROUP / group_windows)
     sample = stage_sparse(texts.mapInArrow(partial(_sample, max_words=max_words, rate=rate), "length int, key long"))
-    groups = max(1, ceil(sample.where(F.col("length") == 1).count() / rate / group_windows))
-    crowded = sample.groupBy("key").count().where(F.col("count") > max(1.0, rate * group_windows / 8))
+    sampled = sample.where(F.col("length") == 1).count()
+    groups = max(ceil(sampled / rate / group_windows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    crowded = sample.groupBy("key").count().where(F.col("count") > max(1.0, sampled / groups / 8))
     hottest = crowded.orderBy(F.desc("count"), "key").limit(min(_MOST_HOT_PHRASES, 8 * max_words * groups))
     hot = spark.sparkContext.broadcast(np.sort(hottest.toArrow()["key"].to_numpy().view(np.uint64)))
 
-    deal = partial(_deal, max_words=max_words, hot=hot, groups=groups)
-    dealt = spread(texts.mapInArrow(deal, from_arrow_schema(_DEALT)), "lang", "group").groupBy("lang", "group")
-    counted = dealt.applyInArrow(lambda rows: _count_group(rows, min_count), from_arrow_schema(_COUNTED))
+    dealt = texts.mapInArrow(partial(_deal, max_words=max_words, hot=hot, groups=groups), from_arrow_schema(_DEALT))
+    counted = in_own_tasks(dealt, "group", groups).applyInArrow(
+        lambda rows: pa.concat_tables(_count_group(rows, min_count)), from_arrow_schema(_COUNTED)
+    )
     return stage(counted.select("lang", F.array_remove(F.split("phrase", " "), "").alias("words"), "count"))
 
 
@@ -148,14 +150,16 @@ def _blocks(windows: _Windows, starts: np.ndarray, targets: np.ndarray, hot_word
     return pa.record_batch([lang, reached, hot, lines, no_count], _DEALT.names).cast(_DEALT)
 
 
-def _count_group(rows: pa.Table, min_count: int) -> pa.Table:
-    hot = _added_up(rows.select(["lines", "count"]).drop_null()).filter(pc.field("count") >= min_count)
-    found = [hot.columns]
-    for hot_words in rows["hot_words"].drop_null().unique():
-        blocks = rows["lines"].filter(pc.equal(rows["hot_words"], hot_words)).combine_chunks()
-        found += _frequent_beginnings(pc.split_pattern(blocks, "\n").flatten(), hot_words.as_py(), min_count)
-    lang = rows["lang"][0]
-    return pa.concat_tables(pa.table([pa.repeat(lang, len(each[0])), *each], schema=_COUNTED) for each in found)
+def _count_group(group: pa.Table, min_count: int) -> Iterator[pa.Table]:
+    for lang in group["lang"].unique():
+        rows = group.filter(pc.field("lang") == lang)
+        hot = _added_up(rows.select(["lines", "count"]).drop_null()).filter(pc.field("count") >= min_count)
+        found = [hot.columns]
+        for hot_words in rows["hot_words"].drop_null().unique():
+            blocks = rows["lines"].filter(pc.equal(rows["hot_words"], hot_words)).combine_chunks()
+            found += _frequent_beginnings(pc.split_pattern(blocks, "\n").flatten(), hot_words.as_py(), min_count)
+        for phrases, counts in found:
+            yield pa.table([pa.repeat(lang, len(counts)), phrases, counts], schema=_COUNTED)
 
 
 def _frequent_beginnings(lines: pa.Array, hot_words: int, min_count: int) -> Iterator[tuple[pa.Array, np.ndarray]]:

@@ -9,7 +9,7 @@ from tallyhouse.llm import phrase_counts
 from tallyhouse.llm.collocations import mine_collocations, score_phrases, strongest
 from tallyhouse.llm.phrase_counts import count_phrases
 from tallyhouse.llm.queries import phrase_collocations
-from tallyhouse.llm.support.execution import spread
+from tallyhouse.llm.support.execution import in_own_tasks
 from tests.llm.samples import prose, table, tiny_batches, with_clashes
 from tests.support.tables import assert_rows, settings
 
@@ -98,12 +98,12 @@ def test_a_word_pair_that_starts_a_third_of_all_windows_is_spread_out(spark, mon
     random, sizes = Random(2), []
     docs = [("en", " ".join(f"of the {prose(random, 1)}" for _ in range(100))) for _ in range(300)]
 
-    def measuring(dealt, *key):
-        lines = dealt.groupBy(*key).agg(F.sum(F.size(F.split("lines", "\n"))))
+    def measuring(dealt, group, count):
+        lines = dealt.groupBy(group).agg(F.sum(F.size(F.split("lines", "\n"))))
         sizes.extend(row[-1] for row in lines.collect())
-        return spread(dealt, *key)
+        return in_own_tasks(dealt, group, count)
 
-    monkeypatch.setattr(phrase_counts, "spread", measuring)
+    monkeypatch.setattr(phrase_counts, "in_own_tasks", measuring)
     counts = count_phrases(spark.createDataFrame(docs, DOCS), 5, 100, group_windows=4000)
     assert ("en", ["of", "the"], 30_000) in counts.collect()
     assert max(sizes) < 8000
