@@ -7,25 +7,30 @@ score is at most the product of the query's length and the length of the vector'
 that bound proves all but a few vectors to be outside its top k, and those few are rescored exactly.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.support.arrays import as_matrix
 from tallyhouse.llm.support.columns import is_finite
-from tallyhouse.llm.support.execution import prepare_workers, spread, stage
+from tallyhouse.llm.support.execution import in_own_tasks, prepare_workers, stage
+from tallyhouse.operators.relational import union_all
 
+# The components and postings are the bytes of arrays of the narrowest integers that hold them.
 _SHARD = (
-    "shard long, ids array<long>, components array<long>, "
-    "dimensions array<long>, impacts array<long>, bounds array<long>, postings array<int>"
+    "shard int, ids array<long>, components binary, component_type string, "
+    "dimensions array<long>, impacts array<long>, bounds array<long>, postings binary"
 )
-_HITS = pa.schema({"query_no": pa.int64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
+_HITS = ("query_no", "query_id", "vec_id", "score")
 _QUERIES_AT_ONCE = 512
+_LONG = np.iinfo(np.int64)
 
 
 @dataclass(frozen=True)
@@ -37,66 +42,77 @@ class ImpactIndex:
 
 
 def to_integers(vector: Column, scale: float) -> Column:
-    """floor(scale * x) for each component x, or null if the vector is null or has a component that is not finite."""
-    return F.when(is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
+    """floor(scale * x) for each component x, or null if the vector is null or has a component that is not finite.
+
+    The query fails if a result does not fit in 64 bits.
+    """
+
+    def rounded(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error("a component overflows"))
+
+    return F.when(is_finite(vector), F.transform(vector, rounded))
 
 
 def build_index(vectors: DataFrame, shard_rows: int = 4096, impact_levels: int = 127) -> ImpactIndex:
-    """Index `vectors`, which has `vec_id` and an integer array `vector`.
+    """Index `vectors`, which has `vec_id` and an integer array `vector` of any magnitude. Other columns are ignored.
 
-    A row takes no part if its id or vector is null, a component is null, or the vector is 2^31 or more long, so that a
-    score could overflow. Shorter vectors count as padded with zeros. Repeated rows are indexed as often as they occur.
+    A row takes no part if its id or vector is null or a component is null. Shorter vectors count as padded with zeros.
+    Repeated rows are indexed as often as they occur, and an empty table gives an index in which nothing is found.
     """
     prepare_workers(vectors.sparkSession)
     usable = _usable(vectors, "vec_id")
     shard_count = max(1, ceil(usable.count() / shard_rows))
-    sharded = spread(usable.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shard_count))), "shard")
-    shards = sharded.groupBy("shard").applyInArrow(lambda rows: _index_shard(rows, impact_levels), _SHARD)
-    return ImpactIndex(stage(shards), shard_count)
+    sharded = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(shard_count)))
+    shards = in_own_tasks(sharded, "shard", shard_count)
+    return ImpactIndex(stage(shards.applyInArrow(lambda rows: _index_shard(rows, impact_levels), _SHARD)), shard_count)
 
 
 def search(
-    index: ImpactIndex, queries: DataFrame, k: int, skip_own_id: bool = False, block_rows: int = 2048
+    index: ImpactIndex, queries: DataFrame, k: int, skip_own_id: bool = False, block_bytes: int = 2**25
 ) -> DataFrame:
     """Return query_id, rank (from 1), vec_id and score of each query's `k` highest scores, ties to the smaller id.
 
     `queries` has `query_id` and `vector`, under the rules of `build_index`. A query gets fewer rows if there are fewer
     vectors, and a repeated query is answered each time. `skip_own_id` leaves out the vectors that have the query's id.
+    The job fails if a score that it would return does not fit in 64 bits.
+
+    The shards stay in storage, and neither they nor the queries are shuffled. The queries are broadcast in blocks that
+    take about `block_bytes` together with their best hits, and the index is scanned once for each block.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     prepare_workers(queries.sparkSession)
     asked = stage(_usable(queries, "query_id").withColumn("query_no", F.monotonically_increasing_id()))
-    block_count = max(1, ceil(asked.count() / block_rows))
-    blocks = asked.withColumn("block", F.pmod(F.xxhash64("query_no"), F.lit(block_count)))
-    cell = ("shard", "block")
-    shards = spread(index.shards.withColumn("block", _each_below(block_count)), *cell).groupBy(*cell)
-    blocks = spread(blocks.withColumn("shard", _each_below(index.shard_count)), *cell).groupBy(*cell)
-    hits = shards.cogroup(blocks).applyInArrow(
-        lambda shard, block: _search_shard(shard, block, k, skip_own_id),
-        "query_no long, query_id long, vec_id long, score long",
-    )
+    numbers = asked.agg(F.sum(F.size("vector") + len(_HITS) * k)).first()[0] or 1
+    block_count, answers = ceil(8 * numbers / block_bytes), []
+
     rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    fits = F.col("score").between(_LONG.min + 1, _LONG.max - 1)
+    score = F.when(fits, F.col("score")).otherwise(F.raise_error("a score overflows")).alias("score")
+    for number in range(block_count):
+        block = asked.where(F.pmod(F.xxhash64("query_no"), F.lit(block_count)) == number).toArrow()
+        shared = queries.sparkSession.sparkContext.broadcast(block.combine_chunks())
+        scan = partial(_search_shards, queries=shared, k=k, skip_own_id=skip_own_id)
+        hits = index.shards.mapInArrow(scan, ", ".join(f"{name} long" for name in _HITS))
+        best = hits.withColumn("rank", rank).where(F.col("rank") <= k)
+        answers.append(stage(best.select("query_id", "rank", "vec_id", score)))
+        shared.destroy()
+    return union_all(answers)
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
-    vector = F.col("vector").cast("array<long>")
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    usable = rows.where(F.col(id_column).isNotNull() & (squared_length < 2.0**62))
-    return usable.select(F.col(id_column).cast("long"), vector.alias("vector"))
-
-
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+    usable = rows.where(F.col(id_column).isNotNull() & F.forall("vector", F.isnotnull))
+    return usable.select(F.col(id_column).cast("long"), F.col("vector").cast("array<long>"))
 
 
 def _index_shard(rows: pa.Table, impact_levels: int) -> pa.Table:
     """One row: the vectors in id order, and their postings in segments of descending impact."""
     rows = rows.sort_by("vec_id")
     vectors = as_matrix(rows["vector"], np.int64)
-    step = max(1, ceil(np.abs(vectors).max(initial=0) / impact_levels))
-    quantised = np.rint(vectors / step).astype(np.int64) * step
+    largest = min(int(np.abs(vectors.astype(np.float64)).max(initial=0)), 2**62)
+    step, narrow = max(1, ceil(largest / impact_levels)), np.min_scalar_type(-largest - 1)
+    quantised = np.rint(vectors.clip(-largest, largest) / step).astype(np.int64) * step
     dimensions, postings = np.nonzero(quantised.T)
     impacts = quantised[postings, dimensions]
     order = np.lexsort((dimensions, impacts, -np.abs(impacts)))
@@ -106,38 +122,55 @@ def _index_shard(rows: pa.Table, impact_levels: int) -> pa.Table:
         {
             "shard": rows["shard"][:1],
             "ids": [rows["vec_id"].to_numpy()],
-            "components": [vectors.ravel()],
+            "components": [vectors.astype(narrow).tobytes()],
+            "component_type": [narrow.name],
             "dimensions": [dimensions[starts]],
             "impacts": [impacts[starts]],
             "bounds": [np.append(starts, len(postings))],
-            "postings": [postings.astype(np.int32)],
+            "postings": [postings.astype(np.min_scalar_type(len(vectors))).tobytes()],
         }
     )
 
 
-def _search_shard(stored: pa.Table, queries: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
-    if not stored.num_rows or not queries.num_rows:
-        return _HITS.empty_table()
-    shard, found = _Shard(stored), []
-    for block in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-        numbers, ids = block["query_no"].to_numpy(), block["query_id"].to_numpy()
-        weights = as_matrix(block["vector"], np.int64)[:, : shard.width]
-        weights = np.pad(weights, ((0, 0), (0, shard.width - weights.shape[1])))
-        possible = shard.possible_members(weights, (ids[:, None] != shard.ids) | (not skip_own_id), k)
-        best = list(map(partial(shard.rescore, k=k), weights, possible))
-        owners = np.repeat(np.arange(len(best)), [hits.shape[1] for hits in best])
-        found.append(pa.table([numbers[owners], ids[owners], *np.hstack(best)], _HITS.names))
-    return pa.concat_tables(found)
+def _search_shards(
+    batches: Iterator[pa.RecordBatch], queries: Broadcast, k: int, skip_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    """Each query's best k among all the shards that a task reads."""
+    blocks = [block for block in queries.value.to_batches(_QUERIES_AT_ONCE) if block.num_rows]
+    best = [np.zeros((len(_HITS), 0), np.int64)] * len(blocks)
+    for shard in (_Shard(batch.slice(row, 1)) for batch in batches for row in range(batch.num_rows)):
+        for at, block in enumerate(blocks):
+            best[at] = _highest(np.hstack([best[at], _search_shard(shard, block, k, skip_own_id)]), k)
+    for hits in best:
+        yield pa.record_batch(list(hits), _HITS)
+
+
+def _search_shard(shard: "_Shard", queries: pa.RecordBatch, k: int, skip_own_id: bool) -> np.ndarray:
+    numbers, ids = queries["query_no"].to_numpy(), queries["query_id"].to_numpy()
+    weights = as_matrix(queries["vector"], np.int64)[:, : shard.width]
+    weights = np.pad(weights, ((0, 0), (0, shard.width - weights.shape[1])))
+    possible = shard.possible_members(weights, (ids[:, None] != shard.ids) | (not skip_own_id), k)
+    best = list(map(partial(shard.rescore, k=k), weights, possible))
+    owners = np.repeat(np.arange(len(best)), [hits.shape[1] for hits in best])
+    return np.vstack([numbers[owners], ids[owners], np.hstack(best)])
+
+
+def _highest(hits: np.ndarray, k: int) -> np.ndarray:
+    numbers, _, vec_ids, scores = hits
+    order = np.lexsort((vec_ids, ~scores, numbers))
+    places = np.arange(len(order)) - np.searchsorted(numbers[order], numbers[order])
+    return hits[:, order[places < k]]
 
 
 class _Shard:
     """One shard of the index, opened for searching."""
 
-    def __init__(self, stored: pa.Table):
-        self.ids, components, dimensions, impacts, bounds, postings = (
-            stored[name][0].values.to_numpy()
-            for name in ("ids", "components", "dimensions", "impacts", "bounds", "postings")
+    def __init__(self, stored: pa.Table | pa.RecordBatch):
+        self.ids, dimensions, impacts, bounds = (
+            stored[name][0].values.to_numpy() for name in ("ids", "dimensions", "impacts", "bounds")
         )
+        components = np.frombuffer(stored["components"][0].as_buffer(), stored["component_type"][0].as_py())
+        postings = np.frombuffer(stored["postings"][0].as_buffer(), np.min_scalar_type(len(self.ids)))
         self.width = len(components) // len(self.ids)
         self._vectors = components.reshape(len(self.ids), self.width)
 
@@ -161,27 +194,29 @@ class _Shard:
         possible, lengths = allowed.copy(), np.linalg.norm(weights, axis=1)
         # Rounding at most doubles a component, so this bounds every partial sum.
         reach = 2 * self._longest * lengths.max()
-        counter = np.int16 if reach < 2**14 else np.int32 if reach < 2**30 else np.int64
+        counter = np.int16 if reach < 2**14 else np.int32 if reach < 2**30 else np.float64
         active, sums = np.arange(len(weights)), np.zeros((len(self.ids), len(weights)), counter)
         for segments, unread in self._runs:
             unproven = possible[active].sum(axis=1) > 4 * k
             active, sums = active[unproven], np.ascontiguousarray(sums[:, unproven])
             if not len(active):
                 break
-            by_dimension = np.ascontiguousarray(weights[active].T)
+            by_dimension = np.ascontiguousarray(weights[active].T, np.result_type(counter, np.int64))
             for dimension, impact, rows in segments:
                 sums[rows] += (impact * by_dimension[dimension]).astype(counter)
 
             partial_scores = np.where(possible[active], sums.T, -np.inf)
             leaders = np.argpartition(partial_scores, -k, axis=1)[:, -k:]
-            entry_score = np.einsum("qkd,qd->qk", self._vectors[leaders], weights[active]).min(axis=1)
+            entry_score = np.einsum("qkd,qd->qk", self._vectors[leaders], by_dimension.T).min(axis=1)
             # The margin covers the rounding of floating-point numbers, and can only keep more vectors.
             ceilings = partial_scores + np.outer(lengths[active], unread) + reach * 1e-9
             possible[active] = ceilings >= entry_score[:, None]
         return possible
 
     def rescore(self, weights: np.ndarray, possible: np.ndarray, k: int) -> np.ndarray:
-        """The ids and, below them, the exact scores of the best k possible members."""
-        scores = self._vectors[possible] @ weights
+        """The ids and, below them, the exact scores of the best k possible members. An overflow saturates."""
+        is_safe = self._longest * np.linalg.norm(weights) < 2**62
+        scores = self._vectors[possible] @ (weights if is_safe else weights.astype(object))
         best = np.argsort(-scores, kind="stable")[:k]
-        return np.stack([self.ids[possible][best], scores[best]])
+        scores = scores[best] if is_safe else scores[best].clip(_LONG.min, _LONG.max).astype(np.int64)
+        return np.stack([self.ids[possible][best], scores])

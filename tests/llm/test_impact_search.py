@@ -3,6 +3,7 @@ from math import floor
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import impact_search
@@ -24,7 +25,7 @@ def brute_force(vectors, queries, k, skip_own_id):
 def run(spark, vectors, queries, k, skip_own_id=False, **index_options):
     indexed = with_clashes(spark.createDataFrame(vectors, "vec_id long, vector array<long>"), "shard", "score")
     asked = with_clashes(spark.createDataFrame(queries, "query_id long, vector array<long>"), "block", "rank")
-    return search(build_index(indexed, **index_options), asked, k, skip_own_id, block_rows=10)
+    return search(build_index(indexed, **index_options), asked, k, skip_own_id, block_bytes=4000)
 
 
 def test_the_sample_embeddings_give_the_exact_top_twenty(spark, larger_source):
@@ -44,12 +45,25 @@ def test_ties_coarse_impacts_and_large_values_stay_exact(spark, magnitude, impac
 
 
 def test_odd_rows(spark):
-    usable = [(1, [3, 1]), (1, [3, 1]), (2, [2]), (3, []), (4, [0, -1, 7])]
-    unusable = [(5, None), (6, [1, None]), (None, [9, 9]), (7, [2**40, 1])]
+    usable = [(1, [3, 1]), (1, [3, 1]), (2, [2]), (3, []), (4, [0, -1, 7]), (7, [2**31 + 5, 1])]
+    unusable = [(5, None), (6, [1, None]), (None, [9, 9])]
     queries = [*usable, (8, [1, 1, 1, 1])]
     assert_rows(run(spark, usable + unusable, queries + unusable, 20), brute_force(usable, queries, 20, False))
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_may_not_overflow(spark):
+    vectors = [(0, [64, 0]), (1, [2_560_000_000, 0]), (2, [32, 32])]
+    assert_rows(run(spark, vectors, vectors[:1], 20, True), [(0, 1, 1, 163_840_000_000), (0, 2, 2, 2048)])
+
+    vectors = [(0, [2**63 - 1, 3 - 2**63]), (1, [-(2**63), -(2**63)]), *((n, [n % 7 - 5, 0]) for n in range(2, 60))]
+    queries = [(0, [2**40, 2**40])]
+    assert_rows(run(spark, vectors, queries, 3), brute_force(vectors, queries, 3, False))
+    with pytest.raises(PySparkException, match="score overflows"):
+        run(spark, vectors, queries, 60)
+    with pytest.raises(PySparkException, match="component overflows"):
+        spark.range(1).select(to_integers(F.array(F.col("id") + 1e18), 64)).collect()
+
+
 def test_without_vectors_or_queries_nothing_is_found(spark):
     assert_rows(run(spark, [], [(1, [1])], 3), [])
     assert_rows(run(spark, [(1, [1])], [], 3), [])
