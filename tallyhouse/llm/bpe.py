@@ -31,7 +31,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`, the encoding of each whole `text`, in place of any column of that name.
 
     Null and empty texts have no tokens. A special token written out in a text becomes its id, and none is added.
-    Every row is encoded on its own, so rows may repeat and other columns pass through.
+    Every row is encoded on its own, so rows may repeat, other columns pass through and an empty table stays empty.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
     return with_computed(docs, whole_text(), lambda texts: [encoder.value.encode(texts)], "token_ids array<int>")
@@ -41,7 +41,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the text of each row's `token_ids`, in place of any column of that name.
 
     Special tokens are written out. A null list is empty, null and unknown ids are skipped, and bytes that are not
-    UTF-8 become replacement characters.
+    UTF-8 become replacement characters. An empty table stays empty.
     """
     decoder = rows.sparkSession.sparkContext.broadcast(Decoder(vocabulary))
     return with_computed(rows, F.col("token_ids"), lambda ids: [decoder.value.decode(ids)], "decoded string")

@@ -34,7 +34,11 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_chars: int = 1) -> Data
     equal ids by a hash of the text) and then by position. Blank lines and those under `min_chars` stay and remove
     nothing. `lines_kept` and `lines_removed` are added in place of any columns of those names, and count lines that are
     not blank. A text that loses nothing is unchanged, also if it is null. Rows that repeat both id and text are one
-    document and get the same result. A line of n characters has about (2n)^k / k! variants, so keep `max_edits` small.
+    document and get the same result, and an empty table stays empty.
+
+    Texts and lines of any length are read whole. A line of n characters has about (2n)^k / k! variants, so keep
+    `max_edits` small. All lines of up to `max_edits` characters are near copies of one another, so raise `min_chars`
+    for source code or ideographic text.
     """
     if max_edits < 0:
         raise ValueError("max_edits cannot be negative")

@@ -49,6 +49,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     `copy` (from 1) and `shuffle_key`, by which the result is sorted, are added in place of any columns of those names.
     `rates` has one row for a source, which may be null; documents of a source without a positive rate are left out. The
     draw depends only on the seed, `doc_id` and `text`, which may be null or empty, so repeated rows draw alike.
+    A text of any length is copied whole, and an empty table stays empty.
     """
     # Every source has a row for each salt, so that a hot source is dealt over many tasks if the join is shuffled.
     tables = stage(_poisson_tables(rates)).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))

@@ -26,7 +26,8 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
 
     A message whose parent is null or missing is a root. Messages without a `conv_id` or `message_id` are left out, as
     are those that lead into a cycle and so have no root. Of rows with the same two ids, the first by parent, score,
-    role and text counts.
+    role and text counts. Texts of any length are kept whole, so a conversation must fit in one row. An empty table
+    gives no rows.
     """
     score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
     first = F.min(F.struct("parent_id", score, "role", "text")).alias("first")

@@ -1,12 +1,15 @@
 """Inputs and brute-force helpers for the corpus operators. All words and texts here are made up for the tests."""
 
+from collections import Counter
 from fractions import Fraction
 from hashlib import sha256
+from math import exp, sqrt
 from pathlib import Path
 from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
+from xxhash import xxh64_intdigest
 
 from tests.support.tables import settings
 
@@ -71,5 +74,27 @@ def runs_summary(words):
     return len(runs), *described, *(sha256(text.encode()).hexdigest() for text in (listed, collapsed))
 
 
+def poisson_count(doc_id, text, rate, seed=0):
+    """Invert the distribution at Spark's xxhash64 of the seed, the id and the text's hash, which skips nulls."""
+    text_hash = 42 if text is None else xxh64_intdigest(text.encode(), 42)
+    lot = xxh64_intdigest(seed.to_bytes(4, "little"), 42)
+    for value in (doc_id, text_hash):
+        lot = lot if value is None else xxh64_intdigest((value % 2**64).to_bytes(8, "little"), lot)
+    uniform, probability, copies = (lot >> 11) / 2**53, exp(-rate), 0
+    while (uniform := uniform - probability) >= 0:
+        copies += 1
+        probability *= rate / copies
+    return copies
+
+
+def tempered_counts(docs):
+    """How often each document is drawn when every source's share follows the square root of its characters."""
+    sizes = Counter()
+    for row in docs:
+        sizes[row["source"]] += len(row["text"] or "")
+    scale = sizes.total() / sum(map(sqrt, sizes.values()))
+    return [poisson_count(row["doc_id"], row["text"], scale / sqrt(sizes[row["source"]])) for row in docs]
+
+
 def tiny_batches(spark):
     return settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import mix_sources, repetition_rates, source_sizes, tempered_weights
 from tallyhouse.llm.queries import source_mixture, tempered_mixture
-from tests.llm.samples import DOCUMENTS, with_clashes
+from tests.llm.samples import DOCUMENTS, poisson_count, table, tempered_counts, with_clashes
 from tests.support.tables import assert_rows, executed_plan, rows_of
 
 
@@ -21,6 +21,20 @@ def docs(spark):
     return spark.range(20_000).selectExpr("id doc_id", "repeat('x', int(id % 7)) text", source)
 
 
+def test_every_count_is_the_inverse_of_the_distribution_at_the_documents_hash(spark, docs):
+    rates = {"web": 0.3, "books": 2.5, None: 40.0}
+    mixed = mix_sources(docs, by_source(spark, "rate", list(rates.items())), seed=7)
+    expected = {doc_id: poisson_count(doc_id, text, rates[source], 7) for doc_id, text, source in docs.collect()}
+    assert_rows(mixed.groupBy("doc_id").count(), [(doc_id, copies) for doc_id, copies in expected.items() if copies])
+
+
+def test_the_sample_mixture_equals_brute_force(spark, larger_source):
+    docs = table(larger_source, "documents")
+    counts = zip(docs, tempered_counts(docs))
+    expected = [(row["doc_id"], row["text"], copy + 1) for row, copies in counts for copy in range(copies)]
+    assert_rows(source_mixture(spark, larger_source).select("doc_id", "text", "copy"), expected)
+
+
 def test_sources_reach_their_target_shares(spark, docs):
     weights = by_source(spark, "weight", [("web", 2.0), ("books", 5.0), (None, 3.0)])
     mixed = mix_sources(docs, repetition_rates(source_sizes(docs, F.length("text")), weights, total=100_000))

@@ -1,8 +1,11 @@
+from collections import Counter
 from random import Random
 from zlib import crc32
 
 import numpy as np
 import pytest
+import regex
+from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.quality import fit_quality, score_quality
 from tallyhouse.llm.queries import quality_scores
@@ -50,6 +53,52 @@ def test_votes_are_weighted_by_exact_cosines(spark, examples):
     assert sorted(found) == pytest.approx(sorted(expected), abs=1e-5)
 
 
+def term_vectors(text):
+    """The square roots of the counts of a text's words, word shapes, and gaps between equal words and equal pairs."""
+
+    def gaps(values):
+        last = {}
+        for at, value in enumerate(values):
+            yield (at - last.get(value, at)).bit_length()
+            last[value] = at
+
+    def shape(word):
+        return regex.sub(r"(\p{Lu}+)|([^\P{L}\p{Lu}]+)|(\p{N}+)", lambda run: " Aa0"[run.lastindex], word)
+
+    folded = text.lower().split()
+    hashed = [[xxh3_64_intdigest(term.encode()) for term in terms] for terms in (folded, map(shape, text.split()))]
+    for terms, width in zip([*hashed, gaps(folded), gaps(zip([None, *folded], folded))], (768, 192, 32, 32)):
+        counts = Counter(term % width for term in terms)
+        yield np.sqrt([counts[column] for column in range(width)])
+
+
+def test_unseen_texts_score_as_in_a_model_built_by_brute_force(spark):
+    random = Random(3)
+    texts = [f"{prose(random, random.randint(5, 80))} {junk(random, random.randint(0, 60))}" for _ in range(130)]
+    labels = np.array([random.randint(0, 1) for _ in range(100)])
+    kinds = [np.array(kind) for kind in zip(*map(term_vectors, texts))]
+    weighted = [kind * (1 + np.log(101 / (1 + (kind[:100] > 0).sum(axis=0)))) for kind in kinds]
+    terms = np.hstack([kind / np.linalg.norm(kind, axis=1, keepdims=True) for kind in weighted])
+    latent = terms @ np.linalg.svd(terms[:100], full_matrices=False).Vh[:12].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    cosines = latent[100:] @ latent[:100].T
+    nearest = np.argsort(-cosines)[:, :5]
+    expected = np.average(labels[nearest], axis=1, weights=np.take_along_axis(cosines, nearest, axis=1))
+
+    docs = texts_frame(spark, texts)
+    model = fit_quality(docs, spark.createDataFrame(list(enumerate(labels.tolist())), LABELS), dimensions=12)
+    found = score_quality(docs.where("doc_id >= 100"), model, neighbours=5).orderBy("doc_id")
+    assert [row.score for row in found.collect()] == pytest.approx(expected, abs=1e-4)
+
+
+def test_held_out_labels_change_nothing(spark, sample_source, tmp_path):
+    docs, labels = (spark.read.parquet(f"{sample_source}/{name}.parquet") for name in ("documents", "labels"))
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    flipped = labels.selectExpr("doc_id", "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) quality")
+    flipped.write.parquet(str(tmp_path / "labels.parquet"))
+    assert_rows(quality_scores(spark, str(tmp_path)), rows_of(quality_scores(spark, sample_source)))
+
+
 def test_odd_rows(spark, model):
     random = Random(2)
     texts = [None, "", " \n", *[prose(random, 80)] * 2, junk(random, 200_000)]
