@@ -40,7 +40,7 @@ from tallyhouse.schema.warehouse import (
     VOTE_TALLIES,
 )
 from tallyhouse.session import run_together
-from tallyhouse.sources.arrivals import forget_source, take_all
+from tallyhouse.sources.arrivals import forget_source, note_as_read
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.staging import stage, work_dir
@@ -70,14 +70,14 @@ def rebuild(
     warehouse.notes.update(build=uuid4().hex, source_store=source_store)
     if tariff is not None:
         warehouse.notes["tariff"] = tariff_to_json(tariff)
-    for table in filter(source.store.has, [*LOOKUPS, *MEMBERS, ANNULLED_VOTES]):
-        take_all(source, warehouse, table)
 
-    votes = take_all(source, warehouse, VOTES) if votes is None else votes
-    unmerged = votes.withColumn(MERGED.name, F.lit(False))
-    basis = [Replace(VOTE_TALLIES, tally(unmerged)), Replace(COUNTED_KEYS, unmerged)]
+    # Noted before they are read: a file that arrives in between is then looked at twice, and not missed.
+    followed = [*LOOKUPS, *MEMBERS, ANNULLED_VOTES, *([VOTES] if votes is None else [])]
+    basis = [change for table in followed for change in note_as_read(source, warehouse, table)]
+    votes = (source.read(VOTES) if votes is None else votes).withColumn(MERGED.name, F.lit(False))
+    basis += [Replace(VOTE_TALLIES, tally(votes)), Replace(COUNTED_KEYS, votes)]
     basis += [Replace(copy, digested(table, source.read(table))) for table, copy in MEMBERS.items()]
-    run_together(spark, [partial(_write_star, source, warehouse, facts, votes), partial(warehouse.write, *basis)])
+    _write_star(source, warehouse, facts, votes, *basis)
     warehouse.publish()
     return warehouse
 
@@ -173,16 +173,16 @@ def fact_county_votes_build(spark: SparkSession, source_dir: str, warehouse_dir:
     )
 
 
-def _write_star(source: Tables, warehouse: Store, facts: Collection[Table], votes: DataFrame) -> None:
+def _write_star(source: Tables, warehouse: Store, facts: Collection[Table], votes: DataFrame, *others: Replace) -> None:
+    """Write the dimensions and `facts`. The `others` are written beside the facts, which leave most cores idle."""
     steps = [
         lambda: stage(count_votes(votes, *_members_for(facts, source))),
         lambda: warehouse.write(*(lookup_change(warehouse, origin, source.read(origin)) for origin in LOOKUPS)),
         lambda: place_participants(warehouse, source.read(PARTICIPANTS), source.read(COUNTY)),
     ]
     counts, *_ = run_together(source.spark, steps)
-    run_together(
-        source.spark, [lambda: _write_facts(warehouse, facts, counts), lambda: warehouse.write(long_names(warehouse))]
-    )
+    rest = [lambda: _write_facts(warehouse, facts, counts), lambda: warehouse.write(*others, long_names(warehouse))]
+    run_together(source.spark, rest)
 
 
 def _recount(warehouse: Store, facts: set[Table]) -> None:

@@ -31,6 +31,8 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.sql.files.openCostInBytes": "512k",
         # Local folders are listed faster one by one than by a job.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        # Hadoop's default keeps a checksum file beside each file, which doubles the cost of writing small ones.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
 
 

@@ -11,21 +11,20 @@ from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.store import Replace, Store
 
 
-def take_all(source: Source, follower: Store, table: Table) -> DataFrame:
-    """Return the source's table, and note in `follower` that it has been read. The caller publishes."""
+def note_as_read(source: Source, follower: Store, table: Table) -> list[Replace]:
+    """Note that `follower` is about to read all of a table, and return the changes that it must write with that."""
     if source.store.has(table):
         _note_writes(source, follower, table)
-    elif table.dated_by:
-        # Listed first: a file that arrives in between is then read twice, and not missed.
-        follower.write(Replace(_files_read(table), source.files(table)))
-    return source.read(table)
+    elif table.dated_by and source.has(table):
+        return [Replace(_files_read(table), source.files(table))]
+    return []
 
 
 def take_new(source: Source, follower: Store, table: Table) -> DataFrame | None:
-    """Like `take_all`, but leave out what was taken before, and return None if that is all there is.
+    """Return what `follower` has not read of a table, or None if there is nothing, and note it. The caller publishes.
 
-    Of a stored table, that leaves what later writes added or rewrote. Of a dated extract, whose rows never change, it
-    leaves the files of a new name or length. Any other extract is returned whole.
+    Of a stored table, that is what later writes added or rewrote. Of a dated extract, whose rows never change, it
+    is the files of a new name or length. Any other extract is returned whole.
     """
     if source.store.has(table):
         unread = _note_writes(source, follower, table)

@@ -9,7 +9,6 @@ from tallyhouse.schema.spec import Table
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import MissingTable, Store
-from tallyhouse.sources.times import Times
 
 # The formats of extracts in order of preference, with their reader options. Text that does not fit the
 # schema fails the job, where Spark would by default turn it into nulls that pass every rule.
@@ -62,11 +61,6 @@ class Source:
         unreadable = parsed.where(line.isNotNull()).select(F.col("_file").alias("file"), line.alias("line"))
         return parsed.where(line.isNull()).select(table.columns), unreadable
 
-    def read_during(self, table: Table, times: Times) -> DataFrame:
-        if self.store.has(table):
-            return self.store.read_during(table, times)
-        return self.read(table).where(times.cover_moment(F.col(table.dated_by)))
-
     def files(self, table: Table) -> DataFrame:
         """The `path` and `length` of each file of an extract."""
         listed = self.spark.read.load(self._extract(table), "binaryFile", recursiveFileLookup=True)

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.session import run_together
 from tallyhouse.sources.filesystem import FileSystem
 
+# Write options that leave out the _SUCCESS file, for folders that nobody learns of before they are complete.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 # For each open scope, the folders that `stage` has created in it.
 _open_scopes: ContextVar[tuple[list[str], ...]] = ContextVar("open_scopes", default=())
 
@@ -30,7 +33,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = work_dir(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**UNMARKED).parquet(path)
     for created in _open_scopes.get():
         created.append(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -27,7 +27,7 @@ from tallyhouse.functions.moments import month_of
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.session import run_together
 from tallyhouse.sources.filesystem import FileSystem
-from tallyhouse.sources.staging import work_dir
+from tallyhouse.sources.staging import UNMARKED, work_dir
 from tallyhouse.sources.times import Times, minute_of
 
 log = logging.getLogger(__name__)
@@ -60,12 +60,6 @@ class Tables(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
-class DatedTables(Tables, Protocol):
-    """Tables of which the rows of some times can be read without the others."""
-
-    def read_during(self, table: Table, times: Times) -> DataFrame: ...
-
-
 @dataclass(frozen=True, eq=False)
 class Append:
     """Add `rows` to a table, creating it if need be."""
@@ -119,7 +113,7 @@ class Store:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str | None = None, base: DatedTables | None = None, version: int | None = None
+        self, spark: SparkSession, path: str | None = None, base: Tables | None = None, version: int | None = None
     ):
         self.spark = spark
         self.path = str(path or work_dir(spark, "store")).rstrip("/")
@@ -170,7 +164,7 @@ class Store:
         Within the months, Parquet's statistics skip the files and pages of all other minutes.
         """
         if not self.has(table):
-            return self.base.read_during(table, times) if self.base else self.read_or_empty(table)
+            return self.read_or_empty(table)
         rows = self._scan(table, self._folders_of_months(table, times.months), {_MINUTE: "bigint"})
         # A file that lacks the column is read whole.
         return rows.where(times.cover(F.col(_MINUTE)) | F.col(_MINUTE).isNull()).drop(_MINUTE)
@@ -324,7 +318,7 @@ class Store:
 
         root = f"{self.path}/{table.name}/"
         target = f"{root}write=v{self.version + 1}-{uuid4().hex}{suffix}"
-        _arranged(rows, table).write.options(**options).parquet(target, partitionBy=partitioning)
+        _arranged(rows, table).write.options(**UNMARKED, **options).parquet(target, partitionBy=partitioning)
         self._own_writes.append(target)
         folders = [target]
         for _ in partitioning:

@@ -57,7 +57,3 @@ class Times:
 
     def cover(self, minute: Column) -> Column:
         return any_of(minute.between(first, last) for first, last in self.spans)
-
-    def cover_moment(self, moment: Column) -> Column:
-        """Whether a moment lies between the start of the first span and the end of the last."""
-        return minute_of(moment).between(self.spans[0][0], self.spans[-1][1]) if self.spans else F.lit(False)
