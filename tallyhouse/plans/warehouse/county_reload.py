@@ -14,10 +14,17 @@ from tallyhouse.plans.warehouse.corrections import totals_by_county
 from tallyhouse.plans.warehouse.dimensions import long_names, place_participants
 from tallyhouse.plans.warehouse.revision import Revision
 from tallyhouse.schema.source import COUNTY, PARTICIPANTS
-from tallyhouse.schema.warehouse import COUNTED_PARTICIPANTS, DIM_COUNTY, DIM_PARTICIPANT, FACTS, SOURCE_DIGEST
+from tallyhouse.schema.warehouse import (
+    COUNTED_PARTICIPANTS,
+    DIM_COUNTY,
+    DIM_PARTICIPANT,
+    FACTS,
+    SOURCE_COUNTY,
+    SOURCE_DIGEST,
+)
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage_all
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import CreateIfAbsent, Store
 
 
 def rekey_counties(warehouse: Store, county: DataFrame) -> DataFrame:
@@ -29,6 +36,7 @@ def rekey_counties(warehouse: Store, county: DataFrame) -> DataFrame:
     """
     before = warehouse.read(DIM_PARTICIPANT).withColumnRenamed("countyid", "old_countyid")
     revision = Revision(warehouse)
+    warehouse.write(CreateIfAbsent(SOURCE_COUNTY, revision.basis.read(COUNTY)))
     key_map = revision.rename_counties(county, renumber=True)
     revision.publish()
 
@@ -61,6 +69,7 @@ def reload_dimensions(source: Source, warehouse_dir: str | None) -> Store:
     if not dropped.isEmpty():
         revision.withdraw_participants(dropped)
     revision.rename_counties(county, renumber=True)
+    warehouse.drop(SOURCE_COUNTY)
     revision.publish()
     return warehouse
 

@@ -150,3 +150,6 @@ COUNTED_PARTICIPANTS = Table("counted_participants", (*PARTICIPANTS.fields, SOUR
 COUNTED_VIEWERS = Table(
     "counted_viewers", (*VIEWERS.fields, SOURCE_DIGEST), key=VIEWERS.key, hashed_by="viewerid", buckets=4
 )
+
+# The counties as the source last gave them, kept once they have been renamed in the warehouse, to the same end.
+SOURCE_COUNTY = Table("source_county", COUNTY.fields, key=COUNTY.key)

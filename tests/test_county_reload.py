@@ -89,6 +89,14 @@ def test_a_new_name_that_keeps_its_key_leaves_the_main_fact_alone(spark, make_so
     assert contents(spark, store_dir) == rebuilt(renamed)
 
 
+def test_a_new_name_lasts_until_the_source_renames_that_county(spark, make_source, store_dir):
+    rebuild(Source(spark, make_source(**SMALL)), store_dir)
+    warehouse_county_rekey(spark, make_source(county=[(1, "DUBLIN"), (2, "CORK")]), store_dir)
+    later = make_source(**small_contest(county=[(1, "Dublin"), (2, "Corcaigh")]))
+    JOBS["fact_votes_incremental_merge"](spark, later, store_dir)
+    assert_rows(Store(spark, store_dir).read(DIM_COUNTY), [(2, "DUBLIN"), (3, "Corcaigh")])
+
+
 @pytest.mark.parametrize(
     "names",
     [
