@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_records import integer_field, is_integer_or_blank, parse_object
 from tallyhouse.operators.constraints import FAULT, split_by_fault, with_fault
-from tallyhouse.operators.merges import upsert
 from tallyhouse.operators.relational import all_of
-from tallyhouse.operators.table_changes import unsuperseded
+from tallyhouse.operators.table_changes import take_over, unsuperseded, upsert_into
 from tallyhouse.plans.loading.feeds import first_new_rows, quarantine_feed_rows, with_outcome, write_feed
 from tallyhouse.schema.source import VIEWER_FEED, VIEWER_VERSIONS, VIEWERS
 from tallyhouse.schema.spec import Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Change, Replace, Store, Tables
+from tallyhouse.sources.store import Change, Store, Tables
 
 _BODY_FIELDS = [field for field in VIEWERS.fields if field.name not in VIEWERS.key]
 _BODY_COLUMNS = [field.name for field in _BODY_FIELDS]
@@ -44,7 +43,8 @@ def viewers_upsert(spark: SparkSession, source_dir: str, store_dir: str | None =
     store = Store(spark, store_dir, base=source)
     before = store.read(VIEWERS)
     latest, bookkeeping = latest_details(store, source.read(VIEWER_FEED))
-    store.commit(Replace(VIEWERS, upsert(before, latest, VIEWERS.key)), *bookkeeping)
+    store.write(*take_over(store, VIEWERS))
+    store.commit(upsert_into(store, VIEWERS, latest), *bookkeeping)
     details = F.struct(*_BODY_COLUMNS)
     outcome = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != details, "updated")
     compared = store.read(VIEWERS).join(before.select("viewerid", details.alias("before")), "viewerid", "left")

@@ -60,6 +60,8 @@ VIEWERS = Table(
         ForeignKey("county", COUNTY),
         ForeignKey("category", VIEWERCATEGORY),
     ),
+    hashed_by="viewerid",
+    buckets=4,
 )
 
 VOTES = Table(

@@ -110,6 +110,13 @@ def test_a_micro_batch_of_one_vote_replaces_one_bucket(spark, make_source, store
     assert len(before & set(Store(spark, store_dir).folders(table))) == len(before) - 1 == 3
 
 
+def test_upserting_one_viewer_replaces_one_bucket(spark, make_source, store_dir):
+    source = make_source(viewers=[(number, 1, 1, 1) for number in range(40)], viewer_feed=[(1, SHOW, 7, "{}")])
+    assert JOBS["viewers_upsert"](spark, source, store_dir).count() == 40
+    assert len(Store(spark, store_dir).folders(VIEWERS)) == 4
+    assert len([folder for folder in Store(spark, store_dir).unused_folders() if "/viewers/" in folder]) == 1
+
+
 def test_a_small_batch_is_judged_without_shuffling_the_stored_keys(spark):
     stored, batch = (stage(spark.range(count).selectExpr("md5(hex(id)) name", "id")) for count in (100_000, 3))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
