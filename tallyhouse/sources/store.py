@@ -287,9 +287,7 @@ class Store:
         if self.has(table) and not anew:
             stored = Table(table.name, **self._tables[table.name]["layout"])
             return replace(table, hashed_by=stored.hashed_by, buckets=stored.buckets)
-        if table.hashed_by:
-            return replace(table, buckets=int(self.spark.conf.get(BUCKETS_SETTING, str(table.buckets))))
-        return table
+        return replace(table, buckets=buckets_for(self.spark, table)) if table.hashed_by else table
 
     def _folders_of_months(self, table: Table, months: Collection[int]) -> list[str]:
         wanted = {f"{_MONTH}={month}" for month in months}
@@ -338,6 +336,11 @@ class Store:
         return [folder for folder in current if folder.split("/")[1].partition("=")[2] not in replaced]
 
 
+def buckets_for(spark: SparkSession, table: Table) -> int:
+    """How many buckets a hashed table gets if it is written anew."""
+    return int(spark.conf.get(BUCKETS_SETTING, str(table.buckets)))
+
+
 def in_partitions(table: Table, values: Collection[int | None]) -> Column:
     """Select the rows in the given partitions of `table`, where None names the null partition."""
     column = F.col(table.partition_by)
