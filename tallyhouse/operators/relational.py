@@ -33,6 +33,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def with_value_among(rows: DataFrame, column: str, wanted: DataFrame, most_literals: int = 64) -> DataFrame:
+    """A semi join on `column`. Few values become literals instead, by which a scan of sorted files skips the rest."""
+    values = wanted.select(column).distinct()
+    if len(few := values.take(most_literals + 1)) <= most_literals:
+        return rows.where(any_of(F.col(column) == value for (value,) in few))
+    return rows.join(values, column, "left_semi").select(rows.columns)
+
+
 def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by `key` next to a join on it, where one key may hold a large share of the rows.
 

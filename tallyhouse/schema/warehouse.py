@@ -137,6 +137,7 @@ VOTE_TALLIES = Table(
     ),
     hashed_by="viewerid",
     buckets=4,
+    sort_by=("partname", "viewerid"),
 )
 
 # The key of every vote in the tallies, by which none is counted or taken away twice.

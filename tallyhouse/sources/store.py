@@ -187,6 +187,12 @@ class Store:
             return self.read_or_empty(table)
         return self._read_folders(table, [each for each in self._tables[table.name]["folders"] if _cell(each) in cells])
 
+    def read_buckets(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Read in all partitions the buckets of `keys`, which need only the column that the table is hashed by."""
+        endings = tuple(self.cells_of(replace(table, partition_by=None, dated_by=None), keys))
+        folders = self._tables[table.name]["folders"]
+        return self._read_folders(table, [folder for folder in folders if folder.endswith(endings)])
+
     def writes(self, table: Table) -> list[str]:
         """Name the writes that the table's current files come from. No name is ever used again."""
         return sorted({folder.partition("/")[0] for folder in self._tables[table.name]["folders"]})
@@ -375,15 +381,14 @@ def _arranged(rows: DataFrame, table: Table) -> DataFrame:
     """Add the columns of a table's layout, and deal and sort the rows as its files hold them."""
     folders = _folder_columns(table)
     placed = rows.withColumns(folders | ({_MINUTE: minute_of(F.col(table.dated_by))} if table.dated_by else {}))
-    if not table.sort_by:
-        # Otherwise every task would write a file into every bucket.
-        placed = placed.hint("rebalance", *folders) if table.buckets > 1 else placed
-        return placed.sortWithinPartitions(*folders, _MINUTE) if table.dated_by else placed
-    if table.dated_by:
+    if table.buckets > 1:
+        placed = placed.hint("rebalance", *folders)
+    elif table.sort_by and table.dated_by:
         placed = placed.repartitionByRange(_time_slices(rows.count()), *folders, _MINUTE, *table.sort_by)
-    else:
+    elif table.sort_by:
         placed = placed.repartitionByRange(*folders, *table.sort_by)
-    return placed.sortWithinPartitions(*folders, *table.sort_by)
+    order = table.sort_by or ([_MINUTE] if table.dated_by else [])
+    return placed.sortWithinPartitions(*folders, *order) if order else placed
 
 
 def _time_slices(rows: int) -> int:

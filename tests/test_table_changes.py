@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.jobs import JOBS
 from tallyhouse.operators.merges import judge_inserts
+from tallyhouse.operators.relational import with_value_among
 from tallyhouse.operators.table_changes import RowsByKey, in_differing_hours, not_yet_in, unsuperseded, upsert_into
+from tallyhouse.plans.warehouse.facts import tally
 from tallyhouse.schema.serving import WIDE_ROWS
 from tallyhouse.schema.source import PARTICIPANT_FEED, PARTICIPANT_VERSIONS, PARTICIPANTS, VIEWERS, VOTES
-from tallyhouse.schema.warehouse import COUNTED_KEYS
+from tallyhouse.schema.warehouse import COUNTED_KEYS, VOTE_TALLIES
 from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import BUCKETS_SETTING, Replace, Store
 from tallyhouse.sources.times import Times
@@ -53,6 +55,16 @@ def test_a_minute_of_votes_with_a_straggler_reads_a_small_part_of_its_month(spar
     assert scanned_rows(read) < share * 216_000
 
 
+@pytest.mark.parametrize("count", [0, 2, 100])
+def test_the_tallies_of_a_few_participants_are_found_without_reading_the_rest(spark, busy_month, count):
+    store = Store(spark)
+    store.write(Replace(VOTE_TALLIES, tally(busy_month.read(VOTES).withColumn("merged", F.lit(False)))))
+    names = spark.range(count).selectExpr("concat('act ', id) partname")
+    found = with_value_among(store.read(VOTE_TALLIES), "partname", names)
+    assert found.count() == 217 * count
+    assert count != 2 or scanned_rows(found) < 0.1 * 216_000
+
+
 def test_skipping_misses_no_stored_key(busy_month):
     stored = busy_month.read(VOTES).where("viewerid % 211 = 0")
     new = stored.withColumn("votedate", F.expr("votedate + interval '0.000001' second"))
