@@ -9,42 +9,71 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.language_id import identify_language, learn_dictionaries
 from tallyhouse.llm.line_dedup import dedup_lines
-from tallyhouse.llm.minhash import drop_near_duplicates
+from tallyhouse.llm.minhash import drop_near_duplicates, drop_remnants
 from tallyhouse.llm.queries import tempered_mixture, tokenized
 from tallyhouse.llm.support.columns import restored, set_aside, whole_text
 from tallyhouse.llm.support.execution import stage
+from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.staging import Passes
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that no learned language fits clearly best, and give the others that language as `lang`.
 
-    Texts that are null or have no letter go. If no document has a `lang` to learn from, none stays.
+    Texts that are null, empty or have no letter go, as does one that ties between languages. If no document has a
+    `lang` to learn from, none stays. Each row is judged alone, however long, so rows may repeat and other columns may
+    be null. Extra columns pass through under any name, and an empty table stays empty.
     """
     identified = identify_language(docs.select("text", *set_aside(docs)), learn_dictionaries(docs))
     return identified.where(~F.col("rejected")).select(restored(docs, lang=F.col("lang_pred")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each line within one edit of an earlier one, recount `n_chars`, and drop the documents this empties."""
+    """Remove each line within one edit of an earlier one, recount `n_chars`, and drop the documents this empties.
+
+    Earlier means of a smaller id, nulls first, and for equal ids of a smaller hash of the text. All lines of one
+    character are within one edit of each other, so for source code or ideographic text call `dedup_lines` with a
+    higher `min_chars`. Null and empty texts stay as they are, long ones are read whole, and repeated rows all get the
+    same result. Extra columns pass through under any name, and an empty table stays empty.
+    """
     cleaned = dedup_lines(docs.select("doc_id", "text", *set_aside(docs)))
     remaining = cleaned.where((F.col("lines_kept") > 0) | (F.col("lines_removed") == 0))
     return remaining.select(restored(docs, text=F.col("text"), n_chars=F.length("text").cast("long")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a similarity of 0.8 or more between five-word shingles."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 or more between five-word shingles.
+
+    Removing repeated lines leaves of a near copy just the lines in which it differs. So where the source folder has
+    the documents, they are compared as they were there, and then as they are now.
+
+    Null and empty texts link with nothing and stay, and long ones are read whole. A null id stays only in a group that
+    has no other, and of repeated rows one stays. Extra columns pass through under any name, and an empty table stays
+    empty.
+    """
+    originals = f"{sf_dir}/documents.parquet"
+    if FileSystem(spark, originals).exists(originals):
+        docs = drop_remnants(docs, spark.read.parquet(originals))
     return drop_near_duplicates(docs)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out each source towards the square root of its share, and shuffle. Copies share their `doc_id`."""
+    """Repeat or thin out each source towards the square root of its share, and shuffle. Copies share their `doc_id`.
+
+    Null is a source of its own. Null and empty texts add nothing to a source's size but are drawn like any other, as
+    are long texts and null ids; repeated rows draw alike. A source without any text is left out. Extra columns pass
+    through under any name, and an empty table stays empty.
+    """
     mixed = tempered_mixture(docs.select("doc_id", "text", "source", *set_aside(docs)))
     return mixed.select(restored(docs, text=F.col("text")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row's `token_ids` and `n_tokens`, and as `round_trip` whether they decode to its text."""
+    """Return each row's `token_ids` and `n_tokens`, and as `round_trip` whether they decode to its text.
+
+    Null and empty texts have no tokens, and long ones are never cut. Each row is encoded alone, so rows may repeat and
+    ids may be null. Of the other columns only `lang` and `source` are kept, and an empty table stays empty.
+    """
     encoded = tokenized(docs.select("doc_id", "lang", "source", "text"))
     round_trip = (F.col("decoded") == whole_text()).alias("round_trip")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip)

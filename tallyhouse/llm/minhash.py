@@ -11,7 +11,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.minhash_signatures import MinHash
@@ -24,20 +24,22 @@ from tallyhouse.operators.relational import per_key
 
 # What a document weighs in a tile besides its text, which also bounds the number of tiny documents in one.
 _ROW_BYTES = 1024
+_TILE_BYTES = 2**20
 _SKETCH = "n_shingles long, member binary, signature binary, bands array<long>"
 
 
-def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_bytes: int = 2**20) -> DataFrame:
+def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_bytes: int = _TILE_BYTES) -> DataFrame:
     """Return for every row `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept`.
 
     Two documents are linked if the Jaccard similarity of their sets reaches the scheme's threshold. A `text` that is
     null or has no words links with nothing. Repeated rows get the same result, null ids are passed over in
-    `component_id`, and other columns are ignored. A task compares about twice `tile_bytes` of text at a time.
+    `component_id`, other columns are ignored, and an empty table gives no rows. A text of any length is read whole,
+    and a task compares about twice `tile_bytes` of text at a time.
     """
     return _classes(docs, scheme, tile_bytes).select("document.doc_id", "n_shingles", "component_id", "kept")
 
 
-def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_bytes: int = 2**20) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_bytes: int = _TILE_BYTES) -> DataFrame:
     """Keep, with all its columns, the row with the smallest id in each component of `near_duplicates`.
 
     Of rows that repeat both id and text, one stays.
@@ -50,6 +52,33 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), tile_byte
     return rows.join(keepers, "document", "left_semi").select("given.*")
 
 
+def drop_remnants(docs: DataFrame, originals: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
+    """Of the `docs` whose `originals` are in one component of `near_duplicates`, keep those with the smallest id.
+
+    This finds near copies that no longer look alike because lines were removed from them. A document's original has
+    its `doc_id` and holds the longest line of its `text`. A document without an original stays, with all its columns.
+    """
+    lines = F.split(whole_text(), "\n")
+    longest = F.array_max(F.transform(lines, lambda line: F.struct(F.octet_length(line), line.alias("line"))))["line"]
+
+    def remnants() -> DataFrame:
+        classes = stage_sparse(_classes(originals, scheme, _TILE_BYTES).select("document", "keeper"))
+        grouped = stage_sparse(sharing_a_key(classes, "keeper").drop("sharers").distinct())
+        copies = matching(originals.select(document_key().alias("document"), "text"), grouped, "document")
+        held = copies.select("document.doc_id", "keeper", F.explode(F.transform(lines, _line_hash)).alias("line"))
+        present = docs.select(document_key().alias("document"), "doc_id", _line_hash(longest).alias("line"))
+        traced = stage_sparse(present.distinct().join(held.distinct(), ["doc_id", "line"]))
+        smallest = per_key(traced, ["keeper"], F.min("doc_id").alias("smallest"))
+        return traced.join(smallest, "keeper").where(F.col("doc_id") != F.col("smallest")).select("document")
+
+    rows = docs.select(document_key().alias("document"), F.struct("*").alias("given"))
+    return rows.join(keep_only(docs.sparkSession, remnants), "document", "left_anti").select("given.*")
+
+
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(line)
+
+
 def _classes(docs: DataFrame, scheme: MinHash, tile_bytes: int) -> DataFrame:
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     sketched = with_computed(texts, F.col("text"), scheme.sketch, _SKETCH)

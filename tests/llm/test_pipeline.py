@@ -1,8 +1,10 @@
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from tallyhouse.sources.staging import stage
-from tests.llm.samples import DOCUMENTS, prose, with_clashes
+from tests.llm.samples import DOCUMENTS, prose, tempered_counts, with_clashes
 from tests.support.tables import assert_rows
 
 
@@ -32,6 +34,65 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_of_near_copies_one_whole_document_stays_and_no_fragment(spark, tmp_path):
+    random = Random(2)
+    lines = [prose(random, 40) for _ in range(12)]
+
+    def edited(*numbers):
+        return "\n".join(f"{line} and more" if number in numbers else line for number, line in enumerate(lines))
+
+    own_line = prose(random, 200)
+    texts = [edited(), edited(0, 1, 2), edited(5, 9), f"{lines[3]}\n{own_line}", edited(11)]
+    rows = [(doc_id, text, "ka", "web", len(text)) for doc_id, text in enumerate(texts)]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    unrelated = (4, prose(random, 50), "ka", "web", 0)
+    docs = spark.createDataFrame([*rows[:4], unrelated], DOCUMENTS)
+
+    cleaned = stage(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)))
+    assert cleaned.count() == 5
+    kept = corpus_pipeline.keep_one_of_each_group(spark, cleaned, str(tmp_path))
+    assert_rows(kept.select("doc_id", "text"), [(0, texts[0]), (3, own_line), unrelated[:2]])
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark, tmp_path_factory):
+    """Twenty ordinary documents; a null text, an empty one, a null id, a very long text, and a row that repeats."""
+    random, folder = Random(3), tmp_path_factory.mktemp("corpus")
+    rows = [(doc_id, prose(random, 100), "ka", "web", 1) for doc_id in range(20)]
+    rows += [(20, None, None, "web", None), (21, "", "ka", "web", 0), (None, prose(random, 100), None, "web", None)]
+    rows += [(22, prose(random, 50_000), "ka", None, None), rows[0]]
+    docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "document", "line", "keeper", "lot", "rejected")
+    docs.write.parquet(str(folder / "documents.parquet"))
+    return docs, str(folder)
+
+
+@pytest.mark.parametrize(
+    "name, odd_ids",
+    [
+        ("language_id", [None, 22, 0]),
+        ("line_dedup", [20, 21, None, 22, 0]),
+        ("minhash_near_dedup", [20, 21, None, 22]),
+        ("bpe_encoding", [20, 21, None, 22, 0]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, odd_docs, name, odd_ids):
+    docs, folder = odd_docs
+    found, texts = dict(corpus_pipeline.STAGES)[name](spark, docs, folder), dict(docs["doc_id", "text"].collect())
+    if name == "bpe_encoding":
+        expected = [(doc_id, bool(texts[doc_id]), True) for doc_id in [*range(20), *odd_ids]]
+        assert_rows(found.selectExpr("doc_id", "n_tokens > 0", "round_trip"), expected)
+    else:
+        assert found.dtypes == docs.dtypes
+        assert_rows(found["doc_id", "text"], [(doc_id, texts[doc_id]) for doc_id in [*range(20), *odd_ids]])
+
+
+def test_mixing_alone_on_odd_rows(spark, odd_docs):
+    docs, folder = odd_docs
+    rows = docs.collect()
+    expected = [row for row, count in zip(rows, tempered_counts(rows)) for _ in range(count)]
+    assert_rows(corpus_pipeline.mix_to_target_weights(spark, docs, folder), expected)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
     spark.createDataFrame([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     found = corpus_pipeline.run(spark, str(tmp_path))
