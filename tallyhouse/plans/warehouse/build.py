@@ -37,6 +37,7 @@ from tallyhouse.schema.warehouse import (
     FACT_VOTES_SUMMARY,
     FACTS,
     MERGED,
+    SOURCE_COUNTY,
     VOTE_TALLIES,
 )
 from tallyhouse.session import run_together
@@ -63,7 +64,7 @@ def rebuild(
     """
     spark, warehouse = source.spark, Store(source.spark, warehouse_dir)
     facts = {*facts, *filter(warehouse.has, FACTS)}
-    for table in (*DIMENSIONS, *VERSION_TABLES, COUNTED_COUNTY, COUNTY_KEY_MAP, CHANGED_TOTALS):
+    for table in (*DIMENSIONS, *VERSION_TABLES, COUNTED_COUNTY, SOURCE_COUNTY, COUNTY_KEY_MAP, CHANGED_TOTALS):
         warehouse.drop(table)
     forget_source(warehouse, *SOURCE_TABLES, ANNULLED_VOTES)
     source_store = FileSystem(spark, source.path).absolute(source.path) if source.store.has(VOTES) else None
