@@ -5,8 +5,10 @@ Investigation of Practical Approximate Nearest Neighbor Algorithms" (NIPS 2004).
 near its centre, and the vectors close to that plane go to both sides. Vectors that share a leaf in any tree are
 compared exactly, and the confirmed links are united into components.
 
-A clump of near copies cannot be split, and may be huge. Its core, the vectors within half the threshold's angle of its
-centre, are all linked by the triangle inequality. Their links are counted without comparing them with one another.
+A clump is a node so dense that splitting it would copy its vectors more often than comparing it in tiles does. All
+trees tend to find the same clump, so each vector has one as its home, and vectors of one home are compared only there.
+The clump's core, the vectors within half the threshold's angle of its centre, are all linked by the triangle
+inequality. Their links are counted without comparing them with one another.
 """
 
 from collections.abc import Iterator
@@ -17,6 +19,8 @@ from math import sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +57,8 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.98, forest: Fo
     Returns for every row `vec_id`, `n_links` (other rows linked to it directly), `component_id` (the smallest id that
     links lead to) and `kept` (whether that is its own). No link is below the threshold. A row links with nothing if its
     label is null or its vector is null, zero or has a component that is not finite. Vectors of different sizes are not
-    compared. Repeated rows count as separate vectors, null ids are passed over in `component_id`, and other columns are
-    ignored.
+    compared. Repeated rows count as separate vectors, null ids are passed over in `component_id`, other columns are
+    ignored, and an empty table gives no rows.
     """
     if not -1 <= threshold < 1:
         raise ValueError("the threshold must be at least -1 and below 1")
@@ -71,8 +75,8 @@ def embedding_duplicates(vectors: DataFrame, threshold: float = 0.98, forest: Fo
     points = stage(distinct.select(F.monotonically_increasing_id().alias("member"), "*", "value.*").drop("value"))
 
     leaves, clumps = _grow(points, sqrt(2 - 2 * threshold), forest)
-    cores = stage_sparse(_cores(leaves.join(clumps, "node").join(points, "member"), threshold))
-    found = stage_sparse(_compare_in_leaves(points, leaves, cores, threshold, forest).union(_links_in(cores)))
+    homes = stage_sparse(_homes(leaves, clumps, points, threshold))
+    found = stage_sparse(_compare_in_leaves(points, leaves, homes, threshold, forest).union(_links_in_cores(homes)))
     roots = connected_components(found.select("member", "joined_to")).toDF("member", "root")
     degrees = found.groupBy("member").agg(F.sum("links").alias("links"))
     linked = points.join(degrees, "member", "left").join(roots, "member", "left")
@@ -95,32 +99,46 @@ def _norm(vector: Column) -> Column:
 def _grow(points: DataFrame, radius: float, forest: Forest) -> tuple[DataFrame, DataFrame]:
     """Grow all trees together. Returns `member` and `node` for each leaf that a point is in, and the clumps' centres.
 
-    A node stays a leaf if it is small, or a clump: so tight that most of it would spill to both sides of a plane.
+    The trees share a root for each label, which is measured once, and compared once if it stays a leaf.
     """
-    vectors = points.select("member", "embedding", "norm")
-    roots = [F.xxhash64(F.lit(forest.seed), F.lit(tree), "label", F.size("embedding")) for tree in range(forest.trees)]
-    descend, is_clump = partial(_descend, radius=radius, forest=forest), F.col("variance") <= 2 * radius**2
-    members, leaves, clumps = points.select("member", F.explode(F.array(roots)).alias("node")), [], []
+    vectors, descend = points.select("member", "embedding", "norm"), partial(_descend, radius=radius, forest=forest)
+    root = F.xxhash64(F.lit(forest.seed), "label", F.size("embedding"))
+    members, leaves, clumps = points.select("member", root.alias("node"), F.lit(False).alias("cut")), [], []
+    starts = F.array([F.xxhash64("node", F.lit(tree)) for tree in range(forest.trees)])
+    is_dense = F.col("variance") <= 2 * radius**2
+    is_clump = is_dense & _is_cheaper_whole(radius, forest)
     while True:
-        sizes = per_key(members, ["node"], F.count("*").alias("size")).where(F.col("size") > forest.leaf_rows)
-        crowded = stage_sparse(_centres(members.join(sizes, "node").join(vectors, "member")))
+        sizes = per_key(members, ["node", "cut"], F.count("*").alias("size")).where(F.col("size") > forest.leaf_rows)
+        crowded = stage_sparse(_centres(members.drop("cut").join(sizes, "node").join(vectors, "member")))
         clumps.append(crowded.where(is_clump))
-        splitting = crowded.where(~is_clump)
+        splitting = crowded.where(~is_clump).withColumn("cut", F.col("cut") | is_dense)
         if splitting.isEmpty():
-            return stage(union_all([*leaves, members])), union_all(clumps)
+            return stage(union_all([*leaves, members]).drop("cut")), union_all(clumps)
         leaves.append(members.join(splitting, "node", "left_anti"))
-        descending = members.join(splitting, "node", "left_semi").join(vectors, "member").join(splitting, "node")
-        members = stage(descending.mapInArrow(descend, "member long, node long"))
+        descending = members.drop("cut").join(splitting, "node", "left_semi").join(vectors, "member")
+        descending = descending.join(splitting, "node").withColumn("node", F.explode(starts))
+        members, starts = stage(descending.mapInArrow(descend, "member long, node long, cut boolean")), F.array("node")
+
+
+def _is_cheaper_whole(radius: float, forest: Forest) -> Column:
+    """Whether comparing a node in tiles copies its vectors less often than splitting it down to leaves would.
+
+    A dense node is compared once for all trees, unless it was `cut` from a larger one and so differs in each. Tiles
+    cost more with every vector and splits ever less, so a large enough node is split unless nearly all of it spills.
+    """
+    deviation = F.sqrt(F.greatest("variance", F.lit(1e-12)))
+    # The share of a normal distribution within x deviations of its centre is close to tanh(0.8 x).
+    growth = 1 + F.least(F.tanh(0.8 * forest.spill * radius / deviation), F.lit(0.99))
+    levels = F.log(F.col("size") / forest.leaf_rows) / F.log(2 / growth)
+    trees = F.when(F.col("cut"), 1).otherwise(forest.trees)
+    return F.col("size") / forest.tile_rows <= trees * F.pow(growth, levels)
 
 
 def _centres(members: DataFrame) -> DataFrame:
-    """Each node's `size`, the `centre` of its unit vectors, and their mean squared distance from it as `variance`."""
-    components = members.select("node", "size", "norm", F.posexplode("embedding").alias("axis", "x"))
-    means = components.groupBy("node", "size", "axis").agg(F.avg(F.col("x") / F.col("norm")).alias("mean"))
-    return means.groupBy("node", "size").agg(
-        F.array_sort(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"),
-        (1 - F.sum(F.col("mean") ** 2)).alias("variance"),
-    )
+    """Each node's `centre` of its unit vectors, and their mean squared distance from it as `variance`."""
+    unit = array_to_vector(F.transform("embedding", lambda x: x / F.col("norm")))
+    centres = members.groupBy("node", "size", "cut").agg(vector_to_array(Summarizer.mean(unit)).alias("centre"))
+    return centres.withColumn("variance", 1 - _norm(F.col("centre")) ** 2)
 
 
 def _descend(batches: Iterator[pa.RecordBatch], radius: float, forest: Forest) -> Iterator[pa.RecordBatch]:
@@ -144,34 +162,43 @@ def _descend(batches: Iterator[pa.RecordBatch], radius: float, forest: Forest) -
             rows = np.concatenate([rows[below], rows[above]])
             nodes = scramble(np.concatenate([nodes[below] + 1, nodes[above] + 2]))
             arrived = levels[rows] == level
-            members = batch["member"].take(rows[arrived])
-            yield pa.record_batch({"member": members, "node": nodes[arrived].view(np.int64)})
+            members = batch.select(["member", "cut"]).take(rows[arrived])
+            yield members.add_column(1, "node", pa.array(nodes[arrived].view(np.int64)))
             rows, nodes = rows[~arrived], nodes[~arrived]
 
 
-def _cores(in_clumps: DataFrame, threshold: float) -> DataFrame:
-    """Each `member` that lies in the core of a clump, with its `copies` and the largest such clump as `core`."""
+def _homes(leaves: DataFrame, clumps: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """Each `member` of a clump with its `copies`, its largest clump as `home`, and whether it is `in_core` there."""
+    largest = F.max(F.struct("size", "node"))["node"].alias("node")
+    at_home = leaves.join(clumps.select("node", "size"), "node").groupBy("member").agg(largest)
     products = F.zip_with("embedding", "centre", lambda x, y: x * y)
     cosine = F.aggregate(products, F.lit(0.0), lambda total, x: total + x) / F.col("norm")
     # The margin covers rounding. A vector that it leaves out is compared like any other.
-    inside = in_clumps.where(F.try_divide(cosine, _norm(F.col("centre"))) >= sqrt((1 + threshold) / 2) + 1e-9)
-    return inside.groupBy("member", "copies").agg(F.max(F.struct("size", "node"))["node"].alias("core"))
+    in_core = F.zeroifnull(F.try_divide(cosine, _norm(F.col("centre")))) >= sqrt((1 + threshold) / 2) + 1e-9
+    described = at_home.join(points, "member").join(clumps, "node")
+    return described.select("member", "copies", F.col("node").alias("home"), in_core.alias("in_core"))
 
 
-def _links_in(cores: DataFrame) -> DataFrame:
-    sizes = per_key(cores, ["core"], F.sum("copies").alias("rows"), F.min("member").alias("joined_to"))
-    return cores.join(sizes, "core").select("member", (F.col("rows") - F.col("copies")).alias("links"), "joined_to")
+def _links_in_cores(homes: DataFrame) -> DataFrame:
+    cores = homes.where("in_core")
+    sizes = per_key(cores, ["home"], F.sum("copies").alias("rows"), F.min("member").alias("joined_to"))
+    return cores.join(sizes, "home").select("member", (F.col("rows") - F.col("copies")).alias("links"), "joined_to")
 
 
 def _compare_in_leaves(
-    points: DataFrame, leaves: DataFrame, cores: DataFrame, threshold: float, forest: Forest
+    points: DataFrame, leaves: DataFrame, homes: DataFrame, threshold: float, forest: Forest
 ) -> DataFrame:
-    """Rows of a `member`, a number of its `links`, and a point it is `joined_to`, for all links but those in a core."""
-    placed = leaves.join(cores.drop("copies"), "member", "left").withColumnRenamed("node", "group")
-    shares = placed.dropna(subset="core").groupBy("group", "core").count()
-    largest = per_key(shares, ["group"], F.max(F.struct("count", "core"))["core"].alias("largest_core"))
-    probe = F.coalesce(F.col("core") != F.col("largest_core"), F.lit(True)).alias("probe")
-    members = placed.join(largest, "group", "left").select("group", "member", "core", probe, F.lit(1).alias("weight"))
+    """Rows of a `member`, a number of its `links`, and a point it is `joined_to`, for all links but those in a core.
+
+    Members of one `circle` need not be compared in a leaf: they share their home, and it is elsewhere or they are both
+    in its core.
+    """
+    circle = F.when((F.col("home") != F.col("node")) | F.col("in_core"), F.col("home")).alias("circle")
+    placed = leaves.join(homes, "member", "left").select(F.col("node").alias("group"), "member", "home", circle)
+    shares = placed.dropna(subset="circle").groupBy("group", "circle").count()
+    largest = per_key(shares, ["group"], F.max(F.struct("count", "circle"))["circle"].alias("largest_circle"))
+    probe = F.coalesce(F.col("circle") != F.col("largest_circle"), F.lit(True)).alias("probe")
+    members = placed.join(largest, "group", "left").select(*placed.columns, probe, F.lit(1).alias("weight"))
     details = points.select("member", "embedding", "norm", "copies").join(
         leaves.groupBy("member").agg(F.collect_list("node").alias("leaves")), "member"
     )
@@ -183,13 +210,14 @@ def _link_cell(cell: pa.Table, first: np.ndarray, second: np.ndarray, threshold:
     vectors, norms = as_matrix(cell["embedding"], np.float64), cell["norm"].to_numpy()
     left, right = np.nonzero(vectors[first] @ vectors[second].T / np.outer(norms[first], norms[second]) >= threshold)
     close = np.zeros((cell.num_rows, cell.num_rows), bool)
-    owners = pc.coalesce(cell["core"], cell["member"]).to_numpy()
+    circles = pc.coalesce(cell["circle"], cell["member"]).to_numpy()
     left, right = first[left], second[right]
-    close[left, right] = close[right, left] = owners[left] != owners[right]
+    close[left, right] = close[right, left] = circles[left] != circles[right]
 
     involved = close.any(axis=1)
     cell = cell.filter(involved)
-    close = close[np.ix_(involved, involved)] & ~_share_an_earlier_leaf(cell)
+    homes = pc.coalesce(cell["home"], cell["member"]).to_numpy()
+    close = close[np.ix_(involved, involved)] & ((homes[:, None] == homes) | ~_share_an_earlier_leaf(cell))
     members, copies = cell["member"].to_numpy(), cell["copies"].to_numpy()
     found = {"member": members, "links": close @ copies, "joined_to": _lowest_reachable(close, members)}
     return pa.table(found).filter(close.any(axis=1))
