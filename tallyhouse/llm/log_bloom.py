@@ -11,13 +11,11 @@ A key's high half chooses its shard, and the shard knows it by its low half, the
 key travel to its shard. Among a million keys, one in 4,000 shares its fingerprint, which can only raise its count.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 
-from tallyhouse.llm.support.arrays import offsets_of, scramble
+from tallyhouse.llm.support.arrays import scramble
 
 _ENTRIES_PER_WORD = 7
 _LEVELS = 64
@@ -53,47 +51,23 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     return words.tobytes()
 
 
-@dataclass(frozen=True)
-class LogFrequencyFilter:
-    """The bits of all shards end to end, and the byte at which each starts."""
-
-    bits: bytearray | memoryview
-    starts: np.ndarray
-
-    @classmethod
-    def of(cls, sizes: Sequence[int], shards: Iterable[tuple[int, bytes]]) -> "LogFrequencyFilter":
-        """Put together numbered shards of the given `sizes`, which may come one at a time and in any order."""
-        starts = offsets_of(np.array(sizes))
-        bits = bytearray(int(starts[-1]))
-        for shard, content in shards:
-            bits[starts[shard] : starts[shard + 1]] = content
-        return cls(bits, starts)
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """For each key the middle of the range of counts at its level, or 0 if it is absent."""
-        return counts_at(self.levels(keys))
-
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The level of each key, or 0 if it is absent. Keys are probed by their leading bits, to stay in few pages."""
-        order, levels = np.argsort((keys >> 56).astype(np.uint8), kind="stable"), np.empty(len(keys), np.uint8)
-        for part in np.array_split(order, len(keys) // _KEYS_AT_ONCE + 1):
-            levels[part] = self._probe(keys.take(part))
-        return levels
-
-    def _probe(self, keys: np.ndarray) -> np.ndarray:
-        # Mapped bits need not start at a multiple of eight, and NumPy gathers misaligned integers far more slowly.
-        words, starts = np.frombuffer(self.bits, "V8"), self.starts // 8
-        shards, keys = shard_of(keys, len(starts) - 1), _fingerprints(keys)
-        homes = starts[shards] + _first_word(keys, np.diff(starts).astype(np.uint64)[shards])
-        levels, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))
-        for level in range(_LEVELS):
-            patterns = _pattern(keys, level)
-            present = np.flatnonzero(words.take(homes + level).view(np.uint64) & patterns == patterns)
-            if not len(present):
-                break
-            keys, homes, rising = keys[present], homes[present], rising[present]
-            levels[rising] = level + 1
-        return levels
+def probe_shard(bits: bytes, keys: np.ndarray) -> np.ndarray:
+    """The level of each of a shard's `keys`, or of their fingerprints, or 0 if it is absent."""
+    words, parts = np.frombuffer(bits, np.uint64), np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1)
+    return np.concatenate([_levels(words, _fingerprints(part)) for part in parts])
+
+
+def _levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    homes = _first_word(keys, np.uint64(len(words)))
+    levels, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    for level in range(_LEVELS):
+        patterns = _pattern(keys, level)
+        present = np.flatnonzero(words.take(homes + level) & patterns == patterns)
+        if not len(present):
+            break
+        keys, homes, rising = keys[present], homes[present], rising[present]
+        levels[rising] = level + 1
+    return levels
 
 
 def _fingerprints(keys: np.ndarray) -> np.ndarray:

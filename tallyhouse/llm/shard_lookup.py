@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.log_bloom import LogFrequencyFilter, address_of, counts_at
+from tallyhouse.llm.log_bloom import address_of, counts_at, probe_shard
 from tallyhouse.llm.ngram_counts import NGramCounts, NGrams, ngrams
 from tallyhouse.llm.support.columns import restored, set_aside, whole_text
 from tallyhouse.llm.support.execution import spread, stage, with_computed
@@ -92,8 +92,8 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, shard_count: int) -> Ite
 
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    bits, (asked, lengths) = shard["bits"][0].as_py(), unpack(questions["fingerprints"], _FINGERPRINT)
-    levels = LogFrequencyFilter.of([len(bits)], [(0, bits)]).levels(asked.astype(np.uint64))
+    asked, lengths = unpack(questions["fingerprints"], _FINGERPRINT)
+    levels = probe_shard(shard["bits"][0].as_py(), asked)
     return questions.select(["block", "run", "shard"]).append_column("levels", pack(levels, lengths))
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.language_model import score_against_baseline, score_texts
-from tallyhouse.llm.log_bloom import LogFrequencyFilter, build_shard, shard_of
+from tallyhouse.llm.log_bloom import build_shard, counts_at, probe_shard, shard_of
 from tallyhouse.llm.ngram_counts import count_ngrams, ngrams
 from tallyhouse.llm.queries import language_model_scores
 from tallyhouse.llm.shard_lookup import score_at_shards
@@ -34,6 +34,12 @@ def quantised(count):
     return (3 * 2 ** (count.bit_length() - 1) - 1) / 2 if count else 0
 
 
+def filter_counts(parts, keys):
+    """What the shards `parts` of a filter say of each key."""
+    levels = np.array([probe_shard(bits, keys) for bits in parts])
+    return counts_at(levels[shard_of(keys, len(parts)), np.arange(len(keys))])
+
+
 class BruteForce:
     def __init__(self, texts):
         self.texts = len(texts)
@@ -74,9 +80,8 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     keys, absent = random.integers(2**64, size=(2, 50_000), dtype=np.uint64)
     counts, shards = random.zipf(1.7, len(keys)), shard_of(keys, 3)
     parts = [build_shard(keys[shards == shard], counts[shards == shard]) for shard in range(3)]
-    bloom = LogFrequencyFilter.of(list(map(len, parts)), enumerate(parts))
-    errors = bloom.counts(keys) - [quantised(count) for count in counts.tolist()]
-    assert errors.min() == 0 and np.mean(errors > 0) < 0.03 and np.mean(bloom.counts(absent) > 0) < 0.03
+    errors = filter_counts(parts, keys) - [quantised(count) for count in counts.tolist()]
+    assert errors.min() == 0 and np.mean(errors > 0) < 0.03 and np.mean(filter_counts(parts, absent) > 0) < 0.03
 
 
 def test_scores_are_those_of_exact_quantised_counts_but_for_false_positives(spark, training, counts):
@@ -104,11 +109,10 @@ def test_answers_find_their_texts_through_many_blocks_runs_and_lanes(spark, trai
     def total_counts(grams, found):
         return [pa.array(grams.sum_by_text(sum(found)))]
 
-    shards = sorted(counts.shards.select("shard", "bits").collect())
-    bloom = LogFrequencyFilter.of([len(bits) for _, bits in shards], shards)
+    parts = [bits for _, bits in sorted(counts.shards.select("shard", "bits").collect())]
     texts = training + training[:1] * 100
     all_grams = ngrams(pa.array([text or "" for text in texts]), counts.order)
-    (expected,) = total_counts(all_grams, map(bloom.counts, all_grams.keys))
+    (expected,) = total_counts(all_grams, [filter_counts(parts, keys) for keys in all_grams.keys])
     # With several files to a task, the rows are read back in other batches than they were written in.
     with tiny_batches(spark), settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
         docs = texts_frame(spark, texts).repartition(5)
