@@ -114,6 +114,11 @@ def test_each_further_rule_finds_its_secret(spark):
     assert list(examples) == [rule.kind for rule in DEFAULT_RULES[len(BASE_RULES) :]]
 
 
+def test_a_private_key_that_is_cut_off_ends_before_the_prose_after_it(spark):
+    key = "-----BEGIN PRIVATE KEY-----" + ("\n" + "bWFkZSB1cA" * 6) * 5000
+    assert spans_by_id(scan_secrets(texts_frame(spark, [f"{key}\nand so on"]))) == [(0, [("private_key", 0, len(key))])]
+
+
 def test_only_candidates_are_searched_unless_a_rule_has_no_trigram(spark, monkeypatch):
     random, searched, matches = Random(2), [], operator._matches
     texts = [prose(random, 50) for _ in range(200)] + [ACCESS, "token", "tok ken"]
