@@ -1,6 +1,6 @@
 """Viewers' sessions of continuous voting, kept up to date however late a vote arrives."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import seconds, slot_of
@@ -35,16 +35,23 @@ def stream_viewer_sessions(
     """Keep and return each viewer's sessions, which end at a pause of more than `gap_seconds`.
 
     No session is ever final: a late vote extends one, or joins two. So a micro-batch only appends its own
-    stretches of activity, and rewrites nothing.
+    stretches of activity, and rewrites nothing. Stored stretches cannot be taken apart, so a store's gap may be
+    widened but not narrowed.
     """
     store = Store(spark, store_dir)
+    if gap_seconds < (stored_gap := store.notes.get("gap_seconds", gap_seconds)):
+        raise ValueError(f"{store.path} holds sessions with pauses of up to {stored_gap} seconds; use a new store")
+    store.notes["gap_seconds"] = gap_seconds
 
     def write_batch(arrived: DataFrame) -> None:
         seen = keys_in_use(store.read_during(SEEN_BALLOTS, Times.of(arrived, "votedate")), arrived, BALLOT_KEY)
         ballots = arrived.join(stage(seen).withColumn("seen", F.lit(True)), list(BALLOT_KEY), "left")
+        spans = ballots.selectExpr(
+            "viewerid", "votedate first_vote", "votedate last_vote", "count vote_rows", "bigint(seen is null) ballots"
+        )
         store.write(
             Append(SEEN_BALLOTS, ballots.where(F.col("seen").isNull())),
-            Append(STRETCHES, _merge(_pieces(ballots, gap_seconds), gap_seconds)),
+            Append(STRETCHES, _merge(spans, gap_seconds)),
         )
 
     votes = Source(spark, source_dir).stream(VOTES, pace.batch_bytes).select(*BALLOT_KEY)
@@ -52,36 +59,29 @@ def stream_viewer_sessions(
     return _merge(store.read_or_empty(STRETCHES), gap_seconds)
 
 
-def _pieces(ballots: DataFrame, gap_seconds: int) -> DataFrame:
-    """Fold ballots by time slots as long as the gap, within which no session can end.
+def _merge(spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """Join each viewer's spans that overlap or lie within the gap of one another.
 
-    That leaves even a robot with no more pieces than the calendar has slots.
+    Spans that start in one time slot as long as the gap are of one session, and are folded where they are read. That
+    leaves even a robot with no more rows to sort than the calendar has slots, after any number of micro-batches.
     """
-    return (
-        ballots.groupBy("viewerid", slot_of(F.col("votedate"), gap_seconds).alias("slot"))
-        .agg(
-            F.min("votedate").alias("first_vote"),
-            F.max("votedate").alias("last_vote"),
-            F.sum("count").alias("vote_rows"),
-            F.count_if(F.col("seen").isNull()).alias("ballots"),
-        )
-        .drop("slot")
-    )
-
-
-def _merge(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join each viewer's spans that overlap or lie within the gap of one another."""
+    pieces = _fold(spans, slot_of(F.col("first_vote"), gap_seconds))
     timeline = Window.partitionBy("viewerid").orderBy("first_vote")
     active_until = F.max("last_vote").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    marked = pieces.withColumn("after_pause", F.col("first_vote") - active_until > seconds(gap_seconds))
+    return _fold(marked, F.count_if("after_pause").over(timeline))
+
+
+def _fold(spans: DataFrame, group: Column) -> DataFrame:
+    """One span for each viewer and `group`."""
     return (
-        spans.withColumn("after_pause", F.col("first_vote") - active_until > seconds(gap_seconds))
-        .withColumn("session", F.count_if("after_pause").over(timeline))
-        .groupBy("viewerid", "session")
+        spans.withColumn("group", group)
+        .groupBy("viewerid", "group")
         .agg(
             F.min("first_vote").alias("first_vote"),
             F.max("last_vote").alias("last_vote"),
             F.sum("vote_rows").alias("vote_rows"),
             F.sum("ballots").alias("ballots"),
         )
-        .drop("session")
+        .drop("group")
     )

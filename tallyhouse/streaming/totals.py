@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import AMOUNT, TARIFF_BY_PERIOD, Tariff, amount, unit_price
-from tallyhouse.operators.merges import add_up
+from tallyhouse.operators.merges import add_up, upsert
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.operators.relational import present
 from tallyhouse.operators.table_changes import RowsByKey, upsert_into
@@ -23,7 +23,7 @@ from tallyhouse.schema.source import AGEGROUP, AUDIENCE, EDITION, VIEWERCATEGORY
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
-from tallyhouse.sources.store import Append, Replace, Store, partitions_of
+from tallyhouse.sources.store import Append, Replace, Store, in_partitions, partitions_of
 from tallyhouse.streaming.runner import CATCH_UP, Pace, last_batch, run_stream
 
 STANDINGS = Table(
@@ -109,7 +109,8 @@ def stream_leaderboard(
 ) -> DataFrame:
     """Keep and return each edition's leading participants by points. Ties go to the lower name.
 
-    Everyone's points are kept, so a participant can leave the board and come back.
+    Everyone's points are kept, so a participant can leave the board and come back. A micro-batch ranks only the board
+    and the participants it has votes for. Starting with another number of `places` draws all boards anew.
     """
     source, store = Source(spark, source_dir), Store(spark, store_dir)
     totals = (
@@ -119,15 +120,38 @@ def stream_leaderboard(
         .agg(F.sum("vote").alias("points"), F.count("*").alias("total_votes"))
     )
 
-    def write_batch(changed: DataFrame) -> None:
-        store.write(upsert_into(store, STANDINGS, of_known_participants(changed, source)))
-        leaders = top_per_group(store.read(STANDINGS), ["edition_year"], [F.desc("points"), "partname"], places)
-        store.write(Replace(LEADERBOARD, leaders, partitions_of(LEADERBOARD, changed)))
+    def leaders(standings: DataFrame) -> DataFrame:
+        return top_per_group(standings, ["edition_year"], [F.desc("points"), "partname"], places)
 
+    def write_batch(updated: DataFrame) -> None:
+        changed = stage(of_known_participants(updated, source))
+        store.write(upsert_into(store, STANDINGS, changed))
+        store.write(Replace(LEADERBOARD, leaders(_contenders(store, changed)), partitions_of(LEADERBOARD, changed)))
+
+    if store.has(STANDINGS) and store.notes.get("places") != places:
+        store.commit(Replace(LEADERBOARD, leaders(store.read(STANDINGS))), places=places)
+    store.notes["places"] = places
     run_stream(LEADERBOARD.name, totals, store, write_batch, pace)
     return store.read_or_empty(LEADERBOARD)
 
 
+def _contenders(store: Store, changed: DataFrame) -> DataFrame:
+    """The standings of everyone who can be on a board now that some have `changed`.
+
+    Whoever was off the board and is unchanged still trails all who were on it, unless a negative score has set one of
+    those back. Only then are all standings of that edition read.
+    """
+    if not store.has(LEADERBOARD):
+        return changed
+    board, key = store.read(LEADERBOARD).select(STANDINGS.columns), list(STANDINGS.key)
+    contenders = upsert(board, changed, key)
+    both = changed.join(board.select(*key, F.col("points").alias("points_before")), key)
+    if editions := partitions_of(STANDINGS, both.where(F.col("points") < F.col("points_before"))):
+        reopened = in_partitions(STANDINGS, editions)
+        return contenders.where(~reopened).unionByName(store.read(STANDINGS).where(reopened))
+    return contenders
+
+
 def stream_county_income(
     spark: SparkSession,
     source_dir: str,
