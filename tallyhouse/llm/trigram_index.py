@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.support.columns import single_bit, whole_text
+from tallyhouse.llm.support.columns import single_bit, using, whole_text
 from tallyhouse.llm.support.execution import stage
 from tallyhouse.llm.trigram_queries import TrigramQuery
 from tallyhouse.operators.nesting import map_of
@@ -19,6 +19,9 @@ from tallyhouse.operators.nesting import map_of
 _SLICES = r"(?s)(?=(.{3,1026})).{1,1024}"
 _TRIGRAMS = r"(?s)(?=(...))."
 
+# Looking for each of a few trigrams gives the same postings as cutting out all of them, for less work.
+_FEW_TRIGRAMS = 256
+
 
 @dataclass(frozen=True)
 class TrigramIndex:
@@ -62,13 +65,8 @@ def build_trigram_index(docs: DataFrame, only: Collection[str] | None = None) ->
     Texts that are null or shorter than three characters have no postings. Rows and ids may repeat or be null, other
     columns are ignored, and an empty table gives an empty index.
     """
-    slices = F.explode(F.regexp_extract_all(whole_text(), F.lit(_SLICES))).alias("slice")
-    trigrams = F.regexp_extract_all(F.lower("slice"), F.lit(_TRIGRAMS))
-    held = docs.select(document_number().alias("doc_no"), "text").select("doc_no", slices)
-    held = held.select("doc_no", F.explode_outer(trigrams).alias("trigram"))
-    wanted = F.col("trigram").isNotNull() if only is None else F.col("trigram").isin(sorted(only))
     postings = (
-        held.where(wanted)
+        _trigrams_held(docs.select(document_number().alias("doc_no"), "text"), only)
         .groupBy("trigram", F.shiftright("doc_no", 6).alias("block"))
         .agg(F.bit_or(single_bit(F.pmod("doc_no", F.lit(64)))).alias("bitmap"))
     )
@@ -76,6 +74,19 @@ def build_trigram_index(docs: DataFrame, only: Collection[str] | None = None) ->
     return TrigramIndex(stage(postings.sortWithinPartitions("trigram")), None if only is None else frozenset(only))
 
 
+def _trigrams_held(texts: DataFrame, only: Collection[str] | None) -> DataFrame:
+    """Each `doc_no` at least once with every `trigram` to be indexed that its text holds."""
+    if only is not None and len(only) <= _FEW_TRIGRAMS:
+        few = F.lit(sorted(only)).cast("array<string>")
+        found = using(F.lower(whole_text()), lambda text: F.filter(few, lambda trigram: text.contains(trigram)))
+        held = texts.select("doc_no", F.explode_outer(found).alias("trigram"))
+    else:
+        slices = texts.select("doc_no", F.explode(F.regexp_extract_all(whole_text(), F.lit(_SLICES))).alias("slice"))
+        trigrams = F.regexp_extract_all(F.lower("slice"), F.lit(_TRIGRAMS))
+        held = slices.select("doc_no", F.explode_outer(trigrams).alias("trigram"))
+    return held.where(F.col("trigram").isNotNull() if only is None else F.col("trigram").isin(sorted(only)))
+
+
 @dataclass(frozen=True, eq=False)
 class _Bitmap:
     """A column of bits under the set operators."""

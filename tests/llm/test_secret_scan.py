@@ -143,6 +143,17 @@ def test_a_whole_index_serves_rules_that_come_later_and_a_partial_one_loses_noth
         assert spans_by_id(scan_secrets(docs, rules, each)) == [(0, first), (1, []), (2, [("maybe", 1, 2)]), (3, [])]
 
 
+@pytest.mark.parametrize("size", [0, 20, 400])
+def test_a_partial_index_of_any_size_has_exactly_the_postings_of_its_trigrams(spark, size):
+    random = Random(3)
+    texts = ["".join(random.choices("abcDEF É\n🎤", k=length)) for length in (0, 2, 3, 50, 400, 3000)]
+    held = {(text.lower()[at : at + 3], n) for n, text in enumerate(texts) for at in range(len(text) - 2)}
+    only = random.sample(sorted({trigram for trigram, _ in held}), size)
+    index = build_trigram_index(texts_frame(spark, [*texts, None]), only)
+    postings = {(row.trigram, n) for row in index.postings.collect() for n in range(64) if row.bitmap >> n & 1}
+    assert postings == {posting for posting in held if posting[0] in only}
+
+
 def test_the_sample_documents_equal_a_plain_search_without_python_workers(spark, larger_source, monkeypatch):
     plans, stage, expected = [], staging.stage, []
     for row in table(larger_source, "documents"):
