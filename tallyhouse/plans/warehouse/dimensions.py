@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.constraints import type_violations
 from tallyhouse.operators.merges import upsert
 from tallyhouse.operators.relational import union_all
+from tallyhouse.operators.table_changes import RowsByKey
 from tallyhouse.schema.source import AGEGROUP, COUNTY, EDITION, VIEWERCATEGORY
 from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import (
@@ -48,8 +49,13 @@ def lookup_change(warehouse: Store, origin: Table, members: DataFrame) -> Replac
     return Replace(table, upsert(warehouse.read(table), members, table.key) if warehouse.has(table) else members)
 
 
-def place_participants(warehouse: Store, participants: DataFrame, county: DataFrame) -> None:
-    """Write the county and participant dimensions for all `participants`. A county name that stays keeps its key."""
+def place_participants(
+    warehouse: Store, participants: DataFrame, county: DataFrame, changed: DataFrame | None = None
+) -> None:
+    """Write the county and participant dimensions for all `participants`. A county name that stays keeps its key.
+
+    If just those named in `changed` have come, moved or gone, no other buckets of participants are rewritten.
+    """
     counties = county_dimension(participants, county)
     if warehouse.has(DIM_COUNTY):
         known = warehouse.read(DIM_COUNTY)
@@ -58,7 +64,12 @@ def place_participants(warehouse: Store, participants: DataFrame, county: DataFr
         counties = known.join(counties, "countyname", "left_semi").unionByName(added)
     warehouse.write(Replace(DIM_COUNTY, counties))
     keyed = participant_dimension(participants.toDF(*DIM_PARTICIPANT.columns), county, warehouse.read(DIM_COUNTY))
-    warehouse.write(Replace(DIM_PARTICIPANT, keyed))
+    if changed is None:
+        warehouse.write(Replace(DIM_PARTICIPANT, keyed))
+    else:
+        names = changed.select(F.col("partname").alias("participantname"))
+        theirs = keyed.join(names, "participantname", "left_semi")
+        warehouse.write(RowsByKey(warehouse, DIM_PARTICIPANT, names).replaced_by(theirs))
 
 
 def long_names(warehouse: Store) -> Replace:

@@ -38,6 +38,7 @@ DIM_PARTICIPANT = Table(
     (Field("participantname", "string", max_length=100), Field("countyid", "bigint")),
     key=("participantname",),
     foreign_keys=(ForeignKey("countyid", DIM_COUNTY, "unknown_county"),),
+    hashed_by="participantname",
 )
 
 FACT_VOTES = Table(
@@ -147,7 +148,9 @@ COUNTED_KEYS = Table("counted_keys", (*map(VOTES.field, VOTES.key), MERGED), key
 # as the source last gave it, so a correction made in the warehouse lasts until the source itself changes.
 SOURCE_DIGEST = Field("source_digest", "bigint")
 COUNTED_COUNTY = Table("counted_county", COUNTY.fields, key=COUNTY.key)
-COUNTED_PARTICIPANTS = Table("counted_participants", (*PARTICIPANTS.fields, SOURCE_DIGEST), key=PARTICIPANTS.key)
+COUNTED_PARTICIPANTS = Table(
+    "counted_participants", (*PARTICIPANTS.fields, SOURCE_DIGEST), key=PARTICIPANTS.key, hashed_by="partname"
+)
 COUNTED_VIEWERS = Table(
     "counted_viewers", (*VIEWERS.fields, SOURCE_DIGEST), key=VIEWERS.key, hashed_by="viewerid", buckets=4
 )

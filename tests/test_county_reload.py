@@ -7,17 +7,19 @@ from tallyhouse.plans.warehouse.build import rebuild
 from tallyhouse.plans.warehouse.county_reload import dim_county, dim_participant_build, warehouse_county_rekey
 from tallyhouse.schema.warehouse import (
     COUNTED_KEYS,
+    COUNTED_PARTICIPANTS,
     COUNTY_KEY_MAP,
     DIM_COUNTY,
+    DIM_PARTICIPANT,
     FACT_VOTES,
     FACTS,
     LONG_NAMES,
     VOTE_TALLIES,
 )
 from tallyhouse.sources.extracts import Source
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import BUCKETS_SETTING, Store
 from tests.support.samples import at, fed_vote, odd_contest, small_contest
-from tests.support.tables import add_file, assert_rows
+from tests.support.tables import add_file, assert_rows, settings
 from tests.support.warehouses import contents, corrupt, stopped
 
 SMALL = small_contest()
@@ -61,6 +63,24 @@ def test_the_facts_follow_participants_whom_the_source_adds_moves_and_drops(spar
     assert contents(spark, store_dir) == original
 
 
+def test_moving_one_participant_rewrites_one_bucket_of_each_table(spark, make_source, store_dir):
+    names = [f"act {number}" for number in range(40)]
+    crowd = {
+        "participants": [(name, 1) for name in names],
+        "votes": [(1, NOON, "Web", 1, 2023, name) for name in names],
+        "participant_feed": [(1, NOON, "act 7", 2)],
+    }
+    source = make_source(**small_contest(**crowd))
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        before = rebuild(Source(spark, source), store_dir)
+    JOBS["warehouse_county_correction"](spark, source, store_dir)
+    after = Store(spark, store_dir)
+    for table in (COUNTED_PARTICIPANTS, DIM_PARTICIPANT, *FACTS):
+        assert len(set(before.folders(table)) & set(after.folders(table))) == 4
+    assert_rows(after.read(DIM_COUNTY), [(1, "Dublin"), (2, "Cork")])
+    assert_rows(after.read(DIM_PARTICIPANT), [(name, 2 if name == "act 7" else 1) for name in names])
+
+
 def test_merged_counties_share_a_key_and_the_map_is_kept(spark, make_source, tmp_path, store_dir, monkeypatch):
     warehouse = rebuild(Source(spark, make_source(**SMALL)), store_dir)
     before = contents(spark, store_dir)
