@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import slot_of
@@ -77,14 +77,18 @@ def upsert_into(store: Store, table: Table, rows: DataFrame) -> Replace | Rewrit
     return RowsByKey(store, table, rows, table.key).replaced_by(rows)
 
 
+def version_in(versions: Table) -> Column:
+    """What orders the records of one key: the columns that the table `versions` has after its key."""
+    return F.struct(*versions.columns[len(versions.key) :])
+
+
 def unsuperseded(store: Store, versions: Table, records: DataFrame) -> tuple[DataFrame, Replace | Rewrite]:
     """Each key's last record, unless the store has seen a later one, and the change that notes their versions.
 
-    The table `versions` has the key and then the columns that order a key's records. Publish the change together with
-    the records' effects, and no older record can undo them, however late or often it arrives. A record without a key is
-    passed over.
+    Publish the change together with the records' effects, and no older record can undo them, however late or often it
+    arrives. A record without a key is passed over.
     """
-    key, version = list(versions.key), F.struct(*(name for name in versions.columns if name not in versions.key))
+    key, version = list(versions.key), version_in(versions)
     latest = stage(last_per_key(records.where(present(*key)), key, versions.columns))
     if store.has(versions):
         seen = RowsByKey(store, versions, latest, key).rows.select(*key, version.alias("_seen"))

@@ -21,7 +21,8 @@ _BODY_COLUMNS = [field.name for field in _BODY_FIELDS]
 def viewers_insert(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:
     """Register the feed's new viewers, and return every record's fields and outcome.
 
-    An omitted field takes its declared default, while one that is given as null stays null.
+    An omitted field takes its declared default, while one that is given as null stays null. The store remembers which
+    record registered a viewer, so that no older one replaces it in an upsert.
     """
     source = Source(spark, source_dir)
     store = Store(spark, store_dir, base=source)
@@ -29,7 +30,7 @@ def viewers_insert(spark: SparkSession, source_dir: str, store_dir: str | None =
     accepted = stage(first_new_rows(judged, VIEWERS, store.read(VIEWERS)))
     outcomes = with_outcome(judged, accepted)
     write_feed(store, VIEWERS, VIEWER_FEED, accepted, outcomes.where(F.col("outcome") != "accepted"))
-    store.publish()
+    store.commit(upsert_into(store, VIEWER_VERSIONS, accepted))
     return outcomes.select("feed_id", *VIEWERS.columns, "outcome")
 
 

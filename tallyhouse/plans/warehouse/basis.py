@@ -9,8 +9,9 @@ of them needs the source again.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.table_changes import version_in
 from tallyhouse.plans.warehouse.dimensions import LOOKUPS
-from tallyhouse.schema.source import PARTICIPANTS, VIEWERS
+from tallyhouse.schema.source import PARTICIPANTS, VERSIONS_OF, VIEWERS
 from tallyhouse.schema.spec import Table
 from tallyhouse.schema.warehouse import COUNTED_PARTICIPANTS, COUNTED_VIEWERS, SOURCE_DIGEST
 from tallyhouse.sources.extracts import Source
@@ -39,6 +40,20 @@ def digested(table: Table, rows: DataFrame) -> DataFrame:
     return rows.select(*table.columns, digest.alias(SOURCE_DIGEST.name))
 
 
-def changed_in_source(warehouse: Store, table: Table, rows: DataFrame) -> DataFrame:
-    """Those of the source's viewers or participants that it has added or changed since the warehouse last saw them."""
-    return digested(table, rows).join(warehouse.read(MEMBERS[table]), [*table.key, SOURCE_DIGEST.name], "left_anti")
+def changed_in_source(source: Source, warehouse: Store, table: Table, rows: DataFrame) -> DataFrame:
+    """Those `rows` of the source's viewers or participants that it has added or changed since the warehouse saw them.
+
+    Feeds may reach the two in different orders. So where each has applied a different record for a row, the later
+    record decides, whether or not the source's row has changed.
+    """
+    key, versions = list(table.key), VERSIONS_OF[table]
+    given, counted = digested(table, rows), warehouse.read(MEMBERS[table])
+    changed = given.join(counted, [*key, SOURCE_DIGEST.name], "left_anti")
+    if not (source.store.has(versions) and warehouse.has(versions)):
+        return changed
+
+    theirs = source.read(versions).select(*key, version_in(versions).alias("theirs"))
+    ours = warehouse.read(versions).select(*key, version_in(versions).alias("ours"))
+    disputed = theirs.join(ours, key).where("theirs != ours").join(counted, key, "left_semi")
+    ahead = given.join(disputed.where("theirs > ours"), key, "left_semi")
+    return changed.join(disputed, key, "left_anti").unionByName(ahead)

@@ -66,18 +66,19 @@ def rebuild(
     facts = {*facts, *filter(warehouse.has, FACTS)}
     for table in (*DIMENSIONS, *VERSION_TABLES, COUNTED_COUNTY, SOURCE_COUNTY, COUNTY_KEY_MAP, CHANGED_TOTALS):
         warehouse.drop(table)
-    forget_source(warehouse, *SOURCE_TABLES, ANNULLED_VOTES)
+    forget_source(warehouse, *SOURCE_TABLES, *VERSION_TABLES, ANNULLED_VOTES)
     source_store = FileSystem(spark, source.path).absolute(source.path) if source.store.has(VOTES) else None
     warehouse.notes.update(build=uuid4().hex, source_store=source_store)
     if tariff is not None:
         warehouse.notes["tariff"] = tariff_to_json(tariff)
 
     # Noted before they are read: a file that arrives in between is then looked at twice, and not missed.
-    followed = [*LOOKUPS, *MEMBERS, ANNULLED_VOTES, *([VOTES] if votes is None else [])]
+    followed = [*LOOKUPS, *MEMBERS, *VERSION_TABLES, ANNULLED_VOTES, *([VOTES] if votes is None else [])]
     basis = [change for table in followed for change in note_as_read(source, warehouse, table)]
     votes = (source.read(VOTES) if votes is None else votes).withColumn(MERGED.name, F.lit(False))
     basis += [Replace(VOTE_TALLIES, tally(votes)), Replace(COUNTED_KEYS, votes)]
     basis += [Replace(copy, digested(table, source.read(table))) for table, copy in MEMBERS.items()]
+    basis += [Replace(table, source.read(table)) for table in filter(source.store.has, VERSION_TABLES)]
     _write_star(source, warehouse, facts, votes, *basis)
     warehouse.publish()
     return warehouse

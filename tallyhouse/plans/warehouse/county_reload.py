@@ -13,7 +13,7 @@ from tallyhouse.plans.warehouse.build import open_for_changes, with_county_name
 from tallyhouse.plans.warehouse.corrections import totals_by_county
 from tallyhouse.plans.warehouse.dimensions import long_names, place_participants
 from tallyhouse.plans.warehouse.revision import Revision
-from tallyhouse.schema.source import COUNTY, PARTICIPANTS
+from tallyhouse.schema.source import COUNTY, PARTICIPANT_VERSIONS, PARTICIPANTS
 from tallyhouse.schema.warehouse import (
     COUNTED_PARTICIPANTS,
     DIM_COUNTY,
@@ -60,10 +60,11 @@ def reload_dimensions(source: Source, warehouse_dir: str | None) -> Store:
         return warehouse
 
     listed_before = warehouse.read(COUNTED_PARTICIPANTS).where(present(SOURCE_DIGEST.name))
-    changed, dropped = stage_all(
-        [changed_in_source(warehouse, PARTICIPANTS, participants), listed_before.join(participants, "partname", "anti")]
-    )
+    changed = changed_in_source(source, warehouse, PARTICIPANTS, participants)
+    changed, dropped = stage_all([changed, listed_before.join(participants, "partname", "left_anti")])
     revision = Revision(warehouse)
+    if source.store.has(PARTICIPANT_VERSIONS):
+        revision.note_versions(PARTICIPANT_VERSIONS, source.read(PARTICIPANT_VERSIONS))
     if not changed.isEmpty():
         revision.move_participants(changed)
     if not dropped.isEmpty():

@@ -152,4 +152,5 @@ PARTICIPANT_VERSIONS = Table(
     hashed_by="partname",
 )
 
-VERSION_TABLES = (VIEWER_VERSIONS, PARTICIPANT_VERSIONS)
+VERSIONS_OF = {VIEWERS: VIEWER_VERSIONS, PARTICIPANTS: PARTICIPANT_VERSIONS}
+VERSION_TABLES = tuple(VERSIONS_OF.values())

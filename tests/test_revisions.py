@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.definitions import sql_definitions
 from tallyhouse.functions.pricing import Rate
 from tallyhouse.jobs import JOBS
-from tallyhouse.plans.warehouse.basis import digested
+from tallyhouse.plans.warehouse.basis import changed_in_source, digested
 from tallyhouse.plans.warehouse.build import fact_votes_build, rebuild
 from tallyhouse.plans.warehouse.corrections import (
     fact_votes_reprice,
@@ -20,10 +20,10 @@ from tallyhouse.plans.warehouse.corrections import (
 from tallyhouse.plans.warehouse.deliveries import incremental_refresh
 from tallyhouse.plans.warehouse.incremental import fact_votes_incremental_merge
 from tallyhouse.plans.warehouse.revision import Revision
-from tallyhouse.schema.source import PARTICIPANTS, VIEWER_FEED, VOTE_FEED, VOTES
-from tallyhouse.schema.warehouse import COUNTED_KEYS, FACT_VOTES, FACTS, VOTE_TALLIES
+from tallyhouse.schema.source import PARTICIPANTS, VIEWER_FEED, VIEWER_VERSIONS, VIEWERS, VOTE_FEED, VOTES
+from tallyhouse.schema.warehouse import COUNTED_KEYS, COUNTED_VIEWERS, FACT_VOTES, FACTS, VOTE_TALLIES
 from tallyhouse.sources.extracts import Source
-from tallyhouse.sources.store import BUCKETS_SETTING, Store
+from tallyhouse.sources.store import BUCKETS_SETTING, Replace, Store
 from tests.support.samples import at, fed_vote, odd_contest, small_contest
 from tests.support.tables import add_file, assert_rows, bag_of, settings, sql_rows
 from tests.support.warehouses import contents, corrupt, restore, stopped
@@ -170,6 +170,41 @@ def test_an_older_feed_does_not_undo_a_newer_one(spark, make_source, store_dir,
     assert contents(spark, store_dir) == rebuilt(latest)
 
 
+def test_an_older_feed_does_not_undo_what_came_through_the_source(spark, make_source, tmp_path, store_dir, rebuilt):
+    def feeds(feed_id, county):
+        record = (feed_id, FED[1], 1, f'{{"age_group": 2, "county": {county}}}')
+        return make_source(**small_contest(participant_feed=[(feed_id, FED[1], "Ann", county)], viewer_feed=[record]))
+
+    older, newer, loaded = feeds(1, 2), feeds(2, 3), str(tmp_path / "loaded")
+    JOBS["source_load"](spark, newer, loaded)
+    JOBS["participant_county_backfill"](spark, newer, loaded)
+    rebuild(Source(spark, loaded), store_dir)
+    JOBS["viewers_upsert"](spark, newer, loaded)
+    for job in (fact_votes_incremental_merge, warehouse_county_correction, warehouse_viewer_restatement):
+        job(spark, older, store_dir)
+    latest = small_contest(participants=[("Ann", 3), ("Bo", 2)], viewers=[(1, 2, 3, 1), *SMALL["viewers"][1:]])
+    assert contents(spark, store_dir) == rebuilt(latest)
+
+
+def test_where_source_and_warehouse_applied_different_records_the_later_decides(spark):
+    # A viewer, their county in the source now, and their last record in the source and in the warehouse.
+    unchanged, behind, same_record = (1, 1, None, 5), (2, 2, 4, 5), (3, 1, 5, 5)
+    changed, ahead, changed_back, newcomer = (4, 2, None, 5), (5, 2, 6, 5), (6, 1, 6, 5), (7, 2, 4, 5)
+    rows = [unchanged, behind, same_record, changed, ahead, changed_back, newcomer]
+    cases = spark.createDataFrame(rows, "viewerid long, county long, theirs long, ours long")
+    viewers = cases.withColumns(dict.fromkeys(["age_group", "category"], F.lit(1).cast("long")))
+
+    def versions(column):
+        return Replace(VIEWER_VERSIONS, cases.select("viewerid", F.col(column).alias("feed_id")).dropna())
+
+    source, warehouse = Store(spark), Store(spark)
+    source.commit(versions("theirs"))
+    seen = viewers.where("viewerid < 7").withColumn("county", F.lit(1).cast("long"))
+    warehouse.commit(Replace(COUNTED_VIEWERS, digested(VIEWERS, seen)), versions("ours"))
+    found = changed_in_source(Source(spark, source.path), warehouse, VIEWERS, viewers)
+    assert_rows(found.select("viewerid", "county"), [row[:2] for row in (changed, ahead, changed_back, newcomer)])
+
+
 def test_restating_one_viewer_reads_and_rewrites_only_the_buckets_concerned(spark, make_source, store_dir, rebuilt):
     crowd = small_contest(
         participants=[(f"act {n}", 1) for n in range(40)],

@@ -166,3 +166,10 @@ def test_an_older_feed_does_not_undo_a_newer_one(spark, make_source, store_dir,
     for source in (older, newer, older):
         JOBS[name](spark, source, store_dir)
     assert_rows(Store(spark, store_dir).read(table), [row, *small_contest()[table.name][1:]])
+
+
+def test_an_older_record_does_not_undo_a_registration(spark, make_source, store_dir):
+    for name, feed_id in (("viewers_insert", 2), ("viewers_upsert", 1)):
+        record = (feed_id, SHOW, 9, f'{{"county": {feed_id}}}')
+        JOBS[name](spark, make_source(**small_contest(viewer_feed=[record])), store_dir)
+    assert_rows(Store(spark, store_dir).read(VIEWERS), [*small_contest()["viewers"], (9, None, 2, 1)])
