@@ -5,7 +5,7 @@ from tallyhouse.plans.analytics import audience, duels, estimates, rankings, sco
 from tallyhouse.plans.integrity import audit_sample, bursts, outliers, rings
 from tallyhouse.plans.loading import bulk, layout, lookup, participants, viewers, votes
 from tallyhouse.plans.models import following, habits, scores
-from tallyhouse.plans.quality import checks, overview, reconciliation, store_audits
+from tallyhouse.plans.quality import checks, fact_audit, overview, reconciliation, store_audits
 from tallyhouse.plans.reports import from_source, from_warehouse
 from tallyhouse.plans.serving import document_search, documents, extract, upkeep, wide_rows
 from tallyhouse.plans.warehouse import annulment, build, corrections, county_reload, deliveries, incremental, refresh
@@ -78,6 +78,7 @@ _ALL = (
     overview.constraint_report,
     reconciliation.warehouse_reconciliation,
     reconciliation.income_reconciliation,
+    fact_audit.fact_audit,
     store_audits.wide_row_drift,
     store_audits.document_drift,
     store_audits.document_link_audit,

@@ -68,9 +68,8 @@ def rebuild(
         warehouse.drop(table)
     forget_source(warehouse, *SOURCE_TABLES, *VERSION_TABLES, ANNULLED_VOTES)
     source_store = FileSystem(spark, source.path).absolute(source.path) if source.store.has(VOTES) else None
-    warehouse.notes.update(build=uuid4().hex, source_store=source_store)
-    if tariff is not None:
-        warehouse.notes["tariff"] = tariff_to_json(tariff)
+    warehouse.notes["source_store"] = source_store
+    _note_build(warehouse, tariff)
 
     # Noted before they are read: a file that arrives in between is then looked at twice, and not missed.
     followed = [*LOOKUPS, *MEMBERS, *VERSION_TABLES, ANNULLED_VOTES, *([VOTES] if votes is None else [])]
@@ -84,6 +83,19 @@ def rebuild(
     return warehouse
 
 
+def rebuild_facts(warehouse: Store, tariff: Tariff | None = None) -> Store:
+    """Replace all facts with a count of the warehouse's own tallies, reading neither the source nor the old facts.
+
+    Merged votes, corrections and county keys stay. The change feed cannot tell what this alters, so it starts again,
+    and the stores that follow it are next compared in full.
+    """
+    for table in (*FACTS, CHANGED_TOTALS):
+        warehouse.drop(table)
+    _note_build(warehouse, tariff)
+    _recount(warehouse, set(FACTS))
+    return warehouse
+
+
 def open_warehouse(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None, *facts: Table, years: Collection[int] | None = None
 ) -> Store:
@@ -119,18 +131,25 @@ def warehouse_build(
     warehouse_dir: str | None = None,
     tariff: Tariff | None = None,
     strict: bool = False,
+    from_tallies: bool = False,
 ) -> DataFrame:
     """Rebuild all five dimensions and three facts, and return each stored table's rows and votes.
 
     With `strict`, the job fails before any write if a vote would put a null into the main fact's key, or
     if a source table repeats a key, which would count votes twice.
+
+    A rebuild forgets the merged votes and corrections that the source lacks. With `from_tallies` they stay, as do the
+    dimensions: a stored warehouse's facts are counted again from its own tallies, even if their files are lost.
     """
     source = Source(spark, source_dir)
     if strict:
         check_required(spark, source_dir, strict=True)
         for table in SOURCE_TABLES:
             require_none(repeated_keys(source.read(table), table.key), f"{table.name} repeats a key")
-    warehouse = rebuild(source, warehouse_dir, FACTS, tariff)
+    if from_tallies:
+        warehouse = rebuild_facts(Store(spark, warehouse_dir), tariff)
+    else:
+        warehouse = rebuild(source, warehouse_dir, FACTS, tariff)
 
     def size(table: Table) -> DataFrame:
         votes = F.coalesce(F.sum("totalvotes"), F.lit(0)) if table in FACTS else F.lit(None).cast("bigint")
@@ -175,6 +194,12 @@ def fact_county_votes_build(spark: SparkSession, source_dir: str, warehouse_dir:
     )
 
 
+def _note_build(warehouse: Store, tariff: Tariff | None) -> None:
+    warehouse.notes["build"] = uuid4().hex
+    if tariff is not None:
+        warehouse.notes["tariff"] = tariff_to_json(tariff)
+
+
 def _write_star(source: Tables, warehouse: Store, facts: Collection[Table], votes: DataFrame, *others: Replace) -> None:
     """Write the dimensions and `facts`. The `others` are written beside the facts, which leave most cores idle."""
     steps = [

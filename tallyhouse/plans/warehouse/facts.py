@@ -83,6 +83,12 @@ def judge_groups(groups: DataFrame, fact: Table, warehouse: Store) -> DataFrame:
     return judged.join(warehouse.read(DIM_PARTICIPANT), "participantname").select(*fact.columns, FAULT)
 
 
+def sound_rows(counts: DataFrame, fact: Table, warehouse: Store) -> DataFrame:
+    """The rows that the result of `count_votes` gives a fact, without those for its quarantine."""
+    sound, _ = split_by_fault(judge_groups(groups_of(counts, fact), fact, warehouse))
+    return sound
+
+
 def priced(groups: DataFrame, warehouse: Store) -> DataFrame:
     """Set `voteincome` by the warehouse's tariff."""
     tariff = tariff_from_json(warehouse.notes["tariff"]) if "tariff" in warehouse.notes else TARIFF_BY_PERIOD
