@@ -4,7 +4,6 @@ The tokens of a text are its words, with A to Z in lower case, and then one end
 other than space and tab to carriage return. Tokens and n-grams are known by 64-bit hashes.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -20,14 +19,16 @@ from xxhash import xxh3_64_intdigest
 from tallyhouse.llm.log_bloom import address_of, build_shard, shard_of
 from tallyhouse.llm.support.arrays import scramble, split_words
 from tallyhouse.llm.support.columns import whole_text
-from tallyhouse.llm.support.execution import prepare_workers, stage
+from tallyhouse.llm.support.execution import in_own_tasks, prepare_workers, stage
 from tallyhouse.llm.support.packets import pack, runs_of, unpack
+from tallyhouse.llm.support.relay import Relay
 
 # No word holds a space, so none is mistaken for these.
 _START, _END = np.uint64(xxh3_64_intdigest(b" start")), np.uint64(xxh3_64_intdigest(b" end"))
 # An n-gram with its count in one batch. Tokens are counted exactly; of the others the filter needs only a fingerprint.
 _TOKEN = np.dtype([("key", np.uint64), ("count", np.uint32)])
 _LONGER = np.dtype([("key", np.uint32), ("count", np.uint32)])
+_PARTIAL_COUNTS = pa.schema({"shard": pa.int32(), "single": pa.bool_(), "packed": pa.binary()})
 _SHARD = "shard int, bits binary, tokens array<long>, counts array<long>"
 
 
@@ -87,31 +88,31 @@ def count_ngrams(docs: DataFrame, order: int = 3, shard_text_bytes: int = 2**22)
     shard_count = max(1, ceil((text_bytes or 0) / shard_text_bytes))
 
     # Each batch is counted before the shuffle, so the commonest n-gram travels once for each batch.
-    partial_counts = texts.mapInArrow(
-        partial(_count_batches, order=order, shard_count=shard_count), "shard int, single boolean, packed binary"
-    )
-    every_shard = spark.range(shard_count).select(F.col("id").cast("int"), F.lit(True), F.lit(b""))
-    by_shard = partial_counts.union(every_shard).repartitionById(shard_count, "shard").groupBy("shard")
-    shards = stage(by_shard.applyInArrow(_fill_shard, _SHARD))
+    relay, count = Relay(_PARTIAL_COUNTS, "shard", shard_count), partial(_count, order=order, shard_count=shard_count)
+    counted = texts.mapInArrow(lambda batches: (relay.bundled(count(batch)) for batch in batches), relay.bundle_type)
+    nothing = map(F.array, (F.col("id").cast("int"), F.lit(True), F.lit(b"")))
+    every_shard = spark.range(shard_count).select("id", *nothing)
+    by_shard = in_own_tasks(relay.forwarded(counted).union(every_shard), "route", shard_count)
+    shards = stage(by_shard.applyInArrow(lambda bundles: _fill_shard(relay.unbundled(bundles)), _SHARD))
     tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     totals = shards.agg(F.sum(tokens), F.sum(F.size("tokens"))).first()
     return NGramCounts(shards, shard_count, order, text_count, *totals)
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch], order: int, shard_count: int) -> Iterator[pa.RecordBatch]:
+def _count(batch: pa.RecordBatch, order: int, shard_count: int) -> pa.Table:
     def by_shard(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray, entry: np.dtype) -> pa.RecordBatch:
         reached, lengths = runs_of(shards)
         packed = pack(np.asarray(np.rec.fromarrays([keys.astype(entry["key"]), counts], entry)), lengths)
         single = np.full(len(reached), entry == _TOKEN)
         return pa.record_batch({"shard": reached.astype(np.int32), "single": single, "packed": packed})
 
-    for batch in batches:
-        tokens, *longer = ngrams(batch["text"], order).keys
-        keys, counts = np.unique(tokens, return_counts=True)
-        yield by_shard(shard_of(keys, shard_count), keys, counts, _TOKEN)
-        if longer:
-            addresses, counts = np.unique(address_of(np.concatenate(longer), shard_count), return_counts=True)
-            yield by_shard(addresses >> 32, addresses, counts, _LONGER)
+    tokens, *longer = ngrams(batch["text"], order).keys
+    keys, counts = np.unique(tokens, return_counts=True)
+    packets = [by_shard(shard_of(keys, shard_count), keys, counts, _TOKEN)]
+    if longer:
+        addresses, counts = np.unique(address_of(np.concatenate(longer), shard_count), return_counts=True)
+        packets.append(by_shard(addresses >> 32, addresses, counts, _LONGER))
+    return pa.Table.from_batches(packets)
 
 
 def _fill_shard(partial_counts: pa.Table) -> pa.Table:

@@ -6,7 +6,6 @@ back and the texts are shuffled once. However common an n-gram is, a run asks fo
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import pairwise
 from math import ceil
 
@@ -21,11 +20,13 @@ from tallyhouse.llm.ngram_counts import NGramCounts, NGrams, ngrams
 from tallyhouse.llm.support.columns import restored, set_aside, whole_text
 from tallyhouse.llm.support.execution import spread, stage, with_computed
 from tallyhouse.llm.support.packets import pack, runs_of, unpack
+from tallyhouse.llm.support.relay import Relay
 
 # Takes the n-grams of some texts, and a row for each order with the count that the filter gives for each of them.
 Scorer = Callable[[NGrams, np.ndarray], list[pa.Array]]
 
-_ROUTE = "block long, run long, shard int"
+_QUESTIONS = pa.schema({"lane": pa.int64(), "block": pa.int64(), "run": pa.int64(), "fingerprints": pa.binary()})
+_ANSWERS = pa.schema({"block": pa.int64(), "run": pa.int64(), "shard": pa.int32(), "levels": pa.binary()})
 _FINGERPRINT, _LEVEL = np.dtype(np.uint32), np.dtype(np.uint8)
 
 
@@ -40,22 +41,30 @@ def score_at_shards(
     order, shard_count, names = counts.order, counts.shard_count, StructType.fromDDL(columns).names
     rows = stage(_in_blocks(docs))
     texts = rows.select("block", "row_no", whole_text("given_text").alias("text"))
-    lanes = ceil((rows.agg(F.sum("size")).first()[0] or 1) / (shard_count * lane_text_bytes))
+    text_bytes, blocks = rows.agg(F.sum("size"), F.count_if(F.col("row_no") == F.col("block"))).first()
+    per_shard = ceil((text_bytes or 1) / (shard_count * lane_text_bytes))
+    out, back = Relay(_QUESTIONS, "lane", shard_count * per_shard), Relay(_ANSWERS, "block", blocks)
 
-    ask = partial(_ask, order=order, shard_count=shard_count)
-    questions = texts.mapInArrow(ask, f"{_ROUTE}, fingerprints binary")
-    questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
-    shards = counts.shards.select("shard", "bits", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
-    answers = _cogrouped(questions, shards, ["shard", "lane"], _answer, f"{_ROUTE}, levels binary")
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(out.bundled, _ask(batches, order, shard_count))
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        return pa.table(back.bundled(_answer(out.unbundled(asked), shard)))
 
     def score(block: pa.Table, answered: pa.Table) -> pa.Table:
         scored = [
             pa.table([run["row_no"], *_score_run(run, levels, scorer, order, shard_count)], ["row_no", *names])
-            for run, levels in _answered_runs(block, answered)
+            for run, levels in _answered_runs(block, back.unbundled(answered))
         ]
         return pa.concat_tables(scored)
 
-    scores = _cogrouped(texts, stage(answers), ["block"], score, f"row_no long, {columns}")
+    # A lane belongs to the shard of its number modulo the number of shards.
+    first_lane = F.pmod(F.xxhash64("block"), F.lit(per_shard)) * shard_count
+    lanes = F.sequence(F.col("shard").cast("long"), F.lit(shard_count * per_shard - 1), F.lit(shard_count))
+    questions = out.forwarded(texts.withColumn("first_lane", first_lane).mapInArrow(ask, out.bundle_type))
+    shards = counts.shards.select("shard", "bits", F.explode(lanes).alias("route"))
+    answers = stage(back.forwarded(_cogrouped(questions, shards, answer, back.bundle_type)))
+    scores = _cogrouped(texts.withColumnRenamed("block", "route"), answers, score, f"row_no long, {columns}")
     return rows.join(scores, "row_no").select(*restored(docs.drop(*names)), *names)
 
 
@@ -72,12 +81,13 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
 
 
 def _cogrouped(
-    left: DataFrame, right: DataFrame, key: list[str], combine: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    left: DataFrame, right: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
-    return spread(left, *key).groupBy(key).cogroup(spread(right, *key).groupBy(key)).applyInArrow(combine, schema)
+    left, right = (spread(side, "route").groupBy("route") for side in (left, right))
+    return left.cogroup(right).applyInArrow(combine, schema)
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, shard_count: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], order: int, shard_count: int) -> Iterator[pa.Table]:
     """A run is a stretch of consecutive rows of one block that were read together. It is named by its first row."""
     for batch in batches:
         blocks, numbers = batch["block"].to_numpy(), batch["row_no"].to_numpy()
@@ -86,15 +96,16 @@ def _ask(batches: Iterator[pa.RecordBatch], order: int, shard_count: int) -> Ite
             keys = np.concatenate(ngrams(batch["text"][start:end], order).keys)
             asked, _ = runs_of(np.sort(address_of(keys, shard_count)))
             shards, lengths = runs_of(asked >> 32)
-            route = {"block": blocks[start].repeat(len(shards)), "run": numbers[start].repeat(len(shards))}
-            fingerprints = pack(asked.astype(_FINGERPRINT), lengths)
-            yield pa.record_batch({**route, "shard": shards.astype(np.int32), "fingerprints": fingerprints})
+            lanes = shards.astype(np.int64) + batch["first_lane"][start].as_py()
+            sender = blocks[start].repeat(len(shards)), numbers[start].repeat(len(shards))
+            yield pa.table([lanes, *sender, pack(asked.astype(_FINGERPRINT), lengths)], schema=_QUESTIONS)
 
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
     asked, lengths = unpack(questions["fingerprints"], _FINGERPRINT)
     levels = probe_shard(shard["bits"][0].as_py(), asked)
-    return questions.select(["block", "run", "shard"]).append_column("levels", pack(levels, lengths))
+    answers = pa.repeat(shard["shard"][0], len(lengths)), pack(levels, lengths)
+    return pa.table([questions["block"], questions["run"], *answers], schema=_ANSWERS)
 
 
 def _answered_runs(block: pa.Table, answers: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:

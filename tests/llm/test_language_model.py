@@ -12,6 +12,7 @@ from tallyhouse.llm.log_bloom import build_shard, counts_at, probe_shard, shard_
 from tallyhouse.llm.ngram_counts import count_ngrams, ngrams
 from tallyhouse.llm.queries import language_model_scores
 from tallyhouse.llm.shard_lookup import score_at_shards
+from tallyhouse.llm.support import relay
 from tests.llm.samples import prose, table, texts_frame, tiny_batches, with_clashes
 from tests.support.tables import assert_rows, rows_of, settings
 
@@ -105,10 +106,18 @@ def test_odd_and_repeated_rows_keep_their_columns_and_score_alike(spark, trainin
     assert all(row.n_tokens == len(tokens_of(row.text)) and row.score < 0 for row in once.collect())
 
 
-def test_answers_find_their_texts_through_many_blocks_runs_and_lanes(spark, training, counts):
+def test_counts_that_take_several_shuffles_fill_the_same_shards(spark, training, counts, monkeypatch):
+    monkeypatch.setattr(relay, "FAN_OUT", 3)
+    relayed = count_ngrams(texts_frame(spark, training), shard_text_bytes=10_000)
+    assert relayed.shard_count > 3 and sorted(relayed.shards.collect()) == sorted(counts.shards.collect())
+
+
+@pytest.mark.parametrize("fan_out", [relay.FAN_OUT, 12])
+def test_answers_find_their_texts_through_many_blocks_runs_and_lanes(spark, training, counts, monkeypatch, fan_out):
     def total_counts(grams, found):
         return [pa.array(grams.sum_by_text(sum(found)))]
 
+    monkeypatch.setattr(relay, "FAN_OUT", fan_out)
     parts = [bits for _, bits in sorted(counts.shards.select("shard", "bits").collect())]
     texts = training + training[:1] * 100
     all_grams = ngrams(pa.array([text or "" for text in texts]), counts.order)
