@@ -24,6 +24,7 @@ from xxhash import xxh3_64_intdigest
 from tallyhouse.llm.support.arrays import as_lists, hash_strings, offsets_of, scramble
 from tallyhouse.llm.support.columns import whole_text
 from tallyhouse.llm.support.execution import in_own_tasks, prepare_workers, stage, stage_sparse
+from tallyhouse.llm.support.relay import Relay
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -59,9 +60,10 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int, group_windows
     hottest = crowded.orderBy(F.desc("count"), "key").limit(min(_MOST_HOT_PHRASES, 8 * max_words * groups))
     hot = spark.sparkContext.broadcast(np.sort(hottest.toArrow()["key"].to_numpy().view(np.uint64)))
 
-    dealt = texts.mapInArrow(partial(_deal, max_words=max_words, hot=hot, groups=groups), from_arrow_schema(_DEALT))
-    counted = in_own_tasks(dealt, "group", groups).applyInArrow(
-        lambda rows: pa.concat_tables(_count_group(rows, min_count)), from_arrow_schema(_COUNTED)
+    relay, deal = Relay(_DEALT, "group", groups), partial(_deal, max_words=max_words, hot=hot, groups=groups)
+    dealt = texts.mapInArrow(lambda batches: map(relay.bundled, deal(batches)), relay.bundle_type)
+    counted = in_own_tasks(relay.forwarded(dealt), "route", groups).applyInArrow(
+        lambda bundles: pa.concat_tables(_count_group(relay.unbundled(bundles), min_count)), from_arrow_schema(_COUNTED)
     )
     return stage(counted.select("lang", F.array_remove(F.split("phrase", " "), "").alias("words"), "count"))
 
@@ -113,17 +115,17 @@ def _sample(batches: Iterator[pa.RecordBatch], max_words: int, rate: float) -> I
             starts, keys = starts[longer], keys[longer]
 
 
-def _deal(batches: Iterator[pa.RecordBatch], max_words: int, hot: Broadcast, groups: int) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch], max_words: int, hot: Broadcast, groups: int) -> Iterator[pa.Table]:
     """Blocks of windows, by the number of their words that are hot, and last the task's counts of the hot phrases."""
     counted = _HOT_COUNTS.empty_table()
     for windows in _windows_by_language(batches, max_words):
-        starts = np.arange(len(windows.lengths))
+        starts, blocks = np.arange(len(windows.lengths)), []
         keys = windows.root.repeat(len(starts))
         added = [pa.table([[windows.lang], windows.root, [""], [len(starts)]], schema=_HOT_COUNTS)]
         for length in range(1, max_words + 1):
             keys = windows.extended(keys, starts, length)
             is_hot = _among(keys, hot.value)
-            yield _blocks(windows, starts[~is_hot], _group_of(keys[~is_hot], groups), length - 1)
+            blocks.append(_blocks(windows, starts[~is_hot], _group_of(keys[~is_hot], groups), length - 1))
 
             starts, keys = starts[is_hot], keys[is_hot]
             found = pa.table({"key": keys, "lines": windows.phrases(starts, np.full(len(starts), length))})
@@ -131,10 +133,11 @@ def _deal(batches: Iterator[pa.RecordBatch], max_words: int, hot: Broadcast, gro
             added.append(pa.table([pa.repeat(windows.lang, found.num_rows), *found.columns], schema=_HOT_COUNTS))
             longer = windows.lengths[starts] > length
             starts, keys = starts[longer], keys[longer]
+        yield pa.Table.from_batches(blocks)
         counted = _added_up(pa.concat_tables([counted, *added]))
     lang, keys, lines, counts = counted.columns
     targets = _group_of(keys.to_numpy(), groups).astype(np.int64)
-    yield from pa.table([lang, targets, pa.nulls(len(lang), pa.int32()), lines, counts], schema=_DEALT).to_batches()
+    yield pa.table([lang, targets, pa.nulls(len(lang), pa.int32()), lines, counts], schema=_DEALT)
 
 
 def _group_of(keys: np.ndarray, groups: int) -> np.ndarray:

@@ -9,6 +9,7 @@ from tallyhouse.llm import phrase_counts
 from tallyhouse.llm.collocations import mine_collocations, score_phrases, strongest
 from tallyhouse.llm.phrase_counts import count_phrases
 from tallyhouse.llm.queries import phrase_collocations
+from tallyhouse.llm.support import relay
 from tallyhouse.llm.support.execution import in_own_tasks
 from tests.llm.samples import prose, table, tiny_batches, with_clashes
 from tests.support.tables import assert_rows, settings
@@ -57,8 +58,9 @@ def tangled_docs():
     return [(random.choice(["en", "en", "und", None, ""]), text) for text in texts]
 
 
-@pytest.mark.parametrize("group_windows", [40, 1000, 2**19])
-def test_counts_are_exact_whichever_phrases_are_hot(spark, group_windows):
+@pytest.mark.parametrize("group_windows, fan_out", [(40, 2**14), (1000, 2**14), (2**19, 2**14), (1000, 3)])
+def test_counts_are_exact_whichever_phrases_are_hot(spark, monkeypatch, group_windows, fan_out):
+    monkeypatch.setattr(relay, "FAN_OUT", fan_out)
     docs = tangled_docs()
     with tiny_batches(spark):
         found = count_phrases(spark.createDataFrame(docs, DOCS), 5, 4, group_windows).collect()
@@ -99,7 +101,7 @@ def test_a_word_pair_that_starts_a_third_of_all_windows_is_spread_out(spark, mon
     docs = [("en", " ".join(f"of the {prose(random, 1)}" for _ in range(100))) for _ in range(300)]
 
     def measuring(dealt, group, count):
-        lines = dealt.groupBy(group).agg(F.sum(F.size(F.split("lines", "\n"))))
+        lines = dealt.groupBy(group).agg(F.sum(F.size(F.split(F.array_join("lines", "\n"), "\n"))))
         sizes.extend(row[-1] for row in lines.collect())
         return in_own_tasks(dealt, group, count)
 
