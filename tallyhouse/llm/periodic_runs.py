@@ -13,6 +13,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from tallyhouse.llm.support.columns import whole_text
 from tallyhouse.llm.support.execution import with_computed
 
 _FOUND = "runs array<struct<start: long, length: long, period: long>>, collapsed string"
+_SHORTEST_LIST = 1024
 
 
 def find_runs(docs: DataFrame, min_words: int = 6, min_repeats: int = 4) -> DataFrame:
@@ -75,12 +77,34 @@ def _analyse(texts: pa.Array, min_words: int, min_repeats: int) -> list[pa.Array
     return [as_lists(runs, by_text), pc.binary_join(remaining, " ")]
 
 
+@dataclass(slots=True)
+class _Positions:
+    """Positions in a few ascending lists. Full lists of one length merge, so adding never shifts a long one."""
+
+    lists: list[list[int]]
+
+    def __iter__(self) -> Iterator[int]:
+        return chain.from_iterable(self.lists)
+
+    def between(self, low: int, high: int) -> Iterator[int]:
+        for ascending in self.lists:
+            yield from ascending[bisect_left(ascending, low) : bisect_right(ascending, high)]
+
+    def add(self, position: int) -> None:
+        lists = self.lists
+        insort(lists[-1], position)
+        if len(lists[-1]) == _SHORTEST_LIST:
+            while len(lists) > 1 and len(lists[-2]) == len(lists[-1]):
+                lists.append(sorted(lists.pop() + lists.pop()))
+            lists.append([])
+
+
 @dataclass(slots=True)
 class _Interval:
-    """Suffixes that share `depth` words: their ascending positions for each word to the left, and their number."""
+    """Suffixes that share `depth` words: their positions for each word to the left, and their number."""
 
     depth: int
-    classes: dict[int, list[int]] = field(default_factory=dict)
+    classes: dict[int, _Positions] = field(default_factory=dict)
     size: int = 0
 
     def absorb(self, child: "_Interval", left: np.ndarray, reach: int) -> Iterator[tuple[int, int]]:
@@ -94,12 +118,12 @@ class _Interval:
                 low, high = max(position - reach, 0), position + reach
                 nearby = many.keys() if len(many) <= 2 * reach else many.keys() & left[low : high + 1].tolist()
                 for partners in (many[other] for other in nearby if other != word):
-                    for partner in partners[bisect_left(partners, low) : bisect_right(partners, high)]:
+                    for partner in partners.between(low, high):
                         yield min(position, partner), abs(position - partner)
         for word, positions in few.items():
-            together = many.setdefault(word, [])
-            for position in positions:
-                insort(together, position)
+            if (together := many.setdefault(word, positions)) is not positions:
+                for position in positions:
+                    together.add(position)
         self.classes, self.size = many, self.size + child.size
 
 
@@ -112,7 +136,7 @@ def _close_maximal_pairs(symbols: np.ndarray, min_words: int, min_repeats: int)
 
     unfinished = [_Interval(0)]
     for position, word, depth in zip(positions.tolist(), left[positions].tolist(), shared.tolist()):
-        child = _Interval(0, {word: [position]}, 1)
+        child = _Interval(0, {word: _Positions([[position]])}, 1)
         while True:
             if unfinished[-1].depth < depth:
                 unfinished.append(_Interval(depth))
