@@ -65,9 +65,15 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     runs = counted.withColumn("start", F.explode(F.sequence(F.lit(1), "count", F.lit(_COPIES_AT_ONCE))))
     last = F.least("count", F.col("start") + _COPIES_AT_ONCE - 1)
     copies = runs.withColumn("copy", F.explode(F.sequence("start", last)))
-    return copies.select(
-        *restored(docs.drop("copy", "shuffle_key")), "copy", F.xxhash64("lot", "copy").alias("shuffle_key")
-    ).orderBy("shuffle_key")
+    shuffle_key = F.xxhash64("lot", "copy").alias("shuffle_key")
+    return _in_key_order(copies.select(*restored(docs.drop("copy", "shuffle_key")), "copy", shuffle_key))
+
+
+def _in_key_order(copies: DataFrame) -> DataFrame:
+    """Sort globally by `shuffle_key`. Its ranges of equal width are equally full, so no pass has to sample it."""
+    ranges = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = F.shiftright((F.shiftright("shuffle_key", 32) + 2**31) * ranges, 32).cast("int")
+    return copies.repartitionById(ranges, number).sortWithinPartitions("shuffle_key")
 
 
 def _poisson_tables(rates: DataFrame) -> DataFrame:

@@ -61,6 +61,14 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark, docs):
     assert sum(one[0] == other[0] for one, other in zip(order, order[1:])) < 15
 
 
+def test_a_hot_source_is_sorted_in_even_ranges_without_sampling(spark, docs):
+    mixed = mix_sources(docs, by_source(spark, "rate", [("web", 1.0), ("books", 0.1)]))
+    keys, tasks = zip(*mixed.select("shuffle_key", F.spark_partition_id()).collect())
+    assert list(keys) == sorted(keys)
+    assert list(Counter(tasks).values()) == pytest.approx([len(keys) / 8] * 8, rel=0.1)
+    assert "rangepartitioning" not in executed_plan(mixed)
+
+
 def test_rates_pass_over_unusable_weights_and_empty_sources(spark):
     sizes = by_source(spark, "size", [("a", 9.0), ("b", 1.0), ("empty", 0.0), ("unwanted", 30.0)])
     odd = [("a", float("nan")), ("a", None), ("a", float("inf")), ("unwanted", -1.0), ("empty", 5.0), ("absent", 5.0)]
