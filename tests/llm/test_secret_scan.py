@@ -28,7 +28,7 @@ HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "MADEUP" * 2
 
 def base_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -89,6 +89,12 @@ def test_tangled_texts_equal_a_plain_search(spark):
     assert spans_by_id(scan_secrets(texts_frame(spark, texts), BASE_RULES)) == expected
 
 
+def test_an_assignment_spans_its_whole_match_and_only_its_value_must_be_long(spark):
+    texts = [f'🎤 Token = "{HEX}"', "password: 1234567", "passwd=12345678"]
+    expected = [(0, [("assign", 2, 43), ("hex", 11, 43)]), (1, []), (2, [("assign", 0, 15)])]
+    assert spans_by_id(scan_secrets(texts_frame(spark, texts), BASE_RULES)) == expected
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (-65, ACCESS), (None, f"x {ACCESS}"), (None, None), (2**63 - 1, f"token={HEX}")]
     rows += [(3, ACCESS), (3, ACCESS), (3, "clean"), (4, f"{'é' * 500_000} {ACCESS}"), (5, f"{ACCESS} " * 20_000)]
