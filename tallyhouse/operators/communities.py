@@ -7,13 +7,15 @@ from drawing everything into one community. The work is linear in the links: two
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.link_blocks import MOST_LINKS, Arrays, LinkBlocks
 from tallyhouse.operators.relational import per_key
-from tallyhouse.operators.hot_keys import FixedSide
-from tallyhouse.sources.staging import Passes, stage, stage_all
+from tallyhouse.sources.staging import Passes, stage
 
 
 @dataclass(frozen=True)
@@ -30,20 +32,26 @@ def propagate_labels(links: DataFrame, min_gain: float, max_passes: int) -> Comm
     `links` holds distinct rows of `fan` and a numeric `act`, and is read more than once. Raises
     `RuntimeError` if the labels still improve after `max_passes`.
     """
-    fans, acts = stage_all(links.groupBy(side).agg(F.count("*").alias("degree")) for side in ("fan", "act"))
-    links = links.join(fans.toDF("fan", "fan_degree"), "fan").join(acts.toDF("act", "act_degree"), "act")
-    links = stage(links.select("fan", "fan_degree", "act", "act_degree"))
-    acts = acts.withColumn("label", F.col("act"))
+    acts = stage(links.groupBy("act").agg(F.count("*").alias("degree"), F.count("fan").alias("known_fans")))
     total = acts.agg(F.sum("degree")).first()[0] or 1
+    # An act with more links than a task should hold, or with links that no block has, is relabelled by aggregation.
+    apart = stage(acts.where(f"degree > {MOST_LINKS} or degree > known_fans").select("act", "degree"))
+    marked = links.select("fan", "act").join(apart, "act", "left")
+    crowds = None if apart.isEmpty() else stage(marked.where(F.col("degree").isNotNull()))
+
+    acts = acts.withColumn("label", F.col("act"))
+    columns = f"degree bigint, surplus double, label {dict(links.dtypes)['act']}"
     modularity, passes = -1.0, Passes(links.sparkSession)
-    with FixedSide(links, "act", "fan") as by_act, FixedSide(links, "fan", "act") as by_fan:
+    with LinkBlocks(marked.select("fan", "act", F.col("degree").isNull().alias("in_blocks"))) as blocks:
         for _ in range(max_passes):
             with passes.next():
-                fans = _best_labels(by_act, "fan", acts, total)
-                acts = _best_labels(by_fan, "act", fans, total)
+                fans = stage(blocks.to_owners(_offers(acts, "act", total), _best_labels, columns).drop("surplus"))
+                offers = _offers(fans, "fan", total)
+                acts = blocks.to_others(offers, _counted_in_blocks, _best_labels, columns)
+                acts = stage(acts if crowds is None else acts.unionByName(_best_labels_of_crowds(crowds, offers)))
             previous, modularity = modularity, (acts.agg(F.sum("surplus")).first()[0] or 0) / total
             if modularity - previous <= min_gain:
-                return Communities(fans.drop("surplus"), acts.drop("surplus"))
+                return Communities(fans, acts.drop("surplus"))
     raise RuntimeError(f"the communities still improve by more than {min_gain} after {max_passes} passes")
 
 
@@ -75,14 +83,45 @@ def merge_entangled(links: DataFrame, found: Communities, min_crossing: float =
     return found.acts.join(roots, "label", "left").select("act", F.coalesce("root", "label").alias("label"), "degree")
 
 
-def _best_labels(links: FixedSide, node: str, neighbours: DataFrame, total: int) -> DataFrame:
-    volumes = per_key(neighbours, ["label"], F.sum("degree").alias("volume"))
-    offers = (
-        links.join(neighbours.select(links.key, "label"))
-        .groupBy(node, F.col(f"{node}_degree").alias("degree"), "label")
-        .count()
-        .join(volumes, "label")
-    )
-    surplus = F.col("count") - F.col("degree") * (F.col("volume") / total)
-    best = offers.groupBy(node, "degree").agg(F.max(F.struct(surplus.alias("surplus"), "label")).alias("best"))
-    return stage(best.select(node, "degree", "best.*"))
+def _offers(nodes: DataFrame, side: str, total: int) -> DataFrame:
+    """Each node's `label`, with the `share` of all links that end in a node of that side and label."""
+    shares = per_key(nodes, ["label"], (F.sum("degree") / total).alias("share"))
+    return nodes.join(shares, "label").select(side, "label", "share")
+
+
+def _counted(links: Arrays) -> Arrays:
+    """The `count` of links between each label and node, in that order. The links may be such counts already."""
+    ranks, _ = pd.factorize(links["label"], sort=True)
+    pairs = ranks * (int(links["node"].max(initial=0)) + 1) + links["node"]
+    order = np.argsort(pairs)
+    starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    counts = np.add.reduceat(links["count"][order], starts) if "count" in links else np.diff(starts, append=len(order))
+    firsts = order[starts]
+    return {name: links[name][firsts] for name in ("node", "label", "share")} | {"count": counts.astype(np.int32)}
+
+
+def _counted_in_blocks(links: Arrays) -> Arrays:
+    return _counted({name: column[links["weight"]] for name, column in links.items()})
+
+
+def _best_labels(links: Arrays) -> Arrays:
+    """Each node's `degree` and the `label` with the highest `surplus`, or the greatest of several such."""
+    offers = _counted(links)
+    nodes = offers["node"]
+    degrees = np.bincount(nodes, offers["count"]).astype(np.int64)
+    surplus = offers["count"] - degrees[nodes] * offers["share"]
+    highest, best = np.full(len(degrees), -np.inf), np.full(len(degrees), -1)
+    np.maximum.at(highest, nodes, surplus)
+    tied = np.flatnonzero(surplus == highest[nodes])
+    np.maximum.at(best, nodes[tied], tied)
+    best = best[best >= 0]
+    chosen = {"node": nodes[best], "surplus": surplus[best], "label": offers["label"][best]}
+    return chosen | {"degree": degrees[chosen["node"]]}
+
+
+def _best_labels_of_crowds(links: DataFrame, offers: DataFrame) -> DataFrame:
+    """`_best_labels` for acts whose `links` are never gathered in one task."""
+    counted = links.join(offers, "fan").groupBy("act", "degree", "label", "share").count()
+    surplus = F.col("count") - F.col("degree") * F.col("share")
+    best = counted.groupBy("act", "degree").agg(F.max(F.struct(surplus.alias("surplus"), "label")).alias("best"))
+    return best.select("act", "degree", "best.*")

@@ -8,6 +8,10 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.relational import all_of
+
+_SLOTS_PER_PARTITION = 16
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], is_hot: Column, spread_by: str, salts: int
@@ -16,6 +20,35 @@ def salted_join(
     return _dealt(rows, is_hot, spread_by, salts).join(_copied(lookup, is_hot, salts), [*on, "_salt"]).drop("_salt")
 
 
+class SharedShuffle:
+    """One shuffle by `key` that serves both a join and the aggregation after it, without a hot task.
+
+    The rows of `like` tell which keys are hot. They are counted by slots of the key's hash, so that little is
+    shuffled or collected for it, and all keys of a slot with more rows than two partitions should hold are salted.
+    """
+
+    def __init__(self, like: DataFrame, key: str):
+        partitions = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        digest = F.xxhash64(F.col(key).try_cast(like.schema[key].dataType))
+        slot = F.pmod(digest, F.lit(_SLOTS_PER_PARTITION * partitions))
+        sizes = dict(like.groupBy(slot).count().collect())
+        fair_share = max(1, ceil(sum(sizes.values()) / partitions))
+        hot = {number: size for number, size in sizes.items() if size > 2 * fair_share}
+        self._is_hot, self._salts = slot.isin(list(hot)), ceil(max(hot.values(), default=1) / fair_share)
+        self._on = [key, "_salt"] if hot else [key]
+
+    def deal(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+        """Partition rows by the key and a new `_salt`. Rows that agree in the key and `spread_by` stay together."""
+        return _dealt(rows, self._is_hot, F.struct(*spread_by), self._salts).repartition(*self._on)
+
+    def join(self, dealt: DataFrame, lookup: DataFrame, how: str, *conditions: Column) -> DataFrame:
+        """Join dealt rows on the key where they are. An equality among the `conditions` would move them again."""
+        copies = _copied(lookup, self._is_hot, self._salts) if self._salts > 1 else lookup
+        renamed = {column: f"_lookup_{column}" for column in self._on}
+        matches = all_of([*(F.col(column) == F.col(other) for column, other in renamed.items()), *conditions])
+        return dealt.join(copies.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
 class FixedSide:
     """The large side of a join that an iteration repeats, partitioned and sorted by `key` once for all passes.
 
@@ -46,7 +79,7 @@ class FixedSide:
         self._rows.unpersist()
 
 
-def _dealt(rows: DataFrame, is_hot: Column, spread_by: str, salts: int) -> DataFrame:
+def _dealt(rows: DataFrame, is_hot: Column, spread_by: str | Column, salts: int) -> DataFrame:
     return rows.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(salts))).otherwise(0))
 
 

@@ -15,6 +15,8 @@ _RANKS_PER_CHUNK = 4096
 # Every fan looks up the top of a chart, so each of its first ranks is dealt over many tasks.
 _CROWDED_RANKS = 256
 _SALTS = 64
+# So many of a chart's first ranks fit into one word, with a bit for each.
+_HEAD_RANKS = 64
 
 
 def fan_communities(spark: SparkSession, source_dir: str, min_gain: float = 0.01, max_passes: int = 100) -> DataFrame:
@@ -53,21 +55,24 @@ def participant_recommendations(
         history, _ = split_off_latest_ballots(history)
     links = stage(_links(history))
     fans = propagate_labels(links, min_gain, max_passes).fans
+    links = stage(links.join(fans, "fan").select("fan", "label", "partname"))
 
     # The chart of all voters has a null label.
-    voters = links.join(fans, "fan").groupingSets([["label", "partname"], ["partname"]], "label", "partname").count()
+    voters = links.groupingSets([["label", "partname"], ["partname"]], "label", "partname").count()
     charts = number_rows(voters, [F.desc("count"), "partname"], "rank", within=["label"]).drop("count")
     overall = F.col("label").isNull()
 
-    own = stage(_best_unseen(fans, charts.where(~overall), ["label", "rank"], links, picks))
-    short = fans.join(own.where(F.col("place") == picks), "fan", "left_anti")
-    fillers = _best_unseen(short, charts.where(overall).drop("label"), ["rank"], links, picks)
+    own = stage(_best_of_own_chart(fans, charts.where(~overall), links, picks))
+    short = stage(fans.join(own.where(F.col("place") == picks), "fan", "left_anti"))
+    fillers = _best_unseen(short, charts.where(overall).drop("label"), ["rank"], links, picks, _SALTS)
     offered = (
-        own.unionByName(fillers.withColumn("place", F.col("place") + picks))
+        own.join(short, "fan", "left_semi")
+        .unionByName(fillers.withColumn("place", F.col("place") + picks))
         .groupBy("fan", "partname")
         .agg(F.min("place").alias("order"))
     )
-    chosen = top_per_group(offered, ["fan"], ["order"], picks)
+    filled = top_per_group(offered, ["fan"], ["order"], picks).drop("order")
+    chosen = own.join(short, "fan", "left_anti").unionByName(filled)
     return chosen.select(F.col("fan").alias("viewerid"), F.col("place").alias("pick_no"), "partname")
 
 
@@ -76,7 +81,31 @@ def _links(votes: DataFrame) -> DataFrame:
     return pairs.withColumn("act", F.xxhash64("partname"))
 
 
-def _best_unseen(fans: DataFrame, chart: DataFrame, on: list[str], links: DataFrame, picks: int) -> DataFrame:
+def _best_of_own_chart(fans: DataFrame, charts: DataFrame, links: DataFrame, picks: int) -> DataFrame:
+    """`_best_unseen` in the chart of each fan's label.
+
+    Most fans leave enough names free at the head of their chart. One word tells which, so only those are looked up.
+    """
+    heads = stage(charts.where(F.col("rank") <= _HEAD_RANKS))
+    bits = F.expr("bit_or(shiftleft(1L, int(rank) - 1))").alias("seen")
+    seen = links.join(heads, ["label", "partname"]).groupBy("fan").agg(bits)
+    fans = stage(fans.join(seen, "fan", "left").withColumn("seen", F.zeroifnull("seen")))
+    enough = F.bit_count("seen") + picks <= _HEAD_RANKS
+
+    ranks = F.sequence(F.lit(1), F.greatest(F.bit_count("seen") + picks, F.lit(1)))
+    free = F.slice(F.filter(ranks, lambda rank: F.bit_get("seen", rank - 1) == 0), 1, picks)
+    wanted = fans.where(enough).select("fan", "label", F.posexplode(free).alias("before", "rank"))
+    near = wanted.join(heads, ["label", "rank"]).select("fan", "partname", (F.col("before") + 1).alias("place"))
+    others = stage(fans.where(~enough))
+    if others.isEmpty():
+        return near
+    theirs = charts.join(others, "label", "left_semi")
+    return near.unionByName(_best_unseen(others, theirs, ["label", "rank"], links, picks, salts=1))
+
+
+def _best_unseen(
+    fans: DataFrame, chart: DataFrame, on: list[str], links: DataFrame, picks: int, salts: int
+) -> DataFrame:
     """Each fan's first `picks` names in a chart that they have no link to, as `fan`, `partname` and `place`.
 
     A fan with n links must find them among the first n + `picks`, so just those ranks are looked up. They
@@ -87,6 +116,6 @@ def _best_unseen(fans: DataFrame, chart: DataFrame, on: list[str], links: DataFr
     wanted = chunks.repartition("fan", "start").withColumn(
         "rank", F.expr(f"explode(sequence(start, least(start + {_RANKS_PER_CHUNK - 1}, {depth})))")
     )
-    listed = salted_join(wanted, chart, on, F.col("rank") <= _CROWDED_RANKS, "fan", _SALTS)
-    unseen = listed.join(links, ["fan", "partname"], "left_anti")
+    listed = salted_join(wanted, chart, on, F.col("rank") <= _CROWDED_RANKS, "fan", salts)
+    unseen = listed.join(links.join(fans, "fan", "left_semi"), ["fan", "partname"], "left_anti")
     return top_per_group(unseen.select("fan", "partname", "rank"), ["fan"], ["rank"], picks).drop("rank")

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.hot_keys import SharedShuffle
 from tallyhouse.operators.relational import present
 from tallyhouse.schema.source import BALLOT_KEY, PARTICIPANTS, VIEWERCATEGORY, VIEWERS, VOTES
 from tallyhouse.schema.spec import Table
@@ -65,6 +66,11 @@ def of_known_participants(rows: DataFrame, source: Tables) -> DataFrame:
 
 
 def split_off_latest_ballots(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return each viewer's votes before their latest ballot, and those on it."""
+    """Return each viewer's votes before their latest ballot, and those on it.
+
+    The earlier votes come partitioned by viewer, so adding them up by viewer and name usually moves them no more.
+    """
     latest = stage(votes.groupBy("viewerid").agg(F.max("votedate").alias("votedate")))
-    return votes.join(latest, list(BALLOT_KEY), "left_anti"), votes.join(latest, list(BALLOT_KEY), "left_semi")
+    by_viewer, is_latest = SharedShuffle(votes, "viewerid"), F.col("votedate") >= F.col("_latest")
+    earlier = by_viewer.join(by_viewer.deal(votes, "partname"), latest.toDF("viewerid", "_latest"), "anti", is_latest)
+    return earlier.select(votes.columns), votes.join(latest, list(BALLOT_KEY), "left_semi")
