@@ -20,7 +20,7 @@ from tallyhouse.plans.warehouse.facts import (
     counted_facts,
     groups_of,
     summary_change,
-    tally,
+    tally_and_count,
     write_fact,
 )
 from tallyhouse.schema.source import ANNULLED_VOTES, COUNTY, PARTICIPANTS, SOURCE_TABLES, VERSION_TABLES, VIEWERS, VOTES
@@ -75,10 +75,11 @@ def rebuild(
     followed = [*LOOKUPS, *MEMBERS, *VERSION_TABLES, ANNULLED_VOTES, *([VOTES] if votes is None else [])]
     basis = [change for table in followed for change in note_as_read(source, warehouse, table)]
     votes = (source.read(VOTES) if votes is None else votes).withColumn(MERGED.name, F.lit(False))
-    basis += [Replace(VOTE_TALLIES, tally(votes)), Replace(COUNTED_KEYS, votes)]
+    tallies, counts = tally_and_count(votes, *_members_for(facts, source))
+    basis += [Replace(VOTE_TALLIES, tallies, dealt=True), Replace(COUNTED_KEYS, votes)]
     basis += [Replace(copy, digested(table, source.read(table))) for table, copy in MEMBERS.items()]
     basis += [Replace(table, source.read(table)) for table in filter(source.store.has, VERSION_TABLES)]
-    _write_star(source, warehouse, facts, votes, *basis)
+    _write_star(source, warehouse, facts, counts, *basis)
     warehouse.publish()
     return warehouse
 
@@ -108,7 +109,8 @@ def open_warehouse(
     warehouse = Store(spark, warehouse_dir)
     if not warehouse_dir:
         source = Source(spark, source_dir)
-        _write_star(source, warehouse, facts, (source if years is None else SomeEditions(source, years)).read(VOTES))
+        votes = (source if years is None else SomeEditions(source, years)).read(VOTES)
+        _write_star(source, warehouse, facts, count_votes(votes, *_members_for(facts, source)))
     elif not any(map(warehouse.has, FACTS)):
         return rebuild(Source(spark, source_dir), warehouse.path, facts)
     elif missing := {fact for fact in facts if not warehouse.has(fact)}:
@@ -200,15 +202,17 @@ def _note_build(warehouse: Store, tariff: Tariff | None) -> None:
         warehouse.notes["tariff"] = tariff_to_json(tariff)
 
 
-def _write_star(source: Tables, warehouse: Store, facts: Collection[Table], votes: DataFrame, *others: Replace) -> None:
+def _write_star(
+    source: Tables, warehouse: Store, facts: Collection[Table], counts: DataFrame, *others: Replace
+) -> None:
     """Write the dimensions and `facts`. The `others` are written beside the facts, which leave most cores idle."""
     steps = [
-        lambda: stage(count_votes(votes, *_members_for(facts, source))),
+        lambda: stage(counts),
         lambda: warehouse.write(*(lookup_change(warehouse, origin, source.read(origin)) for origin in LOOKUPS)),
         lambda: place_participants(warehouse, source.read(PARTICIPANTS), source.read(COUNTY)),
     ]
-    counts, *_ = run_together(source.spark, steps)
-    rest = [lambda: _write_facts(warehouse, facts, counts), lambda: warehouse.write(*others, long_names(warehouse))]
+    staged, *_ = run_together(source.spark, steps)
+    rest = [lambda: _write_facts(warehouse, facts, staged), lambda: warehouse.write(*others, long_names(warehouse))]
     run_together(source.spark, rest)
 
 

@@ -3,11 +3,12 @@
 from collections.abc import Collection
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.pricing import TARIFF_BY_PERIOD, tariff_from_json, unit_price
 from tallyhouse.operators.constraints import FAULT, split_by_fault, with_fault
+from tallyhouse.operators.hot_keys import SharedShuffle
 from tallyhouse.operators.merges import add_up
 from tallyhouse.operators.relational import present
 from tallyhouse.schema.spec import Table
@@ -19,6 +20,7 @@ from tallyhouse.schema.warehouse import (
     FACT_VOTES_SUMMARY,
     VOTE_TALLIES,
 )
+from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import Replace, Store
 
 # The columns by which votes are counted for each fact that is built from single votes, and what is counted.
@@ -29,10 +31,26 @@ TALLY_GRAIN = [name for name in VOTE_TALLIES.columns if name not in MEASURES]
 # The facts are laid out and revised by edition and participant, and their totals are served that way.
 OWNER = ("editionyear", "participantname")
 
+_VIEWER_DETAILS = ("county", "category", "age_group")
 
-def tally(votes: DataFrame) -> DataFrame:
-    """Add up votes, which say whether they were `merged`, to rows of the tallies."""
-    return add_up([_as_tallies(votes).select(VOTE_TALLIES.columns)], TALLY_GRAIN)
+
+def tally(votes: DataFrame, *details: str) -> DataFrame:
+    """Add up votes, which say whether they were `merged`, to rows of the tallies, keeping any `details` of viewers."""
+    return add_up([_as_tallies(votes).select(*VOTE_TALLIES.columns, *details)], [*TALLY_GRAIN, *details])
+
+
+def tally_and_count(
+    votes: DataFrame, viewers: DataFrame, participants: DataFrame | None
+) -> tuple[DataFrame, DataFrame]:
+    """`tally` and `count_votes` from one shuffle of the votes by viewer. The tallies come dealt evenly over tasks."""
+    # A viewer who is listed twice has their votes counted twice, but tallied once.
+    copy = F.row_number().over(Window.partitionBy("viewerid").orderBy(*_VIEWER_DETAILS)).alias("copy")
+    by_viewer, details = SharedShuffle(votes, "viewerid"), viewers.select("viewerid", *_VIEWER_DETAILS, copy)
+    described = by_viewer.join(by_viewer.deal(votes, "partname", "edition_year", "votemode"), details, "left")
+    tallies = tally(described, *_VIEWER_DETAILS, "copy", "_salt").drop("_salt")
+    tallies = stage(tallies.sortWithinPartitions(*VOTE_TALLIES.sort_by))
+    counts = _count(tallies.where(present("copy")), SharedShuffle(tallies, "partname"), participants, 1)
+    return tallies.where("copy is null or copy = 1").select(VOTE_TALLIES.columns), counts
 
 
 def count_votes(votes: DataFrame, viewers: DataFrame, participants: DataFrame | None = None) -> DataFrame:
@@ -47,16 +65,7 @@ def count_tallies(
 
     Given the `participants`, it also counts those from their own counties, as `homevotes` and `homerows`.
     """
-    described, counted = tallies.join(viewers, "viewerid"), {name: F.col(name) * weight for name in MEASURES}
-    if participants is not None:
-        # Source ids decide what is home: two counties of one name share a generated key, but not their viewers.
-        # With the county in the join key, a favourite's votes do not meet in one task.
-        homes = participants.select("partname", F.col("countyid").alias("county"), F.lit(True).alias("home"))
-        described = described.join(homes, ["partname", "county"], "left")
-        at_home = [F.when(F.col("home"), number).otherwise(0) for number in counted.values()]
-        counted |= dict(zip(("homevotes", "homerows"), at_home))
-    groups = described.groupBy("edition_year", "partname", "votemode", "category", "age_group")
-    return groups.agg(*map(F.sum, counted.values())).toDF(*FACT_VOTES.key, *counted)
+    return _count(tallies.join(viewers, "viewerid"), SharedShuffle(tallies, "partname"), participants, weight)
 
 
 def counted_facts(facts: Collection[Table]) -> list[Table]:
@@ -115,9 +124,27 @@ def summary_change(warehouse: Store) -> Replace:
 
 def summary_fact(fact_votes: DataFrame, dim_county: DataFrame) -> DataFrame:
     """Add the main fact up over viewer category and name the county. Participants without one drop out."""
-    named = fact_votes.join(dim_county, "countyid")
+    named = fact_votes.repartition("participantname").join(dim_county, "countyid")
     return named.groupBy(*FACT_VOTES_SUMMARY.key).agg(F.sum("totalvotes").alias("totalvotes"))
 
 
+def _count(
+    described: DataFrame, by_name: SharedShuffle, participants: DataFrame | None, weight: Column | int
+) -> DataFrame:
+    """`count_tallies` for tallies that carry their viewers' details."""
+    dealt = by_name.deal(described, "edition_year", "votemode", "category", "age_group")
+    counted = {name: F.col(name) * weight for name in MEASURES}
+    if participants is not None:
+        # Source ids decide what is home: two counties of one name share a generated key, but not their viewers.
+        homes, home = participants.select("partname", F.col("countyid").alias("home")), F.col("home")
+        dealt = by_name.join(dealt, homes, "left", F.col("county").between(home, home))
+        at_home = [F.when(home.isNotNull(), number).otherwise(0) for number in counted.values()]
+        counted |= dict(zip(("homevotes", "homerows"), at_home))
+    groups = dealt.groupBy("edition_year", "partname", "votemode", "category", "age_group", "_salt")
+    counts = groups.agg(*map(F.sum, counted.values())).drop("_salt").toDF(*FACT_VOTES.key, *counted)
+    # A participant's rows take far less room side by side, in files and in every later shuffle.
+    return counts.sortWithinPartitions("participantname", "editionyear", *FACT_VOTES.key[len(OWNER) :])
+
+
 def _as_tallies(votes: DataFrame) -> DataFrame:
     return votes.withColumns({"totalvotes": present("vote").cast("int"), "voterows": F.lit(1)})

@@ -14,7 +14,7 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import partial
 from math import isqrt
 from typing import Protocol
@@ -40,6 +40,8 @@ _LAYOUT = ("partition_by", "dated_by", "hashed_by", "buckets", "sort_by")
 # A lookup in a sorted table skips whole pages, so these are kept short.
 _SORTED_PAGE_ROWS = 1000
 _FEWEST_SLICE_ROWS, _MOST_SLICE_ROWS = 2**13, 2**22
+# Up to so many buckets, every task may write a file to each.
+_FEW_BUCKETS = 16
 
 # The session setting that overrides the declared number of buckets whenever a hashed table is written anew.
 BUCKETS_SETTING = "spark.tallyhouse.buckets"
@@ -61,41 +63,41 @@ class Tables(Protocol):
 
 
 @dataclass(frozen=True, eq=False)
-class Append:
-    """Add `rows` to a table, creating it if need be."""
+class _Write:
+    """Rows for a table. Those already `dealt` to tasks as its files should hold them are not shuffled again."""
 
     table: Table
     rows: DataFrame
+    _: KW_ONLY
+    dealt: bool = False
+
+
+@dataclass(frozen=True, eq=False)
+class Append(_Write):
+    """Add `rows` to a table, creating it if need be."""
 
 
 @dataclass(frozen=True, eq=False)
-class Replace:
+class Replace(_Write):
     """Put `rows` in place of a table's contents, or of just those in `partitions`.
 
     Rows outside the named partitions are ignored, and a named partition without rows becomes empty.
     """
 
-    table: Table
-    rows: DataFrame
     partitions: Collection[int | None] | None = None
 
 
 @dataclass(frozen=True, eq=False)
-class Rewrite:
+class Rewrite(_Write):
     """Put `rows` in place of the contents of some `cells`, as `Store.cells_of` names them. No other file is touched."""
 
-    table: Table
-    rows: DataFrame
     cells: Collection[str]
 
 
 @dataclass(frozen=True, eq=False)
-class CreateIfAbsent:
+class CreateIfAbsent(_Write):
     """Create a table from `rows`, unless it exists."""
 
-    table: Table
-    rows: DataFrame
-
 
 Change = Append | Replace | Rewrite | CreateIfAbsent
 
@@ -322,7 +324,8 @@ class Store:
 
         root = f"{self.path}/{table.name}/"
         target = f"{root}write=v{self.version + 1}-{uuid4().hex}{suffix}"
-        _arranged(rows, table).write.options(**UNMARKED, **options).parquet(target, partitionBy=partitioning)
+        arranged = _arranged(rows, table, change.dealt)
+        arranged.write.options(**UNMARKED, **options).parquet(target, partitionBy=partitioning)
         self._own_writes.append(target)
         folders = [target]
         for _ in partitioning:
@@ -377,15 +380,15 @@ def _folder_columns(table: Table) -> dict[str, Column]:
     return columns
 
 
-def _arranged(rows: DataFrame, table: Table) -> DataFrame:
+def _arranged(rows: DataFrame, table: Table, dealt: bool) -> DataFrame:
     """Add the columns of a table's layout, and deal and sort the rows as its files hold them."""
     folders = _folder_columns(table)
     placed = rows.withColumns(folders | ({_MINUTE: minute_of(F.col(table.dated_by))} if table.dated_by else {}))
-    if table.buckets > 1:
+    if table.buckets > (_FEW_BUCKETS if dealt else 1):
         placed = placed.hint("rebalance", *folders)
-    elif table.sort_by and table.dated_by:
+    elif table.sort_by and table.dated_by and not dealt:
         placed = placed.repartitionByRange(_time_slices(rows.count()), *folders, _MINUTE, *table.sort_by)
-    elif table.sort_by:
+    elif table.sort_by and not dealt:
         placed = placed.repartitionByRange(*folders, *table.sort_by)
     order = table.sort_by or ([_MINUTE] if table.dated_by else [])
     return placed.sortWithinPartitions(*folders, *order) if order else placed
