@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.warehouse.build import rebuild
 from tallyhouse.plans.warehouse.facts import count_votes, tally, tally_and_count
+from tallyhouse.plans.warehouse.revision import Revision
+from tallyhouse.schema import source as schema
+from tallyhouse.schema.warehouse import FACT_VOTES, VOTE_TALLIES
+from tallyhouse.sources import store
+from tallyhouse.sources.extracts import Source
 from tests.support.failures import SHUFFLE_EVERYTHING
 from tests.support.tables import assert_rows, rows_of, settings, shuffled_rows
 
@@ -34,3 +40,19 @@ def test_votes_of_unknown_and_repeated_viewers_are_tallied_once(lopsided):
         copies, home = 1 + (viewer < 2), int(name, 16) < 50 and int(name, 16) % 2 == viewer % 2
         expected.append((year, name, "Web", 1, viewer % 5, copies, copies, copies * home, copies * home))
     assert_rows(counts, expected)
+
+
+def test_the_tallies_of_merged_votes_are_stored_without_a_shuffle_of_their_own(spark, small_source, monkeypatch):
+    source, arranged, shuffled = Source(spark, small_source), store._arranged, []
+
+    def recording(rows, table, *options):
+        if table.name == VOTE_TALLIES.name:
+            shuffled.append(shuffled_rows(arranged(rows, table, *options)))
+        return arranged(rows, table, *options)
+
+    votes = source.read(schema.VOTES)
+    warehouse = rebuild(source, None, [FACT_VOTES], votes=votes.limit(0))
+    monkeypatch.setattr(store, "_arranged", recording)
+    Revision(warehouse).add_votes(votes)
+    assert shuffled == [0]
+    assert_rows(warehouse.read(VOTE_TALLIES).agg(F.sum("voterows")), [(8,)])
