@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.table_changes import without_ids
+from tallyhouse.plans.warehouse import incremental
 from tallyhouse.plans.warehouse.build import rebuild
 from tallyhouse.plans.warehouse.facts import count_votes, tally, tally_and_count
 from tallyhouse.plans.warehouse.revision import Revision
@@ -56,3 +58,17 @@ def test_the_tallies_of_merged_votes_are_stored_without_a_shuffle_of_their_own(s
     Revision(warehouse).add_votes(votes)
     assert shuffled == [0]
     assert_rows(warehouse.read(VOTE_TALLIES).agg(F.sum("voterows")), [(8,)])
+
+
+def test_an_annulment_neither_shuffles_nor_compares_the_votes_that_stay(spark, small_source, monkeypatch):
+    source, tables = Source(spark, small_source), store.Store(spark)
+    votes, ids = source.read(schema.VOTES), spark.range(1, 2).toDF("viewerid")
+    tables.commit(store.Replace(schema.VOTES, votes), store.Append(schema.ANNULLED_VOTES, votes.where("viewerid = 1")))
+    with settings(spark, SHUFFLE_EVERYTHING):
+        change = without_ids(tables, schema.VOTES, tables.cells_of(schema.VOTES, votes), ids)
+        assert shuffled_rows(store._arranged(change.rows, change.table, change.dealt)) == 0
+    tables.commit(change)
+    assert_rows(tables.read(schema.VOTES), rows_of(votes.where("viewerid != 1")))
+
+    monkeypatch.setattr(incremental, "merge_votes", lambda *_: pytest.fail("votes were compared key by key"))
+    assert incremental.catch_up(Revision(rebuild(source, None, [FACT_VOTES])), Source(spark, tables.path))
