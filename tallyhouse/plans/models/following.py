@@ -25,7 +25,8 @@ def fan_communities(spark: SparkSession, source_dir: str, min_gain: float = 0.01
     The number of communities follows from the votes. They are numbered from 1, largest first. `voters`
     counts a name's distinct voters.
     """
-    links = stage(_links(Source(spark, source_dir).read(VOTES)))
+    # Side by side, the links of a name store it once.
+    links = stage(_links(Source(spark, source_dir).read(VOTES)).sortWithinPartitions("act"))
     acts = merge_entangled(links, propagate_labels(links, min_gain, max_passes))
     members = stage(links.groupBy("partname", "act").agg(F.count("*").alias("voters")).join(acts, "act"))
     sizes = members.groupBy("label").agg(F.count("*").alias("community_size"))

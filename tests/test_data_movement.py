@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.table_changes import without_ids
+from tallyhouse.plans.models import following
 from tallyhouse.plans.warehouse import incremental
 from tallyhouse.plans.warehouse.build import rebuild
 from tallyhouse.plans.warehouse.facts import count_votes, tally, tally_and_count
@@ -13,6 +14,7 @@ from tallyhouse.schema.warehouse import FACT_VOTES, VOTE_TALLIES
 from tallyhouse.sources import store
 from tallyhouse.sources.extracts import Source
 from tests.support.failures import SHUFFLE_EVERYTHING
+from tests.support.samples import at
 from tests.support.tables import assert_rows, rows_of, settings, shuffled_rows
 
 
@@ -72,3 +74,23 @@ def test_an_annulment_neither_shuffles_nor_compares_the_votes_that_stay(spark, s
 
     monkeypatch.setattr(incremental, "merge_votes", lambda *_: pytest.fail("votes were compared key by key"))
     assert incremental.catch_up(Revision(rebuild(source, None, [FACT_VOTES])), Source(spark, tables.path))
+
+
+@pytest.fixture(scope="module")
+def dense_source(make_source):
+    """Three hundred viewers who each score twenty of the same 61 names."""
+    ballots = [(viewer, place, viewer + place * (1 + viewer % 60)) for viewer in range(300) for place in range(20)]
+    cast = at("2023-05-27")
+    return make_source(votes=[(who, cast, "Web", 1 + place % 5, 2023, str(act % 61)) for who, place, act in ballots])
+
+
+def test_the_links_of_a_name_are_stored_side_by_side(spark, dense_source, monkeypatch):
+    propagate, acts = following.propagate_labels, []
+
+    def recording(links, *options):
+        acts.extend(rows_of(links.select(F.input_file_name(), "act")))
+        return propagate(links, *options)
+
+    monkeypatch.setattr(following, "propagate_labels", recording)
+    following.fan_communities(spark, dense_source, min_gain=0.5)
+    assert sum(one != other for one, other in zip(acts, acts[1:])) == len(set(acts)) - 1
