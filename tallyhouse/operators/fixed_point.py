@@ -24,29 +24,32 @@ def solve_fixed_point(
     `step` adds the column `next` to the rows it is given, and keeps all their columns. The solution is
     reached when no value moves by more than `tolerance`, taken as relative for values above 1.
     """
-    nothing = F.array().cast("array<double>")
-    state = start.withColumns({"_results": nothing, "_residuals": nothing})
+    # The history is rewritten in every pass. It holds only differences, for which single precision is enough.
+    nothing = F.array().cast("array<float>")
+    state = start.withColumns({"_result": F.col("value"), "_offsets": nothing, "_residuals": nothing})
     products, passes = np.zeros((0, 0)), Passes(start.sparkSession)
     for _ in range(max_passes):
         remembered = min(len(products) + 1, _MEMORY)
+        offsets = ["0F", *(f"float(_offsets[{age}] + (_result - next))" for age in range(remembered - 1))]
         with passes.next():
             stepped = step(state).selectExpr(
                 *(f"`{name}`" for name in start.columns),
-                f"slice(concat(array(next), _results), 1, {remembered}) _results",
-                f"slice(concat(array(next - value), _residuals), 1, {remembered}) _residuals",
+                "next _result",
+                f"array({', '.join(offsets)}) _offsets",
+                f"slice(concat(array(float(next - value)), _residuals), 1, {remembered}) _residuals",
             )
             state = stage(stepped)
         movement, *newest = state.selectExpr(
-            "max(abs(_residuals[0]) / greatest(abs(_results[0]), 1))",
-            *(f"sum(_residuals[0] * _residuals[{age}])" for age in range(remembered)),
+            "max(abs(_result - value) / greatest(abs(_result), 1))",
+            *(f"sum(double(_residuals[0]) * _residuals[{age}])" for age in range(remembered)),
         ).first()
         if movement is None or movement <= tolerance:
-            return state.withColumn("value", F.col("_results")[0]).select(start.columns)
+            return state.withColumn("value", F.col("_result")).select(start.columns)
 
         products = np.pad(products, (1, 0))[:remembered, :remembered]
         products[0, :] = products[:, 0] = newest
-        mixture = " + ".join(f"{weight:.17e} * _results[{age}]" for age, weight in enumerate(_weights(products)))
-        state = state.withColumn("value", F.expr(mixture))
+        mixture = " + ".join(f"{weight:.17e} * _offsets[{age}]" for age, weight in enumerate(_weights(products)))
+        state = state.withColumn("value", F.col("_result") + F.expr(mixture))
     raise RuntimeError(f"no fixed point within {tolerance} after {max_passes} passes")
 
 

@@ -3,11 +3,12 @@
 Nothing limits the length of a ballot, so no task ever holds more than about `tile` of its scores at once.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.fixed_point import solve_fixed_point
-from tallyhouse.operators.hot_keys import FixedSide
+from tallyhouse.operators.link_blocks import Arrays, LinkBlocks
 from tallyhouse.operators.nesting import pairs_in_list
 from tallyhouse.operators.relational import per_key, present, union_all
 from tallyhouse.schema.source import BALLOT_KEY, VOTES
@@ -57,14 +58,14 @@ def participant_preference_rank(
     # value = 1 + damping * inflow. Dividing by the total at the end accounts for both.
     def step(state: DataFrame) -> DataFrame:
         shares = state.select("partname", F.try_divide("value", "defeats").alias("share"))
-        flows = [by_loser.join(shares).selectExpr("winner partname", "weight * share weight")]
+        flows = [blocks.to_owners(shares, _inflow, "weight double").toDF("partname", "weight")]
         if long is not None:
             offers = long.join(shares.withColumnRenamed("share", "weight"), "partname")
             flows.append(_sum_over_rivals(offers, long, F.asc("vote")))
         inflow = union_all(flows).groupBy("partname").agg(F.sum("weight").alias("inflow"))
         return state.join(inflow, "partname", "left").withColumn("next", 1 + damping * F.zeroifnull("inflow"))
 
-    with FixedSide(edges, "partname", "winner") as by_loser:
+    with LinkBlocks(edges.select("winner", "partname", "weight")) as blocks:
         solved = solve_fixed_point(nodes.withColumn("value", F.lit(1.0)), step, tolerance)
     return solved.select("partname", (F.col("value") / solved.agg(F.sum("value")).scalar()).alias("strength"))
 
@@ -103,6 +104,12 @@ def _defeat_edges(scores: DataFrame) -> DataFrame:
     return defeats.groupBy("partname", "winner").agg(F.count("*").alias("weight"))
 
 
+def _inflow(edges: Arrays) -> Arrays:
+    """The strength, as `weight`, that each winner gets from the shares of those whom they outscored."""
+    inflow = np.bincount(edges["node"], edges["weight"] * edges["share"])
+    return {"node": np.arange(len(inflow)), "weight": inflow}
+
+
 def _sum_over_rivals(weighted: DataFrame, scores: DataFrame, order: Column) -> DataFrame:
     """For each of `scores`, the total `weight` on its ballot at the scores that come before it in `order`."""
     before = Window.partitionBy(*_BALLOT).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import fixed_point
 from tallyhouse.operators.table_changes import without_ids
+from tallyhouse.plans.analytics.duels import participant_preference_rank
 from tallyhouse.plans.models import following
 from tallyhouse.plans.warehouse import incremental
 from tallyhouse.plans.warehouse.build import rebuild
@@ -94,3 +96,20 @@ def test_the_links_of_a_name_are_stored_side_by_side(spark, dense_source, monkey
     monkeypatch.setattr(following, "propagate_labels", recording)
     following.fan_communities(spark, dense_source, min_gain=0.5)
     assert sum(one != other for one, other in zip(acts, acts[1:])) == len(set(acts)) - 1
+
+
+@pytest.fixture
+def shuffled_by_pass(monkeypatch):
+    shuffled, staged = [], fixed_point.stage
+
+    def recording(rows):
+        shuffled.append(shuffled_rows(rows))
+        return staged(rows)
+
+    monkeypatch.setattr(fixed_point, "stage", recording)
+    return shuffled
+
+
+def test_a_pass_of_the_preference_rank_shuffles_a_few_rows_for_each_name(spark, dense_source, shuffled_by_pass):
+    participant_preference_rank(spark, dense_source, tolerance=0.01)
+    assert 0 < max(shuffled_by_pass) < 5 * 61
