@@ -3,11 +3,12 @@
 A rating is the mean of one viewer's scores for one name, so that repeat voting carries no extra weight.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.fixed_point import solve_fixed_point
-from tallyhouse.operators.hot_keys import FixedSide
+from tallyhouse.operators.link_blocks import Arrays, LinkBlocks
 from tallyhouse.operators.relational import present
 from tallyhouse.plans.selections import split_off_latest_ballots
 from tallyhouse.schema.source import PARTICIPANTS, SCORES, VIEWERS, VOTES
@@ -64,26 +65,27 @@ def _fit_effects(residuals: DataFrame, penalty: float, tolerance: float) -> tupl
     """The `effect` of each viewer and of each name that together best explain the ratings' `residual`.
 
     Either side's best effects follow from the other's by one aggregation, so the solution is the fixed point
-    of doing both in turn.
+    of doing both in turn. A viewer's ratings lie in one block, so only the names' effects travel in a pass.
     """
-    residuals = residuals.select("viewerid", "partname", "residual")
-    best_effect = (F.sum(F.col("residual") - F.col("effect")) / (F.count("*") + penalty)).alias("effect")
-    with (
-        FixedSide(residuals, "partname", "viewerid") as by_name,
-        FixedSide(residuals, "viewerid", "partname") as by_viewer,
-    ):
-
-        def generosity(names: DataFrame) -> DataFrame:
-            given = by_name.join(names.select("partname", F.col("value").alias("effect")))
-            return stage(given.groupBy("viewerid").agg(best_effect))
-
-        def step(names: DataFrame) -> DataFrame:
-            quality = by_viewer.join(generosity(names)).groupBy("partname").agg(best_effect)
-            return names.join(quality.withColumnRenamed("effect", "next"), "partname")
-
-        start = residuals.withColumn("effect", F.lit(0.0)).groupBy("partname").agg(best_effect)
-        solved = solve_fixed_point(stage(start.toDF("partname", "value")), step, tolerance)
-        return generosity(solved), solved.toDF("partname", "effect")
+
+    def generosity(links: Arrays) -> Arrays:
+        unexplained = np.bincount(links["node"], links["weight"] - links["value"])
+        return {"node": np.arange(len(unexplained)), "effect": unexplained / (np.bincount(links["node"]) + penalty)}
+
+    def without_generosity(links: Arrays) -> np.ndarray:
+        return links["weight"] - generosity(links)["effect"][links["node"]]
+
+    def step(names: DataFrame) -> DataFrame:
+        totals = blocks.there_and_back(names.select("partname", "value"), without_generosity)
+        return names.join(totals, "partname").withColumn("next", quality)
+
+    residuals = residuals.where(present("viewerid", "partname")).select("viewerid", "partname", "residual")
+    quality = F.col("total") / (F.col("raters") + penalty)
+    start = residuals.groupBy("partname").agg(F.count("*").alias("raters"), F.sum("residual").alias("total"))
+    with LinkBlocks(residuals) as blocks:
+        solved = solve_fixed_point(stage(start.select("partname", "raters", quality.alias("value"))), step, tolerance)
+        names = solved.select("partname", "value")
+        return stage(blocks.to_owners(names, generosity, "effect double")), names.toDF("partname", "effect")
 
 
 def _with_home(rows: DataFrame, source: Source) -> DataFrame:

@@ -7,6 +7,7 @@ from tallyhouse.operators import fixed_point
 from tallyhouse.operators.table_changes import without_ids
 from tallyhouse.plans.analytics.duels import participant_preference_rank
 from tallyhouse.plans.models import following
+from tallyhouse.plans.models.scores import leniency_adjusted_scores
 from tallyhouse.plans.warehouse import incremental
 from tallyhouse.plans.warehouse.build import rebuild
 from tallyhouse.plans.warehouse.facts import count_votes, tally, tally_and_count
@@ -113,3 +114,8 @@ def shuffled_by_pass(monkeypatch):
 def test_a_pass_of_the_preference_rank_shuffles_a_few_rows_for_each_name(spark, dense_source, shuffled_by_pass):
     participant_preference_rank(spark, dense_source, tolerance=0.01)
     assert 0 < max(shuffled_by_pass) < 5 * 61
+
+
+def test_a_pass_of_the_adjusted_scores_shuffles_a_few_rows_for_each_name(spark, dense_source, shuffled_by_pass):
+    leniency_adjusted_scores(spark, dense_source, tolerance=0.01)
+    assert 0 < max(shuffled_by_pass) < 5 * 61
