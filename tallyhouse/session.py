@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -49,6 +51,16 @@ def expose_package(spark: SparkSession) -> None:
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, home]))
 
 
+def limit_scan_tasks(spark: SparkSession) -> None:
+    """Let a task read 16 MB of files, unless the session names a size.
+
+    A vote takes a few bytes in Parquet and about a hundred in a sort or an aggregation, which would spill at Spark's
+    default of 128 MB.
+    """
+    if spark.conf.get(SCAN_BYTES_SETTING, None) is None:
+        spark.conf.set(SCAN_BYTES_SETTING, "16m")
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

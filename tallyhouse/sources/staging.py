@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import run_together
+from tallyhouse.session import limit_scan_tasks, run_together
 from tallyhouse.sources.filesystem import FileSystem
 
 # Write options that leave out the _SUCCESS file, for folders that nobody learns of before they are complete.
@@ -33,6 +33,7 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or rows.sparkSession
     path = work_dir(spark, "stage")
+    limit_scan_tasks(rows.sparkSession)
     rows.write.options(**UNMARKED).parquet(path)
     for created in _open_scopes.get():
         created.append(path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.moments import month_of
 from tallyhouse.schema.spec import Field, Table
-from tallyhouse.session import run_together
+from tallyhouse.session import limit_scan_tasks, run_together
 from tallyhouse.sources.filesystem import FileSystem
 from tallyhouse.sources.staging import UNMARKED, work_dir
 from tallyhouse.sources.times import Times, minute_of
@@ -324,6 +324,7 @@ class Store:
 
         root = f"{self.path}/{table.name}/"
         target = f"{root}write=v{self.version + 1}-{uuid4().hex}{suffix}"
+        limit_scan_tasks(self.spark)
         arranged = _arranged(rows, table, change.dealt)
         arranged.write.options(**UNMARKED, **options).parquet(target, partitionBy=partitioning)
         self._own_writes.append(target)

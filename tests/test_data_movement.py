@@ -14,8 +14,10 @@ from tallyhouse.plans.warehouse.facts import count_votes, tally, tally_and_count
 from tallyhouse.plans.warehouse.revision import Revision
 from tallyhouse.schema import source as schema
 from tallyhouse.schema.warehouse import FACT_VOTES, VOTE_TALLIES
+from tallyhouse.session import SCAN_BYTES_SETTING
 from tallyhouse.sources import store
 from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.staging import stage
 from tests.support.failures import SHUFFLE_EVERYTHING
 from tests.support.samples import at
 from tests.support.tables import assert_rows, rows_of, settings, shuffled_rows
@@ -119,3 +121,12 @@ def test_a_pass_of_the_preference_rank_shuffles_a_few_rows_for_each_name(spark,
 def test_a_pass_of_the_adjusted_scores_shuffles_a_few_rows_for_each_name(spark, dense_source, shuffled_by_pass):
     leniency_adjusted_scores(spark, dense_source, tolerance=0.01)
     assert 0 < max(shuffled_by_pass) < 5 * 61
+
+
+@pytest.mark.parametrize("named, expected", [(None, "16m"), ("1g", "1g")])
+def test_scan_tasks_are_bounded_unless_the_session_names_a_size(spark, named, expected):
+    session = spark.newSession()
+    if named:
+        session.conf.set(SCAN_BYTES_SETTING, named)
+    stage(session.range(1))
+    assert session.conf.get(SCAN_BYTES_SETTING) == expected
