@@ -51,7 +51,7 @@ def run_stream(
     def apply(batch: DataFrame, number: int) -> None:
         with staging_scope(store.spark):
             # A batch that is skipped must run all the same, because that is what saves Spark's state.
-            staged = stage(condense(batch) if condense else batch, store.spark)
+            staged = stage(condense(batch) if condense else batch, store.spark, compact=True)
             if number > last_batch(store, name):
                 write_batch(staged)
                 store.compact(pace.compact_after)

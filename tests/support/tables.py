@@ -102,14 +102,22 @@ def scanned_rows(frame):
 
 def shuffled_rows(frame):
     """Run a query, and return how many rows its final plan wrote to shuffles."""
+    return _shuffled(frame, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(frame):
+    """Run a query, and return how many bytes its final plan wrote to shuffles."""
+    return _shuffled(frame, "shuffleBytesWritten")
+
+
+def _shuffled(frame, metric):
     def below(node):
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
             return below(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return below(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        own = node.metrics().apply(metric).value() if kind == "ShuffleExchangeExec" else 0
         return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
 
     frame.collect()
