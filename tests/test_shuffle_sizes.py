@@ -5,8 +5,11 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import relational, table_changes
-from tallyhouse.schema.warehouse import COUNTED_KEYS
+from tallyhouse.operators import constraints, relational, table_changes
+from tallyhouse.plans.warehouse import facts
+from tallyhouse.schema.source import VOTE_FEED, VOTES
+from tallyhouse.schema.warehouse import COUNTED_KEYS, FACT_VOTES
+from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.store import Replace, Store
 from tests.support.failures import SHUFFLE_EVERYTHING
 from tests.support.tables import assert_rows, rows_of, settings, shuffled_bytes, shuffled_rows
@@ -58,3 +61,42 @@ def test_new_keys_are_taken_once_and_their_rows_are_not_shuffled(spark, monkeypa
     new = table_changes.once_if_new(store, COUNTED_KEYS, sent, ["vote"])
     assert_rows(new, rows_of(votes.where("viewerid >= 100")))
     assert shuffled_rows(new) <= 150
+
+
+@pytest.mark.parametrize("words", [1, 2**19], ids=["full bitmap", "sparse bitmap"])
+def test_the_sound_rows_of_a_feed_are_those_without_a_fault(spark, odd_source, monkeypatch, words):
+    monkeypatch.setattr(relational, "_SIEVE_WORDS", words)
+    source = Source(spark, odd_source)
+    sound, faulty = constraints.split_by_fault(constraints.with_fault(source.read(VOTE_FEED), VOTES, source))
+    expected = set(rows_of(constraints.convert(sound, VOTES)))
+    assert expected and not faulty.isEmpty()
+    assert set(rows_of(constraints.without_faults(source.read(VOTE_FEED), VOTES, source))) == expected
+
+
+def test_rows_whose_parents_exist_are_judged_without_a_shuffle(spark, small_source):
+    votes = votes_for(spark, 5000, "if(id < 10, 'nobody', 'Bo')").withColumn("viewerid", F.lit(1))
+    sound = constraints.without_faults(votes, VOTES, Source(spark, small_source))
+    assert sound.count() == 4990
+    assert shuffled_rows(sound) < 100
+
+
+@pytest.fixture
+def groups(spark):
+    """Rows of the main fact: eight groups for each of a thousand long names."""
+    return spark.range(0, 8000, numPartitions=2).selectExpr(
+        "2023L editionyear",
+        "sha2(string(id div 8), 512) participantname",
+        "if(id % 2 = 0, 'Web', 'Phone') votemode",
+        "1L viewercat",
+        "id div 2 % 4 vieweragegrp",
+        "inline(array((1L as totalvotes, 1L as countyid, 0.50 as voteincome, 1L as voterows)))",
+    )
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
+def test_groups_are_joined_as_by_their_key_but_with_fewer_bytes(groups, how):
+    left = groups.where("vieweragegrp > 0").select(*FACT_VOTES.key, "totalvotes")
+    right = groups.where("vieweragegrp < 3").select(*FACT_VOTES.key, "voterows")
+    plain, joined = left.join(right, list(FACT_VOTES.key), how), facts.join_groups(left, right, how)
+    assert_rows(joined, rows_of(plain))
+    assert shuffled_bytes(joined) < 0.5 * shuffled_bytes(plain)
