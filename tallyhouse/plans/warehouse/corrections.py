@@ -9,7 +9,7 @@ from tallyhouse.operators.relational import join_null_safe
 from tallyhouse.operators.table_changes import RowsByKey, unsuperseded
 from tallyhouse.plans.loading.viewers import latest_details
 from tallyhouse.plans.warehouse.build import open_for_changes, rebuild, with_county_name
-from tallyhouse.plans.warehouse.facts import priced, quarantine_of
+from tallyhouse.plans.warehouse.facts import join_groups, priced, quarantine_of
 from tallyhouse.plans.warehouse.revision import Revision
 from tallyhouse.schema.source import PARTICIPANT_FEED, PARTICIPANT_VERSIONS, VIEWER_FEED, VIEWERS
 from tallyhouse.schema.warehouse import (
@@ -118,7 +118,7 @@ def warehouse_viewer_restatement(spark: SparkSession, source_dir: str, warehouse
     warehouse, key = open_for_changes(spark, source_dir, warehouse_dir, *FACTS), list(FACT_VOTES.key)
     before = warehouse.read(FACT_VOTES).select(*key, F.col("totalvotes").alias("old_totalvotes"))
     restate_viewers(warehouse, Source(spark, source_dir).read(VIEWER_FEED))
-    return before.join(warehouse.read(FACT_VOTES).select(*key, "totalvotes"), key, "full")
+    return join_groups(before, warehouse.read(FACT_VOTES).select(*key, "totalvotes"), "full")
 
 
 def fact_votes_reprice(

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import constraints, relational, table_changes
-from tallyhouse.plans.warehouse import facts
+from tallyhouse.plans.warehouse import build, facts
+from tallyhouse.plans.warehouse.revision import Revision
 from tallyhouse.schema.source import VOTE_FEED, VOTES
-from tallyhouse.schema.warehouse import COUNTED_KEYS, FACT_VOTES
+from tallyhouse.schema.warehouse import COUNTED_KEYS, COUNTED_VIEWERS, FACT_VOTES
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.store import Replace, Store
 from tests.support.failures import SHUFFLE_EVERYTHING
+from tests.support.samples import at, small_contest
 from tests.support.tables import assert_rows, rows_of, settings, shuffled_bytes, shuffled_rows
 
 
@@ -100,3 +102,32 @@ def test_groups_are_joined_as_by_their_key_but_with_fewer_bytes(groups, how):
     plain, joined = left.join(right, list(FACT_VOTES.key), how), facts.join_groups(left, right, how)
     assert_rows(joined, rows_of(plain))
     assert shuffled_bytes(joined) < 0.5 * shuffled_bytes(plain)
+
+
+@pytest.fixture(scope="module")
+def crowded_warehouse(spark, make_source):
+    """The folder of a warehouse in which each of 500 viewers has voted for a participant of their own."""
+    crowd = small_contest(
+        participants=[(f"act {n}", 1) for n in range(500)],
+        viewers=[(n, 1, 1, 2) for n in range(500)],
+        votes=[(n, at("2023-05-27"), "Web", 1, 2023, f"act {n}") for n in range(500)],
+    )
+    return build.rebuild(Source(spark, make_source(**crowd)), None, [FACT_VOTES]).path
+
+
+def test_a_restatement_shuffles_only_the_tallies_of_its_viewers(spark, crowded_warehouse):
+    revision = Revision(Store(spark, crowded_warehouse))
+    revision.restate_viewers(revision.warehouse.read(COUNTED_VIEWERS).where("viewerid < 5"))
+    (difference,) = revision._differences
+    # Each participant is shuffled once, to learn their county.
+    assert shuffled_rows(difference) < 500 + 100
+
+
+def test_the_rows_of_other_keys_are_kept_without_a_shuffle(spark, groups):
+    store = Store(spark)
+    store.write(Replace(FACT_VOTES, groups))
+    stored, is_named = store.read(FACT_VOTES), F.col("participantname") < "1"
+    found = table_changes.ManyRowsByKey(store, FACT_VOTES, stored.where(is_named).select(*facts.OWNER))
+    assert_rows(found.rows, rows_of(stored.where(is_named)))
+    assert_rows(found.deleted().rows, rows_of(stored.where(~is_named)))
+    assert shuffled_rows(found.deleted().rows) < 200
