@@ -4,7 +4,7 @@ Once votes were merged into a warehouse or corrections made in it, the source no
 The tallies still do.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merges import add_up
@@ -46,14 +46,20 @@ def fact_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
 
 def _compared(fact: Table, stored: DataFrame, counted: DataFrame) -> DataFrame:
     """The figures of `fact_audit` for each key that either side has."""
-    content = F.struct(*(F.col(each.name).cast(each.type) for each in fact.fields if each.name not in fact.key))
+    values = [each for each in fact.fields if each.name not in fact.key]
+    content = F.struct(*(F.col(each.name).cast(each.type).alias(each.name) for each in values))
 
-    def by_key(rows: DataFrame, side: str) -> DataFrame:
-        figures = F.count("*").alias(f"{side}_rows"), F.sum("totalvotes").alias(f"{side}_votes")
-        return rows.groupBy(*fact.key).agg(*figures, F.max(content).alias(side))
+    def as_side(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*fact.key, content.alias(side))
+
+    def figures_of(side: str) -> list[Column]:
+        votes = F.zeroifnull(F.sum(f"{side}.totalvotes"))
+        return [F.count(side).alias(f"{side}_rows"), votes.alias(f"{side}_votes"), F.max(side).alias(side)]
 
     figures = ["stored_rows", "stored_votes", "counted_rows", "counted_votes"]
-    both = by_key(stored, "stored").join(by_key(counted, "counted"), list(fact.key), "full").fillna(0, figures)
+    # A participant has few rows. They stay side by side, where the whole key would send the name along with each.
+    sides = union_all([as_side(stored, "stored"), as_side(counted, "counted")]).repartition("participantname")
+    both = sides.groupBy(*fact.key).agg(*figures_of("stored"), *figures_of("counted"))
     surplus = F.col("stored_rows") - F.col("counted_rows")
     return both.select(
         F.lit(fact.name).alias("fact"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import constraints, relational, table_changes
+from tallyhouse.plans.quality import fact_audit
 from tallyhouse.plans.warehouse import build, facts
 from tallyhouse.plans.warehouse.revision import Revision
 from tallyhouse.schema.source import VOTE_FEED, VOTES
@@ -131,3 +132,9 @@ def test_the_rows_of_other_keys_are_kept_without_a_shuffle(spark, groups):
     assert_rows(found.rows, rows_of(stored.where(is_named)))
     assert_rows(found.deleted().rows, rows_of(stored.where(~is_named)))
     assert shuffled_rows(found.deleted().rows) < 200
+
+
+def test_the_audit_does_not_shuffle_a_name_with_each_of_its_groups(groups):
+    compared = fact_audit._compared(FACT_VOTES, groups, groups.where("vieweragegrp > 0"))
+    assert_rows(compared.agg(F.sum("missing"), F.sum("extra"), F.sum("different")), [(0, 2000, 0)])
+    assert shuffled_bytes(compared) < 50 * 14_000
