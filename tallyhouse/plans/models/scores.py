@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.fixed_point import solve_fixed_point
 from tallyhouse.operators.link_blocks import Arrays, LinkBlocks
+from tallyhouse.operators.numbering import TEXT, Numbering
 from tallyhouse.operators.relational import present
-from tallyhouse.plans.selections import split_off_latest_ballots
+from tallyhouse.plans.selections import mark_latest_ballots
 from tallyhouse.schema.source import PARTICIPANTS, SCORES, VIEWERS, VOTES
 from tallyhouse.sources.extracts import Source
 from tallyhouse.sources.staging import stage
@@ -38,8 +39,8 @@ def score_prediction(spark: SparkSession, source_dir: str, penalty: float = 2.0,
     earlier ballots do not know has no effect.
     """
     source = Source(spark, source_dir)
-    history, latest = split_off_latest_ballots(source.read(VOTES))
-    ratings = stage(_with_home(_ratings(history), source))
+    names = Numbering(source.read(VOTES), "partname")
+    ratings, latest = _ratings_and_latest_votes(source, names)
     away, home, overall = ratings.agg(
         F.avg(F.when(~F.col("home"), F.col("rating"))), F.avg(F.when(F.col("home"), F.col("rating"))), F.avg("rating")
     ).first()
@@ -50,10 +51,10 @@ def score_prediction(spark: SparkSession, source_dir: str, penalty: float = 2.0,
     estimate = baseline + F.zeroifnull("generosity") + F.zeroifnull("quality")
     predicted = F.least(F.greatest(estimate, F.lit(lowest)), F.lit(highest))
     return (
-        _with_home(latest, source)
-        .join(generosity.toDF("viewerid", "generosity"), "viewerid", "left")
+        latest.join(generosity.toDF("viewerid", "generosity"), "viewerid", "left")
         .join(quality.toDF("partname", "quality"), "partname", "left")
-        .select("viewerid", "partname", "vote", predicted.alias("predicted_score"))
+        .join(names.texts, "partname", "left")
+        .select("viewerid", F.col(TEXT).alias("partname"), "vote", predicted.alias("predicted_score"))
     )
 
 
@@ -61,6 +62,19 @@ def _ratings(votes: DataFrame) -> DataFrame:
     return votes.where(present("vote")).groupBy("viewerid", "partname").agg(F.avg("vote").alias("rating"))
 
 
+def _ratings_and_latest_votes(source: Source, names: Numbering) -> tuple[DataFrame, DataFrame]:
+    """The ratings before each viewer's latest ballot and the votes on it, both with `home` and numbered `names`."""
+    votes = mark_latest_ballots(names.numbered(source.read(VOTES)))
+    is_latest = F.col("is_latest")
+    pairs = votes.groupBy("viewerid", "partname", is_latest, F.when(is_latest, F.col("vote")).alias("held_out")).agg(
+        F.avg(F.when(~is_latest, F.col("vote"))).alias("rating"), F.count_if(is_latest).cast("int").alias("copies")
+    )
+    pairs = stage(_with_home(pairs.drop("is_latest"), source, names), compact=True)
+    scores = F.explode(F.array_repeat("held_out", "copies")).alias("vote")
+    columns = ["viewerid", "partname", "home"]
+    return pairs.where(present("rating")).select(*columns, "rating"), pairs.select(*columns, scores)
+
+
 def _fit_effects(residuals: DataFrame, penalty: float, tolerance: float) -> tuple[DataFrame, DataFrame]:
     """The `effect` of each viewer and of each name that together best explain the ratings' `residual`.
 
@@ -88,6 +102,7 @@ def _fit_effects(residuals: DataFrame, penalty: float, tolerance: float) -> tupl
         return stage(blocks.to_owners(names, generosity, "effect double")), names.toDF("partname", "effect")
 
 
-def _with_home(rows: DataFrame, source: Source) -> DataFrame:
-    placed = rows.join(source.read(VIEWERS), "viewerid", "left").join(source.read(PARTICIPANTS), "partname", "left")
+def _with_home(rows: DataFrame, source: Source, names: Numbering) -> DataFrame:
+    participants = names.matched(source.read(PARTICIPANTS))
+    placed = rows.join(source.read(VIEWERS), "viewerid", "left").join(participants, "partname", "left")
     return placed.select(*rows.columns, F.coalesce(F.col("county") == F.col("countyid"), F.lit(False)).alias("home"))

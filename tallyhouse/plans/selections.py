@@ -74,3 +74,11 @@ def split_off_latest_ballots(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
     by_viewer, is_latest = SharedShuffle(votes, "viewerid"), F.col("votedate") >= F.col("_latest")
     earlier = by_viewer.join(by_viewer.deal(votes, "partname"), latest.toDF("viewerid", "_latest"), "anti", is_latest)
     return earlier.select(votes.columns), votes.join(latest, list(BALLOT_KEY), "left_semi")
+
+
+def mark_latest_ballots(votes: DataFrame) -> DataFrame:
+    """`split_off_latest_ballots` from one shuffle: all votes, partitioned by viewer, with the column `is_latest`."""
+    latest = stage(votes.groupBy("viewerid").agg(F.max("votedate").alias("_latest")))
+    by_viewer, is_latest = SharedShuffle(votes, "viewerid"), F.col("votedate") == F.col("_latest")
+    dated = by_viewer.join(by_viewer.deal(votes, "partname"), latest, "left")
+    return dated.select(*votes.columns, F.coalesce(is_latest, F.lit(False)).alias("is_latest"))

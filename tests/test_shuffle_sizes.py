@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import constraints, relational, table_changes
+from tallyhouse.plans.models.scores import score_prediction
 from tallyhouse.plans.quality import fact_audit
 from tallyhouse.plans.warehouse import build, facts
 from tallyhouse.plans.warehouse.revision import Revision
@@ -138,3 +139,11 @@ def test_the_audit_does_not_shuffle_a_name_with_each_of_its_groups(groups):
     compared = fact_audit._compared(FACT_VOTES, groups, groups.where("vieweragegrp > 0"))
     assert_rows(compared.agg(F.sum("missing"), F.sum("extra"), F.sum("different")), [(0, 2000, 0)])
     assert shuffled_bytes(compared) < 50 * 14_000
+
+
+def test_predicting_shuffles_the_latest_ballots_and_not_all_votes_again(spark, make_source):
+    days = [at(f"2023-05-{day:02d}") for day in range(1, 31)]
+    votes = [(n, day, "Web", 1 + n % 5, 2023, f"act {day.day % 7}") for n in range(100) for day in days]
+    predicted = score_prediction(spark, make_source(votes=[*votes, votes[-1]]), tolerance=0.1)
+    assert_rows(predicted.drop("predicted_score"), [(n, "act 2", 1 + n % 5) for n in (*range(100), 99)])
+    assert shuffled_rows(predicted) < len(votes) / 3
