@@ -65,7 +65,8 @@ def with_value_among(rows: DataFrame, column: str, wanted: DataFrame, most_liter
     values = wanted.select(column).distinct()
     if len(few := values.take(most_literals + 1)) <= most_literals:
         return rows.where(any_of(F.col(column) == value for (value,) in few))
-    return rows.join(values, column, "left_semi").select(rows.columns)
+    nearby, _ = sift(rows, wanted.select(column))
+    return nearby.join(values, column, "left_semi").select(rows.columns)
 
 
 def per_key(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:

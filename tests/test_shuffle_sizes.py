@@ -147,3 +147,10 @@ def test_predicting_shuffles_the_latest_ballots_and_not_all_votes_again(spark, m
     predicted = score_prediction(spark, make_source(votes=[*votes, votes[-1]]), tolerance=0.1)
     assert_rows(predicted.drop("predicted_score"), [(n, "act 2", 1 + n % 5) for n in (*range(100), 99)])
     assert shuffled_rows(predicted) < len(votes) / 3
+
+
+def test_the_rows_of_many_names_are_found_without_shuffling_the_rest(spark):
+    names = spark.range(100).selectExpr("string(id) partname")
+    found = relational.with_value_among(votes_for(spark, 20_000, "string(id % 2000)"), "partname", names)
+    assert found.count() == 1000
+    assert shuffled_rows(found) < 2000
