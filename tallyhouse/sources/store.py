@@ -27,7 +27,7 @@ from tallyhouse.functions.moments import month_of
 from tallyhouse.schema.spec import Field, Table
 from tallyhouse.session import limit_scan_tasks, run_together
 from tallyhouse.sources.filesystem import FileSystem
-from tallyhouse.sources.staging import UNMARKED, work_dir
+from tallyhouse.sources.staging import COMPACT, UNMARKED, work_dir
 from tallyhouse.sources.times import Times, minute_of
 
 log = logging.getLogger(__name__)
@@ -326,7 +326,7 @@ class Store:
         target = f"{root}write=v{self.version + 1}-{uuid4().hex}{suffix}"
         limit_scan_tasks(self.spark)
         arranged = _arranged(rows, table, change.dealt)
-        arranged.write.options(**UNMARKED, **options).parquet(target, partitionBy=partitioning)
+        arranged.write.options(**UNMARKED, **COMPACT, **options).parquet(target, partitionBy=partitioning)
         self._own_writes.append(target)
         folders = [target]
         for _ in partitioning:

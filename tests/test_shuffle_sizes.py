@@ -1,5 +1,7 @@
 """The warehouse's jobs keep long names and unconcerned rows out of their shuffles and files."""
 
+from pathlib import Path
+from urllib.parse import urlparse
 from zlib import crc32
 
 import pytest
@@ -154,3 +156,13 @@ def test_the_rows_of_many_names_are_found_without_shuffling_the_rest(spark):
     found = relational.with_value_among(votes_for(spark, 20_000, "string(id % 2000)"), "partname", names)
     assert found.count() == 1000
     assert shuffled_rows(found) < 2000
+
+
+def files_of(frame):
+    return [Path(urlparse(file).path) for file in frame.inputFiles()]
+
+
+def test_a_stored_file_spells_a_name_once_even_among_very_many(spark):
+    store = Store(spark)
+    store.write(Replace(COUNTED_KEYS, votes_for(spark, 200_000, "sha2(string(id div 2 % 20000), 512)").coalesce(1)))
+    assert sum(file.stat().st_size for file in files_of(store.read(COUNTED_KEYS))) < 25 * 200_000
