@@ -48,7 +48,7 @@ def tally_and_count(
     by_name, single = SharedShuffle(votes, "partname"), _as_tallies(votes).select(VOTE_TALLIES.columns)
     dealt = by_name.deal(clustered(single, ["partname"], _KIND), "viewerid")
     tallies = dealt.groupBy(*TALLY_GRAIN, "_salt").agg(*(F.sum(name).alias(name) for name in MEASURES))
-    tallies = stage(tallies.select(VOTE_TALLIES.columns).sortWithinPartitions(*VOTE_TALLIES.sort_by))
+    tallies = stage(tallies.select(VOTE_TALLIES.columns).sortWithinPartitions(*VOTE_TALLIES.sort_by), compact=True)
     return tallies, count_tallies(tallies, viewers, participants)
 
 

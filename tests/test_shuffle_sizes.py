@@ -15,6 +15,7 @@ from tallyhouse.plans.warehouse.revision import Revision
 from tallyhouse.schema.source import VOTE_FEED, VOTES
 from tallyhouse.schema.warehouse import COUNTED_KEYS, COUNTED_VIEWERS, FACT_VOTES
 from tallyhouse.sources.extracts import Source
+from tallyhouse.sources.staging import stage
 from tallyhouse.sources.store import Replace, Store
 from tests.support.failures import SHUFFLE_EVERYTHING
 from tests.support.samples import at, small_contest
@@ -166,3 +167,10 @@ def test_a_stored_file_spells_a_name_once_even_among_very_many(spark):
     store = Store(spark)
     store.write(Replace(COUNTED_KEYS, votes_for(spark, 200_000, "sha2(string(id div 2 % 20000), 512)").coalesce(1)))
     assert sum(file.stat().st_size for file in files_of(store.read(COUNTED_KEYS))) < 25 * 200_000
+
+
+def test_the_working_copy_of_the_tallies_is_smaller_than_plain_parquet(spark, viewers):
+    votes = votes_for(spark, 50_000, "sha2(string(id % 997), 256)").withColumn("viewerid", F.hash("votedate") % 10**6)
+    tallies, _ = facts.tally_and_count(votes, viewers, None)
+    compact, plain = (sum(file.stat().st_size for file in files_of(rows)) for rows in (tallies, stage(tallies)))
+    assert compact < 0.8 * plain
