@@ -174,3 +174,11 @@ def test_the_working_copy_of_the_tallies_is_smaller_than_plain_parquet(spark, vi
     tallies, _ = facts.tally_and_count(votes, viewers, None)
     compact, plain = (sum(file.stat().st_size for file in files_of(rows)) for rows in (tallies, stage(tallies)))
     assert compact < 0.8 * plain
+
+
+def test_withdrawing_participants_does_not_shuffle_the_groups_of_the_others(spark, crowded_warehouse):
+    revision = Revision(Store(spark, crowded_warehouse))
+    revision.withdraw_participants(spark.range(70).selectExpr("concat('act ', id) partname", "1L countyid"))
+    (difference,) = revision._differences
+    assert difference.count() == 70
+    assert shuffled_rows(difference) < 500
