@@ -140,5 +140,5 @@ def fact_votes_reprice(
     before = warehouse.read(FACT_VOTES).select(*key, F.col("voteincome").alias("old_voteincome"))
     reprice(warehouse, tariff)
     change = amount(F.col("voteincome") - F.col("old_voteincome"), F.col("totalvotes")).alias("income_change")
-    compared = warehouse.read(FACT_VOTES).join(before, key)
+    compared = join_groups(warehouse.read(FACT_VOTES), before)
     return compared.select(*key, "totalvotes", "old_voteincome", "voteincome", change)

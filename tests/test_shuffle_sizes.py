@@ -11,6 +11,7 @@ from tallyhouse.operators import constraints, relational, table_changes
 from tallyhouse.plans.models.scores import score_prediction
 from tallyhouse.plans.quality import fact_audit
 from tallyhouse.plans.warehouse import build, facts
+from tallyhouse.plans.warehouse.corrections import fact_votes_reprice
 from tallyhouse.plans.warehouse.revision import Revision
 from tallyhouse.schema.source import VOTE_FEED, VOTES
 from tallyhouse.schema.warehouse import COUNTED_KEYS, COUNTED_VIEWERS, FACT_VOTES
@@ -182,3 +183,11 @@ def test_withdrawing_participants_does_not_shuffle_the_groups_of_the_others(spar
     (difference,) = revision._differences
     assert difference.count() == 70
     assert shuffled_rows(difference) < 500
+
+
+def test_old_and_new_prices_meet_without_a_name_for_each_group(spark, groups, tmp_path):
+    store = Store(spark)
+    store.commit(Replace(FACT_VOTES, groups), Replace(facts.quarantine_of(FACT_VOTES), groups.limit(0)))
+    compared = fact_votes_reprice(spark, str(tmp_path), store.path)
+    assert compared.where("old_voteincome = 0.5 and voteincome = 1 and income_change = 0.5").count() == 8000
+    assert shuffled_bytes(compared) < 50 * 16_000
