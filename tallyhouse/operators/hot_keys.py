@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.relational import all_of
 
 _SLOTS_PER_PARTITION = 16
+# So many rows can be sorted, joined and added up in a few hundred MB.
+_TASK_ROWS = 2**19
 
 
 def salted_join(
@@ -25,6 +27,8 @@ class SharedShuffle:
 
     The rows of `like` tell which keys are hot. They are counted by slots of the key's hash, so that little is
     shuffled or collected for it, and all keys of a slot with more rows than two partitions should hold are salted.
+
+    Many rows get as many partitions as they need. Spark would go by their compressed size, and tasks would spill.
     """
 
     def __init__(self, like: DataFrame, key: str):
@@ -32,14 +36,19 @@ class SharedShuffle:
         digest = F.xxhash64(F.col(key).try_cast(like.schema[key].dataType))
         slot = F.pmod(digest, F.lit(_SLOTS_PER_PARTITION * partitions))
         sizes = dict(like.groupBy(slot).count().collect())
-        fair_share = max(1, ceil(sum(sizes.values()) / partitions))
+        needed = ceil(sum(sizes.values()) / _TASK_ROWS)
+        self._partitions = max(needed, like.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+        # An ordinary slot must not count as hot, however many partitions there are.
+        shares = min(max(needed, partitions), _SLOTS_PER_PARTITION * partitions)
+        fair_share = max(1, ceil(sum(sizes.values()) / shares))
         hot = {number: size for number, size in sizes.items() if size > 2 * fair_share}
         self._is_hot, self._salts = slot.isin(list(hot)), ceil(max(hot.values(), default=1) / fair_share)
         self._on = [key, "_salt"] if hot else [key]
 
     def deal(self, rows: DataFrame, *spread_by: str) -> DataFrame:
         """Partition rows by the key and a new `_salt`. Rows that agree in the key and `spread_by` stay together."""
-        return _dealt(rows, self._is_hot, F.struct(*spread_by), self._salts).repartition(*self._on)
+        salted = _dealt(rows, self._is_hot, F.struct(*spread_by), self._salts)
+        return salted.repartition(self._partitions, *self._on) if self._partitions else salted.repartition(*self._on)
 
     def join(self, dealt: DataFrame, lookup: DataFrame, how: str, *conditions: Column) -> DataFrame:
         """Join dealt rows on the key where they are. An equality among the `conditions` would move them again."""

@@ -7,7 +7,7 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import constraints, relational, table_changes
+from tallyhouse.operators import constraints, hot_keys, relational, table_changes
 from tallyhouse.plans.models.scores import score_prediction
 from tallyhouse.plans.quality import fact_audit
 from tallyhouse.plans.warehouse import build, facts
@@ -191,3 +191,12 @@ def test_old_and_new_prices_meet_without_a_name_for_each_group(spark, groups, tm
     compared = fact_votes_reprice(spark, str(tmp_path), store.path)
     assert compared.where("old_voteincome = 0.5 and voteincome = 1 and income_change = 0.5").count() == 8000
     assert shuffled_bytes(compared) < 50 * 16_000
+
+
+@pytest.mark.parametrize("count", [20_000, 60_000])
+def test_the_rows_of_a_task_do_not_grow_with_the_votes(spark, monkeypatch, count):
+    monkeypatch.setattr(hot_keys, "_TASK_ROWS", 1000)
+    votes = votes_for(spark, count, "string(id)")
+    dealt = hot_keys.SharedShuffle(votes, "partname").deal(votes, "viewerid")
+    sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == count and max(sizes) < 1500
