@@ -18,6 +18,7 @@ from tallyhouse.plans.warehouse.facts import (
     count_tallies,
     count_votes,
     counted_facts,
+    counts_for,
     groups_of,
     summary_change,
     tally_and_count,
@@ -207,7 +208,7 @@ def _write_star(
 ) -> None:
     """Write the dimensions and `facts`. The `others` are written beside the facts, which leave most cores idle."""
     steps = [
-        lambda: stage(counts),
+        lambda: stage(counts_for(counts, facts)),
         lambda: warehouse.write(*(lookup_change(warehouse, origin, source.read(origin)) for origin in LOOKUPS)),
         lambda: place_participants(warehouse, source.read(PARTICIPANTS), source.read(COUNTY)),
     ]
@@ -223,7 +224,7 @@ def _recount(warehouse: Store, facts: set[Table]) -> None:
         facts = facts - {FACT_VOTES_SUMMARY}
     if facts:
         counts = count_tallies(warehouse.read(VOTE_TALLIES), *_members_for(facts, Basis(warehouse)))
-        _write_facts(warehouse, facts, stage(counts))
+        _write_facts(warehouse, facts, stage(counts_for(counts, facts)))
     warehouse.publish()
 
 

@@ -76,11 +76,18 @@ def counted_facts(facts: Collection[Table]) -> list[Table]:
     return [fact for fact in GRAINS if fact in facts or (fact is FACT_VOTES and FACT_VOTES_SUMMARY in facts)]
 
 
+def counts_for(counts: DataFrame, facts: Collection[Table]) -> DataFrame:
+    """Those rows of the result of `count_votes` that `facts` are made from."""
+    if counted_facts(facts) != [FACT_COUNTY_VOTES]:
+        return counts
+    return counts.where((F.col("homerows") != 0) | (F.col("homevotes") != 0))
+
+
 def groups_of(counts: DataFrame, fact: Table) -> DataFrame:
     """The result of `count_votes` at the grain of one fact."""
     if fact is FACT_VOTES:
         return counts.select(*FACT_VOTES.key, *MEASURES)
-    at_home = counts.where((F.col("homerows") != 0) | (F.col("homevotes") != 0))
+    at_home = counts_for(counts, [fact])
     groups = at_home.select("editionyear", "participantname", "viewercat", "homevotes", "homerows")
     return add_up([groups.toDF(*GRAINS[fact], *MEASURES)], GRAINS[fact])
 

@@ -200,3 +200,11 @@ def test_the_rows_of_a_task_do_not_grow_with_the_votes(spark, monkeypatch, count
     dealt = hot_keys.SharedShuffle(votes, "partname").deal(votes, "viewerid")
     sizes = [size for _, size in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == count and max(sizes) < 1500
+
+
+def test_the_home_county_fact_alone_stages_no_other_groups(spark, small_source, monkeypatch):
+    staged = []
+    monkeypatch.setattr(build, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    build.fact_county_votes_build(spark, small_source)
+    (counts,) = staged
+    assert counts.agg(F.min("homerows")).first()[0] > 0
